@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tarn.functions.classes import ordinal_code
 from tarn.functions.statistics import log_gamma
-from tarn.operators.frames import aggregate, spread
+from tarn.operators.frames import aggregate, derive, spread
 from tarn.operators.networks.graph import Levels, Network
 from tarn.session import checkpoint
 
@@ -30,13 +30,16 @@ class Patterns:
         for name, states in levels.items():
             width = max(1, (len(states) - 1).bit_length())
             self._bits[name] = (2**width - 1) << used
-            fields.append(f"shiftleft(bigint({ordinal_code(name, states)}), {used})")
+            fields.append(f"{name} * {2**used}L")
             used += width
         if used > 63:
             raise ValueError(f"the variables' classes need {used} bits, and 63 are available")
-        groups = [f"int({fold}) AS fold", f"{' | '.join(fields)} AS pattern"]
-        rows = aggregate(classes.dropna(subset=list(levels)), groups, n="count(*)")
-        self.table = checkpoint(spread(rows, ["pattern"]))
+        codes = derive(classes, **{name: ordinal_code(name, levels[name]) for name in levels})
+        groups = [f"int({fold}) AS fold", f"{' + '.join(fields)} AS pattern"]
+        rows = checkpoint(spread(aggregate(codes, groups, n="count(*)"), ["pattern"]))
+        # Incomplete rows have collapsed into one per fold. Filtering them any earlier makes the
+        # optimizer derive constraints for every subset of the variables.
+        self.table = rows.where("pattern IS NOT NULL")
 
     def mask(self, variables: Iterable[str]) -> int:
         return sum(self._bits[name] for name in variables)
