@@ -7,14 +7,14 @@ They lie in the `sql` folders beside the jobs, and expect the input tables as vi
 import re
 from importlib.resources import files
 
-_PACKAGES = ("tarn.plans", "tarn.streaming")
+SQL_FILES = {
+    source.name.removesuffix(".sql"): source
+    for package in ("tarn.plans", "tarn.streaming")
+    for source in (files(package) / "sql").iterdir()
+}
 
 
 def statement(name: str) -> str:
     """The complete statement in `<name>.sql`."""
-    for package in _PACKAGES:
-        source = files(package) / "sql" / f"{name}.sql"
-        if source.is_file():
-            text = source.read_text(encoding="utf-8")
-            return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(part[1])})", text)
-    raise LookupError(f"no SQL statement is named {name}")
+    text = SQL_FILES[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(part[1])})", text)

@@ -44,6 +44,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def read_input(data_dir: str, name: str) -> pd.DataFrame:
+    """An input table, read without Spark."""
+    return pq.read_table(table_path(data_dir, name)).to_pandas()
+
+
 def sql_result(name: str, data_dir: str) -> pd.DataFrame:
     """What DuckDB computes for the library's SQL statement `name`."""
     with duckdb.connect() as connection:
