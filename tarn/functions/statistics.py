@@ -5,6 +5,16 @@ import math
 from tarn.functions.numbers import literal
 
 
+def array_mean(values: str) -> str:
+    """The mean of an array without gaps; NULL if it is empty."""
+    return f"try_divide(aggregate({values}, 0D, (total, v) -> total + v), size({values}))"
+
+
+def sum_of_squares(values: str, centre: str) -> str:
+    """The summed squared distances of an array's values from `centre`."""
+    return f"aggregate({values}, 0D, (total, v) -> total + (v - {centre}) * (v - {centre}))"
+
+
 def sorted_quantile(values: str, probability: float | str) -> str:
     """The linearly interpolated quantile of a sorted array; NULL if the array is empty."""
     share = probability if isinstance(probability, str) else literal(float(probability))

@@ -20,6 +20,15 @@ def slice_time(
     return df
 
 
+def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the rows that have all of `columns`.
+
+    `DataFrame.dropna` tests them in a single predicate, from which the optimizer derives a
+    constraint for every subset of the columns. With 17 columns that takes longer than the job.
+    """
+    return df.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def mask_period(
     df: DataFrame, columns: Sequence[str], until: date, time: str = "obs_date"
 ) -> DataFrame:

@@ -5,7 +5,7 @@ table, and a forecast from saved fits is a join followed by plain expressions.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,13 @@ from tarn.operators.frames import aggregate, derive, spread
 
 Models = Mapping[str, TrendModel]
 
-# Days count from 1970. A cycle lists each harmonic's sine weight and then its cosine weight.
+# Days count from 1970. The slope may change on `change_days`, and does so at `turns`. A cycle
+# lists each harmonic's sine weight and then its cosine weight.
 FIT_FIELDS = """first_day int, span_days double, scale double, cap double, multiplicative boolean,
-    level double, slope double, change_days array<int>, slope_changes array<double>,
+    level double, slope double, change_days array<int>, turns array<struct<day: int, by: double>>,
     yearly array<double>, weekly array<double>, regressor_centres array<double>,
-    regressor_weights array<double>, below double, above double, drift double"""
+    regressor_weights array<double>, below double, above double, forecast_error double,
+    drift double"""
 NORMAL_90_PERCENT = 1.2815516
 
 
@@ -72,49 +74,46 @@ def fit_models(rows: DataFrame, keys: Sequence[str], models: Models) -> DataFram
     return spread(histories, group).withColumn("fit", _fit(models, "history")).drop("history")
 
 
-def _weighted_sum(weights: str, terms: Iterable[str]) -> str:
-    """The terms times an array of weights, which may be shorter. Spelt out, it stays compiled."""
-    products = (f"coalesce(get({weights}, {i}) * {term}, 0)" for i, term in enumerate(terms))
-    return f"({' + '.join(products) or '0D'})"
-
-
-def _waves(period: float, order: int) -> list[str]:
+def _cycle(weights: str, period: float, order: int) -> str:
+    """A Fourier series of up to `order` harmonics; those that `weights` lacks count as zero."""
     angles = (f"_day * {literal(2 * math.pi * k / period)}" for k in range(1, order + 1))
-    return [f"{wave}({angle})" for angle in angles for wave in ("sin", "cos")]
+    waves = (f"{wave}({angle})" for angle in angles for wave in ("sin", "cos"))
+    terms = (f"coalesce(get({weights}, {i}) * {wave}, 0)" for i, wave in enumerate(waves))
+    return f"({' + '.join(terms) or '0D'})"
 
 
 def predict(rows: DataFrame, models: Models) -> DataFrame:
     """Add the components, `yhat` and its 80% interval to `per_model` rows joined to their `fit`.
 
     In a multiplicative model `yearly`, `weekly` and `regressor_effect` are fractions of `trend`.
-    The interval spans the middle of the fit's residuals. Beyond the last observation it widens by
-    the drift of a trend that goes on changing as often and as much as it has so far.
+    Up to the last observation the interval spans the middle of the fit's residuals. After it, it
+    covers the forecast error and the drift of a trend that goes on changing as it has so far.
     """
-    forms = models.values()
-    changes = range(max(model.max_changes for model in forms))
-    regressors = range(max(len(model.regressors) for model in forms))
-    bends = (f"greatest(_day - get(fit.change_days, {i}), 0)" for i in changes)
-    centred = (f"(get(regressors, {i}) - get(fit.regressor_centres, {i}))" for i in regressors)
-    yearly = _waves(YEAR_DAYS, max(model.yearly_order for model in forms))
-    weekly = _waves(WEEK_DAYS, max(model.weekly_order for model in forms))
-    rise = f"fit.slope * (_day - fit.first_day) + {_weighted_sum('fit.slope_changes', bends)}"
-    ahead = "greatest((_day - fit.first_day) / fit.span_days - 1, 0)"
+    yearly = _cycle("fit.yearly", YEAR_DAYS, max(model.yearly_order for model in models.values()))
+    weekly = _cycle("fit.weekly", WEEK_DAYS, max(model.weekly_order for model in models.values()))
+    rise = """aggregate(fit.turns, fit.slope * (_day - fit.first_day),
+        (total, turn) -> total + turn.by * greatest(_day - turn.day, 0))"""
+    regressed = """aggregate(
+        transform(regressors, (x, i) -> (x - fit.regressor_centres[i]) * fit.regressor_weights[i]),
+        0D, (total, part) -> total + part)"""
+    ahead = "((_day - fit.first_day) / fit.span_days - 1)"
+    uncertain = f"hypot(fit.forecast_error, fit.drift * pow({ahead}, 1.5D))"
 
     parts = derive(
         derive(rows, _day="unix_date(ds)", _unit="if(fit.multiplicative, 1D, fit.scale)"),
         _line=f"fit.level + ({rise}) / fit.span_days",
-        _drift=f"{literal(NORMAL_90_PERCENT)} * fit.drift * {ahead} * sqrt({ahead})",
-        yearly=f"_unit * {_weighted_sum('fit.yearly', yearly)}",
-        weekly=f"_unit * {_weighted_sum('fit.weekly', weekly)}",
-        regressor_effect=f"_unit * {_weighted_sum('fit.regressor_weights', centred)}",
+        _reach=f"if({ahead} > 0, {literal(NORMAL_90_PERCENT)} * {uncertain}, NULL)",
+        yearly=f"_unit * {yearly}",
+        weekly=f"_unit * {weekly}",
+        regressor_effect=f"_unit * {regressed}",
     )
     parts = derive(parts, trend="coalesce(fit.cap / (1 + exp(-_line)), fit.scale * _line)")
     effects = "(yearly + weekly + regressor_effect) * if(fit.multiplicative, trend, 1)"
     return derive(
         derive(parts, yhat=f"trend + {effects}"),
-        yhat_lower="yhat - fit.scale * hypot(fit.below, _drift)",
-        yhat_upper="yhat + fit.scale * hypot(fit.above, _drift)",
-    ).drop("_day", "_unit", "_line", "_drift")
+        yhat_lower="yhat + fit.scale * coalesce(-_reach, fit.below)",
+        yhat_upper="yhat + fit.scale * coalesce(_reach, fit.above)",
+    ).drop("_day", "_unit", "_line", "_reach")
 
 
 def extend_days(series: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
@@ -129,15 +128,15 @@ def extend_days(series: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
 def slope_changes(fits: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """One row per place where a fit's slope may change, with the scaled slopes on both sides."""
 
-    def slope_after(n_changes: str) -> str:
-        return f"aggregate(slice(fit.slope_changes, 1, {n_changes}), fit.slope, (s, c) -> s + c)"
+    def slope(turned: str) -> str:
+        return f"aggregate(fit.turns, fit.slope, (s, turn) -> s + if({turned}, turn.by, 0))"
 
     changes = fits.selectExpr("*", "posexplode(fit.change_days) AS (place, day)").selectExpr(
         *keys,
         "place + 1 AS change_no",
         "date_from_unix_date(day) AS ds",
-        f"{slope_after('place')} AS slope_before",
-        f"{slope_after('place + 1')} AS slope_after",
+        f"{slope('turn.day < day')} AS slope_before",
+        f"{slope('turn.day <= day')} AS slope_after",
     )
     return derive(changes, is_material=f"abs(slope_after - slope_before) >= {literal(threshold)}")
 

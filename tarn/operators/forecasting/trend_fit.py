@@ -16,6 +16,7 @@ INTERVAL = (0.1, 0.9)
 TREND_PRIOR, REGRESSOR_PRIOR, NOISE_PRIOR = 5.0, 10.0, 0.5
 # Keeps the priors in play where a very short series could be fitted exactly.
 MIN_VARIANCE = 1e-6
+MIN_LATEST = 10
 MAX_STEPS = 200
 CONVERGED = 1e-5
 
@@ -130,6 +131,17 @@ def _most_probable(
     return terms, residuals
 
 
+def _forecast_error(residuals: np.ndarray, n_terms: int) -> float:
+    """The standard error to expect on new dates.
+
+    Errors grow and shrink with a lake's level, so the latest fifth of the residuals is used. They
+    are scaled up by Akaike's factor, as a fit is closer to its own data than to any other.
+    """
+    n = len(residuals)
+    latest = residuals[-max(n // 5, MIN_LATEST) :]
+    return math.sqrt(latest @ latest / len(latest) * (n + n_terms) / max(n - n_terms, 1))
+
+
 def fit_series(
     model: TrendModel, days: np.ndarray, y: np.ndarray, regressors: np.ndarray
 ) -> dict | None:
@@ -162,13 +174,14 @@ def fit_series(
         "level": level,
         "slope": slope,
         "change_days": days[changes],
-        "slope_changes": slope_changes,
+        "turns": [turn for turn in zip(days[changes], slope_changes) if turn[1]],
         "yearly": yearly,
         "weekly": weekly,
         "regressor_centres": centres,
         "regressor_weights": weights / spreads,
         "below": min(below, 0.0),
         "above": max(above, 0.0),
+        "forecast_error": _forecast_error(residuals, np.count_nonzero(terms)),
         # The trend's standard deviation one time span ahead, if such changes keep coming.
         "drift": np.abs(slope_changes).sum() * math.sqrt(2 / 3 / max(len(changes), 1)),
     }

@@ -12,6 +12,8 @@ from pyspark.sql.types import NumericType, StructType
 from tarn.functions.numbers import literal
 from tarn.functions.windows import SO_FAR, over
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def derive(df: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as an expression over the columns of `df`."""
@@ -89,7 +91,15 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     spark = df.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(shuffle_partitions, 2 * spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
+def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a table of a few numeric columns if `n_rows`, a bound on its rows, allows it.
+
+    Otherwise the join shuffles, and adaptive execution splits its hot keys.
+    """
+    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df.hint("merge")
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarn.functions.numbers import literal
 from tarn.operators.frames import derive
 
-NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+NOT_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _REST_OF_TAG = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 _OTHER_ATTRIBUTE = rf"\s*+(?!href\s*=)[^\s=>]++(?:\s*=\s*{_VALUE})?+"

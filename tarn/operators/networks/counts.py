@@ -37,8 +37,7 @@ class Patterns:
         codes = derive(classes, **{name: ordinal_code(name, levels[name]) for name in levels})
         groups = [f"int({fold}) AS fold", f"{' + '.join(fields)} AS pattern"]
         rows = checkpoint(spread(aggregate(codes, groups, n="count(*)"), ["pattern"]))
-        # Incomplete rows have collapsed into one per fold. Filtering them any earlier makes the
-        # optimizer derive constraints for every subset of the variables.
+        # Incomplete rows have no pattern, and by now have collapsed into one row per fold.
         self.table = rows.where("pattern IS NOT NULL")
 
     def mask(self, variables: Iterable[str]) -> int:

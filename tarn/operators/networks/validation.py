@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tarn.functions.numbers import literal
 from tarn.functions.windows import over
-from tarn.operators.frames import aggregate, derive, small_table, to_long
+from tarn.operators.frames import aggregate, broadcast_if_small, derive, small_table, to_long
 from tarn.operators.networks.counts import Patterns
 from tarn.operators.networks.graph import Network
-from tarn.operators.networks.tables import MAX_TABLE_CELLS, probability
+from tarn.operators.networks.tables import probability
 
 Family = tuple[str, tuple[str, ...]]
 
@@ -65,8 +65,7 @@ def held_out_loss(
     families = sorted({family for net in networks.values() for family in net.parents.items()})
     logs = _log_probabilities(patterns, families, fit_rules)
     n_cells = sum(patterns.n_combinations((node, *parents)) for node, parents in families)
-    if n_cells * len({fold for _, fold in networks}) <= MAX_TABLE_CELLS:
-        logs = F.broadcast(logs)
+    logs = broadcast_if_small(logs, n_cells * len({fold for _, fold in networks}))
 
     members = small_table(
         patterns.table.sparkSession,

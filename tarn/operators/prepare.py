@@ -1,8 +1,9 @@
-"""Turning a feature matrix into training data.
+"""Turning a feature matrix into training data, and numbers into classes.
 
-Which features survive differs from site to site, so after encoding the steps work on *cells*:
-rows of (keys, `period_end`, `feature`, `value`). Their windows all lie within one key, and so
-run on one partitioning.
+Which features survive differs from site to site, so after encoding the matrix is turned into
+*feature series*: one row per key and `feature`, with the aligned arrays `periods`, `targets` and
+`series`. Dropping a feature is then a filter, and its statistics need no sort or shuffle. The
+arrays hold at most one value per month of a record.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from tarn.functions.classes import class_label
 from tarn.functions.numbers import denoised, is_constant, literal, rounded
+from tarn.functions.statistics import array_mean, sorted_quantile, sum_of_squares
 from tarn.functions.windows import over
-from tarn.operators.frames import derive, to_long
+from tarn.operators.frames import aggregate, derive, numeric_columns, rank_within, to_long
 
 HISTORY_SUFFIXES = ("_lag", "_wintersum", "_prevsummer")
 
@@ -36,7 +38,7 @@ def one_hot(
     """Replace `column` by a 0/1 column `<prefix>_<level>` per level.
 
     A key's least level is its baseline. That indicator, and those of levels which the key never
-    shows, are NULL throughout the key, so that `drop_empty_features` removes them.
+    shows, are NULL throughout the key, so that `to_series` drops them.
     """
     seen = derive(matrix, _seen=f"collect_set({column}) {over(keys)}")
     indicators = {
@@ -47,15 +49,74 @@ def one_hot(
     return derive(seen, **indicators).drop("_seen", column)
 
 
-def impute_monthly_median(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def to_series(matrix: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
+    """The feature series of every numeric column that has a value, in order of time."""
+    features = numeric_columns(matrix, exclude=[*keys, target])
+    row = f"struct(period_end, {target}, {', '.join(features)})"
+    tables = aggregate(matrix, keys, _rows=f"sort_array(collect_list({row}))").selectExpr(
+        *keys, "_rows.period_end AS periods", f"_rows.{target} AS targets", "_rows"
+    )
+    columns = {feature: f"_rows.{feature}" for feature in features}
+    series = to_long(tables, tables.columns[:-1], columns, "feature", "series", "array<double>")
+    return series.where("array_max(series) IS NOT NULL")
+
+
+def impute_monthly_median(series: DataFrame) -> DataFrame:
     """Fill gaps with the feature's median in that calendar month, where the month has one."""
-    same_month = over([*keys, "feature", "month(period_end)"])
-    return derive(cells, value=f"coalesce(value, median(value) {same_month})")
+    in_month = "sort_array(filter(series, (v, i) -> _months[i] = m AND v IS NOT NULL))"
+    by_month = f"transform(array_distinct(_months), m -> {in_month})"
+    medians = f"transform({by_month}, known -> {sorted_quantile('known', 0.5)})"
+    has_gaps = "exists(series, v -> v IS NULL)"
+    dated = derive(series, _months=f"if({has_gaps}, transform(periods, p -> month(p)), NULL)")
+    usual = derive(dated, _usual=f"map_from_arrays(array_distinct(_months), {medians})")
+    filled = "zip_with(series, _months, (v, m) -> coalesce(v, _usual[m]))"
+    return derive(usual, series=f"nvl2(_usual, {filled}, series)").drop("_months", "_usual")
+
+
+def drop_sparsest(series: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Remove each key's `count` features with most gaps, and then its periods that still have one.
+
+    Complete features always stay. Of features with equally many gaps the first by name goes.
+    """
+    places = "sequence(0, size(series) - 1)"
+    gaps = derive(series, _gaps=f"filter({places}, i -> series[i] IS NULL)")
+    ranked = rank_within(gaps, keys, "size(_gaps) DESC, feature")
+    kept = derive(
+        ranked.where(f"size(_gaps) = 0 OR rank_no > {count}"),
+        _whole=f"array_except({places}, flatten(collect_set(_gaps) {over(keys)}))",
+    )
+    complete = {
+        name: f"if(size(_whole) < size({name}), transform(_whole, i -> {name}[i]), {name})"
+        for name in ("periods", "targets", "series")
+    }
+    return derive(kept.where("size(_whole) > 0"), **complete).drop("_gaps", "_whole", "rank_no")
+
+
+def standardize(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per period and feature, with its `target_value`, `filled_value` and `z_value`.
+
+    That is the value centred and scaled to unit population variance, or 0 for a constant feature.
+    """
+    centred = derive(series, _mean=array_mean("series"))
+    flat = is_constant("array_min(series)", "array_max(series)")
+    deviation = f"sqrt({sum_of_squares('series', '_mean')} / size(series))"
+    cells = derive(centred, _deviation=f"if({flat}, NULL, {deviation})").selectExpr(
+        "*", "inline(arrays_zip(periods, targets, series)) AS (period_end, target_value, _value)"
+    )
+    return cells.selectExpr(
+        *keys,
+        "period_end",
+        "feature",
+        "target_value",
+        f"{denoised('_value')} AS filled_value",
+        f"{denoised('coalesce((_value - _mean) / _deviation, 0)')} AS z_value",
+    )
 
 
 def impute_monthly_mode(cells: DataFrame, keys: Sequence[str], levels: Sequence[str]) -> DataFrame:
     """Fill gaps in labels with that calendar month's commonest, and mark them `imputed`.
 
+    `cells` has one row per key, `period_end` and `feature`, with the label as `value`.
     Among equally common labels the first of `levels` wins.
     """
     same_month = over([*keys, "feature", "_month"])
@@ -69,38 +130,6 @@ def impute_monthly_mode(cells: DataFrame, keys: Sequence[str], levels: Sequence[
     ).drop("_month", "_counts")
 
 
-def drop_empty_features(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Remove, per key, the features without any value."""
-    counted = derive(cells, _present=f"count(value) {over([*keys, 'feature'])}")
-    return counted.where("_present > 0").drop("_present")
-
-
-def drop_sparsest(cells: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Remove each key's `count` features with most gaps, and then its periods that still have one.
-
-    Complete features always stay. Of features with equally many gaps the first by name goes.
-    """
-    gaps = derive(cells, _gaps=f"count_if(value IS NULL) {over([*keys, 'feature'])}")
-    entry = "named_struct('gaps', -_gaps, 'feature', feature)"
-    if count == 1:
-        last_dropped = f"min(if(_gaps > 0, {entry}, NULL)) {over(keys)}"
-    else:
-        sparse = f"collect_set(if(_gaps > 0, {entry}, NULL)) {over(keys)}"
-        last_dropped = f"array_max(slice(sort_array({sparse}), 1, {count}))"
-    kept = derive(gaps, _last=last_dropped).where(f"_gaps = 0 OR _last IS NULL OR {entry} > _last")
-    complete = f"bool_and(value IS NOT NULL) {over([*keys, 'period_end'])}"
-    return derive(kept.drop("_gaps", "_last"), _whole=complete).where("_whole").drop("_whole")
-
-
-def standardize(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `z_value`: the value centred and scaled to unit population variance; 0 if constant."""
-    window = over([*keys, "feature"])
-    flat = is_constant(f"min(value) {window}", f"max(value) {window}")
-    score = f"try_divide(value - avg(value) {window}, stddev_pop(value) {window})"
-    scored = derive(cells, z_value=f"if({flat}, 0D, {score})")
-    return derive(scored, z_value=denoised("z_value"))
-
-
 def discretize(matrix: DataFrame, bounds: Mapping[str, Sequence[float]]) -> DataFrame:
     """Replace each column named in `bounds` by its class between those rising boundaries."""
     for column, limits in bounds.items():

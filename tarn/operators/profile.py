@@ -6,8 +6,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from tarn.functions.classes import bin_number
-from tarn.functions.numbers import NOISE, denoised, is_constant, literal, rounded
-from tarn.functions.statistics import sorted_quantile
+from tarn.functions.numbers import NOISE, denoised, is_constant, literal, nan_to_null, rounded
+from tarn.functions.statistics import array_mean, sorted_quantile, sum_of_squares
 from tarn.functions.windows import over
 from tarn.operators.frames import aggregate, derive, numeric_columns, to_long
 
@@ -46,20 +46,32 @@ def _quantiles(shares: Mapping[str, float]) -> dict[str, str]:
 
 
 def missing_counts(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """`n_missing`, `n_present`, `missing_frac` and, for numbers, `mean_value` of each column."""
-    numbers = numeric_columns(df)
+    """`n_missing`, `n_present` and `missing_frac` of each column of a long, narrow table."""
     statistics = {
-        column: {
-            "n_missing": f"count(*) - count({column})",
-            "n_present": f"count({column})",
-            "mean_value": f"avg({column})" if column in numbers else "double(NULL)",
-        }
+        column: {"n_missing": f"count(*) - count({column})", "n_present": f"count({column})"}
         for column in columns
     }
     counts = _per_column(df, keys, statistics)
     return derive(counts, missing_frac="n_missing / (n_missing + n_present)")
 
 
+def gaps_and_means(matrix: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """`n_rows`, `n_missing`, `missing_pct` and, for numbers, `mean_value` of each `feature`.
+
+    For matrices with too many columns to aggregate side by side in compiled code.
+    """
+    numbers = numeric_columns(matrix)
+    values = {c: c if c in numbers else f"nvl2({c}, double('NaN'), NULL)" for c in columns}
+    return aggregate(
+        to_long(matrix, keys, values, "feature"),
+        [*keys, "feature"],
+        n_rows="count(*)",
+        n_missing="count(*) - count(value)",
+        missing_pct="100 * (count(*) - count(value)) / count(*)",
+        mean_value=nan_to_null("avg(value)"),
+    )
+
+
 def observed_extent(daily: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The `first_date` and `last_date` on which each column has a value, and on how many days."""
     statistics = {
@@ -75,11 +87,8 @@ def observed_extent(daily: DataFrame, keys: Sequence[str], columns: Sequence[str
 
 def describe(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each column."""
-    centred = derive(
-        _sorted_values(df, keys, columns),
-        _mean="try_divide(aggregate(_values, 0D, (total, v) -> total + v), n_values)",
-    )
-    squares = "aggregate(_values, 0D, (total, v) -> total + (v - _mean) * (v - _mean))"
+    centred = derive(_sorted_values(df, keys, columns), _mean=array_mean("_values"))
+    squares = sum_of_squares("_values", "_mean")
     figures = {
         "mean_value": "_mean",
         "std_value": f"if(n_values > 1, sqrt({squares} / (n_values - 1)), NULL)",

@@ -1,12 +1,12 @@
 """Which cells of a flow-direction raster drain to which outlets."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from tarn.functions.numbers import cell_index, literal
-from tarn.operators.frames import aggregate, derive
+from tarn.operators.frames import aggregate, broadcast_if_small, derive
 from tarn.operators.spatial.paths import follow_paths
 from tarn.session import checkpoint_counting
 
@@ -31,10 +31,11 @@ class Basins:
     sub_basins: DataFrame
     # The keys, the `OUTLET` of each of the basin's sub-basins, and the `steps_on` from there.
     parts: DataFrame
+    max_parts: int
 
     def assemble(self, per_sub_basin: DataFrame) -> DataFrame:
         """Repeat rows about sub-basins for every basin that they are part of."""
-        return per_sub_basin.join(self.parts, OUTLET)
+        return per_sub_basin.join(broadcast_if_small(self.parts, self.max_parts), OUTLET)
 
     def cells(self) -> DataFrame:
         """Every cell of every basin, with the `n_steps` that its water takes to the outlet."""
@@ -67,13 +68,13 @@ class Basins:
         )
 
     def merged(self, groups: DataFrame, keys: Sequence[str]) -> "Basins":
-        """The unions of the basins that `groups` maps to the same `keys`.
+        """The unions of the basins that `groups`, with one row per basin, gives the same `keys`.
 
         Their parts tell in `n_basins` how many of the united basins share them.
         """
         parts = self.parts.join(groups, list(self.keys))
         united = aggregate(parts, [*keys, *OUTLET], steps_on="min(steps_on)", n_basins="count(*)")
-        return Basins(keys, self.cell_size, self.sub_basins, united)
+        return replace(self, keys=keys, parts=united)
 
     def grid_weights(self, grid_size: int) -> DataFrame:
         """The `area_m2` that each basin has in each cell of a coarser, aligned grid."""
@@ -90,22 +91,49 @@ def _move(moves: Sequence[int]) -> str:
     return f"if(direction BETWEEN 1 AND 8, get({literal(moves)}, direction - 1), 0)"
 
 
+def _trace_flow(flow: DataFrame, outlet_cells: DataFrame, tile_size: int) -> DataFrame:
+    """Follow each cell (`x`, `y`) to the first outlet or other end on its way.
+
+    Paths stop at outlets, so an outlet has a second row, with `hops` 1, for the water that it lets
+    through. That row's node sits in a column of its own, between the raster's columns.
+    """
+    marked = flow.selectExpr("bigint(ix) AS x", "bigint(iy) AS y", "nvl(direction, 0) AS direction")
+    cells = aggregate(
+        marked.unionByName(outlet_cells, allowMissingColumns=True),
+        ["x", "y"],
+        is_outlet="bool_or(direction IS NULL)",
+        direction="max(direction)",
+    ).where("direction IS NOT NULL")
+    nodes = cells.selectExpr("*", "explode(sequence(0, int(is_outlet))) AS hops")
+    moves = "int(hops = 1 OR NOT is_outlet)"
+    links = nodes.selectExpr(
+        "is_outlet",
+        "hops",
+        "2 * x + hops AS x",
+        "y",
+        f"2 * (x + {moves} * {_move(MOVES_EAST)}) AS to_x",
+        f"y + {moves} * {_move(MOVES_NORTH)} AS to_y",
+        "1 AS steps",
+    )
+    return derive(follow_paths(links, [], tile_size), x="(x - hops) div 2", to_x="to_x div 2")
+
+
 def _outlets_downstream(links: DataFrame) -> DataFrame:
     """Extend links of 0 and 1 `hops` between outlets to all outlets downstream.
 
     Each round doubles the reach. Only links of the greatest length are extended, so a round makes
     each new link once; around a loop the shortest way counts.
     """
-    reach = 1
+    pair, reach = ["x", "y", "to_x", "to_y"], 1
     while True:
-        shortest = aggregate(links, ["x", "y", "to_x", "to_y"], steps="min(steps)", hops="min(hops)")
-        known, n_longest = checkpoint_counting(shortest, f"hops = {reach}")
+        shortest = aggregate(links, pair, steps="min(steps)", hops="min(hops)")
+        known, n_known, n_longest = checkpoint_counting(shortest, "true", f"hops = {reach}")
         if not n_longest:
             return known
         onward = known.where("hops > 0").selectExpr(
             "x AS to_x", "y AS to_y", "struct(to_x, to_y, steps, hops) AS next"
         )
-        longer = known.where(f"hops = {reach}").join(onward, ["to_x", "to_y"])
+        longer = known.where(f"hops = {reach}").join(broadcast_if_small(onward, n_known), pair[2:])
         links = known.union(
             longer.selectExpr(
                 "x", "y", "next.to_x", "next.to_y", "steps + next.steps", "hops + next.hops"
@@ -122,39 +150,15 @@ def delineate(
     Water stops at an unknown direction or a missing cell, may circle forever, and runs on through
     other outlets. Outlets off the raster have no basin.
     """
-    placed = outlets.selectExpr(
-        *keys, f"floor(x / {cell_size}) AS x", f"floor(y / {cell_size}) AS y"
-    )
-    marks = placed.selectExpr("x", "y", "true AS is_outlet").distinct()
-    cells = flow.distinct().selectExpr("bigint(ix) AS x", "bigint(iy) AS y", "direction")
-    links = cells.join(marks, ["x", "y"], "left").selectExpr(
-        "*",
-        f"x + if(is_outlet, 0, {_move(MOVES_EAST)}) AS to_x",
-        f"y + if(is_outlet, 0, {_move(MOVES_NORTH)}) AS to_y",
-        "1 AS steps",
-    )
-    paths = follow_paths(links, [], tile_size)
-
-    # Each outlet is looked up twice: at its own cell, and one step on, where it spills over.
-    probes = paths.where("is_outlet").selectExpr("*", "explode(array(0, 1)) AS hops")
-    probes = probes.selectExpr(
-        "x AS from_x",
-        "y AS from_y",
-        f"x + hops * {_move(MOVES_EAST)} AS x",
-        f"y + hops * {_move(MOVES_NORTH)} AS y",
-        "hops",
-    )
-    next_outlets = probes.join(paths, ["x", "y"]).selectExpr(
-        "from_x AS x", "from_y AS y", "to_x", "to_y", "steps + hops AS steps", "hops"
-    )
-    upstream = _outlets_downstream(next_outlets).selectExpr(
+    placed = outlets.selectExpr(*keys, *(f"floor({c} / {cell_size}) AS {c}" for c in "xy"))
+    paths = _trace_flow(flow, placed.select("x", "y"), tile_size)
+    linked = _outlets_downstream(paths.where("is_outlet"))
+    upstream = linked.selectExpr(
         "x AS outlet_x", "y AS outlet_y", "to_x AS x", "to_y AS y", "steps AS steps_on"
     )
-    return Basins(
-        keys,
-        cell_size,
-        sub_basins=paths.selectExpr(
-            "int(x) AS ix", "int(y) AS iy", "to_x AS outlet_x", "to_y AS outlet_y", "steps"
-        ),
-        parts=placed.join(upstream, ["x", "y"]).drop("x", "y"),
+    on_raster = placed.join(linked.where("hops = 0"), ["x", "y"], "left_semi")
+    parts, n_parts = checkpoint_counting(on_raster.join(upstream, ["x", "y"]).drop("x", "y"), "true")
+    sub_basins = paths.where("hops = 0").selectExpr(
+        "int(x) AS ix", "int(y) AS iy", "to_x AS outlet_x", "to_y AS outlet_y", "steps"
     )
+    return Basins(keys, cell_size, sub_basins, parts, n_parts)

@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tarn.operators.frames import derive, spread
+from tarn.operators.frames import broadcast_if_small, derive, spread
 from tarn.session import checkpoint_counting
 
-TILE_GROWTH = 8
+TILE_GROWTH = 16
 LINK_COLUMNS = ("x", "y", "to_x", "to_y", "steps")
 # Shifts all coordinates above zero, so that growing tiles end up as one.
 _OFFSET = 2**40
@@ -70,23 +70,30 @@ def follow_paths(links: DataFrame, keys: Sequence[str], tile_size: int) -> DataF
     kept. A path ends at a node that links to itself or that has no row. A loop is cut at one of its
     nodes, which becomes the end of all paths into it.
     """
-    links = derive(links, **{name: f"bigint({name})" for name in LINK_COLUMNS})
-    tiled = derive(links, _tile_x=_tile("x", tile_size), _tile_y=_tile("y", tile_size))
     tile = [*keys, "_tile_x", "_tile_y"]
-    leaves_tile = f"{_tile('to_x', tile_size)} != _tile_x OR {_tile('to_y', tile_size)} != _tile_y"
-    local, n_leaving = checkpoint_counting(
-        spread(tiled, tile).groupBy(*tile).applyInArrow(_shortcut_tile, tiled.schema), leaves_tile
+    x, y, to_x, to_y = (_tile(name, tile_size) for name in LINK_COLUMNS[:4])
+    tiled = derive(
+        links,
+        **{name: f"bigint({name})" for name in LINK_COLUMNS},
+        _tile_x=x,
+        _tile_y=y,
+        _is_exit=f"{to_x} != {x} OR {to_y} != {y}",
     )
-    if not n_leaving:
+    local, n_exits = checkpoint_counting(
+        spread(tiled, tile).groupBy(*tile).applyInArrow(_shortcut_tile, tiled.schema), "_is_exit"
+    )
+    if not n_exits:
         return local.selectExpr(*links.columns)
 
-    entered = local.where(leaves_tile).selectExpr(*keys, "to_x AS x", "to_y AS y").distinct()
-    gates = local.selectExpr(*keys, *LINK_COLUMNS).join(entered, [*keys, "x", "y"], "left_semi")
+    entered = local.where("_is_exit").selectExpr(*keys, "to_x AS x", "to_y AS y")
+    gates = local.selectExpr(*keys, *LINK_COLUMNS).join(
+        broadcast_if_small(entered, n_exits), entered.columns, "left_semi"
+    )
     onward = follow_paths(gates, keys, tile_size * TILE_GROWTH).selectExpr(
         *keys, "x AS to_x", "y AS to_y", "to_x AS _end_x", "to_y AS _end_y", "steps AS _more"
     )
     return derive(
-        local.join(onward, [*keys, "to_x", "to_y"], "left"),
+        local.join(broadcast_if_small(onward, n_exits), [*keys, "to_x", "to_y"], "left"),
         to_x="coalesce(_end_x, to_x)",
         to_y="coalesce(_end_y, to_y)",
         steps="steps + coalesce(_more, 0)",

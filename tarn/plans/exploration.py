@@ -72,7 +72,7 @@ def weather_histograms(spark: SparkSession, data_dir: str, bins: int = 15) -> Da
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily measurements, ranked from the most often missing."""
     counts = profile.missing_counts(daily_measurements(spark, data_dir), SITE, MEASUREMENTS)
-    return rank_within(counts.drop("mean_value"), SITE, "n_missing DESC, var_name")
+    return rank_within(counts, SITE, "n_missing DESC, var_name")
 
 
 def describe_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tarn.sources.store import CSV, OutputFolder
 EARLY_SUMMER, LATE_SUMMER = "summ", "aut"
 WINTER_MONTHS = (11, 4)
 SUMMER_MONTHS = (5, 10)
+SEASON_OF_ROW = season_name("period_end", winter_start=WINTER_MONTHS[0])
 
 FLAGS = (*DAY_FLAGS, *WIND_FLAGS)
 SUMS = ("pptn", "pet", "q", *FLAGS)
@@ -49,8 +50,7 @@ def seasons_from_days(days: DataFrame) -> DataFrame:
     seasons = resample(days, SITE, LAKE_SEASONS, sums, means, {"first_day": "min(obs_date)"})
     if "q" in columns:
         seasons = derive(seasons, q=f"nullif({daily_volume('q')}, 0)")
-    season = season_name("period_end", winter_start=WINTER_MONTHS[0])
-    seasons = seasons.selectExpr(*SITE_PERIOD, f"{season} AS season", *columns, "first_day")
+    seasons = seasons.selectExpr(*SITE_PERIOD, f"{SEASON_OF_ROW} AS season", *columns, "first_day")
     matrix = lag_features(seasons, SITE, columns, "_lag1")
     matrix = winter_sums(matrix, SITE, sums, WINTER_MONTHS, "first_day").drop("first_day")
     levels = ("tp_lake", "colour_lake", "chla_lake", "cyano")

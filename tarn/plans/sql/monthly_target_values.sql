@@ -6,12 +6,14 @@ targets(target, left_out) AS (VALUES
     ('cyano', 'biovolume|pti|status|rel_res_time'),
     ('colour_lake', 'biovolume|pti|status|chla_|cyano'),
     ('wind_over_q50_wintersum', 'wind_')
-)
-SELECT target, t.v AS target_value, c.*
-FROM targets
-JOIN cells t ON t.feature = target AND t.v IS NOT NULL
-JOIN cells c USING (site_id, period_end)
-WHERE (target, c.feature) IN (
-    SELECT (target, feature) FROM targets, (SELECT DISTINCT feature FROM cells)
+),
+kept AS MATERIALIZED (
+    SELECT target, feature
+    FROM targets, (SELECT DISTINCT feature FROM cells)
     WHERE feature = target OR NOT regexp_matches(feature, '^(' || left_out || ')')
 )
+SELECT target, t.v AS target_value, c.*
+FROM kept
+JOIN cells c USING (feature)
+JOIN cells t ON t.site_id = c.site_id AND t.period_end = c.period_end AND t.feature = target
+WHERE t.v IS NOT NULL

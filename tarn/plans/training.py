@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.functions.calendars import SEASON_NAMES
 from tarn.functions.classes import STATUS_LEVELS, ordinal_code
-from tarn.functions.numbers import denoised, literal, rounded
-from tarn.operators.frames import derive, numeric_columns, spread, to_long, union_all
+from tarn.functions.numbers import literal, rounded
+from tarn.operators.frames import derive, spread, to_long, union_all
 from tarn.operators.prepare import (
-    drop_empty_features,
     drop_sparsest,
     impute_monthly_median,
     impute_monthly_mode,
     one_hot,
     standardize,
     target_matrix,
+    to_series,
 )
-from tarn.operators.profile import missing_counts
+from tarn.operators.profile import gaps_and_means
 from tarn.plans.daily import MEASUREMENTS
 from tarn.plans.lakes import ECOLOGY, SITE
 from tarn.plans.monthly import SITE_PERIOD, STATUSES, monthly_features, monthly_status
-from tarn.plans.seasonal import EARLY_SUMMER, LATE_SUMMER, seasonal_features
+from tarn.plans.seasonal import EARLY_SUMMER, LATE_SUMMER, SEASON_OF_ROW, seasonal_features
 from tarn.session import checkpoint
 from tarn.sources.matrices import read_matrix
 from tarn.sources.store import CSV, OutputFolder
@@ -87,16 +87,9 @@ def _gap_report(out: OutputFolder, grain: str, matrices: Mapping[str, DataFrame]
     for target, matrix in matrices.items():
         saved = save_matrix(out, f"{grain}_{target}", matrix)
         features = [column for column in saved.columns if column not in SITE_PERIOD]
-        reports.append(derive(missing_counts(saved, SITE, features), target=literal(target)))
-    return union_all(reports).selectExpr(
-        "target",
-        "site_id",
-        "var_name AS feature",
-        "n_missing + n_present AS n_rows",
-        "n_missing",
-        "100 * missing_frac AS missing_pct",
-        "mean_value",
-    )
+        report = gaps_and_means(saved, SITE, features)
+        reports.append(report.selectExpr(f"{literal(target)} AS target", "*"))
+    return union_all(reports)
 
 
 def monthly_target_matrices(
@@ -133,53 +126,37 @@ def impute_status_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cells(matrix: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
-    features = numeric_columns(matrix, exclude=["site_id", target])
-    return to_long(matrix, [*keys, "period_end", f"{target} AS target_value"], features, "feature")
-
-
-def monthly_cells(matrix: DataFrame, target: str, n_sparsest: int = 1) -> DataFrame:
-    """A target's monthly matrix as gap-free cells, with month and season as indicators.
+def monthly_series(matrix: DataFrame, target: str, n_sparsest: int = 1) -> DataFrame:
+    """A target's monthly matrix as gap-free feature series, with month and season as indicators.
 
     Gaps take the calendar month's median. Where that leaves some, the `n_sparsest` features go,
     and then the months that are still incomplete.
     """
     encoded = one_hot(matrix, SITE, "month_no", range(1, 13), prefix="month")
     encoded = one_hot(encoded, SITE, "season", SEASON_NAMES, prefix="season")
-    filled = impute_monthly_median(_cells(encoded, SITE, target), SITE)
-    return drop_sparsest(drop_empty_features(filled, SITE), SITE, n_sparsest)
+    return drop_sparsest(impute_monthly_median(to_series(encoded, SITE, target)), SITE, n_sparsest)
 
 
-def seasonal_cells(matrices: Mapping[str, DataFrame], cases: Sequence[tuple[str, str]]) -> DataFrame:
-    """Gap-free cells for each (target, season) of `cases`, from the targets' seasonal matrices."""
+def seasonal_series(
+    matrices: Mapping[str, DataFrame], cases: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Gap-free feature series for each (target, season), from the targets' seasonal matrices."""
     parts = []
     for target, season in cases:
-        rows = matrices[target].where(f"month(period_end) = {1 + 3 * SEASON_NAMES.index(season)}")
-        rows = rows.drop(*SEASONAL_CASES.get((target, season), ()))
-        labelled = derive(rows, target=literal(target), season=literal(season))
-        parts.append(_cells(labelled, CASE, target))
-    return drop_empty_features(impute_monthly_median(spread(union_all(parts), CASE), CASE), CASE)
-
-
-def _model_table(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return standardize(cells, keys).selectExpr(
-        *keys,
-        "period_end",
-        "feature",
-        "target_value",
-        f"{denoised('value')} AS filled_value",
-        "z_value",
-    )
+        rows = matrices[target].where(f"{SEASON_OF_ROW} = {literal(season)}")
+        series = to_series(rows.drop(*SEASONAL_CASES.get((target, season), ())), SITE, target)
+        parts.append(derive(series, target=literal(target), season=literal(season)))
+    return impute_monthly_median(spread(union_all(parts), CASE))
 
 
 def monthly_model_table(spark: SparkSession, data_dir: str, target: str = "tp_lake") -> DataFrame:
-    """A target's monthly matrix, encoded, imputed and standardised per site, as one row per cell."""
+    """A target's monthly matrix, encoded, imputed and standardised per site, as a row per cell."""
     matrix = monthly_target_from_tables(spark, data_dir, target)
-    return _model_table(monthly_cells(matrix, target), SITE)
+    return standardize(monthly_series(matrix, target), SITE)
 
 
 def seasonal_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summer matrices of chlorophyll and cyanobacteria, imputed and standardised per site."""
     matrix = checkpoint(seasonal_features(spark, data_dir))
     matrices = {target: seasonal_target(matrix, target) for target, _ in SEASONAL_CASES}
-    return _model_table(seasonal_cells(matrices, list(SEASONAL_CASES)), CASE)
+    return standardize(seasonal_series(matrices, list(SEASONAL_CASES)), CASE)

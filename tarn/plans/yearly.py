@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.functions.classes import levels_for, ordinal_code
+from tarn.operators.clean import drop_missing
 from tarn.operators.frames import aggregate, derive, small_table, spread, to_long
 from tarn.operators.learning.forests import Forest
 from tarn.operators.learning.pooled import fit_pooled_forest, pooled_importances, prediction_scores
@@ -64,7 +65,7 @@ def discretize_fixed_bounds(
     used = [(name, limits, levels_for(limits)) for name, limits in bounds.items()]
     columns = "var_name string, bounds array<double>, levels array<string>"
     out.write("fixed_bounds", small_table(spark, used, columns).coalesce(1))
-    out.write("missing_classes", missing_counts(classes, [], list(bounds)).drop("mean_value"), CSV)
+    out.write("missing_classes", missing_counts(classes, [], list(bounds)), CSV)
     return classes
 
 
@@ -113,7 +114,7 @@ def pooled_forest(
 
     Saves the model, its feature importances and its score on the later years.
     """
-    complete = spread(lake_years(spark, data_dir).dropna(), LAKE_YEAR)
+    complete = spread(drop_missing(lake_years(spark, data_dir), YEARLY_VARIABLES), LAKE_YEAR)
     is_training = f"obs_year < {first_test_year}"
     # Bootstrap samples depend on the order of rows, so that order is fixed.
     years, n_training = checkpoint_counting(complete.sortWithinPartitions(*LAKE_YEAR), is_training)

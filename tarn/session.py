@@ -17,6 +17,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide matrices slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -52,8 +53,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_counting(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Checkpoint `df` and count, in the same pass, the rows that meet `condition`."""
+def checkpoint_counting(df: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Checkpoint `df` and count, in the same pass, the rows that meet each of `conditions`."""
     observation = Observation()
-    saved = checkpoint(df.observe(observation, F.expr(f"count_if({condition}) AS n")))
-    return saved, observation.get["n"]
+    counts = (F.expr(f"count_if({test}) AS n{i}") for i, test in enumerate(conditions))
+    saved = checkpoint(df.observe(observation, *counts))
+    return saved, *(observation.get[f"n{i}"] for i in range(len(conditions)))

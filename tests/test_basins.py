@@ -9,6 +9,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from tarn.operators import frames
 from tarn.operators.frames import small_table
 from tarn.operators.spatial.drainage import Basins, delineate
 from tarn.operators.spatial.outlines import trace_outlines
@@ -93,6 +94,12 @@ def test_a_random_raster_with_loops_gaps_and_unknown_codes(spark, tile_size):
     assert_rows(delineated(spark, raster, outlets, tile_size).cells(), walked_basins(raster, outlets))
 
 
+def test_an_outlet_in_a_gap_of_the_raster_has_no_basin(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    raster, outlets = {(x, 0): 1 for x in range(5)}, {1: (3, 0), 2: (5, 0)}
+    assert_rows(delineated(spark, raster, outlets, 4).cells(), [(1, x, 0, 3 - x) for x in range(4)])
+
+
 @pytest.mark.parametrize("every", [1, 7, 100])
 def test_a_river_that_runs_in_a_circle_through_many_outlets(spark, every):
     circle = {(x, 0): 1 for x in range(20)} | {(x, 1): 5 for x in range(20)} | {(19, 0): 3, (0, 1): 7}
@@ -116,6 +123,7 @@ def test_outlines_of_random_shapes_with_islands_and_touching_holes(spark, tile_s
         200,
         small_table(spark, cells, "ix int, iy int, outlet_x int, outlet_y int, steps int"),
         small_table(spark, parts, "site_id int, outlet_x int, outlet_y int, steps_on int"),
+        len(parts),
     )
     expected = [row for site, shape in shapes.items() for row in drawn_outlines(site, shape)]
     assert_rows(trace_outlines(basins, tile_size), expected)

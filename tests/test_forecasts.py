@@ -106,12 +106,12 @@ def test_degenerate_series_fit_or_are_left_out(spark, name):
 def test_a_backtest_ignores_everything_after_its_cutoff(spark):
     def predictions(rows):
         result = trend.backtest(rows, SITE, "m", MONTHLY_MODELS["logistic"], Spans(3650, 180, 360))
-        return frame(result.where("cutoff < DATE'2005-01-01'").drop("y"))
+        return frame(result.where("cutoff < DATE'2004-08-01'").drop("y"))
 
     rows = series(spark, TURNING + NOISE)
     original = predictions(rows)
-    assert original.ds.max() > date(2005, 1, 1)
-    changed = predictions(derive(rows, y="if(ds > DATE'2005-01-01', 100 * y, y)"))
+    assert original.ds.max() > date(2004, 8, 1)
+    changed = predictions(derive(rows, y="if(ds > DATE'2004-08-01', 100 * y, y)"))
     assert_same_rows(changed, original, tolerance=0)
 
 

@@ -1,6 +1,7 @@
 """Random forests: the trees against a plain recursive one, the forests on planted signals."""
 
 from datetime import date
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tarn.operators.frames import small_table
 from tarn.operators.learning import forests
 from tarn.operators.learning.bagging import TreeGrower, bootstrap_counts
 from tarn.operators.learning.forests import Forest
+from tarn.operators.prepare import to_series
 from tarn.plans import features
 from tarn.plans.yearly import pooled_forest
 from tarn.sources.store import OutputFolder
@@ -19,16 +21,20 @@ SITE = ["site_id"]
 PLANTED, FLAT, SHORT = 1, 2, 3
 
 
+def splits(x, y, features):
+    """(gain, feature, rows going left) of every way to cut on one of `features`."""
+    for feature in features:
+        for cut in np.unique(x[feature])[:-1]:
+            left = x[feature] <= cut
+            explained = y[left].sum() ** 2 / left.sum() + y[~left].sum() ** 2 / (~left).sum()
+            yield round(explained - y.sum() ** 2 / len(y), 9), feature, left
+
+
 def plain_falls(x, y, falls):
     """Grow a full tree recursively. Features that tie for a split are credited together."""
-    options = []
-    for feature, values in enumerate(x):
-        for cut in np.unique(values)[:-1]:
-            left = values <= cut
-            gain = y.var() * len(y) - sum(y[side].var() * side.sum() for side in (left, ~left))
-            options.append((round(gain, 9), feature, left))
+    options = list(splits(x, y, range(len(x))))
     if options and np.ptp(y) > 0:
-        gain, _, left = max(options, key=lambda option: option[0])
+        gain, _, left = max(options, key=itemgetter(0))
         falls.append((gain, {feature for g, feature, _ in options if g == gain}))
         for side in (left, ~left):
             plain_falls(x[:, side], y[side], falls)
@@ -41,11 +47,11 @@ def test_every_split_is_the_best_one():
     counts = bootstrap_counts(rng, 10, np.ones(60, bool))
     _, falls = TreeGrower(x, y, rng).grow(counts, np.arange(3), 3)
     for drawn, by_feature in zip(counts.astype(int), falls):
-        splits = plain_falls(x.repeat(drawn, axis=1), y.repeat(drawn), [])
-        assert by_feature.sum() == pytest.approx(sum(gain for gain, _ in splits))
+        made = plain_falls(x.repeat(drawn, axis=1), y.repeat(drawn), [])
+        assert by_feature.sum() == pytest.approx(sum(gain for gain, _ in made))
         for feature, fall in enumerate(by_feature):
-            alone = sum(gain for gain, tied in splits if tied == {feature})
-            at_most = sum(gain for gain, tied in splits if feature in tied)
+            alone = sum(gain for gain, tied in made if tied == {feature})
+            at_most = sum(gain for gain, tied in made if feature in tied)
             assert alone - 1e-6 <= fall <= at_most + 1e-6
 
 
@@ -60,40 +66,60 @@ def test_trees_grow_fully_even_when_they_draw_constant_features():
         assert predicted.tolist() == y[drawn][nearest].tolist()
 
 
+def test_importances_match_a_plain_forest_that_draws_features_per_split():
+    def grow(x, y, falls):
+        if np.ptp(y) > 0:
+            gain, feature, left = max(splits(x, y, rng.choice(6, 2, replace=False)), key=itemgetter(0))
+            falls[feature] += gain
+            grow(x[:, left], y[left], falls)
+            grow(x[:, ~left], y[~left], falls)
+        return falls
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(6, 25))
+    y = 3 * x[0] + x[1] + rng.normal(scale=0.3, size=25)
+    counts = bootstrap_counts(rng, 600, np.ones(25, bool))
+    plain = [grow(x.repeat(n, axis=1), y.repeat(n), np.zeros(6)) for n in counts.astype(int)]
+    _, falls = TreeGrower(x, y, rng).grow(counts, np.arange(6), 2)
+    shares = (np.sum(forest, axis=0) / np.sum(forest) for forest in (falls, plain))
+    np.testing.assert_allclose(*shares, atol=0.04)
+
+
 @pytest.fixture(scope="module")
-def cells(spark):
+def series(spark):
     rng, rows = np.random.default_rng(2), []
     for site, n_years in {PLANTED: 60, FLAT: 8, SHORT: 5}.items():
         for year in range(n_years):
-            values = dict(zip(["signal", *"abcde"], rng.normal(size=6)), constant=1.0)
-            target = 7.0 if site == FLAT else 3 * values["signal"] + rng.normal(scale=0.3)
-            rows += [(site, date(1950 + year, 7, 31), *cell, target) for cell in values.items()]
-    columns = "site_id int, period_end date, feature string, value double, target_value double"
-    return small_table(spark, rows, columns)
+            values = rng.normal(size=6)
+            target = 7.0 if site == FLAT else 3 * values[0] + rng.normal(scale=0.3)
+            rows.append((site, date(1950 + year, 7, 31), target, *values, 1.0))
+    numbers = ", ".join(f"{name} double" for name in ("y", "signal", *"abcde", "constant"))
+    return to_series(small_table(spark, rows, f"site_id int, period_end date, {numbers}"), SITE, "y")
 
 
-def test_a_planted_feature_ranks_first_whatever_the_row_order(cells):
-    fitted = forests.fit_forests(cells, SITE, Forest(100))
+def test_a_planted_feature_ranks_first_whatever_the_row_order(series):
+    fitted = forests.fit_forests(series, SITE, Forest(100))
     importances = frame(forests.forest_importances(fitted, SITE))
     planted = importances[importances.site_id == PLANTED].set_index("feature")
-    assert planted.importance.signal > 0.6 and planted.importance.constant == 0
+    assert planted.importance.signal > 3 * planted.importance.drop("signal").max()
+    assert planted.importance.constant == 0
     assert planted.importance.sum() == pytest.approx(1) and planted.oob_r2.min() > 0.7
     flat = importances[importances.site_id == FLAT]
     assert len(flat) == 7 and not flat.importance.any() and flat.oob_r2.isna().all()
     assert_rows(forests.unfitted(fitted, SITE), [(SHORT, 5)])
 
-    shuffled = forests.fit_forests(cells.orderBy("value").repartition(3), SITE, Forest(100))
+    shuffled = forests.fit_forests(series.orderBy("series").repartition(3), SITE, Forest(100))
     assert_same_rows(forests.forest_importances(shuffled, SITE), importances, tolerance=0)
 
 
-def test_out_of_bag_predictions_cannot_explain_noise(cells):
-    noise = cells.where(f"site_id = {PLANTED} AND feature != 'signal'")
+def test_out_of_bag_predictions_cannot_explain_noise(series):
+    noise = series.where(f"site_id = {PLANTED} AND feature != 'signal'")
     assert forests.fit_forests(noise, SITE, Forest(100)).first().oob_r2 < 0.1
 
 
 @pytest.mark.parametrize("max_features", ["all", "sqrt"])
-def test_elimination_keeps_the_planted_feature_to_the_last(cells, max_features):
-    sizes = frame(forests.eliminate_features(cells, SITE, Forest(30, max_features)))
+def test_elimination_keeps_the_planted_feature_to_the_last(series, max_features):
+    sizes = frame(forests.eliminate_features(series, SITE, Forest(30, max_features)))
     planted, flat = (sizes[sizes.site_id == site].sort_values("n_features") for site in (PLANTED, FLAT))
     assert planted.feature.tolist()[::6] == ["signal", "constant"]
     assert planted.cv_r2.iloc[0] > 0.9

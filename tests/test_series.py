@@ -135,9 +135,10 @@ def test_rows_are_numbered_across_blocks(spark):
 )
 def test_sparsest_features_go_before_incomplete_months(spark, count, features, n_months):
     values = {"a": [_, _, 1], "b": [_, _, 1], "c": [_, 1, 1], "d": [1, 1, 1]}
-    rows = [(1, date(2000, m + 1, 1), f, v) for f, vs in values.items() for m, v in enumerate(vs)]
-    cells = small_table(spark, rows, "site int, period_end date, feature string, value double")
-    kept = prepare.drop_sparsest(cells, SITE, count).collect()
+    rows = [(1, date(2000, m, 1), 5, _, *row) for m, row in enumerate(zip(*values.values()), 1)]
+    columns = "site int, period_end date, y int, empty int, a int, b int, c int, d int"
+    series = prepare.to_series(small_table(spark, rows, columns), SITE, "y")
+    kept = prepare.standardize(prepare.drop_sparsest(series, SITE, count), SITE).collect()
     assert sorted(row.feature for row in kept) == sorted(features * n_months)
 
 
