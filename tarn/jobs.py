@@ -31,6 +31,7 @@ JOBS = {
         ingest.upsert_lake_observations,
         lakes.colour_splice,
         lakes.paired_colour,
+        lakes.colour_agreement,
         lakes.clean_lake_series,
         lakes.valid_extent,
         rivers.river_tp_flux,
@@ -80,6 +81,7 @@ JOBS = {
         features.oob_error_curve,
         features.recursive_elimination,
         features.compare_feature_sets,
+        features.seasonal_short_lists,
         yearly.discretize_fixed_bounds,
         yearly.discretize_terciles,
         yearly.pooled_colour_bounds,
@@ -87,12 +89,16 @@ JOBS = {
         yearly.pooled_forest,
         boundaries.regression_trees,
         boundaries.tree_breakpoints,
+        boundaries.site_breakpoints,
         boundaries.temperature_split_tree,
         networks.fit_discrete_network,
         networks.fit_smoothed_network,
+        networks.fit_tercile_network,
         networks.observations_to_network,
         networks.fit_gaussian_network,
+        networks.pooled_gaussian_network,
         networks.network_residuals,
+        networks.network_residual_histograms,
         networks.predict_bloom_class,
         networks.conditional_probabilities,
         structure.score_networks,

@@ -31,7 +31,7 @@ def threshold_flags(daily: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 
 
 def quantile_flags(daily: DataFrame, keys: Sequence[str], rules: Mapping[str, Rule]) -> DataFrame:
-    """Like `threshold_flags`, each limit being a probability: a quantile of the key's own series."""
+    """Like `threshold_flags`, but each limit is the share for a quantile of the key's series."""
     shares = sorted({rule.limit for rule in rules.values()})
     quantiles = {
         f"_{rule.column}": f"percentile({rule.column}, {literal(shares)}) {over(keys)}"

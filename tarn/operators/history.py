@@ -49,8 +49,8 @@ def trailing_features(
 
     return derive(
         derive(months, **earlier),
-        **{f"{c}_lag{n}m_sum": total(c, n) for c, spans in sums.items() for n in spans},
-        **{f"{c}_lag{n}m_av": f"({total(c, n)}) / {n}" for c, spans in means.items() for n in spans},
+        **{f"{c}_lag{n}m_sum": total(c, n) for c in sums for n in sums[c]},
+        **{f"{c}_lag{n}m_av": f"({total(c, n)}) / {n}" for c in means for n in means[c]},
     ).drop(*earlier)
 
 
@@ -66,16 +66,18 @@ def winter_sums(
     columns: Sequence[str],
     months: tuple[int, int],
     first_day: str,
+    finished_only: bool = False,
 ) -> DataFrame:
     """Add `<column>_wintersum` to every period of the year in which that winter ends.
 
     `months` are the winter's first and last month, and `first_day` names the column with each
     period's first observed day. A winter that begins before the record does has no total.
-    Periods inside the winter see its whole total, so do not use it to forecast those.
+    Periods inside the winter see its whole total, and so their own future, unless `finished_only`.
     """
     first, last = months
     record_start = f"min({month_index(first_day)}) {over(keys, '_year', WHOLE)}"
-    parts = {"_whole": f"{record_start} <= (_year - 1) * 12 + {first}"}
+    is_shown = f"_month > {last}" if finished_only else "true"
+    parts = {"_whole": f"{record_start} <= (_year - 1) * 12 + {first} AND {is_shown}"}
     for column in columns:
         before = f"sum(if(_month >= {first}, {column}, NULL)) {_year_window(keys, 1)}"
         after = f"sum(if(_month <= {last}, {column}, NULL)) {_year_window(keys, 0)}"

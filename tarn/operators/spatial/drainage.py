@@ -44,7 +44,7 @@ class Basins:
         )
 
     def extents(self, **others: str) -> DataFrame:
-        """Each basin's `n_cells`, `area_km2` and envelope, and `others` aggregated over its parts."""
+        """Each basin's `n_cells`, `area_km2` and envelope, and `others` aggregated over parts."""
         size = self.cell_size
         sub_basins = aggregate(
             self.sub_basins,
@@ -157,7 +157,8 @@ def delineate(
         "x AS outlet_x", "y AS outlet_y", "to_x AS x", "to_y AS y", "steps AS steps_on"
     )
     on_raster = placed.join(linked.where("hops = 0"), ["x", "y"], "left_semi")
-    parts, n_parts = checkpoint_counting(on_raster.join(upstream, ["x", "y"]).drop("x", "y"), "true")
+    members = on_raster.join(upstream, ["x", "y"]).drop("x", "y")
+    parts, n_parts = checkpoint_counting(members, "true")
     sub_basins = paths.where("hops = 0").selectExpr(
         "int(x) AS ix", "int(y) AS iy", "to_x AS outlet_x", "to_y AS outlet_y", "steps"
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tarn.functions.numbers import cell_index, nan_to_null
 from tarn.operators.frames import aggregate, derive, newest, spread
 from tarn.operators.spatial.projection import DEGREES, MAP, reproject_points
+from tarn.session import checkpoint
 
 CELL = ["ix", "iy"]
 TILE = ["ix0", "iy0"]
@@ -48,9 +49,9 @@ def tile_cells(slices: DataFrame) -> DataFrame:
 
 
 def read_cells(slices: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each row of `wanted`, a cell with its tile, with its `cell_value` in every slice that has one."""
+    """Each row of `wanted`, a cell and its tile, once per slice that has a `cell_value` for it."""
     value = nan_to_null("get(get(cell_values, iy - iy0), ix - ix0)")
-    values = derive(slices.join(wanted, TILE), cell_value=value)
+    values = derive(slices.join(wanted.hint("merge"), TILE), cell_value=value)
     return values.drop("cell_values").where("cell_value IS NOT NULL")
 
 
@@ -67,7 +68,9 @@ def cells_in_boxes(cells: DataFrame, boxes: DataFrame, keys: Sequence[str], size
         "*", f"explode(sequence({square('west')}, {square('east')})) AS _column"
     ).selectExpr("*", f"explode(sequence({square('south')}, {square('north')})) AS _row")
     inside = "lon BETWEEN west AND east AND lat BETWEEN south AND north"
-    return centres.join(covered, ["_column", "_row"]).where(inside).selectExpr(*keys, *cells.columns)
+    # Without the checkpoint the optimizer would copy the projection into each of the conditions.
+    nearby = checkpoint(centres).join(covered.hint("merge"), ["_column", "_row"])
+    return nearby.where(inside).selectExpr(*keys, *cells.columns)
 
 
 def grid_windows(rectangles: DataFrame, keys: Sequence[str], size: int, margin: int) -> DataFrame:
@@ -114,6 +117,6 @@ def area_weighted_means(totals: DataFrame, weights: DataFrame, keys: Sequence[st
 
 
 def area_weighted_series(slices: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`area_weighted_means` of the newest slices, for cell weights (keys, `ix`, `iy`, `area_m2`)."""
+    """`area_weighted_means` of the newest slices, for weights (keys, `ix`, `iy`, `area_m2`)."""
     values = read_cells(latest_slices(slices), weights.join(tile_cells(slices), CELL))
     return area_weighted_means(weighted_totals(values, [*keys, *GRID_DAY]), weights, keys)

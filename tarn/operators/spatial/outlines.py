@@ -59,7 +59,9 @@ def _sides(corners: DataFrame, keys: Sequence[str]) -> DataFrame:
     return runs.where(f"{_filled('filled', 'heading - 1')} AND NOT {_filled('filled', 'heading')}")
 
 
-def _trace(sides: DataFrame, keys: Sequence[str], tile_size: int, pinched: str = "false") -> DataFrame:
+def _trace(
+    sides: DataFrame, keys: Sequence[str], tile_size: int, pinched: str = "false"
+) -> DataFrame:
     """Each side with its ring (`to_x`, `to_y`) and its `steps` before a fixed side of that ring.
 
     Where two cells touch at a corner only, the outline turns right, around its own cell, unless
@@ -68,7 +70,8 @@ def _trace(sides: DataFrame, keys: Sequence[str], tile_size: int, pinched: str =
     turns_left = f"{_filled('next.filled', 'heading - 1')} OR {pinched}"
     x, y = _node("cx", "cy", "heading")
     to_x, to_y = _node("next.cx", "next.cy", f"pmod(heading + if({turns_left}, 1, -1), 4)")
-    return follow_paths(derive(sides, x=x, y=y, to_x=to_x, to_y=to_y, steps="1"), keys, 2 * tile_size)
+    links = derive(sides, x=x, y=y, to_x=to_x, to_y=to_y, steps="1")
+    return follow_paths(links, keys, 2 * tile_size)
 
 
 def _simple_rings(sides: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
@@ -125,7 +128,7 @@ def trace_outlines(basins: Basins, tile_size: int = 1024) -> DataFrame:
     outer = owned.where("x = to_x AND y = to_y")
     polygons = number_rows(outer, keys, strip, "x, y", "polygon_no").selectExpr(*ring, "polygon_no")
     numbers = number_rows(owned, ring, strip, "x, y", "ring_no").join(polygons, ring)
-    numbers = numbers.selectExpr(*keys, "struct(x AS cx, y AS cy) AS start", "polygon_no", "ring_no")
+    numbers = derive(numbers, start="struct(x AS cx, y AS cy)")
     return sides.join(numbers, [*keys, "start"]).selectExpr(
         *keys,
         "polygon_no",

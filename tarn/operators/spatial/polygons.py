@@ -36,7 +36,9 @@ def ring_edges(vertices: DataFrame, keys: Sequence[str], stretch: int = 4096) ->
         f"first(struct(_x AS x, _y AS y)) {in_ring} AS origin",
     )
     following = f"coalesce(lead(struct(x, y)) {over(part, 'seq_no')}, _joint, origin)"
-    return derive(rows.distinct().join(joints, part), next=following).drop("_stretch", "_joint")
+    # A merge join leaves the rows partitioned as the window needs them.
+    joined = rows.distinct().join(joints.hint("merge"), part)
+    return derive(joined, next=following).drop("_stretch", "_joint")
 
 
 def polygon_areas(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,8 +77,9 @@ def degree_boxes(rectangles: DataFrame, keys: Sequence[str], buffer: float) -> D
 
 def _edge_pieces(edges: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Edges cut at the grid lines: each piece's signed `width` and mean `height` in its cell."""
-    first, last = cell_index("least(x, next.x)", size), f"int(ceil(greatest(x, next.x) / {size})) - 1"
-    columns = edges.where("x != next.x").selectExpr("*", f"explode(sequence({first}, {last})) AS ix")
+    first = cell_index("least(x, next.x)", size)
+    crossed = f"sequence({first}, int(ceil(greatest(x, next.x) / {size})) - 1)"
+    columns = edges.where("x != next.x").selectExpr("*", f"explode({crossed}) AS ix")
 
     def in_column(x: str) -> str:
         return f"greatest(ix * {size}D, least((ix + 1D) * {size}, {x}))"

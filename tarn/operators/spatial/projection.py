@@ -73,7 +73,7 @@ def _zone_area(sin_latitude: float) -> float:
 
 
 def _map_constants() -> tuple[str, str, str, str]:
-    """Sine and cosine of the centre's authalic latitude, and the metres per radian east and north."""
+    """Sine and cosine of the centre's authalic latitude, and metres per radian east and north."""
     e = _eccentricity(GRS80_FLATTENING)
     centre = math.radians(MAP_CENTRE_DEGREES[1])
     authalic = math.asin(_zone_area(math.sin(centre)) / _zone_area(1))
@@ -106,7 +106,9 @@ def _degrees_to_map(df: DataFrame) -> DataFrame:
 def _map_to_degrees(df: DataFrame) -> DataFrame:
     sin0, cos0, east, north = _map_constants()
     df = derive(
-        df, _u=f"(_u - {MAP_CENTRE_METRES[0]}) / {east}", _v=f"(_v - {MAP_CENTRE_METRES[1]}) / {north}"
+        df,
+        _u=f"(_u - {MAP_CENTRE_METRES[0]}) / {east}",
+        _v=f"(_v - {MAP_CENTRE_METRES[1]}) / {north}",
     )
     along, across = "(1 - (_u * _u + _v * _v) / 2)", "sqrt(1 - (_u * _u + _v * _v) / 4)"
     df = derive(
@@ -148,7 +150,9 @@ _TO_DEGREES = {DEGREES: lambda df: df, MAP: _map_to_degrees, UTM_33: _utm_to_deg
 _FROM_DEGREES = {DEGREES: lambda df: df, MAP: _degrees_to_map, UTM_33: _degrees_to_utm}
 
 
-def reproject_points(df: DataFrame, point: Point, source: int, result: Point, target: int) -> DataFrame:
+def reproject_points(
+    df: DataFrame, point: Point, source: int, result: Point, target: int
+) -> DataFrame:
     """Add the columns `result`: `point`, given in EPSG system `source`, in system `target`."""
     if source not in _TO_DEGREES or target not in _FROM_DEGREES:
         raise ValueError(f"can convert between EPSG {sorted(_TO_DEGREES)} only")

@@ -7,9 +7,10 @@ from tarn.functions.numbers import rounded
 from tarn.operators.frames import derive
 from tarn.operators.learning.trees import NODE_NUMBER, TreeLimits, fit_trees
 from tarn.operators.resample import period_totals
-from tarn.plans.daily import daily_measurements
+from tarn.plans.daily import WITHOUT_RIVER, daily_measurements
 from tarn.plans.lakes import SITE
 from tarn.plans.networks import EXPERT_NETWORK
+from tarn.plans.seasonal import seasonal_features, settled, years_from_seasons
 from tarn.plans.yearly import LAKE, lake_years
 from tarn.sources.store import OutputFolder
 
@@ -27,16 +28,26 @@ def regression_trees(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return OutputFolder(spark, out_dir).save("regression_trees", nodes)
 
 
-def tree_breakpoints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Proposed class boundaries: the splits of a one-feature tree per lake and network arc."""
+def _breakpoints(years: DataFrame, keys: list[str]) -> DataFrame:
     models = [(child, [parent]) for parent, child in EXPERT_NETWORK.arcs]
-    nodes = fit_trees(lake_years(spark, data_dir), LAKE, models, SMALL_TREE)
-    splits = nodes.where("feature IS NOT NULL").selectExpr(
-        *LAKE, "target", "feature", f"{NODE_NUMBER} AS node_no", *SPLIT_SUMMARY
+    splits = fit_trees(years, keys, models, SMALL_TREE).where("feature IS NOT NULL")
+    return splits.selectExpr(
+        *keys, "target", "feature", f"{NODE_NUMBER} AS node_no", *SPLIT_SUMMARY
     )
+
+
+def tree_breakpoints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Proposed class boundaries: the splits of a one-feature tree per lake and network arc."""
+    splits = _breakpoints(lake_years(spark, data_dir), LAKE)
     return OutputFolder(spark, out_dir).save("tree_breakpoints", splits)
 
 
+def site_breakpoints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same proposals for the monitored sites, from their raw weather and samples."""
+    years = years_from_seasons(seasonal_features(spark, data_dir, WITHOUT_RIVER))
+    return OutputFolder(spark, out_dir).save("site_breakpoints", _breakpoints(settled(years), SITE))
+
+
 def temperature_split_tree(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -18,7 +18,7 @@ YEAR_FOLDER = r"/(\d{4})(?=/)"
 
 
 def catalog_links(spark: SparkSession, data_dir: str, text_pattern: str = GRID_FILE) -> DataFrame:
-    """Each page's links whose visible text matches, by default those to grid files, made absolute."""
+    """Each page's links whose text matches, by default those to grid files, made absolute."""
     return extract_links(read_table(spark, data_dir, "catalog_pages"), text_pattern)
 
 

@@ -43,7 +43,8 @@ def weather_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's deciles of daily wind and 90th percentile of rain, with the days on each side."""
     percents = {"wind_speed": WIND_PERCENTILES, "pptn": RAIN_PERCENTILES}
     days = daily_measurements(spark, data_dir, list(percents))
-    return profile.percentile_exceedance(days, SITE, percents).withColumnRenamed("n_values", "n_days")
+    thresholds = profile.percentile_exceedance(days, SITE, percents)
+    return thresholds.withColumnRenamed("n_values", "n_days")
 
 
 def approx_weather_thresholds(

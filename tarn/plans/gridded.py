@@ -45,7 +45,9 @@ def grid_cell_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Store the newest value of every cell, variable and day, divided by variable and year."""
     cells = grids.grid_to_cells(grids.latest_slices(read_table(spark, data_dir, "grid_slices")))
     stored = OutputFolder(spark, out_dir).save(
-        "grid_cells", derive(cells, obs_year="year(obs_date)"), partition_by=["var_name", "obs_year"]
+        "grid_cells",
+        derive(cells, obs_year="year(obs_date)"),
+        partition_by=["var_name", "obs_year"],
     )
     return stored.drop("obs_year")
 
@@ -79,7 +81,8 @@ def catchment_weather(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     weights = out.stage("lake_weights", lake_weights)
     # New grids make the series stale, but not the weights.
-    out = OutputFolder(spark, out.path, signature + tables_signature(spark, data_dir, "grid_slices"))
+    signature += tables_signature(spark, data_dir, "grid_slices")
+    out = OutputFolder(spark, out.path, signature)
     series = partial(_weather_series, spark, data_dir, weights, LAKE)
     return out.stage("lake_series", series, CSV, partition_by=["var_name"])
 

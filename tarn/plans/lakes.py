@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.operators.align import Segment, daily_means, merge_outer, splice_series
 from tarn.operators.clean import mask_outliers, mask_period, slice_time
+from tarn.operators.frames import aggregate
 from tarn.operators.profile import observed_extent
 from tarn.sources.store import CSV, OutputFolder
 from tarn.sources.tables import read_table
@@ -36,17 +37,33 @@ def lake_days(samples: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 
 def colour_splice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One colour series per site: the waterworks' for 1999-2012 if it has one, else the agency's."""
+    """One colour series per site: the waterworks' for 1999-2012 if any, else the agency's."""
     days = lake_days(read_table(spark, data_dir, "lake_samples")).where("colour IS NOT NULL")
     return days.selectExpr(*SITE_DAY, "colour", "colour_source AS provider")
 
 
-def paired_colour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The days on which both providers measured colour, to judge whether their records agree."""
+def _colour_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = slice_time(read_table(spark, data_dir, "lake_samples"), COLOUR_COMPARED_FROM)
     colours = {f"{provider}_colour": value for provider, value in COLOUR_BY_PROVIDER.items()}
-    pairs = daily_means(samples, SITE, colours).dropna(subset=list(colours))
-    return OutputFolder(spark, out_dir).save("paired_colour", pairs, CSV)
+    return daily_means(samples, SITE, colours).dropna(subset=list(colours))
+
+
+def paired_colour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The days on which both providers measured colour, saved as CSV for comparing them."""
+    return OutputFolder(spark, out_dir).save("paired_colour", _colour_pairs(spark, data_dir), CSV)
+
+
+def colour_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each site's waterworks reads above its agency, and so how safe their splice is."""
+    difference = "(waterworks_colour - agency_colour)"
+    return aggregate(
+        _colour_pairs(spark, data_dir),
+        SITE,
+        n_pairs="count(*)",
+        mean_difference=f"avg({difference})",
+        rms_difference=f"sqrt(avg({difference} * {difference}))",
+        ratio="try_divide(sum(waterworks_colour), sum(agency_colour))",
+    )
 
 
 def clean_lake_series(spark: SparkSession, data_dir: str) -> DataFrame:

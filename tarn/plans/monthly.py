@@ -70,7 +70,9 @@ def _own_months(days: DataFrame) -> DataFrame:
     return previous_summer_means(months, SITE, counts, SUMMER_MONTHS).drop(*counts.values())
 
 
-def _months_with_upstream(spark: SparkSession, data_dir: str, variables: Sequence[str]) -> DataFrame:
+def _months_with_upstream(
+    spark: SparkSession, data_dir: str, variables: Sequence[str]
+) -> DataFrame:
     # Both sides of the join need the months, which are a thirtieth of the days behind them.
     months = checkpoint(_own_months(daily_measurements(spark, data_dir, variables)))
     feeders = read_table(spark, data_dir, "stations").select("site_id", "upstream_site_id")
@@ -119,7 +121,8 @@ def monthly_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     means over the previous two and three months; and lake values their mean over last June to
     August (`_prevsummer`). `month_no`, `season` and `growing_season` place the month in the year.
     """
-    return OutputFolder(spark, out_dir).save("monthly_matrix", monthly_features(spark, data_dir), CSV)
+    matrix = monthly_features(spark, data_dir)
+    return OutputFolder(spark, out_dir).save("monthly_matrix", matrix, CSV)
 
 
 def monthly_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,21 @@ from tarn.operators.networks.graph import Arc, Network
 from tarn.operators.networks.inference import FittedNetwork
 from tarn.operators.networks.tables import fit_tables
 from tarn.operators.prepare import discretize
+from tarn.operators.profile import histogram
 from tarn.plans.daily import WITHOUT_RIVER
 from tarn.plans.lakes import SITE
-from tarn.plans.seasonal import seasonal_features, years_from_seasons
-from tarn.plans.yearly import CLASS_BOUNDS, CLASS_LEVELS, LAKE, LAKE_YEAR, lake_classes, lake_years
+from tarn.plans.seasonal import seasonal_features, settled, years_from_seasons
+from tarn.plans.yearly import (
+    CLASS_BOUNDS,
+    CLASS_LEVELS,
+    LAKE,
+    LAKE_YEAR,
+    TERCILE_LEVELS,
+    classes_by_year,
+    lake_classes,
+    lake_years,
+    tercile_cells,
+)
 from tarn.session import checkpoint
 from tarn.sources.store import CSV, OutputFolder
 from tarn.sources.tables import YEARLY_VARIABLES, tables_signature
@@ -70,6 +81,22 @@ def fit_smoothed_network(
     return OutputFolder(spark, out_dir).save("smoothed_tables", tables)
 
 
+def fit_tercile_network(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    arcs: Sequence[Arc] = EXPERT_ARCS,
+) -> DataFrame:
+    """The probability tables when every lake is classed by its own terciles.
+
+    Fixed classes mostly tell clear lakes from rich ones; these tell a lake's good years from bad.
+    """
+    classes = classes_by_year(tercile_cells(spark, data_dir))
+    levels = dict.fromkeys(YEARLY_VARIABLES, TERCILE_LEVELS)
+    tables = fit_tables(classes, yearly_network(arcs), levels)
+    return OutputFolder(spark, out_dir).save("tercile_tables", tables)
+
+
 def observations_to_network(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -82,8 +109,7 @@ def observations_to_network(
     out = OutputFolder(spark, out_dir, inputs)
     seasons = out.stage("lake_seasons", lambda: seasonal_features(spark, data_dir, WITHOUT_RIVER))
     years = out.stage("annual_matrix", lambda: years_from_seasons(seasons), CSV)
-    settled = derive(years, **{name: rounded(name) for name in YEARLY_VARIABLES})
-    classes = out.stage("site_classes", lambda: discretize(settled, CLASS_BOUNDS), CSV)
+    classes = out.stage("site_classes", lambda: discretize(settled(years), CLASS_BOUNDS), CSV)
     return out.stage("site_tables", lambda: fit_tables(classes, EXPERT_NETWORK, CLASS_LEVELS, SITE))
 
 
@@ -100,6 +126,14 @@ def fit_gaussian_network(
     return OutputFolder(spark, out_dir).save("gaussian_terms", terms)
 
 
+def pooled_gaussian_network(
+    spark: SparkSession, data_dir: str, arcs: Sequence[Arc] = EXPERT_ARCS
+) -> DataFrame:
+    """One Gaussian network over all lakes, for those whose own record is too short to fit."""
+    fits = gaussian.fit_regressions(lake_years(spark, data_dir), [], yearly_network(arcs))
+    return gaussian.regression_terms(fits, [])
+
+
 def network_residuals(
     spark: SparkSession, data_dir: str, arcs: Sequence[Arc] = EXPERT_ARCS
 ) -> DataFrame:
@@ -109,6 +143,12 @@ def network_residuals(
     return gaussian.regression_residuals(years, fits, LAKE, "obs_year", network)
 
 
+def network_residual_histograms(spark: SparkSession, data_dir: str, bins: int = 7) -> DataFrame:
+    """The spread of each lake's residuals per node; a lopsided one speaks against normal errors."""
+    residuals = network_residuals(spark, data_dir)
+    return histogram(residuals, [*LAKE, "node"], ["residual"], bins).drop("var_name")
+
+
 def _expert_model(spark: SparkSession, data_dir: str) -> FittedNetwork:
     tables = _pooled_tables(spark, data_dir, EXPERT_ARCS, "bayes")
     return FittedNetwork(tables, EXPERT_NETWORK, CLASS_LEVELS)

@@ -63,6 +63,7 @@ def weight_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     weighted = windows.join(overlap_weights(spark, data_dir), [*BASIN, *CELL], "left")
     grid = checkpoint(derive(weighted, area_m2="coalesce(area_m2, 0)"))
     weights = "listagg(string(area_m2), ' ') WITHIN GROUP (ORDER BY ix)"
-    lines = aggregate(grid, [*BASIN, "iy"], value=f"concat_ws(' ', basin_id, iy, min(ix), {weights})")
+    line = f"concat_ws(' ', basin_id, iy, min(ix), {weights})"
+    lines = aggregate(grid, [*BASIN, "iy"], value=line)
     OutputFolder(spark, out_dir).write("weight_grids", lines.select("value"), TEXT)
     return grid

@@ -106,6 +106,11 @@ def years_from_seasons(seasons: DataFrame) -> DataFrame:
     return seasons_to_wide(summers_from_seasons(seasons), ["site_id", "obs_year"], YEARLY_SOURCES)
 
 
+def settled(years: DataFrame) -> DataFrame:
+    """The yearly variables rounded, so that means which should be equal compare as equal."""
+    return derive(years, **{name: rounded(name) for name in YEARLY_SOURCES})
+
+
 def summer_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly early-summer and late-summer tables, cut from the saved seasonal matrix.
 

@@ -37,7 +37,8 @@ def flatten_stations(stations: DataFrame) -> DataFrame:
     )
     systems = (DEGREES, MAP, UTM_33)
     for epsg in systems:
-        flat = reproject_points(flat, ("east", "north"), epsg, (f"lon{epsg}", f"lat{epsg}"), DEGREES)
+        candidate = (f"lon{epsg}", f"lat{epsg}")
+        flat = reproject_points(flat, ("east", "north"), epsg, candidate, DEGREES)
     in_degrees = {
         axis: f"CASE epsg {' '.join(f'WHEN {epsg} THEN {axis}{epsg}' for epsg in systems)} END"
         for axis in ("lon", "lat")
@@ -61,7 +62,8 @@ def flatten_stations(stations: DataFrame) -> DataFrame:
 def station_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's name, search area and outlet, whichever of three systems it was given in.
 
-    A numeric buffer overrides the limits. An unknown system or missing coordinate gives no position.
+    A numeric buffer overrides the limits. An unknown system or missing coordinate leaves the
+    station without a position.
     """
     return flatten_stations(read_table(spark, data_dir, "stations"))
 

@@ -155,8 +155,13 @@ def monthly_model_table(spark: SparkSession, data_dir: str, target: str = "tp_la
     return standardize(monthly_series(matrix, target), SITE)
 
 
-def seasonal_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summer matrices of chlorophyll and cyanobacteria, imputed and standardised per site."""
+def summer_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`seasonal_series` of chlorophyll and cyanobacteria in both summers, from the input tables."""
     matrix = checkpoint(seasonal_features(spark, data_dir))
     matrices = {target: seasonal_target(matrix, target) for target, _ in SEASONAL_CASES}
-    return standardize(seasonal_series(matrices, list(SEASONAL_CASES)), CASE)
+    return seasonal_series(matrices, list(SEASONAL_CASES))
+
+
+def seasonal_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summer matrices of chlorophyll and cyanobacteria, imputed and standardised per site."""
+    return standardize(summer_series(spark, data_dir), CASE)

@@ -40,6 +40,7 @@ CLASS_BOUNDS = {
 }
 CLASS_LEVELS = {name: levels_for(bounds) for name, bounds in CLASS_BOUNDS.items()}
 TERCILES = (0.333, 0.667)
+TERCILE_LEVELS = levels_for(TERCILES)
 COLOUR_TERCILES = {"lower_bound": 0.33, "upper_bound": 0.66}
 
 
@@ -69,19 +70,29 @@ def discretize_fixed_bounds(
     return classes
 
 
+def tercile_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per lake, year and variable, with its class between the lake's own terciles."""
+    years = spread(lake_years(spark, data_dir), LAKE)
+    cells = discretize_by_quantiles(years, LAKE, "obs_year", YEARLY_VARIABLES, TERCILES)
+    bounds = ("bounds[0] AS lower_bound", "bounds[1] AS upper_bound")
+    return cells.selectExpr(*LAKE_YEAR, "var_name", *bounds, "class_label")
+
+
+def classes_by_year(cells: DataFrame) -> DataFrame:
+    """`tercile_cells` as one row per lake and year."""
+    labels = {name: f"max(if(var_name = '{name}', class_label, NULL))" for name in YEARLY_VARIABLES}
+    return aggregate(cells, LAKE_YEAR, **labels)
+
+
 def discretize_terciles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Class each lake's yearly variables by its own terciles; save the classes and the bounds."""
-    years = spread(lake_years(spark, data_dir), LAKE)
-    classed = discretize_by_quantiles(years, LAKE, "obs_year", YEARLY_VARIABLES, TERCILES)
-    bounds = ("bounds[0] AS lower_bound", "bounds[1] AS upper_bound")
-    cells = checkpoint(classed.selectExpr(*LAKE_YEAR, "var_name", *bounds, "class_label"))
-    labels = {name: f"max(if(var_name = '{name}', class_label, NULL))" for name in YEARLY_VARIABLES}
+    cells = checkpoint(tercile_cells(spark, data_dir))
     out = OutputFolder(spark, out_dir)
-    out.write("tercile_classes", aggregate(cells, LAKE_YEAR, **labels), CSV)
+    out.write("tercile_classes", classes_by_year(cells), CSV)
     out.write("tercile_bounds", cells.drop("obs_year", "class_label").distinct())
-    return derive(cells, class_code=ordinal_code("class_label", levels_for(TERCILES)))
+    return derive(cells, class_code=ordinal_code("class_label", TERCILE_LEVELS))
 
 
 def pooled_colour_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ FILE_KIND = """CASE WHEN endswith(lower(file_name), '.csv') THEN 'csv'
 SITE_FOLDER = r"[/=](\d+)/[^/]*\z"
 
 
-def read_inbox_folder(spark: SparkSession, folder: str, site_pattern: str = SITE_FOLDER) -> DataFrame:
+def read_inbox_folder(
+    spark: SparkSession, folder: str, site_pattern: str = SITE_FOLDER
+) -> DataFrame:
     """The files under `folder` with the columns of the inbox table.
 
     The first group of `site_pattern` finds the site in a file's path; by default it is the number

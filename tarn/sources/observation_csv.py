@@ -4,10 +4,12 @@ Spark's CSV reader needs one header for all files and cannot number lines, where
 have their own columns and a rejected line must be traceable. So they are split with expressions.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tarn.functions.numbers import literal
-from tarn.operators.frames import derive
+from tarn.operators.frames import derive, spread
 from tarn.sources.inbox import files_of_kind
 
 # The accepted ways to write a date, each with its rewriting as yyyy-MM-dd.
@@ -17,63 +19,65 @@ DATE_FORMATS = {
     r"^(\d\d)\.(\d\d)\.(\d\d)\.\z": "20$3-$2-$1",
 }
 NUMBER_OR_BLANK = r"^(-?\d+(\.\d+)?)?\z"
-BYTE_ORDER_MARK = r"^﻿"
+BYTE_ORDER_MARK = r"^\x{FEFF}"
 LINE_END = r"\r?\n|\r\z"
 # Columns delivered in another unit: their stored name, and the divisor that converts them.
 UNIT_CHANGES = {"Cyano_biovol_mm3_per_m3": ("Cyano_biovol_mm3_per_l", 1000)}
 
 FILE = ["file_id", "site_id", "received_at"]
+FILE_FAULT = """CASE
+    WHEN n_bytes = 0 THEN 'empty file'
+    WHEN lines IS NULL THEN 'not UTF-8'
+    WHEN get(header, 0) != 'Date' THEN 'first column is not Date'
+    WHEN array_contains(header, '') THEN 'unnamed column'
+    WHEN size(array_distinct(header)) < size(header) THEN 'repeated column name'
+END"""
+LINE_FAULT = f"""CASE
+    WHEN line_no IS NULL THEN reason
+    WHEN size(fields) != size(header) THEN 'wrong number of fields'
+    WHEN obs_date IS NULL OR year(obs_date) = 0 THEN 'not a date'
+    WHEN NOT forall(slice(fields, 2, size(fields)), f -> f RLIKE {literal(NUMBER_OR_BLANK)})
+        THEN 'not a number'
+END"""
 
 
 def _fields(line: str) -> str:
     return f"split(trim({line}), ' *, *')"
 
 
-def _date(text: str) -> str:
+def _date(text: str, formats: Mapping[str, str]) -> str:
     rewrites = " ".join(
         f"WHEN {text} RLIKE {literal(pattern)} "
         f"THEN regexp_replace({text}, {literal(pattern)}, {literal(iso)})"
-        for pattern, iso in DATE_FORMATS.items()
+        for pattern, iso in formats.items()
     )
-    return f"try_cast(CASE WHEN {text} RLIKE '^0000|0000$' THEN NULL {rewrites} END AS date)"
-
+    return f"try_cast(CASE {rewrites} END AS date)"
 
-def parse_lines(files: DataFrame) -> DataFrame:
-    """One row per non-blank data line of the inbox's CSV files, with a `reason` if it is rejected.
 
-    A file that is rejected whole gives one row, without a `line_no`.
-    """
-    texts = files_of_kind(files, "csv").selectExpr(
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    text = f"regexp_replace(try_validate_utf8(string(content)), {literal(BYTE_ORDER_MARK)}, '')"
+    split = files_of_kind(files, "csv").selectExpr(
         *FILE,
         "coalesce(length(content), 0) AS n_bytes",
-        f"regexp_replace(try_validate_utf8(string(content)), {literal(BYTE_ORDER_MARK)}, '') AS text",
-    )
-    split = derive(texts, lines=f"split(text, {literal(LINE_END)})")
-    checked = derive(
-        derive(split, header=_fields("get(lines, 0)")),
-        reason="""CASE
-            WHEN n_bytes = 0 THEN 'empty file'
-            WHEN lines IS NULL THEN 'not UTF-8'
-            WHEN get(header, 0) != 'Date' THEN 'first column is not Date'
-            WHEN array_contains(header, '') THEN 'unnamed column'
-            WHEN size(array_distinct(header)) < size(header) THEN 'repeated column name'
-        END""",
+        f"split({text}, {literal(LINE_END)}) AS lines",
     )
+    checked = derive(derive(split, header=_fields("get(lines, 0)")), reason=FILE_FAULT)
+    accepted = "if(reason IS NULL, lines, NULL)"
     lines = checked.selectExpr(
-        *FILE, "header", "reason", "posexplode_outer(if(reason IS NULL, lines, NULL)) AS (place, line)"
-    ).where("place IS NULL OR (place > 0 AND trim(line) != '')")
-    dated = derive(derive(lines, fields=_fields("line")), obs_date=_date("get(fields, 0)"))
-    is_number = f"field RLIKE {literal(NUMBER_OR_BLANK)}"
-    return derive(
-        dated,
-        line_no="place + 1",
-        reason=f"""CASE
-            WHEN place IS NULL THEN reason
-            WHEN size(fields) != size(header) THEN 'wrong number of fields'
-            WHEN obs_date IS NULL THEN 'not a date'
-            WHEN NOT forall(slice(fields, 2, size(fields)), field -> {is_number}) THEN 'not a number'
-        END""",
-    ).drop("place")
+        *FILE, "header", "reason", f"posexplode_outer({accepted}) AS (i, line)"
+    )
+    data = lines.where("i IS NULL OR (i > 0 AND trim(line) != '')")
+    return derive(data, line_no="i + 1").drop("i")
+
+
+def parse_lines(files: DataFrame, date_formats: Mapping[str, str] = DATE_FORMATS) -> DataFrame:
+    """One row per non-blank data line of the inbox's CSV files, with a `reason` if it is rejected.
+
+    A file that is rejected whole gives one row, without a `line_no`. Lines are spread out before
+    they are checked, so one long file does not hold up the job.
+    """
+    lines = derive(spread(_numbered_lines(files), ["file_id", "line_no"]), fields=_fields("line"))
+    return derive(derive(lines, obs_date=_date("get(fields, 0)", date_formats)), reason=LINE_FAULT)
 
 
 def accepted_readings(lines: DataFrame) -> DataFrame:
@@ -94,4 +98,5 @@ def accepted_readings(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The rejected files and lines, each with its reason."""
-    return lines.where("reason IS NOT NULL").select("file_id", "site_id", "line_no", "line", "reason")
+    rejected = lines.where("reason IS NOT NULL")
+    return rejected.select("file_id", "site_id", "line_no", "line", "reason")

@@ -45,7 +45,7 @@ SEMICOLON_TEXT = Format("csv", {**_CSV_OPTIONS, "sep": ";", "multiLine": "true"}
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write. `label` says what it was made from: a load, a batch or a set of inputs."""
+    """One finished write. `label` says what it was made from: a load, a batch or some inputs."""
 
     path: str
     label: str

@@ -5,15 +5,16 @@ import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
+from functools import partial
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tarn.operators.frames import aggregate
+from tarn.operators.frames import aggregate, spread
 from tarn.sources.inbox import files_of_kind
 
 # In the workbook's sheet order: the variable, its header, and the date's column counted from 1.
@@ -35,6 +36,7 @@ ENTRY_SCHEMA = pa.schema(
     }
 )
 
+Layout = Sequence[tuple[str, str, int]]
 Cell = str | float | None
 
 
@@ -102,11 +104,11 @@ def _as_date(value: Cell) -> date | None:
         return None
 
 
-def _entries(content: bytes | None) -> Iterator[dict]:
+def _entries(content: bytes | None, layout: Layout) -> Iterator[dict]:
     if not content:
         raise ValueError("empty file")
     sheets = _sheets(content)
-    for name, header, date_column in SHEETS:
+    for name, header, date_column in layout:
         rows = next(sheets, {})
         columns = [column for column, text in rows.pop(1, {}).items() if text == header]
         if not columns:
@@ -118,27 +120,28 @@ def _entries(content: bytes | None) -> Iterator[dict]:
                 yield {"var_name": name, "obs_date": day, "reading": reading}
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse_batches(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for index in range(batch.num_rows):
             (file,) = batch.slice(index, 1).to_pylist()
             try:
-                entries = list(_entries(file.pop("content")))
+                entries = list(_entries(file.pop("content"), layout))
             # A damaged archive can fail in any of the zip, compression and XML layers.
             except Exception as error:
                 entries = [{"reason": f"{type(error).__name__}: {error}"}]
             yield pa.RecordBatch.from_pylist([file | entry for entry in entries], ENTRY_SCHEMA)
 
 
-def parse_workbooks(files: DataFrame) -> DataFrame:
-    """One row per dated sheet row of the inbox's workbooks, or one with the `reason` for refusal."""
+def parse_workbooks(files: DataFrame, layout: Layout = SHEETS) -> DataFrame:
+    """One row per dated row of the inbox's workbooks, or one with the `reason` for refusal."""
     workbooks = files_of_kind(files, "xlsx").select("file_id", "site_id", "content")
-    return workbooks.mapInArrow(_parse_batches, from_arrow_schema(ENTRY_SCHEMA))
+    parse = partial(_parse_batches, layout)
+    return spread(workbooks, ["file_id"]).mapInArrow(parse, from_arrow_schema(ENTRY_SCHEMA))
 
 
-def merged_sheets(entries: DataFrame) -> DataFrame:
+def merged_sheets(entries: DataFrame, layout: Layout = SHEETS) -> DataFrame:
     """One row per workbook and date on any of its sheets, with each variable's mean."""
-    means = {name: f"avg(if(var_name = '{name}', reading, NULL))" for name, _, _ in SHEETS}
+    means = {name: f"avg(if(var_name = '{name}', reading, NULL))" for name, _, _ in layout}
     return aggregate(entries.where("reason IS NULL"), ["file_id", "site_id", "obs_date"], **means)
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from codecs import BOM_UTF8
 from datetime import date, datetime, timedelta
 
 from tarn.plans.yearly import CLASS_BOUNDS
@@ -107,9 +108,11 @@ def _grid_slices(rng: random.Random) -> list[dict]:
 def _inbox_files() -> list[dict]:
     # Deliberately damaged deliveries, made up for the tests.
     contents = [
-        "﻿Date , TP,colour,Colour\r\n2000-08-01, 1.5 ,,-2\r\n\r\n  \r\n01/08/2000,3,4,5".encode(),
-        b"Date,TP\n01.08.00.,7\n01.08.00.,7\n2001-02-29,1\n2001-2-3,1\n2001-02-03,1e3\n2001-02-03,.5\n",
-        b"Date,Cyano_biovol_mm3_per_m3\n29/02/2000,120\n29/02/2000\n29/02/2000,1,2\n,\n29/02/2000,NaN",
+        BOM_UTF8 + b"Date , TP,colour,Colour\r\n2000-08-01, 1.5 ,,-2\r\n\r\n  \r\n01/08/2000,3,4,5",
+        b"Date,TP\n01.08.00.,7\n01.08.00.,7\n"
+        b"2001-02-29,1\n2001-2-3,1\n2001-02-03,1e3\n2001-02-03,.5\n",
+        b"Date,Cyano_biovol_mm3_per_m3\n29/02/2000,120\n"
+        b"29/02/2000\n29/02/2000,1,2\n,\n29/02/2000,NaN",
         b"Date,TP,TP\n2000-08-01,1,2\n",
         b"\nDate,TP\n2000-08-01,1\n",
         b"Date,TP\n2000-08-01,\xff\n",

@@ -51,12 +51,17 @@ def read_input(data_dir: str, name: str) -> pd.DataFrame:
 
 def sql_result(name: str, data_dir: str) -> pd.DataFrame:
     """What DuckDB computes for the library's SQL statement `name`."""
+    return run_sql(statement(name), data_dir)
+
+
+def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
+    """Run `sql` in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             if Path(table_path(data_dir, table)).exists():
                 connection.register("loaded", pq.read_table(table_path(data_dir, table)))
                 connection.execute(f"CREATE TABLE {table} AS FROM loaded")
-        return connection.sql(statement(name)).to_arrow_table().to_pandas()
+        return connection.sql(sql).to_arrow_table().to_pandas()
 
 
 def frame(result: DataFrame | pd.DataFrame) -> pd.DataFrame:
@@ -76,7 +81,7 @@ def assert_same_rows(
     actual, expected = frame(actual), frame(expected)
     assert sorted(actual.columns) == sorted(expected.columns)
     assert len(actual) == len(expected)
-    floats = [name for name in actual if "f" in (actual[name].dtype.kind, expected[name].dtype.kind)]
+    floats = [c for c in actual if "f" in (actual[c].dtype.kind, expected[c].dtype.kind)]
     order = [name for name in actual if name not in floats] + floats
     actual, expected = (rows.sort_values(order, ignore_index=True) for rows in (actual, expected))
     for name in order:

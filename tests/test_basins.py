@@ -72,7 +72,8 @@ def drawn_outlines(site: int, cells: set) -> list[tuple]:
         rings = [clockwise_corners(polygon.union(*holes))]
         rings += [ring[:1] + ring[:0:-1] for ring in map(clockwise_corners, holes)]
         for ring_no, ring in enumerate(rings):
-            rows += [(site, polygon_no, ring_no, i, 200 * x, 200 * y) for i, (x, y) in enumerate(ring)]
+            for seq_no, (x, y) in enumerate(ring):
+                rows.append((site, polygon_no, ring_no, seq_no, 200 * x, 200 * y))
     return rows
 
 
@@ -91,7 +92,8 @@ def test_a_random_raster_with_loops_gaps_and_unknown_codes(spark, tile_size):
     codes = [None, -1, 0, 9, *list(MOVES) * 4, *[4, 5, 6] * 40]
     raster = {cell: rng.choice(codes) for cell in area if rng.random() > 0.02}
     outlets = dict(enumerate([*rng.choices(area, k=150), (99, 99), area[0], area[0]]))
-    assert_rows(delineated(spark, raster, outlets, tile_size).cells(), walked_basins(raster, outlets))
+    basins = delineated(spark, raster, outlets, tile_size)
+    assert_rows(basins.cells(), walked_basins(raster, outlets))
 
 
 def test_an_outlet_in_a_gap_of_the_raster_has_no_basin(spark, monkeypatch):
@@ -102,7 +104,8 @@ def test_an_outlet_in_a_gap_of_the_raster_has_no_basin(spark, monkeypatch):
 
 @pytest.mark.parametrize("every", [1, 7, 100])
 def test_a_river_that_runs_in_a_circle_through_many_outlets(spark, every):
-    circle = {(x, 0): 1 for x in range(20)} | {(x, 1): 5 for x in range(20)} | {(19, 0): 3, (0, 1): 7}
+    eastward, westward = {(x, 0): 1 for x in range(20)}, {(x, 1): 5 for x in range(20)}
+    circle = eastward | westward | {(19, 0): 3, (0, 1): 7}
     unwatched = {(x, y + 3): code for (x, y), code in circle.items()}
     raster, outlets = circle | unwatched, dict(enumerate(list(circle)[::every]))
     assert_rows(delineated(spark, raster, outlets, 4).cells(), walked_basins(raster, outlets))
@@ -142,7 +145,8 @@ def sample_cells(spark, sample_dir) -> pd.DataFrame:
 
 
 def test_sample_basins(spark, sample_dir, sample_cells):
-    assert_same_rows(stations.delineate_basins(spark, sample_dir), sample_cells.drop(columns="lake_id"))
+    expected = sample_cells.drop(columns="lake_id")
+    assert_same_rows(stations.delineate_basins(spark, sample_dir), expected)
 
 
 def test_sample_outlines(spark, sample_dir, sample_cells):
@@ -164,7 +168,7 @@ def test_map_layers_agree_with_each_other(spark, sample_dir, sample_cells, tmp_p
     layers = stations.basin_layers(spark, sample_dir, str(tmp_path))
     out = OutputFolder(spark, str(tmp_path))
     assert_rows(layers.select("site_id", "n_cells"), sample_cells.site_id.value_counts().items())
-    areas = polygon_areas(out.read("outlines"), SITE).selectExpr("site_id", "area_m2 / 1e6 AS area_km2")
+    areas = polygon_areas(out.read("outlines"), SITE).selectExpr(*SITE, "area_m2 / 1e6 AS area_km2")
     boxes = degree_boxes(envelopes(out.read("outlines"), SITE), SITE, 2000)
     for part in (areas, boxes, out.read("boxes"), out.read("outlets")):
         assert_same_rows(layers.select(*part.columns), part)
@@ -179,7 +183,8 @@ def test_map_layers_agree_with_each_other(spark, sample_dir, sample_cells, tmp_p
 def test_catchment_weather_and_its_restart(spark, sample_dir, sample_cells, tmp_path, monkeypatch):
     cells = sample_cells[["lake_id", "ix", "iy"]].drop_duplicates()
     cells = cells.assign(ix=cells.ix // 5, iy=cells.iy // 5)
-    values = cells.merge(sql_result("grid_cell_table", sample_dir).query("var_name in ('RR', 'TG')"))
+    grid = sql_result("grid_cell_table", sample_dir)
+    values = cells.merge(grid[grid.var_name.isin(["RR", "TG"])])
     sizes, expected = cells.lake_id.value_counts(), []
     for key, day in values.groupby(["lake_id", "var_name", "obs_date"]).cell_value:
         size, zero = sizes[key[0]], 273.15 * (key[1] == "TG")

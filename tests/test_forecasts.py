@@ -145,20 +145,22 @@ def test_monthly_additive_and_multiplicative_models(spark, sample_dir, sample_mo
 
 def test_temperature_models(spark, sample_dir, sample_months):
     months = fittable(sample_months.dropna(subset="air_temp"))
-    models = dict(list(frame(forecasts.forecast_with_temperature(spark, sample_dir)).groupby("model")))
+    result = frame(forecasts.forecast_with_temperature(spark, sample_dir))
+    models = dict(list(result.groupby("model")))
     models["logistic"] = frame(forecasts.forecast_logistic(spark, sample_dir)).assign(yearly=0)
     assert sorted(models) == ["exp_temp_yearly", "logistic", "temp_only", "temp_yearly"]
     for rows in models.values():
         assert_fits_history(rows)
         assert_same_rows(rows[[*SITE, "ds", "y"]], months[[*SITE, "ds", "y"]])
         np.testing.assert_allclose(rows.yhat, rows.trend * (1 + rows.yearly + rows.temp_effect))
-        np.testing.assert_allclose(rows.dropna().groupby("site_id").temp_effect.mean(), 0, atol=1e-9)
+        assert rows.dropna().groupby("site_id").temp_effect.mean().abs().max() < 1e-9
     assert models["logistic"].cap.equals(models["logistic"].groupby("site_id").y.transform("max"))
 
 
 def test_the_daily_model_forecasts_a_year_and_reports_short_series(spark, awkward_dir, tmp_path):
     result = frame(forecasts.forecast_daily_chla(spark, awkward_dir, str(tmp_path)))
-    days = sql_result("daily_matrix", awkward_dir).rename(columns={"obs_date": "ds", "chla_lake": "y"})
+    days = sql_result("daily_matrix", awkward_dir)
+    days = days.rename(columns={"obs_date": "ds", "chla_lake": "y"})
     past, future = result[~result.is_future], result[result.is_future]
     assert_same_rows(past[[*SITE, "ds", "y"]], fittable(days)[[*SITE, "ds", "y"]])
     assert future.y.isna().all() and (future.groupby("site_id").ds.nunique() == 365).all()
@@ -194,7 +196,8 @@ def percent_errors(data_dir):
 
 def test_models_are_compared_on_the_same_predictions(spark, sample_dir, tmp_path, monkeypatch):
     result = frame(backtests.compare_forecast_models(spark, sample_dir, str(tmp_path)))
-    expected = percent_errors(sample_dir).agg(n_predictions="count", median_pct="median").reset_index()
+    errors = percent_errors(sample_dir)
+    expected = errors.agg(n_predictions="count", median_pct="median").reset_index()
     assert_same_rows(result[result.model == "log_linear"][expected.columns], expected)
     assert result.coverage_frac.isna().equals(result.model == "log_linear")
     for _, month in result.groupby([*SITE, "month_no"]):
@@ -240,5 +243,6 @@ def test_lowess_against_one_fit_per_point(spark, awkward_dir):
         for site, rows in months.dropna(subset=[predictor, "y"]).groupby("site_id"):
             x, y = rows[predictor].to_numpy(), rows.y.to_numpy()
             if len(rows) >= 12:
-                expected += [(site, predictor, *row) for row in zip(rows.ds, x, y, plain_lowess(x, y))]
+                points = zip(rows.ds, x, y, plain_lowess(x, y))
+                expected += [(site, predictor, *point) for point in points]
     assert_rows(forecasts.lowess_chla(spark, awkward_dir), expected)

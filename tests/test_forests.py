@@ -13,6 +13,8 @@ from tarn.operators.learning.bagging import TreeGrower, bootstrap_counts
 from tarn.operators.learning.forests import Forest
 from tarn.operators.prepare import to_series
 from tarn.plans import features
+from tarn.plans.monthly import monthly_features
+from tarn.plans.training import monthly_target
 from tarn.plans.yearly import pooled_forest
 from tarn.sources.store import OutputFolder
 from tests.support import assert_rows, assert_same_rows, frame, read_input, sql_result
@@ -69,7 +71,8 @@ def test_trees_grow_fully_even_when_they_draw_constant_features():
 def test_importances_match_a_plain_forest_that_draws_features_per_split():
     def grow(x, y, falls):
         if np.ptp(y) > 0:
-            gain, feature, left = max(splits(x, y, rng.choice(6, 2, replace=False)), key=itemgetter(0))
+            tried = rng.choice(6, 2, replace=False)
+            gain, feature, left = max(splits(x, y, tried), key=itemgetter(0))
             falls[feature] += gain
             grow(x[:, left], y[left], falls)
             grow(x[:, ~left], y[~left], falls)
@@ -94,7 +97,8 @@ def series(spark):
             target = 7.0 if site == FLAT else 3 * values[0] + rng.normal(scale=0.3)
             rows.append((site, date(1950 + year, 7, 31), target, *values, 1.0))
     numbers = ", ".join(f"{name} double" for name in ("y", "signal", *"abcde", "constant"))
-    return to_series(small_table(spark, rows, f"site_id int, period_end date, {numbers}"), SITE, "y")
+    matrix = small_table(spark, rows, f"site_id int, period_end date, {numbers}")
+    return to_series(matrix, SITE, "y")
 
 
 def test_a_planted_feature_ranks_first_whatever_the_row_order(series):
@@ -120,7 +124,8 @@ def test_out_of_bag_predictions_cannot_explain_noise(series):
 @pytest.mark.parametrize("max_features", ["all", "sqrt"])
 def test_elimination_keeps_the_planted_feature_to_the_last(series, max_features):
     sizes = frame(forests.eliminate_features(series, SITE, Forest(30, max_features)))
-    planted, flat = (sizes[sizes.site_id == site].sort_values("n_features") for site in (PLANTED, FLAT))
+    sizes = sizes.sort_values("n_features")
+    planted, flat = (sizes[sizes.site_id == site] for site in (PLANTED, FLAT))
     assert planted.feature.tolist()[::6] == ["signal", "constant"]
     assert planted.cv_r2.iloc[0] > 0.9
     assert planted.selected.sum() == planted.cv_r2.argmax() + 1
@@ -165,9 +170,15 @@ def test_monthly_ranking(spark, tiny_dir, monthly_cells):
     assert_ranking(result, SITE)
 
 
+def test_every_short_list_names_columns_of_its_targets_matrix(spark, tiny_dir):
+    matrix = monthly_features(spark, tiny_dir)
+    for target, lists in features.MONTHLY_SHORT_LISTS.items():
+        assert set().union(*lists.values()) <= set(monthly_target(matrix, target).columns)
+
+
 def test_short_lists_use_only_their_own_features(spark, tiny_dir, monthly_cells):
     result = frame(features.compare_feature_sets(spark, tiny_dir))
-    for name, (listed, _) in features.PHOSPHORUS_SETS.items():
+    for name, listed in features.MONTHLY_SHORT_LISTS["tp_lake"].items():
         chosen = monthly_cells[monthly_cells.feature.isin(listed)]
         assert_covers(result[result.feature_set == name], chosen, ["site_id", "feature", "n_rows"])
     np.testing.assert_allclose(result.groupby(["site_id", "feature_set"]).importance.sum(), 1)
@@ -179,6 +190,13 @@ def test_seasonal_ranking(spark, sample_dir, seasonal_cells):
     assert_ranking(result, keys)
 
 
+def test_seasonal_short_lists(spark, sample_dir, seasonal_cells):
+    result = frame(features.seasonal_short_lists(spark, sample_dir))
+    cells = seasonal_cells.itertuples()
+    listed = [c.feature in features.SEASONAL_SHORT_LISTS[c.target, c.season] for c in cells]
+    assert_covers(result, seasonal_cells[listed], [*features.CASE, "feature", "n_rows"])
+
+
 def test_out_of_bag_predictions_match_their_score(spark, sample_dir, seasonal_cells):
     result = frame(features.oob_predictions(spark, sample_dir))
     case = seasonal_cells.query("target == 'chla_lake' and season == 'aut'")

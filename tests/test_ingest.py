@@ -66,7 +66,8 @@ def test_workbooks_are_merged_by_date_and_broken_ones_set_aside(spark, tmp_path)
     ]
     files = [{"file_name": "counts.XLSX", "content": content} for content in contents]
     out = OutputFolder(spark, str(tmp_path / "out"))
-    loaded = ingest.ingest_ecology_workbooks(spark, write_tables(tmp_path, inbox_files=files), out.path)
+    data_dir = write_tables(tmp_path, inbox_files=files)
+    loaded = ingest.ingest_ecology_workbooks(spark, data_dir, out.path)
     assert_rows(loaded, [(file_id, 1, *row) for file_id in (0, 1) for row in JULY_COUNTS])
     reasons = {row.file_id: row.reason for row in out.read("workbook_quarantine").collect()}
     assert sorted(reasons) == [3, 4, 5, 6, 7]

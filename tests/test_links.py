@@ -12,6 +12,7 @@ from tarn.plans.catalog import catalog_data_links, catalog_links
 from tarn.sources.store import OutputFolder
 from tests.support import assert_rows, read_input
 
+DATA_SERVICE = "^/thredds/dodsC/"
 RESOLVED = {
     "g:h": "g:h",
     "./g": "http://a/b/c/g",
@@ -53,17 +54,22 @@ class Anchors(HTMLParser):
 
 def parsed_links(pages):
     return {
-        (url, text, urljoin(url, href)) for url, html in pages for text, href in Anchors(html or "").found
+        (url, text, urljoin(url, href))
+        for url, html in pages
+        for text, href in Anchors(html or "").found
     }
 
 
 def test_references_resolve_as_the_standard_says(spark):
-    references = small_table(spark, [("http://a/b/c/d;p?q", r) for r in RESOLVED], "b string, r string")
+    rows = [("http://a/b/c/d;p?q", reference) for reference in RESOLVED]
+    references = small_table(spark, rows, "b string, r string")
     assert_rows(resolve_urls(references, "b", "r", "url").drop("b"), RESOLVED.items())
 
 
 def test_awkward_markup_gives_the_links_that_a_parser_finds(spark):
-    html = """<A title="a > b href='no'" data-href=no\nHREF = 'x?a=1&amp;b="2"'><tt>a&#46;nc</tt></A >
+    # Deliberately sloppy markup, made up for the test.
+    html = """<A title="a > b href='no'" data-href=no
+        HREF = 'x?a=1&amp;b="2"'><tt>a&#46;nc</tt></A >
         <!-- <a href="gone">gone.nc</a> --><abbr href="no">no</abbr><a name="top">top</a>
         <a download href=../bare> sp&aring;ce &lt;b&gt;</a><a href="">1 < 2</a>
         <script>"<a href='code'>code</a>"</script><a href="open">open<a href="next">next</a>"""
@@ -76,7 +82,8 @@ def test_awkward_markup_gives_the_links_that_a_parser_finds(spark):
 def test_grid_file_links_of_the_sample(spark, sample_dir):
     pages = read_input(sample_dir, "catalog_pages")
     links = parsed_links(zip(pages.url, pages.html))
-    assert_rows(catalog_links(spark, sample_dir), [link for link in links if link[1].endswith(".nc")])
+    to_grid_files = [link for link in links if link[1].endswith(".nc")]
+    assert_rows(catalog_links(spark, sample_dir), to_grid_files)
 
 
 def test_the_walk_finds_what_a_crawler_would(spark, sample_dir, tmp_path):
@@ -87,7 +94,7 @@ def test_the_walk_finds_what_a_crawler_would(spark, sample_dir, tmp_path):
     for root in pages.url[pages.is_root]:
         for variable in ("RR", "TG"):
             urls = [root]
-            for pattern in (variable, "type2", r"^\d{4}/$", r"^\d\d/$", r"\.nc$", "^/thredds/dodsC/"):
+            for pattern in (variable, "type2", r"^\d{4}/$", r"^\d\d/$", r"\.nc$", DATA_SERVICE):
                 urls = [to for url in urls for text, to in by_page[url] if re.search(pattern, text)]
             for url in urls:
                 years = [int(part) for part in url.split("/")[:-1] if re.fullmatch(r"\d{4}", part)]

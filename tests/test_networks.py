@@ -31,13 +31,13 @@ def tally(rows, variables):
 
 
 def family_score(rows, node, parents, kind):
-    cells, combinations = tally(rows, (node, *parents)), tally(rows, parents)
+    cells, totals = tally(rows, (node, *parents)), tally(rows, parents)
     r, q = n_combinations([node]), n_combinations(parents)
     if kind == "bde":
-        return sum(math.lgamma(1 / q) - math.lgamma(1 / q + n) for n in combinations.values()) + sum(
+        return sum(math.lgamma(1 / q) - math.lgamma(1 / q + n) for n in totals.values()) + sum(
             math.lgamma(1 / (r * q) + n) - math.lgamma(1 / (r * q)) for n in cells.values()
         )
-    loglik = sum(n * math.log(n / combinations[cell[1:]]) for cell, n in cells.items())
+    loglik = sum(n * math.log(n / totals[cell[1:]]) for cell, n in cells.items())
     return loglik - (kind == "bic") * (r - 1) * q * math.log(len(rows)) / 2
 
 
@@ -88,7 +88,7 @@ def test_chi_square_tail_at_tabulated_points(critical, freedom):
     assert search.chi_square_tail(critical, 10**8) == 1
 
 
-def test_site_networks_from_raw_records_and_their_restart(spark, awkward_dir, tmp_path, monkeypatch):
+def test_site_networks_and_their_restart(spark, awkward_dir, tmp_path, monkeypatch):
     years = sql_result("annual_matrix", awkward_dir).round(9)
     for name, bounds in CLASS_BOUNDS.items():
         edges = [-math.inf, *bounds, math.inf]
@@ -134,13 +134,44 @@ def test_gaussian_regressions_with_constant_and_collinear_parents(spark, awkward
     assert_rows(networks.fit_gaussian_network(spark, awkward_dir), expected)
 
 
+def test_one_gaussian_network_over_all_lakes(spark, awkward_dir):
+    years = read_input(awkward_dir, "survey_years").drop_duplicates()
+    assert_rows(networks.pooled_gaussian_network(spark, awkward_dir), regression_rows(years))
+
+
+def test_residual_histograms_count_as_numpy_does(spark, awkward_dir):
+    years = read_input(awkward_dir, "survey_years").drop_duplicates().query("survey_lake_id == 7")
+    result = frame(networks.network_residual_histograms(spark, awkward_dir))
+    for node, coefs, known in least_squares(years):
+        bins = result[(result.survey_lake_id == 7) & (result.node == node)].sort_values("bin_no")
+        counts, edges = np.histogram(known.residual, 7)
+        np.testing.assert_allclose(bins.bin_high, edges[1:], atol=1e-8)
+        assert bins.n_values.sum() == len(known)
+        # Only a node without parents has residuals round enough to fall on an edge.
+        assert len(coefs) == 1 or bins.n_values.tolist() == counts.tolist()
+
+
+def test_tercile_tables_count_the_lakes_own_classes(spark, awkward_dir):
+    classes = sql_result("discretize_terciles", awkward_dir).pivot(
+        index=["survey_lake_id", "obs_year"], columns="var_name", values="class_label"
+    )
+    result = frame(networks.fit_tercile_network(spark, awkward_dir))
+    for node, parents in EXPERT_NETWORK.parents.items():
+        counts, cells = tally(classes, (node, *parents)), result[result.node == node]
+        assert len(cells) == 3 ** (len(parents) + 1)
+        for cell in cells.itertuples():
+            given = [pair[-1] for pair in cell.parent_states.split(",") if pair]
+            assert cell.n_rows == counts[cell.node_state, *given]
+
+
 def test_gaussian_residuals_are_ranked_with_ties_by_year(spark, awkward_dir):
     lakes = read_input(awkward_dir, "survey_years").drop_duplicates().groupby("survey_lake_id")
     expected = []
     for lake, rows in lakes:
         for node, _, known in least_squares(rows):
             fitted = known.dropna(subset="fitted").assign(key=lambda r: r.residual.round(6))
-            ordered = fitted.sort_values(["key", "obs_year"])[["obs_year", node, "fitted", "residual"]]
+            ordered = fitted.sort_values(["key", "obs_year"])
+            ordered = ordered[["obs_year", node, "fitted", "residual"]]
             for rank, row in enumerate(ordered.itertuples(index=False), 1):
                 expected.append((lake, node, *row, rank, (rank - 0.5) / len(ordered)))
     assert_rows(networks.network_residuals(spark, awkward_dir), expected)
@@ -170,7 +201,8 @@ def test_conditional_probabilities_along_and_against_arcs(spark, awkward_dir, ma
     result = frame(networks.conditional_probabilities(spark, awkward_dir))
     assert len(result) == sum(map(n_combinations, permutations(NODES, 2)))
     asked = ["cyano_ls", "tp_prev", "chla_es", "rain_es"]
-    for row in result[result.evidence_node.isin(asked) & result.event_node.isin(asked)].itertuples():
+    among_asked = result.evidence_node.isin(asked) & result.event_node.isin(asked)
+    for row in result[among_asked].itertuples():
         pair = marginal(row.evidence_node, row.event_node)
         given = pair[CLASS_LEVELS[row.evidence_node].index(row.evidence_state)]
         event = CLASS_LEVELS[row.event_node].index(row.event_state)
@@ -218,7 +250,7 @@ def test_markov_blankets_grow_and_shrink_as_defined(spark, sample_dir):
 
     def strength(node, other, given):
         g = 2 * (loglik(node, (other, *given)) - loglik(node, tuple(given)))
-        freedom = (n_combinations([node]) - 1) * (n_combinations([other]) - 1) * n_combinations(given)
+        freedom = math.prod(len(CLASS_LEVELS[n]) - 1 for n in (node, other)) * n_combinations(given)
         return g * (search.chi_square_tail(g, freedom) < 0.05)
 
     expected = []
@@ -256,7 +288,9 @@ def test_the_constraint_graph_of_the_sample_is_acyclic(spark, sample_dir):
     Network.from_arcs(NODES, [edge[:2] for edge in edges if edge.directed])
 
 
-@pytest.mark.parametrize("job", [structure.score_networks, structure.cross_validate_learned_network])
+@pytest.mark.parametrize(
+    "job", [structure.score_networks, structure.cross_validate_learned_network]
+)
 def test_without_complete_rows_there_is_nothing_to_score(spark, tmp_path, job):
     years = [{"survey_lake_id": 1, "obs_year": 2000, "tp_es": 3.0}]
     assert job(spark, write_tables(tmp_path, survey_years=years)).count() == 0

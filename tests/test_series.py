@@ -70,7 +70,8 @@ def test_limited_fill_reaches_one_row_each_way(spark):
 
 
 def test_trailing_windows_leave_out_the_current_month_and_need_all_values(spark):
-    result = history.trailing_features(months(spark, [1, 2, _, 4, 5, 6]), SITE, {"v": [2]}, {"v": [2]})
+    series = months(spark, [1, 2, _, 4, 5, 6])
+    result = history.trailing_features(series, SITE, {"v": [2]}, {"v": [2]})
     assert first_site(result, "v_lag2m_sum") == [_, _, 3, _, _, 9]
     assert first_site(result, "v_lag2m_av") == [_, _, 1.5, _, _, 4.5]
 
@@ -82,6 +83,12 @@ def test_a_winter_counts_only_if_the_record_covers_its_start(spark, start, total
     assert set(first_site(result.where("year(period_end) = 1999"), "v_wintersum")) == {None}
 
 
+def test_a_winter_total_can_be_hidden_until_the_winter_is_over(spark):
+    series = months(spark, [1] * 8, "1999-10-31")
+    result = history.winter_sums(series, SITE, ["v"], (10, 3), "period_end", finished_only=True)
+    assert first_site(result, "v_wintersum") == [_] * 6 + [6, 6]
+
+
 @pytest.mark.parametrize(("columns", "mean"), [(["v"], 2), ({"v": "n"}, 2.5)])
 def test_previous_summer_is_a_mean_of_periods_or_of_days(spark, columns, mean):
     series = derive(months(spark, [1, _, 3, 9, 9, 9, 9, 9], "2000-06-30"), n="v")

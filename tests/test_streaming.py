@@ -50,7 +50,7 @@ def stop_while_writing(monkeypatch, name: str, job) -> None:
         (stream_basin_weather, "grid_slices", "basin_weather", "surveyed_basin_weather"),
     ],
 )
-def test_shuffled_deliveries_with_a_stop(spark, tmp_path, monkeypatch, job, table, result, statement):
+def test_shuffled_rows_and_a_stop(spark, tmp_path, monkeypatch, job, table, result, statement):
     def run():
         return job(spark, str(tmp_path), str(tmp_path / "out"))
 

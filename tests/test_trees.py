@@ -25,7 +25,8 @@ def best_split(rows, target, features, per_leaf):
             left, right = y[x < threshold], y[x > threshold]
             gain = squared_error(y) - squared_error(left) - squared_error(right)
             if min(len(left), len(right)) >= per_leaf and gain > 1e-8:
-                options.append(dict(feature=feature, threshold=threshold, n_left=len(left), gain=gain))
+                split = {"feature": feature, "threshold": threshold}
+                options.append(split | {"n_left": len(left), "gain": gain})
     return next((o for o in options if o["gain"] >= max(p["gain"] for p in options) - 1e-8), None)
 
 
@@ -76,6 +77,14 @@ def test_breakpoints_are_the_splits_of_one_feature_trees(spark, awkward_dir):
     assert_same_rows(result, expected.dropna(subset="feature")[result.columns])
 
 
+def test_breakpoints_of_monitored_sites(spark, awkward_dir):
+    models = [(child, [parent]) for parent, child in EXPERT_ARCS]
+    years = sql_result("annual_matrix", awkward_dir).round(9)
+    expected = plain_trees(years, "site_id", models, SMALL)
+    result = boundaries.site_breakpoints(spark, awkward_dir)
+    assert_same_rows(result, expected.dropna(subset="feature")[result.columns])
+
+
 def test_full_trees_on_temperature(spark, awkward_dir):
     seasons = sql_result("seasonal_matrix", awkward_dir).round({"air_temp": 9})
     models = [("chla_lake", ["air_temp"]), ("cyano", ["air_temp"])]
