@@ -52,7 +52,7 @@ def missing_counts(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
         for column in columns
     }
     counts = _per_column(df, keys, statistics)
-    return derive(counts, missing_frac="n_missing / (n_missing + n_present)")
+    return derive(counts, missing_frac="try_divide(n_missing, n_missing + n_present)")
 
 
 def gaps_and_means(matrix: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
