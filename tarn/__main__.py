@@ -9,17 +9,24 @@ from tarn.jobs import JOBS
 from tarn.session import build_session
 from tarn.sources.store import OutputFolder
 
-# How to read an option, by the type of its parameter's default. Other parameters need Python.
-READERS = {int: int, float: float, str: str, type(None): str, date: date.fromisoformat}
-
-
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-    shown = {"default": default, "help": "default: %(default)s"}
-    if type(default) in READERS:
-        command.add_argument(flag, type=READERS[type(default)], **shown)
-    elif isinstance(default, tuple) and all(isinstance(item, str) for item in default):
-        command.add_argument(flag, nargs="+", **shown)
+# How to read an option, by the type of its parameter. Other parameters can be set from Python only.
+OPTION_TYPES = {
+    int: {"type": int},
+    int | None: {"type": int},
+    float: {"type": float},
+    str: {},
+    str | None: {},
+    Sequence[str]: {"nargs": "+"},
+    date: {"type": date.fromisoformat},
+}
+FOLDERS = {
+    "data_dir": "the folder of the input tables",
+    "out_dir": "the folder for everything that the job writes",
+}
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -29,11 +36,16 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("--data-dir", required=True, help="the folder of the input tables")
-        command.add_argument("--out-dir", required=True, help="the folder for everything written")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name != "out_dir":
-                _add_option(command, parameter)
+        for folder, purpose in FOLDERS.items():
+            command.add_argument(_flag(folder), required=True, help=purpose)
+        for option in inspect.signature(job).parameters.values():
+            if option.name not in FOLDERS and option.annotation in OPTION_TYPES:
+                command.add_argument(
+                    _flag(option.name),
+                    default=option.default,
+                    help="default: %(default)s",
+                    **OPTION_TYPES[option.annotation],
+                )
     return parser
 
 

@@ -146,11 +146,12 @@ def backtest(
 ) -> DataFrame:
     """Refit `model` on each cutoff's training rows alone, and predict its observed test rows."""
     models = {name: model}
-    rows = spread(series, keys).selectExpr(*keys, "ds", "y", f"{_regressors(model)} AS regressors")
+    rows = series.selectExpr(*keys, "ds", "y", f"{_regressors(model)} AS regressors")
     gather = "collect_list(if(r.y IS NOT NULL AND r.regressors IS NOT NULL, r, NULL))"
     folds = rolling_origin_folds(rows, keys, spans, {"history": gather}, {"tests": gather})
-    needed = derive(folds.where("size(tests) > 0"), model=literal(name))
-    fitted = needed.withColumn("fit", _fit(models, "history")).where("fit IS NOT NULL")
+    needed = derive(folds.where("size(tests) > 0"), model=literal(name), n_known="size(history)")
+    fits = spread(needed, [*keys, "n_known"]).withColumn("fit", _fit(models, "history"))
+    fitted = fits.where("fit IS NOT NULL")
     return predict(fitted.selectExpr(*keys, "cutoff", "fit", "inline(tests)"), models).selectExpr(
         *keys,
         "cutoff",

@@ -121,7 +121,7 @@ def _trace_flow(flow: DataFrame, outlet_cells: DataFrame, tile_size: int) -> Dat
 def _outlets_downstream(links: DataFrame) -> DataFrame:
     """Extend links of 0 and 1 `hops` between outlets to all outlets downstream.
 
-    Each round doubles the reach. Only links of the greatest length are extended, so a round makes
+    Each pass doubles the reach. Only links of the greatest length are extended, so a pass makes
     each new link once; around a loop the shortest way counts.
     """
     pair, reach = ["x", "y", "to_x", "to_y"], 1

@@ -1,10 +1,10 @@
 """Following chains of links on a lattice to their ends, however long they are.
 
-Stepping along all paths with one join per step would take as many rounds as the longest path has
+Stepping along all paths with one join per step would take as many passes as the longest path has
 links. Instead each tile of the lattice shortcuts the paths inside it. What is left to resolve are
 the nodes at which paths enter another tile, and those go through the same step in larger tiles,
 until no path leaves its tile (after Barnes 2017). A task thus holds one first-level tile, or the
-seams between a few smaller tiles, and the number of rounds is logarithmic in the map's width.
+seams between a few smaller tiles, and the number of passes is logarithmic in the map's width.
 """
 
 from collections.abc import Sequence
@@ -18,8 +18,9 @@ from tarn.session import checkpoint_counting
 
 TILE_GROWTH = 16
 LINK_COLUMNS = ("x", "y", "to_x", "to_y", "steps")
-# Shifts all coordinates above zero, so that growing tiles end up as one.
-_OFFSET = 2**40
+# Shifts all coordinates above zero, so that growing tiles end up as one, and keeps the map's axes
+# off the tiles' seams.
+_OFFSET = 2**40 // 3
 
 
 def _tile(coordinate: str, size: int) -> str:

@@ -43,7 +43,9 @@ def _weather_series(
 
 def grid_cell_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the newest value of every cell, variable and day, divided by variable and year."""
-    cells = grids.grid_to_cells(grids.latest_slices(read_table(spark, data_dir, "grid_slices")))
+    slices = grids.latest_slices(read_table(spark, data_dir, "grid_slices"))
+    # Gathered by day while still packed, or every task would write a small file for every year.
+    cells = grids.grid_to_cells(slices.hint("rebalance", *grids.GRID_DAY))
     stored = OutputFolder(spark, out_dir).save(
         "grid_cells",
         derive(cells, obs_year="year(obs_date)"),

@@ -11,9 +11,11 @@ kept AS MATERIALIZED (
     SELECT target, feature
     FROM targets, (SELECT DISTINCT feature FROM cells)
     WHERE feature = target OR NOT regexp_matches(feature, '^(' || left_out || ')')
+),
+observed AS MATERIALIZED (
+    SELECT target, site_id, period_end, v AS target_value
+    FROM targets JOIN cells ON feature = target
+    WHERE v IS NOT NULL
 )
-SELECT target, t.v AS target_value, c.*
-FROM kept
-JOIN cells c USING (feature)
-JOIN cells t ON t.site_id = c.site_id AND t.period_end = c.period_end AND t.feature = target
-WHERE t.v IS NOT NULL
+SELECT *
+FROM cells JOIN observed USING (site_id, period_end) SEMI JOIN kept USING (target, feature)

@@ -16,6 +16,7 @@ def read_inbox_folder(
 
     The first group of `site_pattern` finds the site in a file's path; by default it is the number
     that names the file's folder. The id is a hash of the path, and so is stable between runs.
+    Spark passes over files of no bytes.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.selectExpr(

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,8 +23,8 @@ def stream_table(out: OutputFolder, data_dir: str, name: str, batches: int = BAT
     table = read_table(spark, data_dir, name)
     if not FileSystem(spark, path).is_folder(path):
         parts = batches * max(1, spark.sparkContext.defaultParallelism // 2)
-        replay = f"replay_{name}"
-        table = out.stage(replay, lambda: table.repartitionByRange(parts, "received_at"))
+        replay, order = f"replay_{name}", ("received_at", table.columns[0])
+        table = out.stage(replay, partial(table.repartitionByRange, parts, *order))
         path = out.location(replay)
     files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)

@@ -56,7 +56,7 @@ def sql_result(name: str, data_dir: str) -> pd.DataFrame:
 
 def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
     """Run `sql` in DuckDB over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for table in SCHEMAS:
             if Path(table_path(data_dir, table)).exists():
                 connection.register("loaded", pq.read_table(table_path(data_dir, table)))
