@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from tarn.functions.numbers import literal
 from tarn.functions.windows import SO_FAR, over
+from tarn.session import task_count
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -89,9 +90,7 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution merges partitions by their bytes, which would leave a small table that is
     about to be exploded or fitted in very few tasks.
     """
-    spark = df.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:

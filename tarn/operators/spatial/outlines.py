@@ -16,6 +16,7 @@ from tarn.functions.windows import SO_FAR, over
 from tarn.operators.frames import aggregate, derive, number_rows
 from tarn.operators.spatial.drainage import OUTLET, Basins
 from tarn.operators.spatial.paths import follow_paths
+from tarn.operators.spatial.polygons import STRETCH
 from tarn.session import checkpoint
 
 NORTH = 1
@@ -83,6 +84,24 @@ def _simple_rings(sides: DataFrame, keys: Sequence[str], tile_size: int) -> Data
     return _trace(marked, keys, tile_size, "pinched IS NOT NULL")
 
 
+def _from_least_vertex(traced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each side with its ring's least vertex as `start`, and its `seq_no` counted from there."""
+    ring = [*keys, "to_x", "to_y"]
+    part, sides = [*ring, "stretch"], derive(traced, stretch=f"steps div {STRETCH}")
+    stretches = aggregate(sides, part, n_sides="count(*)", least="min(struct(cx, cy, steps))")
+    rings = derive(
+        stretches, n_sides=f"sum(n_sides) {over(ring)}", least=f"min(least) {over(ring)}"
+    )
+    return sides.join(rings, part).selectExpr(
+        *keys,
+        *CORNER,
+        "heading",
+        "next",
+        "struct(least.cx, least.cy) AS start",
+        "int(pmod(least.steps - steps, n_sides)) AS seq_no",
+    )
+
+
 def _assign_polygons(sides: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
     """Each ring's start (`x`, `y`) with the start of its polygon's outer ring (`to_x`, `to_y`).
 
@@ -110,24 +129,13 @@ def trace_outlines(basins: Basins, tile_size: int = 1024) -> DataFrame:
     """
     keys = basins.keys
     traced = _simple_rings(_sides(_turning_corners(basins), keys), keys, tile_size)
-    ring = [*keys, "to_x", "to_y"]
-    rings = aggregate(traced, ring, n_sides="count(*)", least="min(struct(cx, cy, steps))")
-    sides = checkpoint(
-        traced.join(rings, ring).selectExpr(
-            *keys,
-            *CORNER,
-            "heading",
-            "next",
-            "struct(least.cx, least.cy) AS start",
-            "int(pmod(least.steps - steps, n_sides)) AS seq_no",
-        )
-    )
+    sides = checkpoint(_from_least_vertex(traced, keys))
 
-    owned = _assign_polygons(sides, keys, tile_size)
+    owned, polygon = _assign_polygons(sides, keys, tile_size), [*keys, "to_x", "to_y"]
     strip = f"floor(x / {tile_size})"
     outer = owned.where("x = to_x AND y = to_y")
-    polygons = number_rows(outer, keys, strip, "x, y", "polygon_no").selectExpr(*ring, "polygon_no")
-    numbers = number_rows(owned, ring, strip, "x, y", "ring_no").join(polygons, ring)
+    polygons = number_rows(outer, keys, strip, "x, y", "polygon_no").select(*polygon, "polygon_no")
+    numbers = number_rows(owned, polygon, strip, "x, y", "ring_no").join(polygons, polygon)
     numbers = derive(numbers, start="struct(x AS cx, y AS cy)")
     return sides.join(numbers, [*keys, "start"]).selectExpr(
         *keys,

@@ -14,31 +14,42 @@ from tarn.operators.frames import aggregate, derive
 from tarn.operators.spatial.projection import DEGREES, MAP, reproject_points
 
 RING = ["polygon_no", "ring_no"]
+# Rings are handled in stretches of this many sequence numbers.
+STRETCH = 4096
 SEGMENTS_PER_CORNER = 8
 GEOJSON_DECIMALS = 7
 # Positive for a clockwise ring. Heights count from the ring's first point, to keep precision.
 _CLOCKWISE_AREA = "sum((next.x - x) * (y + next.y - 2 * origin.y)) / 2"
 
 
-def ring_edges(vertices: DataFrame, keys: Sequence[str], stretch: int = 4096) -> DataFrame:
-    """Each distinct vertex with the `next` one around its ring, and the ring's `origin`.
+def ring_edges(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct vertex with the `next` one around its ring, its `stretch` and the `origin`.
 
-    Rings are sorted in stretches of sequence numbers, and only the stretches' first points meet
-    to close the gaps between them, so that a very long ring does not land in one task.
+    The origin is the ring's first point. Stretches are sorted apart, and only their first points
+    meet to close the gaps between them, so that a very long ring does not land in one task.
     """
     ring = [*keys, *RING]
-    part = [*ring, "_stretch"]
-    rows = derive(vertices, _stretch=cell_index("seq_no", stretch))
-    in_ring = over(ring, "_stretch", SO_FAR)
+    part = [*ring, "stretch"]
+    rows = derive(vertices, stretch=cell_index("seq_no", STRETCH))
+    in_ring = over(ring, "stretch", SO_FAR)
     joints = aggregate(rows, part, _x="min_by(x, seq_no)", _y="min_by(y, seq_no)").selectExpr(
         *part,
-        f"lead(struct(_x AS x, _y AS y)) {over(ring, '_stretch')} AS _joint",
+        f"lead(struct(_x AS x, _y AS y)) {over(ring, 'stretch')} AS _joint",
         f"first(struct(_x AS x, _y AS y)) {in_ring} AS origin",
     )
     following = f"coalesce(lead(struct(x, y)) {over(part, 'seq_no')}, _joint, origin)"
     # A merge join leaves the rows partitioned as the window needs them.
     joined = rows.distinct().join(joints.hint("merge"), part)
-    return derive(joined, next=following).drop("_stretch", "_joint")
+    return derive(joined, next=following).drop("_joint")
+
+
+def _signed_edges(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`ring_edges` with `sign` 1 on clockwise outer rings and anticlockwise holes, else -1."""
+    ring = [*keys, *RING]
+    part, edges = [*ring, "stretch"], ring_edges(vertices, keys)
+    sign = f"signum(sum(area) {over(ring)}) * if(ring_no = 0, 1, -1)"
+    signs = aggregate(edges, part, area=_CLOCKWISE_AREA).selectExpr(*part, f"{sign} AS sign")
+    return edges.join(signs.hint("merge"), part)
 
 
 def polygon_areas(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -112,10 +123,7 @@ def cell_overlaps(
     down the grid column. That handles concave shapes and holes without testing cells against
     polygons. Overlaps of at most `min_area` are slivers, and left out.
     """
-    ring = [*keys, *RING]
-    edges = ring_edges(vertices, keys)
-    signs = aggregate(edges, ring, sign=f"signum({_CLOCKWISE_AREA}) * if(ring_no = 0, 1, -1)")
-    pieces = _edge_pieces(edges.join(signs, ring), keys, size)
+    pieces = _edge_pieces(_signed_edges(vertices, keys), keys, size)
     crossed = aggregate(
         pieces, [*keys, "ix", "iy"], own="sum(width * height)", strip=f"sum(width) * {size}"
     )

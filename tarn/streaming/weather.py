@@ -52,19 +52,18 @@ def refresh_seasonal_weather(
     """Bring the stored seasonal weather up to date with the readings received from `since` on.
 
     A table that does not exist yet is first built from the earlier readings. Only the seasons that
-    the new readings touch are worked out again, from all their readings, and marked `refreshed`.
+    the new readings touch are written again, from all their readings, and marked `refreshed`.
     """
     table = OutputFolder(spark, out_dir).keyed_table("seasonal_weather", SITE_PERIOD)
     readings = read_table(spark, data_dir, "weather_daily")
-    readings = derive(readings, period_end=LAKE_SEASONS.period_end("obs_date"))
     is_new = f"received_at >= TIMESTAMP_NTZ'{since.isoformat()}'"
     if not table.exists():
         table.upsert(_seasons(readings.where(f"NOT {is_new}"), refreshed=False))
 
-    new = readings.where(is_new)
-    (earliest,) = new.selectExpr(f"add_months(min(obs_date), -{LAKE_SEASONS.months})").first()
-    recent = readings.where(readings.obs_date >= earliest)
-    touched = recent.join(new.select(*SITE_PERIOD).distinct(), SITE_PERIOD, "left_semi")
+    season = f"{LAKE_SEASONS.period_end('obs_date')} AS period_end"
+    touched = readings.where(is_new).selectExpr(*SITE, season).distinct()
+    (earliest,) = touched.selectExpr(f"add_months(min(period_end), -{LAKE_SEASONS.months})").first()
+    recent = _seasons(readings.where(readings.obs_date > earliest), refreshed=True)
     load_id = f"{since} {tables_signature(spark, data_dir, 'weather_daily')}"
-    table.upsert(_seasons(touched, refreshed=True), load_id)
+    table.upsert(recent.join(touched, SITE_PERIOD, "left_semi"), load_id)
     return table.read()

@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.default.parallelism": "2",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)
