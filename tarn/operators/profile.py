@@ -149,7 +149,9 @@ def box_stats(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
     boxes = derive(_sorted_values(df, keys, columns).where("n_values > 0"), **_quantiles(QUARTILES))
     reach = f"{literal(WHISKER_REACH)} * (q75 - q25)"
     fenced = derive(boxes, _low=f"q25 - {reach}", _high=f"q75 + {reach}")
-    inside = f"v >= _low - {NOISE} * abs(_low) AND v <= _high + {NOISE} * abs(_high)"
+    # A value on a fence is inside, also where the fence is zero but for rounding error.
+    low, high = (f"{NOISE} * greatest(abs({fence}), q75 - q25)" for fence in ("_low", "_high"))
+    inside = f"v >= _low - {low} AND v <= _high + {high}"
     return derive(fenced, _inside=f"filter(_values, v -> {inside})").selectExpr(
         *keys,
         "var_name",

@@ -13,7 +13,8 @@ boxes AS (
 ),
 fenced AS (
     SELECT *, q25 - 1.5 * (q75 - q25) AS lo, q75 + 1.5 * (q75 - q25) AS hi,
-        v BETWEEN lo - 1e-9 * abs(lo) AND hi + 1e-9 * abs(hi) AS inside
+        v BETWEEN lo - 1e-9 * greatest(abs(lo), q75 - q25)
+            AND hi + 1e-9 * greatest(abs(hi), q75 - q25) AS inside
     FROM cells JOIN boxes USING (site_id, season, var_name)
 )
 SELECT site_id, season, var_name, n_values, q25, q50, q75,

@@ -1,6 +1,7 @@
 """How the jobs run: from the command line, and with plans that hold up at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -45,6 +46,11 @@ def test_the_command_line_runs_a_job_with_options(spark, tiny_dir, tmp_path):
     assert {row.bin_no for row in result.collect()} == {1, 2, 3, 4}
 
 
+def test_the_documentation_lists_every_job():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- `(\w+)`", page, re.MULTILINE) == list(JOBS)
+
+
 def test_the_command_line_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -15,6 +15,7 @@ from tarn.operators import history, prepare
 from tarn.operators.clean import clip_lower, mask_outliers
 from tarn.operators.flags import Rule, quantile_flags, threshold_flags
 from tarn.operators.frames import derive, number_rows, small_table
+from tarn.operators.profile import box_stats
 from tarn.operators.resample import resample
 from tarn.plans.exploration import approx_weather_thresholds
 from tarn.plans.yearly import approx_survey_terciles
@@ -149,6 +150,11 @@ def test_sparsest_features_go_before_incomplete_months(spark, count, features, n
     assert sorted(row.feature for row in kept) == sorted(features * n_months)
 
 
+def test_a_value_on_a_fence_at_zero_is_no_outlier(spark):
+    (box,) = box_stats(days(spark, [0, 0.9, 1, 1.5, 9]), SITE, ["v"]).collect()
+    assert (box.whisker_low, box.whisker_high, box.n_outliers) == (0, 1.5, 1)
+
+
 def assert_near_rank(values, estimate, share, rank_error):
     assert estimate in values
     assert (values < estimate).sum() <= (share + rank_error) * len(values) + 1
