@@ -16,7 +16,7 @@ from tarn.plans.daily import (
 )
 from tarn.plans.lakes import SITE
 from tarn.plans.monthly import STATUSES, WIND_FLAGS, monthly_features, monthly_status
-from tarn.plans.seasonal import EARLY_SUMMER, FLAGS, LATE_SUMMER, seasonal_features
+from tarn.plans.seasonal import FLAGS, SUMMERS, seasonal_features
 from tarn.plans.training import MONTHLY_EXCLUDED, SEASONAL_EXCLUDED, monthly_target, seasonal_target
 from tarn.session import checkpoint
 from tarn.sources.tables import read_table
@@ -118,7 +118,7 @@ def monthly_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def seasonal_top_correlations(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The seasonal features that follow each target most closely: all year, and in each summer."""
-    summers = literal([EARLY_SUMMER, LATE_SUMMER])
+    summers = literal(SUMMERS)
     sliced = checkpoint(seasonal_features(spark, data_dir)).selectExpr(
         "*", f"explode(array('all') || array_intersect(array(season), {summers})) AS season_slice"
     )

@@ -16,6 +16,7 @@ from tarn.plans.monthly import SITE_PERIOD, present
 from tarn.sources.store import CSV, OutputFolder
 
 EARLY_SUMMER, LATE_SUMMER = "summ", "aut"
+SUMMERS = (EARLY_SUMMER, LATE_SUMMER)
 WINTER_MONTHS = (11, 4)
 SUMMER_MONTHS = (5, 10)
 SEASON_OF_ROW = season_name("period_end", winter_start=WINTER_MONTHS[0])
@@ -88,7 +89,7 @@ def summers_from_seasons(seasons: DataFrame) -> DataFrame:
             f"{column}_prevsummer AS {name}_prev",
         )
     )
-    return seasons.where(f"season IN ('{EARLY_SUMMER}', '{LATE_SUMMER}')").selectExpr(
+    return seasons.where(f"season IN {SUMMERS}").selectExpr(
         "site_id",
         "season",
         "year(period_end) AS obs_year",

@@ -21,7 +21,7 @@ from tarn.operators.profile import gaps_and_means
 from tarn.plans.daily import MEASUREMENTS
 from tarn.plans.lakes import ECOLOGY, SITE
 from tarn.plans.monthly import SITE_PERIOD, STATUSES, monthly_features, monthly_status
-from tarn.plans.seasonal import EARLY_SUMMER, LATE_SUMMER, SEASON_OF_ROW, seasonal_features
+from tarn.plans.seasonal import EARLY_SUMMER, LATE_SUMMER, SEASON_OF_ROW, SUMMERS, seasonal_features
 from tarn.session import checkpoint
 from tarn.sources.matrices import read_matrix
 from tarn.sources.store import CSV, OutputFolder
@@ -46,13 +46,13 @@ SEASONAL_EXCLUDED = {
 }
 WARM_SEASON_ABOVE = 11.0
 
-# The seasonal models, each with the previous-season values that are too rarely sampled for it.
+BLOOM_TARGETS = ("chla_lake", "cyano")
+# The previous-season values that too few years have for use with each (target, season).
 _SPRING_LAKE = ("chla_lake_lag1", "colour_lake_lag1", "tp_lake_lag1", "cyano_lag1")
-SEASONAL_CASES = {
+RARELY_SAMPLED = {
     ("chla_lake", EARLY_SUMMER): _SPRING_LAKE,
     ("chla_lake", LATE_SUMMER): ("colour_lake_lag1",),
     ("cyano", EARLY_SUMMER): _SPRING_LAKE,
-    ("cyano", LATE_SUMMER): (),
 }
 CASE = ["target", "season", "site_id"]
 
@@ -137,16 +137,18 @@ def monthly_series(matrix: DataFrame, target: str, n_sparsest: int = 1) -> DataF
     return drop_sparsest(impute_monthly_median(to_series(encoded, SITE, target)), SITE, n_sparsest)
 
 
-def seasonal_series(
-    matrices: Mapping[str, DataFrame], cases: Sequence[tuple[str, str]]
-) -> DataFrame:
-    """Gap-free feature series for each (target, season), from the targets' seasonal matrices."""
+def seasonal_series(matrices: Mapping[str, DataFrame], seasons: Sequence[str]) -> DataFrame:
+    """Gap-free feature series per target, season and site, from the targets' seasonal matrices."""
     parts = []
-    for target, season in cases:
-        rows = matrices[target].where(f"{SEASON_OF_ROW} = {literal(season)}")
-        series = to_series(rows.drop(*SEASONAL_CASES.get((target, season), ())), SITE, target)
-        parts.append(derive(series, target=literal(target), season=literal(season)))
-    return impute_monthly_median(spread(union_all(parts), CASE))
+    for target, matrix in matrices.items():
+        rows = derive(matrix, target=literal(target), season=SEASON_OF_ROW)
+        parts.append(to_series(rows.where(rows.season.isin(*seasons)), CASE, target))
+    unusable = " OR ".join(
+        f"(target = '{target}' AND season = '{season}' AND feature = '{feature}')"
+        for (target, season), features in RARELY_SAMPLED.items()
+        for feature in features
+    )
+    return impute_monthly_median(spread(union_all(parts).where(f"NOT ({unusable})"), CASE))
 
 
 def monthly_model_table(spark: SparkSession, data_dir: str, target: str = "tp_lake") -> DataFrame:
@@ -158,8 +160,8 @@ def monthly_model_table(spark: SparkSession, data_dir: str, target: str = "tp_la
 def summer_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """`seasonal_series` of chlorophyll and cyanobacteria in both summers, from the input tables."""
     matrix = checkpoint(seasonal_features(spark, data_dir))
-    matrices = {target: seasonal_target(matrix, target) for target, _ in SEASONAL_CASES}
-    return seasonal_series(matrices, list(SEASONAL_CASES))
+    matrices = {target: seasonal_target(matrix, target) for target in BLOOM_TARGETS}
+    return seasonal_series(matrices, SUMMERS)
 
 
 def seasonal_model_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tarn.operators.learning.forests import Forest
 from tarn.operators.prepare import to_series
 from tarn.plans import features
 from tarn.plans.monthly import monthly_features
-from tarn.plans.training import monthly_target
+from tarn.plans.training import monthly_series, monthly_target
 from tarn.plans.yearly import pooled_forest
 from tarn.sources.store import OutputFolder
 from tests.support import assert_rows, assert_same_rows, frame, read_input, sql_result
@@ -170,10 +170,11 @@ def test_monthly_ranking(spark, tiny_dir, monthly_cells):
     assert_ranking(result, SITE)
 
 
-def test_every_short_list_names_columns_of_its_targets_matrix(spark, tiny_dir):
+def test_every_short_list_names_features_that_its_target_has(spark, tiny_dir):
     matrix = monthly_features(spark, tiny_dir)
     for target, lists in features.MONTHLY_SHORT_LISTS.items():
-        assert set().union(*lists.values()) <= set(monthly_target(matrix, target).columns)
+        prepared = monthly_series(monthly_target(matrix, target), target, n_sparsest=0)
+        assert set().union(*lists.values()) <= set(frame(prepared.select("feature")).feature)
 
 
 def test_short_lists_use_only_their_own_features(spark, tiny_dir, monthly_cells):
