@@ -138,30 +138,50 @@ def cell_overlaps(
     return cells.where(f"area_m2 > {literal(min_area)}")
 
 
+def _with_position(df: DataFrame, point: str) -> DataFrame:
+    """Add `position`, the GeoJSON text of a struct of map coordinates."""
+    degrees = reproject_points(df, (f"{point}.x", f"{point}.y"), MAP, ("lon", "lat"), DEGREES)
+    lon, lat = (rounded(name, GEOJSON_DECIMALS) for name in ("lon", "lat"))
+    return derive(degrees, position=f"concat('[', {lon}, ',', {lat}, ']')")
+
+
+def _ring_texts(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ring's `text` and `n_positions`: where each of its edges begins, and then its origin."""
+    ring = [*keys, *RING, "origin"]
+    edges = derive(
+        _signed_edges(vertices, keys),
+        way="if(sign < 0, -1L, 1L)",
+        begins="if(sign < 0, next, struct(x, y))",
+        moves="x != next.x OR y != next.y",
+    )
+    stretches = aggregate(
+        _with_position(edges, "begins"),
+        [*ring, "way", "stretch"],
+        n="count_if(moves)",
+        text="listagg(if(moves, position, NULL), ',') WITHIN GROUP (ORDER BY way * seq_no)",
+    )
+    rings = aggregate(
+        stretches, ring, n="sum(n)", text="listagg(text, ',') WITHIN GROUP (ORDER BY way * stretch)"
+    )
+    return derive(
+        _with_position(rings, "origin"),
+        n_positions="greatest(n, 1) + 1",
+        text="concat('[', coalesce(text, position), ',', position, ']')",
+    )
+
+
 def geojson_geometries(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, a MultiPolygon `geometry` in degrees with its counts of polygons, rings, positions.
 
-    Outer rings run clockwise and holes anticlockwise. Points are converted and formatted where
-    they lie; only the finished text, which is the result itself, is brought together.
+    Outer rings run clockwise and holes anticlockwise. Points are converted, sorted and formatted
+    stretch by stretch; only the finished text, which is the result itself, is brought together.
     """
-    edges = reproject_points(ring_edges(vertices, keys), ("x", "y"), MAP, ("lon", "lat"), DEGREES)
-    lon, lat = (rounded(name, GEOJSON_DECIMALS) for name in ("lon", "lat"))
-    rings = aggregate(
-        derive(edges, position=f"concat('[', {lon}, ',', {lat}, ']')"),
-        [*keys, *RING],
-        points="sort_array(collect_list(if(x = next.x AND y = next.y, NULL, "
-        "struct(seq_no, position)))).position",
-        start="min_by(position, seq_no)",
-        backwards=f"{_CLOCKWISE_AREA} * if(ring_no = 0, 1, -1) < 0",
-    )
-    rings = derive(rings, inner="slice(points, 2, size(points))")
-    ring_text = "concat_ws(',', start, if(backwards, reverse(inner), inner), start)"
     polygons = aggregate(
-        rings,
+        _ring_texts(vertices, keys),
         [*keys, "polygon_no"],
         n_rings="count(*)",
-        n_positions="sum(size(inner) + 2)",
-        text=f"listagg('[' || {ring_text} || ']', ',') WITHIN GROUP (ORDER BY ring_no)",
+        n_positions="sum(n_positions)",
+        text="listagg(text, ',') WITHIN GROUP (ORDER BY ring_no)",
     )
     coordinates = "listagg('[' || text || ']', ',') WITHIN GROUP (ORDER BY polygon_no)"
     return aggregate(

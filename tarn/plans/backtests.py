@@ -9,7 +9,7 @@ from tarn.operators.forecasting import evaluation, trend
 from tarn.operators.forecasting.folds import Spans, rolling_origin_folds
 from tarn.operators.forecasting.regression import MIN_ROWS, log_linear_backtest
 from tarn.operators.frames import derive, rank_within, union_all
-from tarn.plans.forecasts import MONTHLY_MODELS, forecast_monthly_series
+from tarn.plans.forecasts import MONTHLY_MODELS, SERIES_TABLES, forecast_monthly_series
 from tarn.plans.lakes import SITE
 from tarn.session import checkpoint
 from tarn.sources.store import OutputFolder
@@ -106,8 +106,8 @@ def compare_forecast_models(
     if unknown := set(models) - set(ALL_MODELS):
         raise ValueError(f"unknown models {sorted(unknown)}; choose from {ALL_MODELS}")
     spans = Spans(initial_days, horizon_days, period_days)
-    inputs = tables_signature(spark, data_dir, "weather_daily", "lake_samples")
-    out = OutputFolder(spark, out_dir, f"{inputs};{spans}")
+    inputs = tables_signature(spark, data_dir, *SERIES_TABLES)
+    out = OutputFolder(spark, out_dir, f"{inputs};{spans};{MONTHLY_MODELS}")
     series = out.stage("monthly_series", partial(forecast_monthly_series, spark, data_dir))
     scored = checkpoint(_common_cutoffs(series, spans))
     out.write("backtest_too_short", series.select(*SITE).distinct().join(scored, SITE, "left_anti"))

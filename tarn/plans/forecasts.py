@@ -17,7 +17,9 @@ from tarn.plans.daily import daily_measurements
 from tarn.plans.lakes import SITE
 from tarn.session import checkpoint
 from tarn.sources.store import OutputFolder
+from tarn.sources.tables import tables_signature
 
+SERIES_TABLES = ("weather_daily", "lake_samples")
 SERIES_START, SERIES_END = date(1981, 1, 1), date(2016, 12, 31)
 INTERVAL = ("yhat", "yhat_lower", "yhat_upper")
 
@@ -43,10 +45,18 @@ def forecast_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return slice_time(series, SERIES_START, SERIES_END, time="ds")
 
 
+def _model_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None, models: trend.Models
+) -> OutputFolder:
+    """A folder whose saved fits are reused until the records or the models change."""
+    inputs = tables_signature(spark, data_dir, *SERIES_TABLES)
+    return OutputFolder(spark, out_dir, f"{inputs};{models}")
+
+
 def _forecast(out: OutputFolder, name: str, series: DataFrame, models: trend.Models) -> DataFrame:
     """Save the fits and the series too short for one, then predict from the saved fits."""
     rows = trend.per_model(series, models)
-    fits = out.save(f"{name}_fits", trend.fit_models(rows, SITE, models))
+    fits = out.stage(f"{name}_fits", lambda: trend.fit_models(rows, SITE, models))
     out.write(f"{name}_too_short", fits.where("fit IS NULL").drop("fit"))
     return trend.predict(rows.join(fits.where("fit IS NOT NULL"), [*SITE, "model"]), models)
 
@@ -56,17 +66,21 @@ def _monthly_forecast(
 ) -> DataFrame:
     series = checkpoint(forecast_monthly_series(spark, data_dir))
     chosen = {model: MONTHLY_MODELS[model] for model in models}
-    return _forecast(OutputFolder(spark, out_dir), name, series, chosen)
+    return _forecast(_model_folder(spark, data_dir, out_dir, chosen), name, series, chosen)
 
 
 def forecast_daily_chla(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days_ahead: int = 365
 ) -> DataFrame:
-    """Fit trend, yearly and weekly cycle to daily chlorophyll, and forecast a year ahead."""
+    """Fit trend, yearly and weekly cycle to daily chlorophyll, and forecast a year ahead.
+
+    Run again on the same records, say with another `days_ahead`, it uses the saved fits.
+    """
     days = daily_measurements(spark, data_dir, ["chla_lake"])
     history = checkpoint(days.withColumnsRenamed({"obs_date": "ds", "chla_lake": "y"}))
     series = trend.extend_days(history, SITE, days_ahead)
-    forecast = _forecast(OutputFolder(spark, out_dir), "daily", series, DAILY_MODELS)
+    out = _model_folder(spark, data_dir, out_dir, DAILY_MODELS)
+    forecast = _forecast(out, "daily", series, DAILY_MODELS)
     return forecast.select(*SITE, "ds", "is_future", "y", "trend", "yearly", "weekly", *INTERVAL)
 
 

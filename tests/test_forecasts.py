@@ -172,6 +172,13 @@ def test_the_daily_model_forecasts_a_year_and_reports_short_series(spark, awkwar
     assert_rows(report.select("site_id"), [(ONE_DAY,)])
 
 
+def test_a_longer_forecast_comes_from_the_saved_fits(spark, tiny_dir, tmp_path, monkeypatch):
+    short = frame(forecasts.forecast_daily_chla(spark, tiny_dir, str(tmp_path), days_ahead=1))
+    monkeypatch.setattr(trend, "fit_models", None)
+    longer = frame(forecasts.forecast_daily_chla(spark, tiny_dir, str(tmp_path), days_ahead=2))
+    assert_same_rows(longer[longer.ds < longer.groupby("site_id").ds.transform("max")], short)
+
+
 def test_most_slope_changes_of_the_sample_are_immaterial(spark, sample_dir):
     assert 0 < frame(forecasts.trend_changepoints(spark, sample_dir)).is_material.mean() < 0.25
 
