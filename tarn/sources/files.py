@@ -14,6 +14,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """`path` in full, with its scheme, as libraries other than Hadoop need it."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
