@@ -11,9 +11,11 @@ import xxhash
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets of their bounds. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
     _, bounds, data = values.buffers()
     offsets = np.frombuffer(bounds, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

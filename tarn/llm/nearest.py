@@ -97,7 +97,7 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     return aggregate(rows, ["bigint(vec_id) AS vec_id"], embedding=least)
 
 
-class _Block:
+class VectorBlock:
     """The vectors of one task with their statistics. Queries and candidates are row numbers."""
 
     def __init__(self, embeddings: pa.ListArray, metric: str, segments: Sequence[int]):
@@ -144,7 +144,7 @@ def _search_block(
     if pc.all(table["is_query"]).as_py() or not pc.any(table["is_query"]).as_py():
         return {}
     ids, is_query = table["vec_id"].to_numpy(), table["is_query"].to_numpy()
-    block = _Block(table["embedding"].combine_chunks(), metric, segments)
+    block = VectorBlock(table["embedding"].combine_chunks(), metric, segments)
     queries, rows = np.flatnonzero(is_query), np.flatnonzero(~is_query)
     # A short first stretch, scored in full, gives the others a score to beat.
     stretches = np.split(rows, range(TILE_ROWS // 8, len(rows), TILE_ROWS))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
-Columns = Mapping[str, Iterable]
+Columns = Mapping[str, Iterable] | pa.Table
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -31,6 +31,11 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def as_table(columns: Columns, schema: pa.Schema) -> pa.Table:
+    """Those of `columns` that `schema` names, in its order and of its types."""
+    return pa.table({name: columns[name] for name in schema.names}, schema=schema)
+
+
 def map_partitions(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], columns: str
 ) -> DataFrame:
@@ -40,7 +45,7 @@ def map_partitions(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in work(batches):
-            yield from pa.table(result, schema=schema).to_batches()
+            yield from as_table(result, schema).to_batches()
 
     return df.mapInArrow(apply, columns)
 
@@ -52,6 +57,14 @@ def map_batches(
     return map_partitions(df, lambda batches: map(work, batches), columns)
 
 
+def map_groups(
+    df: DataFrame, key: str, work: Callable[[pa.Table], Columns], columns: str
+) -> DataFrame:
+    """The `columns` that `work` returns for the rows of each `key`, which must be bounded."""
+    schema = arrow_schema(columns)
+    return df.groupBy(key).applyInArrow(lambda rows: as_table(work(rows), schema), columns)
+
+
 def add_columns(
     df: DataFrame, source: str, work: Callable[[pa.Array], Columns], columns: str
 ) -> DataFrame:
