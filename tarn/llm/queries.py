@@ -6,7 +6,18 @@ and digests, by which two runs or two copies of a corpus can be compared.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.llm import bpe, html_text, nearest, token_files
+from tarn.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    jaccard,
+    line_dedup,
+    nearest,
+    quality,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
 from tarn.llm.pieces import tokenizer_path
 from tarn.llm.tables import read_corpus_table
 from tarn.operators.frames import derive
@@ -16,6 +27,16 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 N_TOKENS = "length(token_ids) DIV 4 AS n_tokens"
 
+# The documents whose labels the classifiers never see, and on which they can therefore be judged.
+QUALITY_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item: one row per document and item, with its place."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return decontamination.find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
 
 def stored_tokens(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
@@ -55,3 +76,48 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every fetched page, with its length in characters."""
     pages = html_text.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
     return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """The quality classifier, trained on those of `docs` that are labelled and not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}")
+    return quality.train_quality_model(docs, labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality; a third are held out from training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = quality.score_quality(docs, quality_model(spark, docs, data_dir))
+    return scored.selectExpr("doc_id", f"{QUALITY_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic; a fifth are held out from training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {TOXICITY_HELD_OUT}")
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels))
+    return scored.selectExpr("doc_id", f"{TOXICITY_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text less the runs of three or more lines that occurred before."""
+    cleaned = line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.selectExpr("doc_id", "text", "n_lines_removed", "size(removed) AS n_runs")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier 100-byte strings, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a similarity of 0.9 between three-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard.similar_documents(docs, shingle_words=3, threshold=0.9).drop("digest")
