@@ -5,22 +5,25 @@ average of its features' vectors, and a softmax layer turns that into class prob
 layer are learned together by stochastic gradient descent.
 """
 
-from dataclasses import dataclass
+import string
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tarn.llm.arrays import Words, combine_hashes, objects, offsets_of, ranges
+from tarn.llm.arrays import Words, combine_hashes, objects, offsets_of, ranges, run_starts
 from tarn.llm.examples import labelled_sample
 from tarn.llm.tasks import add_columns, map_batches, per_worker
 from tarn.operators.frames import derive
 
 N_CLASSES = 2
 
-# Two buckets are reserved: for the end of a text, and for any word that follows itself.
-END_OF_TEXT, REPEATED_WORD, N_RESERVED = 0, 1, 2
+# The one reserved bucket, which gives even an empty text a feature.
+END_OF_TEXT = 0
+# Stands for any word that follows itself. Being white space, it shares no n-gram with real words.
+DITTO = string.whitespace
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,14 @@ class Subwords:
     n_buckets: int = 1 << 18
     gram_lengths: tuple[int, ...] = (3, 4)
 
+    @staticmethod
+    def split(texts: pa.Array) -> Words:
+        """The words of `texts`, with `DITTO` so that stammering is learned and not its words."""
+        words = Words.split(texts)
+        distinct = pa.concat_arrays([words.distinct, pa.array([DITTO], words.distinct.type)])
+        codes = np.where(run_starts(words.codes, words.text_of), words.codes, len(words.distinct))
+        return replace(words, distinct=distinct, codes=codes)
+
     def of_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a word code and a bucket: for the word, and for the n-grams of `<word>`."""
         marked = "".join(f"<{word}>" for word in objects(words.distinct))
@@ -50,14 +61,13 @@ class Subwords:
         first = np.flatnonzero(words.text_of[:-1] == words.text_of[1:])
         hashes = words.hashes()[words.codes]
         buckets = self._buckets(combine_hashes(hashes[first], hashes[first + 1]))
-        buckets[hashes[first] == hashes[first + 1]] = REPEATED_WORD
         texts = np.arange(len(words.counts))
         ends = np.full(len(texts), END_OF_TEXT)
         return np.append(words.text_of[first], texts), np.append(buckets, ends)
 
     def counts(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
         """Per text, the buckets that it uses and how often it uses each."""
-        words = Words.split(texts)
+        words = self.split(texts)
         owners, buckets = self.of_words(words)
         sizes = np.bincount(owners, minlength=len(words.distinct))
         uses = ranges(offsets_of(sizes)[words.codes], sizes[words.codes])
@@ -71,7 +81,7 @@ class Subwords:
         return used, pa.ListArray.from_arrays(offsets, counts.astype(np.int32))
 
     def _buckets(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(self.n_buckets - N_RESERVED)).astype(np.int64) + N_RESERVED
+        return (hashes % np.uint64(self.n_buckets - 1)).astype(np.int64) + 1
 
 
 @dataclass(frozen=True)
@@ -88,7 +98,7 @@ class QualityModel:
         # The layer is linear, so it can be applied to the table first. That leaves one number per
         # feature to average: what it adds to the logit of class 1 over that of class 0.
         margins = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-        words = Words.split(texts)
+        words = self.subwords.split(texts)
         owners, buckets = self.subwords.of_words(words)
         pair_texts, pair_buckets = self.subwords.of_pairs(words)
 
@@ -108,8 +118,8 @@ def train_quality_model(
     max_examples: int = 3000,
     subwords: Subwords = Subwords(),
     dimensions: int = 8,
-    steps: int = 9000,
-    learning_rate: float = 0.3,
+    steps: int = 20_000,
+    learning_rate: float = 1.0,
     seed: int = 0,
 ) -> QualityModel:
     """Learn column `label` (0 or 1) of `labels` from the whole `text` of the same `doc_id`.
