@@ -40,7 +40,8 @@ SECOND_PERSON = "you you're your yours yourself yourselves".split()
 
 OPENING_QUOTE = r"""^[(\[]*["'‘“„«]"""
 CLOSING_QUOTE = r"""["'’”“»][.,;:!?)\]]*$"""
-JOINED_WORDS = r"([,;:/?.—-])(\pL)"
+# Punctuation that joins two words. An exclamation mark inside a word may stand for a letter.
+JOINED_WORDS = r"([,;:/?.—-])(\pL)|(!)(\p{Lu}\p{Ll})"
 WORD_EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~‘’“”„«»…—¡¿"
 
 # How many words each kind of context reaches, and the factor by which it scales a term.
@@ -50,9 +51,11 @@ ADDRESS_REACH, ADDRESSED = 4, 3.0
 
 PER_EDIT = 0.8
 STEM_LETTERS = 5
+# Words added to every text's length, so that one term does not make a tiny text dense in them.
+PADDING_WORDS = 20
 
 # Of the logistic curve before any fit: the constant, then one per column of `Lexicon.evidence`.
-PRIOR_COEFFICIENTS = (-3.0, 5.0, 0.5, -0.3)
+PRIOR_COEFFICIENTS = (-3.0, 3.0, 1.5, 0.2)
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ class Lexicon:
         return TermTrie({term: edits(term) for term in self._weights})
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text, log(1 + x) of its firm evidence, its doubtful evidence and its words.
+        """Per text, log(1 + x) of its firm evidence, and of firm and doubtful per hundred words.
 
         Near misses of learned terms are doubtful, because they are often other words altogether.
         """
@@ -99,7 +102,8 @@ class Lexicon:
         scaled = weight[words.codes[hits]] * _context_factors(words, spellings, hits)
         sums = np.zeros((len(texts), 2))
         np.add.at(sums, (words.text_of[hits], doubtful[words.codes[hits]].astype(int)), scaled)
-        return np.log1p(np.column_stack([sums, words.counts]))
+        densities = 100 * sums / (words.counts[:, None] + PADDING_WORDS)
+        return np.log1p(np.column_stack([sums[:, 0], densities]))
 
 
 @dataclass(frozen=True)
@@ -162,7 +166,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _split(texts: pa.Array) -> tuple[Words, pa.Array]:
     """The words as written, and each distinct one in lower case without punctuation around it."""
-    words = Words.split(pc.replace_substring_regex(texts, JOINED_WORDS, r"\1 \2"))
+    words = Words.split(pc.replace_substring_regex(texts, JOINED_WORDS, r"\1\3 \2\4"))
     return words, pc.utf8_lower(pc.utf8_trim(words.distinct, WORD_EDGES))
 
 
@@ -192,7 +196,7 @@ def _context_factors(words: Words, spellings: pa.Array, hits: np.ndarray) -> np.
     opens = objects(pc.match_substring_regex(words.distinct, OPENING_QUOTE))
     closes = objects(pc.match_substring_regex(words.distinct, CLOSING_QUOTE))
     opened = distance(opens, range(0, -QUOTE_REACH - 1, -1))
-    still_open = opened <= distance(closes, range(-1, -QUOTE_REACH - 1, -1))
+    still_open = opened < distance(closes, range(-1, -QUOTE_REACH - 1, -1))
     quoted = still_open & np.isfinite(opened + distance(closes, range(QUOTE_REACH + 1)))
     reported = distance(_is_in(spellings, REPORTING_WORDS), range(-REPORT_REACH, 0))
     addressed = distance(_is_in(spellings, SECOND_PERSON), range(-ADDRESS_REACH, ADDRESS_REACH + 1))
@@ -201,14 +205,17 @@ def _context_factors(words: Words, spellings: pa.Array, hits: np.ndarray) -> np.
 
 
 def _document_counts(sample: DataFrame) -> DataFrame:
-    """Per word and stem, its `toxic` and `clean` examples, and a `signature` of the toxic ones."""
+    """Per word and stem, its `toxic` and `clean` examples, and a `signature` of the toxic ones.
+
+    An example counts for a stem once for each different word that it has of that stem.
+    """
 
     def count(batch: pa.RecordBatch) -> dict:
         words, spellings = _split(batch["text"])
         terms = pa.concat_arrays([spellings, _stems(spellings)]).dictionary_encode()
-        codes = terms.indices.to_numpy().astype(np.int64).reshape(2, -1)[:, words.codes]
-        cells = pc.unique((codes * len(batch) + words.text_of).ravel()).to_numpy()
-        term, text = np.divmod(cells, len(batch))
+        as_word, as_stem = terms.indices.to_numpy().astype(np.int64).reshape(2, -1)[:, words.codes]
+        _, firsts = np.unique(as_word * len(batch) + words.text_of, return_index=True)
+        term, text = np.append(as_word[firsts], as_stem[firsts]), np.tile(words.text_of[firsts], 2)
         toxic, size = objects(batch["toxic"])[text], len(terms.dictionary)
         signature = np.zeros(size, np.int64)
         np.bitwise_xor.at(signature, term[toxic], batch["key"].to_numpy()[text[toxic]])
@@ -233,7 +240,8 @@ def _telling_terms(counts: DataFrame, toxic_share: float, max_terms: int) -> dic
         f"IF({n} > 0, {n} * ln({n} / ((toxic + clean) * {share}D)), 0)"
         for n, share in (("toxic", toxic_share), ("clean", 1 - toxic_share))
     )
-    rated = derive(counts, surprise=surprise, weight="toxic / (toxic + clean + 2)")
+    # Among so many words some pass by luck, mostly on few examples, so the first two do not count.
+    rated = derive(counts, surprise=surprise, weight="greatest(toxic - 2, 0) / (toxic + clean)")
     telling = rated.where(f"toxic / (toxic + clean) > {(1 + toxic_share) / 2}D AND surprise > 6")
     # Many words in just the same examples come from near copies of one text, and tell nothing.
     telling = derive(telling, alike="count(*) OVER (PARTITION BY signature)").where("alike <= 2")
@@ -256,7 +264,7 @@ def _logistic(evidence: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -coefficients[0] - evidence @ coefficients[1:]))
 
 
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, pull: float = 0.1) -> np.ndarray:
+def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, pull: float = 1.0) -> np.ndarray:
     """Logistic regression, pulled towards the prior so that few or separable examples do no harm.
 
     Every step uses the greatest curvature that the loss can have, so none can overshoot.
