@@ -43,11 +43,8 @@ def remove_repeated_bytes(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    rows = docs.selectExpr(
-        "bigint(doc_id) AS doc_id",
-        "xxhash64(text) AS text_hash",
-        "binary(coalesce(text, '')) AS content",
-    )
+    content = "binary(coalesce(text, '')) AS content"
+    rows = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", content)
     texts = rows.where("doc_id IS NOT NULL")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

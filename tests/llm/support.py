@@ -2,7 +2,7 @@
 
 import random
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from importlib.resources import files
 
 import duckdb
@@ -87,10 +87,15 @@ def physical_plan(df: DataFrame) -> str:
 
 
 @contextmanager
-def small_batches(spark: SparkSession, n_bytes: int = 2000) -> Iterator[None]:
-    """Make even a small table reach Python in many batches."""
-    spark.conf.set(BATCH_SETTING, n_bytes)
+def setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Give a session setting that is otherwise unset a value for a while."""
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(BATCH_SETTING)
+        spark.conf.unset(name)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Make even a small table reach Python in many batches."""
+    return setting(spark, BATCH_SETTING, 2000)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from tests.llm.support import (
     in_order,
     physical_plan,
     prose,
+    setting,
     small_batches,
     stored_rows,
     tuples,
@@ -117,6 +119,11 @@ def test_nothing_to_remove(spark, rows):
 def test_stored_documents(spark, sample_dir):
     expected = brute_force(stored_rows(sample_dir, "documents", "doc_id", "text"), 100)
     digests = [(*row, hashlib.sha256(kept).hexdigest()) for *row, kept in expected]
-    report = repeated_bytes(spark, sample_dir)
-    assert tuples(report) == in_order(digests)
-    assert "SinglePartition" not in physical_plan(report)
+    assert tuples(repeated_bytes(spark, sample_dir)) == in_order(digests)
+
+
+def test_texts_are_shuffled_once(spark, tiny_dir):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        report = repeated_bytes(spark, tiny_dir)
+        report.collect()
+    assert re.search(r"ReusedExchange \[doc_id.*content", physical_plan(report))
