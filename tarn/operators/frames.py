@@ -93,12 +93,17 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether this many rows of a few numeric columns may be sent to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a table of a few numeric columns if `n_rows`, a bound on its rows, allows it.
 
     Otherwise the join shuffles, and adaptive execution splits its hot keys.
     """
-    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df.hint("merge")
+    return F.broadcast(df) if fits_broadcast(n_rows) else df.hint("merge")
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:

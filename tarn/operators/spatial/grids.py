@@ -1,18 +1,20 @@
 """Daily weather grids, which arrive as slices: one tile of one variable on one day.
 
 The slices are by far the largest input. Jobs that want only some cells therefore first find the
-tile of each wanted cell, and then join the slices as they are, one row per tile, instead of
-shuffling one row per cell and day.
+tile of each wanted cell, drop the slices of all other tiles at the scan, and shuffle the rest once
+and as they are, one row per tile, instead of one row per cell and day.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarn.functions.numbers import cell_index, nan_to_null
-from tarn.operators.frames import aggregate, derive, newest, spread
+from tarn.functions.windows import over
+from tarn.operators.frames import aggregate, derive, fits_broadcast, newest, spread
 from tarn.operators.spatial.projection import DEGREES, MAP, reproject_points
-from tarn.session import checkpoint
+from tarn.session import checkpoint, checkpoint_counting
 
 CELL = ["ix", "iy"]
 TILE = ["ix0", "iy0"]
@@ -20,6 +22,8 @@ GRID_DAY = ["var_name", "obs_date"]
 SLICE = [*GRID_DAY, *TILE]
 # Boxes meet cells in squares of a sixteenth of a degree, some kilometres a side.
 SQUARES_PER_DEGREE = 16
+# The days of a tile are dealt to this many tasks, so that a tile under many basins holds up none.
+DAY_BUCKETS = 16
 
 
 def latest_slices(slices: DataFrame) -> DataFrame:
@@ -36,23 +40,45 @@ def grid_to_cells(slices: DataFrame) -> DataFrame:
     )
 
 
-def tile_cells(slices: DataFrame) -> DataFrame:
-    """The grid's layout: each cell that some slice covers, with the tile that it belongs to."""
-    shapes = aggregate(
+def tile_shapes(slices: DataFrame) -> DataFrame:
+    """The grid's layout: each tile with the `height` and `width` that its slices reach."""
+    return aggregate(
         slices,
         TILE,
         height="max(array_size(cell_values))",
         width="max(array_max(transform(cell_values, row -> array_size(row))))",
     ).where("height > 0 AND width > 0")
+
+
+def tile_cells(shapes: DataFrame) -> DataFrame:
+    """Each cell of `tile_shapes`, with the tile that it belongs to."""
     columns = shapes.selectExpr("*", "explode(sequence(ix0, ix0 + width - 1)) AS ix")
     return columns.selectExpr(*TILE, "ix", "explode(sequence(iy0, iy0 + height - 1)) AS iy")
 
 
-def read_cells(slices: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each row of `wanted`, a cell and its tile, once per slice that has a `cell_value` for it."""
+def with_tiles(cells: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Those of `cells` that the grid covers, each with its tile, checkpointed."""
+    return checkpoint(cells.join(tile_cells(shapes), CELL))
+
+
+def newest_values(slices: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each row of `wanted`, a cell and its tile, once per newest slice with a `cell_value` for it.
+
+    One partitioning and one sort serve both to find the newest issues and to join them. `wanted`
+    is read twice, and should be saved.
+    """
+    slices = slices.select(*SLICE, "slice_id", "cell_values")
+    tiles, n_tiles = checkpoint_counting(wanted.select(*TILE).distinct(), "true")
+    # Too many tiles to broadcast would take a shuffle of their own; the join below drops them then.
+    if fits_broadcast(n_tiles):
+        slices = slices.join(F.broadcast(tiles), TILE, "left_semi")
+    part = [*TILE, "_bucket"]
+    dealt = derive(slices, _bucket=f"pmod(unix_date(obs_date), {DAY_BUCKETS})").repartition(*part)
+    issues = derive(dealt, _next=f"lead(slice_id) {over([*part, *GRID_DAY], 'slice_id')}")
+    asked = derive(wanted, _bucket=f"explode(sequence(0, {DAY_BUCKETS - 1}))").hint("merge")
     value = nan_to_null("get(get(cell_values, iy - iy0), ix - ix0)")
-    values = derive(slices.join(wanted.hint("merge"), TILE), cell_value=value)
-    return values.drop("cell_values").where("cell_value IS NOT NULL")
+    values = derive(issues.where("_next IS NULL").join(asked, part), cell_value=value)
+    return values.drop("cell_values", "_bucket", "_next").where("cell_value IS NOT NULL")
 
 
 def cells_in_boxes(cells: DataFrame, boxes: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
@@ -116,7 +142,9 @@ def area_weighted_means(totals: DataFrame, weights: DataFrame, keys: Sequence[st
     )
 
 
-def area_weighted_series(slices: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+def area_weighted_series(
+    slices: DataFrame, shapes: DataFrame, weights: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """`area_weighted_means` of the newest slices, for weights (keys, `ix`, `iy`, `area_m2`)."""
-    values = read_cells(latest_slices(slices), weights.join(tile_cells(slices), CELL))
+    values = newest_values(slices, with_tiles(weights, shapes))
     return area_weighted_means(weighted_totals(values, [*keys, *GRID_DAY]), weights, keys)

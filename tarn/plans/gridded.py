@@ -34,11 +34,21 @@ def in_celsius(series: DataFrame) -> DataFrame:
     return derive(series, **converted)
 
 
+def _slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rain_and_temperature(read_table(spark, data_dir, "grid_slices"))
+
+
+def _tile_layout(out: OutputFolder, data_dir: str) -> DataFrame:
+    """The tiles' shapes, saved for all jobs that share `out` until the grids change."""
+    saved = out.depending_on(tables_signature(out.spark, data_dir, "grid_slices"))
+    return saved.stage("tile_layout", lambda: grids.tile_shapes(_slices(out.spark, data_dir)))
+
+
 def _weather_series(
-    spark: SparkSession, data_dir: str, weights: DataFrame, keys: list[str]
+    out: OutputFolder, data_dir: str, weights: DataFrame, keys: list[str]
 ) -> DataFrame:
-    slices = rain_and_temperature(read_table(spark, data_dir, "grid_slices"))
-    return in_celsius(grids.area_weighted_series(slices, weights, keys))
+    slices, shapes = _slices(out.spark, data_dir), _tile_layout(out, data_dir)
+    return in_celsius(grids.area_weighted_series(slices, shapes, weights, keys))
 
 
 def grid_cell_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,7 +73,7 @@ def surveyed_basin_weather(
     """
     out = OutputFolder(spark, out_dir, tables_signature(spark, data_dir, "basin_vertices"))
     weights = out.stage("basin_weights", lambda: overlap_weights(spark, data_dir))
-    series = _weather_series(spark, data_dir, weights, BASIN)
+    series = _weather_series(out, data_dir, weights, BASIN)
     return out.save("basin_series", series, CSV, partition_by=["var_name"])
 
 
@@ -83,9 +93,8 @@ def catchment_weather(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     weights = out.stage("lake_weights", lake_weights)
     # New grids make the series stale, but not the weights.
-    signature += tables_signature(spark, data_dir, "grid_slices")
-    out = OutputFolder(spark, out.path, signature)
-    series = partial(_weather_series, spark, data_dir, weights, LAKE)
+    out = out.depending_on(f"{signature};{tables_signature(spark, data_dir, 'grid_slices')}")
+    series = partial(_weather_series, out, data_dir, weights, LAKE)
     return out.stage("lake_series", series, CSV, partition_by=["var_name"])
 
 
@@ -96,21 +105,18 @@ def basin_grid_extract(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     signature = tables_signature(spark, data_dir, "basin_vertices", "grid_slices")
     out = OutputFolder(spark, out_dir, signature)
-    slices = slice_time(
-        rain_and_temperature(read_table(spark, data_dir, "grid_slices")),
-        date(GRID_YEARS[0], 1, 1),
-        date(GRID_YEARS[1], 12, 31),
-    )
+    first, last = date(GRID_YEARS[0], 1, 1), date(GRID_YEARS[1], 12, 31)
+    slices = slice_time(_slices(spark, data_dir), first, last)
 
     def box_cells() -> DataFrame:
-        boxes = basin_boxes(spark, data_dir)
-        return grids.cells_in_boxes(grids.tile_cells(slices), boxes, BASIN, GRID_CELL_M)
+        cells = grids.tile_cells(_tile_layout(out, data_dir))
+        return grids.cells_in_boxes(cells, basin_boxes(spark, data_dir), BASIN, GRID_CELL_M)
 
     wanted = out.stage("box_cells", box_cells)
 
     def extract(variable: str) -> DataFrame:
-        current = grids.latest_slices(slices.where(f"var_name = {literal(variable)}"))
-        return grids.read_cells(current, wanted).drop("slice_id", *grids.TILE)
+        values = grids.newest_values(slices.where(f"var_name = {literal(variable)}"), wanted)
+        return values.drop("slice_id", *grids.TILE)
 
     extracts = (out.stage(f"extract_{name}", partial(extract, name)) for name in GRID_VARIABLES)
     return aggregate(

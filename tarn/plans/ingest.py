@@ -8,9 +8,10 @@ from tarn.plans.lakes import SITE, SITE_DAY
 from tarn.session import checkpoint
 from tarn.sources.inbox import read_inbox_folder
 from tarn.sources.observation_csv import accepted_readings, parse_lines, rejected_lines
-from tarn.sources.store import KeyedTable, OutputFolder
+from tarn.sources.store import OutputFolder
 from tarn.sources.tables import read_table
 from tarn.sources.workbooks import merged_sheets, parse_workbooks, rejected_workbooks
+from tarn.sources.yearly_tables import KeyedTable, month_spans
 
 # The chemistry columns of delivered files, and the names under which they are stored.
 CHEMISTRY_HEADERS = {
@@ -27,7 +28,8 @@ OBSERVATION = [*SITE_DAY, "var_name"]
 PRECEDENCE = {"received_at": "timestamp_ntz", "file_id": "bigint", "line_no": "int"}
 
 
-def _inbox(spark: SparkSession, data_dir: str, inbox_dir: str | None) -> DataFrame:
+def read_inbox(spark: SparkSession, data_dir: str, inbox_dir: str | None) -> DataFrame:
+    """The delivered files: those under `inbox_dir` if it is given, or else the inbox table."""
     if inbox_dir:
         return read_inbox_folder(spark, inbox_dir)
     return read_table(spark, data_dir, "inbox_files")
@@ -40,7 +42,7 @@ def ingest_observation_csv(
 
     The files come from the inbox table, or from the folder `inbox_dir` if one is given.
     """
-    lines = checkpoint(parse_lines(_inbox(spark, data_dir, inbox_dir)))
+    lines = checkpoint(parse_lines(read_inbox(spark, data_dir, inbox_dir)))
     out = OutputFolder(spark, out_dir)
     out.write("csv_quarantine", rejected_lines(lines))
     return out.save("csv_readings", accepted_readings(lines).drop("received_at"))
@@ -53,7 +55,7 @@ def ingest_ecology_workbooks(
 
     The files come from the inbox table, or from the folder `inbox_dir` if one is given.
     """
-    entries = checkpoint(parse_workbooks(_inbox(spark, data_dir, inbox_dir)))
+    entries = checkpoint(parse_workbooks(read_inbox(spark, data_dir, inbox_dir)))
     out = OutputFolder(spark, out_dir)
     out.write("workbook_quarantine", rejected_workbooks(entries))
     return out.save("workbook_readings", merged_sheets(entries))
@@ -67,6 +69,15 @@ def sampled_observations(samples: DataFrame) -> DataFrame:
     return derive(readings, **{name: f"CAST(NULL AS {kind})" for name, kind in PRECEDENCE.items()})
 
 
+def outranking(offered: DataFrame, table: KeyedTable) -> DataFrame:
+    """The `offered` readings that beat the stored ones. Only their months of `table` are read."""
+    rank = f"struct({', '.join(PRECEDENCE)})"
+    stored = table.read(month_spans(offered))
+    held = stored.where("file_id IS NOT NULL").selectExpr(*OBSERVATION, f"{rank} AS held")
+    winners = offered.join(held, OBSERVATION, "left").where(f"held IS NULL OR {rank} > held")
+    return winners.select(*stored.columns)
+
+
 def merge_files(table: KeyedTable, files: DataFrame) -> None:
     """Upsert the chemistry in `files` where it outranks the stored reading.
 
@@ -75,11 +86,7 @@ def merge_files(table: KeyedTable, files: DataFrame) -> None:
     names = " ".join(f"WHEN '{header}' THEN '{name}'" for header, name in CHEMISTRY_HEADERS.items())
     readings = derive(accepted_readings(parse_lines(files)), var_name=f"CASE var_name {names} END")
     offered = newest(readings.where("var_name IS NOT NULL"), OBSERVATION, list(PRECEDENCE))
-    rank = f"struct({', '.join(PRECEDENCE)})"
-    stored = table.read()
-    held = stored.where("file_id IS NOT NULL").selectExpr(*OBSERVATION, f"{rank} AS held")
-    winners = offered.join(held, OBSERVATION, "left").where(f"held IS NULL OR {rank} > held")
-    table.upsert(winners.selectExpr(*stored.columns))
+    table.upsert(outranking(checkpoint(offered), table))
 
 
 def upsert_lake_observations(
@@ -89,8 +96,8 @@ def upsert_lake_observations(
 
     The table is first loaded from the lake samples; later runs only merge the inbox into it.
     """
-    table = OutputFolder(spark, out_dir).keyed_table("lake_observations", OBSERVATION)
+    table = KeyedTable(OutputFolder(spark, out_dir), "lake_observations", OBSERVATION, "obs_date")
     if not table.exists():
         table.upsert(sampled_observations(read_table(spark, data_dir, "lake_samples")))
-    merge_files(table, _inbox(spark, data_dir, inbox_dir))
+    merge_files(table, read_inbox(spark, data_dir, inbox_dir))
     return table.read().select(*OBSERVATION, "reading", "file_id")

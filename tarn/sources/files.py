@@ -1,8 +1,19 @@
 """Small-file access on whatever file system a path names (local, HDFS or an object store)."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    """A file's full path, its bytes, and when it was last changed, in milliseconds since 1970."""
+
+    path: str
+    length: int
+    changed: int
+
+
 class FileSystem:
     """The Hadoop file system that holds `root`, for listings and marker files."""
 
@@ -28,11 +39,22 @@ class FileSystem:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def signature(self, path: str) -> str:
-        """Size, file count and change time of a file or folder, to tell when it has changed."""
-        summary = self._system.getContentSummary(self._path(path))
-        changed = self._system.getFileStatus(self._path(path)).getModificationTime()
-        return f"{summary.getLength()}:{summary.getFileCount()}:{changed}"
+    def size(self, path: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def count(self, folder: str) -> int:
+        """The number of files under `folder`, hidden and empty ones included."""
+        return self._system.getContentSummary(self._path(folder)).getFileCount()
+
+    def walk(self, path: str) -> Iterator[FileEntry]:
+        """The file `path`, or every file under that folder, one at a time."""
+        for status in self._system.listStatus(self._path(path)):
+            name = status.getPath().toString()
+            if status.isDirectory():
+                yield from self.walk(name)
+            else:
+                yield FileEntry(name, status.getLen(), status.getModificationTime())
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -41,13 +63,16 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, False)
+    def write_text(self, path: str, text: str) -> None:
+        """Give a file this content, whether or not it exists."""
+        stream = self._system.create(self._path(path), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a file that readers see either whole or not at all."""
+        self.write_text(f"{path}.draft", text)
+        if not self._system.rename(self._path(f"{path}.draft"), self._path(path)):
             raise OSError(f"could not create {path}")

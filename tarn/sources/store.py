@@ -2,8 +2,9 @@
 
 Every write goes to a new numbered folder, `<name>/v000001` and so on, and counts only once a
 small manifest has been placed beside its data. Readers therefore never meet a half-written
-result, a job that stops can simply be run again, and nothing is ever deleted or overwritten.
-A result must have one writer at a time.
+result, a job that stops can simply be run again, and no data is ever deleted or overwritten.
+For other tools, the file `<name>/CURRENT` names the newest finished folder. A result must have one
+writer at a time.
 """
 
 import json
@@ -15,11 +16,15 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarn.operators.frames import newest
 from tarn.session import new_run_folder
 from tarn.sources.files import FileSystem
 
 MANIFEST = "_manifest.json"
+POINTER = "CURRENT"
+
+
+class InputChangedError(RuntimeError):
+    """An input on which stored progress rests is no longer what it was."""
 
 
 @dataclass(frozen=True)
@@ -45,155 +50,85 @@ SEMICOLON_TEXT = Format("csv", {**_CSV_OPTIONS, "sep": ";", "multiLine": "true"}
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write. `label` says what it was made from: a load, a batch or some inputs."""
+    """One finished write. `label` says what it was made from, and `state` is its writer's own."""
 
     path: str
     label: str
     fmt: Format
     schema: StructType
+    state: dict | None
 
 
 class VersionedFolder:
-    """The numbered writes under one path."""
+    """The numbered writes under one path, of which `latest` is the newest finished one."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._files = FileSystem(spark, path)
-        names = self._files.names(path)
+        self.files = FileSystem(spark, path)
+        names = self.files.names(path)
         numbers = sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name))
         self.next_number = max(numbers, default=0) + 1
-        self.versions = [version for number in numbers if (version := self._finished(number))]
+        self.latest = next(filter(None, map(self._finished, reversed(numbers))), None)
 
-    def _folder(self, number: int) -> str:
+    def version_path(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
 
     def _finished(self, number: int) -> Version | None:
-        folder = self._folder(number)
-        if not self._files.exists(f"{folder}/{MANIFEST}"):
+        folder = self.version_path(number)
+        if not self.files.exists(f"{folder}/{MANIFEST}"):
             return None
-        saved = json.loads(self._files.read_text(f"{folder}/{MANIFEST}"))
-        fmt = Format(saved["format"], saved["options"])
-        return Version(folder, saved["label"], fmt, StructType.fromJson(saved["schema"]))
+        saved = json.loads(self.files.read_text(f"{folder}/{MANIFEST}"))
+        fmt, schema = Format(saved["format"], saved["options"]), StructType.fromJson(saved["schema"])
+        return Version(folder, saved["label"], fmt, schema, saved.get("state"))
 
-    def labelled(self, label: str) -> Version | None:
-        """The finished write with this label, if there is one."""
-        return next((version for version in self.versions if version.label == label), None)
+    def current(self) -> Version:
+        """The newest finished write, of which there must be one."""
+        if self.latest is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return self.latest
 
     def commit(
-        self, save: Callable[[str], None], label: str, fmt: Format, schema: StructType
-    ) -> Version:
-        """Let `save` fill the next version's folder, and then mark that version as finished."""
-        version = Version(self._folder(self.next_number), label, fmt, schema)
+        self, save: Callable[[str], dict | None], label: str, fmt: Format, schema: StructType
+    ) -> None:
+        """Let `save` fill the next version's folder and give its state, then mark it finished."""
+        path = self.version_path(self.next_number)
         self.next_number += 1
-        save(version.path)
+        version = Version(path, label, fmt, schema, save(path))
         manifest = {
             "label": label,
             "format": fmt.name,
             "options": dict(fmt.options),
             "schema": schema.jsonValue(),
+            "state": version.state,
         }
-        self._files.create_text(f"{version.path}/{MANIFEST}", json.dumps(manifest))
-        self.versions.append(version)
-        return version
+        self.files.create_text(f"{path}/{MANIFEST}", json.dumps(manifest))
+        self.latest = version
+
+    def publish(self) -> str:
+        """Point other tools at the newest finished write, and return its folder."""
+        path = self.current().path
+        self.files.write_text(f"{self.path}/{POINTER}", f"{path.rpartition('/')[2]}\n")
+        return path
 
     def write(
         self, df: DataFrame, label: str, fmt: Format = PARQUET, partition_by: Sequence[str] = ()
-    ) -> Version:
-        """Write `df` as the next version."""
+    ) -> str:
+        """Write and publish `df` as the next version."""
         writer = df.write.format(fmt.name).options(**fmt.options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        return self.commit(writer.save, label, fmt, df.schema)
+        self.commit(writer.save, label, fmt, df.schema)
+        return self.publish()
 
-    def read(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of `versions`, with the schema and column order in which they were written."""
-        if not versions:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        last = versions[-1]
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the newest write, or of `paths` written like it, in their column order."""
+        last = self.current()
         reader = self.spark.read.format(last.fmt.name).options(**last.fmt.options)
-        rows = reader.schema(last.schema).load([version.path for version in versions])
+        rows = reader.schema(last.schema).load([last.path] if paths is None else list(paths))
         return rows if rows.columns == last.schema.names else rows.select(*last.schema.names)
 
 
-class AppendTable:
-    """A table that grows by whole loads, each of which is stored once however often it is sent."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = VersionedFolder(spark, path)
-
-    def exists(self) -> bool:
-        return bool(self._folder.versions)
-
-    def append(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Store a load unless it is already there, and return its rows as stored."""
-        version = self._folder.labelled(load_id) or self._folder.write(rows, load_id)
-        return self._folder.read([version])
-
-    def read(self) -> DataFrame:
-        return self._folder.read(self._folder.versions)
-
-
-class KeyedTable:
-    """A table with one row per key, changed by upserts that write the changed rows only.
-
-    Readers lay the changes over the last full copy. After `max_changes` upserts a new full copy
-    is made, so that reading does not grow slower with the table's age.
-    """
-
-    FULL_COPY = "(full copy)"
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 32):
-        self._folder = VersionedFolder(spark, path)
-        self.keys = list(keys)
-        self.max_changes = max_changes
-
-    def exists(self) -> bool:
-        return bool(self._folder.versions)
-
-    def has_load(self, load_id: str) -> bool:
-        return self._folder.labelled(load_id) is not None
-
-    def upsert(self, rows: DataFrame, load_id: str = "", remove_if: str = "false") -> None:
-        """Insert or replace `rows`, unique by key, unless a load with this id has been applied.
-
-        The keys of rows that meet `remove_if` leave the table instead.
-        """
-        if load_id and self.has_load(load_id):
-            return
-        self._write(rows, load_id, remove_if)
-        if len(self._current()) > self.max_changes:
-            self._write(self.read(), self.FULL_COPY)
-
-    def read(self) -> DataFrame:
-        """All current rows. Those of the full copy are only filtered, never regrouped."""
-        current = self._current()
-        rows = self._folder.read(current[:1])
-        if len(current) > 1:
-            changes = self._folder.read(current[1:])
-            latest = newest(changes, self.keys, ["_version"]) if len(current) > 2 else changes
-            rows = rows.join(changes, self.keys, "left_anti").unionByName(latest)
-        return self._visible(rows)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in `wanted`."""
-        stored = self._folder.read(self._current()).join(wanted, self.keys, "left_semi")
-        return self._visible(newest(stored, self.keys, ["_version"]))
-
-    def _current(self) -> list[Version]:
-        versions = self._folder.versions
-        copies = [i for i, version in enumerate(versions) if version.label == self.FULL_COPY]
-        return versions[max(copies, default=0) :]
-
-    def _write(self, rows: DataFrame, label: str, remove_if: str = "false") -> None:
-        marks = (f"{self._folder.next_number} AS _version", f"{remove_if} AS _removed")
-        self._folder.write(rows.selectExpr("*", *marks), label)
-
-    @staticmethod
-    def _visible(rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _removed").drop("_version", "_removed")
-
-
 class OutputFolder:
     """The named results of one job.
 
@@ -206,25 +141,29 @@ class OutputFolder:
         self.path = path or new_run_folder(spark)
         self.signature = signature
 
-    def _folder(self, name: str) -> VersionedFolder:
+    def folder(self, name: str) -> VersionedFolder:
+        """The versions of result `name`."""
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
     def write(
         self, name: str, df: DataFrame, fmt: Format = PARQUET, partition_by: Sequence[str] = ()
     ) -> str:
         """Replace result `name` with `df`, and return the folder that holds its files."""
-        return self._folder(name).write(df, self.signature, fmt, partition_by).path
+        return self.folder(name).write(df, self.signature, fmt, partition_by)
 
     def write_model(self, name: str, model: MLWritable) -> str:
         """Replace result `name` with an MLlib model, and return the folder to load it from."""
-        return self._folder(name).commit(model.save, self.signature, MLLIB, StructType()).path
+        folder = self.folder(name)
+        folder.commit(model.save, self.signature, MLLIB, StructType())
+        return folder.publish()
 
     def save(
         self, name: str, df: DataFrame, fmt: Format = PARQUET, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Replace result `name` with `df`, and return its rows as read back."""
-        folder = self._folder(name)
-        return folder.read([folder.write(df, self.signature, fmt, partition_by)])
+        folder = self.folder(name)
+        folder.write(df, self.signature, fmt, partition_by)
+        return folder.read()
 
     def stage(
         self,
@@ -234,25 +173,32 @@ class OutputFolder:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """The rows of result `name`, built and saved only if no earlier run finished it."""
-        folder = self._folder(name)
-        if not folder.versions or folder.versions[-1].label != self.signature:
+        folder = self.folder(name)
+        if folder.latest is None or folder.latest.label != self.signature:
             folder.write(build(), self.signature, fmt, partition_by)
-        return folder.read(folder.versions[-1:])
+        else:
+            folder.publish()
+        return folder.read()
 
     def read(self, name: str) -> DataFrame:
         """The current rows of result `name`."""
-        folder = self._folder(name)
-        return folder.read(folder.versions[-1:])
+        return self.folder(name).read()
 
     def location(self, name: str) -> str:
         """The folder with the current files of result `name`, for tools other than Spark."""
-        versions = self._folder(name).versions
-        if not versions:
-            raise FileNotFoundError(f"nothing has been written to {self.path}/{name}")
-        return versions[-1].path
-
-    def append_table(self, name: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/{name}")
-
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/{name}", keys)
+        return self.folder(name).current().path
+
+    def depending_on(self, signature: str) -> "OutputFolder":
+        """The same folder, for stages that rest on other inputs."""
+        return OutputFolder(self.spark, self.path, signature)
+
+    def pin(self, name: str, signature: str) -> None:
+        """Record what input `name` is, and on later runs refuse to go on if that has changed."""
+        files, path = FileSystem(self.spark, self.path), f"{self.path}/_pinned/{name}"
+        if not files.exists(path):
+            files.create_text(path, signature)
+        elif (pinned := files.read_text(path)) != signature:
+            raise InputChangedError(
+                f"the results in {self.path} were built from {pinned}, which is now {signature}; "
+                "start again in a new output folder"
+            )

@@ -75,7 +75,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def tables_signature(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """Text that changes when one of the named tables does, so that stale stages are rebuilt."""
-    files = FileSystem(spark, data_dir)
-    paths = [table_path(data_dir, name) for name in names]
-    return ";".join(f"{path}={files.signature(path)}" for path in paths)
+    """Text that changes with the path, length or time of any file of the named tables."""
+    return ";".join(_signature(spark, table_path(data_dir, name)) for name in names)
+
+
+def _signature(spark: SparkSession, path: str) -> str:
+    files = FileSystem(spark, path)
+    if not files.is_folder(path):
+        return ":".join(map(str, *files.walk(path)))
+    # A folder may hold millions of files, so Spark digests its listing. No content is read.
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    (digest,) = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{path}:{digest}"

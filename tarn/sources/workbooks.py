@@ -1,13 +1,17 @@
 """Delivered ecology workbooks (.xlsx), which hold one dated variable on each of three sheets."""
 
 import io
+import lzma
 import math
 import posixpath
 import re
+import struct
 import zipfile
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, timedelta
 from functools import partial
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -36,8 +40,26 @@ ENTRY_SCHEMA = pa.schema(
     }
 )
 
+# What the zip, compression and XML layers raise for a damaged, encrypted or foreign workbook. Any
+# other failure, such as a lack of memory, is no fault of the file and must fail the task.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    ElementTree.ParseError,
+    EOFError,
+    OSError,
+    NotImplementedError,
+    LookupError,
+    OverflowError,
+    ValueError,
+)
+
 Layout = Sequence[tuple[str, str, int]]
 Cell = str | float | None
+# A row's number, and its values by column number.
+Row = tuple[int, dict[int, Cell]]
 
 
 def _text(element: ElementTree.Element) -> str:
@@ -63,36 +85,49 @@ def _column_number(reference: str) -> int:
     return sum((ord(letter) - ord("A") + 1) * 26**i for i, letter in enumerate(reversed(letters)))
 
 
-def _rows(sheet: ElementTree.Element, shared: list[str]) -> dict[int, dict[int, Cell]]:
-    """A sheet's values by row and column number. Unnumbered rows and cells follow the last."""
-    rows, row_no = {}, 0
-    for row in sheet.iterfind("{*}sheetData/{*}row"):
-        row_no, column = int(row.get("r", row_no + 1)), 0
+def _elements(source: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
+    """The elements called `name`, each let go of once it has been used."""
+    open_elements = []
+    for event, element in ElementTree.iterparse(source, ("start", "end")):
+        if event == "start":
+            open_elements.append(element)
+        elif open_elements.pop().tag.rpartition("}")[2] == name:
+            yield element
+            open_elements[-1].remove(element)
+
+
+def _rows(elements: Iterable[ElementTree.Element], shared: list[str]) -> Iterator[Row]:
+    """A sheet's rows. Unnumbered rows and cells follow the last."""
+    row_no = 0
+    for row in elements:
+        row_no, column, values = int(row.get("r", row_no + 1)), 0, {}
         for cell in row.iterfind("{*}c"):
             column = _column_number(cell.get("r", "")) or column + 1
-            rows.setdefault(row_no, {})[column] = _cell_value(cell, shared)
-    return rows
+            values[column] = _cell_value(cell, shared)
+        yield row_no, values
 
 
-def _sheets(content: bytes) -> Iterator[dict[int, dict[int, Cell]]]:
+def _sheets(content: bytes) -> Iterator[Iterator[Row]]:
     """A workbook's sheets in their listed order, whatever their files are called."""
     archive = zipfile.ZipFile(io.BytesIO(content))
+    if any(member.flag_bits & 1 for member in archive.infolist()):
+        raise ValueError("the workbook is encrypted")
 
-    def part(target: str) -> ElementTree.Element:
-        name = posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
-        return ElementTree.fromstring(archive.read(name))
+    def elements(target: str, name: str) -> Iterator[ElementTree.Element]:
+        member = posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
+        return _elements(archive.open(member), name)
 
-    relations = part("_rels/workbook.xml.rels")
-    targets = {relation.get("Id"): relation.get("Target") for relation in relations}
+    relations = list(elements("_rels/workbook.xml.rels", "Relationship"))
+    targets = {relation.get("Id"): relation.get("Target", "") for relation in relations}
     shared = [
         _text(item)
         for relation in relations
         if relation.get("Type", "").endswith("/sharedStrings")
-        for item in part(relation.get("Target")).iterfind("{*}si")
+        for item in elements(targets[relation.get("Id")], "si")
     ]
-    for sheet in part("workbook.xml").iterfind("{*}sheets/{*}sheet"):
+    for sheet in elements("workbook.xml", "sheet"):
         (relation_id,) = (value for name, value in sheet.items() if name.endswith("}id"))
-        yield _rows(part(targets[relation_id]), shared)
+        yield _rows(elements(targets[relation_id], "row"), shared)
 
 
 def _as_date(value: Cell) -> date | None:
@@ -109,11 +144,12 @@ def _entries(content: bytes | None, layout: Layout) -> Iterator[dict]:
         raise ValueError("empty file")
     sheets = _sheets(content)
     for name, header, date_column in layout:
-        rows = next(sheets, {})
-        columns = [column for column, text in rows.pop(1, {}).items() if text == header]
+        rows = next(sheets, iter(()))
+        row_no, headers = next(rows, (1, {}))
+        columns = [column for column, text in headers.items() if row_no == 1 and text == header]
         if not columns:
             raise ValueError(f"no sheet with a column {header} in its place")
-        for row in rows.values():
+        for _, row in rows:
             if day := _as_date(row.get(date_column)):
                 value = row.get(min(columns))
                 reading = value if isinstance(value, float) else None
@@ -126,8 +162,7 @@ def _parse_batches(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterato
             (file,) = batch.slice(index, 1).to_pylist()
             try:
                 entries = list(_entries(file.pop("content"), layout))
-            # A damaged archive can fail in any of the zip, compression and XML layers.
-            except Exception as error:
+            except DAMAGE as error:
                 entries = [{"reason": f"{type(error).__name__}: {error}"}]
             yield pa.RecordBatch.from_pylist([file | entry for entry in entries], ENTRY_SCHEMA)
 

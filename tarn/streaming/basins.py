@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.operators.frames import aggregate, derive
 from tarn.operators.spatial import grids
-from tarn.operators.spatial.grids import CELL, GRID_DAY, SLICE
+from tarn.operators.spatial.grids import GRID_DAY, SLICE
 from tarn.plans.gridded import in_celsius, rain_and_temperature
 from tarn.plans.outlines import BASIN, overlap_weights
 from tarn.sources.store import OutputFolder
-from tarn.streaming.feed import BATCHES, run_batches, stream_table, within_dates_of
+from tarn.sources.tables import tables_signature
+from tarn.sources.yearly_tables import AppendTable, KeyedTable, month_spans
+from tarn.streaming.feed import BATCH_BYTES, run_batches, stream_table
 
 BASIN_DAY = [*BASIN, *GRID_DAY]
 ISSUE = [*SLICE, "slice_id"]
@@ -19,8 +21,7 @@ def _contributions(batch: DataFrame, weights: DataFrame, batch_no: int) -> DataF
 
     Every slice also leaves a row without a basin, so that one without values still supersedes.
     """
-    slices = grids.latest_slices(batch)
-    values = grids.read_cells(slices, weights.join(grids.tile_cells(batch), CELL))
+    values = grids.newest_values(batch, grids.with_tiles(weights, grids.tile_shapes(batch)))
     totals = grids.weighted_totals(values, [*ISSUE, *BASIN])
     issues = aggregate(batch, SLICE, slice_id="max(slice_id)")
     return derive(totals.unionByName(issues, allowMissingColumns=True), batch_no=f"{batch_no}L")
@@ -40,25 +41,26 @@ def _changed_totals(history: DataFrame, batch_no: int) -> DataFrame:
 
 
 def stream_basin_weather(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The series of `surveyed_basin_weather`, updated batch by batch.
 
     The grids themselves are not kept, only each slice's sums per basin. A newer issue replaces
-    those of its slice, and a basin day that is left without values is removed.
+    those of its slice, and a basin day that is left without values is removed. Those sums hold for
+    the outlines of the first run only, so the stream refuses to go on with others.
     """
     out = OutputFolder(spark, out_dir)
+    out.pin("basin_vertices", tables_signature(spark, data_dir, "basin_vertices"))
     weights = out.stage("stream_weights", lambda: overlap_weights(spark, data_dir))
-    contributions = out.append_table("slice_contributions")
-    table = out.keyed_table("basin_weather", BASIN_DAY)
+    contributions = AppendTable(out, "slice_contributions", "obs_date")
+    table = KeyedTable(out, "basin_weather", BASIN_DAY, "obs_date")
 
     def process(batch: DataFrame, batch_no: int) -> None:
         load_id = f"batch {batch_no}"
-        arrived = contributions.append(_contributions(batch, weights, batch_no), load_id)
-        totals = _changed_totals(within_dates_of(contributions.read(), arrived), batch_no)
+        contributions.append(_contributions(batch, weights, batch_no), load_id)
+        totals = _changed_totals(contributions.read(month_spans(batch)), batch_no)
         series = in_celsius(grids.area_weighted_means(totals, weights, BASIN))
         table.upsert(series, load_id, remove_if="coverage IS NULL")
 
-    slices = rain_and_temperature(stream_table(out, data_dir, "grid_slices", batches))
-    run_batches(slices, out, "basin_weather", process)
-    return table.read()
+    slices = rain_and_temperature(stream_table(out, data_dir, "grid_slices", batch_bytes))
+    return run_batches(slices, out, "basin_weather", process, table)

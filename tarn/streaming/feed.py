@@ -8,38 +8,55 @@ from pyspark.sql import DataFrame
 
 from tarn.sources.files import FileSystem
 from tarn.sources.store import OutputFolder
-from tarn.sources.tables import SCHEMAS, read_table, table_path, without_nan
+from tarn.sources.tables import SCHEMAS, read_table, table_path, tables_signature, without_nan
+from tarn.sources.yearly_tables import AppendTable, KeyedTable
 
-BATCHES = 3
+BATCH_BYTES = 16 << 30
+# A backlog that would fit fewer batches is still taken in about this many, to save progress.
+MIN_BATCHES = 3
 
 
-def stream_table(out: OutputFolder, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """Table `name` as a stream that works through its present files in about `batches` steps.
+def stream_table(
+    out: OutputFolder, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Table `name` as a stream whose batches hold at most `batch_bytes` of files, or one file.
 
     A table that is a folder is watched where it lies. A single file cannot be watched, and is
-    replayed instead from a copy that is cut up by time of arrival.
+    replayed instead from a copy that is cut up by time of arrival. There is no telling which of its
+    rows are new, so once it changes the stream refuses to go on in the same output folder.
     """
     spark, path = out.spark, table_path(data_dir, name)
-    table = read_table(spark, data_dir, name)
-    if not FileSystem(spark, path).is_folder(path):
+    files = FileSystem(spark, path)
+    if files.is_folder(path):
+        out.pin(f"source_{name}", files.uri(path))
+    else:
+        out.pin(f"source_{name}", tables_signature(spark, data_dir, name))
+        table = read_table(spark, data_dir, name)
+        batches = max(MIN_BATCHES, math.ceil(files.size(path) / batch_bytes))
         parts = batches * max(1, spark.sparkContext.defaultParallelism // 2)
         replay, order = f"replay_{name}", ("received_at", table.columns[0])
-        table = out.stage(replay, partial(table.repartitionByRange, parts, *order))
+        out.stage(replay, partial(table.repartitionByRange, parts, *order))
         path = out.location(replay)
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return without_nan(reader.parquet(path))
+    # Files are taken whole, so a batch needs some room beyond its even share.
+    share = math.ceil(FileSystem(spark, path).size(path) / (MIN_BATCHES - 0.5))
+    reader = spark.readStream.option("maxBytesPerTrigger", max(1, min(share, batch_bytes)))
+    return without_nan(reader.schema(SCHEMAS[name]).parquet(path))
 
 
 def run_batches(
-    stream: DataFrame, out: OutputFolder, name: str, process: Callable[[DataFrame, int], None]
-) -> None:
-    """Call `process(batch, batch_no)` until nothing is new, resuming where the last run stopped."""
+    stream: DataFrame,
+    out: OutputFolder,
+    name: str,
+    process: Callable[[DataFrame, int], None],
+    result: AppendTable | KeyedTable,
+) -> DataFrame:
+    """Call `process(batch, batch_no)` until nothing is new, and return the table that it keeps.
+
+    The stream resumes where the last run stopped. If nothing has ever arrived, an empty batch
+    numbered -1 gives the tables their columns.
+    """
     writer = stream.writeStream.option("checkpointLocation", f"{out.path}/progress_{name}")
     writer.foreachBatch(process).trigger(availableNow=True).start().awaitTermination()
-
-
-def within_dates_of(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of `history` in the batch's range of `obs_date`, as a filter that skips files."""
-    first, last = batch.selectExpr("min(obs_date)", "max(obs_date)").first()
-    return history.where(history.obs_date.between(first, last))
+    if not result.exists():
+        process(out.spark.read.schema(stream.schema).parquet(), -1)
+    return result.read()

@@ -8,7 +8,8 @@ from tarn.sources.inbox import FILE_KIND
 from tarn.sources.observation_csv import accepted_readings, parse_lines, rejected_lines
 from tarn.sources.store import OutputFolder
 from tarn.sources.workbooks import merged_sheets, parse_workbooks, rejected_workbooks
-from tarn.streaming.feed import BATCHES, run_batches, stream_table
+from tarn.sources.yearly_tables import AppendTable
+from tarn.streaming.feed import BATCH_BYTES, run_batches, stream_table
 
 OUTCOME = "CASE WHEN kind = 'other' THEN 'ignored' WHEN refused THEN 'rejected' ELSE 'loaded' END"
 
@@ -37,7 +38,7 @@ def _audit(files: DataFrame, loaded: list[DataFrame], quarantine: DataFrame) ->
 
 
 def stream_inbox_audit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Append each file's readings and rejects to stored tables exactly once, and audit every file.
 
@@ -45,7 +46,7 @@ def stream_inbox_audit(
     """
     out = OutputFolder(spark, out_dir)
     names = ("inbox_readings", "inbox_plankton", "inbox_quarantine", "inbox_audit")
-    readings, plankton, quarantine, audit = map(out.append_table, names)
+    readings, plankton, quarantine, audit = (AppendTable(out, name) for name in names)
 
     def process(files: DataFrame, batch_no: int) -> None:
         load_id = f"batch {batch_no}"
@@ -59,5 +60,5 @@ def stream_inbox_audit(
         )
         audit.append(_audit(files, loaded, quarantine.append(rejects, load_id)), load_id)
 
-    run_batches(stream_table(out, data_dir, "inbox_files", batches), out, "inbox", process)
-    return audit.read()
+    deliveries = stream_table(out, data_dir, "inbox_files", batch_bytes)
+    return run_batches(deliveries, out, "inbox", process, audit)

@@ -1,18 +1,19 @@
 """Monthly tables that absorb new readings without going back to the old ones."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tarn.functions.calendars import MONTHS
 from tarn.operators.frames import aggregate, derive
 from tarn.operators.resample import period_totals
-from tarn.sources.store import KeyedTable
+from tarn.sources.yearly_tables import KeyedTable, Span
 
 
 def merge_readings(
     table: KeyedTable,
     readings: DataFrame,
+    spans: Sequence[Span],
     columns: Mapping[str, str],
     figures: Mapping[str, str],
     load_id: str,
@@ -21,7 +22,8 @@ def merge_readings(
 
     `figures` are aggregates over a month's days. A day has `n_readings`, and the mean of each of
     `columns` under its name there. Every stored month keeps its days' sums and counts in `days`,
-    from which these means follow exactly when more readings come.
+    from which these means follow exactly when more readings come. Of the stored months, only
+    those in `spans`, which hold all the readings, are read.
     """
     keys = [key for key in table.keys if key != "period_end"]
     parts = {"n_readings": "1L"}
@@ -30,15 +32,11 @@ def merge_readings(
     rows = derive(readings, **parts).select(*keys, "obs_date", *parts)
     if table.exists():
         touched = readings.selectExpr(*keys, f"{MONTHS.period_end('obs_date')} AS period_end")
-        rows = rows.unionByName(table.lookup(touched.distinct()).selectExpr(*keys, "inline(days)"))
+        stored = table.lookup(touched.distinct(), spans)
+        rows = rows.unionByName(stored.selectExpr(*keys, "inline(days)"))
     days = derive(
         aggregate(rows, [*keys, "obs_date"], **{name: f"sum({name})" for name in parts}),
         **{name: f"try_divide({name}_sum, {name}_count)" for name in columns},
     )
     kept = {"days": f"collect_list(struct(obs_date, {', '.join(parts)}))"}
     table.upsert(period_totals(days, keys, MONTHS, others={**figures, **kept}), load_id)
-
-
-def current_months(table: KeyedTable) -> DataFrame:
-    """The table's figures, without what it keeps for later merges."""
-    return table.read().drop("days")

@@ -6,8 +6,9 @@ from tarn.functions.classes import classify_status
 from tarn.plans.lakes import SITE_DAY
 from tarn.plans.monthly import SITE_PERIOD
 from tarn.sources.store import OutputFolder
-from tarn.streaming.feed import BATCHES, run_batches, stream_table, within_dates_of
-from tarn.streaming.months import current_months, merge_readings
+from tarn.sources.yearly_tables import AppendTable, KeyedTable, month_spans
+from tarn.streaming.feed import BATCH_BYTES, run_batches, stream_table
+from tarn.streaming.months import merge_readings
 
 VARIABLES = ("tp", "chla")
 FIGURES = {
@@ -18,7 +19,7 @@ FIGURES = {
 
 
 def stream_lake_status(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Each site's monthly phosphorus and chlorophyll with their classes, each sample counted once.
 
@@ -26,16 +27,16 @@ def stream_lake_status(
     it is sent.
     """
     out = OutputFolder(spark, out_dir)
-    counted = out.append_table("counted_samples")
-    table = out.keyed_table("lake_status", SITE_PERIOD)
+    counted = AppendTable(out, "counted_samples", "obs_date")
+    table = KeyedTable(out, "lake_status", SITE_PERIOD, "period_end")
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        load_id, unseen = f"batch {batch_no}", batch.distinct()
+        load_id, unseen, spans = f"batch {batch_no}", batch.distinct(), month_spans(batch)
         if counted.exists():
-            unseen = unseen.join(within_dates_of(counted.read(), batch), "sample_id", "left_anti")
+            unseen = unseen.join(counted.read(spans), "sample_id", "left_anti")
         samples = counted.append(unseen, load_id)
-        merge_readings(table, samples, {name: name for name in VARIABLES}, FIGURES, load_id)
+        merge_readings(table, samples, spans, {name: name for name in VARIABLES}, FIGURES, load_id)
 
-    samples = stream_table(out, data_dir, "lake_samples", batches)
-    run_batches(samples.select("sample_id", *SITE_DAY, *VARIABLES), out, "lake_status", process)
-    return current_months(table)
+    samples = stream_table(out, data_dir, "lake_samples", batch_bytes)
+    samples = samples.select("sample_id", *SITE_DAY, *VARIABLES)
+    return run_batches(samples, out, "lake_status", process, table).drop("days")

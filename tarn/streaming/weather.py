@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.functions.calendars import LAKE_SEASONS
 from tarn.operators.align import daily_means
-from tarn.operators.frames import derive
+from tarn.operators.frames import broadcast_if_small, derive
 from tarn.operators.resample import period_totals
 from tarn.plans.daily import DAY_FLAGS, WEATHER, clean_weather
 from tarn.plans.lakes import SITE, SITE_DAY
 from tarn.plans.monthly import SITE_PERIOD
+from tarn.session import checkpoint_counting
 from tarn.sources.store import OutputFolder
 from tarn.sources.tables import read_table, tables_signature
-from tarn.streaming.feed import BATCHES, run_batches, stream_table
-from tarn.streaming.months import current_months, merge_readings
+from tarn.sources.yearly_tables import KeyedTable, month_spans, within
+from tarn.streaming.feed import BATCH_BYTES, run_batches, stream_table
+from tarn.streaming.months import merge_readings
 
 DAILY_MEANS = {name: WEATHER[name] for name in ("pptn", "air_temp")}
 FIGURES = {
@@ -26,18 +28,18 @@ FIGURES = {
 
 
 def stream_monthly_weather(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Each site's monthly rain, temperature and day counts, updated batch by batch."""
     out = OutputFolder(spark, out_dir)
-    table = out.keyed_table("monthly_weather", SITE_PERIOD)
+    table = KeyedTable(out, "monthly_weather", SITE_PERIOD, "period_end")
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        merge_readings(table, batch, DAILY_MEANS, FIGURES, f"batch {batch_no}")
+        merge_readings(table, batch, month_spans(batch), DAILY_MEANS, FIGURES, f"batch {batch_no}")
 
-    readings = clean_weather(stream_table(out, data_dir, "weather_daily", batches))
-    run_batches(readings.select(*SITE_DAY, *DAILY_MEANS.values()), out, "monthly_weather", process)
-    return current_months(table)
+    readings = clean_weather(stream_table(out, data_dir, "weather_daily", batch_bytes))
+    readings = readings.select(*SITE_DAY, *DAILY_MEANS.values())
+    return run_batches(readings, out, "monthly_weather", process, table).drop("days")
 
 
 def _seasons(readings: DataFrame, refreshed: bool) -> DataFrame:
@@ -54,16 +56,23 @@ def refresh_seasonal_weather(
     A table that does not exist yet is first built from the earlier readings. Only the seasons that
     the new readings touch are written again, from all their readings, and marked `refreshed`.
     """
-    table = OutputFolder(spark, out_dir).keyed_table("seasonal_weather", SITE_PERIOD)
+    table = KeyedTable(OutputFolder(spark, out_dir), "seasonal_weather", SITE_PERIOD, "period_end")
     readings = read_table(spark, data_dir, "weather_daily")
     is_new = f"received_at >= TIMESTAMP_NTZ'{since.isoformat()}'"
     if not table.exists():
         table.upsert(_seasons(readings.where(f"NOT {is_new}"), refreshed=False))
 
-    season = f"{LAKE_SEASONS.period_end('obs_date')} AS period_end"
-    touched = readings.where(is_new).selectExpr(*SITE, season).distinct()
-    (earliest,) = touched.selectExpr(f"add_months(min(period_end), -{LAKE_SEASONS.months})").first()
-    recent = _seasons(readings.where(readings.obs_date > earliest), refreshed=True)
     load_id = f"{since} {tables_signature(spark, data_dir, 'weather_daily')}"
-    table.upsert(recent.join(touched, SITE_PERIOD, "left_semi"), load_id)
+    if not table.has_load(load_id):
+        table.upsert(_seasons(_in_touched_seasons(readings, is_new), refreshed=True), load_id)
     return table.read()
+
+
+def _in_touched_seasons(readings: DataFrame, is_new: str) -> DataFrame:
+    """All readings of the sites' seasons that have a new one. Other months are not even scanned."""
+    dated = derive(readings, period_end=LAKE_SEASONS.period_end("obs_date"))
+    touched = dated.where(is_new).select(*SITE_PERIOD).distinct()
+    touched, n_touched = checkpoint_counting(touched, "true")
+    months = touched.selectExpr("*", f"explode(sequence(0, {LAKE_SEASONS.months - 1})) AS back")
+    nearby = dated.where(within(month_spans(months, "add_months(period_end, -back)")))
+    return nearby.join(broadcast_if_small(touched, n_touched), SITE_PERIOD, "left_semi")

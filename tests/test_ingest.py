@@ -2,9 +2,14 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
+import pytest
+
 from tarn.plans import ingest
+from tarn.sources import workbooks
 from tarn.sources.store import OutputFolder
 from tarn.sources.tables import read_table
+from tarn.sources.yearly_tables import KeyedTable
 from tests.support import assert_rows, write_tables
 from tests.workbook_files import HEADERS, summer_counts, workbook
 
@@ -85,6 +90,43 @@ def test_files_can_come_from_a_folder_per_site(spark, tmp_path):
     assert_rows(counts.drop("file_id", "site_id"), JULY_COUNTS)
 
 
+def test_empty_and_hidden_files_are_loaded_or_quarantined(spark, tmp_path):
+    inbox, out = tmp_path / "in box", OutputFolder(spark, str(tmp_path / "out"))
+    names = ["1/a b.csv", "1/_b å%20.csv", "1/.c.csv", "_old/2/d.csv", "_site=3/e f.csv"]
+    files = {name: f"Date,TP\n2011-11-21,{i}\n".encode() for i, name in enumerate(names)}
+    files |= {"1/empty.csv": b"", "1/empty.xlsx": b"", "1/_counts.xlsx": summer_counts()}
+    for name, content in files.items():
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(content)
+    readings = ingest.ingest_observation_csv(spark, "unused", out.path, str(inbox))
+    assert_rows(readings.select("site_id", "reading"), zip([1, 1, 1, 2, 3], range(5)))
+    assert_rows(out.read("csv_quarantine").select("site_id", "reason"), [(1, "empty file")])
+    counts = ingest.ingest_ecology_workbooks(spark, "unused", out.path, str(inbox))
+    assert_rows(counts.drop("file_id", "site_id"), JULY_COUNTS)
+    assert_rows(out.read("workbook_quarantine").select("reason"), [("ValueError: empty file",)])
+
+
+def parse_in_place(contents):
+    batch = pa.record_batch({"file_id": range(len(contents)), "content": contents})
+    return list(workbooks._parse_batches(workbooks.SHEETS, [batch]))
+
+
+def test_no_damaged_byte_fails_the_task():
+    # Every byte of a made-up workbook is spoiled in turn.
+    whole = summer_counts()
+    damaged = [whole[:i] + bytes([byte ^ 0x55]) + whole[i + 1 :] for i, byte in enumerate(whole)]
+    assert len(parse_in_place(damaged)) == len(whole)
+
+
+def test_a_lack_of_memory_fails_the_task_and_not_the_workbook(monkeypatch):
+    def exhausted(*_):
+        raise MemoryError
+
+    monkeypatch.setattr(workbooks, "_cell_value", exhausted)
+    with pytest.raises(MemoryError):
+        parse_in_place([summer_counts()])
+
+
 def test_the_order_and_repetition_of_merges_do_not_matter(spark, tmp_path):
     def delivery(day, text):
         return {"file_name": "a.csv", "received_at": datetime(2018, 1, day), "content": text}
@@ -100,7 +142,7 @@ def test_the_order_and_repetition_of_merges_do_not_matter(spark, tmp_path):
     )
     samples, files = (read_table(spark, data_dir, name) for name in ("lake_samples", "inbox_files"))
     for order in ((0, 1, 2), (2, 1, 0, 1)):
-        table = OutputFolder(spark).keyed_table("observations", ingest.OBSERVATION)
+        table = KeyedTable(OutputFolder(spark), "observations", ingest.OBSERVATION, "obs_date")
         table.upsert(ingest.sampled_observations(samples))
         for file_id in order:
             ingest.merge_files(table, files.where(f"file_id = {file_id}"))

@@ -1,17 +1,20 @@
 """Saved results: replaced whole, reused when still valid, and never left half-written."""
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tarn.operators.frames import small_table
 from tarn.session import CHECKPOINT_SETTING, shared_folder
 from tarn.sources.matrices import read_matrix
-from tarn.sources.store import CSV, PARQUET, SEMICOLON_TEXT, KeyedTable, OutputFolder
+from tarn.sources.store import CSV, PARQUET, SEMICOLON_TEXT, OutputFolder, VersionedFolder
 from tarn.sources.tables import tables_signature
-from tests.support import assert_rows, write_tables
+from tarn.sources.yearly_tables import AppendTable, KeyedTable, month_spans
+from tests.support import assert_rows, input_table, write_tables
 
 
 def pairs(spark, *rows):
@@ -42,6 +45,8 @@ def test_a_rerun_replaces_a_result_but_a_failed_one_does_not(spark, tmp_path):
     assert_rows(out.read("t"), [(1, "old")])
     out.write("t", pairs(spark, (2, "newer")))
     assert_rows(out.read("t"), [(2, "newer")])
+    current = tmp_path / "t" / (tmp_path / "t" / "CURRENT").read_text().strip()
+    assert pq.read_table(current).to_pylist() == [{"k": 2, "v": "newer"}]
 
 
 def test_a_stage_is_reused_until_its_inputs_change(spark, tmp_path):
@@ -57,28 +62,64 @@ def test_a_stage_is_reused_until_its_inputs_change(spark, tmp_path):
     assert_rows(run("third"), [(1, "third")])
 
 
-@pytest.mark.parametrize("max_changes", [2, 32])
-def test_upserts_insert_replace_and_remove_once_per_load(spark, tmp_path, max_changes):
+def test_a_correction_of_the_same_size_deep_in_a_table_changes_its_signature(spark, tmp_path):
+    def signature_with(direction, written):
+        pq.write_table(input_table("flow_cells", [dict(ix=1, iy=1, direction=direction)]), file)
+        os.utime(file, (written, written))
+        return tables_signature(spark, str(tmp_path), "flow_cells"), file.stat().st_size
+
+    file = tmp_path / "flow_cells.parquet" / "strip=1" / "cells.parquet"
+    file.parent.mkdir(parents=True)
+    (before, size), (after, new_size) = signature_with(1, 1e9), signature_with(2, 1e9 + 1)
+    assert size == new_size and before != after
+    assert tables_signature(spark, str(tmp_path), "flow_cells") == after
+
+
+def dated(rows):
+    """Keys 1 and 2 lie in 2001, and keys 3 and 4 in 2002."""
+    return rows.selectExpr("*", "make_date(2000 + (k + 1) div 2, k + 1, 1) AS day")
+
+
+@pytest.mark.parametrize("max_pieces", [1, 2, 32])
+def test_upserts_insert_replace_and_remove_once_per_load(spark, tmp_path, max_pieces):
     def table():
-        return KeyedTable(spark, str(tmp_path), ["k"], max_changes)
+        return KeyedTable(OutputFolder(spark, str(tmp_path)), "t", ["k", "day"], "day", max_pieces)
+
+    def upsert(load_id, *rows):
+        table().upsert(dated(pairs(spark, *rows)), load_id, remove_if="v IS NULL")
 
-    table().upsert(pairs(spark, (1, "a"), (2, "b"), (3, "c")), "first")
-    table().upsert(pairs(spark, (2, "B"), (3, None), (4, "d")), "second", remove_if="v IS NULL")
+    upsert("first", (1, "a"), (2, "b"), (3, "c"))
+    upsert("second", (2, "B"), (3, None), (4, "d"))
     with pytest.raises(Exception, match="lost"):
-        table().upsert(failing(spark), "third")
-    assert_rows(table().read(), [(1, "a"), (2, "B"), (4, "d")])
-    table().upsert(pairs(spark, (3, "back"), (4, None)), "third", remove_if="v IS NULL")
-    table().upsert(pairs(spark, (2, "again")), "second")
-    assert_rows(table().read(), [(1, "a"), (2, "B"), (3, "back")])
-    assert_rows(table().lookup(pairs(spark, (2, ""), (4, ""))), [(2, "B")])
+        table().upsert(dated(failing(spark)), "third")
+    assert_rows(table().read().drop("day"), [(1, "a"), (2, "B"), (4, "d")])
+    upsert("third", (3, "back"), (4, None))
+    upsert("second", (2, "again"))
+    assert_rows(table().read().drop("day"), [(1, "a"), (2, "B"), (3, "back")])
+    wanted = dated(pairs(spark, (2, ""), (4, "")))
+    assert_rows(table().lookup(wanted, month_spans(wanted, "day")).drop("day"), [(2, "B")])
+    upsert("fourth", (3, None))
+    assert_rows(table().read().drop("day"), [(1, "a"), (2, "B")])
+    assert len(table().read().inputFiles()) <= 2 * max_pieces
+
+
+@pytest.mark.parametrize("day", ["day", None])
+def test_a_load_is_appended_once_and_pieces_are_merged(spark, tmp_path, day):
+    def table():
+        return AppendTable(OutputFolder(spark, str(tmp_path)), "t", day, max_pieces=2)
+
+    for load_id, value in (("x", "a"), ("y", "b"), ("z", "c"), ("w", "d"), ("x", "resent")):
+        stored = table().append(dated(pairs(spark, (1, value))), load_id)
+    assert_rows(stored.drop("day"), [(1, "a")])
+    assert_rows(table().read().drop("day"), [(1, value) for value in "abcd"])
+    assert len(table().read().inputFiles()) == 2
 
 
-def test_a_load_is_appended_once(spark, tmp_path):
+def test_only_the_newest_manifest_is_read(spark, tmp_path):
     out = OutputFolder(spark, str(tmp_path))
-    for load_id, value in (("x", "a"), ("y", "b"), ("x", "resent")):
-        stored = out.append_table("t").append(pairs(spark, (1, value)), load_id)
-    assert_rows(stored, [(1, "a")])
-    assert_rows(out.append_table("t").read(), [(1, "a"), (1, "b")])
+    old, new = (out.write("t", pairs(spark, (1, value))) for value in "ab")
+    Path(old, "_manifest.json").write_text("damaged on purpose")
+    assert VersionedFolder(spark, str(tmp_path / "t")).latest.path == new
 
 
 def test_matrices_get_plain_names_and_their_header_is_checked(spark, tmp_path):

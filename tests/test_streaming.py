@@ -7,17 +7,24 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tarn.sources.store import OutputFolder, VersionedFolder
+from tarn.sources.store import InputChangedError, OutputFolder, VersionedFolder
 from tarn.sources.tables import table_path
+from tarn.sources.yearly_tables import AppendTable
 from tarn.streaming.basins import stream_basin_weather
 from tarn.streaming.inbox import stream_inbox_audit
 from tarn.streaming.status import stream_lake_status
 from tarn.streaming.weather import refresh_seasonal_weather, stream_monthly_weather
-from tests.awkward import awkward_tables
-from tests.support import assert_rows, assert_same_rows, input_table, sql_result
+from tests.awkward import awkward_tables, ring
+from tests.support import assert_rows, assert_same_rows, input_table, sql_result, write_tables
 from tests.workbook_files import summer_counts
 
 TABLES = awkward_tables()
+STREAMS = [
+    (stream_monthly_weather, "weather_daily"),
+    (stream_lake_status, "lake_samples"),
+    (stream_basin_weather, "grid_slices"),
+    (stream_inbox_audit, "inbox_files"),
+]
 
 
 def deliver(data_dir: Path, table: str, rows: list[dict]) -> None:
@@ -99,7 +106,7 @@ def test_every_file_is_loaded_and_audited_once(spark, tmp_path, monkeypatch):
     )
     out = OutputFolder(spark, str(tmp_path / "out"))
     names = ("inbox_readings", "inbox_plankton", "inbox_quarantine")
-    assert [out.append_table(name).read().count() for name in names] == [8, 3, 14]
+    assert [AppendTable(out, name).read().count() for name in names] == [8, 3, 14]
 
 
 def test_a_refresh_can_be_repeated_and_writes_only_touched_seasons(
@@ -113,5 +120,64 @@ def test_a_refresh_can_be_repeated_and_writes_only_touched_seasons(
     assert_same_rows(run(), expected)
     assert_same_rows(run(), expected)
     folder = VersionedFolder(spark, str(tmp_path / "seasonal_weather"))
-    assert len(folder.versions) == 2
-    assert 0 < folder.read(folder.versions[1:]).count() == expected.refreshed.sum() < len(expected)
+    assert len(list(Path(folder.path).glob("*/_manifest.json"))) == 2
+    assert 0 < folder.read().count() == expected.refreshed.sum() < len(expected)
+
+
+@pytest.mark.parametrize(("job", "table"), STREAMS)
+def test_an_empty_folder_gives_no_rows_and_a_grown_file_a_refusal(spark, tmp_path, job, table):
+    def run(name):
+        return job(spark, str(tmp_path / name), str(tmp_path / name / "out"))
+
+    tables = {"basin_vertices": TABLES["basin_vertices"], table: TABLES[table][:2]}
+    single_file = table_path(write_tables(tmp_path / "single", **tables), table)
+    first = run("single")
+    assert_same_rows(run("single"), first)
+    pq.write_table(input_table(table, TABLES[table][:9]), single_file)
+    with pytest.raises(InputChangedError, match=table):
+        run("single")
+
+    Path(table_path(str(tmp_path / "empty"), table)).mkdir(parents=True)
+    deliver(tmp_path / "empty", "basin_vertices", TABLES["basin_vertices"])
+    nothing = run("empty")
+    assert (nothing.dtypes, nothing.count()) == (first.dtypes, 0)
+    deliver(tmp_path / "empty", table, tables[table])
+    assert_same_rows(run("empty"), first)
+
+
+def test_changed_outlines_are_refused(spark, tmp_path):
+    Path(table_path(str(tmp_path), "grid_slices")).mkdir()
+    deliver(tmp_path, "basin_vertices", TABLES["basin_vertices"])
+    stream_basin_weather(spark, str(tmp_path), str(tmp_path / "out"))
+    deliver(tmp_path, "basin_vertices", ring(9, [(0, 0), (900, 0), (0, 900)]))
+    with pytest.raises(InputChangedError, match="basin_vertices"):
+        stream_basin_weather(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(("job", "table"), STREAMS[:2])
+def test_one_month_more_reads_and_writes_only_its_year(spark, tmp_path, monkeypatch, job, table):
+    def record(folder, paths=None):
+        opened.append({Path(path).name for path in paths})
+        return read(folder, paths)
+
+    def readings(first_id, years):
+        days = (date(year, 7, 1) for year in years)
+        return [dict(sample_id=i, obs_date=day, tp=1.0) for i, day in enumerate(days, first_id)]
+
+    out, read, opened = tmp_path / "out", VersionedFolder.read, []
+    deliver(tmp_path, table, readings(0, range(2000, 2010)))
+    job(spark, str(tmp_path), str(out))
+    old_files = set(out.rglob("*.parquet"))
+    deliver(tmp_path, table, readings(100, [2004]))
+    monkeypatch.setattr(VersionedFolder, "read", record)
+    assert job(spark, str(tmp_path), str(out)).count() == 10
+    *for_the_batch, first_pieces, later_pieces = opened
+    assert set().union(*for_the_batch) == later_pieces == {"part=2004"} < first_pieces
+    assert {file.parent.name for file in set(out.rglob("*.parquet")) - old_files} == {"part=2004"}
+
+
+def test_batches_are_bounded_in_bytes(spark, tmp_path):
+    for row in TABLES["weather_daily"][:5]:
+        deliver(tmp_path, "weather_daily", [row])
+    stream_monthly_weather(spark, str(tmp_path), str(tmp_path / "out"), batch_bytes=100)
+    assert len(list((tmp_path / "out" / "monthly_weather").glob("v*"))) == 5
