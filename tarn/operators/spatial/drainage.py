@@ -1,21 +1,21 @@
 """Which cells of a flow-direction raster drain to which outlets."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from tarn.functions.numbers import cell_index, literal
 from tarn.operators.frames import aggregate, broadcast_if_small, derive
 from tarn.operators.spatial.paths import follow_paths
+from tarn.operators.spatial.rivers import OUTLET, Rivers
 from tarn.session import checkpoint_counting
 
 # The moves east and north of direction codes 1 to 8, anticlockwise from east.
 MOVES_EAST = (1, 1, 0, -1, -1, -1, 0, 1)
 MOVES_NORTH = (0, 1, 1, 1, 0, -1, -1, -1)
 
-OUTLET = ["outlet_x", "outlet_y"]
-
 
 @dataclass(frozen=True)
 class Basins:
@@ -29,13 +29,26 @@ class Basins:
     cell_size: int
     # `ix`, `iy`, the `OUTLET` or other end that the cell first reaches, and the `steps` to it.
     sub_basins: DataFrame
-    # The keys, the `OUTLET` of each of the basin's sub-basins, and the `steps_on` from there.
-    parts: DataFrame
-    max_parts: int
+    # The keys and the `OUTLET` of each basin, with the keys once more as one value, `basin`.
+    outlets: DataFrame
+    rivers: Rivers
+
+    @cached_property
+    def _parts(self) -> DataFrame:
+        parts, n_parts = checkpoint_counting(self.rivers.upstream(self.outlets, self.keys), "true")
+        return broadcast_if_small(parts, n_parts)
 
     def assemble(self, per_sub_basin: DataFrame) -> DataFrame:
         """Repeat rows about sub-basins for every basin that they are part of."""
-        return per_sub_basin.join(broadcast_if_small(self.parts, self.max_parts), OUTLET)
+        return per_sub_basin.join(self._parts, OUTLET)
+
+    def gather(
+        self, per_sub_basin: DataFrame, groups: Sequence[str], keep: str = "true", **merges: str
+    ) -> DataFrame:
+        """Rows about sub-basins merged per basin and `groups`, as `Rivers.accumulate` does it."""
+        totals = self.rivers.accumulate(per_sub_basin, groups, keep, **merges)
+        outlets = broadcast_if_small(self.outlets, self.rivers.max_outlets)
+        return aggregate(totals.join(outlets, OUTLET), [*self.keys, *groups], **merges).where(keep)
 
     def cells(self) -> DataFrame:
         """Every cell of every basin, with the `n_steps` that its water takes to the outlet."""
@@ -43,38 +56,29 @@ class Basins:
             *self.keys, "ix", "iy", "steps + steps_on AS n_steps"
         )
 
-    def extents(self, **others: str) -> DataFrame:
-        """Each basin's `n_cells`, `area_km2` and envelope, and `others` aggregated over parts."""
+    def extents(self) -> DataFrame:
+        """Each basin's `n_cells`, `area_km2` and envelope."""
         size = self.cell_size
-        sub_basins = aggregate(
-            self.sub_basins,
-            OUTLET,
-            cells="count(*)",
-            x0="min(ix)",
-            y0="min(iy)",
-            x1="max(ix)",
-            y1="max(iy)",
-        )
-        return aggregate(
-            self.assemble(sub_basins),
-            self.keys,
-            n_cells="sum(cells)",
-            area_km2=f"sum(cells) * {literal(size * size / 1e6)}",
-            min_x=f"min(x0) * {size}D",
-            min_y=f"min(y0) * {size}D",
-            max_x=f"(max(x1) + 1D) * {size}",
-            max_y=f"(max(y1) + 1D) * {size}",
-            **others,
+        merges = dict(n_cells="sum(n_cells)", x0="min(x0)", y0="min(y0)", x1="max(x1)", y1="max(y1)")
+        cells = derive(self.sub_basins, n_cells="1L", x0="ix", y0="iy", x1="ix", y1="iy")
+        return self.gather(aggregate(cells, OUTLET, **merges), [], **merges).selectExpr(
+            *self.keys,
+            "n_cells",
+            f"{self._area_km2} AS area_km2",
+            f"x0 * {size}D AS min_x",
+            f"y0 * {size}D AS min_y",
+            f"(x1 + 1D) * {size} AS max_x",
+            f"(y1 + 1D) * {size} AS max_y",
         )
 
-    def merged(self, groups: DataFrame, keys: Sequence[str]) -> "Basins":
-        """The unions of the basins that `groups`, with one row per basin, gives the same `keys`.
+    @property
+    def _area_km2(self) -> str:
+        return f"n_cells * {literal(self.cell_size**2 / 1e6)}"
 
-        Their parts tell in `n_basins` how many of the united basins share them.
-        """
-        parts = self.parts.join(groups, list(self.keys))
-        united = aggregate(parts, [*keys, *OUTLET], steps_on="min(steps_on)", n_basins="count(*)")
-        return replace(self, keys=keys, parts=united)
+    def merged(self, groups: DataFrame, keys: Sequence[str]) -> "MergedBasins":
+        """The unions of the basins that `groups`, with one row per basin, gives the same `keys`."""
+        outlets = self.outlets.join(groups, list(self.keys)).select(*keys, *OUTLET, "basin")
+        return MergedBasins(keys, self.cell_size, self.sub_basins, outlets, self.rivers)
 
     def grid_weights(self, grid_size: int) -> DataFrame:
         """The `area_m2` that each basin has in each cell of a coarser, aligned grid."""
@@ -87,6 +91,25 @@ class Basins:
         return aggregate(self.assemble(counts), [*self.keys, "ix", "iy"], area_m2=area)
 
 
+class MergedBasins(Basins):
+    """Unions of basins, in which one outlet may lie upstream of another with the same keys."""
+
+    def gather(
+        self, per_sub_basin: DataFrame, groups: Sequence[str], keep: str = "true", **merges: str
+    ) -> DataFrame:
+        return aggregate(self.assemble(per_sub_basin), [*self.keys, *groups], **merges).where(keep)
+
+    def areas(self) -> DataFrame:
+        """Each union's `n_cells`, the `n_shared_cells` in several of its basins, and `area_km2`."""
+        counts = self.gather(
+            aggregate(self.sub_basins, OUTLET, cells="count(*)"),
+            [],
+            n_cells="sum(cells)",
+            n_shared_cells="sum(if(first_basin < last_basin, cells, 0))",
+        )
+        return derive(counts, area_km2=self._area_km2)
+
+
 def _move(moves: Sequence[int]) -> str:
     return f"if(direction BETWEEN 1 AND 8, get({literal(moves)}, direction - 1), 0)"
 
@@ -118,30 +141,6 @@ def _trace_flow(flow: DataFrame, outlet_cells: DataFrame, tile_size: int) -> Dat
     return derive(follow_paths(links, [], tile_size), x="(x - hops) div 2", to_x="to_x div 2")
 
 
-def _outlets_downstream(links: DataFrame) -> DataFrame:
-    """Extend links of 0 and 1 `hops` between outlets to all outlets downstream.
-
-    Each pass doubles the reach. Only links of the greatest length are extended, so a pass makes
-    each new link once; around a loop the shortest way counts.
-    """
-    pair, reach = ["x", "y", "to_x", "to_y"], 1
-    while True:
-        shortest = aggregate(links, pair, steps="min(steps)", hops="min(hops)")
-        known, n_known, n_longest = checkpoint_counting(shortest, "true", f"hops = {reach}")
-        if not n_longest:
-            return known
-        onward = known.where("hops > 0").selectExpr(
-            "x AS to_x", "y AS to_y", "struct(to_x, to_y, steps, hops) AS next"
-        )
-        longer = known.where(f"hops = {reach}").join(broadcast_if_small(onward, n_known), pair[2:])
-        links = known.union(
-            longer.selectExpr(
-                "x", "y", "next.to_x", "next.to_y", "steps + next.steps", "hops + next.hops"
-            )
-        )
-        reach *= 2
-
-
 def delineate(
     flow: DataFrame, outlets: DataFrame, keys: Sequence[str], cell_size: int, tile_size: int = 512
 ) -> Basins:
@@ -152,14 +151,11 @@ def delineate(
     """
     placed = outlets.selectExpr(*keys, *(f"floor({c} / {cell_size}) AS {c}" for c in "xy"))
     paths = _trace_flow(flow, placed.select("x", "y"), tile_size)
-    linked = _outlets_downstream(paths.where("is_outlet"))
-    upstream = linked.selectExpr(
-        "x AS outlet_x", "y AS outlet_y", "to_x AS x", "to_y AS y", "steps AS steps_on"
-    )
-    on_raster = placed.join(linked.where("hops = 0"), ["x", "y"], "left_semi")
-    members = on_raster.join(upstream, ["x", "y"]).drop("x", "y")
-    parts, n_parts = checkpoint_counting(members, "true")
+    at_outlets = paths.where("is_outlet").withColumnsRenamed(dict(zip("xy", OUTLET)))
+    named = placed.toDF(*keys, *OUTLET).selectExpr("*", f"struct({', '.join(keys)}) AS basin")
+    on_raster, n_outlets = checkpoint_counting(named.join(at_outlets, OUTLET, "left_semi"), "true")
+    outflows = at_outlets.where("hops = 1").select(*OUTLET, "to_x", "to_y", "steps")
     sub_basins = paths.where("hops = 0").selectExpr(
         "int(x) AS ix", "int(y) AS iy", "to_x AS outlet_x", "to_y AS outlet_y", "steps"
     )
-    return Basins(keys, cell_size, sub_basins, parts, n_parts)
+    return Basins(keys, cell_size, sub_basins, on_raster, Rivers.link(outflows, n_outlets))

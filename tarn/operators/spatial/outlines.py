@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 
 from tarn.functions.windows import SO_FAR, over
 from tarn.operators.frames import aggregate, derive, number_rows
-from tarn.operators.spatial.drainage import OUTLET, Basins
+from tarn.operators.spatial.drainage import Basins
 from tarn.operators.spatial.paths import follow_paths
 from tarn.operators.spatial.polygons import STRETCH
+from tarn.operators.spatial.rivers import OUTLET
 from tarn.session import checkpoint
 
 NORTH = 1
@@ -42,9 +43,8 @@ def _turning_corners(basins: Basins) -> DataFrame:
             struct(ix + 1L, iy + 1L, 4), struct(ix + 0L, iy + 1L, 8))) AS (cx, cy, filled)""",
     )
     borders = aggregate(corners, [*OUTLET, *CORNER], filled="bit_or(filled)")
-    shared = basins.assemble(borders.where(f"filled != {ALL_FILLED}"))
-    united = aggregate(shared, [*basins.keys, *CORNER], filled="bit_or(filled)")
-    return united.where(f"filled NOT IN {(ALL_FILLED, *STRAIGHT_EDGES)}")
+    united = basins.gather(borders, CORNER, f"filled != {ALL_FILLED}", filled="bit_or(filled)")
+    return united.where(f"filled NOT IN {STRAIGHT_EDGES}")
 
 
 def _sides(corners: DataFrame, keys: Sequence[str]) -> DataFrame:

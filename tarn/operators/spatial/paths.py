@@ -2,9 +2,9 @@
 
 Stepping along all paths with one join per step would take as many passes as the longest path has
 links. Instead each tile of the lattice shortcuts the paths inside it. What is left to resolve are
-the nodes at which paths enter another tile, and those go through the same step in larger tiles,
-until no path leaves its tile (after Barnes 2017). A task thus holds one first-level tile, or the
-seams between a few smaller tiles, and the number of passes is logarithmic in the map's width.
+the nodes at which paths enter another tile (after Barnes 2017), and joins that double the length of
+their links do that. A task thus never holds more nodes than one tile has, and the number of passes
+is logarithmic in the number of seams that a path crosses.
 """
 
 from collections.abc import Sequence
@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from tarn.operators.frames import broadcast_if_small, derive, spread
 from tarn.session import checkpoint_counting
 
-TILE_GROWTH = 16
 LINK_COLUMNS = ("x", "y", "to_x", "to_y", "steps")
-# Shifts all coordinates above zero, so that growing tiles end up as one, and keeps the map's axes
-# off the tiles' seams.
+# Shifts all coordinates above zero, and keeps the map's axes off the tiles' seams.
 _OFFSET = 2**40 // 3
+_WHOLE_MAP = 2**40
 
 
 def _tile(coordinate: str, size: int) -> str:
@@ -64,12 +63,41 @@ def _shortcut_tile(tile: pa.Table) -> pa.Table:
     return pa.table({name: shortcuts.get(name, tile[name]) for name in tile.column_names})
 
 
+def _double_links(links: DataFrame, keys: Sequence[str], n_links: int) -> DataFrame:
+    """`follow_paths` by joins, in each of which a link takes over the link at its end.
+
+    A link remembers the least node that it passes. If the next link's is the same, the path is
+    going round a loop, which is cut at that node.
+    """
+    jumps = derive(links, is_open="true", least="struct(to_x, to_y)", steps_to_least="steps")
+    state = ("to_x", "to_y", "steps", "is_open", "least", "steps_to_least")
+    looped = "(if(next.is_open, next.least, struct(next.to_x, next.to_y)) = least)"
+    while True:
+        jumps, n_open = checkpoint_counting(jumps, "is_open")
+        if not n_open:
+            return jumps.selectExpr(*links.columns)
+        following = f"struct({', '.join(state)}) AS next"
+        onward = jumps.selectExpr(*keys, "x AS to_x", "y AS to_y", following)
+        moving = jumps.where("is_open")
+        moved = derive(
+            moving.join(broadcast_if_small(onward, n_links), [*keys, "to_x", "to_y"], "left"),
+            to_x=f"if({looped}, least.to_x, coalesce(next.to_x, to_x))",
+            to_y=f"if({looped}, least.to_y, coalesce(next.to_y, to_y))",
+            steps=f"if({looped}, steps_to_least, steps + coalesce(next.steps, 0))",
+            is_open=f"coalesce(next.is_open AND NOT {looped}, false)",
+            least="least(least, next.least)",
+            steps_to_least="if(next.least < least, steps + next.steps_to_least, steps_to_least)",
+        )
+        moved = derive(moved, steps="if(is_open OR x != to_x OR y != to_y, steps, 0)")
+        jumps = jumps.where("NOT is_open").unionByName(moved.drop("next")).hint("rebalance")
+
+
 def follow_paths(links: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
     """Replace each node's link by one to the end of its path, adding up `steps` on the way.
 
     `links` has one row per key and node (`x`, `y`), leading to (`to_x`, `to_y`); other columns are
     kept. A path ends at a node that links to itself or that has no row. A loop is cut at one of its
-    nodes, which becomes the end of all paths into it.
+    nodes, which becomes the end of all paths into it. Those from outside may count extra laps.
     """
     tile = [*keys, "_tile_x", "_tile_y"]
     x, y, to_x, to_y = (_tile(name, tile_size) for name in LINK_COLUMNS[:4])
@@ -90,7 +118,11 @@ def follow_paths(links: DataFrame, keys: Sequence[str], tile_size: int) -> DataF
     gates = local.selectExpr(*keys, *LINK_COLUMNS).join(
         broadcast_if_small(entered, n_exits), entered.columns, "left_semi"
     )
-    onward = follow_paths(gates, keys, tile_size * TILE_GROWTH).selectExpr(
+    if n_exits <= tile_size**2:
+        ends = follow_paths(gates, keys, _WHOLE_MAP)
+    else:
+        ends = _double_links(gates, keys, n_exits)
+    onward = ends.selectExpr(
         *keys, "x AS to_x", "y AS to_y", "to_x AS _end_x", "to_y AS _end_y", "steps AS _more"
     )
     return derive(

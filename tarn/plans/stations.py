@@ -81,7 +81,7 @@ def site_lakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusable_outlets(outlets: DataFrame, basins: Basins) -> DataFrame:
     """The stations that have no basin, each with the reason."""
-    return outlets.join(basins.parts, SITE, "left_anti").selectExpr(
+    return outlets.join(basins.outlets, SITE, "left_anti").selectExpr(
         "site_id", "station_name", "if(x IS NULL, 'no position', 'off the raster') AS reason"
     )
 
@@ -103,8 +103,8 @@ def merge_lake_basins(spark: SparkSession, data_dir: str, out_dir: str | None =
     _, basins = station_basins(spark, data_dir)
     lakes = site_lakes(spark, data_dir)
     catchments = basins.merged(lakes, LAKE)
-    sites = aggregate(lakes.join(basins.parts, SITE, "left_semi"), LAKE, n_sites="count(*)")
-    areas = catchments.extents(n_shared_cells="sum(if(n_basins > 1, cells, 0))").join(sites, LAKE)
+    sites = aggregate(lakes.join(basins.outlets, SITE, "left_semi"), LAKE, n_sites="count(*)")
+    areas = catchments.areas().join(sites, LAKE)
     out = OutputFolder(spark, out_dir)
     out.write("lake_cells", catchments.cells())
     return out.save(

@@ -11,9 +11,11 @@ import pytest
 
 from tarn.operators import frames
 from tarn.operators.frames import small_table
+from tarn.operators.spatial import paths
 from tarn.operators.spatial.drainage import Basins, delineate
 from tarn.operators.spatial.outlines import trace_outlines
 from tarn.operators.spatial.polygons import degree_boxes, envelopes, polygon_areas
+from tarn.operators.spatial.rivers import Rivers
 from tarn.plans import gridded, stations
 from tarn.sources.store import OutputFolder
 from tests.support import assert_rows, assert_same_rows, frame, read_input, sql_result
@@ -85,6 +87,14 @@ def delineated(spark, raster, outlets, tile_size):
     return delineate(flow, placed, SITE, 200, tile_size)
 
 
+def assert_walks_agree(basins, raster, outlets):
+    """Both the cells, which take pairs of outlets, and the sizes, which do not."""
+    walked = walked_basins(raster, outlets)
+    assert_rows(basins.cells(), walked)
+    sizes = Counter(site for site, *_ in walked)
+    assert_rows(basins.extents().select(*SITE, "n_cells"), sizes.items())
+
+
 @pytest.mark.parametrize("tile_size", [3, 512])
 def test_a_random_raster_with_loops_gaps_and_unknown_codes(spark, tile_size):
     rng = random.Random(tile_size)
@@ -92,8 +102,25 @@ def test_a_random_raster_with_loops_gaps_and_unknown_codes(spark, tile_size):
     codes = [None, -1, 0, 9, *list(MOVES) * 4, *[4, 5, 6] * 40]
     raster = {cell: rng.choice(codes) for cell in area if rng.random() > 0.02}
     outlets = dict(enumerate([*rng.choices(area, k=150), (99, 99), area[0], area[0]]))
-    basins = delineated(spark, raster, outlets, tile_size)
-    assert_rows(basins.cells(), walked_basins(raster, outlets))
+    assert_walks_agree(delineated(spark, raster, outlets, tile_size), raster, outlets)
+
+
+def test_thousands_of_outlets_on_one_river_need_no_pairs_and_no_large_task(spark, monkeypatch):
+    def checked(tile):
+        assert len(tile) <= 16 * 16
+        return shortcut(tile)
+
+    shortcut, n = paths._shortcut_tile, 3000
+    monkeypatch.setattr(paths, "_shortcut_tile", checked)
+    raster = {(x, y): 7 if y else 1 for x in range(n) for y in range(2)}
+    basins = delineated(spark, raster, {x: (x, 0) for x in range(n)}, 16)
+    lakes = small_table(spark, [(x, x // 2000) for x in range(n)], "site_id int, lake_id int")
+    areas = basins.merged(lakes, ["lake_id"]).areas()
+    assert_rows(areas.drop("area_km2"), [(0, 4000, 3998), (1, 6000, 5998)])
+
+    monkeypatch.setattr(Rivers, "upstream", None)
+    expected = [(x - 1, 2 * x, 0.08 * x, 0, 0, 200 * x, 400) for x in range(1, n + 1)]
+    assert_rows(basins.extents(), expected)
 
 
 def test_an_outlet_in_a_gap_of_the_raster_has_no_basin(spark, monkeypatch):
@@ -108,7 +135,7 @@ def test_a_river_that_runs_in_a_circle_through_many_outlets(spark, every):
     circle = eastward | westward | {(19, 0): 3, (0, 1): 7}
     unwatched = {(x, y + 3): code for (x, y), code in circle.items()}
     raster, outlets = circle | unwatched, dict(enumerate(list(circle)[::every]))
-    assert_rows(delineated(spark, raster, outlets, 4).cells(), walked_basins(raster, outlets))
+    assert_walks_agree(delineated(spark, raster, outlets, 4), raster, outlets)
 
 
 @pytest.mark.parametrize("tile_size", [3, 1024])
@@ -125,8 +152,8 @@ def test_outlines_of_random_shapes_with_islands_and_touching_holes(spark, tile_s
         SITE,
         200,
         small_table(spark, cells, "ix int, iy int, outlet_x int, outlet_y int, steps int"),
-        small_table(spark, parts, "site_id int, outlet_x int, outlet_y int, steps_on int"),
-        len(parts),
+        small_table(spark, parts, "site_id int, outlet_x int, outlet_y int, basin int"),
+        Rivers(len(parts)),
     )
     expected = [row for site, shape in shapes.items() for row in drawn_outlines(site, shape)]
     assert_rows(trace_outlines(basins, tile_size), expected)
@@ -196,5 +223,5 @@ def test_catchment_weather_and_its_restart(spark, sample_dir, sample_cells, tmp_
 
 def test_finished_grid_extracts_are_skipped(spark, awkward_dir, tmp_path, monkeypatch):
     first = frame(gridded.basin_grid_extract(spark, awkward_dir, str(tmp_path)))
-    monkeypatch.setattr(gridded.grids, "read_cells", None)
+    monkeypatch.setattr(gridded.grids, "newest_values", None)
     assert_same_rows(gridded.basin_grid_extract(spark, awkward_dir, str(tmp_path)), first)
