@@ -1,14 +1,10 @@
 """Links in fetched catalogue pages, and walks along them."""
 
-import html
-import re
 from collections.abc import Sequence
-from html.entities import html5
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tarn.functions.markup import decode_references
 from tarn.functions.numbers import literal
 from tarn.operators.frames import derive
 
@@ -21,22 +17,12 @@ ANCHOR = (
     r"(.*?)(?=</a\s*>|<a[\s>]|\z)"
 )
 TAG = rf"</?[A-Za-z]{_REST_OF_TAG}"
-CHARACTER_REFERENCE = re.compile(r"&(#\d+;?|#[xX][0-9a-fA-F]+;?|\w++(?:;|(?!=)))")
 
 # The parts of a URL, each with its delimiter, so that an absent part is empty (RFC 3986, B).
 URL_PARTS = ("scheme", "authority", "path", "query", "fragment")
 URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*:|)(//[^/?#]*|)([^?#]*)(\?[^#]*|)(.*)"
 
 
-def _decode_reference(match: re.Match) -> str:
-    name = match.group(1)
-    return html.unescape(match.group()) if name[0] == "#" else html5.get(name, match.group())
-
-
-def _decode_references(texts: pd.Series) -> pd.Series:
-    return texts.str.replace(CHARACTER_REFERENCE, _decode_reference, regex=True)
-
-
 def _without_dot_segments(path: str) -> str:
     kept = f"""aggregate(split({path}, '/'), CAST(array() AS array<string>), (kept, segment) ->
         CASE segment
@@ -75,12 +61,15 @@ def extract_links(pages: DataFrame, text_pattern: str) -> DataFrame:
     groups = ", ".join(f"regexp_extract_all(html, {literal(ANCHOR)}, {group})" for group in (1, 2))
     anchors = markup.selectExpr("url", f"inline(arrays_zip({groups})) AS (href, content)")
     unquoted = """if(left(href, 1) IN ('"', "'"), substr(href, 2, length(href) - 2), href)"""
-    # Marked as nondeterministic only so that the filter below does not evaluate it a second time.
-    decode = F.pandas_udf(_decode_references, "string").asNondeterministic()
-    decoded = anchors.select(
+    bare = derive(
+        anchors, content=f"regexp_replace(content, {literal(TAG)}, '')", href=f"trim({unquoted})"
+    )
+    # A generator keeps the optimizer from repeating the steps before it in those after it.
+    bare = bare.selectExpr("url", "stack(1, content, href) AS (content, href)")
+    decoded = bare.selectExpr(
         "url",
-        decode(F.expr(f"regexp_replace(content, {literal(TAG)}, '')")).alias("link_text"),
-        decode(F.expr(f"trim({unquoted})")).alias("href"),
+        f"stack(1, {decode_references('content')}) AS link_text",
+        f"{decode_references('href')} AS href",
     )
     wanted = decoded.where(f"link_text RLIKE {literal(text_pattern)}")
     return resolve_urls(wanted, "url", "href", "link_url").drop("href").distinct()

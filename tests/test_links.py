@@ -2,10 +2,13 @@
 
 import re
 from collections import defaultdict
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 from pathlib import Path
 from urllib.parse import urljoin
 
+from tarn.functions.markup import decode_references
 from tarn.operators.frames import small_table
 from tarn.operators.links import extract_links, resolve_urls
 from tarn.plans.catalog import catalog_data_links, catalog_links
@@ -66,6 +69,20 @@ def test_references_resolve_as_the_standard_says(spark):
     assert_rows(resolve_urls(references, "b", "r", "url").drop("b"), RESOLVED.items())
 
 
+def test_character_references_decode_as_in_python(spark):
+    numbers = [*range(300), 0xD7FF, 0xD800, 0xFDD0, 0xFFFE, 0x1F600, 0x10FFFF, 0x110000, 10**30]
+    texts = [f"a&{name} b" for name in html5] + [f"&#{n};&#X00{n:x} &#0{n}z" for n in numbers]
+    texts += ["", "&", "&&amp;lt;", "&#;&#x;&nosuch;", "plain"]
+    expected = {text: unescape(text) for text in texts} | {"?a&copy=1": "?a&copy=1"}
+    rows = small_table(spark, [(text,) for text in expected], "text string")
+    assert dict(rows.selectExpr("text", decode_references("text")).collect()) == expected
+
+
+def test_no_anchor_reaches_python(spark, tiny_dir, capsys):
+    catalog_links(spark, tiny_dir).explain()
+    assert not re.search("Python|Pandas|InArrow", capsys.readouterr().out)
+
+
 def test_awkward_markup_gives_the_links_that_a_parser_finds(spark):
     # Deliberately sloppy markup, made up for the test.
     html = """<A title="a > b href='no'" data-href=no
