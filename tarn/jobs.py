@@ -5,6 +5,7 @@ from tarn.plans import (
     boundaries,
     catalog,
     daily,
+    deliveries,
     exploration,
     features,
     forecasts,
@@ -14,6 +15,7 @@ from tarn.plans import (
     monthly,
     networks,
     outlines,
+    predictors,
     rivers,
     seasonal,
     stations,
@@ -29,6 +31,7 @@ JOBS = {
         ingest.ingest_observation_csv,
         ingest.ingest_ecology_workbooks,
         ingest.upsert_lake_observations,
+        deliveries.deliveries_to_seasonal_matrix,
         lakes.colour_splice,
         lakes.paired_colour,
         lakes.colour_agreement,
@@ -36,6 +39,7 @@ JOBS = {
         lakes.valid_extent,
         rivers.river_tp_flux,
         rivers.winter_tp_flux,
+        rivers.monthly_flux_features,
         stations.station_outlets,
         stations.delineate_basins,
         stations.basin_outlines,
@@ -82,12 +86,15 @@ JOBS = {
         features.recursive_elimination,
         features.compare_feature_sets,
         features.seasonal_short_lists,
+        predictors.monthly_lake_drivers,
+        predictors.monthly_predictor_selection,
         yearly.discretize_fixed_bounds,
         yearly.discretize_terciles,
         yearly.pooled_colour_bounds,
         yearly.approx_survey_terciles,
         yearly.pooled_forest,
         boundaries.regression_trees,
+        boundaries.apply_regression_trees,
         boundaries.tree_breakpoints,
         boundaries.site_breakpoints,
         boundaries.temperature_split_tree,
@@ -104,6 +111,7 @@ JOBS = {
         structure.score_networks,
         structure.cross_validate_network,
         structure.learn_structure_hill_climb,
+        structure.learned_network_inference,
         structure.markov_blankets,
         structure.learn_structure_constraints,
         structure.cross_validate_learned_network,
@@ -114,6 +122,7 @@ JOBS = {
         forecasts.forecast_with_temperature,
         forecasts.forecast_logistic,
         forecasts.trend_changepoints,
+        forecasts.compare_trend_turns,
         forecasts.fit_log_linear,
         forecasts.residual_autocorrelation,
         forecasts.residual_density,

@@ -13,10 +13,19 @@ from tarn.operators.frames import spread
 from tarn.operators.groups import apply_per_group
 
 MIN_POINTS = 12
+# The pairs of points that are weighed at a time.
+BLOCK_PAIRS = 1 << 20
 
 
-def _local_lines(offsets: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Row i's weighted line at offset 0, or y[i] where its weighted points share one x."""
+def _local_lines(
+    x: np.ndarray, y: np.ndarray, trust: np.ndarray, nearest: int, block: slice
+) -> np.ndarray:
+    """Each point of `block` on its weighted line, or its own y where the weighted share one x."""
+    offsets = x - x[block, None]
+    distances = np.abs(offsets)
+    radius = np.partition(distances, nearest, axis=1)[:, [nearest]]
+    relative = np.divide(distances, radius, out=np.ones_like(distances), where=distances < radius)
+    weights = (1 - relative**3) ** 3 * trust
     used = weights > 0
     fits = offsets.max(1, where=used, initial=-np.inf) > offsets.min(1, where=used, initial=np.inf)
     shares = weights[fits] / weights[fits].sum(axis=1, keepdims=True)
@@ -24,7 +33,7 @@ def _local_lines(offsets: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.
     centred = offsets[fits] - centre[:, None]
     leverage = shares * centred
     slope = np.vecdot(leverage, y - level[:, None]) / np.vecdot(leverage, centred)
-    values = y.copy()
+    values = y[block].copy()
     values[fits] = level - slope * centre
     return values
 
@@ -34,21 +43,19 @@ def _smooth(span: Fraction, reweightings: int, key: dict, points: pa.Table) -> d
         return {}
     points = points.sort_by("ds")
     x, y = points["x"].to_numpy(), points["y"].to_numpy()
-    offsets = x - x[:, None]
-    distances = np.abs(offsets)
-    nearest = max(1, int(span * len(x))) - 1
-    radius = np.partition(distances, nearest, axis=1)[:, [nearest]]
-    relative = np.divide(distances, radius, out=np.ones_like(distances), where=distances < radius)
-    closeness = (1 - relative**3) ** 3
+    nearest, step = max(1, int(span * len(x))) - 1, max(1, BLOCK_PAIRS // len(x))
+
+    def all_lines(trust: np.ndarray) -> np.ndarray:
+        blocks = (slice(first, first + step) for first in range(0, len(x), step))
+        return np.concatenate([_local_lines(x, y, trust, nearest, block) for block in blocks])
 
-    smoothed = _local_lines(offsets, y, closeness)
+    smoothed = all_lines(np.ones(len(x)))
     for _ in range(reweightings):
         errors = np.abs(y - smoothed)
         typical = np.median(errors)
         if typical < NOISE:
             break
-        trust = (1 - np.minimum(errors / (6 * typical), 1) ** 2) ** 2
-        smoothed = _local_lines(offsets, y, closeness * trust)
+        smoothed = all_lines((1 - np.minimum(errors / (6 * typical), 1) ** 2) ** 2)
     return {"ds": points["ds"], "x": x, "y": y, "smoothed": smoothed}
 
 
@@ -58,7 +65,7 @@ def lowess(
     """Add `smoothed` to the complete (`ds`, `x`, `y`) points of each key that has enough of them.
 
     Each point gets the value of a line through the `span` of points nearest in x. A key's points
-    are weighed against each other in one task, so they should be months or seasons, not readings.
+    are weighed against each other in one task, block by block; the time grows with their square.
     """
     complete = spread(points.select(*keys, "ds", "x", "y").dropna(subset=["x", "y"]), keys)
     columns = "ds date, x double, y double, smoothed double"

@@ -27,7 +27,7 @@ FIT_FIELDS = """first_day int, span_days double, scale double, cap double, multi
     level double, slope double, change_days array<int>, turns array<struct<day: int, by: double>>,
     yearly array<double>, weekly array<double>, regressor_centres array<double>,
     regressor_weights array<double>, below double, above double, forecast_error double,
-    drift double"""
+    drift double, converged boolean"""
 NORMAL_90_PERCENT = 1.2815516
 
 
@@ -74,6 +74,15 @@ def fit_models(rows: DataFrame, keys: Sequence[str], models: Models) -> DataFram
     return spread(histories, group).withColumn("fit", _fit(models, "history")).drop("history")
 
 
+def fit_problems(fits: DataFrame) -> DataFrame:
+    """The rows of `fit_models` that have no finished fit, each with its `problem`.
+
+    A fit that ran out of steps is still the best one found, and is used like the others.
+    """
+    problem = "CASE WHEN fit IS NULL THEN 'too short' WHEN NOT fit.converged THEN 'not converged' END"
+    return derive(fits, problem=problem).where("problem IS NOT NULL").drop("fit")
+
+
 def _cycle(weights: str, period: float, order: int) -> str:
     """A Fourier series of up to `order` harmonics; those that `weights` lacks count as zero."""
     angles = (f"_day * {literal(2 * math.pi * k / period)}" for k in range(1, order + 1))
@@ -161,4 +170,5 @@ def backtest(
         "yhat",
         "yhat_lower",
         "yhat_upper",
+        "fit.converged",
     )

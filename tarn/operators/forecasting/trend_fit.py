@@ -55,8 +55,11 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
 
 def solve_lasso(
     gram: np.ndarray, pull: np.ndarray, penalty: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """Minimise `b'(gram)b / 2 - pull'b + penalty'|b|` exactly, by adding and dropping terms."""
+) -> tuple[np.ndarray, bool]:
+    """Minimise `b'(gram)b / 2 - pull'b + penalty'|b|` by adding and dropping terms.
+
+    Also tells whether the exact minimum was reached within `MAX_STEPS`.
+    """
     terms, free = start, penalty == 0
     signs = np.sign(terms) * ~free
     for _ in range(MAX_STEPS):
@@ -76,15 +79,18 @@ def solve_lasso(
         excess[active] = 0
         added = excess.argmax()
         if excess[added] <= 1e-10:
-            break
+            return terms, True
         signs[added] = np.sign(slack[added])
-    return terms
+    return terms, False
 
 
 def _most_probable(
     model: TrendModel, hinges: np.ndarray, effects: np.ndarray, y: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms and their residuals, by damped Gauss-Newton steps that alternate with the noise."""
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The terms, their residuals, and whether they converged within `MAX_STEPS`.
+
+    Damped Gauss-Newton steps for the terms alternate with exact ones for the noise.
+    """
     n, n_trend, n_regressors, cap = len(y), hinges.shape[1], len(model.regressors), y.max()
     sizes = [2, n_trend - 2, effects.shape[1] - n_regressors, n_regressors]
     ridge = np.repeat([TREND_PRIOR**-2, 1e-6, model.cycle_prior**-2, REGRESSOR_PRIOR**-2], sizes)
@@ -118,7 +124,7 @@ def _most_probable(
     for _ in range(MAX_STEPS):
         gram = slopes.T @ slopes
         pull = slopes.T @ residuals + gram @ terms
-        aim = solve_lasso(gram + np.diag(variance * ridge), pull, variance * laplace, terms)
+        aim, exact = solve_lasso(gram + np.diag(variance * ridge), pull, variance * laplace, terms)
         for length in (1, 0.5, 0.2, 0.05, 0.01, 0):
             trial = terms + length * (aim - terms)
             residuals, slopes = evaluate(trial)
@@ -127,8 +133,8 @@ def _most_probable(
                 break
         terms, gain, cost = trial, cost - new_cost, new_cost
         if gain < CONVERGED:
-            break
-    return terms, residuals
+            return terms, residuals, exact
+    return terms, residuals, False
 
 
 def _forecast_error(residuals: np.ndarray, n_terms: int) -> float:
@@ -161,11 +167,12 @@ def fit_series(
         (regressors - centres) / spreads,
     ]
 
-    terms, residuals = _most_probable(model, hinges, np.hstack(effects), y / scale)
+    terms, residuals, converged = _most_probable(model, hinges, np.hstack(effects), y / scale)
     bounds = np.cumsum([2, len(changes), 2 * model.yearly_order, 2 * model.weekly_order])
     (level, slope), slope_changes, yearly, weekly, weights = np.split(terms, bounds)
     below, above = np.interp(INTERVAL, (np.arange(len(y)) + 0.5) / len(y), np.sort(residuals))
     return {
+        "converged": converged,
         "first_day": days[0],
         "span_days": span,
         "scale": scale,

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tarn.functions.numbers import denoised
-from tarn.operators.frames import derive, spread
+from tarn.functions.numbers import denoised, literal, rounded
+from tarn.operators.frames import aggregate, derive, spread
 from tarn.operators.groups import apply_per_group
 
 # Falls in squared error closer than this are equal, and a split must gain more than this.
@@ -135,3 +135,30 @@ def fit_trees(
     rows = spread(df.select(*keys, *sorted(columns)), keys)
     nodes = apply_per_group(rows, keys, partial(_fit_group, models, limits), _NODE_COLUMNS)
     return derive(nodes, **{name: denoised(name) for name in ("threshold", "mean_value", "mse")})
+
+
+def predict_from_nodes(
+    df: DataFrame,
+    keys: Sequence[str],
+    models: Sequence[tuple[str, Sequence[str]]],
+    nodes: DataFrame,
+) -> DataFrame:
+    """Each row once per `target` that it has a tree and all features for, with what that predicts.
+
+    `nodes` has the keys, `target`, `node_no` as in `NODE_NUMBER`, `feature`, `threshold` and
+    `mean_value`. Adds the leaf's `node_no`, its `prediction`, and the row's own `observed` value.
+    """
+    cases = ", ".join(
+        f"{literal(target)}, {target}, map({', '.join(f'{literal(f)}, {f}' for f in features)})"
+        for target, features in models
+    )
+    rows = df.selectExpr("*", f"stack({len(models)}, {cases}) AS (target, observed, _values)")
+    complete = rows.where("forall(map_values(_values), value -> value IS NOT NULL)")
+    entry = "struct(node_no, struct(feature, threshold, mean_value))"
+    trees = aggregate(nodes, [*keys, "target"], _tree=f"map_from_entries(collect_list({entry}))")
+    right = f"{rounded('_values[_tree[node].feature]')} > {rounded('_tree[node].threshold')}"
+    # A leaf has no threshold, so the walk stays there for the levels that are left.
+    levels = "sequence(1, length(bin(array_max(map_keys(_tree)))))"
+    leaf = f"aggregate({levels}, 1, (node, level) -> coalesce(2 * node + int({right}), node))"
+    placed = derive(complete.join(trees, [*keys, "target"]), node_no=leaf)
+    return derive(placed, prediction="_tree[node_no].mean_value").drop("_values", "_tree")

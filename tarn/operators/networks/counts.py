@@ -71,6 +71,11 @@ class Sample:
             self._wanted.add(key)
         return self.sums.get(key) or TableSums()
 
+    @property
+    def is_waiting(self) -> bool:
+        """Whether something that was asked for has not been counted yet."""
+        return bool(self._wanted)
+
     @property
     def n_rows(self) -> float:
         return self._table().n_rows

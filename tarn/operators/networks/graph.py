@@ -39,3 +39,17 @@ class Network:
 
     def without(self, *arcs: Arc) -> "Network":
         return Network.from_arcs(self.nodes, set(self.arcs) - set(arcs))
+
+    def with_arc(self, parent: str, child: str) -> tuple["Network", str]:
+        """This network with an arc set, and whether that was "kept", "reversed" or "added".
+
+        An arc that would close a cycle is "refused", and the network stays as it is.
+        """
+        arc, arcs = (parent, child), set(self.arcs)
+        if not {parent, child} <= set(self.parents):
+            raise ValueError(f"arc {parent}>{child} names an unknown node")
+        try:
+            edited = Network.from_arcs(self.nodes, arcs - {arc[::-1]} | {arc})
+        except ValueError:
+            return self, "refused"
+        return edited, "kept" if arc in arcs else "reversed" if arc[::-1] in arcs else "added"

@@ -98,18 +98,33 @@ def markov_blanket(sample: Sample, node: str, alpha: float) -> dict[str, int]:
     return blanket
 
 
+def _first_separator(
+    sample: Sample, a: str, b: str, pool: Sequence[str], alpha: float
+) -> tuple | None:
+    """The first of the smallest subsets of `pool` given which `a` and `b` are independent.
+
+    All subsets of one size are asked for together, and a larger size only once they have failed.
+    """
+    for size in range(len(pool) + 1):
+        subsets = combinations(pool, size)
+        if separating := [given for given in subsets if not _dependent(sample, a, b, given, alpha)]:
+            return separating[0]
+    return None
+
+
 def _skeleton(sample: Sample, alpha: float) -> tuple[dict[str, set], dict[Arc, tuple]]:
     """Each node's neighbours, and what separates the other pairs that share a blanket."""
     found = {node: markov_blanket(sample, node, alpha) for node in sample.nodes}
+    if sample.is_waiting:
+        return {node: set() for node in sample.nodes}, {}
     blankets = {node: {m for m in members if node in found[m]} for node, members in found.items()}
     neighbours = {node: set(members) for node, members in blankets.items()}
     separators = {}
     for a, b in combinations(sample.nodes, 2):
         if b in blankets[a]:
             pool = sorted(min(blankets[a] - {b}, blankets[b] - {a}, key=len))
-            subsets = (s for size in range(len(pool) + 1) for s in combinations(pool, size))
-            if separating := [s for s in subsets if not _dependent(sample, a, b, s, alpha)]:
-                separators[a, b] = separating[0]
+            if (separator := _first_separator(sample, a, b, pool, alpha)) is not None:
+                separators[a, b] = separator
                 neighbours[a].remove(b)
                 neighbours[b].remove(a)
     return neighbours, separators

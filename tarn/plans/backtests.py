@@ -54,16 +54,24 @@ def mape_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.bootstrap_median_interval(months, "errors")
 
 
+def _unconverged(predictions: DataFrame, *keys: str) -> DataFrame:
+    return predictions.where("NOT converged").select(*SITE, *keys, "cutoff").distinct()
+
+
 def backtest_additive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spans: Spans = SPANS
 ) -> DataFrame:
-    """Backtest the baseline; save its predictions, and its errors and coverage by lead time."""
+    """Backtest the baseline; save its predictions, and its errors and coverage by lead time.
+
+    The cutoffs at which a fit did not converge are reported.
+    """
     out = OutputFolder(spark, out_dir)
     series = forecast_monthly_series(spark, data_dir)
     predictions = trend.backtest(series, SITE, "additive", MONTHLY_MODELS["additive"], spans)
     saved = out.save("additive_predictions", predictions)
     out.write("additive_errors_by_horizon", evaluation.metrics_by_horizon(saved, SITE))
-    return saved
+    out.write("additive_unconverged", _unconverged(saved))
+    return saved.drop("converged")
 
 
 def _common_cutoffs(series: DataFrame, spans: Spans) -> DataFrame:
@@ -83,7 +91,8 @@ def _common_cutoffs(series: DataFrame, spans: Spans) -> DataFrame:
 def _backtest(series: DataFrame, spans: Spans, name: str) -> DataFrame:
     if name == LOG_LINEAR:
         predictions = log_linear_backtest(series, SITE, "air_temp", spans)
-        predictions = derive(predictions, yhat_lower="double(NULL)", yhat_upper="double(NULL)")
+        no_interval = dict.fromkeys(("yhat_lower", "yhat_upper"), "double(NULL)")
+        predictions = derive(predictions, **no_interval, converged="true")
     else:
         predictions = trend.backtest(series, SITE, name, MONTHLY_MODELS[name], spans)
     return derive(predictions, model=f"'{name}'")
@@ -101,7 +110,7 @@ def compare_forecast_models(
     """Rank the models per site and calendar month by their median percentage error in backtests.
 
     All are scored on the same predictions. Each model's backtest is saved as a stage that a restart
-    keeps, and the sites whose series are too short for any cutoff are reported.
+    keeps. Series too short for any cutoff, and fits that did not converge, are reported.
     """
     if unknown := set(models) - set(ALL_MODELS):
         raise ValueError(f"unknown models {sorted(unknown)}; choose from {ALL_MODELS}")
@@ -113,8 +122,10 @@ def compare_forecast_models(
     out.write("backtest_too_short", series.select(*SITE).distinct().join(scored, SITE, "left_anti"))
 
     backtests = (out.stage(f"backtest_{m}", partial(_backtest, series, spans, m)) for m in models)
+    predictions = union_all(backtests)
+    out.write("backtest_unconverged", _unconverged(predictions, "model"))
     errors = evaluation.errors_by_month(
-        union_all(backtests).join(scored, [*SITE, "cutoff", "ds"]),
+        predictions.join(scored, [*SITE, "cutoff", "ds"]),
         [*SITE, "model"],
         n_predictions="count(*)",
         median_pct="median(error_pct)",

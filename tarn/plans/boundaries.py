@@ -5,27 +5,47 @@ from pyspark.sql import DataFrame, SparkSession
 from tarn.functions.calendars import LAKE_SEASONS
 from tarn.functions.numbers import rounded
 from tarn.operators.frames import derive
-from tarn.operators.learning.trees import NODE_NUMBER, TreeLimits, fit_trees
+from tarn.operators.learning.trees import NODE_NUMBER, TreeLimits, fit_trees, predict_from_nodes
 from tarn.operators.resample import period_totals
 from tarn.plans.daily import WITHOUT_RIVER, daily_measurements
 from tarn.plans.lakes import SITE
 from tarn.plans.networks import EXPERT_NETWORK
 from tarn.plans.seasonal import seasonal_features, settled, years_from_seasons
-from tarn.plans.yearly import LAKE, lake_years
+from tarn.plans.yearly import LAKE, LAKE_YEAR, lake_years
 from tarn.sources.store import OutputFolder
+from tarn.sources.tables import tables_signature
 
 SMALL_TREE = TreeLimits(max_depth=4, max_leaves=8, min_rows_to_split=6, min_rows_per_leaf=3)
 NODE_SUMMARY = ("threshold", "n_rows", "mean_value", "mse")
 SPLIT_SUMMARY = ("threshold", "n_rows", "n_left", "gain")
+NODE_MODELS = [(node, parents) for node, parents in EXPERT_NETWORK.parents.items() if parents]
 
 
 def regression_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A small tree per surveyed lake and network node, on all of that node's parents."""
-    models = [(node, parents) for node, parents in EXPERT_NETWORK.parents.items() if parents]
-    nodes = fit_trees(lake_years(spark, data_dir), LAKE, models, SMALL_TREE).selectExpr(
-        *LAKE, "target", f"{NODE_NUMBER} AS node_no", "feature", *NODE_SUMMARY
-    )
-    return OutputFolder(spark, out_dir).save("regression_trees", nodes)
+    """A small tree per surveyed lake and network node, on all of that node's parents.
+
+    The node table is saved, and reused for as long as the survey stays the same.
+    """
+
+    def grow() -> DataFrame:
+        return fit_trees(lake_years(spark, data_dir), LAKE, NODE_MODELS, SMALL_TREE).selectExpr(
+            *LAKE, "target", f"{NODE_NUMBER} AS node_no", "feature", *NODE_SUMMARY
+        )
+
+    out = OutputFolder(spark, out_dir, tables_signature(spark, data_dir, "survey_years"))
+    return out.stage("regression_trees", grow)
+
+
+def apply_regression_trees(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each lake-year's summer values as the saved `regression_trees` predict them.
+
+    This also fills the years in which a value was not measured but all its predictors were.
+    """
+    nodes = regression_trees(spark, data_dir, out_dir)
+    predicted = predict_from_nodes(lake_years(spark, data_dir), LAKE, NODE_MODELS, nodes)
+    return predicted.select(*LAKE_YEAR, "target", "node_no", "prediction", "observed")
 
 
 def _breakpoints(years: DataFrame, keys: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from tarn.operators.clean import slice_time
 from tarn.operators.forecasting import regression, trend
 from tarn.operators.forecasting.smoothing import lowess
 from tarn.operators.forecasting.trend_fit import TrendModel
-from tarn.operators.frames import spread, to_long
+from tarn.operators.frames import spread, to_long, union_all
 from tarn.operators.resample import resample
 from tarn.plans.daily import daily_measurements
 from tarn.plans.lakes import SITE
@@ -53,12 +53,21 @@ def _model_folder(
     return OutputFolder(spark, out_dir, f"{inputs};{models}")
 
 
+def _saved_fits(out: OutputFolder, name: str, rows: DataFrame, models: trend.Models) -> DataFrame:
+    """Save the fits, and a report of the series that are too short or did not converge."""
+    fits = out.stage(f"{name}_fits", lambda: trend.fit_models(rows, SITE, models))
+    out.write(f"{name}_problems", trend.fit_problems(fits))
+    return fits.where("fit IS NOT NULL")
+
+
 def _forecast(out: OutputFolder, name: str, series: DataFrame, models: trend.Models) -> DataFrame:
-    """Save the fits and the series too short for one, then predict from the saved fits."""
     rows = trend.per_model(series, models)
-    fits = out.stage(f"{name}_fits", lambda: trend.fit_models(rows, SITE, models))
-    out.write(f"{name}_too_short", fits.where("fit IS NULL").drop("fit"))
-    return trend.predict(rows.join(fits.where("fit IS NOT NULL"), [*SITE, "model"]), models)
+    return trend.predict(rows.join(_saved_fits(out, name, rows, models), [*SITE, "model"]), models)
+
+
+def _daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    days = daily_measurements(spark, data_dir, ["chla_lake"])
+    return days.withColumnsRenamed({"obs_date": "ds", "chla_lake": "y"})
 
 
 def _monthly_forecast(
@@ -76,9 +85,7 @@ def forecast_daily_chla(
 
     Run again on the same records, say with another `days_ahead`, it uses the saved fits.
     """
-    days = daily_measurements(spark, data_dir, ["chla_lake"])
-    history = checkpoint(days.withColumnsRenamed({"obs_date": "ds", "chla_lake": "y"}))
-    series = trend.extend_days(history, SITE, days_ahead)
+    series = trend.extend_days(checkpoint(_daily_series(spark, data_dir)), SITE, days_ahead)
     out = _model_folder(spark, data_dir, out_dir, DAILY_MODELS)
     forecast = _forecast(out, "daily", series, DAILY_MODELS)
     return forecast.select(*SITE, "ds", "is_future", "y", "trend", "yearly", "weekly", *INTERVAL)
@@ -132,6 +139,30 @@ def trend_changepoints(spark: SparkSession, data_dir: str, threshold: float = 0.
     return trend.slope_changes(trend.fit_models(rows, SITE, models), SITE, threshold)
 
 
+def compare_trend_turns(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    models: Sequence[str] = (*DAILY_MODELS, *MONTHLY_MODELS),
+    threshold: float = 0.01,
+) -> DataFrame:
+    """Where each of the chlorophyll models finds a site's trend turning, side by side.
+
+    A turn that several models share is unlikely to be an artefact of one. Slopes are in greatest
+    values per record length; the logistic model's are those inside its curve. Saves the fits, and a
+    report of the series that are too short or did not converge.
+    """
+    chosen = {name: (DAILY_MODELS | MONTHLY_MODELS)[name] for name in models}
+    grains = ((_daily_series, DAILY_MODELS), (forecast_monthly_series, MONTHLY_MODELS))
+    rows = union_all(
+        trend.per_model(series(spark, data_dir), own).select(*SITE, "model", "ds", "y", "regressors")
+        for series, known in grains
+        if (own := {name: model for name, model in chosen.items() if name in known})
+    )
+    fits = _saved_fits(_model_folder(spark, data_dir, out_dir, chosen), "turn", rows, chosen)
+    return trend.slope_changes(fits, [*SITE, "model"], threshold)
+
+
 def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     series = forecast_monthly_series(spark, data_dir)
     return regression.log_linear_residuals(series, SITE, "air_temp")

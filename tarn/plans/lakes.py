@@ -29,13 +29,18 @@ COLOUR_COMPARED_FROM = date(1998, 1, 1)
 SOLIDS_LIMIT = 25.0
 
 
-def lake_days(samples: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Daily means of `columns` over all providers, with the spliced `colour` and its source."""
-    daily = daily_means(samples, SITE, {**COLOUR_BY_PROVIDER, **{c: c for c in columns}})
+def spliced_colour(daily: DataFrame) -> DataFrame:
+    """Add `colour` and its source to days that have each provider's colour under its name."""
     spliced = splice_series(daily, SITE, "colour", "agency", [WATERWORKS_YEARS])
     return mask_period(spliced, ["colour"], COLOUR_UNRELIABLE_UNTIL)
 
 
+def lake_days(samples: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Daily means of `columns` over all providers, with the spliced `colour` and its source."""
+    series = {**COLOUR_BY_PROVIDER, **{column: column for column in columns}}
+    return spliced_colour(daily_means(samples, SITE, series))
+
+
 def colour_splice(spark: SparkSession, data_dir: str) -> DataFrame:
     """One colour series per site: the waterworks' for 1999-2012 if any, else the agency's."""
     days = lake_days(read_table(spark, data_dir, "lake_samples")).where("colour IS NOT NULL")

@@ -60,10 +60,12 @@ def with_status(periods: DataFrame, suffix: str = "") -> DataFrame:
     return derive(periods, **statuses)
 
 
-def _own_months(days: DataFrame) -> DataFrame:
-    """A site's months from its own days, with last summer's means of the classed measurements."""
+def _own_months(days: DataFrame, last_summer: bool) -> DataFrame:
+    """A site's months from its own days, if asked with the `last_summer` of the classed values."""
     days = threshold_flags(quantile_flags(days, SITE, WIND_FLAGS), DAY_FLAGS)
     days = derive(days, rel_res_time=residence_time("q"))
+    if not last_summer:
+        return resample(days, SITE, MONTHS, SUMS, present(days, MEANS))
     counts = {column: f"_days_{column}" for column in present(days, CLASSED.values())}
     counters = {name: f"count({column})" for column, name in counts.items()}
     months = resample(days, SITE, MONTHS, SUMS, present(days, MEANS), counters)
@@ -71,15 +73,16 @@ def _own_months(days: DataFrame) -> DataFrame:
 
 
 def _months_with_upstream(
-    spark: SparkSession, data_dir: str, variables: Sequence[str]
+    spark: SparkSession, data_dir: str, variables: Sequence[str], last_summer: bool
 ) -> DataFrame:
     # Both sides of the join need the months, which are a thirtieth of the days behind them.
-    months = checkpoint(_own_months(daily_measurements(spark, data_dir, variables)))
+    months = checkpoint(_own_months(daily_measurements(spark, data_dir, variables), last_summer))
+    taken = UPSTREAM | (UPSTREAM_SUMMERS if last_summer else {})
     feeders = read_table(spark, data_dir, "stations").select("site_id", "upstream_site_id")
     offered = months.selectExpr(
         "site_id AS upstream_site_id",
         "period_end",
-        *(f"{column} AS {name}" for name, column in (UPSTREAM | UPSTREAM_SUMMERS).items()),
+        *(f"{column} AS {name}" for name, column in taken.items()),
     )
     inflow = feeders.join(offered, "upstream_site_id").drop("upstream_site_id")
     return with_status(months.join(inflow, SITE_PERIOD, "left"))
@@ -91,15 +94,14 @@ def _current_columns(months: DataFrame) -> list[str]:
 
 def monthly_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sums and means per site, with the upstream lake's values and the status classes."""
-    months = _months_with_upstream(spark, data_dir, MEASUREMENTS)
-    return months.selectExpr(*SITE_PERIOD, *_current_columns(months))
+    return _months_with_upstream(spark, data_dir, MEASUREMENTS, last_summer=False)
 
 
 def monthly_features(
     spark: SparkSession, data_dir: str, variables: Sequence[str] = MEASUREMENTS
 ) -> DataFrame:
     """The rows of `monthly_matrix`, unsaved, and partitioned by site."""
-    months = spread(_months_with_upstream(spark, data_dir, variables), SITE)
+    months = spread(_months_with_upstream(spark, data_dir, variables, last_summer=True), SITE)
     matrix = lag_features(months, SITE, _current_columns(months), "_lag1m")
     matrix = trailing_features(
         matrix, SITE, dict.fromkeys(SUMS, range(2, 7)), dict.fromkeys(TRAILING_MEANS, (2, 3))

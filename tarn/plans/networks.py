@@ -176,8 +176,13 @@ def predict_bloom_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conditional_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How knowing one node's class changes the chances of every other, along or against arcs."""
-    model, nodes = _expert_model(spark, data_dir), EXPERT_NETWORK.nodes
-    states = [(node, state) for node in nodes for state in CLASS_LEVELS[node]]
+    return single_evidence_answers(spark, _expert_model(spark, data_dir))
+
+
+def single_evidence_answers(spark: SparkSession, model: FittedNetwork) -> DataFrame:
+    """For each level of each node as evidence, `prob` and `prior_prob` of every other's levels."""
+    nodes = list(model.levels)
+    states = [(node, state) for node in nodes for state in model.levels[node]]
     given = {node: f"if(evidence_node = '{node}', evidence_state, NULL)" for node in nodes}
     questions = small_table(spark, states, "evidence_node string, evidence_state string")
     answers = questions.withColumns(

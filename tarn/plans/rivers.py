@@ -8,11 +8,13 @@ from tarn.functions.windows import over
 from tarn.operators.align import align_to_spine, daily_means
 from tarn.operators.clean import mask_unobserved, slice_time
 from tarn.operators.frames import aggregate, derive
-from tarn.operators.history import fill_limited, interpolate_linear
+from tarn.operators.history import fill_limited, interpolate_linear, lag_features, trailing_features
 from tarn.operators.resample import resample
 from tarn.plans.daily import RECORD_START
 from tarn.plans.lakes import SITE, SITE_DAY
-from tarn.plans.monthly import WINTER_MONTHS
+from tarn.plans.monthly import SITE_PERIOD, WINTER_MONTHS, monthly_features
+from tarn.session import checkpoint
+from tarn.sources.store import CSV, OutputFolder
 from tarn.sources.tables import read_table
 
 MAX_SAMPLE_AGE_DAYS = 31
@@ -31,15 +33,24 @@ def river_tp_flux(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(aligned, tp_flux=nutrient_flux("q", "tp_interp"))
 
 
+def _monthly_flux(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's `tp_flux`, NULL unless it has both discharge and a sample."""
+    months = resample(river_tp_flux(spark, data_dir), SITE, MONTHS, ["tp_flux"], ["q", "tp"])
+    return mask_unobserved(months, "tp_flux", ["q", "tp"]).drop("q", "tp")
+
+
 def winter_tp_flux(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load from October to March, under the year in which the winter ends.
 
     A month counts as observed if it has both discharge and a sample. A gap of one month is
     patched from its neighbour, and a winter with fewer than four months has no total.
     """
-    months = resample(river_tp_flux(spark, data_dir), SITE, MONTHS, ["tp_flux"], ["q", "tp"])
+    return _winter_flux(_monthly_flux(spark, data_dir))
+
+
+def _winter_flux(months: DataFrame) -> DataFrame:
     months = derive(
-        mask_unobserved(months, "tp_flux", ["q", "tp"]),
+        months,
         observed="tp_flux IS NOT NULL",
         winter_year=winter_year("period_end", WINTER_MONTHS[0]),
         record_start=f"trunc(min(period_end) {over(SITE)}, 'month')",
@@ -54,3 +65,21 @@ def winter_tp_flux(spark: SparkSession, data_dir: str) -> DataFrame:
         n_months="count(tp_flux)",
         flux_kg=f"if(count(tp_flux) >= {MIN_WINTER_MONTHS}, sum(tp_flux), NULL)",
     )
+
+
+def monthly_flux_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The river's monthly phosphorus load as a predictor, with its lag, trailing and winter sums.
+
+    Saves the monthly matrix with these columns added, as CSV, and returns them. Only the winter
+    sum patches gaps, as `winter_tp_flux` does.
+    """
+    flux, matrix = checkpoint(_monthly_flux(spark, data_dir)), monthly_features(spark, data_dir)
+    loads = lag_features(matrix.join(flux, SITE_PERIOD, "left"), SITE, ["tp_flux"], "_lag1m")
+    loads = trailing_features(loads, SITE, {"tp_flux": range(2, 7)}, {})
+    winters = _winter_flux(flux).selectExpr(*SITE, "winter_year", "flux_kg AS tp_flux_wintersum")
+    dated = derive(loads, winter_year="year(period_end)")
+    extended = dated.join(winters, [*SITE, "winter_year"], "left").drop("winter_year")
+    saved = OutputFolder(spark, out_dir).save("monthly_matrix_with_flux", extended, CSV)
+    return saved.select(*SITE_PERIOD, *saved.columns[len(matrix.columns) :])

@@ -13,6 +13,7 @@ from tarn.operators.resample import resample, seasons_to_wide
 from tarn.plans.daily import DAY_FLAGS, MEASUREMENTS, WIND_FLAGS, WITHOUT_RIVER, flagged_days
 from tarn.plans.lakes import SITE
 from tarn.plans.monthly import SITE_PERIOD, present
+from tarn.session import checkpoint
 from tarn.sources.store import CSV, OutputFolder
 
 EARLY_SUMMER, LATE_SUMMER = "summ", "aut"
@@ -74,7 +75,8 @@ def seasonal_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = No
     lake levels (`_prevsummer`).
     """
     out = OutputFolder(spark, out_dir)
-    days = out.save("daily_matrix", flagged_days(spark, data_dir), CSV)
+    days = checkpoint(flagged_days(spark, data_dir))
+    out.write("daily_matrix", days, CSV)
     return out.save("seasonal_matrix", seasons_from_days(days), CSV)
 
 

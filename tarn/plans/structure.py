@@ -7,12 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.operators.frames import small_table
+from tarn.functions.numbers import literal
+from tarn.operators.frames import derive, small_table
 from tarn.operators.networks import search
 from tarn.operators.networks.counts import Patterns, Sample, evaluate, evaluate_folds
 from tarn.operators.networks.graph import Arc, Network
+from tarn.operators.networks.inference import FittedNetwork
+from tarn.operators.networks.tables import fit_tables
 from tarn.operators.networks.validation import held_out_loss
-from tarn.plans.networks import EXPERT_ARCS, FIT_RULES, yearly_network
+from tarn.plans.networks import EXPERT_ARCS, FIT_RULES, single_evidence_answers, yearly_network
 from tarn.plans.yearly import CLASS_LEVELS, lake_classes
 from tarn.sources.store import OutputFolder
 
@@ -68,6 +71,37 @@ def learn_structure_hill_climb(
     return OutputFolder(spark, out_dir).save("learned_arcs", arcs.coalesce(1))
 
 
+def learned_network_inference(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    parent: str = "temp_ls",
+    child: str = "cyano_ls",
+) -> DataFrame:
+    """Learn a network, set one arc by expert knowledge, fit the result and ask it every question.
+
+    The rows are those of `conditional_probabilities`, with what became of the arc (`arc_edit`) and
+    the AIC before and after. Saves the learned arcs, the edited arcs and the probability tables.
+    Without a complete row nothing is learned, and there are no answers.
+    """
+
+    def learn(sample: Sample) -> list:
+        learned = search.hill_climb(sample, "bic")
+        edited, edit = learned.with_arc(parent, child)
+        return [learned, edited, edit, sample.score(learned, "aic"), sample.score(edited, "aic")]
+
+    found = evaluate(_patterns(spark, data_dir), learn)
+    learned, edited, *summary = found or [yearly_network([]), yearly_network([]), "", 0.0, 0.0]
+    out = OutputFolder(spark, out_dir)
+    for name, network in (("arcs_as_learned", learned), ("arcs_as_edited", edited)):
+        out.write(name, small_table(spark, network.arcs, "parent string, child string").coalesce(1))
+    classes = lake_classes(spark, data_dir)
+    tables = fit_tables(classes, edited, CLASS_LEVELS, prior_rows=FIT_RULES["bayes"])
+    model = FittedNetwork(out.save("edited_tables", tables), edited, CLASS_LEVELS)
+    described = dict(zip(("arc_edit", "aic_learned", "aic_edited"), map(literal, summary)))
+    return derive(single_evidence_answers(spark, model), **described).where(str(bool(found)))
+
+
 def markov_blankets(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """For each node, the variables given which tests at level `alpha` find no other informative."""
 

@@ -126,15 +126,19 @@ def impute_status_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encoded_series(matrix: DataFrame, target: str) -> DataFrame:
+    """A target's monthly matrix as feature series, with month and season as indicators."""
+    encoded = one_hot(matrix, SITE, "month_no", range(1, 13), prefix="month")
+    return to_series(one_hot(encoded, SITE, "season", SEASON_NAMES, prefix="season"), SITE, target)
+
+
 def monthly_series(matrix: DataFrame, target: str, n_sparsest: int = 1) -> DataFrame:
-    """A target's monthly matrix as gap-free feature series, with month and season as indicators.
+    """The `encoded_series` of a target's monthly matrix, without gaps.
 
     Gaps take the calendar month's median. Where that leaves some, the `n_sparsest` features go,
     and then the months that are still incomplete.
     """
-    encoded = one_hot(matrix, SITE, "month_no", range(1, 13), prefix="month")
-    encoded = one_hot(encoded, SITE, "season", SEASON_NAMES, prefix="season")
-    return drop_sparsest(impute_monthly_median(to_series(encoded, SITE, target)), SITE, n_sparsest)
+    return drop_sparsest(impute_monthly_median(encoded_series(matrix, target)), SITE, n_sparsest)
 
 
 def seasonal_series(matrices: Mapping[str, DataFrame], seasons: Sequence[str]) -> DataFrame:

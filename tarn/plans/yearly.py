@@ -120,15 +120,18 @@ def pooled_forest(
     n_trees: int = 190,
     max_depth: int = 6,
     seed: int = 0,
+    n_partitions: int = 16,
 ) -> DataFrame:
     """Train one forest on all lakes' complete early years, and predict their later years.
 
-    Saves the model, its feature importances and its score on the later years.
+    Saves the model, its feature importances and its score on the later years. Bootstrap samples are
+    drawn per partition, so `n_partitions` is a setting of the model like `seed`: raise it with the
+    data, and keep it to get the same forest on any cluster.
     """
-    complete = spread(drop_missing(lake_years(spark, data_dir), YEARLY_VARIABLES), LAKE_YEAR)
+    complete = drop_missing(lake_years(spark, data_dir), YEARLY_VARIABLES)
+    dealt = complete.repartition(n_partitions, *LAKE_YEAR).sortWithinPartitions(*LAKE_YEAR)
     is_training = f"obs_year < {first_test_year}"
-    # Bootstrap samples depend on the order of rows, so that order is fixed.
-    years, n_training = checkpoint_counting(complete.sortWithinPartitions(*LAKE_YEAR), is_training)
+    years, n_training = checkpoint_counting(dealt, is_training)
     later = years.where(f"NOT {is_training}")
     if not n_training:
         return later.selectExpr(*LAKE_YEAR, target, "double(NULL) AS prediction").where("false")
