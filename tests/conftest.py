@@ -1,11 +1,25 @@
 import os
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
+from inspect import signature
 from pathlib import Path
 
+import pandas as pd
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from tarn.jobs import JOBS
 from tarn.session import CHECKPOINT_SETTING, build_session
+from tarn.sources.store import OutputFolder
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import frame, write_tables
+
+# Products, Python row by row, and shuffles to one task of anything but a few rows from each task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython"
+    r"|SinglePartition.*\n(?!.*(?:partial_|Limit|MapInArrow))"
+)
 
 
 @pytest.fixture(scope="session")
@@ -21,19 +35,65 @@ def spark(tmp_path_factory):
     return session
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables: some sixteen sites and eighty surveyed lakes."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """The smallest sample tables: three sites."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """Small tables full of gaps, copies, ties and constants."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def awkward_out(spark, tmp_path_factory) -> OutputFolder:
+    """Where the jobs of `awkward_result` save their files."""
+    return OutputFolder(spark, str(tmp_path_factory.mktemp("results")))
+
+
+@pytest.fixture(scope="session")
+def awkward_result(spark, awkward_dir, awkward_out) -> Callable[[str], pd.DataFrame]:
+    """What the job of a name returns for the awkward tables. Each job runs only once."""
+
+    @cache
+    def run(name: str) -> pd.DataFrame:
+        saves = "out_dir" in signature(JOBS[name]).parameters
+        result = frame(JOBS[name](spark, awkward_dir, *[awkward_out.path] * saves))
+        assert len(result)
+        return result
+
+    return run
+
+
+@pytest.fixture(autouse=True)
+def plans() -> Iterator[list[str]]:
+    """The plans that a test checkpoints, writes or fetches, none of which may be `UNSCALABLE`."""
+    seen = []
+
+    def recording(action: Callable) -> Callable:
+        def run(df, *arguments):
+            seen.append(df._jdf.queryExecution().executedPlan().toString())
+            return action(df, *arguments)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "toArrow", recording(DataFrame.toArrow))
+        patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+        yield seen
+    assert not [plan for plan in seen if UNSCALABLE.search(plan)]

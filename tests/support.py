@@ -89,9 +89,15 @@ def assert_same_rows(
             values = (rows[name].astype(float) for rows in (actual, expected))
             np.testing.assert_allclose(*values, rtol=tolerance, atol=tolerance, err_msg=name)
         else:
-            assert actual[name].tolist() == expected[name].tolist(), name
+            found, wanted = (
+                [None if pd.isna(value) else value for value in rows[name]]
+                for rows in (actual, expected)
+            )
+            assert found == wanted, name
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-8) -> None:
+def assert_rows(
+    actual: DataFrame | pd.DataFrame, expected: Iterable[tuple], tolerance: float = 1e-8
+) -> None:
     """`actual` has exactly these rows, their values being in the order of its columns."""
     assert_same_rows(actual, pd.DataFrame(list(expected), columns=actual.columns), tolerance)

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tarn.operators.forecasting import trend
+from tarn.operators.forecasting import smoothing, trend, trend_fit
 from tarn.operators.forecasting.folds import Spans
 from tarn.operators.forecasting.trend_fit import change_rows, solve_lasso
 from tarn.operators.frames import derive, small_table
@@ -46,9 +46,9 @@ def test_the_lasso_solution_meets_the_conditions_for_a_minimum():
     design = rng.normal(size=(50, 12)).cumsum(axis=1)
     gram, pull = design.T @ design, design.T @ rng.normal(size=50)
     penalty = np.array([0, 0, *[4.0] * 10])
-    terms = solve_lasso(gram, pull, penalty, rng.normal(size=12))
+    terms, exact = solve_lasso(gram, pull, penalty, rng.normal(size=12))
     slack, used = pull - gram @ terms, terms != 0
-    assert 2 < used.sum() < 12
+    assert exact and 2 < used.sum() < 12
     np.testing.assert_allclose(slack[used], (penalty * np.sign(terms))[used], atol=1e-8)
     assert (np.abs(slack[~used]) <= penalty[~used]).all()
 
@@ -103,6 +103,14 @@ def test_degenerate_series_fit_or_are_left_out(spark, name):
     np.testing.assert_allclose(result.yhat[result.site_id == 3], 4, rtol=0.01)
 
 
+def test_fits_that_run_out_of_steps_are_reported(spark, monkeypatch):
+    rows = series(spark, TURNING + NOISE, [3.0])
+    assert_rows(trend.fit_problems(fitted(rows, "logistic")[0]), [(1, "logistic", 1, "too short")])
+    monkeypatch.setattr(trend_fit, "MAX_STEPS", 2)
+    problems = trend.fit_problems(fitted(rows, "logistic")[0])
+    assert_rows(problems.select(*SITE, "problem"), [(0, "not converged"), (1, "too short")])
+
+
 def test_a_backtest_ignores_everything_after_its_cutoff(spark):
     def predictions(rows):
         result = trend.backtest(rows, SITE, "m", MONTHLY_MODELS["logistic"], Spans(3650, 180, 360))
@@ -168,8 +176,8 @@ def test_the_daily_model_forecasts_a_year_and_reports_short_series(spark, awkwar
     assert {span.days for span in reach} == {365}
     np.testing.assert_allclose(result.yhat, result.trend + result.yearly + result.weekly)
     assert_fits_history(result)
-    report = OutputFolder(spark, str(tmp_path)).read("daily_too_short")
-    assert_rows(report.select("site_id"), [(ONE_DAY,)])
+    report = OutputFolder(spark, str(tmp_path)).read("daily_problems")
+    assert_rows(report.select("site_id", "problem"), [(ONE_DAY, "too short")])
 
 
 def test_a_longer_forecast_comes_from_the_saved_fits(spark, tiny_dir, tmp_path, monkeypatch):
@@ -183,6 +191,27 @@ def test_most_slope_changes_of_the_sample_are_immaterial(spark, sample_dir):
     assert 0 < frame(forecasts.trend_changepoints(spark, sample_dir)).is_material.mean() < 0.25
 
 
+def test_each_models_turns_are_those_of_its_own_forecast(spark, tiny_dir):
+    turns = frame(forecasts.compare_trend_turns(spark, tiny_dir))
+    additive = turns[turns.model == "additive"].drop(columns="model")
+    assert_same_rows(additive, forecasts.trend_changepoints(spark, tiny_dir))
+
+    results = dict(list(frame(forecasts.forecast_with_temperature(spark, tiny_dir)).groupby("model")))
+    results["daily"] = frame(forecasts.forecast_daily_chla(spark, tiny_dir))
+    results["multiplicative"] = frame(forecasts.forecast_monthly_multiplicative(spark, tiny_dir))
+    results["logistic"] = frame(forecasts.forecast_logistic(spark, tiny_dir))
+    assert set(turns.model) == {"additive", *results}
+    for model, result in results.items():
+        for site, rows in result.dropna(subset="y").sort_values("ds").groupby("site_id"):
+            line = (rows.trend / rows.y.abs().max()).to_numpy()
+            line = np.log(line / (1 - line)) if model == "logistic" else line
+            days = np.array([day.toordinal() for day in rows.ds])
+            slopes, at = np.diff(line) / np.diff(days) * np.ptp(days), change_rows(len(rows), 25)
+            found = turns[(turns.model == model) & (turns.site_id == site)]
+            expected = zip(rows.ds.iloc[at], slopes[at - 1], slopes[at])
+            assert_rows(found[["ds", "slope_before", "slope_after"]], expected, tolerance=1e-6)
+
+
 def test_the_additive_backtest_beats_the_training_mean(spark, sample_dir, tmp_path):
     result = frame(backtests.backtest_additive(spark, sample_dir, str(tmp_path)))
     rows = sql_result("fold_rows", sample_dir).dropna(subset="y")
@@ -244,7 +273,8 @@ def plain_lowess(x, y):
     return smoothed
 
 
-def test_lowess_against_one_fit_per_point(spark, awkward_dir):
+def test_lowess_against_one_fit_per_point(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(smoothing, "BLOCK_PAIRS", 1000)
     months, expected = sql_result("forecast_monthly_series", awkward_dir), []
     for predictor in ("air_temp", "pptn"):
         for site, rows in months.dropna(subset=[predictor, "y"]).groupby("site_id"):

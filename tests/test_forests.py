@@ -134,6 +134,22 @@ def test_elimination_keeps_the_planted_feature_to_the_last(series, max_features)
     assert SHORT not in set(sizes.site_id)
 
 
+def test_regrowing_only_affected_trees_scores_like_a_full_refit(series):
+    planted = series.where(f"site_id = {PLANTED} AND feature IN ('signal', 'a', 'b', 'constant')")
+    sizes = frame(forests.eliminate_features(planted, SITE, Forest(400, "all")))
+    rows, rng = frame(planted), np.random.default_rng(5)
+    x, y, scores = np.stack(rows.series), rows.targets[0], np.zeros((3, 4))
+    for fold, test in enumerate(np.array_split(np.arange(len(y)), 3)):
+        remaining, training = np.arange(4), ~np.isin(np.arange(len(y)), test)
+        while size := len(remaining):
+            counts = bootstrap_counts(rng, 400, training)
+            predictions, falls = TreeGrower(x, y, rng).grow(counts, remaining, size)
+            errors = predictions.mean(axis=0)[test] - y[test]
+            scores[fold, size - 1] = 1 - np.mean(errors**2) / y[test].var()
+            remaining = np.delete(remaining, falls.sum(axis=0)[remaining].argmin())
+    np.testing.assert_allclose(sizes.sort_values("n_features").cv_r2, scores.mean(axis=0), atol=0.01)
+
+
 def modelled(data_dir, table, keys):
     """The cells of a model table for the keys that have enough periods, with their `n_rows`."""
     cells = sql_result(table, data_dir)
@@ -238,5 +254,13 @@ def test_the_pooled_forest_beats_the_training_mean_on_later_years(spark, sample_
     assert PipelineModel.load(out.location("pooled_model")).stages[-1].getNumTrees == 190
 
 
+def test_the_pooled_forest_does_not_depend_on_the_cores(spark, awkward_dir, monkeypatch):
+    results = []
+    for cores in (2, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        results.append(frame(pooled_forest(spark, awkward_dir, n_trees=10)))
+    assert_same_rows(*results)
+
+
 def test_without_training_rows_nothing_is_predicted(spark, awkward_dir):
     assert pooled_forest(spark, awkward_dir, first_test_year=1900).count() == 0

@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from functools import cache
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pandas as pd
@@ -11,13 +11,15 @@ import pytest
 
 from tarn.functions.statistics import log_gamma
 from tarn.operators.frames import small_table
-from tarn.operators.networks import search
+from tarn.operators.networks import counts, search
 from tarn.operators.networks.counts import Patterns, evaluate
 from tarn.operators.networks.graph import Network
 from tarn.plans import networks, structure
 from tarn.plans.networks import EXPERT_NETWORK, KNOWN_IN_SPRING
 from tarn.plans.yearly import CLASS_BOUNDS, CLASS_LEVELS
-from tests.support import assert_rows, frame, read_input, sql_result, write_tables
+from tarn.sources.store import OutputFolder
+from tests import plain
+from tests.support import assert_rows, assert_same_rows, frame, read_input, sql_result, write_tables
 
 NODES = sorted(CLASS_LEVELS)
 
@@ -88,6 +90,84 @@ def test_chi_square_tail_at_tabulated_points(critical, freedom):
     assert search.chi_square_tail(critical, 10**8) == 1
 
 
+def test_classes_between_fixed_bounds_and_their_reports(awkward_result, awkward_out, awkward_dir):
+    years = read_input(awkward_dir, "survey_years").drop_duplicates()
+    labels = {1: ["L", "H"], 2: ["L", "M", "H"], 3: ["VL", "L", "M", "H"]}
+    classed = {n: plain.classes(years[n], b, labels[len(b)]) for n, b in CLASS_BOUNDS.items()}
+    assert_same_rows(awkward_result("discretize_fixed_bounds"), years.assign(**classed))
+    saved = awkward_out.read("fixed_bounds").collect()
+    assert {row.var_name: tuple(row.bounds) for row in saved} == CLASS_BOUNDS
+    gaps = awkward_out.read("missing_classes").select("var_name", "n_missing")
+    assert_rows(gaps, years[NODES].isna().sum().items())
+
+
+def test_classes_and_bounds_from_each_lakes_own_quantiles(awkward_result, awkward_out, awkward_dir):
+    lakes = read_input(awkward_dir, "survey_years").drop_duplicates().groupby("survey_lake_id")
+    cells, colours = [], []
+    for lake, years in lakes:
+        pooled = pd.concat([years.colour_es, years.colour_ls])
+        colours.append((lake, pooled.count(), *pooled.quantile([0.33, 0.66])))
+        for name in NODES:
+            bounds = years[name].quantile([0.333, 0.667])
+            for year, value in zip(years.obs_year, years[name].round(9)):
+                code = sum(value >= bounds.round(9))
+                found = (None, None) if math.isnan(value) else ("LMH"[code], code)
+                cells.append((lake, year, name, *bounds, *found))
+    assert_rows(awkward_result("discretize_terciles"), cells)
+    assert awkward_out.read("tercile_classes").count() * len(NODES) == len(cells)
+    assert awkward_out.read("tercile_bounds").count() == len(lakes) * len(NODES)
+    assert_rows(awkward_result("pooled_colour_bounds"), colours)
+
+
+def plain_tables(rows, network, prior):
+    """Per node and combination of its own level and its parents', the counts and probability."""
+    for node, parents in network.parents.items():
+        known = rows.dropna(subset=[node, *parents])
+        cells, totals = tally(known, (node, *parents)), tally(known, parents)
+        for cell in product(*(CLASS_LEVELS[name] for name in (node, *parents))):
+            n, total = cells[cell], totals[cell[1:]]
+            weight = (total + prior / n_combinations(parents)) or math.nan
+            yield (node, cell), (n, total, (n + prior / n_combinations((node, *parents))) / weight)
+
+
+def table_rows(rows, network, prior):
+    for (node, (state, *given)), figures in plain_tables(rows, network, prior):
+        yield node, ",".join(map("=".join, zip(network.parents[node], given))), state, *figures
+
+
+@pytest.mark.parametrize(("job", "prior"), [("fit_discrete_network", 0), ("fit_smoothed_network", 1)])
+def test_probability_tables(awkward_result, job, prior):
+    classes = awkward_result("discretize_fixed_bounds")
+    assert_rows(awkward_result(job), table_rows(classes, EXPERT_NETWORK, prior))
+
+
+def test_scores_of_the_expert_network_and_its_neighbours(awkward_result, complete_rows):
+    structures = {"expert": EXPERT_NETWORK, "empty": Network.from_arcs(NODES, [])}
+    structures |= {f"without {a}>{b}": EXPERT_NETWORK.without((a, b)) for a, b in EXPERT_NETWORK.arcs}
+    n, expected = len(complete_rows), []
+    for name, network in structures.items():
+        families = network.parents.items()
+        fit, bde = (sum(family_score(complete_rows, *f, k) for f in families) for k in ("", "bde"))
+        size = sum((len(CLASS_LEVELS[node]) - 1) * n_combinations(given) for node, given in families)
+        expected.append((name, n, size, fit, fit - size, fit - size * math.log(n) / 2, bde))
+    assert_rows(awkward_result("score_networks"), expected)
+
+
+def test_held_out_loss_of_fixed_networks(awkward_result, complete_rows):
+    folds = complete_rows.groupby((complete_rows.survey_lake_id + complete_rows.obs_year) % 10)
+    structures = {"expert": EXPERT_NETWORK, "empty": Network.from_arcs(NODES, [])}
+    expected = []
+    for (name, network), rule, (fold, test) in product(structures.items(), ("mle", "bayes"), folds):
+        tables = dict(plain_tables(complete_rows.drop(test.index), network, rule == "bayes"))
+        chances = pd.Series(1.0, test.index)
+        for node, parents in network.parents.items():
+            chances *= [tables[node, tuple(cell)][2] for cell in test[[node, *parents]].to_numpy()]
+        possible = chances[chances > 0]
+        loss = -np.log(possible).mean()
+        expected.append((name, rule, fold, len(test), len(test) - len(possible), loss))
+    assert_rows(awkward_result("cross_validate_network"), expected)
+
+
 def test_site_networks_and_their_restart(spark, awkward_dir, tmp_path, monkeypatch):
     years = sql_result("annual_matrix", awkward_dir).round(9)
     for name, bounds in CLASS_BOUNDS.items():
@@ -144,11 +224,11 @@ def test_residual_histograms_count_as_numpy_does(spark, awkward_dir):
     result = frame(networks.network_residual_histograms(spark, awkward_dir))
     for node, coefs, known in least_squares(years):
         bins = result[(result.survey_lake_id == 7) & (result.node == node)].sort_values("bin_no")
-        counts, edges = np.histogram(known.residual, 7)
+        heights, edges = np.histogram(known.residual, 7)
         np.testing.assert_allclose(bins.bin_high, edges[1:], atol=1e-8)
         assert bins.n_values.sum() == len(known)
         # Only a node without parents has residuals round enough to fall on an edge.
-        assert len(coefs) == 1 or bins.n_values.tolist() == counts.tolist()
+        assert len(coefs) == 1 or bins.n_values.tolist() == heights.tolist()
 
 
 def test_tercile_tables_count_the_lakes_own_classes(spark, awkward_dir):
@@ -157,11 +237,11 @@ def test_tercile_tables_count_the_lakes_own_classes(spark, awkward_dir):
     )
     result = frame(networks.fit_tercile_network(spark, awkward_dir))
     for node, parents in EXPERT_NETWORK.parents.items():
-        counts, cells = tally(classes, (node, *parents)), result[result.node == node]
+        seen, cells = tally(classes, (node, *parents)), result[result.node == node]
         assert len(cells) == 3 ** (len(parents) + 1)
         for cell in cells.itertuples():
             given = [pair[-1] for pair in cell.parent_states.split(",") if pair]
-            assert cell.n_rows == counts[cell.node_state, *given]
+            assert cell.n_rows == seen[cell.node_state, *given]
 
 
 def test_gaussian_residuals_are_ranked_with_ties_by_year(spark, awkward_dir):
@@ -177,13 +257,11 @@ def test_gaussian_residuals_are_ranked_with_ties_by_year(spark, awkward_dir):
     assert_rows(networks.network_residuals(spark, awkward_dir), expected)
 
 
-@pytest.fixture(scope="module")
-def marginal(awkward_dir):
-    """The joint distribution of some nodes, summed out of the smoothed network's full joint."""
-    tables = sql_result("fit_smoothed_network", awkward_dir)
+def marginals_of(tables, network):
+    """A function for the joint distribution of some nodes, summed out of the full joint."""
     joint = np.ones([1] * len(NODES))
     for node, cells in tables.groupby("node"):
-        family = (node, *EXPERT_NETWORK.parents[node])
+        family = (node, *network.parents[node])
         factor = np.zeros([len(CLASS_LEVELS[n]) if n in family else 1 for n in NODES])
         for given, state, prob in cells[["parent_states", "node_state", "prob"]].to_numpy():
             states = dict(pair.split("=") for pair in given.split(",") if pair) | {node: state}
@@ -197,8 +275,12 @@ def marginal(awkward_dir):
     return summed
 
 
-def test_conditional_probabilities_along_and_against_arcs(spark, awkward_dir, marginal):
-    result = frame(networks.conditional_probabilities(spark, awkward_dir))
+@pytest.fixture(scope="module")
+def marginal(awkward_dir):
+    return marginals_of(sql_result("fit_smoothed_network", awkward_dir), EXPERT_NETWORK)
+
+
+def assert_answers(result, marginal):
     assert len(result) == sum(map(n_combinations, permutations(NODES, 2)))
     asked = ["cyano_ls", "tp_prev", "chla_es", "rain_es"]
     among_asked = result.evidence_node.isin(asked) & result.event_node.isin(asked)
@@ -210,6 +292,44 @@ def test_conditional_probabilities_along_and_against_arcs(spark, awkward_dir, ma
         assert row.prior_prob == pytest.approx(pair[:, event].sum())
 
 
+def test_conditional_probabilities_along_and_against_arcs(spark, awkward_dir, marginal):
+    assert_answers(frame(networks.conditional_probabilities(spark, awkward_dir)), marginal)
+
+
+@pytest.mark.parametrize(
+    ("arc", "edit", "arcs"),
+    [
+        ("ab", "kept", "ab bc"),
+        ("ba", "reversed", "ba bc"),
+        ("ac", "added", "ab ac bc"),
+        ("ca", "refused", "ab bc"),
+    ],
+)
+def test_setting_an_arc(arc, edit, arcs):
+    edited, outcome = Network.from_arcs("abc", ["ab", "bc"]).with_arc(*arc)
+    assert (outcome, edited.arcs) == (edit, list(map(tuple, arcs.split())))
+
+
+def test_inference_on_a_learned_and_edited_network(spark, awkward_dir, complete_rows, tmp_path):
+    result = frame(structure.learned_network_inference(spark, awkward_dir, str(tmp_path)))
+    out, (learned, _) = OutputFolder(spark, str(tmp_path)), plain_hill_climb(complete_rows, "bic")
+    edited = set(learned) - {("cyano_ls", "temp_ls")} | {("temp_ls", "cyano_ls")}
+    assert set(result.arc_edit) == {"added"}
+    for name, arcs in (("learned", learned), ("edited", edited)):
+        assert_rows(out.read(f"arcs_as_{name}"), arcs)
+        network = Network.from_arcs(NODES, arcs)
+        aic = sum(
+            family_score(complete_rows, node, parents, "loglik")
+            - (n_combinations([node]) - 1) * n_combinations(parents)
+            for node, parents in network.parents.items()
+        )
+        np.testing.assert_allclose(result[f"aic_{name}"], aic)
+
+    tables = frame(out.read("edited_tables"))
+    assert_rows(tables, table_rows(sql_result("discretize_fixed_bounds", awkward_dir), network, 1))
+    assert_answers(result, marginals_of(tables, network))
+
+
 def test_bloom_forecasts_sum_out_missing_evidence(spark, awkward_dir, marginal):
     expected = []
     for row in sql_result("discretize_fixed_bounds", awkward_dir).to_dict("records"):
@@ -282,6 +402,24 @@ def test_constraints_recover_a_planted_collider_and_what_follows_from_it(spark):
     assert dict(graph) == {("a", "c"): True, ("b", "c"): True, ("c", "d"): True, ("e", "f"): False}
 
 
+def test_no_subset_larger_than_the_first_separator_is_counted(spark, monkeypatch):
+    def recording(patterns, tables, *others):
+        counted.extend(tables)
+        return count_tables(patterns, tables, *others)
+
+    def separator(sample):
+        return [search._first_separator(sample, "a", "b", "cdefg", 0.001)]
+
+    counted, count_tables, rng = [], counts._count_tables, np.random.default_rng(4)
+    monkeypatch.setattr(counts, "_count_tables", recording)
+    coins = rng.random((7, 4000)) < 0.5
+    coins[:2] = coins[3] ^ (rng.random((2, 4000)) < 0.2)
+    columns = ", ".join(f"{name} string" for name in "abcdefg")
+    classes = small_table(spark, np.where(coins, "H", "L").T.tolist(), columns)
+    assert evaluate(Patterns(classes, dict.fromkeys("abcdefg", "LH")), separator) == [("d",)]
+    assert max(len(table - {"a", "b"}) for table in counted) == 1
+
+
 def test_the_constraint_graph_of_the_sample_is_acyclic(spark, sample_dir):
     edges = structure.learn_structure_constraints(spark, sample_dir).collect()
     assert len({frozenset(edge[:2]) for edge in edges}) == len(edges) > 5
@@ -289,7 +427,12 @@ def test_the_constraint_graph_of_the_sample_is_acyclic(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [structure.score_networks, structure.cross_validate_learned_network]
+    "job",
+    [
+        structure.score_networks,
+        structure.cross_validate_learned_network,
+        structure.learned_network_inference,
+    ],
 )
 def test_without_complete_rows_there_is_nothing_to_score(spark, tmp_path, job):
     years = [{"survey_lake_id": 1, "obs_year": 2000, "tp_es": 3.0}]

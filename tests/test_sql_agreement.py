@@ -8,7 +8,5 @@ from tests.support import assert_same_rows, sql_result
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in SQL_FILES])
-def test_job_agrees_with_its_statement_on_awkward_rows(spark, awkward_dir, name):
-    expected = sql_result(name, awkward_dir)
-    assert len(expected)
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+def test_job_agrees_with_its_statement_on_awkward_rows(awkward_result, awkward_dir, name):
+    assert_same_rows(awkward_result(name), sql_result(name, awkward_dir))

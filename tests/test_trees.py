@@ -7,7 +7,7 @@ import pandas as pd
 
 from tarn.plans import boundaries
 from tarn.plans.networks import EXPERT_ARCS, EXPERT_PARENTS
-from tests.support import assert_same_rows, read_input, sql_result
+from tests.support import assert_rows, assert_same_rows, read_input, sql_result
 
 SMALL = {"depth": 4, "leaves": 8, "to_split": 6, "per_leaf": 3}
 FULL = {"depth": math.inf, "leaves": math.inf, "to_split": 2, "per_leaf": 1}
@@ -90,3 +90,18 @@ def test_full_trees_on_temperature(spark, awkward_dir):
     models = [("chla_lake", ["air_temp"]), ("cyano", ["air_temp"])]
     result = boundaries.temperature_split_tree(spark, awkward_dir)
     assert_same_rows(result, plain_trees(seasons, "site_id", models, FULL)[result.columns])
+
+
+def test_saved_trees_send_every_complete_year_to_its_leaf(spark, awkward_dir, tmp_path, monkeypatch):
+    saved = boundaries.regression_trees(spark, awkward_dir, str(tmp_path)).collect()
+    nodes = {(node.survey_lake_id, node.target, node.node_no): node for node in saved}
+    expected = []
+    for year in read_input(awkward_dir, "survey_years").drop_duplicates().to_dict("records"):
+        for target, parents in EXPERT_PARENTS.items():
+            tree, number = (year["survey_lake_id"], target), 1
+            if (*tree, 1) in nodes and not any(math.isnan(year[name]) for name in parents):
+                while (node := nodes[*tree, number]).feature:
+                    number = 2 * number + (round(year[node.feature], 9) > round(node.threshold, 9))
+                expected.append((tree[0], year["obs_year"], target, number, node.mean_value, year[target]))
+    monkeypatch.setattr(boundaries, "fit_trees", None)
+    assert_rows(boundaries.apply_regression_trees(spark, awkward_dir, str(tmp_path)), expected)
