@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -61,9 +62,19 @@ def new_run_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute `df` once into the shared folder, where it outlives any executor.
+
+    Nothing will need the shuffles behind it again, so Spark is told to release their disk at once
+    instead of at some later garbage collection.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, True)
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
 
 
 def checkpoint_counting(df: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
