@@ -30,7 +30,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     `n_chars` follows a changed text. Documents that lose no line, null and empty ones too, stay.
     """
-    cleaned = line_dedup.remove_repeated_lines(docs.selectExpr("struct(*) AS row", "doc_id", "text"))
+    rows = docs.selectExpr("struct(*) AS row", "doc_id", "text")
+    cleaned = line_dedup.remove_repeated_lines(rows)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = "IF(n_lines_removed > 0, length(text), row.n_chars)"
