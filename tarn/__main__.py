@@ -1,62 +1,7 @@
-"""Run a job: `python -m tarn JOB --data-dir DIR --out-dir DIR [options]`."""
-
-import argparse
-import inspect
-from collections.abc import Sequence
-from datetime import date
+"""Run a lake job: `python -m tarn JOB --data-dir DIR --out-dir DIR [options]`."""
 
+from tarn.cli import main
 from tarn.jobs import JOBS
-from tarn.session import build_session
-from tarn.sources.store import OutputFolder
-
-# How to read an option, by the type of its parameter. Other parameters can be set from Python only.
-OPTION_TYPES = {
-    int: {"type": int},
-    int | None: {"type": int},
-    float: {"type": float},
-    str: {},
-    str | None: {},
-    Sequence[str]: {"nargs": "+"},
-    date: {"type": date.fromisoformat},
-}
-FOLDERS = {
-    "data_dir": "the folder of the input tables",
-    "out_dir": "the folder for everything that the job writes",
-}
-
-
-def _flag(name: str) -> str:
-    return f"--{name.replace('_', '-')}"
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tarn", description=__doc__)
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=about)
-        for folder, purpose in FOLDERS.items():
-            command.add_argument(_flag(folder), required=True, help=purpose)
-        for option in inspect.signature(job).parameters.values():
-            if option.name not in FOLDERS and option.annotation in OPTION_TYPES:
-                command.add_argument(
-                    _flag(option.name),
-                    default=option.default,
-                    help="default: %(default)s",
-                    **OPTION_TYPES[option.annotation],
-                )
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the named job, save what it returns under `results/`, and print where that lies."""
-    options = vars(_parser().parse_args(arguments))
-    job, spark = JOBS[options["job"]], build_session()
-    accepted = inspect.signature(job).parameters
-    result = job(spark, **{name: value for name, value in options.items() if name in accepted})
-    print(OutputFolder(spark, options["out_dir"]).write(f"results/{options['job']}", result))
-
 
 if __name__ == "__main__":
-    main()
+    main(JOBS)

@@ -14,7 +14,10 @@ COMMON_NAMES = ("amp;", "lt;", "gt;", "quot;", "nbsp;")
 
 # Controls and noncharacters, most of which browsers replace or drop.
 _DOUBTFUL = chain(
-    range(0xA0), range(0xFDD0, 0xFDF0), *((end - 2, end - 1) for end in range(2**16, 18 << 16, 2**16))
+    range(0xA0),
+    range(0xFDD0, 0xFDF0),
+    range(0xFFFE, 0x110000, 0x10000),
+    range(0xFFFF, 0x110000, 0x10000),
 )
 _REPLACED = {str(n): text for n in _DOUBTFUL if (text := html.unescape(f"&#{n};")) != chr(n)}
 
@@ -36,7 +39,8 @@ def decode_references(text: str) -> str:
     digits = "left(regexp_extract(name, '0*([0-9a-fA-F]+)'), 8)"
     number = f"bigint(conv({digits}, if(lower(name) LIKE '#x%', 16, 10), 10))"
     decoded = f"""if(startswith(name, '#'),
-        transform(array({number}), number -> {_character("number")})[0], {names}[nullif(name, '')])"""
+        transform(array({number}), number -> {_character("number")})[0],
+        {names}[nullif(name, '')])"""
     part = f"""transform(array(regexp_extract(part, {literal(REFERENCE)})),
         name -> coalesce({decoded} || substr(part, length(name) + 2), part))[0]"""
     parts = f"transform(split({text}, '(?=&)'), part -> {part})"

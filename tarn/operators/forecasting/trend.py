@@ -79,7 +79,7 @@ def fit_problems(fits: DataFrame) -> DataFrame:
 
     A fit that ran out of steps is still the best one found, and is used like the others.
     """
-    problem = "CASE WHEN fit IS NULL THEN 'too short' WHEN NOT fit.converged THEN 'not converged' END"
+    problem = "if(fit IS NULL, 'too short', if(fit.converged, NULL, 'not converged'))"
     return derive(fits, problem=problem).where("problem IS NOT NULL").drop("fit")
 
 

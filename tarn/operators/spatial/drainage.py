@@ -59,7 +59,8 @@ class Basins:
     def extents(self) -> DataFrame:
         """Each basin's `n_cells`, `area_km2` and envelope."""
         size = self.cell_size
-        merges = dict(n_cells="sum(n_cells)", x0="min(x0)", y0="min(y0)", x1="max(x1)", y1="max(y1)")
+        envelope = {"x0": "min(x0)", "y0": "min(y0)", "x1": "max(x1)", "y1": "max(y1)"}
+        merges = {"n_cells": "sum(n_cells)", **envelope}
         cells = derive(self.sub_basins, n_cells="1L", x0="ix", y0="iy", x1="ix", y1="iy")
         return self.gather(aggregate(cells, OUTLET, **merges), [], **merges).selectExpr(
             *self.keys,

@@ -6,7 +6,7 @@ from tarn.functions.calendars import LAKE_SEASONS, in_months
 from tarn.functions.numbers import literal
 from tarn.operators.align import daily_means
 from tarn.operators.frames import aggregate, broadcast_if_small, derive, newest, to_long, union_all
-from tarn.plans.daily import LAKE, RECORD_START
+from tarn.plans.daily import LAKE, RECORD_START, SOURCES
 from tarn.plans.ingest import OBSERVATION, PRECEDENCE, outranking, read_inbox
 from tarn.plans.lakes import (
     COLOUR_BY_PROVIDER,
@@ -25,7 +25,6 @@ from tarn.sources.tables import read_table, tables_signature
 from tarn.sources.workbooks import merged_sheets, parse_workbooks, rejected_workbooks
 from tarn.sources.yearly_tables import KeyedTable, month_spans
 
-RAW_TABLES = ("weather_daily", "discharge_daily", "river_samples", "lake_samples", "ecology_samples")
 # The columns of delivered CSV files that the matrix uses, and the daily series that each corrects.
 MATRIX_HEADERS = {
     "TP": "tp",
@@ -48,7 +47,7 @@ def deliveries_to_seasonal_matrix(
     written last, which makes a run that stops midway repeat its work instead of losing it.
     """
     out = OutputFolder(spark, out_dir)
-    out.pin("seasonal_sources", tables_signature(spark, data_dir, *RAW_TABLES))
+    out.pin("seasonal_sources", tables_signature(spark, data_dir, *SOURCES))
     matrix = KeyedTable(out, "corrected_seasons", SITE_PERIOD, "period_end")
     if not matrix.exists():
         matrix.upsert(seasonal_features(spark, data_dir))
@@ -114,7 +113,9 @@ def _affected_seasons(readings: DataFrame) -> DataFrame:
     """
     first, last = literal(WATERWORKS_YEARS.start), literal(WATERWORKS_YEARS.end)
     seasons = readings.selectExpr(
-        *SITE, f"{LAKE_SEASONS.period_end('obs_date')} AS own", "var_name = 'waterworks' AS switches"
+        *SITE,
+        f"{LAKE_SEASONS.period_end('obs_date')} AS own",
+        "var_name = 'waterworks' AS switches",
     ).distinct()
     spliced = f"array_append(sequence({first}, {last}, INTERVAL 1 MONTH), own)"
     days = seasons.selectExpr(*SITE, f"explode(if(switches, {spliced}, array(own))) AS day")

@@ -155,7 +155,7 @@ def compare_trend_turns(
     chosen = {name: (DAILY_MODELS | MONTHLY_MODELS)[name] for name in models}
     grains = ((_daily_series, DAILY_MODELS), (forecast_monthly_series, MONTHLY_MODELS))
     rows = union_all(
-        trend.per_model(series(spark, data_dir), own).select(*SITE, "model", "ds", "y", "regressors")
+        trend.per_model(series(spark, data_dir), own).drop("pptn", "air_temp")
         for series, known in grains
         if (own := {name: model for name, model in chosen.items() if name in known})
     )

@@ -79,7 +79,8 @@ class VersionedFolder:
         if not self.files.exists(f"{folder}/{MANIFEST}"):
             return None
         saved = json.loads(self.files.read_text(f"{folder}/{MANIFEST}"))
-        fmt, schema = Format(saved["format"], saved["options"]), StructType.fromJson(saved["schema"])
+        fmt = Format(saved["format"], saved["options"])
+        schema = StructType.fromJson(saved["schema"])
         return Version(folder, saved["label"], fmt, schema, saved.get("state"))
 
     def current(self) -> Version:

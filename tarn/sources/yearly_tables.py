@@ -93,7 +93,8 @@ class _YearlyTable:
         number = self._folder.next_number
 
         def save(path: str) -> dict:
-            derive(rows, part=part).hint("rebalance", "part").write.parquet(path, partitionBy="part")
+            gathered = derive(rows, part=part).hint("rebalance", "part")
+            gathered.write.parquet(path, partitionBy="part")
             added = {p: [*state["pieces"].get(p, []), number] for p in self._parts_of(number)}
             return state | {"pieces": state["pieces"] | added}
 

@@ -56,7 +56,8 @@ def colours(data_dir: str) -> pd.DataFrame:
     """Per site and day: both providers' colour, the chosen `provider` and its `colour`."""
     samples = read_input(data_dir, "lake_samples")
     theirs = samples.provider == "waterworks"
-    both = samples.assign(agency=samples.colour.mask(theirs), waterworks=samples.colour.where(theirs))
+    colour = samples.colour
+    both = samples.assign(agency=colour.mask(theirs), waterworks=colour.where(theirs))
     days = daily_means(both, ["agency", "waterworks"])
     dates = days.index.get_level_values(1)
     has_waterworks = days.waterworks.groupby(level=0).transform("count") > 0
@@ -137,7 +138,7 @@ def _from_upstream(data_dir: str, sites: Sites, **columns: str) -> Sites:
     feeder = dict(zip(stations.site_id, stations.upstream_site_id))
     return {
         site: rows.assign(
-            **{new: sites.get(feeder.get(site), {}).get(old, np.nan) for new, old in columns.items()}
+            **{a: sites.get(feeder.get(site), {}).get(b, np.nan) for a, b in columns.items()}
         )
         for site, rows in sites.items()
     }
@@ -150,7 +151,8 @@ def months(data_dir: str) -> Sites:
         site: with_status(resampled(rows, "ME", MONTHLY_SUMS, means))
         for site, rows in days(data_dir).items()
     }
-    return _from_upstream(data_dir, own, tp_up="tp_lake", chla_up="chla_lake", colour_up="colour_lake")
+    taken = {f"{name}_up": f"{name}_lake" for name in ("tp", "chla", "colour")}
+    return _from_upstream(data_dir, own, **taken)
 
 
 @cache
@@ -162,7 +164,10 @@ def monthly_matrix(data_dir: str) -> Sites:
         sampled = days(data_dir)[site][["tp_lake", "chla_lake", "cyano"]]
         history = [
             before.add_suffix("_lag1m"),
-            *(before[MONTHLY_SUMS].rolling(n).sum().add_suffix(f"_lag{n}m_sum") for n in range(2, 7)),
+            *(
+                before[MONTHLY_SUMS].rolling(n).sum().add_suffix(f"_lag{n}m_sum")
+                for n in range(2, 7)
+            ),
             *(averaged.rolling(n).mean().add_suffix(f"_lag{n}m_av") for n in (2, 3)),
             winters(own[MONTHLY_SUMS], 10, 3, own.index[0]),
             with_status(last_summer(sampled, range(6, 9), own.index), "_prevsummer"),
@@ -206,7 +211,8 @@ def seasonal_targets(data_dir: str) -> dict[tuple[str, int], pd.DataFrame]:
     matrices = _targets(seasons(data_dir), excluded)
     for key, rows in matrices.items():
         warmth = {"temp_class": np.where(rows.air_temp > 11, "warm", "cold")}
-        matrices[key] = rows.drop(columns="temp_subzero").assign(**warmth if "chla_lake" in key else {})
+        rows = rows.drop(columns="temp_subzero")
+        matrices[key] = rows.assign(**warmth) if "chla_lake" in key else rows
     return matrices
 
 
@@ -258,7 +264,7 @@ def river_winters(rows: pd.DataFrame) -> pd.DataFrame:
 @cache
 def forecast_series(data_dir: str) -> Sites:
     sites = {
-        site: rows.rename(columns={"chla_lake": "y"})[["pptn", "air_temp", "y"]].resample("ME").mean()
+        site: rows.assign(y=rows.chla_lake)[["pptn", "air_temp", "y"]].resample("ME").mean()
         for site, rows in days(data_dir, since="1900").items()
     }
     return {site: rows["1981":"2016"] for site, rows in sites.items() if len(rows["1981":"2016"])}

@@ -17,7 +17,8 @@ from tests.workbook_files import summer_counts
 
 def delivery(file_id, site, day, content, name="a.csv"):
     received = datetime(2018, 1, day)
-    return dict(file_id=file_id, site_id=site, received_at=received, content=content, file_name=name)
+    file = dict(file_id=file_id, file_name=name, content=content)
+    return file | dict(site_id=site, received_at=received)
 
 
 # Made up for the tests, like the damage in the last two.
@@ -65,7 +66,8 @@ def test_late_repeated_and_interrupted_deliveries_give_a_full_rebuild(
 
     data_dir, out = write_tables(tmp_path, **tables), OutputFolder(spark, str(tmp_path / "out"))
     run(FILES[:1])
-    written = out.read("corrected_seasons").selectExpr("site_id", "date_format(period_end, 'yy-MM')")
+    last_piece = out.read("corrected_seasons")
+    written = last_piece.selectExpr("site_id", "date_format(period_end, 'yy-MM')")
     reached = ["10-07", "10-10", "11-01", "11-04", "11-07", "11-10"]
     assert_rows(written, [(CONSTANT, month) for month in reached])
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tarn.__main__ import main
+from tarn.cli import main
 from tarn.jobs import JOBS
 from tarn.sources.store import OutputFolder
 
@@ -41,7 +41,8 @@ def test_scans_are_pruned_and_readings_reduced_before_the_first_shuffle(spark, t
 
 
 def test_the_command_line_runs_a_job_with_options(spark, tiny_dir, tmp_path):
-    main(["weather_histograms", "--data-dir", tiny_dir, "--out-dir", str(tmp_path), "--bins", "4"])
+    folders = ["--data-dir", tiny_dir, "--out-dir", str(tmp_path)]
+    main(JOBS, ["weather_histograms", *folders, "--bins", "4"])
     result = OutputFolder(spark, str(tmp_path)).read("results/weather_histograms")
     assert {row.bin_no for row in result.collect()} == {1, 2, 3, 4}
 
@@ -53,5 +54,5 @@ def test_the_documentation_lists_every_job():
 
 def test_the_command_line_lists_every_job(capsys):
     with pytest.raises(SystemExit):
-        main(["--help"])
+        main(JOBS, ["--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())

@@ -196,7 +196,8 @@ def test_each_models_turns_are_those_of_its_own_forecast(spark, tiny_dir):
     additive = turns[turns.model == "additive"].drop(columns="model")
     assert_same_rows(additive, forecasts.trend_changepoints(spark, tiny_dir))
 
-    results = dict(list(frame(forecasts.forecast_with_temperature(spark, tiny_dir)).groupby("model")))
+    with_temperature = frame(forecasts.forecast_with_temperature(spark, tiny_dir))
+    results = dict(list(with_temperature.groupby("model")))
     results["daily"] = frame(forecasts.forecast_daily_chla(spark, tiny_dir))
     results["multiplicative"] = frame(forecasts.forecast_monthly_multiplicative(spark, tiny_dir))
     results["logistic"] = frame(forecasts.forecast_logistic(spark, tiny_dir))

@@ -147,7 +147,8 @@ def test_regrowing_only_affected_trees_scores_like_a_full_refit(series):
             errors = predictions.mean(axis=0)[test] - y[test]
             scores[fold, size - 1] = 1 - np.mean(errors**2) / y[test].var()
             remaining = np.delete(remaining, falls.sum(axis=0)[remaining].argmin())
-    np.testing.assert_allclose(sizes.sort_values("n_features").cv_r2, scores.mean(axis=0), atol=0.01)
+    found = sizes.sort_values("n_features").cv_r2
+    np.testing.assert_allclose(found, scores.mean(axis=0), atol=0.01)
 
 
 def modelled(data_dir, table, keys):

@@ -24,14 +24,17 @@ def test_two_summers_worked_by_hand(spark, tmp_path):
     def samples(name, values, *days):
         return [{"obs_date": date(*day), name: value} for day, value in zip(days, values)]
 
-    early, late = [(1996, 6, 13), (1996, 7, 1), (1996, 7, 22)], [(1996, 8, 12), (1996, 9, 2), (1996, 9, 23)]
+    last_year = [(1995, 6, 1), (1995, 9, 28)]
+    early = [(1996, 6, 13), (1996, 7, 1), (1996, 7, 22)]
+    late = [(1996, 8, 12), (1996, 9, 2), (1996, 9, 23)]
+    calendar = pd.date_range("1995", "1997").date
     rain = {date(1995, 12, 1): 304.558871, date(1996, 3, 1): 105.962053, date(1996, 5, 1): 9.0}
     data_dir = write_tables(
         tmp_path,
-        weather_daily=[{"obs_date": d, "rr": rain.get(d)} for d in pd.date_range("1995", "1997").date],
+        weather_daily=[{"obs_date": day, "rr": rain.get(day)} for day in calendar],
         lake_samples=[
             *samples("chla", [16.5, 32.6, 22.7], *early),
-            *samples("tp", [26.1, 32.8, 30.8, 33.4, 35.0, 26.9], (1995, 6, 1), (1995, 9, 28), early[0], *late),
+            *samples("tp", [26.1, 32.8, 30.8, 33.4, 35.0, 26.9], *last_year, early[0], *late),
             {"obs_date": date(2005, 7, 4), "colour": 32.1},
             {"obs_date": date(2005, 7, 4), "colour": 50.0, "provider": "waterworks"},
         ],
@@ -60,7 +63,8 @@ def test_clean_series_and_their_extent(awkward_result, awkward_dir):
     calm = samples.assign(**samples[["ss", "ss_min"]].where(lambda solids: solids <= 25))
     ecology = plain.daily_means(read_input(awkward_dir, "ecology_samples"), plain.LAKE[3:])
     chemistry = plain.daily_means(calm, columns).join(plain.colours(awkward_dir).colour)
-    assert_same_rows(awkward_result("clean_lake_series"), dated(chemistry.join(ecology, how="outer")))
+    merged = dated(chemistry.join(ecology, how="outer"))
+    assert_same_rows(awkward_result("clean_lake_series"), merged)
     extents = [
         (*key, name, min(days, default=None), max(days, default=None), len(days))
         for key, rows in samples.groupby(["site_id", "provider"])
@@ -157,7 +161,8 @@ def test_target_matrices_and_their_gaps(awkward_result, awkward_out, awkward_dir
 
 def standardized_cells(rows, target):
     for name, values in rows.drop(columns=target).items():
-        z = (values - values.mean()) / values.std(ddof=0) if values.round(9).nunique() > 1 else 0 * values
+        deviation = values.std(ddof=0) if values.round(9).nunique() > 1 else float("inf")
+        z = (values - values.mean()) / deviation
         yield from zip(rows.index.date, [name] * len(rows), rows[target], values, z)
 
 

@@ -135,7 +135,7 @@ def table_rows(rows, network, prior):
         yield node, ",".join(map("=".join, zip(network.parents[node], given))), state, *figures
 
 
-@pytest.mark.parametrize(("job", "prior"), [("fit_discrete_network", 0), ("fit_smoothed_network", 1)])
+@pytest.mark.parametrize("job, prior", [("fit_discrete_network", 0), ("fit_smoothed_network", 1)])
 def test_probability_tables(awkward_result, job, prior):
     classes = awkward_result("discretize_fixed_bounds")
     assert_rows(awkward_result(job), table_rows(classes, EXPERT_NETWORK, prior))
@@ -143,12 +143,13 @@ def test_probability_tables(awkward_result, job, prior):
 
 def test_scores_of_the_expert_network_and_its_neighbours(awkward_result, complete_rows):
     structures = {"expert": EXPERT_NETWORK, "empty": Network.from_arcs(NODES, [])}
-    structures |= {f"without {a}>{b}": EXPERT_NETWORK.without((a, b)) for a, b in EXPERT_NETWORK.arcs}
+    for arc in EXPERT_NETWORK.arcs:
+        structures[f"without {'>'.join(arc)}"] = EXPERT_NETWORK.without(arc)
     n, expected = len(complete_rows), []
     for name, network in structures.items():
         families = network.parents.items()
         fit, bde = (sum(family_score(complete_rows, *f, k) for f in families) for k in ("", "bde"))
-        size = sum((len(CLASS_LEVELS[node]) - 1) * n_combinations(given) for node, given in families)
+        size = sum((len(CLASS_LEVELS[node]) - 1) * n_combinations(up) for node, up in families)
         expected.append((name, n, size, fit, fit - size, fit - size * math.log(n) / 2, bde))
     assert_rows(awkward_result("score_networks"), expected)
 

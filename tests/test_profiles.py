@@ -35,7 +35,8 @@ def test_weather_thresholds_and_histograms(awkward_result, awkward_dir):
             for pct, limit in zip(percentiles, np.percentile(values, percentiles)):
                 sides = Counter(np.sign(values.round(9) - limit.round(9)))
                 thresholds.append((site, name, pct, limit, len(values), sides[-1], sides[1]))
-            edges, counts = np.linspace(values.min(), values.max(), 16), Counter(bins_of(values, 15))
+            edges = np.linspace(values.min(), values.max(), 16)
+            counts = Counter(bins_of(values, 15))
             bins += [(site, name, i, edges[i - 1], edges[i], counts[i]) for i in range(1, 16)]
     assert_rows(awkward_result("weather_thresholds"), thresholds)
     assert_rows(awkward_result("weather_histograms"), bins)
@@ -65,7 +66,8 @@ def test_box_plots(awkward_result, awkward_dir):
         reach = 1.5 * (high - low) + 1e-9 * abs(high)
         inside = values[values.between(low - reach, high + reach)]
         whiskers = min(inside.min(), low), max(inside.max(), high)
-        expected.append((*key, len(values), low, middle, high, *whiskers, len(values) - len(inside)))
+        n_outliers = len(values) - len(inside)
+        expected.append((*key, len(values), low, middle, high, *whiskers, n_outliers))
     assert_rows(awkward_result("season_box_stats"), expected)
 
 
@@ -85,7 +87,7 @@ def test_monthly_correlations(awkward_result, awkward_dir):
         if rows[winter_wind].count():
             kept = rows.filter(regex=f"^(?!wind_)|{winter_wind}")
             matrices[winter_wind, site] = kept.dropna(subset=winter_wind)
-    expected = [(*key, *row) for key, rows in matrices.items() for row in correlations(rows, key[0])]
+    expected = [(*key, *r) for key, rows in matrices.items() for r in correlations(rows, key[0])]
     assert_rows(awkward_result("monthly_target_correlations"), expected)
 
 

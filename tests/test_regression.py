@@ -93,13 +93,14 @@ def test_backtest_and_its_errors_by_horizon(awkward_result, folds):
     assert_rows(result, rows)
 
     expected = []
-    for site, scored in pd.DataFrame(rows, columns=result.columns).query("y > 0").dropna().groupby("site_id"):
+    usable = pd.DataFrame(rows, columns=result.columns).query("y > 0").dropna()
+    for site, scored in usable.groupby("site_id"):
         size, errors = max(1, len(scored) // 10), (scored.yhat - scored.y).abs()
         counts = scored.horizon_days.value_counts().sort_index()
         for horizon in counts.index[counts.cumsum() >= size]:
             nearer = counts.loc[:horizon][::-1]
             taken = (size - (nearer.cumsum() - nearer)).clip(0, nearer)
             weights = scored.horizon_days.map(taken / nearer).fillna(0)
-            mse, mae, mape = (np.average(e, weights=weights) for e in (errors**2, errors, errors / scored.y))
+            mse, mae, mape = np.average([errors**2, errors, errors / scored.y], 1, weights)
             expected.append((site, horizon, counts[horizon], mse, math.sqrt(mse), mae, mape))
     assert_rows(awkward_result("horizon_metrics"), expected)

@@ -92,7 +92,7 @@ def test_full_trees_on_temperature(spark, awkward_dir):
     assert_same_rows(result, plain_trees(seasons, "site_id", models, FULL)[result.columns])
 
 
-def test_saved_trees_send_every_complete_year_to_its_leaf(spark, awkward_dir, tmp_path, monkeypatch):
+def test_saved_trees_send_each_complete_year_to_a_leaf(spark, awkward_dir, tmp_path, monkeypatch):
     saved = boundaries.regression_trees(spark, awkward_dir, str(tmp_path)).collect()
     nodes = {(node.survey_lake_id, node.target, node.node_no): node for node in saved}
     expected = []
@@ -102,6 +102,7 @@ def test_saved_trees_send_every_complete_year_to_its_leaf(spark, awkward_dir, tm
             if (*tree, 1) in nodes and not any(math.isnan(year[name]) for name in parents):
                 while (node := nodes[*tree, number]).feature:
                     number = 2 * number + (round(year[node.feature], 9) > round(node.threshold, 9))
-                expected.append((tree[0], year["obs_year"], target, number, node.mean_value, year[target]))
+                leaf = (number, node.mean_value, year[target])
+                expected.append((tree[0], year["obs_year"], target, *leaf))
     monkeypatch.setattr(boundaries, "fit_trees", None)
     assert_rows(boundaries.apply_regression_trees(spark, awkward_dir, str(tmp_path)), expected)
