@@ -7,74 +7,77 @@ Jaccard similarity of the two bags decides.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tarn.llm.expressions import let
+from tarn.functions.numbers import literal
+from tarn.llm.expressions import DOCUMENT, let
 from tarn.llm.hamming import join_within_radius
 from tarn.operators.frames import aggregate, broadcast_if_small, derive, spread
 from tarn.session import checkpoint, checkpoint_counting
 
 WORDS = r"array_remove(split(lower(text), r'[^\p{L}\p{N}\p{M}]+'), '')"
-DOCUMENT = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text)) AS document"
+
+
+@dataclass(frozen=True)
+class Matching:
+    """When a window matches an item: within the Hamming `radius`, and at least `threshold` alike.
+
+    A verbatim item has distance 0 and is always found. At a similarity of 0.8 the distance is about
+    10, give or take 3. The last two settings change the work and never the result: `n_blocks`
+    trades the size of the index against candidates, and `skip_hopeless` spares the fingerprints of
+    windows that are certain to fail the verification.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    radius: int = 14
+    n_blocks: int = 5
+    skip_hopeless: bool = True
+
+    def __post_init__(self):
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("shingle_words must be positive, and the threshold in (0, 1]")
 
 
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
-    radius: int = 14,
-    n_blocks: int = 5,
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """One row per document and item in it, for the most similar window and the first of equals.
 
     The columns are `doc_id`, `item_id`, the window's `start` (in words from 0) and `n_words`, the
-    Hamming `distance`, at most `radius`, and the `similarity`, at least `threshold`. A verbatim
-    item has distance 0 and is always found. At a similarity of 0.8 the distance is about 10, give
-    or take 3. `n_blocks` trades the size of the index against candidates and changes no result.
+    Hamming `distance` and the weighted `similarity`.
 
     Words are the runs of letters and digits of a whole `text`, in lower case. An item of fewer
     than `shingle_words` is one shingle. Null and wordless texts match nothing, and an empty table
     gives no rows. Repeated rows count once, and items of equal words as the one of the least id.
     Null ids are reported as they are, and other columns are ignored.
     """
-    matches = _best_windows(docs, benchmark, shingle_words, threshold, radius, n_blocks)
+    matches = _best_windows(docs, benchmark, matching)
     return matches.select(
         "document.doc_id", "item_id", "start", "n_words", "distance", "similarity"
     )
 
 
 def remove_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
-    radius: int = 14,
-    n_blocks: int = 5,
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of `docs` in which `find_contamination` finds no item, unchanged."""
-    matches = _best_windows(docs, benchmark, shingle_words, threshold, radius, n_blocks)
+    matches = _best_windows(docs, benchmark, matching)
     found, n_found = checkpoint_counting(matches.select("document"), "true")
     rows = docs.selectExpr("struct(*) AS row", DOCUMENT)
     return rows.join(broadcast_if_small(found, n_found), "document", "left_anti").select("row.*")
 
 
-def _best_windows(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    shingle_words: int,
-    threshold: float,
-    radius: int,
-    n_blocks: int,
-) -> DataFrame:
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive, and the threshold in (0, 1]")
-    items = _Items(benchmark, shingle_words)
-    windows = items.sketch(_windows(docs, items, threshold), ["document", "start"])
+def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    items = _Items(benchmark, matching.shingle_words)
+    windows = items.sketch(_windows(docs, items, matching), ["document", "start"])
     sketches = checkpoint(items.sketch(items.rows, ["item", "item_id"]))
     index = sketches.selectExpr("item", "n_words", "fingerprint AS indexed_fingerprint")
-    candidates = join_within_radius(windows, index, items.count, radius, n_blocks, ["n_words"])
+    candidates = join_within_radius(
+        windows, index, items.count, matching.radius, matching.n_blocks, on=["n_words"]
+    )
 
     bags = sketches.selectExpr("item", "item_id", "bag AS item_bag", "weight AS item_weight")
     common = "map_zip_with(bag, item_bag, (shingle, a, b) -> least(coalesce(a, 0), coalesce(b, 0)))"
@@ -87,7 +90,7 @@ def _best_windows(
         ),
     )
     best = aggregate(
-        verified.where(f"similarity >= {threshold}D"),
+        verified.where(f"similarity >= {matching.threshold}D"),
         ["document", "item", "item_id", "n_words"],
         window="max_by(struct(start, distance, similarity), struct(similarity, -start))",
     )
@@ -102,10 +105,10 @@ class _Items:
         worded = benchmark.selectExpr("item_id", f"{WORDS} AS words").where("size(words) > 0")
         distinct = aggregate(worded, ["words"], item_id="min(item_id)")
         self.rows = checkpoint(derive(distinct, item="xxhash64(words)"))
-        self.count, self.n_words, self.widths = self.rows.selectExpr(
+        self.count, self.n_words, self.sizes = self.rows.selectExpr(
             "greatest(count(*), 1)",
             "coalesce(sum(size(words)), 0)",
-            f"collect_set(least(size(words), {shingle_words}))",
+            "sort_array(collect_set(size(words)))",
         ).first()
         shingles = aggregate(
             self._shingles(self.rows, ["item"]),
@@ -143,31 +146,41 @@ class _Items:
         return sized.selectExpr(*keys, "n_words", f"explode({hashes}) AS shingle")
 
 
-def _windows(docs: DataFrame, items: _Items, threshold: float) -> DataFrame:
-    """The `words` of the windows of every size of item, at every `start` where one could match."""
+def _windows(docs: DataFrame, items: _Items, matching: Matching) -> DataFrame:
+    """The `words` of the windows of every size of item, at every `start` that is to be tried."""
     texts = docs.selectExpr(DOCUMENT, "text")
-    starts, n_starts = checkpoint_counting(_possible_starts(texts, items, threshold), "true")
+    if matching.skip_hopeless:
+        starts = _hopeful_starts(texts, items, matching.threshold)
+    else:
+        starts = _all_starts(texts, items)
+    starts, n_starts = checkpoint_counting(starts, "true")
     suspects = texts.join(broadcast_if_small(starts, n_starts), "document", "left_semi")
     wanted = aggregate(starts, ["document"], windows="collect_list(struct(start, n_words))")
     cut = let(
         "words",
         WORDS,
         """transform(filter(windows, w -> w.start + w.n_words <= size(words)),
-                     w -> struct(w.start AS start, slice(words, w.start + 1, w.n_words) AS words))""",
+            w -> struct(w.start AS start, slice(words, w.start + 1, w.n_words) AS words))""",
     )
     windows = suspects.join(wanted, "document").selectExpr("document", f"inline({cut})")
     return spread(windows, ["document", "start"]).distinct()
 
 
-def _possible_starts(texts: DataFrame, items: _Items, threshold: float) -> DataFrame:
+def _all_starts(texts: DataFrame, items: _Items) -> DataFrame:
+    places = texts.selectExpr("document", f"posexplode({WORDS}) AS (start, word)")
+    sizes = f"explode(CAST({literal(items.sizes)} AS array<int>)) AS n_words"
+    return places.selectExpr("document", sizes, "start")
+
+
+def _hopeful_starts(texts: DataFrame, items: _Items, threshold: float) -> DataFrame:
     """Each `document`, `n_words` and `start` of a window that could reach `threshold`.
 
     Shingles that no item has weigh the most, so a window is at most as similar to any item as the
     share of its shingles that the benchmark has. Leaving out the windows below that loses no match,
     and spares clean text the fingerprints.
     """
-    widths = ", ".join(map(str, items.widths or [items.shingle_words]))
-    worded = texts.selectExpr("document", f"{WORDS} AS words", f"explode(array({widths})) AS width")
+    widths = literal({min(size, items.shingle_words) for size in items.sizes or [1]})
+    worded = texts.selectExpr("document", f"{WORDS} AS words", f"explode({widths}) AS width")
     # An inner explode would make Spark test for words first, and so split each text twice.
     places = worded.selectExpr("*", "posexplode_outer(words) AS (place, word)")
     shingles = places.selectExpr(

@@ -8,6 +8,9 @@ from tarn.operators.frames import aggregate, derive
 
 N_SALTS = 64
 
+# A key for a row that joins can use even where its id is null, or shared with another text.
+DOCUMENT = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text)) AS document"
+
 
 def let(name: str, value: str, body: str) -> str:
     """`body` with `name` bound to `value`, which is computed once however often it is used."""

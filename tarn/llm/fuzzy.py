@@ -84,7 +84,7 @@ class TermTrie:
         return [np.concatenate(column) for column in zip(*found)]
 
     def _letter_places(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
-        """Per word and letter of the trie, a mask with bit i set if the word's i-th letter is it."""
+        """Per word and letter of the trie, a mask with bit i set if that is the word's i-th."""
         letters = np.frombuffer("".join(objects(words)).encode("utf-32-le"), "<i4")
         column = np.searchsorted(self._alphabet[:-1], letters)
         known = self._alphabet[column] == letters

@@ -88,7 +88,7 @@ def _prose_length(line: Line) -> int:
 
 
 def _box(line: Line) -> Hashable:
-    """The part of the layout that a line is in: its article, or the nearest holder of several lines.
+    """A line's part of the layout: its article, or else the nearest holder of several lines.
 
     Sibling sections, and siblings with the same attributes, are parts of one box.
     """

@@ -70,7 +70,7 @@ def remove_near_duplicates(
 def _components(
     docs: DataFrame, shingle_words: int, threshold: float, shard_bytes: int
 ) -> DataFrame:
-    """Per row with an id: `doc_id`, `digest`, `n_shingles`, `n_links` and its component's `root`."""
+    """Per row with an id: `doc_id`, `digest`, `n_shingles`, `n_links` and its `root` node."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and the threshold in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(1_000_000)

@@ -9,11 +9,17 @@ the earliest of them are deleted.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.llm.expressions import let, merged_spans, parts_between, total_length, with_group_totals
+from tarn.llm.expressions import (
+    DOCUMENT,
+    let,
+    merged_spans,
+    parts_between,
+    total_length,
+    with_group_totals,
+)
 from tarn.operators.frames import derive
 from tarn.session import checkpoint
 
-DOCUMENT = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text)) AS document"
 LINES = r"split(text, '\n')"
 
 
@@ -65,7 +71,8 @@ def fingerprints(docs: DataFrame, min_lines: int) -> DataFrame:
         f"slice(lines, start + 1, {min_lines}).hash",
         "start + int(array_position(hashes, array_min(hashes))) - 1",
     )
-    minima = f"array_distinct(transform(sequence(0, size(lines) - {min_lines}), start -> {minimum}))"
+    starts = f"sequence(0, size(lines) - {min_lines})"
+    minima = f"array_distinct(transform({starts}, start -> {minimum}))"
     reach = f"least(at, {min_lines - 1})"
     around = f"slice(lines, at - {reach} + 1, {reach} + {min_lines})"
     chosen = f"transform({minima}, at -> struct(lines[at].hash AS fingerprint, {around} AS around))"

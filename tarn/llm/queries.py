@@ -121,3 +121,20 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by a similarity of 0.9 between three-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return jaccard.similar_documents(docs, shingle_words=3, threshold=0.9).drop("digest")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        quality_scores,
+        toxicity_scores,
+        texts_without_repeated_lines,
+        repeated_bytes,
+        jaccard_components,
+        benchmark_leaks,
+        nearest_embeddings,
+        bpe_round_trip,
+        stored_tokens,
+    )
+}

@@ -91,7 +91,8 @@ def map_shingle_sets(
         totals, _ = _unpack(blocks.sort_by("bucket")["counts"])
         return as_table(work(shard, sets, np.repeat(totals, sets.counts()[1])), schema)
 
-    blocks = map_groups(texts, "shard", count, "shard int, bucket int, tokens binary, counts binary")
+    sent = "shard int, bucket int, tokens binary, counts binary"
+    blocks = map_groups(texts, "shard", count, sent)
     totals = map_groups(blocks, "bucket", _add_up, "shard int, bucket int, counts binary")
     return texts.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(finish, columns)
 

@@ -179,7 +179,7 @@ def _set_copies_aside(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
 
 
 def _previous_factor_spans(segments: pa.Table, min_bytes: int) -> pa.Table:
-    """What repeats in `segments`, which are in corpus order and hold all that their anchors have."""
+    """What repeats in `segments`, which are all those of their anchors, in corpus order."""
     _, anchor, uses = np.unique(segments["anchor"], return_inverse=True, return_counts=True)
     segments = segments.filter(pa.array(uses[anchor] > 1))
     if not len(segments):

@@ -111,7 +111,8 @@ def find_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _pack_group(rows: pa.Table) -> dict:
     """One row of the matrix. A member is stored as the places of its tokens in the union."""
     rows = rows.combine_chunks().to_batches()[0]
-    tokens, offsets = rows["tokens"].flatten().to_numpy(), offsets_of(rows["tokens"].value_lengths())
+    tokens = rows["tokens"].flatten().to_numpy()
+    offsets = offsets_of(rows["tokens"].value_lengths())
     union, places = np.unique(tokens, return_inverse=True)
     lists = {
         "union": union,

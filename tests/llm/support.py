@@ -3,7 +3,6 @@
 import random
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from importlib.resources import files
 
 import duckdb
 import pandas as pd
@@ -11,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.llm.duckdb_sql import statement
 from tarn.llm.tables import SCHEMAS
 from tarn.llm.tasks import BATCH_SETTING
 from tarn.operators.frames import small_table
@@ -27,8 +27,8 @@ ODD_TEXTS = [
     "it's  they'll 'S we'd've ",
     "trailing spaces  ",
     "\n\n indented\r\n\tcode(x[1]) += 2.5e3;\n",
-    "naïve café  no break　 \u0085  end —dash",
-    "漢字かな交じり文 🙂👩‍👩‍👧 ½ Ⅷ ٣",
+    "naïve café \u00a0no\u2003break\u3000 \u0085 \u2028end —dash",
+    "漢字かな交じり文 🙂👩\u200d👩\u200d👧 ½ Ⅷ ٣",
     "nul\x00 and \x1c\x1f controls \x7f",
     "<|endoftext|> is plain text",
 ]
@@ -78,7 +78,7 @@ def sql_result(name: str, data_dir: str) -> pd.DataFrame:
     with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for table in SCHEMAS:
             connection.register(table, pq.read_table(table_path(data_dir, table)))
-        return connection.sql((files("tarn.llm") / "sql" / f"{name}.sql").read_text()).df()
+        return connection.sql(statement(name)).df()
 
 
 def physical_plan(df: DataFrame) -> str:

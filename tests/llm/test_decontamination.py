@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tarn.llm.decontamination import find_contamination, remove_contaminated
+from tarn.llm.decontamination import Matching, find_contamination, remove_contaminated
 from tarn.llm.hamming import join_within_radius
 from tarn.llm.queries import benchmark_leaks
 from tarn.operators.frames import small_table
@@ -78,7 +78,8 @@ def brute_force(rows, items):
 def test_matches_are_exactly_the_similar_windows_within_the_radius(spark):
     docs, items = documents(spark, ROWS), benchmark(spark, ITEMS)
     columns = ("doc_id", "item_id", "start", "n_words", "similarity", "distance")
-    at_any_distance = tuples(find_contamination(docs, items, radius=64, n_blocks=32), *columns)
+    anywhere = Matching(radius=64, n_blocks=32)
+    at_any_distance = tuples(find_contamination(docs, items, anywhere), *columns)
     assert [row[:-1] for row in at_any_distance] == in_order(brute_force(ROWS, ITEMS))
     assert all(distance == 0 for *_, similarity, distance in at_any_distance if similarity == 1)
 
@@ -89,6 +90,17 @@ def test_matches_are_exactly_the_similar_windows_within_the_radius(spark):
     assert len(near) >= 0.9 * len(at_any_distance)
 
 
+def test_fingerprinting_every_window_finds_nothing_more(spark):
+    docs = documents(spark, [row for row in ROWS if len(row[1] or "") < 5000])
+    every = find_contamination(docs, benchmark(spark, ITEMS), Matching(skip_hopeless=False))
+    assert tuples(every) == tuples(find_contamination(docs, benchmark(spark, ITEMS))) != []
+
+
+def test_no_step_runs_python(spark, tiny_dir, plans):
+    benchmark_leaks(spark, tiny_dir).toArrow()
+    assert len(plans) > 1 and not re.search("Python|Pandas|InArrow", "".join(plans))
+
+
 @pytest.mark.parametrize("radius, n_blocks", [(3, 4), (14, 5), (11, 8)])
 def test_the_index_finds_every_pair_within_the_radius_once(spark, radius, n_blocks):
     rng = random.Random(radius)

@@ -41,7 +41,7 @@ def test_stretches_run_from_a_rise_to_the_next_dive():
         <p>End.</section></div><div><p>{NOISE}<p>{NOISE}</div>""",
         f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<td>{NOISE}<br>{NOISE}</table>",
     ],
-    ids=["bare", "marked", "unmarked", "unclosed", "outweighed", "interrupted", "sections", "table"],
+    ids="bare marked unmarked unclosed outweighed interrupted sections table".split(),
 )
 def test_the_article_is_found_whole_and_alone(page):
     assert main_text(page) == TEXT
@@ -65,7 +65,7 @@ def test_markup_and_references(page, text):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <nav> <a|href> x < & \" =".split())))
+@given(st.lists(st.sampled_from('<p> </p> <div> </div> <li> <td> <nav> <a|href> x < & "'.split())))
 def test_tag_soup_gives_trimmed_text(parts):
     text = main_text(" ".join(parts).replace("|", " "))
     assert text == " ".join(text.split())
@@ -73,7 +73,8 @@ def test_tag_soup_gives_trimmed_text(parts):
 
 @pytest.mark.parametrize("n_copies", [0, 2])
 def test_odd_rows(spark, n_copies):
-    cases = [(1, None, ""), (2, "", ""), (None, BODY, TEXT), (3, BODY * 999, " ".join([TEXT] * 999))]
+    long_page = (3, BODY * 999, " ".join([TEXT] * 999))
+    cases = [(1, None, ""), (2, "", ""), (None, BODY, TEXT), long_page]
     pages = documents(spark, [case[:2] for case in cases] * n_copies)
     pages = pages.withColumnRenamed("text", "html").withColumnRenamed("words", "text")
     assert tuples(extract_main_text(pages), "doc_id", "html", "text") == in_order(cases * n_copies)

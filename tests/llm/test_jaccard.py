@@ -68,7 +68,7 @@ def test_small_sets_with_many_ties_at_the_threshold(spark):
 def test_one_row_of_each_component_stays(spark):
     first, second, third = prose(1, 100), prose(2, 100), prose(3, 100)
     stay = [(1, first), (1, second), (4, third), (None, first), (7, None), (8, ""), (8, "")]
-    go = [(1, first), (2, edited(first, 50)), (3, second.upper().replace("É", "é").replace("Ü", "ü"))]
+    go = [(1, first), (2, edited(first, 50)), (3, second.encode().upper().decode())]
     docs = documents(spark, stay + go)
     kept = remove_near_duplicates(docs)
     assert kept.columns == docs.columns

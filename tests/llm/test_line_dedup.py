@@ -1,6 +1,7 @@
 """Repeated runs of lines, against a set of every run seen so far."""
 
 import random
+import re
 
 import pytest
 
@@ -58,7 +59,7 @@ def test_random_lines_and_odd_texts(spark, min_lines):
 def test_repeated_rows_and_ids_and_null_ids(spark):
     run, other = "a\nb\nc", "d\ne\nf"
     rows = [(None, run), (None, run), (1, run), (1, other), (1, other), (2, other)]
-    expected = [(None, run, 0), (None, run, 0), (1, "", 3), (1, other, 0), (1, other, 0), (2, "", 3)]
+    expected = [*[(None, run, 0), (1, other, 0)] * 2, (1, "", 3), (2, "", 3)]
     assert result(spark, rows) == in_order(expected)
 
 
@@ -74,6 +75,11 @@ def test_winnowing_selects_two_lines_in_a_window_and_one(spark):
     assert fingerprints(docs, 9).count() == pytest.approx(1000, rel=0.1)
 
 
+def test_no_step_runs_python(spark, tiny_dir, plans):
+    texts_without_repeated_lines(spark, tiny_dir).toArrow()
+    assert len(plans) > 1 and not re.search("Python|Pandas|InArrow", "".join(plans))
+
+
 def test_stored_documents(spark, sample_dir):
     expected = brute_force(stored_rows(sample_dir, "documents", "doc_id", "text"), 3)
     cleaned = texts_without_repeated_lines(spark, sample_dir)

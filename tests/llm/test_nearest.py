@@ -22,7 +22,7 @@ def vectors(spark, rows, number="int"):
 def brute_force(queries, rows, k, metric):
     for query_id, query in queries:
         scores = [
-            (np.dot(query, row) if metric == "inner_product" else -sum(np.subtract(query, row) ** 2))
+            np.dot(query, row) if metric == "inner_product" else -sum(np.subtract(query, row) ** 2)
             for _, row in rows
         ]
         best = sorted((-score, i) for score, (i, _) in zip(scores, rows) if i != query_id)[:k]
