@@ -3,5 +3,11 @@
 from tarn.cli import main
 from tarn.jobs import JOBS
 
-if __name__ == "__main__":
+
+def run() -> None:
+    """The `tarn` command."""
     main(JOBS)
+
+
+if __name__ == "__main__":
+    run()
