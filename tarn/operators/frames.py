@@ -84,13 +84,14 @@ def number_rows(
     return derive(rows.join(offsets, blocks), **{name: number}).drop("_block", "_offset")
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str], per_core: int = 1) -> DataFrame:
     """Partition by `keys` over all cores, ahead of work that is heavy for its input size.
 
     Adaptive execution merges partitions by their bytes, which would leave a small table that is
-    about to be exploded or fitted in very few tasks.
+    about to be exploded or fitted in very few tasks. Several tasks `per_core` even out groups of
+    very different cost.
     """
-    return df.repartition(task_count(df.sparkSession), *keys)
+    return df.repartition(per_core * task_count(df.sparkSession), *keys)
 
 
 def fits_broadcast(n_rows: int) -> bool:

@@ -75,7 +75,7 @@ def _own_months(days: DataFrame, last_summer: bool) -> DataFrame:
 def _months_with_upstream(
     spark: SparkSession, data_dir: str, variables: Sequence[str], last_summer: bool
 ) -> DataFrame:
-    # Both sides of the join need the months, which are a thirtieth of the days behind them.
+    # All sides of the joins need the months, which are a thirtieth of the days behind them.
     months = checkpoint(_own_months(daily_measurements(spark, data_dir, variables), last_summer))
     taken = UPSTREAM | (UPSTREAM_SUMMERS if last_summer else {})
     feeders = read_table(spark, data_dir, "stations").select("site_id", "upstream_site_id")
@@ -84,7 +84,9 @@ def _months_with_upstream(
         "period_end",
         *(f"{column} AS {name}" for name, column in taken.items()),
     )
-    inflow = feeders.join(offered, "upstream_site_id").drop("upstream_site_id")
+    # Joining month by month spreads a site that feeds very many others over the tasks.
+    asked = months.select(*SITE_PERIOD).join(feeders, SITE)
+    inflow = asked.join(offered, ["upstream_site_id", "period_end"]).drop("upstream_site_id")
     return with_status(months.join(inflow, SITE_PERIOD, "left"))
 
 

@@ -13,7 +13,7 @@ from tarn.jobs import JOBS
 from tarn.session import CHECKPOINT_SETTING, build_session
 from tarn.sources.store import OutputFolder
 from tests.awkward import awkward_tables
-from tests.support import frame, write_tables
+from tests.support import frame, physical_plan, write_tables
 
 # Products, Python row by row, and shuffles to one task of anything but a few rows from each task.
 UNSCALABLE = re.compile(
@@ -86,7 +86,7 @@ def plans() -> Iterator[list[str]]:
 
     def recording(action: Callable) -> Callable:
         def run(df, *arguments):
-            seen.append(df._jdf.queryExecution().executedPlan().toString())
+            seen.append(physical_plan(df))
             return action(df, *arguments)
 
         return run

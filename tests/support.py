@@ -1,6 +1,7 @@
 """Helpers for building small inputs and for comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,6 +65,23 @@ def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
         return connection.sql(sql).to_arrow_table().to_pandas()
 
 
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, int | bool]) -> Iterator[None]:
+    """Give session settings that are otherwise unset these values for a while."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would run for `df`, or has run, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def frame(result: DataFrame | pd.DataFrame) -> pd.DataFrame:
     """A result as a pandas frame."""
     return result.toArrow().to_pandas() if isinstance(result, DataFrame) else result

@@ -18,7 +18,15 @@ from tarn.operators.spatial.polygons import degree_boxes, envelopes, polygon_are
 from tarn.operators.spatial.rivers import Rivers
 from tarn.plans import gridded, stations
 from tarn.sources.store import OutputFolder
-from tests.support import assert_rows, assert_same_rows, frame, read_input, sql_result
+from tests.support import (
+    assert_rows,
+    assert_same_rows,
+    configured,
+    frame,
+    physical_plan,
+    read_input,
+    sql_result,
+)
 
 SITE = ["site_id"]
 MOVES = dict(enumerate([(1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1)], 1))
@@ -129,6 +137,20 @@ def test_an_outlet_in_a_gap_of_the_raster_has_no_basin(spark, monkeypatch):
     assert_rows(delineated(spark, raster, outlets, 4).cells(), [(1, x, 0, 3 - x) for x in range(4)])
 
 
+def test_a_large_sub_basin_is_split_when_the_parts_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    raster = {(x, y): 7 if y else 1 for x in range(100) for y in range(100)}
+    cells = delineated(spark, raster, {y: (99, y) for y in range(50)}, 32).cells()
+    any_size = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+    }
+    with configured(spark, any_size):
+        assert len(cells.collect()) == 100 * 100 + sum(range(51, 100))
+    assert "SortMergeJoin(skew=true) [outlet_x" in physical_plan(cells)
+
+
 @pytest.mark.parametrize("every", [1, 7, 100])
 def test_a_river_that_runs_in_a_circle_through_many_outlets(spark, every):
     eastward, westward = {(x, 0): 1 for x in range(20)}, {(x, 1): 5 for x in range(20)}
