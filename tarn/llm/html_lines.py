@@ -60,7 +60,7 @@ class Element:
     n_lines: int = 0
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Line:
     """The text of a block, how many of its characters are in links, and where it stands."""
 
@@ -69,12 +69,13 @@ class Line:
     block: Element
 
 
-def strip_markup(page: str) -> list[Line]:
+def strip_markup(page: str, trust_wrappers: bool = True) -> list[Line]:
     """The lines of `page` in order, less the elements that say of themselves that they are no text.
 
-    Unclosed and stray tags are tolerated, and the time is linear in the length of the page.
+    Without `trust_wrappers`, forms and elements that only a class or id marks are kept. Unclosed
+    and stray tags are tolerated, and the time is linear in the length of the page.
     """
-    reader, position = _Reader(), 0
+    reader, position = _Reader(trust_wrappers), 0
     for tag in MARKUP.finditer(page):
         reader.add_text(page[position : tag.start()])
         position = tag.end()
@@ -100,7 +101,8 @@ def _role_words(attributes: str) -> set[str]:
 class _Reader:
     """The open elements and the unfinished line, as the tags of a page go by."""
 
-    def __init__(self):
+    def __init__(self, trust_wrappers: bool):
+        self._trust_wrappers = trust_wrappers
         root = Element("html")
         root.block = root
         self._stack = [root]
@@ -142,7 +144,8 @@ class _Reader:
     def _child(self, name: str, attributes: str) -> Element:
         parent = self._stack[-1]
         roles = _role_words(attributes) if attributes and name not in ("html", "body") else set()
-        marks = roles & FURNITURE_WORDS | {name} & FURNITURE_TAGS
+        marks = {name} & FURNITURE_TAGS
+        marks = marks | roles & FURNITURE_WORDS if self._trust_wrappers else marks - {"form"}
         if parent.in_main:
             marks.discard("header")
         outer = parent.block

@@ -41,11 +41,24 @@ def extract_main_text(
 def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTERS) -> str:
     """The blocks of the article in page order, with single spaces and references decoded.
 
-    The heaviest stretch is the article, the first if several tie. Where a list of links or another
-    box interrupts it, its text resumes with every further stretch in the same box.
+    If nothing surges, the whole page may sit in a form or in a wrapper of a misleading name. Those
+    are then looked into, for a surge under a headline.
     """
-    lines = strip_markup(page)
-    if any(line.block.name == "h1" and line.block.in_main for line in lines):
+    article = _article(strip_markup(page), window, surge)
+    if sum(map(_prose_length, article)) < surge and not any(map(_is_headline, article)):
+        wrapped = _article(strip_markup(page, trust_wrappers=False), window, surge)
+        if sum(map(_prose_length, wrapped)) >= surge and any(map(_is_headline, wrapped)):
+            article = wrapped
+    return " ".join(line.text for line in article)
+
+
+def _article(lines: list[Line], window: int, surge: int) -> list[Line]:
+    """The lines of the heaviest stretch, the first if several tie, with a headline just above it.
+
+    Where a list of links or another box interrupts the text, it resumes with every further stretch
+    in the same box.
+    """
+    if any(_is_headline(line) and line.block.in_main for line in lines):
         lines = [line for line in lines if line.block.in_main]
     column: list[Line | None] = []
     for _, boxed in groupby(lines, _box):
@@ -53,19 +66,21 @@ def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTE
     lengths = [_prose_length(line) if line else 0 for line in column]
     stretches = list(between_dives(lengths, window))
     if not stretches:
-        return ""
+        return []
     # On a page of little text, the highest rise is the surge.
     needed = min(surge, max(peak for _, peak in stretches))
 
     def weight(stretch: slice) -> int:
-        marked = any(line.block.in_main or line.block.name == "h1" for line in column[stretch])
+        marked = any(line.block.in_main or _is_headline(line) for line in column[stretch])
         return sum(lengths[stretch]) * (CONTENT_BONUS if marked else 1)
 
     article = max((stretch for stretch, peak in stretches if peak >= needed), key=weight)
     box = _box(column[article.start])
     parts = [stretch for stretch, _ in stretches if _box(column[stretch.start]) == box]
     kept = (part for part, _ in stretches if parts[0].start <= part.start <= parts[-1].start)
-    return " ".join(line.text for stretch in kept for line in column[stretch])
+    text = [line for stretch in kept for line in column[stretch]]
+    above = [] if any(map(_is_headline, text)) else lines[: lines.index(text[0])][-window:]
+    return [*filter(_is_headline, above), *text]
 
 
 def between_dives(lengths: Sequence[int], window: int) -> Iterator[tuple[slice, int]]:
@@ -80,9 +95,13 @@ def between_dives(lengths: Sequence[int], window: int) -> Iterator[tuple[slice,
         start += len(heights)
 
 
+def _is_headline(line: Line) -> bool:
+    return line.block.name == "h1"
+
+
 def _prose_length(line: Line) -> int:
     """The characters outside links; none if links make up the line, unless it is the headline."""
-    if line.block.name == "h1":
+    if _is_headline(line):
         return len(line.text)
     return 0 if line.linked > MAX_LINKED_SHARE * len(line.text) else len(line.text) - line.linked
 

@@ -40,8 +40,10 @@ def test_stretches_run_from_a_rise_to_the_next_dive():
         f"""<div><section><h1>Title</h1><p>{FIRST}</section><section><h2>Yes.</h2><p>{SECOND}
         <p>End.</section></div><div><p>{NOISE}<p>{NOISE}</div>""",
         f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<td>{NOISE}<br>{NOISE}</table>",
+        f"<div><h1>Title</h1><p>Today</p></div><div>{BODY.partition('</h1>')[2]}</div>",
+        f"<form><ul>{LINKS}</ul><div class='page sidebar-left'>{BODY}</div></form><p>Imprint",
     ],
-    ids="bare marked unmarked unclosed outweighed interrupted sections table".split(),
+    ids="bare marked unmarked unclosed outweighed interrupted sections table split wrapped".split(),
 )
 def test_the_article_is_found_whole_and_alone(page):
     assert main_text(page) == TEXT
