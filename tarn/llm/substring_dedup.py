@@ -90,9 +90,11 @@ def _shared_anchors(texts: DataFrame, min_bytes: int, part_segments: int) -> Dat
         return {"anchor": anchors[distinct], "doc_id": ids[distinct], "n": counts[distinct]}
 
     # The first document of a batch with an anchor carries the batch's count. The others carry 0:
-    # they are known to share it and go elsewhere, so a common anchor floods no task.
+    # they are known to share it and go elsewhere, so a common anchor floods no task. Sorting
+    # makes a task that is run again cut the same batches, in whatever order its rows arrive.
     columns = "anchor bigint, doc_id bigint, n int"
-    uses = map_batches(texts.select("doc_id", "content"), count, columns)
+    batches = texts.sortWithinPartitions(*DOCUMENT).select("doc_id", "content")
+    uses = map_batches(batches, count, columns)
     uses = derive(uses, n="sum(n) OVER (PARTITION BY anchor, IF(n = 0, doc_id, NULL))")
     shared = checkpoint(uses.where("n != 1"))
     common = aggregate(

@@ -1,8 +1,8 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
-from collections.abc import Iterable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
 import duckdb
 import pandas as pd
@@ -15,6 +15,7 @@ from tarn.llm.tables import SCHEMAS
 from tarn.llm.tasks import BATCH_SETTING
 from tarn.operators.frames import small_table
 from tarn.sources.tables import table_path
+from tests.support import configured
 
 SYLLABLES = "ba ko lu mi ne ra su té vo zü sha ting".split()
 
@@ -81,21 +82,6 @@ def sql_result(name: str, data_dir: str) -> pd.DataFrame:
         return connection.sql(statement(name)).df()
 
 
-def physical_plan(df: DataFrame) -> str:
-    """The plan that Spark would run, as text."""
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
-    """Give a session setting that is otherwise unset a value for a while."""
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
-
-
 def small_batches(spark: SparkSession) -> AbstractContextManager:
     """Make even a small table reach Python in many batches."""
-    return setting(spark, BATCH_SETTING, 2000)
+    return configured(spark, {BATCH_SETTING: 2000})

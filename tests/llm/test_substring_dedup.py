@@ -20,13 +20,12 @@ from tests.llm.support import (
     documents,
     edited,
     in_order,
-    physical_plan,
     prose,
-    setting,
     small_batches,
     stored_rows,
     tuples,
 )
+from tests.support import configured, physical_plan
 
 
 def brute_force(rows, min_bytes):
@@ -123,7 +122,7 @@ def test_stored_documents(spark, sample_dir):
 
 
 def test_texts_are_shuffled_once(spark, tiny_dir):
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         report = repeated_bytes(spark, tiny_dir)
         report.collect()
     assert re.search(r"ReusedExchange \[doc_id.*content", physical_plan(report))
