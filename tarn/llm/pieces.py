@@ -7,6 +7,7 @@ were seen before. So texts are cut where a match is certain to end, and only new
 import os
 import string
 from collections.abc import Callable, Iterable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -70,9 +71,10 @@ class PieceEncoder:
     def _look_up(self, pieces: np.ndarray) -> pa.Array:
         if self._memo_bytes > MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        encoded = list(map(self._memo.get, pieces))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encode_pieces(pieces[new].tolist())):
-            encoded[place] = self._memo[pieces[place]] = ids
-            self._memo_bytes += ENTRY_BYTES + len(pieces[place]) + len(ids)
+        encoded = np.fromiter(map(self._memo.get, pieces), object, len(pieces))
+        new = ~encoded.astype(bool)
+        unknown = pieces[new].tolist()
+        encoded[new] = fresh = np.fromiter(self._encode_pieces(unknown), object, len(unknown))
+        self._memo.update(zip(unknown, fresh))
+        self._memo_bytes += ENTRY_BYTES * len(unknown) + sum(map(len, chain(unknown, fresh)))
         return pa.array(encoded, pa.large_binary())

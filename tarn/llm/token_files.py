@@ -12,7 +12,7 @@ the shards before it, so `base + offset` is a position in the whole corpus.
 
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tarn.llm.arrays import cut_bytes, flat_bytes
+from tarn.llm.arrays import cut_bytes, flat_bytes, objects, offsets_of
 from tarn.llm.pieces import TOKEN_ID, PieceEncoder
 from tarn.llm.tasks import BATCH_BYTES, map_partitions, per_worker
 from tarn.operators.frames import derive, spread
@@ -31,6 +31,7 @@ from tarn.sources.files import FileSystem
 SHARD_COLUMNS = "shard int, name string, dtype string, n_documents bigint, n_tokens bigint"
 INT64 = np.dtype("<i8")
 NULL_ID = np.iinfo(INT64).min
+PIECES_PER_CALL = 256
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -98,28 +99,42 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_all(texts: list[bytes], step: int) -> Iterator[bytes]:
-        for start in range(0, len(texts), step):
-            some = [text.decode() for text in texts[start : start + step]]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, TOKEN_ID).tobytes()
-
     def encode_whole(texts: pa.Array) -> pa.Array:
-        encoded = encode_all(cut_bytes(*flat_bytes(texts)).to_pylist(), step=16)
-        return pa.array(encoded, pa.large_binary())
+        encodings = (tokenizer.encode(t or "", add_special_tokens=False) for t in objects(texts))
+        return pa.array((np.array(e.ids, TOKEN_ID).tobytes() for e in encodings), pa.large_binary())
+
+    if not _splits_by_pattern_alone(tokenizer):
+        return encode_whole
+
+    # Such a vocabulary spells each byte as one character.
+    vocabulary = tokenizer.get_vocab()
+    n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode_pieces(pieces: list[bytes]) -> Iterator[bytes]:
+        """One call for many pieces, whose ids are told apart by the bytes that they cover."""
+        for some in batched(pieces, PIECES_PER_CALL):
+            (encoding,) = tokenizer.encode_batch_fast(
+                [list(map(bytes.decode, some))], is_pretokenized=True, add_special_tokens=False
+            )
+            ids = np.array(encoding.ids, TOKEN_ID)
+            bounds = np.searchsorted(offsets_of(n_bytes[ids]), offsets_of(list(map(len, some))))
+            yield from objects(cut_bytes(ids, bounds))
 
-    if _splits_by_pattern_alone(tokenizer):
-        return PieceEncoder(lambda pieces: encode_all(pieces, step=4096))
-    return encode_whole
+    return PieceEncoder(encode_pieces)
 
 
 def _splits_by_pattern_alone(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+    """Whether this is plain byte-level BPE, for which `pieces` knows where texts can be cut."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
