@@ -3,7 +3,8 @@
 A window of a document, as many words long as an item, is a bag of shingles. A shingle weighs less
 the more items have it, so the stock phrases of a benchmark count for little. Windows and items get
 a 64-bit SimHash, a multi-index join pairs all those within a Hamming radius, and the exact weighted
-Jaccard similarity of the two bags decides.
+Jaccard similarity of the two bags decides. Windows start at every word; only those that a bound on
+that similarity rules out for all items at once are spared their fingerprint.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tarn.functions.numbers import literal
-from tarn.llm.expressions import DOCUMENT, let
+from tarn.llm.expressions import DOCUMENT, join_rare_hashes, let
 from tarn.llm.hamming import join_within_radius
 from tarn.operators.frames import aggregate, broadcast_if_small, derive, spread
 from tarn.session import checkpoint, checkpoint_counting
@@ -116,12 +117,13 @@ class _Items:
             rarity=self._rarity("count(DISTINCT item)"),
             sizes="sort_array(collect_set(n_words))",
         )
-        self.shingles = broadcast_if_small(checkpoint(shingles), self.n_words)
+        self.shingles = checkpoint(shingles)
 
     def sketch(self, passages: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per passage of `words`: `n_words`, its `bag`, the bag's `weight`, and its SimHash."""
         keys = [*keys, "n_words"]
-        shingles = self._shingles(passages, keys[:-1]).join(self.shingles, "shingle", "left")
+        rarities = broadcast_if_small(self.shingles, self.n_words)
+        shingles = self._shingles(passages, keys[:-1]).join(rarities, "shingle", "left")
         weight = f"sum(coalesce(rarity, {self._rarity('1')}))"
         bits = (
             f"shiftleft(bigint(2 * sum(weight * getbit(shingle, {bit})) > sum(weight)), {bit})"
@@ -187,7 +189,7 @@ def _hopeful_starts(texts: DataFrame, items: _Items, threshold: float) -> DataFr
         "document", "place", "xxhash64(slice(words, place + 1, width)) AS shingle"
     )
     known = aggregate(
-        shingles.join(items.shingles, "shingle"),
+        join_rare_hashes(shingles, items.shingles, "shingle", items.n_words),
         ["document"],
         places="sort_array(collect_set(place))",
         sizes="array_distinct(flatten(collect_set(sizes)))",

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tarn.operators.frames import aggregate, derive
+from tarn.operators.frames import aggregate, derive, fits_broadcast
 
 N_SALTS = 64
+FILTER_WORDS = 500_000
 
 # A key for a row that joins can use even where its id is null, or shared with another text.
 DOCUMENT = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text)) AS document"
@@ -33,6 +35,21 @@ def with_group_totals(
     return salted.join(copies, [key, "_salt"]).drop("_salt", "_salts")
 
 
+def join_rare_hashes(rows: DataFrame, table: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Join on `key`, a 64-bit hash that few of `rows` find in `table`, of at most `n_rows`.
+
+    A table that is too large to broadcast sends a Bloom filter of a fixed size instead, which keeps
+    most of the other rows out of the shuffle for up to some ten million keys.
+    """
+    if fits_broadcast(n_rows):
+        return rows.join(F.broadcast(table), key)
+    word = f"pmod({key} >> 18, {FILTER_WORDS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(({key} >> {shift}) & 63))" for shift in (0, 6, 12))
+    words = F.broadcast(aggregate(table, [word], _bits=f"bit_or({bits})"))
+    likely = rows.selectExpr("*", word).join(words, "_word").where(f"(_bits | {bits}) = _bits")
+    return likely.drop("_word", "_bits").join(table.hint("merge"), key)
+
+
 def merged_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, `removed`: the maximal runs that its spans [`start`, `end`) cover, in order.
 

@@ -9,6 +9,7 @@ import pytest
 from tarn.llm.decontamination import Matching, find_contamination, remove_contaminated
 from tarn.llm.hamming import join_within_radius
 from tarn.llm.queries import benchmark_leaks
+from tarn.operators import frames
 from tarn.operators.frames import small_table
 from tests.llm.support import ODD_TEXTS, documents, edited, in_order, prose, stored_rows, tuples
 
@@ -131,7 +132,10 @@ def test_empty_tables(spark, rows, items):
     assert remove_contaminated(documents(spark, rows), benchmark(spark, items)).count() == len(rows)
 
 
-def test_stored_documents(spark, sample_dir):
+@pytest.mark.parametrize("max_broadcast_rows", [frames.MAX_BROADCAST_ROWS, 0])
+def test_stored_documents(spark, sample_dir, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+
     def spaced(table, key):
         rows = stored_rows(sample_dir, table, key, "text")
         return [(row_id, f" {' '.join(words_of(text))} ") for row_id, text in rows]
