@@ -29,7 +29,7 @@ GROUP_COLUMNS = f"""
     copies array<bigint>, sizes array<bigint>, members array<array<int>>"""
 
 # The intended size of a group, which bounds the memory for comparing two of them.
-GROUP_MEMBERS, GROUP_TOKENS = 512, 1 << 18
+GROUP_MEMBERS, GROUP_TOKENS = 128, 1 << 17
 COLUMNS_AT_ONCE = 4096
 
 
