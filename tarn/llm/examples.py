@@ -19,4 +19,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     rows = docs.select("doc_id", "text").join(broadcast_if_small(chosen, max_rows), "doc_id")
     rows = aggregate(rows, ["doc_id", "label"], text="coalesce(min(text), '')")
-    return aggregate(spread(rows, ["text"]), ["text"], label="max(label)")
+    return spread(aggregate(rows, ["text"], label="max(label)"), ["text"])
