@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Give session settings these values for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -67,14 +84,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     Nothing will need the shuffles behind it again, so Spark is told to release their disk at once
     instead of at some later garbage collection.
     """
-    spark = df.sparkSession
-    shared_folder(spark)
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, True)
-    try:
-        return df.checkpoint()
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+    shared_folder(df.sparkSession)
+    with configured(df.sparkSession, {RELEASE_SHUFFLES: True}):
+        # A frame reads the setting when it is made, and not when it runs.
+        return df.select("*").checkpoint()
 
 
 def checkpoint_counting(df: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tarn.functions.numbers import literal
 from tarn.operators.frames import aggregate, derive, newest
+from tarn.session import configured
 from tarn.sources.store import PARQUET, OutputFolder
 
 # The first and the last day of some months within one year.
@@ -20,6 +21,8 @@ Span = tuple[date, date]
 MAX_PIECES = 32
 # A stream replays only its last batch, so this is far more than resuming needs.
 REMEMBERED_LOADS = 1000
+# A small load over many years costs by its files and not by its bytes, so it should use all cores.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def month_spans(rows: DataFrame, day: str = "obs_date") -> list[Span]:
@@ -94,7 +97,8 @@ class _YearlyTable:
 
         def save(path: str) -> dict:
             gathered = derive(rows, part=part).hint("rebalance", "part")
-            gathered.write.parquet(path, partitionBy="part")
+            with configured(rows.sparkSession, SMALL_TASKS):
+                gathered.write.parquet(path, partitionBy="part")
             added = {p: [*state["pieces"].get(p, []), number] for p in self._parts_of(number)}
             return state | {"pieces": state["pieces"] | added}
 

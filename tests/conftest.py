@@ -26,6 +26,7 @@ UNSCALABLE = re.compile(
 def spark(tmp_path_factory):
     settings = {
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",

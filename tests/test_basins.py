@@ -17,11 +17,11 @@ from tarn.operators.spatial.outlines import trace_outlines
 from tarn.operators.spatial.polygons import degree_boxes, envelopes, polygon_areas
 from tarn.operators.spatial.rivers import Rivers
 from tarn.plans import gridded, stations
+from tarn.session import configured
 from tarn.sources.store import OutputFolder
 from tests.support import (
     assert_rows,
     assert_same_rows,
-    configured,
     frame,
     physical_plan,
     read_input,

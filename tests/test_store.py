@@ -1,6 +1,7 @@
 """Saved results: replaced whole, reused when still valid, and never left half-written."""
 
 import os
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tarn.operators.frames import small_table
-from tarn.session import CHECKPOINT_SETTING, shared_folder
+from tarn.session import CHECKPOINT_SETTING, checkpoint, shared_folder
 from tarn.sources.matrices import read_matrix
 from tarn.sources.store import CSV, PARQUET, SEMICOLON_TEXT, OutputFolder, VersionedFolder
 from tarn.sources.tables import tables_signature
@@ -135,6 +136,19 @@ def test_unnamed_output_goes_to_the_configured_shared_folder(spark):
     assert Path(spark.conf.get(CHECKPOINT_SETTING)).name in OutputFolder(spark).path
 
 
+def test_a_checkpoint_releases_the_shuffles_behind_it(spark):
+    def shuffle_files():
+        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
+
+    before = shuffle_files()
+    saved = checkpoint(spark.range(100).repartition(3, "id"))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert saved.distinct().count() == 100 and shuffle_files() - before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
