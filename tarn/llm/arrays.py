@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
 # The odd 64-bit number nearest to the golden ratio's fraction, which spreads bits well.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -28,6 +29,13 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Copies of stretches of `data`, which may overlap and should be of similar lengths."""
+    width = lengths.max(initial=1)
+    rows = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[starts]
+    return cut_bytes(rows[np.arange(width) < lengths[:, None]], offsets_of(lengths))
+
+
 def objects(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Strings or bytes as Python objects; several times faster than `to_pylist`."""
     return values.to_numpy(zero_copy_only=False)
@@ -51,6 +59,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    values = objects(strings.cast(pa.large_binary()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def combine_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ordered pair of 64-bit values."""
     mixed = left * MULTIPLIER
@@ -82,11 +96,6 @@ class Words:
         counts = np.bincount(text_of, minlength=len(texts))
         return cls(coded.dictionary, codes[real], text_of, counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word."""
-        words = objects(self.distinct.cast(pa.large_binary()))
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum of a value that is given for every word of the batch."""
         return np.bincount(self.text_of, values, minlength=len(self.counts))

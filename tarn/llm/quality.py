@@ -6,6 +6,7 @@ layer are learned together by stochastic gradient descent.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,12 +14,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tarn.llm.arrays import Words, combine_hashes, objects, offsets_of, ranges, run_starts
+from tarn.llm.arrays import (
+    Words,
+    combine_hashes,
+    objects,
+    offsets_of,
+    ranges,
+    run_starts,
+    string_hashes,
+)
 from tarn.llm.examples import labelled_sample
-from tarn.llm.tasks import add_columns, map_batches, per_worker
+from tarn.llm.tasks import add_columns, map_partitions, per_worker
 from tarn.operators.frames import derive
 
 N_CLASSES = 2
+WORDS_AT_ONCE, EXAMPLES_AT_ONCE = 8192, 128
 
 # The one reserved bucket, which gives even an empty text a feature.
 END_OF_TEXT = 0
@@ -41,13 +51,13 @@ class Subwords:
         codes = np.where(run_starts(words.codes, words.text_of), words.codes, len(words.distinct))
         return replace(words, distinct=distinct, codes=codes)
 
-    def of_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a word code and a bucket: for the word, and for the n-grams of `<word>`."""
-        marked = "".join(f"<{word}>" for word in objects(words.distinct))
+    def of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a word's number and a bucket: for the word, and for the n-grams of `<word>`."""
+        marked = "".join(f"<{word}>" for word in objects(words))
         letters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
-        codes = np.arange(len(words.distinct))
-        word_of = np.repeat(codes, pc.utf8_length(words.distinct).to_numpy() + 2)
-        owners, hashes, grams = [codes], [words.hashes()], letters
+        numbers = np.arange(len(words))
+        word_of = np.repeat(numbers, pc.utf8_length(words).to_numpy() + 2)
+        owners, hashes, grams = [numbers], [string_hashes(words)], letters
         for length in range(1, max(self.gram_lengths) + 1):
             if length in self.gram_lengths:
                 inside = word_of[: len(grams)] == word_of[length - 1 :]
@@ -59,26 +69,33 @@ class Subwords:
     def of_pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a text's number and a bucket: for its neighbouring words, and for its end."""
         first = np.flatnonzero(words.text_of[:-1] == words.text_of[1:])
-        hashes = words.hashes()[words.codes]
+        hashes = string_hashes(words.distinct)[words.codes]
         buckets = self._buckets(combine_hashes(hashes[first], hashes[first + 1]))
         texts = np.arange(len(words.counts))
         ends = np.full(len(texts), END_OF_TEXT)
         return np.append(words.text_of[first], texts), np.append(buckets, ends)
 
-    def counts(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
-        """Per text, the buckets that it uses and how often it uses each."""
+    def shares(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+        """Per text, the buckets that it uses and the share of its features in each."""
         words = self.split(texts)
-        owners, buckets = self.of_words(words)
+        owners, buckets = self.of_words(words.distinct)
         sizes = np.bincount(owners, minlength=len(words.distinct))
-        uses = ranges(offsets_of(sizes)[words.codes], sizes[words.codes])
-        cells = np.repeat(words.text_of, sizes[words.codes]) * self.n_buckets
-        cells += buckets[np.argsort(owners, kind="stable")][uses]
+        uses, times = np.unique(words.text_of * len(sizes) + words.codes, return_counts=True)
+        text, word = np.divmod(uses, len(sizes))
+        by_word = buckets[np.argsort(owners, kind="stable")]
+        cells = by_word[ranges(offsets_of(sizes)[word], sizes[word])]
+        cells += np.repeat(text * self.n_buckets, sizes[word])
         pair_texts, pair_buckets = self.of_pairs(words)
         cells = np.append(cells, pair_texts * self.n_buckets + pair_buckets)
-        cells, counts = np.unique(cells, return_counts=True)
+        times = np.append(np.repeat(times, sizes[word]), np.ones_like(pair_texts))
+        times = times[np.argsort(cells)]
+        cells.sort()
+        firsts = np.flatnonzero(run_starts(cells))
+        cells, counts = cells[firsts], np.add.reduceat(times, firsts)
         offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * self.n_buckets)
         used = pa.ListArray.from_arrays(offsets, (cells % self.n_buckets).astype(np.int32))
-        return used, pa.ListArray.from_arrays(offsets, counts.astype(np.int32))
+        shares = counts / np.repeat(np.add.reduceat(counts, offsets[:-1]), np.diff(offsets))
+        return used, pa.ListArray.from_arrays(offsets, shares.astype(np.float32))
 
     def _buckets(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes % np.uint64(self.n_buckets - 1)).astype(np.int64) + 1
@@ -99,15 +116,16 @@ class QualityModel:
         # feature to average: what it adds to the logit of class 1 over that of class 0.
         margins = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
         words = self.subwords.split(texts)
-        owners, buckets = self.subwords.of_words(words)
-        pair_texts, pair_buckets = self.subwords.of_pairs(words)
-
-        def total(values: np.ndarray) -> np.ndarray:
-            of_word = np.bincount(owners, values[buckets], minlength=len(words.distinct))
-            of_pairs = np.bincount(pair_texts, values[pair_buckets], minlength=len(texts))
-            return words.sum_by_text(of_word[words.codes]) + of_pairs
-
-        margin = total(margins) / total(np.ones_like(margins)) + self.bias[1] - self.bias[0]
+        word_sums, word_sizes = np.zeros((2, len(words.distinct)))
+        for start in range(0, len(words.distinct), WORDS_AT_ONCE):
+            some = slice(start, start + WORDS_AT_ONCE)
+            owners, buckets = self.subwords.of_words(words.distinct[some])
+            word_sums[some] = np.bincount(owners, margins[buckets])
+            word_sizes[some] = np.bincount(owners)
+        owners, buckets = self.subwords.of_pairs(words)
+        sums = words.sum_by_text(word_sums[words.codes]) + np.bincount(owners, margins[buckets])
+        sizes = words.sum_by_text(word_sizes[words.codes]) + np.bincount(owners)
+        margin = sums / sizes + self.bias[1] - self.bias[0]
         return np.exp(-np.logaddexp(0, -margin))
 
 
@@ -129,13 +147,15 @@ def train_quality_model(
     `steps` updates the model by one example. Without any example, every text scores 0.5.
     """
 
-    def count_features(batch: pa.RecordBatch) -> dict:
-        buckets, counts = subwords.counts(batch["text"])
-        return {"key": batch["key"], "label": batch["label"], "buckets": buckets, "counts": counts}
+    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for rows in pa.table(batch).to_batches(max_chunksize=EXAMPLES_AT_ONCE):
+                buckets, shares = subwords.shares(rows["text"])
+                yield dict(key=rows["key"], label=rows["label"], buckets=buckets, shares=shares)
 
     sample = derive(labelled_sample(docs, labels, label, max_examples), key="xxhash64(text)")
-    columns = "key bigint, label int, buckets array<int>, counts array<int>"
-    examples = map_batches(sample, count_features, columns).toArrow().sort_by("key")
+    columns = "key bigint, label int, buckets array<int>, shares array<float>"
+    examples = map_partitions(sample, count_features, columns).toArrow()
 
     random = np.random.default_rng(seed)
     model = QualityModel(
@@ -145,7 +165,8 @@ def train_quality_model(
         bias=np.zeros(N_CLASSES, np.float32),
     )
     if len(examples):
-        epochs = [random.permutation(len(examples)) for _ in range(0, steps, len(examples))]
+        by_key = np.argsort(examples["key"])
+        epochs = [random.permutation(by_key) for _ in range(0, steps, len(examples))]
         _descend(model, examples, np.concatenate(epochs)[:steps], learning_rate)
     return model
 
@@ -153,8 +174,8 @@ def train_quality_model(
 def _descend(model: QualityModel, examples: pa.Table, order: np.ndarray, rate: float) -> None:
     """Lower the cross-entropy example by example, at a rate that falls to zero."""
     classes = (examples["label"].to_numpy() > 0).astype(int)
-    buckets = objects(examples["buckets"])
-    shares = [(counts / counts.sum()).astype(np.float32) for counts in objects(examples["counts"])]
+    buckets = [row.values.to_numpy() for row in examples["buckets"]]
+    shares = [row.values.to_numpy() for row in examples["shares"]]
     embeddings, output, bias = model.embeddings, model.output, model.bias
     # An average over many features moves little when each of them does, so they take longer steps.
     stride = 1 / np.median([share @ share for share in shares])

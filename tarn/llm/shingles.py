@@ -15,7 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tarn.llm.arrays import Words, combine_hashes, cut_bytes, flat_bytes, offsets_of, run_starts
+from tarn.llm.arrays import (
+    Words,
+    combine_hashes,
+    cut_bytes,
+    flat_bytes,
+    offsets_of,
+    run_starts,
+    string_hashes,
+)
 from tarn.llm.tasks import Columns, arrow_schema, as_table, map_batches, map_groups
 from tarn.operators.frames import aggregate, derive
 from tarn.session import task_count
@@ -35,7 +43,7 @@ class ShingleSets:
     def of(cls, texts: pa.ChunkedArray, shingle_words: int) -> "ShingleSets":
         """Words lie between ASCII white space, with A-Z lowered. Fewer words are one shingle."""
         words = Words.split(pc.ascii_lower(texts.combine_chunks()))
-        hashes = words.hashes()[words.codes]
+        hashes = string_hashes(words.distinct)[words.codes]
         words_left = offsets_of(words.counts)[1:][words.text_of] - np.arange(len(hashes))
         tokens = hashes.copy()
         for step in range(1, shingle_words):

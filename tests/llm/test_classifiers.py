@@ -66,8 +66,8 @@ def test_quality_is_the_softmax_of_the_average_over_the_whole_text(quality_model
     model = quality_model
     texts = pa.array([*ODD_TEXTS, junk(2), f"{prose(1, 2000)} {junk(1) * 500}"])
     expected = []
-    for buckets, counts in zip(*(column.to_pylist() for column in model.subwords.counts(texts))):
-        odds = np.exp(np.average(model.embeddings[buckets], 0, counts) @ model.output + model.bias)
+    for buckets, shares in zip(*(column.to_pylist() for column in model.subwords.shares(texts))):
+        odds = np.exp(np.array(shares) @ model.embeddings[buckets] @ model.output + model.bias)
         expected.append(odds[1] / odds.sum())
     assert model.probabilities(texts) == pytest.approx(expected, abs=1e-5)
     assert expected[-1] < 0.5
