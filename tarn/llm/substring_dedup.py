@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tarn.llm.arrays import cut_bytes, flat_bytes, offsets_of, ranges, run_starts
+from tarn.llm.arrays import flat_bytes, ranges, run_starts, substrings
 from tarn.llm.expressions import merged_spans, parts_between, total_length
 from tarn.llm.suffixes import gram_hashes, longest_previous_factors, minimizer_runs, suffix_array
 from tarn.llm.tasks import map_batches, map_partitions
@@ -24,6 +24,7 @@ from tarn.session import checkpoint, checkpoint_counting
 DOCUMENT = ["doc_id", "text_hash"]
 SPAN_COLUMNS = "doc_id bigint, text_hash bigint, start int, end int"
 SEGMENT_COLUMNS = f"{SPAN_COLUMNS}, anchor bigint, content binary"
+SEGMENTS_AT_ONCE = 1 << 16
 
 
 def remove_repeated_bytes(
@@ -114,16 +115,23 @@ def _cut_segments(batch: pa.RecordBatch, min_bytes: int) -> Iterator[pa.Table]:
     data, offsets = flat_bytes(batch["content"])
     starts, counts, anchors = minimizer_runs(data, offsets, min_bytes)
     listed = pc.index_in(anchors, batch["anchors"].flatten()).fill_null(-1).to_numpy()
-    starts, counts, anchors, listed = (a[listed >= 0] for a in (starts, counts, anchors, listed))
     texts = pa.table(batch.select([*DOCUMENT, "content"]))
     texts = texts.append_column("start", pa.array(np.zeros(len(texts), np.int64)))
-    segments = _slices(texts, starts, counts + min_bytes - 1).append_column("anchor", [anchors])
-    segments = segments.append_column("n_parts", batch["n_parts"].flatten().take(listed))
-    segments, copies = _set_copies_aside(segments)
+    # A text of one letter has a segment per byte, so they are not all cut out at once.
+    shared = np.flatnonzero(listed >= 0)
+    for some in np.split(shared, range(SEGMENTS_AT_ONCE, len(shared), SEGMENTS_AT_ONCE)):
+        segments = _slices(texts, starts[some], counts[some] + min_bytes - 1)
+        segments = segments.append_column("anchor", [anchors[some]])
+        n_parts = batch["n_parts"].flatten().take(listed[some])
+        yield from _routed(segments.append_column("n_parts", n_parts), min_bytes)
+
 
-    route = copies["text_hash"].to_numpy() ^ copies["start"].to_numpy()
+def _routed(segments: pa.Table, min_bytes: int) -> Iterator[pa.Table]:
+    """`segments` ready for the shuffle: copies without content, and common anchors split."""
+    segments, copies = _set_copies_aside(segments)
+    anywhere = copies["text_hash"].to_numpy() ^ copies["start"].to_numpy()
     nothing = pa.nulls(len(copies), pa.binary())
-    yield copies.append_column("anchor", [route]).append_column("content", nothing)
+    yield copies.append_column("anchor", [anywhere]).append_column("content", nothing)
     yield segments.filter(pc.field("n_parts") == 1)
     for common in segments.filter(pc.field("n_parts") > 1).to_batches(max_chunksize=1024):
         yield _split_by_content(pa.table(common), min_bytes)
@@ -145,7 +153,7 @@ def _slices(rows: pa.Table, starts: np.ndarray, lengths: np.ndarray) -> pa.Table
     data, offsets = flat_bytes(rows["content"])
     row = np.searchsorted(offsets, starts, "right") - 1
     start = rows["start"].to_numpy()[row] + starts - offsets[row]
-    content = cut_bytes(data[ranges(starts, lengths)], offsets_of(lengths))
+    content = substrings(data, starts, lengths)
     document = {name: rows[name].take(row) for name in DOCUMENT}
     return pa.table({**document, "start": start, "end": start + lengths, "content": content})
 

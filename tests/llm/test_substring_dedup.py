@@ -15,6 +15,7 @@ from tarn.llm.arrays import flat_bytes
 from tarn.llm.queries import repeated_bytes
 from tarn.llm.substring_dedup import remove_repeated_bytes
 from tarn.llm.suffixes import longest_previous_factors, minimizer_runs, suffix_array
+from tarn.session import configured
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -25,7 +26,7 @@ from tests.llm.support import (
     stored_rows,
     tuples,
 )
-from tests.support import configured, physical_plan
+from tests.support import physical_plan
 
 
 def brute_force(rows, min_bytes):
@@ -102,6 +103,14 @@ def test_dense_repeats_of_two_letters(spark, min_bytes):
     assert result(spark, rows, min_bytes, 20) == in_order(brute_force(rows, min_bytes))
 
 
+def test_millions_of_one_letter_leave_one(spark):
+    n = 2_000_000
+    assert result(spark, [(1, "x" * n), (2, "y" + "x" * n)]) == [
+        (1, n, n - 1, 1, b"x"),
+        (2, n + 1, n, 1, b"y"),
+    ]
+
+
 def test_repeated_rows_and_ids_and_null_ids(spark):
     text, other = "0123456789", "abcdefghij"
     rows = [(1, text), (1, text), (2, text), (2, other), (None, text), (3, other), (3, other)]
