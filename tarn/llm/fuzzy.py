@@ -11,7 +11,7 @@ from tarn.llm.arrays import objects, offsets_of, ranges, run_starts
 MAX_EDITS = 2
 # A word's automaton has one bit per prefix, and they must fit 64 bits for any word near a term.
 MAX_TERM_LETTERS = 60
-WORDS_AT_ONCE = 2048
+WORDS_AT_ONCE = 512
 
 
 class TermTrie:
@@ -37,52 +37,74 @@ class TermTrie:
         self._term = np.full(len(nodes), -1)
         self._allowed = np.array(list(allowed_edits.values()), int)
         self._most_allowed = np.zeros(len(nodes), int)
+        # Bit n is set if a word of n letters can be near a term below the node.
+        self._lengths = np.zeros(len(nodes), np.int64)
         for term_no, (term, edits) in enumerate(allowed_edits.items()):
             path = [nodes[term[:end]] for end in range(len(term) + 1)]
             self._term[path[-1]] = term_no
             self._most_allowed[path] = np.maximum(self._most_allowed[path], edits)
-        self._lengths = [
-            len(term) + change
-            for term, edits in allowed_edits.items()
-            for change in range(-edits, edits + 1)
-        ]
+            self._lengths[path] |= (2 << len(term) + edits) - (1 << max(len(term) - edits, 0))
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per word, the number of its nearest term (the first of equals, or -1) and the edits."""
+        coded = words.dictionary_encode()
+        words, codes = coded.dictionary, coded.indices.to_numpy()
         terms, edits = np.full(len(words), -1), np.zeros(len(words), int)
-        possible = np.flatnonzero(np.isin(pc.utf8_length(words), self._lengths))
+        possible = np.flatnonzero(self._lengths[0] >> np.minimum(pc.utf8_length(words), 63) & 1)
         for start in range(0, len(possible), WORDS_AT_ONCE):
             some = possible[start : start + WORDS_AT_ONCE]
             word, term, distance = self._walk(words.take(some))
             order = np.lexsort((term, distance, word))
             best = order[run_starts(word[order])]
             terms[some[word[best]]], edits[some[word[best]]] = term[best], distance[best]
-        return terms, edits
+        return terms[codes], edits[codes]
 
     def _walk(self, words: pa.Array) -> list[np.ndarray]:
         """Every pair of a word and a term within the term's edits, with their distance."""
         lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
         places = self._letter_places(words, lengths)
         word, node = np.arange(len(words)), np.zeros(len(words), int)
-        masks = [np.full(len(words), (2 << edits) - 1) for edits in range(MAX_EDITS + 1)]
+        masks = np.tile((2 << np.arange(MAX_EDITS + 1)[:, None]) - 1, len(words))
         found = []
         while len(word):
-            fan_out = self._n_children[node]
-            word, node = np.repeat(word, fan_out), ranges(self._first_child[node], fan_out)
-            matches = places[word, self._letter[node]]
-            before = [np.repeat(mask, fan_out) for mask in masks]
-            masks = [(before[0] << 1) & matches]
-            for fewer, same in zip(before, before[1:]):
-                masks.append((same << 1) & matches | fewer | (fewer | masks[-1]) << 1)
-            alive = np.flatnonzero(np.choose(self._most_allowed[node], masks))
-            word, node, masks = word[alive], node[alive], [mask[alive] for mask in masks]
+            parent, node, matches = self._moves(places, lengths[word], word, node, masks)
+            before = masks.take(parent, axis=1)
+            masks = (before << 1) & matches
+            for edits in range(1, MAX_EDITS + 1):
+                masks[edits] |= before[edits - 1] | (before[edits - 1] | masks[edits - 1]) << 1
+            alive = np.flatnonzero(masks[self._most_allowed[node], np.arange(len(node))])
+            word, node, masks = word[parent[alive]], node[alive], masks.take(alive, axis=1)
             ends = np.flatnonzero(self._term[node] >= 0)
             term = self._term[node[ends]]
-            distance = sum(~mask[ends] >> lengths[word[ends]] & 1 for mask in masks)
+            distance = (~masks[:, ends] >> lengths[word[ends]] & 1).sum(axis=0)
             near = distance <= self._allowed[term]
             found.append((word[ends][near], term[near], distance[near]))
         return [np.concatenate(column) for column in zip(*found)]
 
+    def _moves(
+        self,
+        places: np.ndarray,
+        length: np.ndarray,
+        word: np.ndarray,
+        node: np.ndarray,
+        masks: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each automaton's number with a child that it may move to, and that letter's `places`.
+
+        The child must lead to a term of about the word's `length`. An automaton that has used up
+        its edits can only follow a letter that comes next in its word.
+        """
+        allowed, each = self._most_allowed[node], np.arange(len(node))
+        has_spare = (allowed > 0) & (masks[allowed - 1, each] != 0)
+        fan_out = self._n_children[node]
+        parent, child = np.repeat(each, fan_out), ranges(self._first_child[node], fan_out)
+        fitting = np.flatnonzero(self._lengths[child] >> length[parent] & 1)
+        parent, child = parent[fitting], child[fitting]
+        matches = places.take((word * places.shape[1])[parent] + self._letter[child])
+        follows = (masks[allowed, each] << 1)[parent] & matches != 0
+        possible = np.flatnonzero(has_spare[parent] | follows)
+        return parent[possible], child[possible], matches[possible]
+
     def _letter_places(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """Per word and letter of the trie, a mask with bit i set if that is the word's i-th."""
         letters = np.frombuffer("".join(objects(words)).encode("utf-32-le"), "<i4")
