@@ -257,7 +257,7 @@ def _harmless_near_misses(counts: DataFrame, lexicon: Lexicon, limit: int) -> fr
 
     ordinary = add_columns(counts.where("clean > toxic"), "term", edits, "edits bigint")
     commonest = ordinary.where("edits > 0").orderBy(F.desc("clean"), "term").limit(limit)
-    return frozenset(row.term for row in commonest.collect())
+    return frozenset(row.term for row in commonest.select("term").collect())
 
 
 def _logistic(evidence: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
