@@ -33,7 +33,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class BytePairCodec:
     """Turns Arrow arrays of texts into packed token ids and back."""
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    def __init__(self, ranks: Mapping[bytes, int], memo_bytes: int = 48 << 20):
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._slot_of = PerfectHash(ranks)
         self._slots = sorted(ranks.items(), key=lambda entry: self._slot_of(entry[0]))
@@ -46,7 +46,7 @@ class BytePairCodec:
         }
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
-        self.encode = PieceEncoder(self._encode_pieces)
+        self.encode = PieceEncoder(self._encode_pieces, memo_bytes)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The bytes that each row of packed ids stands for."""

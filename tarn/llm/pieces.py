@@ -20,7 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Token ids travel as one binary value per text, which `np.frombuffer(value, TOKEN_ID)` unpacks.
 TOKEN_ID = np.dtype("<u4")
 
-MEMO_BYTES = 160 << 20
+# What a remembered piece costs beyond its own bytes and those of its ids.
 ENTRY_BYTES = 110
 
 ALPHANUMERIC, PUNCTUATION, OTHER, SPACE, PERHAPS_SPACE = range(5)
@@ -53,10 +53,13 @@ def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes batches of texts by way of `encode_pieces`, whose packed results it remembers."""
+    """Encodes batches of texts by way of `encode_pieces`, whose packed results it remembers.
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], Iterable[bytes]]):
-        self._encode_pieces = encode_pieces
+    Beyond `memo_bytes` it forgets the newer half, since common words were among the first to come.
+    """
+
+    def __init__(self, encode_pieces: Callable[[list[bytes]], Iterable[bytes]], memo_bytes: int):
+        self._encode_pieces, self._limit = encode_pieces, memo_bytes
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
@@ -69,8 +72,10 @@ class PieceEncoder:
         return cut_bytes(packed, packed_bounds[np.searchsorted(bounds, offsets)])
 
     def _look_up(self, pieces: np.ndarray) -> pa.Array:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+        if self._memo_bytes > self._limit:
+            while self._memo_bytes > self._limit // 2:
+                piece, ids = self._memo.popitem()
+                self._memo_bytes -= ENTRY_BYTES + len(piece) + len(ids)
         encoded = np.fromiter(map(self._memo.get, pieces), object, len(pieces))
         new = ~encoded.astype(bool)
         unknown = pieces[new].tolist()

@@ -32,6 +32,7 @@ SHARD_COLUMNS = "shard int, name string, dtype string, n_documents bigint, n_tok
 INT64 = np.dtype("<i8")
 NULL_ID = np.iinfo(INT64).min
 PIECES_PER_CALL = 256
+MEMO_BYTES = 160 << 20
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -121,7 +122,7 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
             bounds = np.searchsorted(offsets_of(n_bytes[ids]), offsets_of(list(map(len, some))))
             yield from objects(cut_bytes(ids, bounds))
 
-    return PieceEncoder(encode_pieces)
+    return PieceEncoder(encode_pieces, MEMO_BYTES)
 
 
 def _splits_by_pattern_alone(tokenizer: Tokenizer) -> bool:
