@@ -1,7 +1,8 @@
 """An exact self-join on the Jaccard similarity of word shingles, and near-duplicate removal.
 
 Copies of a text are joined once, shingles are counted over the whole corpus (`shingles`), links are
-found through a token-group matrix (`token_groups`), and what they connect is one component.
+found through a token-group matrix (`token_groups`, with `families` for the largest groups of near
+copies), and what they connect is one component.
 """
 
 from fractions import Fraction
@@ -10,9 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tarn.llm.components import connected_components
+from tarn.llm.families import links_within_blocks, regroup_by_block
 from tarn.llm.shingles import DIGEST, map_shingle_sets
-from tarn.llm.token_groups import SET_COLUMNS, assign_groups, find_links
-from tarn.operators.frames import aggregate, broadcast_if_small
+from tarn.llm.token_groups import SET_COLUMNS, assign_groups, find_links, pack_groups
+from tarn.operators.frames import aggregate, broadcast_if_small, derive
 from tarn.session import checkpoint, checkpoint_counting
 
 SHARD_BYTES = 4 << 20
@@ -79,8 +81,12 @@ def _components(
     n_bytes = rows.selectExpr("coalesce(sum(n), 0)").first()[0]
     grouping = partial(assign_groups, threshold=ratio)
     sets = map_shingle_sets(docs, n_bytes, shingle_words, shard_bytes, grouping, SET_COLUMNS)
-    sets = checkpoint(sets)
-    links = checkpoint(find_links(sets, ratio))
+    sets, n_in_families = checkpoint_counting(sets, "family IS NOT NULL")
+    grouped = derive(sets.where("family IS NULL"), block="bigint(NULL)")
+    if n_in_families:
+        grouped = grouped.unionByName(regroup_by_block(sets.where("family IS NOT NULL"), ratio))
+    matrix = checkpoint(pack_groups(grouped))
+    links = checkpoint(find_links(matrix, ratio).unionByName(links_within_blocks(matrix)))
 
     texts = (
         sets.select("node", "copies", "size")

@@ -18,19 +18,21 @@ from tarn.llm.arrays import flat_bytes, offsets_of, ranges
 from tarn.llm.components import local_roots
 from tarn.llm.shingles import ShingleSets
 from tarn.llm.tasks import map_groups, map_partitions
-from tarn.session import checkpoint
 
 # A distinct text. Nodes compare by their least document id first.
 NODE = "struct<doc_id: bigint, digest: binary>"
 SET_COLUMNS = f"""
-    node {NODE}, copies bigint, size bigint, group bigint, n_prefix int, tokens array<bigint>"""
+    node {NODE}, copies bigint, size bigint, group bigint, n_prefix int, tokens array<bigint>,
+    family bigint, votes boolean, group_size bigint"""
 GROUP_COLUMNS = f"""
-    group bigint, union array<bigint>, prefix array<bigint>, nodes array<{NODE}>,
+    group bigint, block bigint, union array<bigint>, prefix array<bigint>, nodes array<{NODE}>,
     copies array<bigint>, sizes array<bigint>, members array<array<int>>"""
 
 # The intended size of a group, which bounds the memory for comparing two of them.
 GROUP_MEMBERS, GROUP_TOKENS = 128, 1 << 17
 COLUMNS_AT_ONCE = 4096
+# Up to this many groups, a family is compared with itself sooner than it is sorted into blocks.
+FEW_GROUPS = 4
 
 
 def assign_groups(
@@ -41,7 +43,8 @@ def assign_groups(
     A text with too few of them to reach the threshold has no group and needs no tokens. The others
     are grouped by the min-hash of their typical tokens, those of about their median frequency: near
     copies agree in these, whatever their own edits and their stock phrases. That token's frequency
-    bounds how many texts choose it, and so tells into how many groups to deal them.
+    bounds how many texts choose it, and so tells into how many groups of `group_size` to deal them.
+    If they are many, the token names a large `family`, whose first group `votes` on its core.
     """
     sizes = np.bincount(sets.text_of, minlength=len(texts))
     n_shared = np.bincount(sets.text_of[frequencies > 1], minlength=len(texts))
@@ -55,41 +58,64 @@ def assign_groups(
     median = frequencies[((offsets[:-1] + offsets[1:]) // 2)[text_of]]
     atypical = (2 * frequencies < median) | (frequencies > 2 * median)
     key = np.lexsort((tokens, atypical, text_of))[offsets[:-1][can_link]]
-    size_class = np.frexp(sizes[can_link])[1].astype(np.int64)
-    n_parts = -(-frequencies[key] // np.clip(GROUP_TOKENS >> size_class, 1, GROUP_MEMBERS))
-    lots = flat_bytes(texts["digest"])[0].view(np.uint32).reshape(len(texts), -1)[can_link, 0]
-    group = np.zeros(len(texts), np.int64)
-    group[can_link] = tokens[key] ^ (size_class << 32 | lots % n_parts)
+    family, family_size = np.ones((2, len(texts)), np.int64)
+    family[can_link], family_size[can_link] = tokens[key], frequencies[key]
+    size_class = np.frexp(sizes)[1].astype(np.int64)
+    group_size = np.clip(GROUP_TOKENS >> size_class, 1, GROUP_MEMBERS)
+    n_parts = -(-family_size // group_size)
+    part = flat_bytes(texts["digest"])[0].view(np.uint32).reshape(len(texts), -1)[:, 0] % n_parts
+    is_large = n_parts > FEW_GROUPS
     return {
         "node": texts.select(["doc_id", "digest"]).to_struct_array(),
         "copies": texts["copies"],
         "size": sizes,
-        "group": pa.array(group, mask=~can_link),
+        "group": pa.array(family ^ (size_class << 32 | part), mask=~can_link),
         "n_prefix": (n_shared - needed + 1) * can_link,
         "tokens": pa.ListArray.from_arrays(offsets, tokens),
+        "family": pa.array(family, mask=~is_large),
+        "votes": is_large & (part == 0),
+        "group_size": group_size,
     }
 
 
-def find_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """What the links between the rows of `assign_groups` amount to, without listing them.
+def pack_groups(sets: DataFrame) -> DataFrame:
+    """The matrix of the rows of `assign_groups`, which have been given a `block`."""
+    grouped = sets.where("group IS NOT NULL").drop("family", "votes", "group_size")
+    return map_groups(grouped, "group", _pack_group, GROUP_COLUMNS)
 
-    Per pair of groups, each linked `node` gets a row with the number of documents that it links
-    with there, `n_links`, and with an `other` node that stands for all that those links connect.
+
+def group_pairs(matrix: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `asking_group` and `asked_group`, not of one block, between which there may be links.
+
+    A prefix token leads first to the other blocks that have it and only then to their groups, so
+    the pairs within a block are not even formed. A group without a block counts as one of its own.
     """
-    grouped = sets.where("group IS NOT NULL")
-    matrix = checkpoint(map_groups(grouped, "group", _pack_group, GROUP_COLUMNS))
     cells = matrix.selectExpr(
-        "group", "array_min(sizes) AS least", "array_max(sizes) AS most", "prefix"
-    ).selectExpr("struct(group, least, most) AS cell", "explode(prefix) AS token")
+        "coalesce(block, group) AS block",
+        "struct(group, array_min(sizes) AS least, array_max(sizes) AS most) AS cell",
+        "explode(prefix) AS token",
+    )
+    asking = cells.selectExpr("token", "block AS asking_block", "cell AS a")
+    asked = cells.withColumnRenamed("cell", "b")
     p, q = threshold.as_integer_ratio()
-    sizes_fit = f"{q} * least(a.most, b.most) >= {p} * greatest(a.least, b.least)"
-    pairs = (
-        cells.withColumnRenamed("cell", "a")
-        .join(cells.withColumnRenamed("cell", "b").hint("merge"), "token")
-        .where(f"a.group <= b.group AND {sizes_fit}")
+    between = (
+        asking.join(asked.select("token", "block").distinct().hint("merge"), "token")
+        .where("asking_block < block")
+        .join(asked.hint("merge"), ["token", "block"])
+        .where(f"{q} * least(a.most, b.most) >= {p} * greatest(a.least, b.least)")
         .selectExpr("a.group AS asking_group", "b.group AS asked_group")
         .distinct()
     )
+    return between.union(matrix.where("block IS NULL AND size(sizes) > 1").select("group", "group"))
+
+
+def find_links(matrix: DataFrame, threshold: Fraction) -> DataFrame:
+    """What the links in the `group_pairs` of `matrix` amount to, without listing them.
+
+    Per pair of groups, each linked `node` gets a row with the number of documents that it links
+    with there, `n_links`, and with an `other` node that stands for all that those links connect.
+    """
+    pairs = group_pairs(matrix, threshold)
     for side in ("asking", "asked"):
         content = f"struct(union, nodes, copies, sizes, members) AS {side}"
         contents = matrix.selectExpr(f"group AS {side}_group", content)
@@ -123,7 +149,7 @@ def _pack_group(rows: pa.Table) -> dict:
         "members": pa.ListArray.from_arrays(offsets, places.astype(np.int32)),
     }
     one_row = {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in lists.items()}
-    return {"group": rows["group"][:1], **one_row}
+    return {"group": rows["group"][:1], "block": rows["block"][:1], **one_row}
 
 
 class _Group:

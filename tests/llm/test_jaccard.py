@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tarn.llm import token_groups
+from tarn.llm import jaccard, token_groups
 from tarn.llm.components import connected_components
 from tarn.llm.jaccard import remove_near_duplicates, similar_documents
 from tarn.llm.queries import jaccard_components
@@ -58,7 +58,30 @@ def test_families_chains_and_odd_texts(spark, monkeypatch, width, threshold):
     assert tuples(found, *COLUMNS) == brute_force(rows, width, threshold)
 
 
-def test_small_sets_with_many_ties_at_the_threshold(spark):
+def test_large_families_are_settled_without_comparing_their_groups(spark, monkeypatch):
+    monkeypatch.setattr(token_groups, "GROUP_MEMBERS", 16)
+    n_pairs = []
+
+    def find_links(matrix, threshold):
+        n_pairs.append(token_groups.group_pairs(matrix, threshold).count())
+        return token_groups.find_links(matrix, threshold)
+
+    monkeypatch.setattr(jaccard, "find_links", find_links)
+    article, form = prose(1, 200), prose(2, 100)
+    # Every word of the article is changed in some copy. The filled forms link with the blank only.
+    copies = [edited(article, i % 200, i * 7 % 200, word=f"copy{i}") for i in range(400)]
+    filled = [form + "".join(f" entry{i}.{n}" for n in range(15)) for i in range(400)]
+    straggler = edited(article, 10, 40, 70, 100)
+    rows = list(enumerate([*copies, *copies[:3], straggler, *filled, form]))
+    found = similar_documents(documents(spark, rows))
+    assert tuples(found, *COLUMNS) == brute_force(rows, 5, 0.8)
+    # The straggler and the blank form each meet 25 groups, which would make 650 pairs themselves.
+    assert n_pairs == [50]
+
+
+@pytest.mark.parametrize("group_members", [3, 128])
+def test_small_sets_with_many_ties_at_the_threshold(spark, monkeypatch, group_members):
+    monkeypatch.setattr(token_groups, "GROUP_MEMBERS", group_members)
     rng = random.Random(1)
     rows = [(i, " ".join(rng.sample("abcdefghijklmn", rng.randint(1, 9)))) for i in range(90)]
     found = similar_documents(documents(spark, rows), shingle_words=1, threshold=0.75)
