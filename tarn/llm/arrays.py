@@ -1,6 +1,8 @@
 """Texts as flat arrays of bytes and words, so that tasks work on whole batches at a time."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,13 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def in_slices(work: Callable[[pa.Array], pa.Array], values: pa.Array, n_bytes: int) -> pa.Array:
+    """`work`, which maps row to row, on about `n_bytes` at a time. A longer row stays whole."""
+    starts = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1]
+    cuts = [0, *np.flatnonzero(np.diff(starts // n_bytes)) + 1, len(values)]
+    return pa.concat_arrays([work(values[first:end]) for first, end in pairwise(cuts)])
+
+
 def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Copies of stretches of `data`, which may overlap and should be of similar lengths."""
     width = lengths.max(initial=1)

@@ -6,20 +6,26 @@ as a whole. The others start as a linked list of bytes, in which a heap finds th
 
 import base64
 import struct
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import repeat
 from pathlib import Path
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.llm.arrays import cut_bytes, flat_bytes
+from tarn.llm.arrays import cut_bytes, flat_bytes, in_slices
 from tarn.llm.perfect_hash import PerfectHash
 from tarn.llm.pieces import SPLIT_PATTERN, TOKEN_ID, PieceEncoder
 from tarn.llm.tasks import add_columns, per_worker
 
+# Marks both ends of a linked list, and the parts that were merged away.
+NO_ID = -1
+# Offsets per piece and per token take some thirty times the memory of their text.
+SLICE_BYTES = 1 << 20
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a file whose lines are `base64 rank`. Every single byte must be among them."""
@@ -30,34 +36,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-class BytePairCodec:
-    """Turns Arrow arrays of texts into packed token ids and back."""
+class _TwoTierLookup:
+    """Gives the packed ids of each of a list of pieces of text."""
 
-    def __init__(self, ranks: Mapping[bytes, int], memo_bytes: int = 48 << 20):
+    def __init__(self, ranks: Mapping[bytes, int]):
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._slot_of = PerfectHash(ranks)
         self._slots = sorted(ranks.items(), key=lambda entry: self._slot_of(entry[0]))
         self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-        self._merges = {
-            (ranks[token[:cut]], ranks[token[cut:]]): rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-        by_id = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
-        self.encode = PieceEncoder(self._encode_pieces, memo_bytes)
-
-    def decode(self, token_ids: pa.Array) -> pa.Array:
-        """The bytes that each row of packed ids stands for."""
-        packed, offsets = flat_bytes(token_ids)
-        tokens = self._tokens.take(packed.view(TOKEN_ID))
-        if tokens.null_count:
-            raise IndexError("a token id is not in the vocabulary")
-        data, bounds = flat_bytes(tokens)
-        return cut_bytes(data, bounds[offsets // TOKEN_ID.itemsize])
-
-    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
+        merges = defaultdict(dict)
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
+        # The rank of a pair, by its left id and then its right. The last entry is that of `NO_ID`.
+        self._merges = list(map(merges.get, range(max(ranks.values()) + 2), repeat({})))
+
+    def __call__(self, pieces: list[bytes]) -> Iterator[bytes]:
         for piece in pieces:
             ids = []
             for pre_token in map(str.encode, self._split(piece.decode())):
@@ -67,28 +62,57 @@ class BytePairCodec:
 
     def _merge(self, pre_token: bytes) -> list[int]:
         """Join the neighbours of the lowest rank, the leftmost first, until none have a rank."""
-        rank_of = self._merges.get
-        # None marks both ends of the list, and later the parts that were merged away.
-        ids = [None, *map(self._byte_ids.__getitem__, pre_token), None]
+        merges = self._merges
+        ids = [NO_ID, *map(self._byte_ids.__getitem__, pre_token), NO_ID]
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
+        # An entry is one integer, a pair's rank above its place; tuples would compare slower.
+        shift = len(ids).bit_length()
+        place_mask = (1 << shift) - 1
         heap = [
-            (rank, left)
-            for left, rank in enumerate(map(rank_of, pairwise(ids)))
-            if rank is not None
+            rank << shift | left
+            for left in range(1, len(pre_token))
+            if (rank := merges[ids[left]].get(ids[left + 1])) is not None
         ]
         heapify(heap)
         while heap:
-            rank, left = heappop(heap)
+            entry = heappop(heap)
+            left, rank = entry & place_mask, entry >> shift
             right = after[left]
-            if rank_of((ids[left], ids[right])) != rank:
+            if merges[ids[left]].get(ids[right]) != rank:
                 continue
-            ids[left], ids[right] = rank, None
-            after[left] = after[right]
-            before[after[left]] = left
-            for first in (before[left], left):
-                if (merged := rank_of((ids[first], ids[after[first]]))) is not None:
-                    heappush(heap, (merged, first))
-        return [token for token in ids if token is not None]
+            ids[left], ids[right] = rank, NO_ID
+            previous, following = before[left], after[right]
+            after[left], before[following] = following, left
+            if (merged := merges[ids[previous]].get(rank)) is not None:
+                heappush(heap, merged << shift | previous)
+            if (merged := merges[rank].get(ids[following])) is not None:
+                heappush(heap, merged << shift | left)
+        return [token for token in ids if token != NO_ID]
+
+
+class BytePairCodec:
+    """Turns Arrow arrays of texts into packed token ids and back."""
+
+    def __init__(self, ranks: Mapping[bytes, int], memo_bytes: int = 48 << 20):
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        self._encode = PieceEncoder(_TwoTierLookup(ranks), memo_bytes)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        return in_slices(self._encode, texts, SLICE_BYTES)
+
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The bytes that each row of packed ids stands for."""
+        return in_slices(self._decode, token_ids, SLICE_BYTES)
+
+    def _decode(self, token_ids: pa.Array) -> pa.Array:
+        packed, offsets = flat_bytes(token_ids)
+        tokens = self._tokens.take(packed.view(TOKEN_ID))
+        if tokens.null_count:
+            raise IndexError("a token id is not in the vocabulary")
+        data, bounds = flat_bytes(tokens)
+        return cut_bytes(data, bounds[offsets // TOKEN_ID.itemsize])
 
 
 def _shared_codec(spark: SparkSession, ranks_file: str) -> Callable[[], BytePairCodec]:
