@@ -7,9 +7,8 @@ The edges never grow in number, and even a long chain needs only logarithmically
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tarn.llm.expressions import with_group_totals
+from tarn.llm.expressions import checkpoint_compact, with_group_totals
 from tarn.operators.frames import aggregate
-from tarn.session import checkpoint_counting
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Every node hands its larger neighbours to the smallest node in sight.
         both_ways = stars.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         larger = _with_smallest_neighbour(both_ways).where("other > node")
-        handed, n_handed = checkpoint_counting(
+        handed, n_handed = checkpoint_compact(
             larger.selectExpr(
                 "other AS node", "least(smallest, node) AS other", "smallest < node AS moved"
             ),
@@ -36,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "other != smallest AS moved",
         )
         distinct = aggregate(smaller, ["node", "other"], moved="bool_or(moved)")
-        stars, n_moved = checkpoint_counting(distinct, "moved")
+        stars, n_moved = checkpoint_compact(distinct, "moved")
         if not n_handed + n_moved:
             return stars.selectExpr("node", "other AS root")
 

@@ -1,11 +1,13 @@
 """Spark SQL steps that several corpus operators share."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.frames import aggregate, derive, fits_broadcast
+from tarn.session import checkpoint_counting
 
 N_SALTS = 64
 FILTER_WORDS = 500_000
@@ -19,6 +21,18 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def checkpoint_compact(
+    df: DataFrame, *conditions: str, rows_per_task: int = 100_000
+) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Like `checkpoint_counting`, but read back by no more tasks than rows or cores call for.
+
+    Links and groups are far fewer than documents, and would be read as many near-empty partitions.
+    """
+    saved, n_rows, *counts = checkpoint_counting(df, "true", *conditions)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return saved.coalesce(max(cores, math.ceil(n_rows / rows_per_task))), *counts
+
+
 def with_group_totals(
     rows: DataFrame, key: str, salt_by: str, having: str = "true", **totals: str
 ) -> DataFrame:

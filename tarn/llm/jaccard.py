@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tarn.llm.components import connected_components
+from tarn.llm.expressions import checkpoint_compact
 from tarn.llm.families import links_within_blocks, regroup_by_block
 from tarn.llm.shingles import DIGEST, map_shingle_sets
 from tarn.llm.token_groups import SET_COLUMNS, assign_groups, find_links, pack_groups
@@ -81,12 +82,17 @@ def _components(
     n_bytes = rows.selectExpr("coalesce(sum(n), 0)").first()[0]
     grouping = partial(assign_groups, threshold=ratio)
     sets = map_shingle_sets(docs, n_bytes, shingle_words, shard_bytes, grouping, SET_COLUMNS)
-    sets, n_in_families = checkpoint_counting(sets, "family IS NOT NULL")
+    sets, n_in_families = checkpoint_compact(sets, "family IS NOT NULL", rows_per_task=4096)
     grouped = derive(sets.where("family IS NULL"), block="bigint(NULL)")
     if n_in_families:
         grouped = grouped.unionByName(regroup_by_block(sets.where("family IS NOT NULL"), ratio))
-    matrix = checkpoint(pack_groups(grouped))
-    links = checkpoint(find_links(matrix, ratio).unionByName(links_within_blocks(matrix)))
+    matrix, n_in_blocks = checkpoint_compact(
+        pack_groups(grouped), "block IS NOT NULL", rows_per_task=256
+    )
+    links = find_links(matrix, ratio)
+    if n_in_blocks:
+        links = links.unionByName(links_within_blocks(matrix))
+    (links,) = checkpoint_compact(links)
 
     texts = (
         sets.select("node", "copies", "size")

@@ -32,7 +32,7 @@ GROUP_COLUMNS = f"""
 GROUP_MEMBERS, GROUP_TOKENS = 128, 1 << 17
 COLUMNS_AT_ONCE = 4096
 # Up to this many groups, a family is compared with itself sooner than it is sorted into blocks.
-FEW_GROUPS = 4
+FEW_GROUPS = 64
 
 
 def assign_groups(

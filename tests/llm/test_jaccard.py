@@ -41,6 +41,7 @@ def brute_force(rows, width, threshold):
 
 @pytest.mark.parametrize("width, threshold", [(3, 0.9), (5, 0.8)])
 def test_families_chains_and_odd_texts(spark, monkeypatch, width, threshold):
+    monkeypatch.setattr(token_groups, "FEW_GROUPS", 4)
     monkeypatch.setattr(token_groups, "GROUP_MEMBERS", 16)
     monkeypatch.setattr(token_groups, "COLUMNS_AT_ONCE", 100)
     rng, family, chain, stock = random.Random(0), prose(1, 150), prose(2, 100), prose(3, 80)
@@ -59,6 +60,7 @@ def test_families_chains_and_odd_texts(spark, monkeypatch, width, threshold):
 
 
 def test_large_families_are_settled_without_comparing_their_groups(spark, monkeypatch):
+    monkeypatch.setattr(token_groups, "FEW_GROUPS", 4)
     monkeypatch.setattr(token_groups, "GROUP_MEMBERS", 16)
     n_pairs = []
 
@@ -81,6 +83,7 @@ def test_large_families_are_settled_without_comparing_their_groups(spark, monkey
 
 @pytest.mark.parametrize("group_members", [3, 128])
 def test_small_sets_with_many_ties_at_the_threshold(spark, monkeypatch, group_members):
+    monkeypatch.setattr(token_groups, "FEW_GROUPS", 4)
     monkeypatch.setattr(token_groups, "GROUP_MEMBERS", group_members)
     rng = random.Random(1)
     rows = [(i, " ".join(rng.sample("abcdefghijklmn", rng.randint(1, 9)))) for i in range(90)]
