@@ -26,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines, and drop the documents that this leaves blank.
+    """Delete later repeats of passages and boilerplate lines, and drop the documents left blank.
 
     `n_chars` follows a changed text. Documents that lose no line, null and empty ones too, stay.
     """

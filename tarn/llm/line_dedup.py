@@ -1,9 +1,10 @@
 """Removing repeated runs of lines, found by winnowing. All of it is Spark SQL.
 
-Of every `min_lines` consecutive lines, the one with the smallest hash is a fingerprint. Two copies
-of a run choose the same line, so none is missed although only some lines are shuffled. Positions
-that share a fingerprint are extended both ways; where the extensions agree they match, and all but
-the earliest of them are deleted.
+A window starts at every line and closes at `min_lines` lines or `min_bytes`, so a paragraph on one
+line is a window by itself. Its line with the smallest hash is a fingerprint. Two copies of a run
+choose the same line, so none is missed. Positions that share a fingerprint are extended both ways;
+where the extensions agree they match, and all but the earliest of them are deleted. Short lines are
+also counted, which tells boilerplate from a few words that recur by chance.
 """
 
 from pyspark.sql import DataFrame
@@ -21,10 +22,19 @@ from tarn.operators.frames import derive
 from tarn.session import checkpoint
 
 LINES = r"split(text, '\n')"
+FILLED_LINES = rf"""filter(
+    transform(transform({LINES}, line -> btrim(line, ' \t\r')), (line, line_no) ->
+        named_struct('line_no', line_no, 'hash', xxhash64(line), 'n_bytes', octet_length(line))),
+    l -> l.n_bytes > 0)"""
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete from each `text` the runs of `min_lines` or more lines that also start earlier.
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_bytes: int = 20, min_count: int = 10
+) -> DataFrame:
+    """Delete from each `text` the runs of one or more lines that also start earlier.
+
+    Such a run goes if it has `min_lines` lines, if its lines have `min_bytes` together, if it is a
+    line that occurs `min_count` times in all, or if both it and the earlier run are whole texts.
 
     Earlier means a smaller `doc_id`, or further up in the same text; copies may overlap, and are
     judged on the input. Lines are compared without the blanks around them. Blank lines are skipped,
@@ -35,15 +45,16 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     loses all its lines is empty. A repeated row is no copy of itself. Null ids come first, and
     different texts under one id are ordered by their hashes.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive")
-    selected = fingerprints(docs, min_lines)
+    if min(min_lines, min_bytes, min_count) < 1:
+        raise ValueError("min_lines, min_bytes and min_count must be positive")
+    selected = fingerprints(docs, min_lines, min_bytes)
     joined = with_group_totals(selected, "fingerprint", "document", "n > 1", n="count(*)")
-    extended = checkpoint(_extend(joined, min_lines))
+    extended = _extend(joined, min_lines, min_bytes)
+    candidates = checkpoint(extended.unionByName(_short_lines(docs, min_bytes, min_count)))
     place = "struct(document, start)"
-    matches = with_group_totals(
-        extended, "hashes", "document", "first < last", first=f"min({place})", last=f"max({place})"
-    )
+    totals = {"first": f"min({place})", "last": f"max({place})", "n": "count(*)"}
+    repeated = "first < last AND n >= run.min_count"
+    matches = with_group_totals(candidates, "run", "document", repeated, **totals)
     runs = merged_spans(matches.where(f"{place} > first"), ["document"])
 
     rows = docs.selectExpr("struct(*) AS row", DOCUMENT).join(runs, "document", "left")
@@ -59,37 +70,69 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def fingerprints(docs: DataFrame, min_lines: int) -> DataFrame:
+def fingerprints(docs: DataFrame, min_lines: int, min_bytes: int | None = None) -> DataFrame:
     """The minimum of every window of line hashes, the first of equals, once per position.
 
-    `around` holds the number and hash of each line that shares a window with the fingerprint.
+    Without `min_bytes` only lines are counted. A text too short for a window is one window.
+    `around` holds the number, hash and size of each line within reach of the fingerprint.
     """
-    hashed = r"named_struct('line_no', line_no, 'hash', xxhash64(btrim(line, ' \t\r')))"
-    lines = f"filter(transform({LINES}, (line, line_no) -> {hashed}), l -> l.hash != xxhash64(''))"
+    run = f"slice(lines, start + 1, {min_lines})"
     minimum = let(
         "hashes",
-        f"slice(lines, start + 1, {min_lines}).hash",
+        _first_window(run, min_bytes),
         "start + int(array_position(hashes, array_min(hashes))) - 1",
     )
-    starts = f"sequence(0, size(lines) - {min_lines})"
+    has_window = _holds_window(run, "lines", min_lines, min_bytes)
+    starts = f"filter(sequence(0, size(lines) - 1), start -> {has_window})"
     minima = f"array_distinct(transform({starts}, start -> {minimum}))"
     reach = f"least(at, {min_lines - 1})"
     around = f"slice(lines, at - {reach} + 1, {reach} + {min_lines})"
     chosen = f"transform({minima}, at -> struct(lines[at].hash AS fingerprint, {around} AS around))"
-    selected = let("lines", lines, f"IF(size(lines) >= {min_lines}, {chosen}, NULL)")
+    selected = let("lines", FILLED_LINES, f"IF(size(lines) > 0, {chosen}, NULL)")
     return docs.selectExpr(DOCUMENT, "text").selectExpr("document", f"inline({selected})")
 
 
-def _extend(positions: DataFrame, min_lines: int) -> DataFrame:
-    """Extend each position to `min_lines` lines, in every split between upwards and downwards.
+def _extend(positions: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+    """Extend each position to the runs of up to `min_lines` lines whose first window chose it.
 
     A longer match is a chain of such extensions, so pairs of positions never need to be listed.
     """
-    starts = f"sequence(1, size(around) - {min_lines} + 1)"
-    extensions = f"explode(transform({starts}, start -> slice(around, start, {min_lines})))"
+    runs = f"""flatten(transform(sequence(1, least({min_lines}, size(around))),
+        k -> transform(sequence(1, size(around) - k + 1), start -> slice(around, start, k))))"""
+    has_window = _holds_window("run", "around", min_lines, min_bytes)
+    chose_it = f"array_min({_first_window('run', min_bytes)}) = fingerprint"
+    extensions = f"explode(filter({runs}, run -> {has_window} AND {chose_it}))"
     return positions.selectExpr("document", f"{extensions} AS lines").selectExpr(
         "document",
-        "lines.hash AS hashes",
+        "struct(lines.hash AS hashes, 2 AS min_count) AS run",
         "lines[0].line_no AS start",
-        f"lines[{min_lines - 1}].line_no + 1 AS end",
+        "element_at(lines, -1).line_no + 1 AS end",
+    )
+
+
+def _short_lines(docs: DataFrame, min_bytes: int, min_count: int) -> DataFrame:
+    """Each line of under `min_bytes`, once per position, as a run that must be frequent to go."""
+    short = f"inline(filter({FILLED_LINES}, l -> l.n_bytes < {min_bytes}))"
+    lines = docs.selectExpr(DOCUMENT, "text").selectExpr("document", short).distinct()
+    return lines.selectExpr(
+        "document",
+        f"struct(array(hash) AS hashes, {min_count} AS min_count) AS run",
+        "line_no AS start",
+        "line_no + 1 AS end",
     )
+
+
+def _holds_window(run: str, lines: str, min_lines: int, min_bytes: int | None) -> str:
+    """Whether `run`, of at most `min_lines` of `lines`, is long enough or is all of them."""
+    is_long = f"{_n_bytes(run)} >= {min_bytes}" if min_bytes else "false"
+    return f"(size({run}) IN ({min_lines}, size({lines})) OR {is_long})"
+
+
+def _first_window(run: str, min_bytes: int | None) -> str:
+    """The hashes of the lines of `run`, up to the one with which they reach `min_bytes`."""
+    is_open = f"{_n_bytes(f'slice({run}, 1, i)')} < {min_bytes}" if min_bytes else "true"
+    return f"filter({run}.hash, (line_hash, i) -> {is_open})"
+
+
+def _n_bytes(run: str) -> str:
+    return f"aggregate({run}.n_bytes, 0L, (total, part) -> total + part)"

@@ -100,7 +100,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text less the runs of three or more lines that occurred before."""
+    """Each document's text less the passages and boilerplate lines that occurred before."""
     cleaned = line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.selectExpr("doc_id", "text", "n_lines_removed", "size(removed) AS n_runs")
 

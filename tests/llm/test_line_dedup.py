@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -10,23 +11,32 @@ from tarn.llm.queries import texts_without_repeated_lines
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, stored_rows, tuples
 
 
-def brute_force(rows, min_lines):
-    seen = set()
+def filled_lines(text):
+    stripped = (line.strip(" \t\r") for line in (text or "").split("\n"))
+    return [(no, line) for no, line in enumerate(stripped) if line]
+
+
+def brute_force(rows, min_lines, min_bytes=20, min_count=10):
+    seen, seen_texts = set(), set()
+    counts = Counter((line,) for _, text in rows for _, line in filled_lines(text))
     for doc_id, text in sorted(rows):
-        lines = (text or "").split("\n")
-        filled = [(no, line.strip(" \t\r")) for no, line in enumerate(lines) if line.strip(" \t\r")]
-        removed = set()
-        for start in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[start : start + min_lines])
-            if run in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        lines, filled = (text or "").split("\n"), filled_lines(text)
+        whole, removed = tuple(line for _, line in filled), set()
+        for size in range(1, min_lines + 1):
+            for start in range(len(filled) - size + 1):
+                numbers, run = zip(*filled[start : start + size])
+                is_long = size == min_lines or len("".join(run).encode()) >= min_bytes
+                is_copy = run == whole and whole in seen_texts
+                if run in seen and (is_long or is_copy or counts[run] >= min_count):
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
+        seen_texts.add(whole)
         kept = "\n".join(line for no, line in enumerate(lines) if no not in removed)
         yield doc_id, kept if removed else text, len(removed)
 
 
-def result(spark, rows, min_lines=3):
-    cleaned = remove_repeated_lines(documents(spark, rows), min_lines)
+def result(spark, rows, *settings):
+    cleaned = remove_repeated_lines(documents(spark, rows), *settings)
     return tuples(cleaned, "doc_id", "text", "n_lines_removed")
 
 
@@ -56,6 +66,44 @@ def test_random_lines_and_odd_texts(spark, min_lines):
     assert result(spark, rows, min_lines) == in_order(brute_force(rows, min_lines))
 
 
+@pytest.mark.parametrize("settings", [(2, 20, 10_000), (3, 20, 10), (5, 30, 10_000)])
+def test_random_lines_of_mixed_lengths_and_frequencies(spark, settings):
+    rng = random.Random(settings[0])
+    common = ["one", "two", " two", "three", "", "vier ü"]
+    rare = [f"{i}{'ü' * rng.randrange(12)}" for i in range(300)]
+    texts = [
+        *["\n".join(rng.choices(common, k=rng.randrange(30))) for _ in range(150)],
+        *["\n".join(rare[i : i + rng.randrange(8)]) for i in rng.choices(range(300), k=500)],
+    ]
+    rows = list(zip(rng.sample(range(-1000, 1000), len(texts)), texts))
+    assert result(spark, rows, *settings) == in_order(brute_force(rows, *settings))
+
+
+def test_passages_of_one_or_two_lines_go(spark):
+    passage, pair = prose(1, 60), "first half of it\nand the rest"
+    rows = [(1, f"a\n{passage}\nb\n{pair}"), (2, f"c\n{passage}\nd"), (3, f"e\n{pair}")]
+    expected = [(*rows[0], 0), (2, "c\nd", 1), (3, "e", 2), (4, "", 1)]
+    assert result(spark, [*rows, (4, passage)]) == expected
+
+
+def test_exact_copies_go_however_short(spark):
+    first = [(1, prose(1, 60)), (2, "hi"), (3, "a\nb")]
+    copies = [(doc_id + 3, text) for doc_id, text in first]
+    expected = [*[(*row, 0) for row in first], (4, "", 1), (5, "", 1), (6, "", 2)]
+    assert result(spark, first + copies) == expected
+
+
+def test_frequent_footers_stay_only_once_however_short(spark):
+    rows = [(i, f"{prose(i, 30)}\n{prose(999, 9) if i % 2 else 'Top'}") for i in range(200)]
+    expected = [(i, text, 0) if i < 2 else (i, prose(i, 30), 1) for i, text in rows]
+    assert result(spark, rows) == in_order(expected)
+
+
+def test_repeated_rows_do_not_make_a_line_frequent(spark):
+    rows = [(1, "a\nTop")] * 20 + [(2, "b\nTop")]
+    assert result(spark, rows) == [(*row, 0) for row in rows]
+
+
 def test_repeated_rows_and_ids_and_null_ids(spark):
     run, other = "a\nb\nc", "d\ne\nf"
     rows = [(None, run), (None, run), (1, run), (1, other), (1, other), (2, other)]
@@ -75,6 +123,11 @@ def test_winnowing_selects_two_lines_in_a_window_and_one(spark):
     assert fingerprints(docs, 9).count() == pytest.approx(1000, rel=0.1)
 
 
+def test_windows_that_close_by_their_bytes_are_winnowed_too(spark):
+    docs = documents(spark, [(1, "\n".join(map(str, range(1000, 7000))))])
+    assert fingerprints(docs, 9, min_bytes=20).count() == pytest.approx(2000, rel=0.1)
+
+
 def test_no_step_runs_python(spark, tiny_dir, plans):
     texts_without_repeated_lines(spark, tiny_dir).toArrow()
     assert len(plans) > 1 and not re.search("Python|Pandas|InArrow", "".join(plans))

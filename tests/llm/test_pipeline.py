@@ -23,6 +23,7 @@ TEXTS = {
     202: FOOTER,
     300: edited(prose(3, 80), 40),
     301: prose(4, 80),
+    302: prose(5, 80).replace(" ", "\n", 1),
     400: f"{prose(400, 50)} {ITEM} {prose(401, 50)}",
 }
 
@@ -44,7 +45,7 @@ def data_dir(tmp_path_factory):
 def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, tmp_path):
     tokens = corpus_pipeline.run(spark, data_dir, str(tmp_path))
     left = set(TEXTS)
-    for (name, _), dropped in zip(corpus_pipeline.STAGES, [JUNK, [202], [300, 301], [400]]):
+    for (name, _), dropped in zip(corpus_pipeline.STAGES, [JUNK, [202, 301], [300, 302], [400]]):
         left -= set(dropped)
         stage = pq.read_table(tmp_path / name)
         assert stage.schema.equals(arrow_schema(SCHEMAS["documents"]))
