@@ -3,8 +3,10 @@
 A window of a document, as many words long as an item, is a bag of shingles. A shingle weighs less
 the more items have it, so the stock phrases of a benchmark count for little. Windows and items get
 a 64-bit SimHash, a multi-index join pairs all those within a Hamming radius, and the exact weighted
-Jaccard similarity of the two bags decides. Windows start at every word; only those that a bound on
-that similarity rules out for all items at once are spared their fingerprint.
+Jaccard similarity of the two bags decides. Similar bags can fall outside any radius by chance, so
+the pairs beyond it are sought by the heaviest shingles of each item, and no match is missed.
+Windows start at every word; only those that a bound on the similarity rules out for all items at
+once are spared their fingerprint.
 """
 
 from collections.abc import Sequence
@@ -23,12 +25,12 @@ WORDS = r"array_remove(split(lower(text), r'[^\p{L}\p{N}\p{M}]+'), '')"
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window matches an item: within the Hamming `radius`, and at least `threshold` alike.
+    """When a window matches an item: if their bags of shingles are at least `threshold` alike.
 
-    A verbatim item has distance 0 and is always found. At a similarity of 0.8 the distance is about
-    10, give or take 3. The last two settings change the work and never the result: `n_blocks`
-    trades the size of the index against candidates, and `skip_hopeless` spares the fingerprints of
-    windows that are certain to fail the verification.
+    A verbatim item has Hamming distance 0. At a similarity of 0.8 the distance is about 10, give or
+    take 3. The last three settings change the work and never the result: `radius` says which pairs
+    the Hamming join finds, `n_blocks` trades the size of its index against candidates, and
+    `skip_hopeless` spares the fingerprints of windows that are certain to fail the verification.
     """
 
     shingle_words: int = 5
@@ -73,12 +75,14 @@ def remove_contaminated(
 
 def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = _Items(benchmark, matching.shingle_words)
-    windows = items.sketch(_windows(docs, items, matching), ["document", "start"])
+    windows = checkpoint(items.sketch(_windows(docs, items, matching), ["document", "start"]))
     sketches = checkpoint(items.sketch(items.rows, ["item", "item_id"]))
     index = sketches.selectExpr("item", "n_words", "fingerprint AS indexed_fingerprint")
-    candidates = join_within_radius(
+    near = join_within_radius(
         windows, index, items.count, matching.radius, matching.n_blocks, on=["n_words"]
     )
+    far = _join_beyond_radius(windows, sketches, items.n_words, matching)
+    candidates = near.drop("indexed_fingerprint").unionByName(far)
 
     bags = sketches.selectExpr("item", "item_id", "bag AS item_bag", "weight AS item_weight")
     common = "map_zip_with(bag, item_bag, (shingle, a, b) -> least(coalesce(a, 0), coalesce(b, 0)))"
@@ -98,6 +102,30 @@ def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     return best.select("document", "item_id", "n_words", "window.*")
 
 
+def _join_beyond_radius(
+    windows: DataFrame, sketches: DataFrame, n_shingles: int, matching: Matching
+) -> DataFrame:
+    """The windows with each `item` that they could match at a `distance` beyond the radius.
+
+    An item is indexed by its heaviest shingles, until the rest are less than `threshold` of its
+    weight. A window that has none of the indexed ones cannot be similar enough.
+    """
+    entries = "transform(map_entries(bag), e -> struct(e.value AS part, e.key AS shingle))"
+    n_needed = f"""aggregate(ranked.part, struct(0 AS n, weight AS rest), (state, part) -> IF(
+        state.rest / weight >= {matching.threshold}D,
+        struct(state.n + 1 AS n, state.rest - part AS rest), state)).n"""
+    needed = let("ranked", f"sort_array({entries}, false)", f"slice(ranked.shingle, 1, {n_needed})")
+    index = sketches.selectExpr(
+        "item", "n_words", "fingerprint AS indexed_fingerprint", f"explode({needed}) AS shingle"
+    )
+    keys = ["document", "start", "n_words"]
+    shingles = windows.selectExpr(*keys, "fingerprint", "explode(map_keys(bag)) AS shingle")
+    pairs = shingles.join(broadcast_if_small(index, n_shingles), ["n_words", "shingle"]).selectExpr(
+        *keys, "item", "bit_count(fingerprint ^ indexed_fingerprint) AS distance"
+    )
+    return windows.join(pairs.where(f"distance > {matching.radius}").distinct(), keys)
+
+
 class _Items:
     """The distinct items of a benchmark, and the weights that they give to shingles."""
 

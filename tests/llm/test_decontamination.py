@@ -76,7 +76,7 @@ def brute_force(rows, items):
                 yield doc_id, item_id, -start, size, similarity
 
 
-def test_matches_are_exactly_the_similar_windows_within_the_radius(spark):
+def test_matches_are_exactly_the_similar_windows(spark):
     docs, items = documents(spark, ROWS), benchmark(spark, ITEMS)
     columns = ("doc_id", "item_id", "start", "n_words", "similarity", "distance")
     anywhere = Matching(radius=64, n_blocks=32)
@@ -84,11 +84,19 @@ def test_matches_are_exactly_the_similar_windows_within_the_radius(spark):
     assert [row[:-1] for row in at_any_distance] == in_order(brute_force(ROWS, ITEMS))
     assert all(distance == 0 for *_, similarity, distance in at_any_distance if similarity == 1)
 
-    near = tuples(find_contamination(docs, items), *columns)
-    assert set(near) >= {row for row in at_any_distance if row[-1] <= 14}
-    assert all(distance <= 14 for *_, distance in near)
     assert len(at_any_distance) > 20
-    assert len(near) >= 0.9 * len(at_any_distance)
+    for matching in (Matching(), Matching(radius=0)):
+        assert tuples(find_contamination(docs, items, matching), *columns) == at_any_distance
+
+
+def test_altered_items_are_found_beyond_the_radius(spark):
+    # Made-up items, each with one word changed on purpose, which leaves a similarity of just 0.8.
+    items = [(i, prose(i, 49)) for i in range(300)]
+    docs = documents(spark, [(i, edited(text, 24)) for i, text in items])
+    matches = find_contamination(docs, benchmark(spark, items))
+    found = tuples(matches, "doc_id", "item_id", "similarity", "distance")
+    assert [row[:-1] for row in found] == in_order((i, i, 0.8) for i, _ in items)
+    assert any(distance > Matching().radius for *_, distance in found)
 
 
 def test_fingerprinting_every_window_finds_nothing_more(spark):
