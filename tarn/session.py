@@ -51,7 +51,7 @@ def configured(spark: SparkSession, values: Mapping[str, str | int | bool]) -> I
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -87,7 +87,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     with configured(df.sparkSession, {RELEASE_SHUFFLES: True}):
         # A frame reads the setting when it is made, and not when it runs.
-        return df.select("*").checkpoint()
+        return _with_bounded_estimate(df.select("*").checkpoint())
+
+
+def _with_bounded_estimate(saved: DataFrame) -> DataFrame:
+    """A checkpoint without its estimate of size, if that has become absurd.
+
+    Spark takes a join for the product of its sides, and a checkpoint inherits the figure. In a loop
+    of self-joins its digits double with every step, until planning takes longer than the work.
+    """
+    spark, plan = saved.sparkSession, saved._jdf.logicalPlan()
+    if plan.stats().sizeInBytes() < 2**63:
+        return saved
+    plain = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), saved._jdf.schema(), False)
+    return DataFrame(plain, spark)
 
 
 def checkpoint_counting(df: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:

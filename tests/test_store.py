@@ -138,8 +138,11 @@ def test_unnamed_output_goes_to_the_configured_shared_folder(spark):
 
 def test_a_checkpoint_releases_the_shuffles_behind_it(spark):
     def shuffle_files():
-        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
 
+    # The environment may override the session's local folders, so Spark is asked which it uses.
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disk.localDirs()]
     before = shuffle_files()
     saved = checkpoint(spark.range(100).repartition(3, "id"))
     deadline = time.monotonic() + 10
@@ -149,7 +152,16 @@ def test_a_checkpoint_releases_the_shuffles_behind_it(spark):
     assert saved.distinct().count() == 100 and shuffle_files() - before
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_size_estimates_stay_bounded_in_a_loop_of_self_joins(spark):
+    rows = spark.range(10)
+    for _ in range(7):
+        rows = checkpoint(rows.join(rows, "id"))
+    assert rows._jdf.logicalPlan().stats().sizeInBytes() < 2**63
+    assert rows.count() == 10
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    cluster = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
