@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.llm import (
     bpe,
+    collocations,
+    conversations,
     decontamination,
     html_text,
     jaccard,
     line_dedup,
+    minhash_dedup,
     nearest,
     quality,
     substring_dedup,
@@ -123,6 +126,36 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.similar_documents(docs, shingle_words=3, threshold=0.9).drop("digest")
 
 
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's near copies at 0.85 between three-word shingles, by min-max signatures."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return minhash_dedup.near_duplicate_groups(docs, shingle_words=3, threshold=0.85)
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str, top: int = 2000) -> DataFrame:
+    """Each language's strongest collocations among the phrases that occur a hundred times.
+
+    A phrase occurs `a` times among `n` words, and the parts at its weakest cut `l` and `r` times.
+    """
+    found = collocations.find_collocations(read_corpus_table(spark, data_dir, "documents"))
+    return collocations.best_collocations(found, top).selectExpr(
+        "lang",
+        "bigint(rank_no) AS rank",
+        "phrase",
+        "n_phrase AS a",
+        "n_left AS l",
+        "n_right AS r",
+        "n_total AS n",
+        "score",
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make them well-formed."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return conversations.repair_conversations(turns).turns()
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -132,6 +165,9 @@ JOBS = {
         texts_without_repeated_lines,
         repeated_bytes,
         jaccard_components,
+        minhash_components,
+        frequent_phrases,
+        repaired_conversations,
         benchmark_leaks,
         nearest_embeddings,
         bpe_round_trip,
