@@ -4,11 +4,21 @@ This is the alternating algorithm of Kiveris et al., "Connected Components in Ma
 The edges never grow in number, and even a long chain needs only logarithmically many passes.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tarn.llm.arrays import objects, run_starts
 from tarn.llm.expressions import checkpoint_compact, with_group_totals
+from tarn.llm.tasks import map_partitions
 from tarn.operators.frames import aggregate
+from tarn.session import checkpoint
+
+# So many edges are a few megabytes, which one task settles sooner than a pass could be started.
+ONE_TASK_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,8 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has `node` and `other`, of any one orderable type, and should be cheap to read twice.
     Loops, repeated edges and edges with a null end are ignored.
     """
-    stars = edges.where("node != other")
-    while True:
+    stars = edges.where("node != other").select("node", "other")
+    n_edges = stars.count()
+    while n_edges > ONE_TASK_EDGES:
         # Every node hands its larger neighbours to the smallest node in sight.
         both_ways = stars.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         larger = _with_smallest_neighbour(both_ways).where("other > node")
@@ -35,9 +46,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "other != smallest AS moved",
         )
         distinct = aggregate(smaller, ["node", "other"], moved="bool_or(moved)")
-        stars, n_moved = checkpoint_compact(distinct, "moved")
+        stars, n_moved, n_edges = checkpoint_compact(distinct, "moved", "true")
         if not n_handed + n_moved:
             return stars.selectExpr("node", "other AS root")
+    few = stars.selectExpr("node", "other AS root").coalesce(1)
+    columns = ", ".join(f"{name} {kind}" for name, kind in few.dtypes)
+    return checkpoint(map_partitions(few, _settle, columns))
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The components of at most `ONE_TASK_EDGES` edges."""
+    if batches := list(batches):
+        ends = pa.concat_arrays([b[end].cast(b[0].type) for end in (0, 1) for b in batches])
+        fields = pa.table([ends], ["node"]).flatten()
+        order = pc.sort_indices(fields, [(c, "ascending") for c in fields.column_names]).to_numpy()
+        is_new = run_starts(*map(objects, fields.take(order).columns))
+        codes, nodes = np.empty(len(ends), int), ends.take(order[is_new])
+        codes[order] = np.cumsum(is_new) - 1
+        roots = local_roots(*codes.reshape(2, -1), len(nodes))
+        moved = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield {"node": nodes.take(moved), "root": nodes.take(roots[moved])}
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:

@@ -49,6 +49,18 @@ def with_group_totals(
     return salted.join(copies, [key, "_salt"]).drop("_salt", "_salts")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, salt_by: str, n_rows: int) -> DataFrame:
+    """Left-join `table`, which has at most `n_rows` and one per `key`, to rows with hot keys.
+
+    A table too large to broadcast is copied once for each salt that a key's rows use.
+    """
+    if fits_broadcast(n_rows):
+        return rows.join(F.broadcast(table), key, "left")
+    salted = derive(rows, _salt=f"pmod(hash({salt_by}), {N_SALTS})")
+    copies = salted.select(key, "_salt").distinct().join(table.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+
+
 def join_rare_hashes(rows: DataFrame, table: DataFrame, key: str, n_rows: int) -> DataFrame:
     """Join on `key`, a 64-bit hash that few of `rows` find in `table`, of at most `n_rows`.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from tarn.llm.arrays import flat_bytes
 from tarn.llm.components import connected_components, local_roots
-from tarn.llm.expressions import checkpoint_compact, with_group_totals
+from tarn.llm.expressions import checkpoint_compact, look_up, with_group_totals
 from tarn.llm.minmax import Banding, shingle_sets, similar_pairs
 from tarn.llm.tasks import map_batches, map_groups
 from tarn.operators.frames import aggregate, broadcast_if_small, derive
@@ -33,7 +33,6 @@ ROW_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 CHUNK_SETS = 512
 # A set takes one place in a chunk for every so many shingles, which bounds the chunk's bytes.
 SHINGLES_PER_PLACE = 1024
-PLACES = f"sum(ceil(size / {SHINGLES_PER_PLACE}))"
 
 
 def near_duplicate_groups(
@@ -89,21 +88,21 @@ def _roots(
     texts = docs.selectExpr(f"{ROW} AS row", "text")
     rows = _signed_rows(texts, shingle_words, banding)
     members = _shared_buckets(rows)
-    sets = _candidate_sets(texts, members, shingle_words, chunk_sets)
+    nodes = aggregate(members, ["node", "size"], family="min(leader)")
+    nodes, n_nodes = checkpoint_compact(nodes, "true")
+    sets = _candidate_sets(texts, broadcast_if_small(nodes, n_nodes), shingle_words)
 
-    (links,) = checkpoint_compact(_confirmed_links(_family_chunks(sets), ratio))
+    tiles = _family_chunks(_with_chunk_count(sets, "family", n_nodes, chunk_sets))
+    (links,) = checkpoint_compact(_confirmed_links(tiles, ratio))
     roots = connected_components(links)
-    unsettled, n_unsettled = checkpoint_compact(_divided_buckets(members, roots), "true")
+    unsettled, n_unsettled = checkpoint_compact(_divided_buckets(members, roots, n_nodes), "true")
     if n_unsettled:
-        tiles = _remaining_tiles(unsettled, sets, ratio, chunk_sets)
+        tiles = _remaining_tiles(unsettled, sets, n_nodes, ratio, chunk_sets)
         links, n_links = checkpoint_compact(_confirmed_links(tiles, ratio), "true")
         if n_links:
             roots = connected_components(links.union(roots))
-
-    # Copies may be a third of all rows, so a node's root reaches them under a salt.
-    both = rows.select("row", "size", "node").unionByName(roots, allowMissingColumns=True)
-    placed = with_group_totals(both, "node", "row", least="min(root)").where("size IS NOT NULL")
-    return placed.selectExpr("row", "size", "coalesce(least, node) AS root")
+    placed = look_up(rows, roots, "node", "row", n_nodes)
+    return placed.selectExpr("row", "size", "coalesce(root, node) AS root")
 
 
 def _signed_rows(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
@@ -138,25 +137,23 @@ def _shared_buckets(rows: DataFrame) -> DataFrame:
     return checkpoint_compact(shared.drop("n"))[0]
 
 
-def _candidate_sets(
-    texts: DataFrame, members: DataFrame, shingle_words: int, chunk_sets: int
-) -> DataFrame:
-    """Each `node` of `members` with its `shingles`, its `family` and that family's `n_chunks`.
-
-    Most texts share no bucket, so the sets of the others are made again instead of all being kept.
-    """
-    nodes = aggregate(members, ["node", "size"], family="min(leader)")
-    nodes = with_group_totals(nodes, "family", "node", n_chunks=f"ceil({PLACES} / {chunk_sets})")
-    nodes, n_nodes = checkpoint_compact(nodes, "true")
-    wanted = texts.withColumnRenamed("row", "node").join(broadcast_if_small(nodes, n_nodes), "node")
+def _candidate_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """`nodes` with their `shingles`. Most texts share no bucket, so no sets were kept before."""
 
     def shingle(batch: pa.RecordBatch) -> pa.Table:
         sets = [shingles.tobytes() for shingles in shingle_sets(batch["text"], shingle_words)]
         return pa.table(batch).append_column("shingles", pa.array(sets, pa.binary()))
 
-    columns = f"node {ROW_TYPE}, size bigint, family bigint, n_chunks bigint, shingles binary"
-    sets = map_batches(wanted.dropDuplicates(["node"]), shingle, columns)
-    return checkpoint_compact(sets, rows_per_task=10_000)[0]
+    wanted = texts.withColumnRenamed("row", "node").join(nodes, "node").dropDuplicates(["node"])
+    columns = f"node {ROW_TYPE}, size bigint, family bigint, shingles binary"
+    return checkpoint_compact(map_batches(wanted, shingle, columns), rows_per_task=10_000)[0]
+
+
+def _with_chunk_count(nodes: DataFrame, key: str, n_nodes: int, chunk_sets: int) -> DataFrame:
+    """Add `n_chunks`, the number of chunks that the nodes of each `key` fill."""
+    places = f"sum(ceil(size / {SHINGLES_PER_PLACE}))"
+    large = aggregate(nodes, [key], n_chunks=f"ceil({places} / {chunk_sets})").where("n_chunks > 1")
+    return look_up(nodes, large, key, "node", n_nodes).fillna({"n_chunks": 1})
 
 
 def _family_chunks(sets: DataFrame) -> DataFrame:
@@ -166,9 +163,9 @@ def _family_chunks(sets: DataFrame) -> DataFrame:
     return derive(dealt, tile=f"xxhash64(family, deal, {chunk})", side="0", root="node")
 
 
-def _divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _divided_buckets(members: DataFrame, roots: DataFrame, n_nodes: int) -> DataFrame:
     """The `bucket`, `node` and `root` of the members of buckets that span several components."""
-    placed = members.join(roots, "node", "left").selectExpr(
+    placed = members.join(broadcast_if_small(roots, n_nodes), "node", "left").selectExpr(
         "bucket", "node", "coalesce(root, node) AS root"
     )
     divided = with_group_totals(
@@ -178,44 +175,49 @@ def _divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(
-    unsettled: DataFrame, sets: DataFrame, threshold: Fraction, chunk_sets: int
+    unsettled: DataFrame, sets: DataFrame, n_nodes: int, threshold: Fraction, chunk_sets: int
 ) -> DataFrame:
     """The tiles of the second step: two chunks that share a bucket but no block, or a mixed one.
 
     A bucket leads a chunk to the other blocks in it and only then to their chunks, so the pairs
     within a block are not even formed. A mixed chunk is a block of its own.
     """
-    sets = sets.join(unsettled.select("node", "root").distinct(), "node")
-    (chunks,) = checkpoint_compact(_blocked_chunks(sets, threshold, chunk_sets))
-    cells = unsettled.join(chunks, "node").select("bucket", "block", "chunk").distinct()
+    roots = unsettled.select("node", "root").distinct()
+    sets = sets.join(broadcast_if_small(roots, n_nodes), "node")
+    (chunks,) = checkpoint_compact(_blocked_chunks(sets, n_nodes, threshold, chunk_sets))
+    chunk_of = broadcast_if_small(chunks, n_nodes)
+    cells = unsettled.join(chunk_of, "node").select("bucket", "block", "chunk").distinct()
+    cells, n_cells = checkpoint_compact(cells, "true")
     between = (
         cells.selectExpr("bucket", "block AS own_block", "chunk AS first")
-        .join(cells.select("bucket", "block").distinct().hint("merge"), "bucket")
+        .join(broadcast_if_small(cells.select("bucket", "block").distinct(), n_cells), "bucket")
         .where("own_block < block")
-        .join(cells.hint("merge"), ["bucket", "block"])
+        .join(broadcast_if_small(cells, n_cells), ["bucket", "block"])
         .selectExpr("array(first, chunk) AS chunks")
     )
     tiles = between.union(chunks.where("block = chunk").selectExpr("array(chunk)")).distinct()
     sides = tiles.selectExpr("xxhash64(chunks) AS tile", "posexplode(chunks) AS (side, chunk)")
-    return sets.join(chunks, "node").join(sides.hint("merge"), "chunk")
+    return sets.join(chunk_of, "node").join(sides.hint("merge"), "chunk")
 
 
-def _blocked_chunks(sets: DataFrame, threshold: Fraction, chunk_sets: int) -> DataFrame:
+def _blocked_chunks(
+    sets: DataFrame, n_nodes: int, threshold: Fraction, chunk_sets: int
+) -> DataFrame:
     """Each `node` that may still link, with its `chunk` and a `block` that needs no comparing.
 
     A large component is such a block. So are all the sets that are too much their own to link with
     their like, as when a template is all that they share. The rest form mixed chunks by family.
     """
     p, q = threshold.as_integer_ratio()
-    nodes = sets.drop("shingles").join(_own_shingles(sets), "node", "left")
-    nodes = derive(nodes, shared="size - coalesce(n_own, 0)").where(f"{q} * shared >= {p} * size")
-    (nodes,) = checkpoint_compact(nodes)
-    block = f"""CASE WHEN component_places > {chunk_sets} THEN xxhash64(root)
+    own = broadcast_if_small(_own_shingles(sets), n_nodes)
+    nodes = derive(sets.drop("shingles").join(own, "node", "left"), shared="size - nvl(n_own, 0)")
+    (nodes,) = checkpoint_compact(nodes.where(f"{q} * shared >= {p} * size"))
+    block = f"""CASE WHEN n_chunks > 1 THEN xxhash64(root)
         WHEN {p + q} * shared < {2 * p} * size THEN 0 END"""
-    blocked = derive(with_group_totals(nodes, "root", "node", component_places=PLACES), block=block)
+    blocked = derive(_with_chunk_count(nodes, "root", n_nodes, chunk_sets), block=block)
     piles = derive(blocked, pile="struct(block, IF(block != 0, NULL, family) AS family)")
-    piles = with_group_totals(piles, "pile", "node", n_parts=f"ceil({PLACES} / {chunk_sets})")
-    dealt = derive(piles, chunk="xxhash64(pile, pmod(xxhash64(node), n_parts))")
+    piles = _with_chunk_count(piles.drop("n_chunks"), "pile", n_nodes, chunk_sets)
+    dealt = derive(piles, chunk="xxhash64(pile, pmod(xxhash64(node), n_chunks))")
     return dealt.selectExpr("node", "chunk", "coalesce(block, chunk) AS block")
 
 

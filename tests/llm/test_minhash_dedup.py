@@ -6,10 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tarn.llm import minhash_dedup
+from tarn.llm import components, minhash_dedup
 from tarn.llm.minhash_dedup import keep_first_copies, near_duplicate_groups
 from tarn.llm.minmax import Banding
 from tarn.llm.queries import minhash_components
+from tarn.operators import frames
 from tests.llm.support import ODD_TEXTS, documents, edited, in_order, prose, stored_rows, tuples
 
 
@@ -94,6 +95,15 @@ def test_large_buckets_cost_their_size_and_not_its_square(spark, tile_sizes):
     assert max(sizes) <= 64 and sum(sizes) <= 2 * 3000
 
 
+def test_the_plans_for_large_tables_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(components, "ONE_TASK_EDGES", 0)
+    rng = random.Random(2)
+    rows = numbered([edited(prose(3, 90), *rng.sample(range(90), i % 4)) for i in range(60)])
+    found = near_duplicate_groups(documents(spark, rows), 3, 0.85, chunk_sets=8)
+    assert tuples(found) == brute_force(rows)
+
+
 def test_repeated_rows_and_ids_and_null_ids(spark):
     text, other = prose(1, 60), prose(2, 60)
     stay = [(1, text), (1, text), (2, other), (None, text), (None, text), (4, None), (5, None)]
