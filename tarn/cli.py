@@ -16,6 +16,7 @@ OPTION_TYPES = {
     str: {},
     str | None: {},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
     date: {"type": date.fromisoformat},
 }
 FOLDERS = {

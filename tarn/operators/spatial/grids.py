@@ -1,8 +1,8 @@
 """Daily weather grids, which arrive as slices: one tile of one variable on one day.
 
 The slices are by far the largest input. Jobs that want only some cells therefore first find the
-tile of each wanted cell, drop the slices of all other tiles at the scan, and shuffle the rest once
-and as they are, one row per tile, instead of one row per cell and day.
+tile of each wanted cell, and join the slices as they are, one row per tile, instead of one row per
+cell and day. Batch jobs read them from a `GridStore`; streams take them as they come.
 """
 
 from collections.abc import Sequence
@@ -24,6 +24,7 @@ SLICE = [*GRID_DAY, *TILE]
 SQUARES_PER_DEGREE = 16
 # The days of a tile are dealt to this many tasks, so that a tile under many basins holds up none.
 DAY_BUCKETS = 16
+TILE_PART = [*TILE, "_bucket"]
 
 
 def latest_slices(slices: DataFrame) -> DataFrame:
@@ -40,14 +41,16 @@ def grid_to_cells(slices: DataFrame) -> DataFrame:
     )
 
 
-def tile_shapes(slices: DataFrame) -> DataFrame:
-    """The grid's layout: each tile with the `height` and `width` that its slices reach."""
-    return aggregate(
-        slices,
-        TILE,
-        height="max(array_size(cell_values))",
-        width="max(array_max(transform(cell_values, row -> array_size(row))))",
-    ).where("height > 0 AND width > 0")
+def with_extent(slices: DataFrame) -> DataFrame:
+    """Add the `height` and `width` of each slice, in cells."""
+    widths = "transform(cell_values, row -> array_size(row))"
+    return derive(slices, height="array_size(cell_values)", width=f"array_max({widths})")
+
+
+def tile_shapes(measured: DataFrame) -> DataFrame:
+    """The layout of slices `with_extent`: each tile with its greatest `height` and `width`."""
+    shapes = aggregate(measured, TILE, height="max(height)", width="max(width)")
+    return shapes.where("height > 0 AND width > 0")
 
 
 def tile_cells(shapes: DataFrame) -> DataFrame:
@@ -72,13 +75,23 @@ def newest_values(slices: DataFrame, wanted: DataFrame) -> DataFrame:
     # Too many tiles to broadcast would take a shuffle of their own; the join below drops them then.
     if fits_broadcast(n_tiles):
         slices = slices.join(F.broadcast(tiles), TILE, "left_semi")
-    part = [*TILE, "_bucket"]
-    dealt = derive(slices, _bucket=f"pmod(unix_date(obs_date), {DAY_BUCKETS})").repartition(*part)
-    issues = derive(dealt, _next=f"lead(slice_id) {over([*part, *GRID_DAY], 'slice_id')}")
-    asked = derive(wanted, _bucket=f"explode(sequence(0, {DAY_BUCKETS - 1}))").hint("merge")
+    dealt, asked = by_day_bucket(slices, wanted)
+    later = f"lead(slice_id) {over([*TILE_PART, *GRID_DAY], 'slice_id')}"
+    issues = derive(dealt.repartition(*TILE_PART), _next=later)
+    return picked_values(issues.where("_next IS NULL").drop("_next").join(asked, TILE_PART))
+
+
+def by_day_bucket(slices: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a merge on `TILE_PART`: slices dealt by day, cells copied to each bucket."""
+    dealt = derive(slices, _bucket=f"pmod(unix_date(obs_date), {DAY_BUCKETS})")
+    return dealt, derive(wanted, _bucket=f"explode(sequence(0, {DAY_BUCKETS - 1}))").hint("merge")
+
+
+def picked_values(joined: DataFrame) -> DataFrame:
+    """Of cells joined with the slices of their tiles, those that have a `cell_value` there."""
     value = nan_to_null("get(get(cell_values, iy - iy0), ix - ix0)")
-    values = derive(issues.where("_next IS NULL").join(asked, part), cell_value=value)
-    return values.drop("cell_values", "_bucket", "_next").where("cell_value IS NOT NULL")
+    values = derive(joined, cell_value=value).drop("cell_values", "_bucket")
+    return values.where("cell_value IS NOT NULL")
 
 
 def cells_in_boxes(cells: DataFrame, boxes: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
@@ -140,11 +153,3 @@ def area_weighted_means(totals: DataFrame, weights: DataFrame, keys: Sequence[st
         "amount / area AS covered_value",
         "area / _area AS coverage",
     )
-
-
-def area_weighted_series(
-    slices: DataFrame, shapes: DataFrame, weights: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """`area_weighted_means` of the newest slices, for weights (keys, `ix`, `iy`, `area_m2`)."""
-    values = newest_values(slices, with_tiles(weights, shapes))
-    return area_weighted_means(weighted_totals(values, [*keys, *GRID_DAY]), weights, keys)

@@ -80,6 +80,13 @@ def daily_measurements(
     return align_to_spine(spine, others, SITE_DAY)
 
 
+def with_measurements(spark: SparkSession, data_dir: str, days: DataFrame) -> DataFrame:
+    """Sites' `days` from elsewhere, with the daily means of the measurements that they lack."""
+    lacking = [name for name in MEASUREMENTS if name not in days.columns]
+    sources = (_source_days(spark, data_dir, table, lacking, RECORD_START) for table in SOURCES)
+    return align_to_spine(days, sources, SITE_DAY)
+
+
 def flagged_days(
     spark: SparkSession, data_dir: str, variables: Sequence[str] = MEASUREMENTS
 ) -> DataFrame:

@@ -1,5 +1,10 @@
-"""Gridded weather: stored as cells, cropped to basins, and reduced to one series per catchment."""
+"""Gridded weather: stored as cells, cropped to basins, and reduced to one series per catchment.
 
+Jobs that want only some of the map read a copy of the grids that is stored by place. The first run
+makes it, in `grid_dir` or its output folder, and later runs reuse it until the grids change.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -10,6 +15,7 @@ from tarn.functions.numbers import literal
 from tarn.operators.clean import slice_time
 from tarn.operators.frames import aggregate, derive, union_all
 from tarn.operators.spatial import grids
+from tarn.operators.spatial.grid_store import BLOCK, GridStore
 from tarn.plans.outlines import BASIN, GRID_CELL_M, basin_boxes, overlap_weights
 from tarn.plans.stations import LAKE, site_lakes, station_basins, unusable_outlets
 from tarn.sources.store import CSV, OutputFolder
@@ -34,21 +40,32 @@ def in_celsius(series: DataFrame) -> DataFrame:
     return derive(series, **converted)
 
 
-def _slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rain_and_temperature(read_table(spark, data_dir, "grid_slices"))
+def chosen_rows(df: DataFrame, key: str, ids: Sequence[int]) -> DataFrame:
+    """The rows whose `key` is one of `ids`, or all rows if none is given."""
+    return df.where(df[key].isin(*ids)) if ids else df
 
 
-def _tile_layout(out: OutputFolder, data_dir: str) -> DataFrame:
-    """The tiles' shapes, saved for all jobs that share `out` until the grids change."""
-    saved = out.depending_on(tables_signature(out.spark, data_dir, "grid_slices"))
-    return saved.stage("tile_layout", lambda: grids.tile_shapes(_slices(out.spark, data_dir)))
+def _grid_store(out: OutputFolder, data_dir: str, grid_dir: str | None) -> GridStore:
+    spark = out.spark
+    signature = tables_signature(spark, data_dir, "grid_slices")
+    slices = rain_and_temperature(read_table(spark, data_dir, "grid_slices"))
+    return GridStore(OutputFolder(spark, grid_dir or out.path, signature), slices)
 
 
-def _weather_series(
-    out: OutputFolder, data_dir: str, weights: DataFrame, keys: list[str]
-) -> DataFrame:
-    slices, shapes = _slices(out.spark, data_dir), _tile_layout(out, data_dir)
-    return in_celsius(grids.area_weighted_series(slices, shapes, weights, keys))
+def store_weather_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store rain and temperature by place, as the `grid_dir` of other jobs, and list its blocks.
+
+    A block's `n_missing` slices are those that its tiles lack between its first and last day.
+    """
+    blocks = aggregate(
+        _grid_store(OutputFolder(spark, out_dir), data_dir, None).slices,
+        ["var_name", *BLOCK],
+        first_day="min(obs_date)",
+        last_day="max(obs_date)",
+        n_tiles="count(DISTINCT ix0, iy0)",
+        n_slices="count(*)",
+    )
+    return derive(blocks, n_missing="n_tiles * (datediff(last_day, first_day) + 1) - n_slices")
 
 
 def grid_cell_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,58 +82,86 @@ def grid_cell_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def surveyed_basin_weather(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    basins: Sequence[int] = (),
+    grid_dir: str | None = None,
 ) -> DataFrame:
-    """Area-weighted daily rain and temperature of each surveyed basin, as CSV by variable.
+    """Area-weighted daily rain and temperature of all or some surveyed basins, as CSV by variable.
 
     The cell weights are saved, and reused for as long as the outlines stay the same.
     """
     out = OutputFolder(spark, out_dir, tables_signature(spark, data_dir, "basin_vertices"))
     weights = out.stage("basin_weights", lambda: overlap_weights(spark, data_dir))
-    series = _weather_series(out, data_dir, weights, BASIN)
-    return out.save("basin_series", series, CSV, partition_by=["var_name"])
+    store = _grid_store(out, data_dir, grid_dir)
+    series = store.area_weighted_series(chosen_rows(weights, "basin_id", basins), BASIN)
+    return out.save("basin_series", in_celsius(series), CSV, partition_by=["var_name"])
 
 
-def catchment_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From stations, flow directions and grids to each lake's daily rain and temperature.
+def lake_weights(out: OutputFolder, data_dir: str) -> DataFrame:
+    """Each lake's saved catchment area per grid cell. Stations without a basin are listed."""
+    spark = out.spark
+    out = out.depending_on(tables_signature(spark, data_dir, "stations", "flow_cells"))
 
-    Writes the stations without a basin, the lakes' cell weights, and the series as CSV by variable.
-    Run again on the same inputs, it continues after the last stage that it finished.
-    """
-    signature = tables_signature(spark, data_dir, "stations", "flow_cells")
-    out = OutputFolder(spark, out_dir, signature)
-
-    def lake_weights() -> DataFrame:
+    def weigh() -> DataFrame:
         outlets, basins = station_basins(spark, data_dir)
         out.write("unusable_outlets", unusable_outlets(outlets, basins))
         return basins.merged(site_lakes(spark, data_dir), LAKE).grid_weights(GRID_CELL_M)
 
-    weights = out.stage("lake_weights", lake_weights)
-    # New grids make the series stale, but not the weights.
-    out = out.depending_on(f"{signature};{tables_signature(spark, data_dir, 'grid_slices')}")
-    series = partial(_weather_series, out, data_dir, weights, LAKE)
+    return out.stage("lake_weights", weigh)
+
+
+def lake_series(
+    out: OutputFolder, data_dir: str, weights: DataFrame, grid_dir: str | None
+) -> DataFrame:
+    """The daily rain and temperature of the lakes of `weights`."""
+    return in_celsius(_grid_store(out, data_dir, grid_dir).area_weighted_series(weights, LAKE))
+
+
+def catchment_weather(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lakes: Sequence[int] = (),
+    grid_dir: str | None = None,
+) -> DataFrame:
+    """From stations, flow directions and grids to all or some lakes' daily rain and temperature.
+
+    Writes the stations without a basin, the lakes' cell weights, and the series as CSV by variable.
+    Run again on the same inputs, it continues after the last stage that it finished.
+    """
+    inputs = tables_signature(spark, data_dir, "stations", "flow_cells", "grid_slices")
+    out = OutputFolder(spark, out_dir, f"{inputs};{sorted(lakes)}")
+    weights = chosen_rows(lake_weights(out, data_dir), "lake_id", lakes)
+    series = partial(lake_series, out, data_dir, weights, grid_dir)
     return out.stage("lake_series", series, CSV, partition_by=["var_name"])
 
 
-def basin_grid_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Crop the rain and temperature grids to each basin's box, and summarise each day's extract.
+def basin_grid_extract(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    basins: Sequence[int] = (),
+    grid_dir: str | None = None,
+) -> DataFrame:
+    """Crop the rain and temperature grids to all or some basins' boxes, and summarise each day.
 
     Each variable's extract is a stage of its own, which a restart skips once it is complete.
     """
-    signature = tables_signature(spark, data_dir, "basin_vertices", "grid_slices")
-    out = OutputFolder(spark, out_dir, signature)
+    inputs = tables_signature(spark, data_dir, "basin_vertices", "grid_slices")
+    out = OutputFolder(spark, out_dir, f"{inputs};{sorted(basins)}")
+    store = _grid_store(out, data_dir, grid_dir)
     first, last = date(GRID_YEARS[0], 1, 1), date(GRID_YEARS[1], 12, 31)
-    slices = slice_time(_slices(spark, data_dir), first, last)
 
     def box_cells() -> DataFrame:
-        cells = grids.tile_cells(_tile_layout(out, data_dir))
-        return grids.cells_in_boxes(cells, basin_boxes(spark, data_dir), BASIN, GRID_CELL_M)
+        boxes = chosen_rows(basin_boxes(spark, data_dir), "basin_id", basins)
+        return grids.cells_in_boxes(grids.tile_cells(store.shapes), boxes, BASIN, GRID_CELL_M)
 
-    wanted = out.stage("box_cells", box_cells)
+    values = slice_time(store.cell_values(out.stage("box_cells", box_cells)), first, last)
 
     def extract(variable: str) -> DataFrame:
-        values = grids.newest_values(slices.where(f"var_name = {literal(variable)}"), wanted)
-        return values.drop("slice_id", *grids.TILE)
+        return values.where(f"var_name = {literal(variable)}").drop(*grids.TILE)
 
     extracts = (out.stage(f"extract_{name}", partial(extract, name)) for name in GRID_VARIABLES)
     return aggregate(

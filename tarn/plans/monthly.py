@@ -1,6 +1,6 @@
 """Monthly and quarterly matrices: what each site's lake, river and weather did, and did before."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,25 +60,36 @@ def with_status(periods: DataFrame, suffix: str = "") -> DataFrame:
     return derive(periods, **statuses)
 
 
-def _own_months(days: DataFrame, last_summer: bool) -> DataFrame:
-    """A site's months from its own days, if asked with the `last_summer` of the classed values."""
+def own_months(days: DataFrame, last_summer: bool = False, **others: str) -> DataFrame:
+    """A site's months from its own days, with any `others` as further aggregates.
+
+    If asked, they get the `last_summer` of the classed values.
+    """
     days = threshold_flags(quantile_flags(days, SITE, WIND_FLAGS), DAY_FLAGS)
     days = derive(days, rel_res_time=residence_time("q"))
     if not last_summer:
-        return resample(days, SITE, MONTHS, SUMS, present(days, MEANS))
+        return resample(days, SITE, MONTHS, SUMS, present(days, MEANS), others)
     counts = {column: f"_days_{column}" for column in present(days, CLASSED.values())}
     counters = {name: f"count({column})" for column, name in counts.items()}
-    months = resample(days, SITE, MONTHS, SUMS, present(days, MEANS), counters)
+    months = resample(days, SITE, MONTHS, SUMS, present(days, MEANS), counters | others)
     return previous_summer_means(months, SITE, counts, SUMMER_MONTHS).drop(*counts.values())
 
 
 def _months_with_upstream(
     spark: SparkSession, data_dir: str, variables: Sequence[str], last_summer: bool
 ) -> DataFrame:
-    # All sides of the joins need the months, which are a thirtieth of the days behind them.
-    months = checkpoint(_own_months(daily_measurements(spark, data_dir, variables), last_summer))
+    months = own_months(daily_measurements(spark, data_dir, variables), last_summer)
     taken = UPSTREAM | (UPSTREAM_SUMMERS if last_summer else {})
-    feeders = read_table(spark, data_dir, "stations").select("site_id", "upstream_site_id")
+    return with_status(with_upstream(months, read_table(spark, data_dir, "stations"), taken))
+
+
+def with_upstream(
+    months: DataFrame, stations: DataFrame, taken: Mapping[str, str] = UPSTREAM
+) -> DataFrame:
+    """Add the columns `taken` from the same month of the site upstream."""
+    # All sides of the joins need the months, which are a thirtieth of the days behind them.
+    months = checkpoint(months)
+    feeders = stations.select("site_id", "upstream_site_id")
     offered = months.selectExpr(
         "site_id AS upstream_site_id",
         "period_end",
@@ -87,7 +98,7 @@ def _months_with_upstream(
     # Joining month by month spreads a site that feeds very many others over the tasks.
     asked = months.select(*SITE_PERIOD).join(feeders, SITE)
     inflow = asked.join(offered, ["upstream_site_id", "period_end"]).drop("upstream_site_id")
-    return with_status(months.join(inflow, SITE_PERIOD, "left"))
+    return months.join(inflow, SITE_PERIOD, "left")
 
 
 def _current_columns(months: DataFrame) -> list[str]:

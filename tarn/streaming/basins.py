@@ -21,7 +21,8 @@ def _contributions(batch: DataFrame, weights: DataFrame, batch_no: int) -> DataF
 
     Every slice also leaves a row without a basin, so that one without values still supersedes.
     """
-    values = grids.newest_values(batch, grids.with_tiles(weights, grids.tile_shapes(batch)))
+    shapes = grids.tile_shapes(grids.with_extent(batch))
+    values = grids.newest_values(batch, grids.with_tiles(weights, shapes))
     totals = grids.weighted_totals(values, [*ISSUE, *BASIN])
     issues = aggregate(batch, SLICE, slice_id="max(slice_id)")
     return derive(totals.unionByName(issues, allowMissingColumns=True), batch_no=f"{batch_no}L")
