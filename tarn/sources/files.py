@@ -1,19 +1,8 @@
 """Small-file access on whatever file system a path names (local, HDFS or an object store)."""
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class FileEntry(NamedTuple):
-    """A file's full path, its bytes, and when it was last changed, in milliseconds since 1970."""
-
-    path: str
-    length: int
-    changed: int
-
-
 class FileSystem:
     """The Hadoop file system that holds `root`, for listings and marker files."""
 
@@ -29,6 +18,14 @@ class FileSystem:
         """`path` in full, with its scheme, as libraries other than Hadoop need it."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def resolved_uri(self, path: str) -> str:
+        """The `uri` of an existing `path` in the store that really holds it, behind any mount."""
+        return self._system.resolvePath(self._path(path)).toUri().toASCIIString()
+
+    def full_name(self, path: str) -> str:
+        """`path` as Spark's file sources spell it."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
@@ -43,18 +40,10 @@ class FileSystem:
         """The bytes in a file or under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def count(self, folder: str) -> int:
-        """The number of files under `folder`, hidden and empty ones included."""
-        return self._system.getContentSummary(self._path(folder)).getFileCount()
-
-    def walk(self, path: str) -> Iterator[FileEntry]:
-        """The file `path`, or every file under that folder, one at a time."""
-        for status in self._system.listStatus(self._path(path)):
-            name = status.getPath().toString()
-            if status.isDirectory():
-                yield from self.walk(name)
-            else:
-                yield FileEntry(name, status.getLen(), status.getModificationTime())
+    def stamp(self, file: str) -> str:
+        """A file's full path, its bytes, and when it was last changed."""
+        status = self._system.getFileStatus(self._path(file))
+        return f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}"
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -1,22 +1,13 @@
 """The inbox of delivered files, from its table or straight from a folder."""
 
-import re
-from collections.abc import Iterator
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.functions.numbers import literal
-from tarn.operators.frames import small_table, spread
-from tarn.sources.files import FileSystem
+from tarn.sources.listing import read_folder
 
 FILE_KIND = """CASE WHEN endswith(lower(file_name), '.csv') THEN 'csv'
                     WHEN endswith(lower(file_name), '.xlsx') THEN 'xlsx' ELSE 'other' END"""
 SITE_FOLDER = r"[/=](\d+)/[^/]*\z"
-# Spark's file sources pass over these names, of files or of folders, and over files of no bytes.
-HIDDEN_NAME = re.compile(r"/[._]|\._COPYING_")
 
 
 def read_inbox_folder(
@@ -28,11 +19,7 @@ def read_inbox_folder(
     that names the file's folder. The id is a hash of the path, and so is stable between runs.
     Every file is listed, also an empty one or one whose name starts with `_` or `.`.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = files.selectExpr("path", "unix_millis(modificationTime) AS changed", "content")
-    if files.count() != FileSystem(spark, folder).count(folder):
-        files = files.union(_overlooked_files(files, folder))
-    return files.selectExpr(
+    return read_folder(spark, folder).selectExpr(
         "xxhash64(path) AS file_id",
         f"try_cast(regexp_extract(path, {literal(site_pattern)}) AS bigint) AS site_id",
         "substring_index(path, '/', -1) AS file_name",
@@ -41,26 +28,6 @@ def read_inbox_folder(
     )
 
 
-def _overlooked_files(seen: DataFrame, folder: str) -> DataFrame:
-    """The files under `folder` that are not in `seen`. Tasks read their content."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            content = b""
-            if file.pop("length"):
-                store, path = fs.FileSystem.from_uri(quote(file["path"], safe=":/@"))
-                with store.open_input_file(path) as source:
-                    content = source.read()
-            yield pa.RecordBatch.from_pylist([file | {"content": content}])
-
-    spark = seen.sparkSession
-    entries = FileSystem(spark, folder).walk(folder)
-    doubtful = [entry for entry in entries if not entry.length or HIDDEN_NAME.search(entry.path)]
-    listed = small_table(spark, doubtful, "path string, length bigint, changed bigint")
-    missing = spread(listed.join(seen.select("path"), "path", "left_anti"), ["path"])
-    return missing.mapInArrow(read, seen.schema)
-
-
 def files_of_kind(files: DataFrame, kind: str) -> DataFrame:
     """The files whose name ends in `.csv` or in `.xlsx`, in any case."""
     return files.where(f"{FILE_KIND} = {literal(kind)}")

@@ -82,7 +82,7 @@ def tables_signature(spark: SparkSession, data_dir: str, *names: str) -> str:
 def _signature(spark: SparkSession, path: str) -> str:
     files = FileSystem(spark, path)
     if not files.is_folder(path):
-        return ":".join(map(str, *files.walk(path)))
+        return files.stamp(path)
     # A folder may hold millions of files, so Spark digests its listing. No content is read.
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     (digest,) = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()

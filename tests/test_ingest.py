@@ -7,6 +7,7 @@ import pytest
 
 from tarn.plans import ingest
 from tarn.sources import workbooks
+from tarn.sources.inbox import read_inbox_folder
 from tarn.sources.store import OutputFolder
 from tarn.sources.tables import read_table
 from tarn.sources.yearly_tables import KeyedTable
@@ -106,6 +107,25 @@ def test_empty_and_hidden_files_are_loaded_or_quarantined(spark, tmp_path):
     assert_rows(out.read("workbook_quarantine").select("reason"), [("ValueError: empty file",)])
 
 
+def test_the_driver_makes_no_call_per_file_of_an_inbox(spark, tmp_path, monkeypatch):
+    def calls_with(n_sites):
+        for site in range(n_sites):
+            folder = tmp_path / str(n_sites) / "_2018" / str(site)
+            folder.mkdir(parents=True)
+            for name in ("_SUCCESS", ".hidden.csv", "empty.csv", "full.csv"):
+                (folder / name).write_bytes(b"Date" * (name == "full.csv"))
+        calls.clear()
+        files = read_inbox_folder(spark, str(tmp_path / str(n_sites)))
+        totals = files.selectExpr("count(DISTINCT file_id)", "sum(length(content))", "max(site_id)")
+        assert tuple(totals.first()) == (4 * n_sites, 4 * n_sites, n_sites - 1)
+        return sum(command.startswith("c") for command in calls)
+
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda c, **how: calls.append(c) or send(c, **how))
+    assert calls_with(2) + 50 > calls_with(300)
+
+
 def parse_in_place(contents):
     batch = pa.record_batch({"file_id": range(len(contents)), "content": contents})
     return list(workbooks._parse_batches(workbooks.SHEETS, [batch]))
