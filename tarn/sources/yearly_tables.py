@@ -1,8 +1,8 @@
 """Stored tables that change load by load, at a cost that follows the load and not the history.
 
-Rows are partitioned by the year of one of their dates. A load adds a piece to each year that it
-touches, readers open only the years that they ask for, and a year that has gathered too many pieces
-is rewritten as one. The newest manifest lists all current pieces, so no older one is read.
+A table is plain Parquet, partitioned by the year of one of its dates. One Spark job merges a load
+with the years that it touches and writes them anew; the other years stay where they are. Nothing is
+overwritten, so the newest manifest names the version in which each year now lies.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,16 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tarn.functions.numbers import literal
-from tarn.operators.frames import aggregate, derive, newest
-from tarn.session import configured
+from tarn.operators.frames import aggregate, broadcast_if_small, derive
+from tarn.session import checkpoint, configured
 from tarn.sources.store import PARQUET, OutputFolder
 
 # The first and the last day of some months within one year.
 Span = tuple[date, date]
 
-MAX_PIECES = 32
-# A stream replays only its last batch, so this is far more than resuming needs.
-REMEMBERED_LOADS = 1000
 # A small load over many years costs by its files and not by its bytes, so it should use all cores.
 SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
@@ -38,140 +35,91 @@ def within(spans: Iterable[Span], day: str = "obs_date") -> str:
 
 
 class _YearlyTable:
-    """Table `name` of `out`. Without a `day` column, successive loads share a partition instead."""
+    """Table `name` of `out`. Without a `day` column, each load is a partition instead."""
 
-    def __init__(self, out: OutputFolder, name: str, day: str | None, max_pieces: int):
-        self.day, self._max_pieces = day, max_pieces
+    def __init__(self, out: OutputFolder, name: str, day: str | None = None):
+        self.day = day
         self._folder = out.folder(name)
 
     def exists(self) -> bool:
         return self._folder.latest is not None
 
     def has_load(self, load_id: str) -> bool:
-        return load_id in self._state["loads"]
+        """Whether this was the last load, the only one that a restarted job can send again."""
+        return self.exists() and self._folder.latest.label == load_id
 
     def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
-        """The current rows: all, or those whose `day` is in `spans`."""
-        rows = self._current(self._pieces(spans))
-        return rows if spans is None else rows.where(within(spans, self.day))
+        """All rows, or those whose `day` is in `spans`."""
+        if spans is None:
+            return self._partitions(self._versions)
+        years = (str(first.year) for first, _ in spans)
+        return self._partitions(years).where(within(spans, self.day))
 
     @property
-    def _state(self) -> dict:
-        latest = self._folder.latest
-        return latest.state if latest else {"pieces": {}, "loads": {}, "n_loads": 0}
-
-    def _pieces(self, spans: Sequence[Span] | None) -> dict[str, list[int]]:
-        """Per partition, the numbers of the versions that hold its pieces, the oldest first."""
-        pieces = self._state["pieces"]
-        years = pieces if spans is None else {str(first.year) for first, _ in spans}
-        return {part: numbers for part, numbers in pieces.items() if part in years}
-
-    def _load(self, pieces: dict[str, list[int]], which: slice = slice(None)) -> DataFrame:
-        paths = [
-            f"{self._folder.version_path(number)}/part={part}"
-            for part, numbers in pieces.items()
-            for number in numbers[which]
-        ]
-        return self._folder.read(paths)
-
-    def _current(self, pieces: dict[str, list[int]]) -> DataFrame:
-        return self._load(pieces)
-
-    def _compacted(self, pieces: dict[str, list[int]]) -> DataFrame:
-        return self._current(pieces)
-
-    def _add(self, rows: DataFrame, load_id: str) -> None:
-        """Write a load, and then rewrite each partition that it has left with too many pieces."""
-        state, number = self._state, self._folder.next_number
-        loads = [*state["loads"].items(), (load_id, number)][-REMEMBERED_LOADS:]
-        part = f"year({self.day})" if self.day else str(state["n_loads"] // (self._max_pieces + 1))
-        self._write(rows, part, state | {"loads": dict(loads), "n_loads": state["n_loads"] + 1})
-        for part, numbers in self._state["pieces"].items():
-            if len(numbers) > self._max_pieces:
-                emptied = self._state | {"pieces": self._state["pieces"] | {part: []}}
-                self._write(self._compacted({part: numbers}), part, emptied)
-
-    def _write(self, rows: DataFrame, part: str, state: dict) -> None:
-        """Commit `state` with the pieces of `rows` added to it."""
+    def _versions(self) -> dict[str, int]:
+        return self._folder.latest.state if self.exists() else {}
+
+    def _partitions(self, parts: Iterable[str]) -> DataFrame:
+        stored = sorted(self._versions.keys() & set(parts))
+        folders = [f"{self._folder.version_path(self._versions[p])}/part={p}" for p in stored]
+        return self._folder.read(folders)
+
+    def _rows_per_year(self, rows: DataFrame) -> dict[str, int]:
+        return dict(aggregate(rows, [f"string(year({self.day}))"], n="count(*)").collect())
+
+    def _replace(self, parts: Iterable[str], rows: DataFrame, load_id: str) -> None:
+        """Put `rows` in the place of the partitions `parts`."""
         number = self._folder.next_number
+        others = {part: self._versions[part] for part in self._versions.keys() - set(parts)}
 
         def save(path: str) -> dict:
-            gathered = derive(rows, part=part).hint("rebalance", "part")
+            divided = derive(rows, part=f"year({self.day})" if self.day else str(number))
             with configured(rows.sparkSession, SMALL_TASKS):
-                gathered.write.parquet(path, partitionBy="part")
-            added = {p: [*state["pieces"].get(p, []), number] for p in self._parts_of(number)}
-            return state | {"pieces": state["pieces"] | added}
+                divided.hint("rebalance", "part").write.parquet(path, partitionBy="part")
+            names = (name for name in self._folder.files.names(path) if name.startswith("part="))
+            return others | {name.removeprefix("part="): number for name in names}
 
-        self._folder.commit(save, "", PARQUET, rows.schema)
-
-    def _parts_of(self, number: int) -> list[str]:
-        names = self._folder.files.names(self._folder.version_path(number))
-        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+        self._folder.commit(save, load_id, PARQUET, rows.schema)
 
 
 class AppendTable(_YearlyTable):
-    """A table that grows by whole loads, each of which is stored once however often it is sent."""
-
-    def __init__(
-        self, out: OutputFolder, name: str, day: str | None = None, max_pieces: int = MAX_PIECES
-    ):
-        super().__init__(out, name, day, max_pieces)
+    """A table that grows by whole loads. Each row remembers its load as `load_id`."""
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Store a load unless it is already there, and return its rows as stored."""
+        """Store a load unless it is the one just stored, and return its rows."""
         if not self.has_load(load_id):
-            self._add(rows, load_id)
-        number = self._state["loads"][load_id]
-        return self._load(dict.fromkeys(self._parts_of(number), [number]))
+            rows, years = derive(rows, load_id=literal(load_id)), {}
+            if self.day and self.exists():
+                rows = checkpoint(rows)
+                years = self._rows_per_year(rows)
+                rows = self._partitions(years).unionByName(rows)
+            self._replace(years, rows, load_id)
+        return self._folder.read().where(f"load_id = {literal(load_id)}").drop("load_id")
 
 
 class KeyedTable(_YearlyTable):
-    """A table with one row per key, changed by upserts that write the changed rows only.
-
-    `day` is one of the `keys`. Readers lay a year's later pieces over its first.
-    """
-
-    def __init__(
-        self,
-        out: OutputFolder,
-        name: str,
-        keys: Sequence[str],
-        day: str,
-        max_pieces: int = MAX_PIECES,
-    ):
-        super().__init__(out, name, day, max_pieces)
+    """A table with one row per key, of which `day` is one."""
+
+    def __init__(self, out: OutputFolder, name: str, keys: Sequence[str], day: str):
+        super().__init__(out, name, day)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, load_id: str = "", remove_if: str = "false") -> None:
-        """Insert or replace `rows`, unique by key, unless a load with this id has been applied.
+        """Insert or replace `rows`, unique by key, unless this load is the one just applied.
 
         The keys of rows that meet `remove_if` leave the table instead.
         """
-        if not (load_id and self.has_load(load_id)):
-            self._add(self._marked(rows, remove_if), load_id)
+        if load_id and self.has_load(load_id):
+            return
+        if not self.exists():
+            self._replace([], rows.where(f"NOT ({remove_if})"), load_id)
+            return
+        rows = checkpoint(rows)
+        years = self._rows_per_year(rows)
+        changed = broadcast_if_small(rows.select(*self.keys), sum(years.values()))
+        kept = self._partitions(years).join(changed, self.keys, "left_anti")
+        self._replace(years, rows.where(f"NOT ({remove_if})").unionByName(kept), load_id)
 
     def lookup(self, wanted: DataFrame, spans: Sequence[Span]) -> DataFrame:
-        """The current rows whose keys occur in `wanted`, all of whose days lie in `spans`."""
-        stored = self._load(self._pieces(spans)).where(within(spans, self.day))
-        found = stored.join(wanted, self.keys, "left_semi")
-        return self._visible(newest(found, self.keys, ["_version"]))
-
-    def _current(self, pieces: dict[str, list[int]]) -> DataFrame:
-        """The rows of the first pieces are only filtered, never regrouped."""
-        rows, most = self._load(pieces, slice(1)), max(map(len, pieces.values()), default=0)
-        if most > 1:
-            changes = self._load(pieces, slice(1, None))
-            latest = newest(changes, self.keys, ["_version"]) if most > 2 else changes
-            kept = rows.join(changes, self.keys, "left_anti").select(*rows.columns)
-            rows = kept.unionByName(latest)
-        return self._visible(rows)
-
-    def _compacted(self, pieces: dict[str, list[int]]) -> DataFrame:
-        return self._marked(self._current(pieces))
-
-    def _marked(self, rows: DataFrame, remove_if: str = "false") -> DataFrame:
-        return derive(rows, _version=str(self._folder.next_number), _removed=remove_if)
-
-    @staticmethod
-    def _visible(rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _removed").drop("_version", "_removed")
+        """The rows whose keys occur in `wanted`, all of whose days lie in `spans`."""
+        return self.read(spans).join(wanted, self.keys, "left_semi")

@@ -61,4 +61,4 @@ def stream_inbox_audit(
         audit.append(_audit(files, loaded, quarantine.append(rejects, load_id)), load_id)
 
     deliveries = stream_table(out, data_dir, "inbox_files", batch_bytes)
-    return run_batches(deliveries, out, "inbox", process, audit)
+    return run_batches(deliveries, out, "inbox", process, audit).drop("load_id")

@@ -81,10 +81,9 @@ def dated(rows):
     return rows.selectExpr("*", "make_date(2000 + (k + 1) div 2, k + 1, 1) AS day")
 
 
-@pytest.mark.parametrize("max_pieces", [1, 2, 32])
-def test_upserts_insert_replace_and_remove_once_per_load(spark, tmp_path, max_pieces):
+def test_upserts_insert_replace_and_remove_once_per_load(spark, tmp_path):
     def table():
-        return KeyedTable(OutputFolder(spark, str(tmp_path)), "t", ["k", "day"], "day", max_pieces)
+        return KeyedTable(OutputFolder(spark, str(tmp_path)), "t", ["k", "day"], "day")
 
     def upsert(load_id, *rows):
         table().upsert(dated(pairs(spark, *rows)), load_id, remove_if="v IS NULL")
@@ -93,27 +92,30 @@ def test_upserts_insert_replace_and_remove_once_per_load(spark, tmp_path, max_pi
     upsert("second", (2, "B"), (3, None), (4, "d"))
     with pytest.raises(Exception, match="lost"):
         table().upsert(dated(failing(spark)), "third")
+    upsert("second", (2, "again"))
     assert_rows(table().read().drop("day"), [(1, "a"), (2, "B"), (4, "d")])
     upsert("third", (3, "back"), (4, None))
-    upsert("second", (2, "again"))
     assert_rows(table().read().drop("day"), [(1, "a"), (2, "B"), (3, "back")])
     wanted = dated(pairs(spark, (2, ""), (4, "")))
     assert_rows(table().lookup(wanted, month_spans(wanted, "day")).drop("day"), [(2, "B")])
     upsert("fourth", (3, None))
     assert_rows(table().read().drop("day"), [(1, "a"), (2, "B")])
-    assert len(table().read().inputFiles()) <= 2 * max_pieces
+    # The year that the later loads left alone is still plain Parquet where the second one put it.
+    (file,) = table().read().inputFiles()
+    assert "v000002/part=2001" in file
+    assert sorted(pq.read_table(file)["v"].to_pylist()) == ["B", "a"]
 
 
-@pytest.mark.parametrize("day", ["day", None])
-def test_a_load_is_appended_once_and_pieces_are_merged(spark, tmp_path, day):
+@pytest.mark.parametrize("day, n_files", [("day", 1), (None, 4)])
+def test_a_load_is_appended_once(spark, tmp_path, day, n_files):
     def table():
-        return AppendTable(OutputFolder(spark, str(tmp_path)), "t", day, max_pieces=2)
+        return AppendTable(OutputFolder(spark, str(tmp_path)), "t", day)
 
-    for load_id, value in (("x", "a"), ("y", "b"), ("z", "c"), ("w", "d"), ("x", "resent")):
+    for load_id, value in (("x", "a"), ("y", "b"), ("z", "c"), ("w", "d"), ("w", "resent")):
         stored = table().append(dated(pairs(spark, (1, value))), load_id)
-    assert_rows(stored.drop("day"), [(1, "a")])
-    assert_rows(table().read().drop("day"), [(1, value) for value in "abcd"])
-    assert len(table().read().inputFiles()) == 2
+    assert_rows(stored.drop("day"), [(1, "d")])
+    assert_rows(table().read().select("k", "v"), [(1, value) for value in "abcd"])
+    assert len(table().read().inputFiles()) == n_files
 
 
 def test_only_the_newest_manifest_is_read(spark, tmp_path):

@@ -109,7 +109,7 @@ def test_every_file_is_loaded_and_audited_once(spark, tmp_path, monkeypatch):
     assert [AppendTable(out, name).read().count() for name in names] == [8, 3, 14]
 
 
-def test_a_refresh_can_be_repeated_and_writes_only_touched_seasons(
+def test_a_refresh_can_be_repeated_and_writes_only_touched_years(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     def run():
@@ -121,7 +121,9 @@ def test_a_refresh_can_be_repeated_and_writes_only_touched_seasons(
     assert_same_rows(run(), expected)
     folder = VersionedFolder(spark, str(tmp_path / "seasonal_weather"))
     assert len(list(Path(folder.path).glob("*/_manifest.json"))) == 2
-    assert 0 < folder.read().count() == expected.refreshed.sum() < len(expected)
+    years = expected.period_end.map(lambda day: day.year)
+    assert 0 < expected.refreshed.sum() < len(expected)
+    assert folder.read().count() == years.isin(years[expected.refreshed]).sum()
 
 
 @pytest.mark.parametrize(("job", "table"), STREAMS)
@@ -157,8 +159,9 @@ def test_changed_outlines_are_refused(spark, tmp_path):
 @pytest.mark.parametrize(("job", "table"), STREAMS[:2])
 def test_one_month_more_reads_and_writes_only_its_year(spark, tmp_path, monkeypatch, job, table):
     def record(folder, paths=None):
-        opened.append({Path(path).name for path in paths})
-        return read(folder, paths)
+        rows = read(folder, paths)
+        opened.append({Path(file).parent.name for file in rows.inputFiles()})
+        return rows
 
     def readings(first_id, years):
         days = (date(year, 7, 1) for year in years)
@@ -171,8 +174,8 @@ def test_one_month_more_reads_and_writes_only_its_year(spark, tmp_path, monkeypa
     deliver(tmp_path, table, readings(100, [2004]))
     monkeypatch.setattr(VersionedFolder, "read", record)
     assert job(spark, str(tmp_path), str(out)).count() == 10
-    *for_the_batch, first_pieces, later_pieces = opened
-    assert set().union(*for_the_batch) == later_pieces == {"part=2004"} < first_pieces
+    *for_the_batch, for_the_result = opened
+    assert set().union(*for_the_batch) == {"part=2004"} < for_the_result
     assert {file.parent.name for file in set(out.rglob("*.parquet")) - old_files} == {"part=2004"}
 
 
