@@ -44,3 +44,9 @@ def is_constant(least: str, greatest: str) -> str:
 def cell_index(coordinate: str, size: int) -> str:
     """The number of the cell of width `size` that holds `coordinate`, also below zero."""
     return f"int(floor(({coordinate}) / {size}))"
+
+
+def long_array(values: Iterable[float], kind: str) -> str:
+    """An array literal that Spark parses as one token, however many values it has."""
+    text = ",".join(map(str, values))
+    return f"CAST({f"split('{text}', ',')" if text else 'array()'} AS array<{kind}>)"

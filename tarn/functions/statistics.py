@@ -24,6 +24,13 @@ def sorted_quantile(values: str, probability: float | str) -> str:
     return f"({below} + ({position} - floor({position})) * ({above} - {below}))"
 
 
+def count_below(values: str, value: str, max_size: int) -> str:
+    """How many of a sorted array of at most `max_size` lie below `value`, by binary search."""
+    steps = literal([1 << bit for bit in reversed(range(max(max_size, 1).bit_length()))])
+    further = f"if(get({values}, _passed + _step - 1) < {value}, _passed + _step, _passed)"
+    return f"aggregate({steps}, 0, (_passed, _step) -> {further})"
+
+
 def log_gamma(x: str) -> str:
     """The logarithm of the gamma function for `x` > 0, good to about 1e-13.
 

@@ -1,9 +1,10 @@
 """The counting behind network scores and independence tests.
 
-Complete rows are first reduced to *patterns*: their classes packed into the bits of one integer,
-with the number of rows that share it. A set of variables is then a bit mask, and its contingency
-table is a grouping by `pattern & mask`. Every score and test is a difference of sums over such
-tables, so one Spark job serves hundreds of candidates and returns three numbers for each.
+Complete rows are first reduced to *patterns*: their classes packed into the bits of as many 63-bit
+words as they need, with the number of rows that share them. A set of variables is then a bit mask,
+and its contingency table is a grouping by the masked words. Every score and test is a difference of
+sums over such tables, so one Spark job serves thousands of candidates and returns three numbers for
+each.
 """
 
 import math
@@ -13,6 +14,7 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame
 
 from tarn.functions.classes import ordinal_code
+from tarn.functions.numbers import long_array
 from tarn.functions.statistics import log_gamma
 from tarn.operators.frames import aggregate, derive, spread
 from tarn.operators.networks.graph import Levels, Network
@@ -20,28 +22,41 @@ from tarn.session import checkpoint
 
 Result = TypeVar("Result")
 
+WORD_BITS = 63
+
 
 class Patterns:
     """The complete rows of a classed table, as a checkpointed (`fold`, `pattern`, `n`) table."""
 
     def __init__(self, classes: DataFrame, levels: Levels, fold: str = "0"):
         self.levels = levels
-        self._bits, fields, used = {}, [], 0
+        self._bits, words, used = {}, [[]], 0
         for name, states in levels.items():
             width = max(1, (len(states) - 1).bit_length())
-            self._bits[name] = (2**width - 1) << used
-            fields.append(f"{name} * {2**used}L")
+            if used + width > WORD_BITS:
+                words, used = [*words, []], 0
+            self._bits[name] = len(words) - 1, (2**width - 1) << used
+            words[-1].append(f"{name} * {2**used}L")
             used += width
-        if used > 63:
-            raise ValueError(f"the variables' classes need {used} bits, and 63 are available")
+        self.n_words = len(words)
         codes = derive(classes, **{name: ordinal_code(name, levels[name]) for name in levels})
-        groups = [f"int({fold}) AS fold", f"{' + '.join(fields)} AS pattern"]
+        codes = derive(codes, _words=f"array({', '.join(map(' + '.join, words))})")
+        pattern = "if(array_size(array_compact(_words)) = array_size(_words), _words, NULL)"
+        groups = [f"int({fold}) AS fold", f"{pattern} AS pattern"]
         rows = checkpoint(spread(aggregate(codes, groups, n="count(*)"), ["pattern"]))
         # Incomplete rows have no pattern, and by now have collapsed into one row per fold.
         self.table = rows.where("pattern IS NOT NULL")
 
-    def mask(self, variables: Iterable[str]) -> int:
-        return sum(self._bits[name] for name in variables)
+    def mask(self, variables: Iterable[str]) -> list[int]:
+        """The bits of `variables` in each word."""
+        words = [0] * self.n_words
+        for word, bits in map(self._bits.get, variables):
+            words[word] |= bits
+        return words
+
+    def masked(self, mask: str) -> str:
+        """The `pattern` with only the bits that the array `mask` has."""
+        return f"array({', '.join(f'pattern[{w}] & {mask}[{w}]' for w in range(self.n_words))})"
 
     def n_combinations(self, variables: Iterable[str]) -> int:
         return math.prod(len(self.levels[name]) for name in variables)
@@ -106,20 +121,17 @@ class Sample:
         return statistic, self.n_params(a, given) * (self._size([b]) - 1)
 
 
-def _long_array(values: Iterable[float], kind: str) -> str:
-    """An array literal that Spark parses as one token, however many values it has."""
-    return f"CAST(split('{','.join(map(str, values))}', ',') AS array<{kind}>)"
-
-
 def _count_tables(
     patterns: Patterns, tables: Sequence[frozenset], held_out: Sequence[int], prior_rows: float
 ) -> list[tuple[frozenset, int, TableSums]]:
     """The sums of each table without each held-out fold: that many rows, whatever the data."""
-    masks = _long_array(map(patterns.mask, tables), "bigint")
-    priors = _long_array((prior_rows / patterns.n_combinations(t) for t in tables), "double")
+    masks = [long_array(word, "bigint") for word in zip(*map(patterns.mask, tables))]
+    priors = long_array((prior_rows / patterns.n_combinations(t) for t in tables), "double")
+    cell = (f"pattern[{w}] & {mask}[table_no] AS cell{w}" for w, mask in enumerate(masks))
+    numbers = long_array(range(len(tables)), "int")
     cells = aggregate(
-        patterns.table.selectExpr("*", f"posexplode({masks}) AS (table_no, mask)"),
-        ["table_no", "pattern & mask AS cell"],
+        patterns.table.selectExpr("*", f"explode({numbers}) AS table_no"),
+        ["table_no", *cell],
         counts=f"array({', '.join(f'sum(if(fold = {fold}, 0, n))' for fold in held_out)})",
     )
     occupied = cells.selectExpr(

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tarn.functions.classes import ordinal_code
 from tarn.operators.networks.graph import Levels, Network
-from tarn.operators.networks.tables import parent_states
+from tarn.operators.networks.tables import parent_states, table_cells
+
+# The tables are handed to every task. For larger ones, `elimination` answers by joins.
+MAX_TABLE_CELLS = 1_000_000
 
 # An array, and the variable that each of its axes stands for.
 Factor = tuple[np.ndarray, tuple[str, ...]]
@@ -45,6 +48,8 @@ class FittedNetwork:
     """The tables of one network from `fit_tables`, held as a model with which to score rows."""
 
     def __init__(self, tables: DataFrame, network: Network, levels: Levels):
+        if table_cells(network, levels) > MAX_TABLE_CELLS:
+            raise ValueError(f"the network's tables have over {MAX_TABLE_CELLS} cells")
         cells = tables.select("node", "parent_states", "node_state", "prob").collect()
         prob = {(node, parents, state): value for node, parents, state, value in cells}
         if None in prob.values():

@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarn.functions.classes import ordinal_code
 from tarn.functions.numbers import literal
-from tarn.operators.frames import aggregate, derive, small_table
+from tarn.operators.frames import aggregate, broadcast_if_small, derive, small_table, spread
 from tarn.operators.networks.graph import Levels, Network
 
-# Tables are broadcast and handed to tasks, so their size, which the arcs alone fix, is limited.
-MAX_TABLE_CELLS = 1_000_000
+# The combinations of parents that one task spells out at a time.
+COMBINATIONS_AT_ONCE = 10_000
 
 
 def table_cells(network: Network, levels: Levels) -> int:
@@ -24,27 +23,40 @@ def table_cells(network: Network, levels: Levels) -> int:
 
 def parent_states(parents: Sequence[str], levels: Levels) -> list[str]:
     """Every combination of the parents' levels, like `a=L,b=H`, the last changing fastest."""
-    choices = ([f"{parent}={level}" for level in levels[parent]] for parent in parents)
-    return [",".join(combination) for combination in product(*choices)]
+    return [",".join(combination) for combination in product(*parent_choices(parents, levels)[0])]
 
 
-def _combination_number(parents: Sequence[str], levels: Levels) -> str:
+def combination_number(variables: Sequence[str], levels: Levels) -> str:
     """The place in `parent_states` of a row whose classes have been turned into codes."""
-    number = "0"
-    for parent in parents:
-        number = f"({number}) * {len(levels[parent])} + {parent}"
+    number = "0L"
+    for variable in variables:
+        number = f"({number}) * {len(levels[variable])} + {variable}"
     return number
 
 
+def parent_choices(parents: Sequence[str], levels: Levels) -> tuple[list[list[str]], list[int]]:
+    """Each parent's parts of `parent_states`, and how far its next level moves a combination."""
+    choices = [[f"{parent}={level}" for level in levels[parent]] for parent in parents]
+    return choices, [math.prod(map(len, choices[i + 1 :])) for i in range(len(choices))]
+
+
 def _layout(spark: SparkSession, network: Network, levels: Levels) -> DataFrame:
     """The names behind each node's number and each number of a combination of its parents."""
     rows = []
     for node_no, (node, parents) in enumerate(network.parents.items()):
-        names = parent_states(parents, levels)
-        rows += [(node_no, i, node, name, levels[node], len(names)) for i, name in enumerate(names)]
-    columns = """node_no int, combination int, node string, parent_states string,
-        states array<string>, n_combinations int"""
-    return small_table(spark, rows, columns)
+        choices, strides = parent_choices(parents, levels)
+        rows.append((node_no, node, levels[node], choices, strides, math.prod(map(len, choices))))
+    columns = """node_no int, node string, states array<string>, choices array<array<string>>,
+        strides array<bigint>, n_combinations bigint"""
+    firsts = f"explode(sequence(0, n_combinations - 1, {COMBINATIONS_AT_ONCE}))"
+    runs = derive(small_table(spark, rows, columns), first=firsts)
+    if table_cells(network, levels) > COMBINATIONS_AT_ONCE:
+        runs = spread(runs, ["node_no", "first"])
+    last = f"least(first + {COMBINATIONS_AT_ONCE}, n_combinations) - 1"
+    parts = "zip_with(choices, strides, (c, stride) -> c[int(combination div stride % size(c))])"
+    combinations = derive(runs, combination=f"explode(sequence(first, {last}))")
+    named = derive(combinations, parent_states=f"array_join({parts}, ',')")
+    return named.drop("choices", "strides", "first")
 
 
 def count_tables(
@@ -55,11 +67,9 @@ def count_tables(
     Each node counts the rows on which it and its parents have classes. With `keys` there is a
     network per key, listing the parent combinations seen there; without, all are listed.
     """
-    if table_cells(network, levels) > MAX_TABLE_CELLS:
-        raise ValueError(f"the network's tables would have over {MAX_TABLE_CELLS} cells")
     codes = derive(classes, **{node: ordinal_code(node, levels[node]) for node in network.nodes})
     families = ", ".join(
-        f"struct({_combination_number(parents, levels)} AS combination, {node} AS state)"
+        f"struct({combination_number(parents, levels)} AS combination, {node} AS state)"
         for node, parents in network.parents.items()
     )
     cells = codes.selectExpr(*keys, f"posexplode(array({families})) AS (node_no, cell)")
@@ -71,10 +81,11 @@ def count_tables(
         by_state=f"array({', '.join(f'count_if(cell.state = {state})' for state in states)})",
     )
     layout, on = _layout(classes.sparkSession, network, levels), ["node_no", "combination"]
+    n_cells = table_cells(network, levels)
     if keys:
-        rows = counts.join(F.broadcast(layout), on)
+        rows = counts.join(broadcast_if_small(layout, n_cells), on)
     else:
-        rows = layout.join(F.broadcast(counts), on, "left")
+        rows = layout.join(broadcast_if_small(counts, n_cells), on, "left")
     return rows.selectExpr("*", "posexplode(states) AS (state, node_state)").selectExpr(
         *keys,
         "node",
@@ -102,7 +113,12 @@ def fit_tables(
     levels: Levels,
     keys: Sequence[str] = (),
     prior_rows: float = 0,
+    uniform_if_unseen: bool = False,
 ) -> DataFrame:
-    """`count_tables` with each cell's `prob`."""
+    """`count_tables` with each cell's `prob`.
+
+    Without a prior, a combination of parents that was never seen has none, or else equal ones.
+    """
     counts = count_tables(classes, network, levels, keys)
-    return derive(counts, prob=probability(prior_rows)).drop("n_levels", "n_combinations")
+    prob = f"coalesce({probability(prior_rows)}, {'1 / n_levels' if uniform_if_unseen else 'NULL'})"
+    return derive(counts, prob=prob).drop("n_levels", "n_combinations")

@@ -26,21 +26,20 @@ def _log_probabilities(
         (
             patterns.mask((node, *parents)),
             patterns.mask(parents),
-            patterns.n_combinations([node]),
-            patterns.n_combinations(parents),
+            (patterns.n_combinations([node]), patterns.n_combinations(parents)),
         )
         for node, parents in families
     ]
-    each_family = f"posexplode(CAST({literal(shapes)} AS array<array<bigint>>))"
+    each_family = f"posexplode(CAST({literal(shapes)} AS array<array<array<bigint>>>))"
     counted = aggregate(
         patterns.table.selectExpr("*", f"{each_family} AS (family_no, shape)"),
         [
             "family_no",
             "fold",
-            "pattern & shape[0] AS cell",
-            "pattern & shape[1] AS combination",
-            "shape[2] AS n_levels",
-            "shape[3] AS n_combinations",
+            f"{patterns.masked('shape[0]')} AS cell",
+            f"{patterns.masked('shape[1]')} AS combination",
+            "shape[2][0] AS n_levels",
+            "shape[2][1] AS n_combinations",
         ],
         own="sum(n)",
     )
@@ -74,9 +73,10 @@ def held_out_loss(
             for (structure, fold), network in networks.items()
             for node, parents in network.parents.items()
         ],
-        "structure string, fold int, family_no int, mask bigint",
+        "structure string, fold int, family_no int, mask array<bigint>",
     )
-    entries = derive(patterns.table.join(F.broadcast(members), "fold"), cell="pattern & mask")
+    entries = patterns.table.join(F.broadcast(members), "fold")
+    entries = derive(entries, cell=patterns.masked("mask"))
     rows = aggregate(
         entries.join(logs, ["family_no", "cell", "fold"]),
         ["structure", "fold", "pattern", "n"],

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tarn.functions.classes import class_label
-from tarn.functions.numbers import denoised, is_constant, literal, rounded
+from tarn.functions.numbers import NOISE, denoised, is_constant, literal, rounded
 from tarn.functions.statistics import array_mean, sorted_quantile, sum_of_squares
 from tarn.functions.windows import over
 from tarn.operators.frames import aggregate, derive, numeric_columns, rank_within, to_long
@@ -151,3 +151,27 @@ def discretize_by_quantiles(
     limits = [rounded(f"bounds[{i}]") for i in range(len(shares))]
     label = class_label(rounded("value"), limits)
     return derive(derive(cells, bounds=quantiles), class_label=label).drop("value")
+
+
+def own_quantiles(
+    matrix: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]
+) -> DataFrame:
+    """One row per key, in which each of `columns` holds its exact quantiles there, or NULL."""
+    return aggregate(matrix, keys, **{c: f"percentile({c}, {literal(shares)})" for c in columns})
+
+
+def discretize_per_key(
+    matrix: DataFrame, keys: Sequence[str], bounds: DataFrame, levels: Sequence[str]
+) -> DataFrame:
+    """Replace the columns that `own_quantiles` gave `bounds` for by their classes between them.
+
+    A value within a billionth of a bound, or of 1 if that is more, is not below it.
+    """
+    columns = [column for column in bounds.columns if column not in keys]
+    eased = f"bound -> bound - {NOISE} * greatest(1, abs(bound))"
+    limits = bounds.selectExpr(*keys, *(f"transform({c}, {eased}) AS _{c}" for c in columns))
+    labels = {
+        column: class_label(column, [f"_{column}[{i}]" for i in range(len(levels) - 1)], levels)
+        for column in columns
+    }
+    return derive(matrix.join(limits, list(keys)), **labels).select(*matrix.columns)

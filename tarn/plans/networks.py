@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarn.functions.numbers import literal, rounded
 from tarn.operators.frames import derive, small_table, spread
 from tarn.operators.networks import gaussian
+from tarn.operators.networks.elimination import infer_missing
 from tarn.operators.networks.graph import Arc, Network
 from tarn.operators.networks.inference import FittedNetwork
 from tarn.operators.networks.tables import fit_tables
@@ -174,6 +175,23 @@ def predict_bloom_class(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infer_missing_classes(
+    spark: SparkSession,
+    data_dir: str,
+    tables: DataFrame | None = None,
+    evidence: DataFrame | None = None,
+    arcs: Sequence[Arc] = EXPERT_ARCS,
+) -> DataFrame:
+    """The chances of each class that a lake-year did not report, given all those that it did.
+
+    `tables` are the probability tables of the network of `arcs`, by default the smoothed ones of
+    the survey. `evidence` has classes per lake and year, by default those of the survey.
+    """
+    classes = lake_classes(spark, data_dir) if evidence is None else evidence
+    tables = _pooled_tables(spark, data_dir, arcs, "bayes") if tables is None else tables
+    return infer_missing(tables, yearly_network(arcs), CLASS_LEVELS, classes, LAKE_YEAR)
+
+
 def conditional_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How knowing one node's class changes the chances of every other, along or against arcs."""
     return single_evidence_answers(spark, _expert_model(spark, data_dir))

@@ -1,6 +1,7 @@
 """Challenging the expert network: scores, cross-validation, and arcs learned from the data.
 
-These jobs use the surveyed lake-years in which all variables have a class.
+These jobs use the rows in which all variables have a class: of the surveyed lakes' years, or for
+`learn_seasonal_network` of the monitored sites' seasons.
 """
 
 from collections.abc import Sequence
@@ -8,16 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.functions.numbers import literal
-from tarn.operators.frames import derive, small_table
+from tarn.operators.frames import derive, numeric_columns, small_table, to_long
 from tarn.operators.networks import search
 from tarn.operators.networks.counts import Patterns, Sample, evaluate, evaluate_folds
 from tarn.operators.networks.graph import Arc, Network
 from tarn.operators.networks.inference import FittedNetwork
 from tarn.operators.networks.tables import fit_tables
 from tarn.operators.networks.validation import held_out_loss
+from tarn.operators.prepare import discretize_per_key, own_quantiles
+from tarn.plans.daily import SOURCES
+from tarn.plans.lakes import SITE
 from tarn.plans.networks import EXPERT_ARCS, FIT_RULES, single_evidence_answers, yearly_network
-from tarn.plans.yearly import CLASS_LEVELS, lake_classes
-from tarn.sources.store import OutputFolder
+from tarn.plans.seasonal import seasonal_features
+from tarn.plans.yearly import CLASS_LEVELS, TERCILE_LEVELS, TERCILES, lake_classes
+from tarn.session import checkpoint
+from tarn.sources.store import CSV, OutputFolder
+from tarn.sources.tables import tables_signature
 
 
 def _patterns(spark: SparkSession, data_dir: str, n_folds: int = 1) -> Patterns:
@@ -71,6 +78,41 @@ def learn_structure_hill_climb(
     return OutputFolder(spark, out_dir).save("learned_arcs", arcs.coalesce(1))
 
 
+def learn_seasonal_network(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, variables: Sequence[str] = ()
+) -> DataFrame:
+    """From raw records to one network over the seasonal matrix, without picking its variables.
+
+    All numeric columns, or any number of `variables`, are classed by their terciles per site and
+    season, and a greedy search on the BIC score runs on the complete rows of all sites. Each node
+    is listed with its parents and its part of the score. Saves the bounds, classes and arcs.
+    """
+    out = OutputFolder(spark, out_dir, tables_signature(spark, data_dir, *SOURCES))
+    seasons = out.stage("site_seasons", lambda: seasonal_features(spark, data_dir))
+    nodes, keys = list(variables) or numeric_columns(seasons, exclude=SITE), [*SITE, "season"]
+    bounds = checkpoint(own_quantiles(seasons, keys, nodes, TERCILES))
+    listed = to_long(bounds, keys, nodes, value="bounds", value_type="array<double>")
+    ends = ("bounds[0] AS lower_bound", "bounds[1] AS upper_bound")
+    out.write("seasonal_bounds", listed.selectExpr(*keys, "var_name", *ends))
+    matrix = seasons.select(*keys, "period_end", *nodes)
+    classes = discretize_per_key(matrix, keys, bounds, TERCILE_LEVELS)
+    classes = out.save("seasonal_classes", classes, CSV)
+
+    def learn(sample: Sample) -> list[tuple]:
+        network = search.hill_climb(sample, "bic")
+        total = sample.score(network, "bic")
+        return [
+            (node, parents, sample.n_rows, sample.bic(node, parents), total)
+            for node, parents in network.parents.items()
+        ]
+
+    rows = evaluate(Patterns(classes, dict.fromkeys(nodes, TERCILE_LEVELS)), learn)
+    columns = "node string, parents array<string>, n_rows bigint, node_bic double, bic double"
+    families = small_table(spark, rows, columns).coalesce(1)
+    out.write("seasonal_arcs", families.selectExpr("explode(parents) AS parent", "node AS child"))
+    return derive(families, parents="array_join(parents, ',')")
+
+
 def learned_network_inference(
     spark: SparkSession,
     data_dir: str,

@@ -270,8 +270,11 @@ def marginals_of(tables, network):
         joint = joint * factor
 
     @cache
-    def summed(*nodes):
-        return np.einsum(joint, range(len(NODES)), [NODES.index(node) for node in nodes])
+    def summed(*nodes, **known):
+        places = {node: CLASS_LEVELS[node].index(state) for node, state in known.items()}
+        given = joint[*(places.get(node, slice(None)) for node in NODES)]
+        axes = [axis for axis, node in enumerate(NODES) if node not in known]
+        return np.einsum(given, axes, [NODES.index(node) for node in nodes])
 
     return summed
 
@@ -341,6 +344,21 @@ def test_bloom_forecasts_sum_out_missing_evidence(spark, awkward_dir, marginal):
     assert_rows(networks.predict_bloom_class(spark, awkward_dir), expected)
 
 
+def test_missing_classes_are_inferred_from_all_reported_ones(spark, awkward_dir, marginal):
+    expected = []
+    for row in sql_result("discretize_fixed_bounds", awkward_dir).to_dict("records"):
+        known = {node: row[node] for node in CLASS_LEVELS if not pd.isna(row[node])}
+        for node in CLASS_LEVELS.keys() - known.keys():
+            chances = marginal(node, **known) / marginal(**known)
+            expected += [
+                (row["survey_lake_id"], row["obs_year"], node, state, len(known), chance, is_best)
+                for place, (state, chance) in enumerate(zip(CLASS_LEVELS[node], chances))
+                for is_best in [place == np.round(chances, 9).argmax()]
+            ]
+    assert len(expected) > 50
+    assert_rows(networks.infer_missing_classes(spark, awkward_dir), expected)
+
+
 def test_hill_climbing_makes_the_same_moves_as_a_plain_search(spark, sample_dir):
     rows = sql_result("discretize_fixed_bounds", sample_dir).dropna()
     arcs, score = plain_hill_climb(rows, "bic")
