@@ -4,6 +4,7 @@ from tarn.plans import (
     backtests,
     boundaries,
     catalog,
+    catchments,
     daily,
     deliveries,
     exploration,
@@ -15,6 +16,7 @@ from tarn.plans import (
     monthly,
     networks,
     outlines,
+    pooled,
     predictors,
     rivers,
     seasonal,
@@ -54,9 +56,11 @@ JOBS = {
         catalog.catalog_links,
         catalog.catalog_data_links,
         gridded.grid_cell_table,
+        gridded.store_weather_grid,
         gridded.surveyed_basin_weather,
         gridded.catchment_weather,
         gridded.basin_grid_extract,
+        catchments.grids_to_monthly_features,
         daily.daily_matrix,
         monthly.monthly_aggregates,
         monthly.monthly_matrix,
@@ -98,6 +102,12 @@ JOBS = {
         boundaries.tree_breakpoints,
         boundaries.site_breakpoints,
         boundaries.temperature_split_tree,
+        pooled.pooled_survey_quantiles,
+        pooled.pooled_regression_trees,
+        pooled.pooled_tree_breakpoints,
+        pooled.pooled_oob_predictions,
+        pooled.pooled_oob_error_curve,
+        pooled.pooled_feature_importances,
         networks.fit_discrete_network,
         networks.fit_smoothed_network,
         networks.fit_tercile_network,
@@ -107,10 +117,12 @@ JOBS = {
         networks.network_residuals,
         networks.network_residual_histograms,
         networks.predict_bloom_class,
+        networks.infer_missing_classes,
         networks.conditional_probabilities,
         structure.score_networks,
         structure.cross_validate_network,
         structure.learn_structure_hill_climb,
+        structure.learn_seasonal_network,
         structure.learned_network_inference,
         structure.markov_blankets,
         structure.learn_structure_constraints,
@@ -127,6 +139,7 @@ JOBS = {
         forecasts.residual_autocorrelation,
         forecasts.residual_density,
         forecasts.lowess_chla,
+        pooled.pooled_lowess_chla,
         backtests.forecast_folds,
         backtests.backtest_log_linear,
         backtests.horizon_metrics,

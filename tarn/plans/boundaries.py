@@ -19,6 +19,7 @@ SMALL_TREE = TreeLimits(max_depth=4, max_leaves=8, min_rows_to_split=6, min_rows
 NODE_SUMMARY = ("threshold", "n_rows", "mean_value", "mse")
 SPLIT_SUMMARY = ("threshold", "n_rows", "n_left", "gain")
 NODE_MODELS = [(node, parents) for node, parents in EXPERT_NETWORK.parents.items() if parents]
+ARC_MODELS = [(child, [parent]) for parent, child in EXPERT_NETWORK.arcs]
 
 
 def regression_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,8 +50,7 @@ def apply_regression_trees(
 
 
 def _breakpoints(years: DataFrame, keys: list[str]) -> DataFrame:
-    models = [(child, [parent]) for parent, child in EXPERT_NETWORK.arcs]
-    splits = fit_trees(years, keys, models, SMALL_TREE).where("feature IS NOT NULL")
+    splits = fit_trees(years, keys, ARC_MODELS, SMALL_TREE).where("feature IS NOT NULL")
     return splits.selectExpr(
         *keys, "target", "feature", f"{NODE_NUMBER} AS node_no", *SPLIT_SUMMARY
     )

@@ -187,8 +187,12 @@ def residual_density(spark: SparkSession, data_dir: str, points: int = 100) -> D
     return regression.kernel_density(residuals, SITE, "residual", points)
 
 
+def weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's monthly chlorophyll `y` against each `predictor` `x`, temperature and rain."""
+    series = forecast_monthly_series(spark, data_dir)
+    return to_long(series, [*SITE, "ds", "y"], ["air_temp", "pptn"], "predictor", "x")
+
+
 def lowess_chla(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of chlorophyll's response to temperature and to rain, by local regression."""
-    series = forecast_monthly_series(spark, data_dir)
-    points = to_long(series, [*SITE, "ds", "y"], ["air_temp", "pptn"], "predictor", "x")
-    return lowess(points, [*SITE, "predictor"])
+    return lowess(weather_responses(spark, data_dir), [*SITE, "predictor"])
