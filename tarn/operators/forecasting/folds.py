@@ -11,11 +11,16 @@ from tarn.operators.frames import derive
 
 @dataclass(frozen=True)
 class Spans:
-    """Days of history before the first cutoff, days predicted, and days between cutoffs."""
+    """Days of history before the first cutoff, days predicted, and days between cutoffs.
+
+    With `include_cutoff` a row dated on a cutoff is tested as well as trained on. That flatters a
+    model, and is there for comparison with backtests that were made so.
+    """
 
     initial: int
     horizon: int
     period: int
+    include_cutoff: bool = False
 
     def __post_init__(self):
         if self.initial < 0 or self.horizon < 1 or self.period < 1:
@@ -45,7 +50,8 @@ def rolling_origin_folds(
         "*", f"posexplode(array(unix_date(ds)) || {cutoffs}) AS (_slot, _day)"
     ).selectExpr(*keys, "_day", f"if(_slot = 0, {row}, NULL) AS r")
     before = over(keys, "_day", "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
-    after = over(keys, "_day", f"RANGE BETWEEN 1 FOLLOWING AND {spans.horizon} FOLLOWING")
+    first = "CURRENT ROW" if spans.include_cutoff else "1 FOLLOWING"
+    after = over(keys, "_day", f"RANGE BETWEEN {first} AND {spans.horizon} FOLLOWING")
     folds = derive(
         timeline,
         **{name: f"{value} {before}" for name, value in training.items()},

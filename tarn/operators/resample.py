@@ -17,15 +17,18 @@ def period_totals(
     sums: Sequence[str] = (),
     means: Sequence[str] = (),
     others: Mapping[str, str] | None = None,
+    min_count: int = 0,
 ) -> DataFrame:
     """One row per key and period that has days, labelled by its last day as `period_end`.
 
-    A sum of no values is 0 and a mean of none is NULL. `others` names any further aggregates.
+    A sum of fewer than `min_count` values is NULL, so by default one of none is 0. A mean of none
+    is NULL. `others` names any further aggregates.
     """
+    total = "if(count({0}) < {1}, NULL, nvl(sum({0}), 0))" if min_count else "coalesce(sum({0}), 0)"
     return aggregate(
         daily,
         [*keys, f"{calendar.period_end('obs_date')} AS period_end"],
-        **{column: f"coalesce(sum({column}), 0)" for column in sums},
+        **{column: total.format(column, min_count) for column in sums},
         **{column: f"avg({column})" for column in means},
         **(others or {}),
     )
@@ -38,12 +41,14 @@ def resample(
     sums: Sequence[str] = (),
     means: Sequence[str] = (),
     others: Mapping[str, str] | None = None,
+    min_count: int = 0,
 ) -> DataFrame:
     """`period_totals` with every period from a key's first to its last, so that lags count rows.
 
     Each period emits the empty ones that follow it, which spares a join with a calendar table.
     """
-    totals = period_totals(daily, keys, calendar, sums, means, others)
+    totals = period_totals(daily, keys, calendar, sums, means, others, min_count)
+    nothing = "NULL" if min_count else "0"
     month = month_index("period_end")
     months_to_next = f"coalesce(lead({month}) {over(keys, 'period_end')} - {month}, 1)"
     padded = derive(totals, _gap=months_to_next).selectExpr(
@@ -52,7 +57,7 @@ def resample(
     return padded.selectExpr(
         *keys,
         "last_day(add_months(period_end, _offset)) AS period_end",
-        *(f"if(_offset = 0, {column}, 0) AS {column}" for column in sums),
+        *(f"if(_offset = 0, {column}, {nothing}) AS {column}" for column in sums),
         *(f"if(_offset = 0, {column}, NULL) AS {column}" for column in (*means, *(others or ()))),
     )
 

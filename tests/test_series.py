@@ -14,6 +14,7 @@ from tarn.functions.windows import over
 from tarn.operators import history, prepare
 from tarn.operators.clean import clip_lower, mask_outliers
 from tarn.operators.flags import Rule, quantile_flags, threshold_flags
+from tarn.operators.forecasting.folds import Spans, rolling_origin_folds
 from tarn.operators.frames import derive, number_rows, small_table
 from tarn.operators.profile import box_stats
 from tarn.operators.resample import resample
@@ -182,3 +183,19 @@ def test_sketched_terciles_lie_near_their_ranks(spark, sample_dir):
         assert row.n_values == len(values)
         assert_near_rank(values, row.lower_bound, 0.333, 0.0005)
         assert_near_rank(values, row.upper_bound, 0.667, 0.0005)
+
+
+def test_sums_of_too_few_values_can_be_left_missing(spark):
+    days = [(1, 1, 2.0), (1, 2, 3.0), (3, 1, 4.0), (3, 2, None)]
+    rows = [(1, date(2000, month, day), rain) for month, day, rain in days]
+    series = small_table(spark, rows, "site_id int, obs_date date, rain double")
+    months = resample(series, ["site_id"], MONTHS, ["rain"], min_count=2)
+    assert column(months, "rain") == [5, None, None]
+
+
+@pytest.mark.parametrize("include_cutoff, n_test", [(False, 2), (True, 3)])
+def test_the_row_on_a_cutoff_is_tested_only_on_request(spark, include_cutoff, n_test):
+    rows = [(1, date(2000, 1, day)) for day in range(1, 8)]
+    series, spans = small_table(spark, rows, "site_id int, ds date"), Spans(3, 2, 9, include_cutoff)
+    folds = rolling_origin_folds(series, ["site_id"], spans, {"a": "count(r)"}, {"b": "count(r)"})
+    assert_rows(folds, [(1, date(2000, 1, 5), 5, n_test)])
