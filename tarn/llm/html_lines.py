@@ -1,4 +1,7 @@
-"""Stripping the markup from a page, which leaves one line of text per block."""
+"""Stripping the markup from a page, which leaves one line of text per block.
+
+No visible prose is dropped here. What tags and names say about a line only sets its weight.
+"""
 
 import html
 import re
@@ -27,55 +30,68 @@ BLOCK_TAGS = CONTAINER_TAGS | frozenset(
 # Elements that the next of their kind closes.
 SELF_ENDING_TAGS = frozenset("li dt dd td th".split())
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header label menu nav select svg template".split()
-)
-FOREIGN_WORDS = frozenset(
-    "comment comments discussion recommended related replies reply responses".split()
-)
-FURNITURE_WORDS = FOREIGN_WORDS | frozenset(
+# Controls and pictures, whose content is no prose.
+SILENT_TAGS = frozenset("button label select svg template".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Elements, and words in a class, id or role, that suggest an article or what surrounds one.
+CONTENT_TAGS = frozenset({"article", "main"})
+CONTENT_WORDS = frozenset("article body content entry intro lead main post story text".split())
+FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+COMMENT_WORDS = frozenset("comment comments replies reply responses thread".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
     complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo search share sidebar
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    modal nav navbar navigation newsletter notice pagination popup promo recommended related search
+    share sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Classes such as "has-sidebar" or "tag-social" describe an element's content and not its role.
 DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
+# What a character weighs, by what the markup suggests that it is part of.
+FURNITURE, PLAIN, CONTENT = 1, 100, 800
+
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with what it inherits from those around it."""
+    """An element: where it stands, what it holds, and what that makes its text weigh."""
 
     name: str
     attributes: str = ""
+    parent: "Element | None" = None
     block: "Element | None" = None
     container: "Element | None" = None
-    article: "Element | None" = None
-    in_main: bool = False
+    # The outermost article around the element, or else the main part of the page.
+    region: "Element | None" = None
     in_link: bool = False
-    is_furniture: bool = False
-    is_foreign: bool = False
+    is_silent: bool = False
+    # The words of its class and role, and those of its id.
+    names: tuple[frozenset[str], ...] = ()
+    id_words: frozenset[str] = frozenset()
+    first_line: int = 0
     n_lines: int = 0
+    n_characters: int = 0
+    has_headline: bool = False
+    says_content: bool = False
+    weight: int = PLAIN
 
 
 @dataclass(slots=True, eq=False)
 class Line:
-    """The text of a block, how many of its characters are in links, and where it stands."""
+    """The text of a block, the part of it outside links, and the element that holds it all."""
 
+    number: int
     text: str
-    linked: int
-    block: Element
+    unlinked: str
+    element: Element
 
 
-def strip_markup(page: str, trust_wrappers: bool = True) -> list[Line]:
-    """The lines of `page` in order, less the elements that say of themselves that they are no text.
+def strip_markup(page: str) -> list[Line]:
+    """The visible lines of `page` in order.
 
-    Without `trust_wrappers`, forms and elements that only a class or id marks are kept. Unclosed
-    and stray tags are tolerated, and the time is linear in the length of the page.
+    Unclosed and stray tags are tolerated, and the time is linear in the length of the page.
     """
-    reader, position = _Reader(trust_wrappers), 0
+    reader, position = _Reader(), 0
     for tag in MARKUP.finditer(page):
         reader.add_text(page[position : tag.start()])
         position = tag.end()
@@ -87,36 +103,55 @@ def strip_markup(page: str, trust_wrappers: bool = True) -> list[Line]:
     return reader.finish()
 
 
-def _role_words(attributes: str) -> set[str]:
-    """The words of the class, id and role, and "hidden" if the element is not shown."""
-    values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", DESCRIPTIVE_CLASS.sub("", names))
-    roles = set(map(str.lower, words)) - {"hidden"}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        roles.add("hidden")
-    return roles
+def _words(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)))
+
+
+def _weigh(element: Element, page_characters: int) -> None:
+    """Give an element the weight that it claims, or else that of its parent."""
+    parent, names = element.parent, [*element.names]
+    # The id of a heading or a section spells its title, like "related-work", and is no role.
+    is_title = element.name in HEADING_TAGS or element.name == "section" and not (
+        element.id_words <= FURNITURE_WORDS or element.id_words & COMMENT_WORDS
+    )
+    names += [] if is_title else [element.id_words]
+    for_content = any(words and words <= CONTENT_WORDS for words in names)
+    against = any(words & FURNITURE_WORDS for words in names)
+    element.says_content = for_content and not against
+
+    is_header = element.name == "header" and parent.weight == CONTENT
+    is_furniture = element.name in FURNITURE_TAGS and not is_header or against and not for_content
+    # Whatever it is called, the holder of the headline and of most of the page is no furniture.
+    holds_article = element.has_headline and (
+        element.region is not None or 2 * element.n_characters > page_characters
+    )
+    if is_furniture and not holds_article:
+        element.weight = FURNITURE
+    elif element.name in CONTENT_TAGS and element.has_headline:
+        element.weight = CONTENT
+    elif parent.weight == PLAIN and (element.says_content or element.name in CONTENT_TAGS):
+        element.weight = CONTENT
+    else:
+        element.weight = parent.weight
 
 
 class _Reader:
     """The open elements and the unfinished line, as the tags of a page go by."""
 
-    def __init__(self, trust_wrappers: bool):
-        self._trust_wrappers = trust_wrappers
+    def __init__(self):
         root = Element("html")
         root.block = root
         self._stack = [root]
         self._open = Counter()
+        self._elements: list[Element] = []
         self._lines: list[Line] = []
-        self._parts: list[str] = []
-        self._linked = 0
+        self._parts: list[tuple[str, Element]] = []
 
     def add_text(self, text: str) -> None:
-        if text and not self._stack[-1].is_furniture:
+        if text and not self._stack[-1].is_silent:
             if "&" in text:
                 text = html.unescape(OVERLONG_REFERENCE.sub("�", text))
-            self._parts.append(text)
-            self._linked += len(text.strip()) if self._stack[-1].in_link else 0
+            self._parts.append((text, self._stack[-1]))
 
     def open(self, name: str, attributes: str) -> None:
         if name in BLOCK_TAGS:
@@ -139,45 +174,55 @@ class _Reader:
         self._end_line()
         while len(self._stack) > 1:
             self._pop()
+        for element in self._elements:
+            _weigh(element, self._stack[0].n_characters)
         return self._lines
 
     def _child(self, name: str, attributes: str) -> Element:
         parent = self._stack[-1]
-        roles = _role_words(attributes) if attributes and name not in ("html", "body") else set()
-        marks = {name} & FURNITURE_TAGS
-        marks = marks | roles & FURNITURE_WORDS if self._trust_wrappers else marks - {"form"}
-        if parent.in_main:
-            marks.discard("header")
         outer = parent.block
         element = Element(
             name,
             attributes,
+            parent,
             container=outer if outer.name in CONTAINER_TAGS else outer.container,
-            in_main=parent.in_main or name in ("main", "article"),
+            region=parent.region,
             in_link=parent.in_link or name == "a" and "href" in attributes.lower(),
-            is_foreign=parent.is_foreign or "hidden" in roles or bool(roles & FOREIGN_WORDS),
+            is_silent=parent.is_silent or name in SILENT_TAGS,
+            first_line=len(self._lines),
         )
         element.block = element if name in BLOCK_TAGS else outer
-        element.article = parent.article or (element if name == "article" else None)
-        # The content may sit in a form, a layout wrapper or an unclosed menu, but in no sidebar.
-        starts_content = element.in_main and not parent.in_main and not self._open["aside"]
-        inherited = parent.is_furniture and not starts_content
-        element.is_furniture = inherited or element.is_foreign or bool(marks)
+        if name in CONTENT_TAGS and not self._open["article"]:
+            element.region = element
+        if attributes and name not in ("html", "body"):
+            values = {key.lower(): text.strip("\"'") for key, text in ATTRIBUTE.findall(attributes)}
+            names = DESCRIPTIVE_CLASS.sub("", f"{values.get('class', '')} {values.get('role', '')}")
+            element.names = tuple(map(_words, names.split()))
+            element.id_words = _words(values.get("id", ""))
+            style = values.get("style", "").replace(" ", "")
+            element.is_silent |= "hidden" in values or "display:none" in style
+        self._elements.append(element)
         return element
 
     def _pop(self) -> str:
         if self._stack[-1].name in BLOCK_TAGS:
             self._end_line()
         element = self._stack.pop()
-        self._stack[-1].n_lines += element.n_lines
+        element.n_lines = len(self._lines) - element.first_line
+        element.parent.n_characters += element.n_characters
+        element.parent.has_headline |= element.has_headline
         self._open[element.name] -= 1
         return element.name
 
     def _end_line(self) -> None:
-        if not self._parts:
-            return
-        if text := " ".join("".join(self._parts).split()):
+        parts, self._parts = self._parts, []
+        if text := " ".join("".join(part for part, _ in parts).split()):
             block = self._stack[-1].block
-            block.n_lines += 1
-            self._lines.append(Line(text, self._linked, block))
-        self._parts, self._linked = [], 0
+            holders = {holder for part, holder in parts if not part.isspace()}
+            unlinked = text
+            if any(holder.in_link for holder in holders):
+                unlinked = " ".join("".join(part for part, at in parts if not at.in_link).split())
+            block.n_characters += len(unlinked)
+            block.has_headline |= block.name == "h1"
+            holder = holders.pop() if len(holders) == 1 else block
+            self._lines.append(Line(len(self._lines), text, unlinked, holder))

@@ -2,25 +2,37 @@
 
 Without its markup a page is a column of lines. Their lengths, summed over a sliding window, surge
 where prose begins and dive to nothing in link lists and between the boxes of the layout. The
-article is the text between its surge and the next dive.
+article is the text between its surge and the next dive. Tags and names select nothing: they only
+make a line's characters count for more or for less.
 """
 
 from collections.abc import Hashable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tarn.llm.arrays import objects
-from tarn.llm.html_lines import CONTAINER_TAGS, Line, strip_markup
+from tarn.llm.html_lines import (
+    CONTAINER_TAGS,
+    CONTENT,
+    HEADING_TAGS,
+    PLAIN,
+    Element,
+    Line,
+    strip_markup,
+)
 from tarn.llm.tasks import add_columns
 
 WINDOW_LINES = 3
 SURGE_CHARACTERS = 80
-MAX_LINKED_SHARE = 0.7
 
-# How many times more a stretch weighs if it has the headline or is marked up as main content.
-CONTENT_BONUS = 4
+# How many times more a stretch weighs under the headline.
+HEADLINE_BONUS = 4
+# Blocks that are prose even if they are all link, and how many of its characters count as one.
+PROSE_TAGS = HEADING_TAGS | {"p", "blockquote", "figcaption"}
+LINK_DISCOUNT = 10
 
 
 def extract_main_text(
@@ -29,7 +41,8 @@ def extract_main_text(
     """Add or replace `text`: the article in each row's whole `html`, as `main_text` finds it.
 
     It is empty for a null or empty page and for one of only menus and the like. Rows are
-    independent and never shuffled, so repeated rows stay repeated. Other columns are kept.
+    independent and never shuffled, so repeated rows stay repeated. Other columns are kept, and an
+    empty table stays empty.
     """
 
     def work(pages: pa.Array) -> dict:
@@ -38,49 +51,89 @@ def extract_main_text(
     return add_columns(pages, "html", work, "text string")
 
 
-def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTERS) -> str:
-    """The blocks of the article in page order, with single spaces and references decoded.
+@dataclass(frozen=True, eq=False)
+class _Stretch:
+    """The lines between two dives, with their summed lengths and their highest window sum."""
 
-    If nothing surges, the whole page may sit in a form or in a wrapper of a misleading name. Those
-    are then looked into, for a surge under a headline.
-    """
-    article = _article(strip_markup(page), window, surge)
-    if sum(map(_prose_length, article)) < surge and not any(map(_is_headline, article)):
-        wrapped = _article(strip_markup(page, trust_wrappers=False), window, surge)
-        if sum(map(_prose_length, wrapped)) >= surge and any(map(_is_headline, wrapped)):
-            article = wrapped
-    return " ".join(line.text for line in article)
+    lines: list[Line]
+    mass: int
+    peak: int
 
+    @property
+    def weight(self) -> int:
+        return self.lines[0].element.weight
 
-def _article(lines: list[Line], window: int, surge: int) -> list[Line]:
-    """The lines of the heaviest stretch, the first if several tie, with a headline just above it.
+    @property
+    def from_headline(self) -> list[Line]:
+        """Its lines from the first headline on; none if it has no headline."""
+        places = (place for place, line in enumerate(self.lines) if _is_headline(line))
+        return self.lines[next(places, len(self.lines)) :]
 
-    Where a list of links or another box interrupts the text, it resumes with every further stretch
-    in the same box.
-    """
-    if any(_is_headline(line) and line.block.in_main for line in lines):
-        lines = [line for line in lines if line.block.in_main]
+
+def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTERS) -> str:
+    """The blocks of the article in page order, with single spaces and references decoded."""
+    stretches = list(_stretches(strip_markup(page), window))
+    # On a page of little text, the highest rise outside its furniture is the surge.
+    peaks = (stretch.peak for stretch in stretches if stretch.weight >= PLAIN)
+    needed = min(surge * PLAIN, max(peaks, default=surge * PLAIN))
+    rivals = [stretch for stretch in stretches if stretch.peak >= needed or stretch.from_headline]
+    if not rivals:
+        return ""
+    parts = _resumed(_heaviest(rivals, window), stretches)
+    lines = [line for part in parts for line in part.lines]
+    if not any(map(_is_headline, lines)):
+        above = [rival for rival in rivals if rival.lines[0].number < lines[0].number]
+        lines = _opening(above[-window:], needed) + lines
+    elif parts[0].weight < CONTENT and parts[0].from_headline:
+        lines = lines[lines.index(parts[0].from_headline[0]) :]
+    return " ".join(line.text for line in lines)
+
+
+def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
+    """Lay the lines out as a column, in which the markup between two boxes leaves blank lines."""
     column: list[Line | None] = []
     for _, boxed in groupby(lines, _box):
         column += [*boxed, *[None] * window]
-    lengths = [_prose_length(line) if line else 0 for line in column]
-    stretches = list(between_dives(lengths, window))
-    if not stretches:
-        return []
-    # On a page of little text, the highest rise is the surge.
-    needed = min(surge, max(peak for _, peak in stretches))
-
-    def weight(stretch: slice) -> int:
-        marked = any(line.block.in_main or _is_headline(line) for line in column[stretch])
-        return sum(lengths[stretch]) * (CONTENT_BONUS if marked else 1)
-
-    article = max((stretch for stretch, peak in stretches if peak >= needed), key=weight)
-    box = _box(column[article.start])
-    parts = [stretch for stretch, _ in stretches if _box(column[stretch.start]) == box]
-    kept = (part for part, _ in stretches if parts[0].start <= part.start <= parts[-1].start)
-    text = [line for stretch in kept for line in column[stretch]]
-    above = [] if any(map(_is_headline, text)) else lines[: lines.index(text[0])][-window:]
-    return [*filter(_is_headline, above), *text]
+    lengths = [_prose_length(line) * line.element.weight if line else 0 for line in column]
+    for span, peak in between_dives(lengths, window):
+        yield _Stretch(column[span], sum(lengths[span]), peak)
+
+
+def _heaviest(rivals: list[_Stretch], window: int) -> _Stretch:
+    """The first of equals. A headline with a mere lead under it also favours what comes next."""
+
+    def mass(place: int) -> int:
+        stretch = rivals[place]
+        follows_lead = place and 0 < len(rivals[place - 1].from_headline) <= window
+        continues = follows_lead and stretch.lines[0].element.block.name not in HEADING_TAGS
+        return stretch.mass * (HEADLINE_BONUS if stretch.from_headline or continues else 1)
+
+    return rivals[max(range(len(rivals)), key=mass)]
+
+
+def _resumed(main: _Stretch, stretches: list[_Stretch]) -> list[_Stretch]:
+    """`main` with the other stretches of its box, which a link list or an advert has cut off."""
+    box, frame = _box(main.lines[0]), _frame(main.lines[0])
+    inside = range(frame.first_line, frame.first_line + frame.n_lines * (frame.name != "body"))
+
+    def belongs(stretch: _Stretch) -> bool:
+        first = stretch.lines[0]
+        return _box(first) == box or first.number in inside and stretch.weight >= main.weight
+
+    places = [place for place, stretch in enumerate(stretches) if belongs(stretch)]
+    between = stretches[places[0] : places[-1] + 1]
+    return [stretch for stretch in between if stretch.weight >= min(main.weight, PLAIN)]
+
+
+def _opening(above: list[_Stretch], surge: int) -> list[Line]:
+    """The last headline among the stretches `above` an article, and what surges after it."""
+    lines = []
+    for stretch in above:
+        if titled := stretch.from_headline:
+            lines = titled if stretch.peak >= surge else titled[:1]
+        elif lines:
+            lines = lines + stretch.lines
+    return lines
 
 
 def between_dives(lengths: Sequence[int], window: int) -> Iterator[tuple[slice, int]]:
@@ -96,26 +149,41 @@ def between_dives(lengths: Sequence[int], window: int) -> Iterator[tuple[slice,
 
 
 def _is_headline(line: Line) -> bool:
-    return line.block.name == "h1"
+    return line.element.block.name == "h1" and line.element.weight >= PLAIN
 
 
 def _prose_length(line: Line) -> int:
-    """The characters outside links; none if links make up the line, unless it is the headline."""
-    if _is_headline(line):
+    """The characters outside links. Those inside count a little in prose, and never in lists."""
+    linked = len(line.text) - len(line.unlinked)
+    if _is_headline(line) or not linked:
         return len(line.text)
-    return 0 if line.linked > MAX_LINKED_SHARE * len(line.text) else len(line.text) - line.linked
+    if line.element.block.name in PROSE_TAGS:
+        return len(line.unlinked) + linked // LINK_DISCOUNT + 1
+    return len(line.unlinked) * any(map(str.isalnum, line.unlinked))
+
+
+def _frame(line: Line) -> Element:
+    """A line's region, or else its nearest holder of several lines short of the whole page."""
+    frame = line.element.region or line.element.block
+    while frame is not frame.region and frame.container:
+        is_outermost = frame.container.name in ("html", "body")
+        if frame.name in CONTAINER_TAGS and (frame.n_lines > 1 or is_outermost):
+            break
+        frame = frame.container
+    return frame
 
 
 def _box(line: Line) -> Hashable:
-    """A line's part of the layout: its article, or else the nearest holder of several lines.
+    """A line's part of the layout, in which all lines weigh the same.
 
-    Sibling sections, and siblings with the same attributes, are parts of one box.
+    Siblings are one box if they are sections or say that they are content, if they have the same
+    attributes, or if each is a single line.
     """
-    box = line.block
-    if box.article:
-        return box.article
-    while box.container and (box.n_lines < 2 or box.name not in CONTAINER_TAGS):
-        box = box.container
-    if box.name == "section" or box.attributes:
-        return box.container, box.name, "" if box.name == "section" else box.attributes
-    return box
+    frame, weight = _frame(line), line.element.weight
+    if frame is frame.region:
+        return frame, weight
+    if frame.name == "section" or frame.says_content:
+        return frame.container, "flow", weight
+    if frame.attributes or frame.n_lines == 1:
+        return frame.container, frame.name, frame.attributes, weight
+    return frame, weight

@@ -1,9 +1,12 @@
 """Main text of made-up pages."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tarn.llm.html_lines import strip_markup
 from tarn.llm.html_text import between_dives, extract_main_text, main_text
 from tarn.llm.queries import page_texts
 from tests.llm.support import documents, in_order, prose, sql_result, tuples
@@ -49,6 +52,59 @@ def test_the_article_is_found_whole_and_alone(page):
     assert main_text(page) == TEXT
 
 
+LEAD, REST = f"<h1>Title</h1><p>{FIRST}</p>", f"<p>Yes.</p><p>{SECOND}</p><p>End.</p>"
+MISLEADING = {
+    "state class": f'<article class="post comments-open">{BODY}</article>',
+    "section ids": f"""<article>{LEAD}<section id="related-work"><h2>Yes.</h2><p>{SECOND}</section>
+        <section id="discussion"><p>End.</section><section id="comments">{NOISE}</article>""",
+    "heading ids": f"""<article>{LEAD}<h2 id="binary-search">Yes.</h2><p>{SECOND}</p>
+        <h2 id="market-share">End.</h2></article>""",
+    "linked end": f"<article>{LEAD}<p>Yes. <a href=x>{SECOND}</a><p><a href=y>End.</a></article>",
+    "lead and body": f'<div class="lead">{LEAD}</div><div class="body">{REST}</div>',
+    "title apart": f"<div><h1>Title</h1><div id=lead>{FIRST}</div><div id=body>{REST}</div></div>",
+    "inner thread": f'<article>{BODY}<div id="readers_thread"><p>{NOISE * 5}</div></article>',
+    "named header": f'<article><div class="entry-header">{LEAD}</div><div>{REST}</div></article>',
+    "inner box": f"<div>{LEAD}<div class=listing>{REST}</div></div>",
+}
+
+
+@pytest.mark.parametrize("page", MISLEADING.values(), ids=MISLEADING)
+def test_names_and_links_cost_no_article_text(page):
+    assert main_text(page) == TEXT
+    assert main_text(f"<body><ul>{LINKS}</ul>{page}<footer>{NOISE * 9}</footer></body>") == TEXT
+
+
+def test_stripping_selects_nothing():
+    lines = strip_markup(f"<nav>Menu</nav><p class=ad>Buy<article>{LEAD}</article><footer>Us")
+    assert [line.text for line in lines] == ["Menu", "Buy", "Title", FIRST, "Us"]
+
+
+def plain_sliding_window(column):
+    """The heaviest run of lines, between two windows of three without text, that reaches 80."""
+    runs, run = [], []
+    for place, line in enumerate(column):
+        if height := sum(map(len, column[place : place + 3])):
+            run.append((line, height))
+        elif run:
+            runs, run = [*runs, run], []
+    surging = [[line for line, _ in run if line] for run in runs if max(h for _, h in run) >= 80]
+    return " ".join(max(surging, key=lambda lines: sum(map(len, lines))))
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_without_any_names_the_window_sums_decide(seed):
+    rng, page, column = random.Random(seed), "", []
+    for box in range(rng.randint(2, 7)):
+        if box and rng.random() < 0.3:
+            page += f"<div><ul>{LINKS}</ul></div>"
+        else:
+            sizes = [rng.choice([1, 3, 8, 30]) if box else 15 for _ in range(rng.randint(2, 7))]
+            lines = [prose(rng.randrange(10**6), size) for size in sizes]
+            page += f"<div>{''.join(f'<p>{line}</p>' for line in lines)}</div>"
+            column += [*lines, "", "", ""]
+    assert main_text(page) == plain_sliding_window(column)
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
