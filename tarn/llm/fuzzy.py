@@ -1,6 +1,6 @@
 """Finding misspelled terms, by intersecting Levenshtein automata with a trie of the terms."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,24 +9,28 @@ import pyarrow.compute as pc
 from tarn.llm.arrays import objects, offsets_of, ranges, run_starts
 
 MAX_EDITS = 2
-# A word's automaton has one bit per prefix, and they must fit 64 bits for any word near a term.
-MAX_TERM_LETTERS = 60
+# A word's automaton has one bit per prefix. Longer words than this need Python's own integers.
+MACHINE_LETTERS = 62
 WORDS_AT_ONCE = 512
 
 
 class TermTrie:
     """A trie of terms, each with the number of edits by which a word may differ from it.
 
+    An edit adds, drops or changes a letter, or swaps two neighbours. The `stems` are numbered after
+    the terms. An automaton that reaches one without an edit accepts whatever is left of its word.
+
     The automaton of a word has one bit mask per number of edits e, whose bit i says that the
     letters read so far are within e edits of the word's first i letters. The automata of many
     words walk the trie together, level by level, and each leaves a branch once its masks are empty.
     """
 
-    def __init__(self, allowed_edits: Mapping[str, int]):
-        for term, edits in allowed_edits.items():
-            if not (0 < len(term) <= MAX_TERM_LETTERS and 0 <= edits <= MAX_EDITS):
+    def __init__(self, allowed_edits: Mapping[str, int], stems: Sequence[str] = ()):
+        entries = [*allowed_edits.items(), *((stem, 0) for stem in stems)]
+        for term, edits in entries:
+            if not (term and 0 <= edits <= MAX_EDITS):
                 raise ValueError(f"cannot search for {term!r} with {edits} edits")
-        prefixes = {term[:end] for term in allowed_edits for end in range(len(term) + 1)} | {""}
+        prefixes = {term[:end] for term, _ in entries for end in range(len(term) + 1)} | {""}
         # In this order the root comes first, and the children of a node lie side by side.
         nodes = {prefix: no for no, prefix in enumerate(sorted(sorted(prefixes), key=len))}
         parents = np.array([nodes[prefix[:-1]] for prefix in nodes if prefix], int)
@@ -34,23 +38,29 @@ class TermTrie:
         self._first_child = offsets_of(self._n_children)[:-1] + 1
         last_letters = [ord(prefix[-1]) if prefix else -1 for prefix in nodes]
         self._alphabet, self._letter = np.unique(last_letters, return_inverse=True)
-        self._term = np.full(len(nodes), -1)
+        self._term, self._stem = np.full((2, len(nodes)), -1)
         self._allowed = np.array(list(allowed_edits.values()), int)
         self._most_allowed = np.zeros(len(nodes), int)
-        # Bit n is set if a word of n letters can be near a term below the node.
+        # Bit n is set if a word of n letters can be near a term below the node. The highest bit
+        # stands for all longer words too.
         self._lengths = np.zeros(len(nodes), np.int64)
-        for term_no, (term, edits) in enumerate(allowed_edits.items()):
+        for term_no, (term, edits) in enumerate(entries):
             path = [nodes[term[:end]] for end in range(len(term) + 1)]
-            self._term[path[-1]] = term_no
+            is_stem = term_no >= len(allowed_edits)
+            (self._stem if is_stem else self._term)[path[-1]] = term_no
             self._most_allowed[path] = np.maximum(self._most_allowed[path], edits)
-            self._lengths[path] |= (2 << len(term) + edits) - (1 << max(len(term) - edits, 0))
+            longest = MACHINE_LETTERS if is_stem else len(term) + edits
+            fewest, most = np.clip([len(term) - edits, longest], 0, MACHINE_LETTERS)
+            self._lengths[path] |= (2 << int(most)) - (1 << int(fewest))
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per word, the number of its nearest term (the first of equals, or -1) and the edits."""
         coded = words.dictionary_encode()
         words, codes = coded.dictionary, coded.indices.to_numpy()
         terms, edits = np.full(len(words), -1), np.zeros(len(words), int)
-        possible = np.flatnonzero(self._lengths[0] >> np.minimum(pc.utf8_length(words), 63) & 1)
+        lengths = pc.utf8_length(words).to_numpy()
+        possible = np.flatnonzero(self._lengths[0] >> np.minimum(lengths, MACHINE_LETTERS) & 1)
+        possible = possible[np.argsort(lengths[possible] > MACHINE_LETTERS, kind="stable")]
         for start in range(0, len(possible), WORDS_AT_ONCE):
             some = possible[start : start + WORDS_AT_ONCE]
             word, term, distance = self._walk(words.take(some))
@@ -62,23 +72,28 @@ class TermTrie:
     def _walk(self, words: pa.Array) -> list[np.ndarray]:
         """Every pair of a word and a term within the term's edits, with their distance."""
         lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
-        places = self._letter_places(words, lengths)
+        places, capped = self._letter_places(words, lengths), np.minimum(lengths, MACHINE_LETTERS)
         word, node = np.arange(len(words)), np.zeros(len(words), int)
         masks = np.tile((2 << np.arange(MAX_EDITS + 1)[:, None]) - 1, len(words))
-        found = []
+        # Bit i of `swaps` says that the last letter is the word's i-th, read one place early.
+        masks, swaps, found = masks.astype(places.dtype), np.zeros_like(masks[1:], places.dtype), []
         while len(word):
-            parent, node, matches = self._moves(places, lengths[word], word, node, masks)
+            parent, node, matches = self._moves(places, capped[word], word, node, masks)
             before = masks.take(parent, axis=1)
             masks = (before << 1) & matches
+            masks[1:] |= swaps.take(parent, axis=1) & matches << 1
             for edits in range(1, MAX_EDITS + 1):
                 masks[edits] |= before[edits - 1] | (before[edits - 1] | masks[edits - 1]) << 1
             alive = np.flatnonzero(masks[self._most_allowed[node], np.arange(len(node))])
             word, node, masks = word[parent[alive]], node[alive], masks.take(alive, axis=1)
+            swaps = before[:-1].take(alive, axis=1) << 2 & matches[alive]
             ends = np.flatnonzero(self._term[node] >= 0)
             term = self._term[node[ends]]
-            distance = (~masks[:, ends] >> lengths[word[ends]] & 1).sum(axis=0)
+            distance = (~masks[:, ends] >> lengths[word[ends]] & 1).sum(axis=0).astype(int)
             near = distance <= self._allowed[term]
             found.append((word[ends][near], term[near], distance[near]))
+            ends = np.flatnonzero((self._stem[node] >= 0) & (masks[0] != 0))
+            found.append((word[ends], self._stem[node[ends]], np.zeros_like(ends)))
         return [np.concatenate(column) for column in zip(*found)]
 
     def _moves(
@@ -111,7 +126,8 @@ class TermTrie:
         column = np.searchsorted(self._alphabet[:-1], letters)
         known = self._alphabet[column] == letters
         word = np.repeat(np.arange(len(words)), lengths)
-        bits = 1 << ranges(np.ones_like(lengths), lengths)
-        places = np.zeros((len(words), len(self._alphabet)), np.int64)
+        kind = np.int64 if lengths.max() <= MACHINE_LETTERS else object
+        bits = 1 << ranges(np.ones_like(lengths), lengths).astype(kind)
+        places = np.zeros((len(words), len(self._alphabet)), kind)
         np.add.at(places.reshape(-1), (word * len(self._alphabet) + column)[known], bits[known])
         return places

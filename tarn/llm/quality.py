@@ -196,7 +196,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add or replace `score`, the probability that the whole `text` is good, and `predicted`.
 
     `predicted` is 1 from a score of 0.5. A null text scores as the empty one, whose only feature is
-    its end. Rows are independent and never shuffled; repeated rows and other columns are kept.
+    its end. Rows are independent and never shuffled; repeated rows and other columns are kept, and
+    an empty table stays empty.
     """
     shared = per_worker(docs.sparkSession, lambda: model)
     scored = add_columns(

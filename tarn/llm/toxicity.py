@@ -2,8 +2,8 @@
 
 Each word that is a term, or within a few edits of one, adds the term's weight to a text's evidence.
 The words around it scale that weight: down inside quotation marks or after "called" and the like,
-up near "you". Labelled documents add terms to the lexicon, show which near misses are ordinary
-words, and fit the logistic curve from evidence to score.
+up near "you". Labelled documents add terms and families of inflected words to the lexicon, show
+which near misses are ordinary words, and fit the logistic curve from evidence to score.
 """
 
 from collections.abc import Mapping
@@ -14,13 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tarn.functions.numbers import literal
 from tarn.llm.arrays import Words, objects, offsets_of
 from tarn.llm.examples import labelled_sample
-from tarn.llm.fuzzy import MAX_TERM_LETTERS, TermTrie
+from tarn.llm.fuzzy import TermTrie
 from tarn.llm.tasks import add_columns, map_batches, per_worker
-from tarn.operators.frames import aggregate, derive
+from tarn.operators.frames import aggregate, derive, newest
 from tarn.session import checkpoint, checkpoint_counting
 
 # Common English insults, with which every lexicon starts.
@@ -50,7 +50,8 @@ REPORT_REACH, REPORTED = 4, 0.4
 ADDRESS_REACH, ADDRESSED = 4, 3.0
 
 PER_EDIT = 0.8
-STEM_LETTERS = 5
+# The stem of a family has so many letters, and must begin so many different abusive words.
+STEM_LETTERS, MIN_FAMILY = range(3, 11), 4
 # Words added to every text's length, so that one term does not make a tiny text dense in them.
 PADDING_WORDS = 20
 
@@ -60,14 +61,15 @@ PRIOR_COEFFICIENTS = (-3.0, 3.0, 1.5, 0.2)
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Given `terms`, of weight 1, and `learned` terms with theirs. `harmless` words never match.
+    """Given `terms`, of weight 1, and `learned` ones with theirs. `harmless` words never match.
 
-    A learned term that ends in "*" is a stem, which stands for all longer words that it begins.
+    `families` weigh the stems of words that take too many endings for each form to be seen.
     """
 
     terms: tuple[str, ...] = INSULTS
     learned: Mapping[str, float] = field(default_factory=dict)
     harmless: frozenset[str] = NEAR_MISSES
+    families: Mapping[str, float] = field(default_factory=dict)
 
     @cached_property
     def _weights(self) -> dict[str, float]:
@@ -79,9 +81,13 @@ class Lexicon:
         """Terms of four letters allow one edit, and given terms of eight allow two."""
 
         def edits(term: str) -> int:
-            return (len(term) >= 4 and term[-1] != "*") + (len(term) >= 8 and term in self.terms)
+            return (len(term) >= 4) + (len(term) >= 8 and term in self.terms)
 
-        return TermTrie({term: edits(term) for term in self._weights})
+        return TermTrie({term: edits(term) for term in self._weights}, list(self.families))
+
+    def is_inexact(self, term: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """Which matches of the `trie` are of a word that is not itself a term."""
+        return (edits > 0) | (term >= len(self._weights))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text, log(1 + x) of its firm evidence, and of firm and doubtful per hundred words.
@@ -90,12 +96,9 @@ class Lexicon:
         """
         words, spellings = _split(texts)
         term, edits = self.trie.nearest(spellings)
-        stem = pc.index_in(_stems(spellings), pa.array(self._weights, pa.string()))
-        stem = stem.fill_null(-1).to_numpy()
-        by_stem = (stem >= 0) & ((term < 0) | (edits > 0))
-        term[by_stem], edits[by_stem] = stem[by_stem], 0
-        term[(by_stem | (edits > 0)) & _is_in(spellings, self.harmless)] = -1
-        weight = np.array([*self._weights.values(), 0])[term] * PER_EDIT**edits
+        term[self.is_inexact(term, edits) & _is_in(spellings, self.harmless)] = -1
+        weights = np.array([*self._weights.values(), *self.families.values(), 0])
+        weight = weights[term] * PER_EDIT**edits
         doubtful = (edits > 0) & (term >= len(set(self.terms)))
 
         hits = np.flatnonzero((term >= 0)[words.codes])
@@ -124,12 +127,11 @@ def train_toxicity_model(
     label: str = "toxic",
     lexicon: Lexicon = Lexicon(),
     max_examples: int = 20_000,
-    max_terms: int = 2000,
 ) -> ToxicityModel:
     """Extend `lexicon` and fit its curve to column `label` (0 or 1) of `labels`, by `doc_id`.
 
     The fit sees the whole texts of a `labelled_sample` of at most `max_examples` rows, and learns
-    at most `max_terms` terms. Unless both classes have examples, the model stays untrained.
+    every telling word in them. Unless both classes have examples, the model stays untrained.
     """
     sample = labelled_sample(docs, labels, label, max_examples)
     sample = sample.selectExpr("text", "label > 0 AS toxic", "xxhash64(text) AS key")
@@ -137,9 +139,13 @@ def train_toxicity_model(
     if not (n_toxic and n_clean):
         return ToxicityModel(lexicon)
     counts = checkpoint(_document_counts(sample))
-    learned = _telling_terms(counts, n_toxic / (n_toxic + n_clean), max_terms)
-    lexicon = replace(lexicon, learned={**lexicon.learned, **learned})
-    harmless = _harmless_near_misses(counts, lexicon, 50 * max_terms)
+    share = n_toxic / (n_toxic + n_clean)
+    lexicon = replace(
+        lexicon,
+        learned={**lexicon.learned, **_telling_terms(counts, share)},
+        families={**lexicon.families, **_telling_terms(_family_counts(counts), share)},
+    )
+    harmless = _harmless_near_misses(counts, lexicon)
     lexicon = replace(lexicon, harmless=lexicon.harmless | harmless)
 
     def weigh(texts: pa.Array) -> dict:
@@ -155,7 +161,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add or replace `score`, the probability that the whole `text` is toxic, and `predicted`.
 
     `predicted` is 1 from a score of 0.5. A null or empty text has no evidence and gets the curve's
-    base rate. Rows are independent and never shuffled; repeated rows and other columns are kept.
+    base rate. Rows are independent and never shuffled; repeated rows and other columns are kept,
+    and an empty table stays empty.
     """
     shared = per_worker(docs.sparkSession, lambda: model)
     scored = add_columns(
@@ -170,11 +177,6 @@ def _split(texts: pa.Array) -> tuple[Words, pa.Array]:
     return words, pc.utf8_lower(pc.utf8_trim(words.distinct, WORD_EDGES))
 
 
-def _stems(spellings: pa.Array) -> pa.Array:
-    stems = pc.utf8_replace_slice(spellings, STEM_LETTERS, 2**31, "*")
-    return pc.if_else(pc.greater(pc.utf8_length(spellings), STEM_LETTERS), stems, "")
-
-
 def _is_in(spellings: pa.Array, choices) -> np.ndarray:
     return objects(pc.is_in(spellings, pa.array(list(choices), pa.string())))
 
@@ -205,17 +207,13 @@ def _context_factors(words: Words, spellings: pa.Array, hits: np.ndarray) -> np.
 
 
 def _document_counts(sample: DataFrame) -> DataFrame:
-    """Per word and stem, its `toxic` and `clean` examples, and a `signature` of the toxic ones.
-
-    An example counts for a stem once for each different word that it has of that stem.
-    """
+    """Per word, its `toxic` and `clean` examples, and a `signature` of the toxic ones."""
 
     def count(batch: pa.RecordBatch) -> dict:
         words, spellings = _split(batch["text"])
-        terms = pa.concat_arrays([spellings, _stems(spellings)]).dictionary_encode()
-        as_word, as_stem = terms.indices.to_numpy().astype(np.int64).reshape(2, -1)[:, words.codes]
-        _, firsts = np.unique(as_word * len(batch) + words.text_of, return_index=True)
-        term, text = np.append(as_word[firsts], as_stem[firsts]), np.tile(words.text_of[firsts], 2)
+        terms = spellings.dictionary_encode()
+        codes = terms.indices.to_numpy().astype(np.int64)[words.codes]
+        term, text = np.divmod(np.unique(codes * len(batch) + words.text_of), len(batch))
         toxic, size = objects(batch["toxic"])[text], len(terms.dictionary)
         signature = np.zeros(size, np.int64)
         np.bitwise_xor.at(signature, term[toxic], batch["key"].to_numpy()[text[toxic]])
@@ -227,14 +225,31 @@ def _document_counts(sample: DataFrame) -> DataFrame:
         }
 
     parts = map_batches(sample, count, "term string, toxic bigint, clean bigint, signature bigint")
-    parts = parts.where(f"length(term) BETWEEN 1 AND {MAX_TERM_LETTERS}")
-    counts = aggregate(
+    parts = parts.where("term != ''")
+    return aggregate(
         parts, ["term"], toxic="sum(toxic)", clean="sum(clean)", signature="bit_xor(signature)"
     )
-    return counts.where("toxic + clean > 1")
 
 
-def _telling_terms(counts: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
+def _family_counts(counts: DataFrame) -> DataFrame:
+    """The same per stem, the longest of those with the same toxic words.
+
+    A family's commonest word is left out, so that one insult does not condemn all that begin alike.
+    """
+    lengths = f"filter({literal(STEM_LETTERS)}, n -> n <= length(term))"
+    members = derive(counts, term=f"explode(transform({lengths}, n -> left(term, n)))")
+    families = aggregate(
+        members,
+        ["term"],
+        n_abusive="count_if(toxic > clean)",
+        toxic="sum(toxic) - max(toxic)",
+        clean="sum(clean)",
+        signature="bit_xor(signature)",
+    ).where(f"n_abusive >= {MIN_FAMILY}")
+    return newest(families, ["signature", "n_abusive"], ["length(term)", "term"])
+
+
+def _telling_terms(counts: DataFrame, toxic_share: float) -> dict[str, float]:
     """The terms that are mostly in toxic examples, and too often for chance, with their weights."""
     surprise = " + ".join(
         f"IF({n} > 0, {n} * ln({n} / ((toxic + clean) * {share}D)), 0)"
@@ -245,19 +260,19 @@ def _telling_terms(counts: DataFrame, toxic_share: float, max_terms: int) -> dic
     telling = rated.where(f"toxic / (toxic + clean) > {(1 + toxic_share) / 2}D AND surprise > 6")
     # Many words in just the same examples come from near copies of one text, and tell nothing.
     telling = derive(telling, alike="count(*) OVER (PARTITION BY signature)").where("alike <= 2")
-    best = telling.orderBy(F.desc("surprise"), "term").limit(max_terms)
-    return dict(best.select("term", "weight").collect())
+    rows = sorted(telling.selectExpr("-surprise", "term", "weight").collect())
+    return {term: weight for _, term, weight in rows}
 
 
-def _harmless_near_misses(counts: DataFrame, lexicon: Lexicon, limit: int) -> frozenset[str]:
-    """The commonest words that lie near a term but are mostly in clean examples."""
+def _harmless_near_misses(counts: DataFrame, lexicon: Lexicon) -> frozenset[str]:
+    """The words that lie near a term but are mostly in clean examples."""
 
-    def edits(words: pa.Array) -> dict:
-        return {"edits": lexicon.trie.nearest(words)[1]}
+    def match(words: pa.Array) -> dict:
+        return {"is_near": lexicon.is_inexact(*lexicon.trie.nearest(words))}
 
-    ordinary = add_columns(counts.where("clean > toxic"), "term", edits, "edits bigint")
-    commonest = ordinary.where("edits > 0").orderBy(F.desc("clean"), "term").limit(limit)
-    return frozenset(row.term for row in commonest.select("term").collect())
+    ordinary = counts.where("clean > greatest(toxic, 1)")
+    ordinary = add_columns(ordinary, "term", match, "is_near boolean")
+    return frozenset(row.term for row in ordinary.where("is_near").select("term").collect())
 
 
 def _logistic(evidence: np.ndarray, coefficients: np.ndarray) -> np.ndarray:

@@ -13,9 +13,11 @@ from tarn.llm.examples import labelled_sample
 from tarn.llm.fuzzy import TermTrie
 from tarn.llm.quality import keep_good_documents, score_quality, train_quality_model
 from tarn.llm.queries import quality_scores, toxicity_scores
+from tarn.llm.tables import read_corpus_table
 from tarn.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tarn.operators.frames import small_table
 from tarn.sources.tables import table_path
+from tests.llm import plain_scores
 from tests.llm.support import ODD_TEXTS, documents, edited, in_order, prose, stored_rows, tuples
 
 QUERIES = [(quality_scores, "quality", 3, 1), (toxicity_scores, "toxic", 5, 0)]
@@ -31,15 +33,6 @@ def junk(seed):
     return " ".join([f"{word}#$" for word in words] if seed % 2 else sorted(words[:4] * 10))
 
 
-def levenshtein(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        above, row = row, [i]
-        for j, y in enumerate(b):
-            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
-
-
 @pytest.fixture(scope="module")
 def quality_model(spark):
     rows = [(i, prose(i, 40) if i % 3 else junk(i)) for i in range(240)]
@@ -71,25 +64,49 @@ def test_quality_is_the_softmax_of_the_average_over_the_whole_text(quality_model
         expected.append(odds[1] / odds.sum())
     assert model.probabilities(texts) == pytest.approx(expected, abs=1e-5)
     assert expected[-1] < 0.5
+    plain = [plain_scores.quality(model, text) for text in texts.to_pylist()]
+    assert model.probabilities(texts) == pytest.approx(plain, abs=1e-5)
 
 
 @settings(deadline=None, database=None, max_examples=200)
 @given(
     st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2), max_size=8),
     st.lists(st.text("abéx", max_size=9), max_size=20),
+    st.lists(st.text("abé", min_size=2, max_size=4), max_size=2, unique=True),
 )
-def test_the_automata_find_the_nearest_term(terms, words):
-    found = zip(*TermTrie(terms).nearest(pa.array(words, pa.string())))
+def test_the_automata_find_the_nearest_term(terms, words, stems):
+    found = zip(*TermTrie(terms, stems).nearest(pa.array(words, pa.string())))
     for word, (term_no, edits) in zip(words, found, strict=True):
-        distances = [(levenshtein(word, term), no) for no, term in enumerate(terms)]
+        distances = [(plain_scores.edit_distance(word, term), no) for no, term in enumerate(terms)]
         near = [pair for pair, allowed in zip(distances, terms.values()) if pair[0] <= allowed]
+        near += [(0, no) for no, stem in enumerate(stems, len(terms)) if word.startswith(stem)]
         assert (edits, term_no) == min(near, default=(0, -1))
 
 
-def test_the_longest_terms_still_match():
-    term = prose(0, 20).replace(" ", "")[:60]
-    terms, edits = TermTrie({term: 2}).nearest(pa.array([f"x{term}x", term[2:], f"{term}xyz"]))
-    assert (terms.tolist(), edits.tolist()) == ([0, 0, -1], [2, 2, 0])
+@pytest.mark.parametrize("n_letters", [60, 62, 200])
+def test_terms_of_any_length_match(n_letters):
+    term = prose(0, 60).replace(" ", "")[:n_letters]
+    words = [f"x{term}x", term[2:], f"{term}xyz", f"{term[:-2]}{term[-1]}{term[-2]}", "short"]
+    terms, edits = TermTrie({term: 2, "shirt": 1}).nearest(pa.array(words))
+    assert (terms.tolist(), edits.tolist()) == ([0, 0, -1, 0, 1], [2, 2, 0, 1, 1])
+
+
+def test_the_trained_model_matches_whole_words_as_a_plain_scorer_does(spark, sample_dir):
+    docs, marks = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity_model(docs, marks)
+    verdicts = {
+        "a worthy cause": False,
+        "This book is worthwhile.": False,
+        "you stpuid mroon": True,
+        'In the long thread that the moderators went through last week, one reply had only "moron" '
+        f"in it, and it was taken down. {prose(1, 80)}": False,
+        f"In the long thread last week you were a moron, and you know it. {prose(1, 80)}": True,
+    }
+    stored = [text for (text,) in stored_rows(sample_dir, "documents", "text") if len(text) < 600]
+    texts = [*verdicts, *ODD_TEXTS, 'he said: "Idiot!Go,loser" (to you)', *stored]
+    scores = model.probabilities(pa.array(texts))
+    assert scores == pytest.approx([plain_scores.toxicity(model, text) for text in texts])
+    assert dict(zip(verdicts, scores >= 0.5)) == verdicts
 
 
 @pytest.mark.parametrize(
