@@ -3,10 +3,8 @@
 A window of a document, as many words long as an item, is a bag of shingles. A shingle weighs less
 the more items have it, so the stock phrases of a benchmark count for little. Windows and items get
 a 64-bit SimHash, a multi-index join pairs all those within a Hamming radius, and the exact weighted
-Jaccard similarity of the two bags decides. Similar bags can fall outside any radius by chance, so
-the pairs beyond it are sought by the heaviest shingles of each item, and no match is missed.
-Windows start at every word; only those that a bound on the similarity rules out for all items at
-once are spared their fingerprint.
+Jaccard similarity of the two bags decides. Windows start at every word; only those that a bound on
+the similarity rules out for all items at once are spared their fingerprint.
 """
 
 from collections.abc import Sequence
@@ -28,20 +26,28 @@ class Matching:
     """When a window matches an item: if their bags of shingles are at least `threshold` alike.
 
     A verbatim item has Hamming distance 0. At a similarity of 0.8 the distance is about 10, give or
-    take 3. The last three settings change the work and never the result: `radius` says which pairs
-    the Hamming join finds, `n_blocks` trades the size of its index against candidates, and
-    `skip_hopeless` spares the fingerprints of windows that are certain to fail the verification.
+    take 3, so about one such window in a thousand falls outside the `radius`. `beyond_radius` finds
+    those too, by a second join on the heaviest shingles of each item.
+
+    One changed word spoils `shingle_words` shingles, so by default an item of under 49 words is
+    found only if it is verbatim but for its ends; shorter shingles lower that length. Items under
+    `min_item_words` are not sought, as ordinary text is full of them. `short_items` lists them.
+
+    Two settings change only the work: `n_blocks` trades the size of the index against candidates,
+    and `skip_hopeless` spares the fingerprints of windows that are certain to fail.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 14
+    radius: int = 19
+    beyond_radius: bool = False
+    min_item_words: int = 3
     n_blocks: int = 5
     skip_hopeless: bool = True
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingle_words must be positive, and the threshold in (0, 1]")
+        if min(self.shingle_words, self.min_item_words) < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("the numbers of words must be positive, and the threshold in (0, 1]")
 
 
 def find_contamination(
@@ -63,26 +69,46 @@ def find_contamination(
     )
 
 
+def short_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """`item_id`, `text` and `n_words` of the items that are too short to be sought."""
+    counted = benchmark.selectExpr("item_id", "text", f"nvl(array_size({WORDS}), 0) AS n_words")
+    return counted.where(f"n_words < {matching.min_item_words}")
+
+
 def remove_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    former_texts: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of `docs` in which `find_contamination` finds no item, unchanged."""
-    matches = _best_windows(docs, benchmark, matching)
-    found, n_found = checkpoint_counting(matches.select("document"), "true")
-    rows = docs.selectExpr("struct(*) AS row", DOCUMENT)
-    return rows.join(broadcast_if_small(found, n_found), "document", "left_anti").select("row.*")
+    """The rows of `docs` in which `find_contamination` finds no item, unchanged.
+
+    `former_texts` has the `doc_id` and `text` of documents as they were before something was cut
+    from them. All rows of an id then go if any of its texts, present or former, holds an item.
+    """
+    texts = docs.select("doc_id", "text")
+    if former_texts is not None:
+        texts = texts.union(former_texts.select("doc_id", "text"))
+    matches = _best_windows(texts, benchmark, matching)
+    found, n_found = checkpoint_counting(matches.select("document", "document.doc_id"), "true")
+    rows = docs.selectExpr("struct(*) AS row", DOCUMENT, "doc_id")
+    for key in ["document"] if former_texts is None else ["document", "doc_id"]:
+        rows = rows.join(broadcast_if_small(found.select(key), n_found), key, "left_anti")
+    return rows.select("row.*")
 
 
 def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    items = _Items(benchmark, matching.shingle_words)
+    items = _Items(benchmark, matching.shingle_words, matching.min_item_words)
     windows = checkpoint(items.sketch(_windows(docs, items, matching), ["document", "start"]))
     sketches = checkpoint(items.sketch(items.rows, ["item", "item_id"]))
     index = sketches.selectExpr("item", "n_words", "fingerprint AS indexed_fingerprint")
     near = join_within_radius(
         windows, index, items.count, matching.radius, matching.n_blocks, on=["n_words"]
     )
-    far = _join_beyond_radius(windows, sketches, items.n_words, matching)
-    candidates = near.drop("indexed_fingerprint").unionByName(far)
+    candidates = near.drop("indexed_fingerprint")
+    if matching.beyond_radius:
+        far = _join_beyond_radius(windows, sketches, items.n_words, matching)
+        candidates = candidates.unionByName(far)
 
     bags = sketches.selectExpr("item", "item_id", "bag AS item_bag", "weight AS item_weight")
     common = "map_zip_with(bag, item_bag, (shingle, a, b) -> least(coalesce(a, 0), coalesce(b, 0)))"
@@ -129,9 +155,10 @@ def _join_beyond_radius(
 class _Items:
     """The distinct items of a benchmark, and the weights that they give to shingles."""
 
-    def __init__(self, benchmark: DataFrame, shingle_words: int):
+    def __init__(self, benchmark: DataFrame, shingle_words: int, min_words: int):
         self.shingle_words = shingle_words
-        worded = benchmark.selectExpr("item_id", f"{WORDS} AS words").where("size(words) > 0")
+        worded = benchmark.selectExpr("item_id", f"{WORDS} AS words")
+        worded = worded.where(f"size(words) >= {min_words}")
         distinct = aggregate(worded, ["words"], item_id="min(item_id)")
         self.rows = checkpoint(derive(distinct, item="xxhash64(words)"))
         self.count, self.n_words, self.sizes = self.rows.selectExpr(

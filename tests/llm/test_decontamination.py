@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tarn.llm.decontamination import Matching, find_contamination, remove_contaminated
+from tarn.llm.decontamination import Matching, find_contamination, remove_contaminated, short_items
 from tarn.llm.hamming import join_within_radius
 from tarn.llm.queries import benchmark_leaks
 from tarn.operators import frames
@@ -85,18 +85,32 @@ def test_matches_are_exactly_the_similar_windows(spark):
     assert all(distance == 0 for *_, similarity, distance in at_any_distance if similarity == 1)
 
     assert len(at_any_distance) > 20
-    for matching in (Matching(), Matching(radius=0)):
+    for matching in (Matching(), Matching(radius=0, beyond_radius=True)):
         assert tuples(find_contamination(docs, items, matching), *columns) == at_any_distance
 
 
-def test_altered_items_are_found_beyond_the_radius(spark):
+def test_the_radius_decides_which_altered_items_are_found(spark):
     # Made-up items, each with one word changed on purpose, which leaves a similarity of just 0.8.
     items = [(i, prose(i, 49)) for i in range(300)]
     docs = documents(spark, [(i, edited(text, 24)) for i, text in items])
-    matches = find_contamination(docs, benchmark(spark, items))
-    found = tuples(matches, "doc_id", "item_id", "similarity", "distance")
-    assert [row[:-1] for row in found] == in_order((i, i, 0.8) for i, _ in items)
-    assert any(distance > Matching().radius for *_, distance in found)
+
+    def found(matching):
+        matches = find_contamination(docs, benchmark(spark, items), matching)
+        return tuples(matches, "doc_id", "item_id", "similarity", "distance")
+
+    every = found(Matching(radius=10, beyond_radius=True))
+    assert [row[:-1] for row in every] == in_order((i, i, 0.8) for i, _ in items)
+    assert found(Matching(radius=10)) == [row for row in every if row[-1] <= 10] != every
+    assert found(Matching()) == every
+
+
+def test_tiny_items_are_reported_and_sought_only_on_request(spark):
+    items = benchmark(spark, [(1, "Yes."), (2, "the"), (3, None), (4, prose(4, 20))])
+    docs = documents(spark, [(1, "Yes, the end"), (2, prose(4, 30))])
+    assert tuples(short_items(items)) == [(1, "Yes.", 1), (2, "the", 1), (3, None, 0)]
+    assert tuples(find_contamination(docs, items), "doc_id", "item_id") == [(2, 4)]
+    on_request = find_contamination(docs, items, Matching(min_item_words=1))
+    assert tuples(on_request, "doc_id", "item_id") == [(1, 1), (1, 2), (2, 4)]
 
 
 def test_fingerprinting_every_window_finds_nothing_more(spark):
