@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 
 from tarn.llm.arrays import flat_bytes, ranges, run_starts, substrings
 from tarn.llm.expressions import merged_spans, parts_between, total_length
-from tarn.llm.suffixes import gram_hashes, longest_previous_factors, minimizer_runs, suffix_array
+from tarn.llm.suffixes import (
+    gram_hashes,
+    longest_previous_factors,
+    max_run_length,
+    minimizer_runs,
+    suffix_array,
+)
 from tarn.llm.tasks import map_batches, map_partitions
 from tarn.operators.frames import aggregate, broadcast_if_small, derive
 from tarn.session import checkpoint, checkpoint_counting
@@ -39,8 +45,8 @@ def remove_repeated_bytes(
 
     A null text is empty. A row with a null id takes no part and loses nothing. A repeated row is no
     copy of itself, and different texts under one id are ordered by their hashes. Other columns are
-    ignored. An anchor that occurs more than `part_segments` times is split into parts of that size,
-    which changes no result.
+    ignored, and an empty table gives no rows. An anchor that occurs more than `part_segments` times
+    is split by its strings into parts of at most about that many, which changes no result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -98,9 +104,8 @@ def _shared_anchors(texts: DataFrame, min_bytes: int, part_segments: int) -> Dat
     uses = map_batches(batches, count, columns)
     uses = derive(uses, n="sum(n) OVER (PARTITION BY anchor, IF(n = 0, doc_id, NULL))")
     shared = checkpoint(uses.where("n != 1"))
-    common = aggregate(
-        shared.where(f"n > {part_segments}"), ["anchor"], n_parts=f"ceil(max(n) / {part_segments})"
-    )
+    n_parts = f"ceil(max(n) * {max_run_length(min_bytes)} / {part_segments})"
+    common = aggregate(shared.where(f"n > {part_segments}"), ["anchor"], n_parts=n_parts)
     common, n_common = checkpoint_counting(common, "true")
     return aggregate(
         shared.join(broadcast_if_small(common, n_common), "anchor", "left").repartition("doc_id"),
@@ -129,12 +134,19 @@ def _cut_segments(batch: pa.RecordBatch, min_bytes: int) -> Iterator[pa.Table]:
 def _routed(segments: pa.Table, min_bytes: int) -> Iterator[pa.Table]:
     """`segments` ready for the shuffle: copies without content, and common anchors split."""
     segments, copies = _set_copies_aside(segments)
-    anywhere = copies["text_hash"].to_numpy() ^ copies["start"].to_numpy()
-    nothing = pa.nulls(len(copies), pa.binary())
-    yield copies.append_column("anchor", [anywhere]).append_column("content", nothing)
+    yield _sent_anywhere(copies)
     yield segments.filter(pc.field("n_parts") == 1)
     for common in segments.filter(pc.field("n_parts") > 1).to_batches(max_chunksize=1024):
-        yield _split_by_content(pa.table(common), min_bytes)
+        # Segments of one passage differ in their surroundings, but most of their strings are equal.
+        strings, copies = _set_copies_aside(_split_by_content(pa.table(common), min_bytes))
+        yield from (strings, _sent_anywhere(copies))
+
+
+def _sent_anywhere(copies: pa.Table) -> pa.Table:
+    """Spans that are known to repeat, as segments without content under scattered anchors."""
+    anywhere = copies["text_hash"].to_numpy() ^ copies["doc_id"].to_numpy()
+    nothing = pa.nulls(len(copies), pa.binary())
+    return copies.append_column("anchor", [anywhere]).append_column("content", nothing)
 
 
 def _split_by_content(segments: pa.Table, min_bytes: int) -> pa.Table:

@@ -27,6 +27,11 @@ def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def max_run_length(window: int) -> int:
+    """How many consecutive strings of `window` bytes can have one minimizer."""
+    return min(window - (window - 1) // 3, MAX_CHOICES)
+
+
 def minimizer_runs(
     data: np.ndarray, offsets: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,7 +41,7 @@ def minimizer_runs(
     that hash. Equal strings have the same anchor, at the same offset, so they lie in different
     runs. Every string within one of the texts that `offsets` bound is in exactly one run.
     """
-    choices = min(window - (window - 1) // 3, MAX_CHOICES)
+    choices = max_run_length(window)
     crosses = np.zeros(len(data), bool)
     tails = np.minimum(np.diff(offsets), window - 1)
     crosses[ranges(offsets[1:] - tails, tails)] = True

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tarn.llm import substring_dedup
 from tarn.llm.arrays import flat_bytes
 from tarn.llm.queries import repeated_bytes
 from tarn.llm.substring_dedup import remove_repeated_bytes
@@ -103,6 +104,20 @@ def test_dense_repeats_of_two_letters(spark, min_bytes):
     assert result(spark, rows, min_bytes, 20) == in_order(brute_force(rows, min_bytes))
 
 
+def test_a_passage_in_many_surroundings_floods_no_key(spark, monkeypatch):
+    def recording(df, work, columns):
+        sent[columns] = map_partitions(df, work, columns)
+        return sent[columns]
+
+    sent, map_partitions, passage = {}, substring_dedup.map_partitions, prose(1, 40)[:150]
+    monkeypatch.setattr(substring_dedup, "map_partitions", recording)
+    rows = [(i, f"{prose(10 + i, 3)} {passage} {prose(50_000 + i, 3)}") for i in range(20_000)]
+    rows += [(20_000 + i, passage) for i in range(15_000)]
+    assert result(spark, rows) == in_order(brute_force(rows, 100))
+    per_key = sent[substring_dedup.SEGMENT_COLUMNS].groupBy("anchor").count()
+    assert per_key.selectExpr("max(count)").first()[0] <= 10_000
+
+
 def test_millions_of_one_letter_leave_one(spark):
     n = 2_000_000
     assert result(spark, [(1, "x" * n), (2, "y" + "x" * n)]) == [
