@@ -40,12 +40,14 @@ def top_k(
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. The score is the inner
-    product, or for "euclidean" minus the squared distance. It is an exact bigint, and must fit one,
-    if both tables hold integers. Ties go to the smaller `vec_id`. `exclude_self` keeps a query from
-    finding its own id. `segments` are the numbers of segments per vector, from coarse to fine.
+    product, or for "euclidean" minus the squared distance. It is an exact bigint if both hold
+    integers, and one that does not fit fails the job. Ties go to the smaller `vec_id`.
+    `exclude_self` keeps a query from finding its own id. `segments` are the numbers of segments per
+    vector, from coarse to fine.
 
     Rows with a null id, a null vector, or a null or non-finite component take no part. Shorter
-    vectors count as padded with zeros. A repeated id counts once, with its least vector.
+    vectors count as padded with zeros. A repeated id counts once, with its least vector. An empty
+    table on either side gives no rows.
 
     Both sides are dealt by id into blocks of about `block_rows`, which equal vectors can't skew.
     A task searches one block for one block of queries and passes on only its `k` best per query.
@@ -107,6 +109,7 @@ class VectorBlock:
         self._norms = np.einsum("ij,ij->i", self.vectors, self.vectors, dtype=float)
         self._levels = [segment_statistics(self.vectors, count) for count in segments]
         self._by_distance = metric == "euclidean"
+        self._may_overflow = values.dtype.kind == "i" and self._norms.max() > 2.0**60
 
     def survivors(
         self, queries: np.ndarray, rows: np.ndarray, to_beat: np.ndarray
@@ -131,11 +134,18 @@ class VectorBlock:
         for start in range(0, len(queries), step):
             some = slice(start, start + step)
             left, right = self.vectors[queries[some]], self.vectors[rows[some]]
-            if self._by_distance:
-                left, right = left - right, right - left
-            scores[some] = np.einsum("ij,ij->i", left, right)
+            scores[some] = self._score(left, right)
+            if self._may_overflow:
+                estimates = self._score(left.astype(float), right.astype(float))
+                if (np.abs(estimates - scores[some]) > 2.0**63).any():
+                    raise OverflowError("a score does not fit a bigint; use floating-point vectors")
         return scores
 
+    def _score(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        if self._by_distance:
+            left, right = left - right, right - left
+        return np.einsum("ij,ij->i", left, right)
+
 
 def _search_block(
     table: pa.Table, k: int, metric: str, segments: Sequence[int], exclude_self: bool
@@ -154,8 +164,10 @@ def _search_block(
         best = tile[:0], rows[:0], np.empty(0, block.vectors.dtype)
         for stretch in stretches:
             query, row = block.survivors(tile, stretch, to_beat)
+            allowed = (ids[query] != ids[row]) | (not exclude_self)
+            query, row = query[allowed], row[allowed]
             score = block.scores(query, row)
-            good = (score >= to_beat[query]) & ((ids[query] != ids[row]) | (not exclude_self))
+            good = score >= to_beat[query]
             query, row, score = map(np.append, best, (query[good], row[good], score[good]))
             order = np.lexsort((ids[row], -score, query))
             place = np.arange(len(order)) - np.searchsorted(query[order], query[order])

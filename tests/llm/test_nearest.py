@@ -87,3 +87,14 @@ def test_stored_vectors_are_rounded_down_and_must_be_finite(spark, tmp_path):
 def test_stored_vectors_agree_with_sql(spark, sample_dir):
     expected = sql_result("nearest_embeddings", sample_dir)
     assert_same_rows(nearest_embeddings(spark, sample_dir), expected)
+
+
+def test_a_score_beyond_a_bigint_is_refused(spark):
+    def best(size):
+        rows = [(1, [size, size]), (2, [size, size - 1])]
+        vectors = small_table(spark, rows, "vec_id bigint, embedding array<bigint>")
+        return top_k(vectors, vectors, k=1).first().score
+
+    assert best(2**31) == 2**63 - 2**31
+    with pytest.raises(Exception, match="does not fit"):
+        best(2**31 + 1)
