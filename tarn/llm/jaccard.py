@@ -5,6 +5,7 @@ found through a token-group matrix (`token_groups`, with `families` for the larg
 copies), and what they connect is one component.
 """
 
+import math
 from fractions import Fraction
 from functools import partial
 
@@ -19,6 +20,8 @@ from tarn.operators.frames import aggregate, broadcast_if_small, derive
 from tarn.session import checkpoint, checkpoint_counting
 
 SHARD_BYTES = 4 << 20
+# A shard has at least so much text for every other shard, or its blocks would be single shingles.
+BLOCK_BYTES = 64
 
 
 def similar_documents(
@@ -33,10 +36,10 @@ def similar_documents(
 
     A null or wordless text is the empty set and links with nothing. A repeated row is a copy, and
     different texts under one id are different documents. Rows with a null id take no part and are
-    not listed. Other columns are ignored.
+    not listed. An empty table gives no rows, and other columns are ignored.
 
     A task holds the shingles of `shard_bytes` of text at a time, in about 30 times that memory.
-    Raise it with the corpus, since larger shards send fuller blocks; it changes no result.
+    Shards grow with the root of a large corpus, to send full blocks; that changes no result.
     """
     rows = _components(docs, shingle_words, threshold, shard_bytes)
     return rows.selectExpr(
@@ -45,17 +48,28 @@ def similar_documents(
 
 
 def remove_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    shard_bytes: int = SHARD_BYTES,
+    former_texts: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of `docs`, unchanged, but only the one of the least id from each component.
 
     Rows that `similar_documents` links with nothing all stay, as do those with a null id.
+
+    `former_texts` has the `doc_id` and `text` of documents as they were before something was cut
+    from them. All texts of an id are then versions of one document, which goes if any of them is in
+    a component with a smaller id.
     """
-    linked = _components(docs, shingle_words, threshold, shard_bytes).where("n_links > 0")
+    texts, is_first = docs.select("doc_id", "text"), "struct(doc_id, digest) = root"
+    if former_texts is not None:
+        texts, is_first = texts.union(former_texts.select("doc_id", "text")), "doc_id = root.doc_id"
+    linked = _components(texts, shingle_words, threshold, shard_bytes).where("n_links > 0")
     verdicts = aggregate(
         linked,
         ["struct(doc_id, digest) AS document"],
-        stays="bool_or(struct(doc_id, digest) = root)",
+        stays=f"bool_or({is_first})",
         n_rows="count(*)",
     )
     verdicts, n_verdicts, n_repeated = checkpoint_counting(
@@ -67,6 +81,10 @@ def remove_near_duplicates(
     if n_repeated:
         repeated = broadcast_if_small(verdicts.where("stays"), n_repeated)
         kept = kept.union(rows.join(repeated, "document", "left_semi").dropDuplicates(["document"]))
+    if former_texts is not None:
+        later = verdicts.where("NOT stays").select("document.doc_id")
+        kept = derive(kept, doc_id="document.doc_id")
+        kept = kept.join(broadcast_if_small(later, n_verdicts), "doc_id", "left_anti")
     return kept.select("row.*")
 
 
@@ -80,6 +98,7 @@ def _components(
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     rows = checkpoint(docs.selectExpr("doc_id", f"{DIGEST} AS digest", "octet_length(text) AS n"))
     n_bytes = rows.selectExpr("coalesce(sum(n), 0)").first()[0]
+    shard_bytes = max(shard_bytes, math.isqrt(BLOCK_BYTES * n_bytes))
     grouping = partial(assign_groups, threshold=ratio)
     sets = map_shingle_sets(docs, n_bytes, shingle_words, shard_bytes, grouping, SET_COLUMNS)
     sets, n_in_families = checkpoint_compact(sets, "family IS NOT NULL", rows_per_task=4096)

@@ -14,6 +14,8 @@ from tests.llm.support import ODD_TEXTS, documents, edited, prose, tuples
 
 FOOTER = "\n".join(prose(seed, 6) for seed in (901, 902, 903))
 ITEM = prose(904, 25)
+TWO_LINE_ITEM = f"{prose(905, 20)}\n{prose(906, 30)}"
+PARAGRAPHS = "\n".join(prose(seed, 25) for seed in range(910, 918))
 JUNK = range(100, 130)
 TEXTS = {
     **{i: prose(i, 80) for i in range(60)},
@@ -25,6 +27,10 @@ TEXTS = {
     301: prose(4, 80),
     302: prose(5, 80).replace(" ", "\n", 1),
     400: f"{prose(400, 50)} {ITEM} {prose(401, 50)}",
+    310: PARAGRAPHS,
+    311: edited(PARAGRAPHS, 10, 110),
+    410: f"{prose(410, 50)}\n{prose(905, 20)}",
+    411: f"{prose(411, 50)}\n{TWO_LINE_ITEM}",
 }
 
 
@@ -34,7 +40,7 @@ def data_dir(tmp_path_factory):
     tables = {
         "documents": [dict(doc_id=i, text=text, n_chars=len(text)) for i, text in TEXTS.items()],
         "labels": [dict(doc_id=i, quality=int(i not in JUNK)) for i in range(10, 125)],
-        "benchmark": [dict(item_id=1, text=ITEM)],
+        "benchmark": [dict(item_id=1, text=ITEM), dict(item_id=2, text=TWO_LINE_ITEM)],
     }
     for name, rows in tables.items():
         table = pa.Table.from_pylist(rows, arrow_schema(SCHEMAS[name]))
@@ -45,7 +51,8 @@ def data_dir(tmp_path_factory):
 def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, tmp_path):
     tokens = corpus_pipeline.run(spark, data_dir, str(tmp_path))
     left = set(TEXTS)
-    for (name, _), dropped in zip(corpus_pipeline.STAGES, [JUNK, [202, 301], [300, 302], [400]]):
+    planted = [JUNK, [202, 301], [300, 302, 311], [400, 411]]
+    for (name, _), dropped in zip(corpus_pipeline.STAGES, planted):
         left -= set(dropped)
         stage = pq.read_table(tmp_path / name)
         assert stage.schema.equals(arrow_schema(SCHEMAS["documents"]))
