@@ -1,7 +1,11 @@
 """From raw documents to clean, deduplicated, decontaminated token ids, in five stages.
 
 Each stage is a function of the session, the documents that the one before kept, and the data folder
-with `labels` and `benchmark`. All but the last return the columns that they were given.
+with `labels` and `benchmark`. All but the last return the columns that they were given. Every stage
+works on whole texts however long, and gives no rows for an empty table.
+
+Line dedup cuts the very lines that a near copy shares with its original, and may cut part of a
+benchmark item. The two stages after it therefore also look at a shortened document as it is stored.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUT_DIR
 """
@@ -14,13 +18,15 @@ from pyspark.sql import functions as F
 from tarn.llm import bpe, decontamination, jaccard, line_dedup, quality, queries
 from tarn.llm.pieces import tokenizer_path
 from tarn.llm.tables import read_corpus_table
-from tarn.session import build_session, new_run_folder
+from tarn.operators.frames import broadcast_if_small
+from tarn.session import build_session, checkpoint_counting, new_run_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Train the quality classifier on the labelled documents, and drop those that it rejects.
 
-    A null text is judged as the empty one. Without any label, every document stays.
+    A null text is judged as the empty one. Without any label, every document stays. Repeated rows
+    share one verdict, and a score of exactly a half keeps a document.
     """
     return quality.keep_good_documents(docs, queries.quality_model(spark, docs, data_dir))
 
@@ -29,6 +35,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Delete later repeats of passages and boilerplate lines, and drop the documents left blank.
 
     `n_chars` follows a changed text. Documents that lose no line, null and empty ones too, stay.
+    A repeated row is no copy of itself, and null ids come first.
     """
     rows = docs.selectExpr("struct(*) AS row", "doc_id", "text")
     cleaned = line_dedup.remove_repeated_lines(rows)
@@ -45,19 +52,36 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Exact copies and repeated rows are such groups too. Documents without words or id all stay.
     """
-    return jaccard.remove_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    uncut = _uncut_texts(spark, docs, data_dir)
+    return jaccard.remove_near_duplicates(docs, shingle_words=5, threshold=0.8, former_texts=uncut)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark. Null and empty texts hold none."""
+    """Drop the documents that hold an item of the benchmark. Null and empty texts hold none.
+
+    Repeated rows stay or go together. Items of one or two words are not sought.
+    """
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return decontamination.remove_contaminated(docs, benchmark)
+    uncut = _uncut_texts(spark, docs, data_dir)
+    return decontamination.remove_contaminated(docs, benchmark, former_texts=uncut)
+
+
+def _uncut_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The stored documents of which `docs` have only some lines. Only hashes are compared."""
+    stored = read_corpus_table(spark, data_dir, "documents")
+    lines = r"transform(split(text, '\n'), line -> xxhash64(line))"
+    both = docs.selectExpr("doc_id", f"{lines} AS kept").join(
+        stored.selectExpr("doc_id", f"{lines} AS whole"), "doc_id"
+    )
+    shortened = both.where("kept != whole AND size(array_except(kept, whole)) = 0")
+    shortened, n_shortened = checkpoint_counting(shortened.select("doc_id"), "true")
+    return stored.join(broadcast_if_small(shortened, n_shortened), "doc_id", "left_semi")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, the packed `token_ids`, and whether they decode to the text.
 
-    A null text is empty and has no tokens.
+    A null text is empty and has no tokens. Repeated rows stay repeated.
     """
     encoded = bpe.encode(docs, tokenizer_path(queries.RANKS_FILE), with_decoded=True)
     round_trip = "decoded = binary(coalesce(text, '')) AS round_trip"
