@@ -87,7 +87,7 @@ def _with_part_counts(stripes: DataFrame) -> DataFrame:
     known = stripes.selectExpr(
         "named_struct('lang', lang, 'words', prefix) AS part",
         f"followers['{TOTAL}'] AS total",
-        f"array_max(map_values(map_filter(followers, (word, n) -> word != '{TOTAL}'))) AS extension",
+        f"array_max(map_values(map_filter(followers, (w, n) -> w != '{TOTAL}'))) AS extension",
     )
     answered = with_group_totals(
         asked.unionByName(known, allowMissingColumns=True),

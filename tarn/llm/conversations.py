@@ -35,8 +35,8 @@ PIECE_TURNS = 2048
 _LAST_MARK = r"right(rtrim(' \t\n\u000B\u000C\r', text), 1)"
 _FAULT = """CASE WHEN last_mark = '' THEN 'blank' WHEN seen THEN 'duplicate'
     WHEN last_mark NOT IN ('.', '!', '?') THEN 'truncated' END"""
-_SYMBOL = f"""char(
-    {len(turn_edits.CONDITIONS)} * IF(role = '', 0, instr('{turn_edits.INITIALS[1:]}', left(role, 1)))
+_INITIAL = f"IF(role = '', 0, instr('{turn_edits.INITIALS[1:]}', left(role, 1)))"
+_SYMBOL = f"""char({len(turn_edits.CONDITIONS)} * {_INITIAL}
     + CASE WHEN fault IS NULL THEN {turn_edits.SOUND}
         WHEN fault = 'truncated' THEN {turn_edits.TRUNCATED} ELSE {turn_edits.UNUSABLE} END)"""
 _LINES = "array_join(transform(repaired, turn -> turn.role || ':' || turn.text), '\\n')"
@@ -44,18 +44,19 @@ _LINES = "array_join(transform(repaired, turn -> turn.role || ':' || turn.text),
 
 @dataclass(frozen=True)
 class Repairs:
-    """The repaired conversations: those that were solved `whole`, and the `pieces` of the others."""
+    """The repaired conversations: those solved `whole`, and the `pieces` of the others."""
 
     whole: DataFrame
     pieces: DataFrame | None
 
     def turns(self) -> DataFrame:
-        """The repaired turns: `conv_id`, a new `turn` from 0, `role`, `text` and `edit` (K, R, I)."""
+        """The repaired turns: `conv_id`, `turn` from 0, `role`, `text` and `edit` (K, R or I)."""
         rows = self.whole.selectExpr("conversation", "repaired", "0L AS earlier")
         if self.pieces is not None:
             sizes = self.pieces.selectExpr("conversation", "piece", "size(repaired) AS n")
             sizes = derive(sizes, earlier=f"sum(n) {over(['conversation'], 'piece')} - n")
-            rows = rows.union(self.pieces.join(sizes, ["conversation", "piece"]).select(rows.columns))
+            placed = self.pieces.join(sizes, ["conversation", "piece"])
+            rows = rows.union(placed.select(*rows.columns))
         return rows.selectExpr("*", "posexplode(repaired) AS (place, row)").selectExpr(
             "conversation.conv_id", "earlier + place AS turn", "row.*"
         )
@@ -75,7 +76,8 @@ class Repairs:
         if expected is not None:
             listed = expected.selectExpr("struct(conv_id) AS conversation").distinct()
             nothing = {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
-            rows = rows.join(listed, "conversation", "full").fillna(dict.fromkeys(COUNTS, 0) | nothing)
+            nothing |= dict.fromkeys(COUNTS, 0)
+            rows = rows.join(listed, "conversation", "full").fillna(nothing)
         return rows.select("conversation.conv_id", *rows.columns[1:])
 
 
@@ -91,8 +93,8 @@ def repair_conversations(
 
     Rows are ordered by turn, nulls first, and then by role and text. A null role or text is empty,
     and the rows without an id are one conversation. A repeated row is a duplicate. Texts are whole
-    however long, an empty table gives no rows, and other columns are ignored. A conversation of over
-    `piece_turns` rows is worked on in pieces of at most that many, which changes no result.
+    however long, an empty table gives no rows, and other columns are ignored. A conversation of
+    over `piece_turns` rows is worked on in pieces of at most that many, which changes no result.
     """
     if piece_turns < 1:
         raise ValueError("piece_turns must be positive")
@@ -162,7 +164,7 @@ def _gathered(marked: DataFrame) -> DataFrame:
 
 
 def _ways(costs: Costs, symbols: pa.Array) -> dict:
-    """The matrix of each piece as a list of (entry, exit, cost), in its order and without audits."""
+    """Each piece's matrix as a list of (entry, exit, cost), in its order and without audits."""
     matrices = transfers(objects(symbols), costs.terminals())
     return {
         "ways": [
@@ -219,11 +221,11 @@ def _solve(costs: Costs, tasks: pa.StructArray) -> dict:
     entries, exits = entries.to_pylist(), exits.to_pylist()
     sequences = [s + bytes([END] * (state is None)) for s, state in zip(objects(symbols), exits)]
     matrices = transfers(sequences, costs.terminals())
-    best = [matrix[entry][state or OPENING] for matrix, entry, state in zip(matrices, entries, exits)]
+    best = [ways[entry][state or OPENING] for ways, entry, state in zip(matrices, entries, exits)]
     audits = [spell(rope) for _, rope in best]
 
-    places, new_roles = [], []
-    for first, *piece in zip(offsets_of(roles.value_lengths()).tolist(), audits, sequences, entries):
+    firsts, places, new_roles = offsets_of(roles.value_lengths()).tolist(), [], []
+    for first, *piece in zip(firsts, audits, sequences, entries):
         for place, role in apply_audit(*piece):
             places.append(None if place is None else first + place)
             new_roles.append(role)
@@ -263,6 +265,7 @@ def _joined_reports(pieces: DataFrame, columns: str) -> DataFrame:
             ends = {"audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
             yield pa.Table.from_pylist([{"conversation": conversation, **totals, **ends}])
 
-    parts = pieces.selectExpr("conversation", "piece", *COUNTS, "audit", f"binary({_LINES}) AS lines")
+    lines = f"binary({_LINES}) AS lines"
+    parts = pieces.selectExpr("conversation", "piece", *COUNTS, "audit", lines)
     ordered = parts.repartition("conversation").sortWithinPartitions("conversation", "piece")
     return map_partitions(ordered, join, columns)

@@ -63,7 +63,7 @@ def re_pair(
 
 
 def cheapest(ways: Iterable[tuple[int, int, Rope]]) -> dict[int, tuple[int, Rope]]:
-    """A row of a matrix from (exit, cost, audit) in order of the audits: the first best per exit."""
+    """A matrix's row from (exit, cost, audit) in order of the audits: the first best per exit."""
     best = {}
     for state, cost, audit in ways:
         if state not in best or cost < best[state][0]:

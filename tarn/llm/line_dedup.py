@@ -43,7 +43,7 @@ def remove_repeated_lines(
 
     Every row comes back, however long. Null and empty texts stay as they are, and a text that
     loses all its lines is empty. A repeated row is no copy of itself. Null ids come first, and
-    different texts under one id are ordered by their hashes.
+    different texts under one id are ordered by their hashes. An empty table stays empty.
     """
     if min(min_lines, min_bytes, min_count) < 1:
         raise ValueError("min_lines, min_bytes and min_count must be positive")

@@ -48,7 +48,7 @@ def near_duplicate_groups(
     known by their 64-bit hashes. Words lie between ASCII white space, with A-Z lowered; fewer words
     are one shingle. Two rows link if their Jaccard similarity is at least `threshold`, a tie
     included, and `component_id` is the least id that links lead to. No link is false, and one is
-    missed with at most the `miss_probability` of `banding`. `chunk_sets` only bounds a task's memory.
+    missed with the `miss_probability` of `banding`. `chunk_sets` only bounds a task's memory.
 
     A null or wordless text is the empty set and links with nothing. A repeated row is listed again,
     and different texts under one id are different documents. A row with a null id takes no part: it

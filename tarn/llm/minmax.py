@@ -89,7 +89,7 @@ def similar_pairs(
     """The pairs that reach `threshold`, of sets of these `sizes` whose `shingles` lie end to end.
 
     Each of the first `n_first` sets is compared with each later one, or if there are no later ones
-    with each other. Overlaps are products of 0/1 matrices, over the shingles that several sets have.
+    with each other. Overlaps are products of 0/1 matrices, over the shingles of several sets.
     """
     first = slice(n_first)
     second = slice(n_first if n_first < len(sizes) else 0, None)

@@ -68,7 +68,7 @@ class Costs:
 
 
 def apply_audit(audit: str, symbols: bytes, state: int) -> Iterator[tuple[int | None, str | None]]:
-    """Per repaired turn: its place among `symbols` unless it is new, and any role that it is given."""
+    """Per repaired turn: its place among `symbols` unless it is new, and any new role."""
     place = 0
     for edit in audit:
         if edit == "K":

@@ -39,7 +39,8 @@ def cheapest_repair(rows):
                 moves.append((extra, "K", [(role, text)]))
                 moves += [(1 + extra, "R", [(new, text)]) for new in ("user", "assistant")]
         for more, edit, added in moves:
-            heapq.heappush(queue, (cost + more, audit + edit, place + (edit != "I"), (*turns, *added)))
+            further = place + (edit != "I")
+            heapq.heappush(queue, (cost + more, audit + edit, further, (*turns, *added)))
 
 
 def by_conversation(rows):

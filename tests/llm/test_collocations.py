@@ -47,14 +47,16 @@ def brute_force(rows, min_count, max_words=5, percent=100):
     }
     for lang, words in candidates.keys() - subsumed:
         a, n = counts[lang, words], counts[lang, ()]
-        parts = [(k, counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        cuts = range(1, len(words))
+        parts = [(k, counts[lang, words[:k]], counts[lang, words[k:]]) for k in cuts]
         weakest = min((1000 * a * n // (left * right), k, left, right) for k, left, right in parts)
         yield lang, " ".join(words), a, n, *weakest
 
 
 def mixed_rows():
     rng = random.Random(0)
-    parts = ["a", "B", "É", "é", "of the", "New York City", "one two three four five six", prose(1, 1)]
+    parts = ["a", "B", "É", "é", "of the", "New York City", "one two three four five six"]
+    parts.append(prose(1, 1))
     joints = [" "] * 12 + ["\t", "  ", ". ", ",", "\r\n", "\x0b", "?!", " ", ";", ":"]
     texts = [
         "".join(rng.choice(parts) + rng.choice(joints) for _ in range(rng.randrange(80)))
@@ -67,7 +69,11 @@ def mixed_rows():
 
 @pytest.mark.parametrize(
     "max_words, percent, counting",
-    [(5, 100, Counting()), (5, 100, Counting(sketch_cells=3, slice_size=5000)), (3, 60, Counting())],
+    [
+        (5, 100, Counting()),
+        (5, 100, Counting(sketch_cells=3, slice_size=5000)),
+        (3, 60, Counting()),
+    ],
     ids=["plain", "saturated sketch and sliced stripes", "looser subsumption"],
 )
 def test_all_phrases_with_their_weakest_cuts(spark, max_words, percent, counting):
@@ -94,7 +100,8 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_the_stripe_of_a_very_common_word_is_sliced(spark):
     rows = [("en", ". ".join(f"the w{i}" for i in range(2000)))] * 2
-    counted = count_stripes(table(spark, rows).select("lang", "text"), 2, 2, Counting(slice_size=100))
+    texts = table(spark, rows).select("lang", "text")
+    counted = count_stripes(texts, 2, 2, Counting(slice_size=100))
     slices = [row.followers for row in counted.where("prefix = 'the'").collect()]
     assert max(map(len, slices)) < 100
     entries = sorted(entry for followers in slices for entry in followers.items())

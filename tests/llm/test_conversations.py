@@ -1,4 +1,4 @@
-"""Conversation repair, against a search over all edits. The chat turns are made up for the tests."""
+"""Conversation repair, against a search over all edits. All chat turns here are made up."""
 
 import random
 
@@ -25,7 +25,8 @@ def table(spark, rows):
 
 def ragged_rows():
     rng = random.Random(0)
-    texts = [*ODD_TEXTS, "Cut off", "Really?\x0b ", *(f"{prose(i, 3)}{'.!'[i % 2]}" for i in range(40))]
+    sentences = (f"{prose(i, 3)}{'.!'[i % 2]}" for i in range(40))
+    texts = [*ODD_TEXTS, "Cut off", "Really?\x0b ", *sentences]
     rows = [
         (conv_id or None, rng.choice([None, *range(-2, 25)]), rng.choice(ROLES), rng.choice(texts))
         for conv_id in range(150)
@@ -99,7 +100,8 @@ def test_a_huge_conversation_is_repaired_in_bounded_pieces(spark):
     repairs = repair_conversations(turns, piece_turns=500)
     assert repairs.pieces.selectExpr("max(length(audit))").first()[0] <= 500
     audit = "K" * 40_001 + "R" + "K" * 18_998 + "D" * 1000
-    assert tuples(repairs.report(), "duplicate", "illegal", "cost", "audit") == [(1000, 2, 2001, audit)]
+    report = tuples(repairs.report(), "duplicate", "illegal", "cost", "audit")
+    assert report == [(1000, 2, 2001, audit)]
 
 
 def test_empty_tables_and_conversations(spark):

@@ -72,7 +72,10 @@ def test_components_of_chains_families_ties_and_odd_texts(spark, n, percent, chu
     texts = [
         *ODD_TEXTS * 2,
         *(" ".join(words[start : start + 100]) for start in range(0, 300, 6)),
-        *(edited(prose(3, 90), *rng.sample(range(90), i % 4), word=f"w{i % 50}") for i in range(150)),
+        *(
+            edited(prose(3, 90), *rng.sample(range(90), i % 4), word=f"w{i % 50}")
+            for i in range(150)
+        ),
         *(" ".join(tied[:length]) for length in (22, 19, 15)),
         long_text,
         edited(long_text, *range(0, 20_000, 100)),
@@ -109,7 +112,8 @@ def test_repeated_rows_and_ids_and_null_ids(spark):
     stay = [(1, text), (1, text), (2, other), (None, text), (None, text), (4, None), (5, None)]
     docs = documents(spark, [*stay, (2, edited(text, 0)), (3, other), (3, other)])
     groups = tuples(near_duplicate_groups(docs), "doc_id", "component_id", "kept")
-    assert groups == in_order([*((i, i, True) for i, _ in stay), (2, 1, False), *[(3, 2, False)] * 2])
+    later = [(2, 1, False), (3, 2, False), (3, 2, False)]
+    assert groups == in_order([*((i, i, True) for i, _ in stay), *later])
     kept = keep_first_copies(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == in_order(stay)
