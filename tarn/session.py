@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Ten thousand rows, the default bound of a batch, are too much where rows are texts or files.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide matrices slow to declare.
