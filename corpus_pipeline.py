@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm import bpe, decontamination, jaccard, line_dedup, quality, queries
+from tarn.llm.expressions import checkpoint_compact
 from tarn.llm.pieces import tokenizer_path
 from tarn.llm.tables import read_corpus_table
 from tarn.operators.frames import broadcast_if_small
-from tarn.session import build_session, checkpoint_counting, new_run_folder
+from tarn.session import build_session, new_run_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,9 +52,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Keep the first of each group of documents linked by a five-word Jaccard similarity of 0.8.
 
     Exact copies and repeated rows are such groups too. Documents without words or id all stay.
+    The groups are formed on the texts as they were before line dedup, and then once more on what is
+    left of them. In one join, each shortened document would be a near copy of itself.
     """
-    uncut = _uncut_texts(spark, docs, data_dir)
-    return jaccard.remove_near_duplicates(docs, shingle_words=5, threshold=0.8, former_texts=uncut)
+    uncut, shortened = _uncut_texts(spark, docs, data_dir)
+    former = _without(docs, shortened).select("doc_id", "text").union(uncut)
+    groups = jaccard.similar_documents(former, shingle_words=5, threshold=0.8)
+    docs = _without(docs, _saved_ids(groups.where("component_id < doc_id")))
+    return jaccard.remove_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,20 +68,27 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     Repeated rows stay or go together. Items of one or two words are not sought.
     """
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    uncut = _uncut_texts(spark, docs, data_dir)
+    uncut, _ = _uncut_texts(spark, docs, data_dir)
     return decontamination.remove_contaminated(docs, benchmark, former_texts=uncut)
 
 
-def _uncut_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The stored documents of which `docs` have only some lines. Only hashes are compared."""
+def _uncut_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> tuple[DataFrame, ...]:
+    """The stored texts of which `docs` have only some lines, found by hashes, and their ids."""
     stored = read_corpus_table(spark, data_dir, "documents")
     lines = r"transform(split(text, '\n'), line -> xxhash64(line))"
     both = docs.selectExpr("doc_id", f"{lines} AS kept").join(
         stored.selectExpr("doc_id", f"{lines} AS whole"), "doc_id"
     )
-    shortened = both.where("kept != whole AND size(array_except(kept, whole)) = 0")
-    shortened, n_shortened = checkpoint_counting(shortened.select("doc_id"), "true")
-    return stored.join(broadcast_if_small(shortened, n_shortened), "doc_id", "left_semi")
+    shortened = _saved_ids(both.where("kept != whole AND size(array_except(kept, whole)) = 0"))
+    return stored.join(shortened, "doc_id", "left_semi").select("doc_id", "text"), shortened
+
+
+def _saved_ids(rows: DataFrame) -> DataFrame:
+    return broadcast_if_small(*checkpoint_compact(rows.select("doc_id"), "true"))
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
