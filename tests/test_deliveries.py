@@ -8,6 +8,7 @@ import pytest
 from tarn.plans.deliveries import deliveries_to_seasonal_matrix
 from tarn.sources.store import OutputFolder
 from tarn.sources.tables import table_path
+from tarn.sources.yearly_tables import KeyedTable
 from tests import plain
 from tests.awkward import CONSTANT, LONG, NO_WEATHER, awkward_tables
 from tests.support import assert_rows, assert_same_rows, input_table, write_tables
@@ -65,9 +66,11 @@ def test_late_repeated_and_interrupted_deliveries_give_a_full_rebuild(
         return deliveries_to_seasonal_matrix(spark, data_dir, out.path)
 
     data_dir, out = write_tables(tmp_path, **tables), OutputFolder(spark, str(tmp_path / "out"))
+    loads, upsert = [], KeyedTable.upsert
+    monkeypatch.setattr(KeyedTable, "upsert", lambda t, rows: loads.append(rows) or upsert(t, rows))
     run(FILES[:1])
-    last_piece = out.read("corrected_seasons")
-    written = last_piece.selectExpr("site_id", "date_format(period_end, 'yy-MM')")
+    assert {row.period_end.year for row in out.read("corrected_seasons").collect()} == {2010, 2011}
+    written = loads[1].selectExpr("site_id", "date_format(period_end, 'yy-MM')")
     reached = ["10-07", "10-10", "11-01", "11-04", "11-07", "11-10"]
     assert_rows(written, [(CONSTANT, month) for month in reached])
 
