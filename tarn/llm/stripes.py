@@ -4,8 +4,12 @@ Tasks build the stripes of their texts, and one shuffle merges them element by e
 pass per length of prefix. A phrase is no more frequent than its parts, so each pass leaves out what
 the one before has shown to be rare. It learns that from a `PrefixSketch` of a fixed size, whose
 errors only let rare phrases be counted too. Counts are kept by the words themselves, and are exact.
+
+The larger a corpus, the less of it is rare. Stripes therefore travel packed as text, many to a row,
+which keeps a pass within a few times the size of the corpus even if it can leave nothing out.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +19,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tarn.llm.arrays import combine_hashes, cut_bytes, flat_bytes, offsets_of, string_hashes
+from tarn.llm.arrays import (
+    combine_hashes,
+    cut_bytes,
+    flat_bytes,
+    offsets_of,
+    run_starts,
+    string_hashes,
+)
 from tarn.llm.expressions import checkpoint_compact
 from tarn.llm.tasks import map_batches, map_partitions
 from tarn.operators.frames import aggregate, union_all
@@ -26,8 +37,13 @@ WORD_ENDS = b" \t"
 # No word is empty, so this entry of a stripe is free to count the prefix itself.
 TOTAL = ""
 
-_SENT = "stripe bigint, lang string, prefix string, words array<string>, counts array<bigint>"
+MIN_BUCKETS = 256
+
+_PACKED = "bucket bigint, lang string, prefixes string, words string, counts binary"
+_MERGED = "lang string, prefix string, words array<string>, counts array<bigint>"
 _LETTER, _WORD_END, _PIECE_END = range(3)
+_KINDS = bytes(_PIECE_END * (b in PIECE_ENDS) + _WORD_END * (b in WORD_ENDS) for b in range(256))
+_LOWERED = bytes(range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -35,7 +51,8 @@ class Counting:
     """How the work is cut up. Neither setting changes a count.
 
     `sketch_cells` is the size in bytes of what tells a pass the frequent prefixes. A stripe is cut
-    into slices, by its next words, of about `slice_size` occurrences at most.
+    into slices, by its next words, of about `slice_size` occurrences at most, and a task merges one
+    bucket of slices at a time, of some four times as many.
     """
 
     sketch_cells: int = 1 << 23
@@ -52,17 +69,22 @@ def count_stripes(
     number of all words.
     """
     spark = texts.sparkSession
-    sketch, passes = PrefixSketch.uniform(4 * task_count(spark)), []
+    n_buckets, passes = max(MIN_BUCKETS, 4 * task_count(spark)), []
+    sketch = PrefixSketch.uniform(n_buckets)
     for length in range(max_words):
+        if length == 1:
+            (n_words,) = passes[0].selectExpr(f"sum(followers['{TOTAL}'])").first()
+            n_buckets = max(n_buckets, math.ceil(n_words / (4 * counting.slice_size)))
         if length:
             sketch = PrefixSketch.of(extensions(passes[-1]), length, counting)
         shared = spark.sparkContext.broadcast(sketch)
 
-        def build(batch: pa.RecordBatch, length=length, shared=shared) -> dict:
-            return _batch_stripes(_Pieces.split(batch), length, shared.value)
+        def build(batch: pa.RecordBatch, settings=(length, n_buckets), shared=shared) -> dict:
+            return _packed(_batch_stripes(_Pieces.split(batch), shared.value, *settings))
 
-        sent = map_batches(texts, build, _SENT).repartition("stripe").sortWithinPartitions("stripe")
-        merged = map_partitions(sent, partial(_merge_sorted, min_count=min_count), _SENT)
+        sent = map_batches(texts, build, _PACKED).repartition("bucket")
+        merge = partial(_merge_sorted, min_count=min_count)
+        merged = map_partitions(sent.sortWithinPartitions("bucket"), merge, _MERGED)
         stripes, n_extended = checkpoint_compact(
             merged.selectExpr("lang", "prefix", "map_from_arrays(words, counts) AS followers"),
             f"array_max(map_keys(followers)) != '{TOTAL}'",
@@ -137,15 +159,14 @@ class _Pieces:
 
     @classmethod
     def split(cls, batch: pa.RecordBatch) -> "_Pieces":
-        data, offsets = flat_bytes(pc.ascii_lower(batch["text"]))
         # A text's end is a piece's end.
-        data = np.insert(data, offsets[1:], PIECE_ENDS[0])
-        kind_of = np.full(256, _LETTER, np.uint8)
-        kind_of[list(WORD_ENDS)], kind_of[list(PIECE_ENDS)] = _WORD_END, _PIECE_END
-        kinds = kind_of[data]
-        in_word = kinds == _LETTER
-        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
-        words = cut_bytes(data[in_word], offsets_of(ends - starts)).dictionary_encode()
+        texts = batch["text"].fill_null("").cast(pa.string())
+        data, offsets = flat_bytes(pc.binary_join_element_wise(texts, "", "."))
+        data = data.tobytes()
+        kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+        letters = np.frombuffer(data.translate(_LOWERED, PIECE_ENDS + WORD_ENDS), np.uint8)
+        starts, ends = np.flatnonzero(np.diff(kinds == _LETTER, prepend=False)).reshape(-1, 2).T
+        words = cut_bytes(letters, offsets_of(ends - starts)).dictionary_encode()
         codes, languages = words.indices.to_numpy(), batch["lang"].dictionary_encode()
 
         per_text = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
@@ -167,7 +188,7 @@ class _Pieces:
         return hashes
 
 
-def _batch_stripes(pieces: _Pieces, length: int, sketch: PrefixSketch) -> dict:
+def _batch_stripes(pieces: _Pieces, sketch: PrefixSketch, length: int, n_buckets: int) -> pa.Table:
     """The slices that a batch adds to the stripes of the frequent prefixes of `length` words."""
     hashes = pieces.phrase_hashes(length)
     n_slices = sketch.n_slices(hashes) * (pieces.left >= length)
@@ -179,37 +200,65 @@ def _batch_stripes(pieces: _Pieces, length: int, sketch: PrefixSketch) -> dict:
 
     starts, total = np.append(prefixes, extended), np.full(len(prefixes), len(pieces.vocabulary))
     keys = {
-        "stripe": np.append(hashes[prefixes], hashes[extended] + slices).view(np.int64),
+        "bucket": np.append(hashes[prefixes], hashes[extended] + slices) % np.uint64(n_buckets),
         "lang": pieces.language[starts],
         **{f"word{step}": pieces.codes[starts + step] for step in range(length)},
     }
     entries = pa.table(keys | {"word": np.append(total, pieces.codes[extended + length])})
     stripes = _add_up(entries.append_column("count", [np.ones(len(starts), np.int64)]), [*keys])
+    stripes = stripes.sort_by([("bucket", "ascending"), ("lang", "ascending")])
     words = [pieces.vocabulary.take(stripes[f"word{step}"]) for step in range(length)]
-    return {
-        "stripe": stripes["stripe"],
+    columns = {
+        "bucket": stripes["bucket"],
         "lang": pieces.languages.take(stripes["lang"]),
         "prefix": pc.binary_join_element_wise(*words or [pa.repeat("", len(stripes))], " "),
         "words": _spelled(stripes, pa.concat_arrays([pieces.vocabulary, pa.array([TOTAL])])),
         "counts": stripes["counts"],
     }
+    return pa.table(columns)
+
+
+def _packed(stripes: pa.Table) -> dict:
+    """One row per run of a bucket and language. No word holds a space or a line feed."""
+    bucket, lang, prefix, words, counts = (column.combine_chunks() for column in stripes.columns)
+    language = lang.dictionary_encode().indices.to_numpy()
+    firsts = np.flatnonzero(run_starts(bucket.to_numpy(), language))
+    bounds = np.append(firsts, len(stripes))
+    numbers = counts.flatten().to_numpy().astype(np.uint32)
+    return {
+        "bucket": bucket.take(firsts),
+        "lang": lang.take(firsts),
+        "prefixes": pc.binary_join(pa.ListArray.from_arrays(bounds, prefix), "\n"),
+        "words": pc.binary_join(pa.ListArray.from_arrays(bounds, pc.binary_join(words, " ")), "\n"),
+        "counts": cut_bytes(numbers, offsets_of(counts.value_lengths())[bounds]),
+    }
+
+
+def _unpacked(rows: pa.RecordBatch) -> pa.Table:
+    prefixes = pc.split_pattern(rows["prefixes"], "\n")
+    words = pc.split_pattern(pc.split_pattern(rows["words"], "\n").flatten(), " ")
+    numbers = flat_bytes(rows["counts"])[0].view(np.uint32).astype(np.int64)
+    keys = rows.select(["bucket", "lang"]).take(prefixes.value_parent_indices())
+    columns = [prefixes.flatten(), words, pa.ListArray.from_arrays(words.offsets, numbers)]
+    return pa.table([*keys.columns, *columns], [*keys.column_names, "prefix", "words", "counts"])
 
 
 def _merge_sorted(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.Table]:
-    """Merge slices that arrive in order of their `stripe`. Only the last of a batch has to wait."""
+    """Merge slices that arrive in order of their `bucket`. Only a batch's last one has to wait."""
     waiting = []
     for batch in batches:
-        rows = pa.concat_tables([*waiting, pa.table(batch)])
-        unfinished = pc.equal(rows["stripe"], batch["stripe"][-1])
-        yield _merge(rows.filter(pc.invert(unfinished)), min_count)
-        waiting = [_merge(rows.filter(unfinished), 1)]
+        rows = pa.concat_tables([*waiting, _unpacked(batch)])
+        n_finished = pc.index(rows["bucket"], batch["bucket"][-1]).as_py()
+        if n_finished:
+            yield _merge(rows[:n_finished], min_count)
+        waiting = [rows[n_finished:] if n_finished else _merge(rows, 1)]
     for rows in waiting:
         yield _merge(rows, min_count)
 
 
 def _merge(rows: pa.Table, min_count: int) -> pa.Table:
     """The elementwise sums of equal slices, without the entries that stay under `min_count`."""
-    keys = ["stripe", "lang", "prefix"]
+    keys = ["bucket", "lang", "prefix"]
     numbered = rows.select(keys).append_column("row", [np.arange(len(rows))])
     equal = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
     members, slice_of = equal["row_list"].combine_chunks(), np.empty(len(rows), np.int32)

@@ -113,7 +113,7 @@ def test_rare_phrases_are_not_sent(spark):
     phrases = small_table(spark, frequent, "lang string, phrase string, count bigint")
     batch = pa.record_batch({"lang": ["en", "de"], "text": ["a b rare a b. a", "a b"]})
     sketch = stripes.PrefixSketch.of(phrases, 1, Counting())
-    sent = pa.table(stripes._batch_stripes(stripes._Pieces.split(batch), 1, sketch)).to_pylist()
+    sent = stripes._batch_stripes(stripes._Pieces.split(batch), sketch, 1, 256).to_pylist()
     counters = {row["prefix"]: dict(zip(row["words"], row["counts"])) for row in sent}
     assert counters == {"a": {TOTAL: 3, "b": 2}, "b": {TOTAL: 2}} and len(sent) == 2
 
