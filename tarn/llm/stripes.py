@@ -169,7 +169,7 @@ class _Pieces:
         words = cut_bytes(letters, offsets_of(ends - starts)).dictionary_encode()
         codes, languages = words.indices.to_numpy(), batch["lang"].dictionary_encode()
 
-        per_text = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+        per_text = np.diff(np.searchsorted(starts, offsets))
         piece_ends = np.searchsorted(starts, np.flatnonzero(kinds == _PIECE_END))
         return cls(
             vocabulary=words.dictionary.cast(pa.string()),
