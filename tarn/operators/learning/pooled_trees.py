@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import denoised, literal, long_array
+from tarn.functions.numbers import denoised, literal, long_array, rounded
 from tarn.functions.statistics import count_below
 from tarn.functions.windows import SO_FAR, over
 from tarn.operators.frames import aggregate, broadcast_if_small, derive, small_table
@@ -33,6 +33,8 @@ MIN_BINS = 256
 _BIN = ["leaf", "feature", "bin"]
 _OPENED = """leaf int, feature int, bin int, n_before bigint, sum_before double, next_value double,
     n_all bigint, sum_all double, tolerance double"""
+_DESCRIBED = """tree_no int, fold int, node_no int, target string, first_size int, last_size int,
+    feature string, threshold double, n_left bigint, gain double"""
 
 
 class _Split(NamedTuple):
@@ -50,9 +52,11 @@ class _Split(NamedTuple):
 class _Tree:
     """What is known of one tree. The root is node 1, and the children of n are 2n and 2n + 1."""
 
+    number: int
     target: str
     features: Sequence[str]
-    centres: dict[int, float]
+    fold: int | None
+    centres: dict[int, float] = field(default_factory=dict)
     tolerance: float = GAIN_TOLERANCE
     best: dict[int, _Split | None] = field(default_factory=dict)
 
@@ -60,6 +64,14 @@ class _Tree:
     def is_complete(self) -> str:
         return " AND ".join(f"{name} IS NOT NULL" for name in (self.target, *self.features))
 
+    @property
+    def is_held_out(self) -> str:
+        return "false" if self.fold is None else f"fold <=> {self.fold}"
+
+    @property
+    def is_training(self) -> str:
+        return f"{self.is_complete} AND NOT {self.is_held_out}"
+
     def grow(self, limits: TreeLimits) -> tuple[list[int], list[int]]:
         """Split best first. Returns the nodes split, and the leaves yet to be searched."""
         split, leaves = [], [1]
@@ -79,7 +91,13 @@ class _Tree:
             return str(labels.get(node, "NULL"))
         split = self.best[node]
         left, right = (self.route(labels, 2 * node + side) for side in (0, 1))
-        return f"if({self.features[split.feature]} <= {literal(split.last_left)}, {left}, {right})"
+        value = self.features[split.feature]
+        goes_left = f"{value} <= {literal(split.last_left)}"
+        if self.fold is not None:
+            # Only a held-out value can lie in the gap between the two sides.
+            is_below = f"{rounded(value)} <= {rounded(literal(split.threshold))}"
+            goes_left += f" OR {self.is_held_out} AND {is_below}"
+        return f"if({goes_left}, {left}, {right})"
 
 
 def fit_pooled_trees(
@@ -87,17 +105,27 @@ def fit_pooled_trees(
     models: Sequence[tuple[str, Sequence[str]]],
     limits: TreeLimits,
     n_bins: int | None = None,
+    n_folds: int = 0,
 ) -> DataFrame:
     """One row per node of a tree for each (target, features), fitted on all its complete rows.
 
     The columns are those of `fit_trees`, with the model's `tree_no` and with `node_no` for the
     path, and so are the rules, except that gains tie within `RELATIVE_TOLERANCE`. Missing values
     must be NULL. `df` is read twice. `n_bins` grows with the cluster, and changes no split.
+    A node is a leaf while its tree has from `first_size` to `last_size` leaves, NULL if to the end.
+
+    With `n_folds`, `df` numbers each row's `fold` from 0, and the same passes also grow each model
+    without each `fold`. The `n_held_out` rows of that fold in a node have a `held_out_mse` about
+    its mean. In the tree of all rows, `fold` is NULL.
     """
     if min(limits.max_depth, limits.max_leaves) > 30:
         raise ValueError("a pooled tree needs a depth or a number of leaves of at most 30")
     n_bins = n_bins or max(MIN_BINS, 4 * task_count(df.sparkSession))
-    trees = [_Tree(target, sorted(features), {}) for target, features in models]
+    trees = [
+        _Tree(number, target, sorted(features), fold)
+        for number, (target, features) in enumerate(models)
+        for fold in (None, *range(n_folds))
+    ]
     rows = _binned(df, trees, n_bins)
     while leaves := [(tree, node) for tree in trees for node in tree.grow(limits)[1]]:
         entries = _entries(rows, trees, leaves)
@@ -115,11 +143,12 @@ def _binned(df: DataFrame, trees: Sequence[_Tree], n_bins: int) -> DataFrame:
     """The rows with the bin of each feature, saved. Also gives each root its centre."""
     features = sorted({name for tree in trees for name in tree.features})
     columns = sorted({tree.target for tree in trees}.union(features))
-    rows = df.selectExpr(*(f"double({name}) AS {name}" for name in columns))
+    folds = {"fold" for tree in trees if tree.fold is not None}
+    rows = df.selectExpr(*folds, *(f"double({name}) AS {name}" for name in columns))
     shares = long_array((i / n_bins for i in range(1, n_bins + 1)), "double")
     summary = rows.selectExpr(
         *(f"percentile_approx({name}, {shares}, {4 * n_bins}) AS {name}" for name in features),
-        *(f"avg(if({tree.is_complete}, {tree.target}, NULL))" for tree in trees),
+        *(f"avg(if({tree.is_training}, {tree.target}, NULL))" for tree in trees),
     ).first()
     for tree, mean in zip(trees, summary[len(features) :]):
         tree.centres[1] = mean or 0.0
@@ -135,7 +164,7 @@ def _entries(rows: DataFrame, trees: Sequence[_Tree], leaves: Sequence[tuple]) -
     routes, cells = {}, []
     for tree_no, tree in enumerate(trees):
         if labels := {node: number for number, (own, node) in enumerate(leaves) if own is tree}:
-            routes[f"_leaf{tree_no}"] = f"if({tree.is_complete}, {tree.route(labels)}, NULL)"
+            routes[f"_leaf{tree_no}"] = f"if({tree.is_training}, {tree.route(labels)}, NULL)"
             cells += [
                 f"_leaf{tree_no}, {feature}, _bin_{name}, {name}, {tree.target}"
                 for feature, name in enumerate(tree.features)
@@ -228,30 +257,39 @@ def _best_splits(entries: DataFrame, opened: list[tuple], limits: TreeLimits) ->
     return {leaf: _Split(*cut) for leaf, cut in aggregate(cuts, ["leaf"], cut=first).collect()}
 
 
+def _described_nodes(tree: _Tree, split: Sequence[int]) -> Iterator[tuple]:
+    """The `_DESCRIBED` columns of a tree whose nodes were `split` in this order."""
+    last_size = {node: size for size, node in enumerate(split, 1)}
+    for node in (1, *(2 * parent + side for parent in split for side in (0, 1))):
+        described = tree.number, tree.fold, node, tree.target, last_size.get(node // 2, 0) + 1
+        if node in last_size:
+            cut = tree.best[node]
+            feature = tree.features[cut.feature]
+            described += last_size[node], feature, cut.threshold, cut.n_left, cut.gain
+        yield described
+
+
 def _node_table(rows: DataFrame, trees: Sequence[_Tree], limits: TreeLimits) -> DataFrame:
     """The chosen splits, with the statistics of every node from one more pass."""
     nodes, routes = [], []
-    for tree_no, tree in enumerate(trees):
+    for place, tree in enumerate(trees):
         split, _ = tree.grow(limits)
+        nodes += [(place, *described) for described in _described_nodes(tree, split)]
         leaves = {1, *(2 * node + side for node in split for side in (0, 1))} - set(split)
-        nodes += [(tree_no, leaf, tree.target) for leaf in leaves]
-        for node in split:
-            cut = tree.best[node]
-            described = tree.features[cut.feature], cut.threshold, cut.n_left, cut.gain
-            nodes.append((tree_no, node, tree.target, *described))
         leaf = f"if({tree.is_complete}, {tree.route({leaf: leaf for leaf in leaves})}, NULL)"
-        routes.append(f"{tree_no}, {leaf}, {tree.target}")
-    placed = rows.selectExpr(f"stack({len(trees)}, {', '.join(routes)}) AS (tree_no, leaf, y)")
-    above = placed.selectExpr("*", "explode(sequence(0, length(bin(leaf)) - 1)) AS steps")
+        routes.append(f"{place}, {leaf}, {tree.target}, {tree.is_held_out}")
+    stacked = f"stack({len(trees)}, {', '.join(routes)}) AS (place, leaf, y, unseen)"
+    above = derive(rows.selectExpr(stacked), steps="explode(sequence(0, length(bin(leaf)) - 1))")
+    seen, unseen = "if(unseen, NULL, y)", "if(unseen, y, NULL)"
     statistics = aggregate(
         above,
-        ["tree_no", "shiftright(leaf, steps) AS node_no"],
-        n_rows="count(*)",
-        mean_value="avg(y)",
-        mse="var_pop(y)",
+        ["place", "shiftright(leaf, steps) AS node_no"],
+        n_rows=f"count({seen})",
+        mean_value=f"avg({seen})",
+        mse=f"var_pop({seen})",
+        n_held_out=f"count({unseen})",
+        held_out_mse=f"var_pop({unseen}) + pow(avg({unseen}) - avg({seen}), 2)",
     )
-    columns = """tree_no int, node_no int, target string, feature string, threshold double,
-        n_left bigint, gain double"""
-    splits = F.broadcast(small_table(rows.sparkSession, nodes, columns))
-    table = statistics.join(splits, ["tree_no", "node_no"])
+    splits = F.broadcast(small_table(rows.sparkSession, nodes, f"place int, {_DESCRIBED}"))
+    table = statistics.where("n_rows > 0").join(splits, ["place", "node_no"]).drop("place")
     return derive(table, **{name: denoised(name) for name in ("threshold", "mean_value", "mse")})
