@@ -7,9 +7,12 @@ ends of its own cell. Every point takes part in every pass, at a cost linear in
 A window of over half the points holds the median and the quantiles around it, so it is at least as
 wide as those, and as its distance from the median. Cells widen in the same way, and so are always a
 small share of any window that reaches them, however skewed x is or however far its outliers lie.
-Cells that are crowded all the same, as in a tight cluster, are divided further.
+For narrower windows the axis is first cut into stretches of half a window's points. Every window
+holds one of them whole, and each has such cells around its own median. Cells that are crowded all
+the same, as in a tight cluster, are divided further.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
@@ -19,15 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tarn.functions.numbers import NOISE
+from tarn.functions.statistics import count_below
 from tarn.operators.forecasting.smoothing import BLOCK_PAIRS, MIN_POINTS
 from tarn.operators.frames import aggregate, broadcast_if_small, derive, spread
 from tarn.operators.groups import apply_per_group
 from tarn.operators.selection import exact_quantiles
 from tarn.session import checkpoint, checkpoint_counting
 
-# About so many cells lie across a window's radius. A series has at most 110 times as many in all.
+# About so many cells lie across a window's radius. A stretch has at most 110 times as many in all.
 RESOLUTION = 256
 MAX_DIVISIONS = 3
+MIN_SPAN = Fraction(1, 100)
+# No scale is under this share of the whole range, which bounds the cells on each side of a median.
+_LEAST_SCALE = 1e-15
 
 _ALONG = "coalesce(try_divide(x - _low, _high - _low), 0)"
 _MOMENTS = {
@@ -53,10 +60,10 @@ def long_lowess(
 
     It is what `lowess` gives, to about a thousandth of the deviation of y, and exactly that where
     the values of x are few enough to have a cell each. Other columns are kept. Keys must not be
-    NULL, and `span` must be over a half.
+    NULL. The number of cells grows as the `span` shrinks, which must be at least `MIN_SPAN`.
     """
-    if not 0.5 < span <= 1:
-        raise ValueError("the span must be over a half, and at most 1")
+    if not MIN_SPAN <= span <= 1:
+        raise ValueError(f"the span must lie between {MIN_SPAN} and 1")
     complete = points.dropna(subset=["x", "y"])
     rows, n_series, n_cells = _in_cells(complete, list(keys), span, resolution)
     rows = _smoothed(derive(rows, _trust="1D"), keys, span, n_cells)
@@ -77,21 +84,10 @@ def _in_cells(
 ) -> tuple[DataFrame, int, int]:
     """The points with their `_cell` and its `_low` and `_high` x, and how many series and cells."""
     points = checkpoint(points)
-    shares = [0, 1 - span, 0.5, span, 1]
-    ranges = exact_quantiles(points.selectExpr(*keys, "x AS value"), keys, shares)
-    middle, whole = "(quantiles[3] - quantiles[1]) / 2", "(quantiles[4] - quantiles[0])"
-    scale = f"greatest({middle}, 1e-15 * {whole}, 1e-300)"
-    axes = ranges.where(f"n_values >= {MIN_POINTS}").selectExpr(
-        *keys, "n_values AS _size", "quantiles[2] AS _median", f"{scale} AS _scale"
-    )
-    axes, n_series = checkpoint_counting(axes, "true")
-    rows = derive(
-        points.join(broadcast_if_small(axes, n_series), keys),
-        _cell=f"int(sign(x - _median)) * ceil({resolution} * asinh(abs(x - _median) / _scale))",
-    )
+    rows, n_series = _in_first_cells(points, keys, span, resolution)
     cell, most_parts = [*keys, "_size", "_cell"], 8 * resolution
     is_crowded = f"min(x) < max(x) AND count(*) > greatest(2, _size / {2 * resolution})"
-    parts = f"if({is_crowded}, ceil({most_parts} * count(*) / _size), 0)"
+    parts = f"if({is_crowded}, ceil({most_parts} * least(count(*) / _size, 1)), 0)"
     for division in range(MAX_DIVISIONS + 1):
         if division:
             rows = derive(rows, _cell=f"_cell * {most_parts + 1} + floor(_parts * {_ALONG})")
@@ -104,6 +100,35 @@ def _in_cells(
     return rows.drop("_size", "_parts"), n_series, n_cells
 
 
+def _in_first_cells(
+    points: DataFrame, keys: list[str], span: Fraction, resolution: int
+) -> tuple[DataFrame, int]:
+    """The points with a `_cell` and the `_size` by which crowding is judged, and how many series.
+
+    A point takes the cells of the stretch that it could cover with the smallest radius.
+    """
+    n_stretches = 1 if span > 0.5 else math.ceil(2 / span)
+    # The ends and the median of each stretch, between the least value and the greatest.
+    inner = [1 - span, 0.5, span] if span > 0.5 else np.linspace(0, 1, 2 * n_stretches + 1)
+    ranges = exact_quantiles(points.selectExpr(*keys, "x AS value"), keys, [0, *inner, 1])
+    borders = (f"(quantiles[{i}] + quantiles[{i + 4}]) / 2" for i in range(1, len(inner) - 3, 2))
+    axes = ranges.where(f"n_values >= {MIN_POINTS}").selectExpr(
+        *keys,
+        f"ceil(n_values * {min(1.5 * span, 1.0)}D) AS _size",
+        "quantiles AS _marks",
+        f"CAST(array({', '.join(borders)}) AS array<double>) AS _borders",
+    )
+    axes, n_series = checkpoint_counting(axes, "true")
+    rows = points.join(broadcast_if_small(axes, n_series * n_stretches), keys)
+    low, median, high = (f"_marks[2 * _stretch + {i}]" for i in (1, 2, 3))
+    whole = "(element_at(_marks, -1) - _marks[0])"
+    scale = f"greatest(({high} - {low}) / 2, {_LEAST_SCALE} * {whole}, 1e-300)"
+    steps = f"int(sign(x - {median})) * ceil({resolution} * asinh(abs(x - {median}) / {scale}))"
+    per_stretch = 2 * math.ceil(resolution * math.asinh(1 / _LEAST_SCALE)) + 1
+    rows = derive(rows, _stretch=count_below("_borders", "x", n_stretches))
+    return derive(rows, _cell=f"{per_stretch}L * _stretch + {steps}"), n_series
+
+
 def _smoothed(rows: DataFrame, keys: Sequence[str], span: Fraction, n_cells: int) -> DataFrame:
     """One pass with the robustness weights `_trust`. A point without a line keeps its own y."""
     cells = spread(aggregate(rows, [*keys, "_cell", "_low", "_high"], **_MOMENTS), keys)
@@ -143,6 +168,9 @@ def _radii(places: np.ndarray, counts: np.ndarray, n_nearest: int) -> np.ndarray
 
 def _lines(cells: dict[str, np.ndarray], at: np.ndarray, radii: np.ndarray) -> np.ndarray:
     """The local lines' values `at` some x, or NaN where the points with any weight share one x."""
+    first = cells["_high"].searchsorted((at - radii).min())
+    end = cells["_low"].searchsorted((at + radii).max(), "right")
+    cells = {name: values[first:end] for name, values in cells.items()}
     is_wide = cells["first"] < cells["last"]
     shift, mean_y = cells["sum_x"] / cells["weight"], cells["sum_y"] / cells["weight"]
     own_xx = np.where(is_wide, np.maximum(cells["sum_xx"] - cells["sum_x"] * shift, 0), 0)
