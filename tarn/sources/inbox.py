@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.functions.numbers import literal
-from tarn.sources.listing import read_folder
+from tarn.sources.listing import list_folder, with_content
 
 FILE_KIND = """CASE WHEN endswith(lower(file_name), '.csv') THEN 'csv'
                     WHEN endswith(lower(file_name), '.xlsx') THEN 'xlsx' ELSE 'other' END"""
@@ -19,12 +19,21 @@ def read_inbox_folder(
     that names the file's folder. The id is a hash of the path, and so is stable between runs.
     Every file is listed, also an empty one or one whose name starts with `_` or `.`.
     """
-    return read_folder(spark, folder).selectExpr(
+    listed = with_content(list_inbox_folder(spark, folder, site_pattern), folder)
+    return listed.drop("path", "length")
+
+
+def list_inbox_folder(
+    spark: SparkSession, folder: str, site_pattern: str = SITE_FOLDER
+) -> DataFrame:
+    """The rows of `read_inbox_folder` with a file's `path` and `length` in place of its content."""
+    return list_folder(spark, folder).selectExpr(
         "xxhash64(path) AS file_id",
         f"try_cast(regexp_extract(path, {literal(site_pattern)}) AS bigint) AS site_id",
         "substring_index(path, '/', -1) AS file_name",
         "convert_timezone('UTC', CAST(timestamp_millis(changed) AS timestamp_ntz)) AS received_at",
-        "content",
+        "path",
+        "length",
     )
 
 

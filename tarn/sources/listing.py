@@ -21,24 +21,44 @@ from tarn.sources.files import FileSystem
 _ENTRY = "name string, is_folder boolean, length bigint, changed bigint"
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under `folder`: `path`, `length`, `changed` in ms since 1970, and `content`.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under `folder`, listed at once: `path`, `length`, `changed` in ms since 1970."""
+    prefix, uri = _addresses(spark, folder)
+    path = f"{literal(prefix)} || name AS path"
+    return _list_files(spark, uri).selectExpr(path, "length", "changed")
 
-    The listing is made at once. A file is read only if a query keeps its row and its content.
+
+def with_content(files: DataFrame, folder: str) -> DataFrame:
+    """Add the `content` of each listed `path` under `folder`, NULL if the file has gone since.
+
+    A file is read only if a query keeps its row and its content. If the folder itself is out of a
+    task's reach, the job fails instead of taking all its files for gone.
     """
-    files = FileSystem(spark, folder)
-    uri = re.sub(r"^s3[an]:", "s3:", files.resolved_uri(folder))
+    prefix, uri = _addresses(files.sparkSession, folder)
 
     @F.arrow_udf("binary")
     def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         store, root = fs.FileSystem.from_uri(uri)
-        for name in (name for names in batches for name in names.to_pylist()):
-            with store.open_input_file(root + name) as source:
-                yield pa.array([source.read()], pa.binary())
+        for path in (path for paths in batches for path in paths.to_pylist()):
+            yield pa.array([_read(store, root, path.removeprefix(prefix))], pa.binary())
+
+    return spread(files, ["path"]).withColumn("content", content("path"))
+
+
+def _addresses(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """`folder` as Spark spells it, and as Arrow does."""
+    files = FileSystem(spark, folder)
+    return files.full_name(folder), re.sub(r"^s3[an]:", "s3:", files.resolved_uri(folder))
+
 
-    path = F.expr(f"{literal(files.full_name(folder))} || name AS path")
-    listed = spread(_list_files(spark, uri), ["name"])
-    return listed.select(path, "length", "changed", content("name").alias("content"))
+def _read(store: fs.FileSystem, root: str, name: str) -> bytes | None:
+    try:
+        with store.open_input_file(root + name) as source:
+            return source.read()
+    except FileNotFoundError:
+        if store.get_file_info(root).type == fs.FileType.NotFound:
+            raise
+        return None
 
 
 def _list_files(spark: SparkSession, uri: str) -> DataFrame:

@@ -44,9 +44,13 @@ class _YearlyTable:
     def exists(self) -> bool:
         return self._folder.latest is not None
 
+    @property
+    def last_load(self) -> str | None:
+        return self._folder.latest.label if self.exists() else None
+
     def has_load(self, load_id: str) -> bool:
         """Whether this was the last load, the only one that a restarted job can send again."""
-        return self.exists() and self._folder.latest.label == load_id
+        return self.last_load == load_id
 
     def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """All rows, or those whose `day` is in `spans`."""
@@ -94,7 +98,11 @@ class AppendTable(_YearlyTable):
                 years = self._rows_per_year(rows)
                 rows = self._partitions(years).unionByName(rows)
             self._replace(years, rows, load_id)
-        return self._folder.read().where(f"load_id = {literal(load_id)}").drop("load_id")
+        return self.last_rows()
+
+    def last_rows(self) -> DataFrame:
+        """The rows of the last load."""
+        return self._folder.read().where(f"load_id = {literal(self.last_load)}").drop("load_id")
 
 
 class KeyedTable(_YearlyTable):

@@ -1,10 +1,15 @@
 """Loading delivered files as they arrive, with an audit row for each."""
 
+import math
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.operators.frames import aggregate, union_all
+from tarn.operators.frames import aggregate, derive, union_all
 from tarn.session import checkpoint
-from tarn.sources.inbox import FILE_KIND
+from tarn.sources.files import FileSystem
+from tarn.sources.inbox import FILE_KIND, list_inbox_folder
+from tarn.sources.listing import with_content
 from tarn.sources.observation_csv import accepted_readings, parse_lines, rejected_lines
 from tarn.sources.store import OutputFolder
 from tarn.sources.workbooks import merged_sheets, parse_workbooks, rejected_workbooks
@@ -37,28 +42,81 @@ def _audit(files: DataFrame, loaded: list[DataFrame], quarantine: DataFrame) ->
     )
 
 
-def stream_inbox_audit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Append each file's readings and rejects to stored tables exactly once, and audit every file.
+class _InboxTables:
+    """The stored readings, plankton counts, rejects and audit of an inbox."""
 
-    The audit counts the rows as they were stored, and is written last.
-    """
-    out = OutputFolder(spark, out_dir)
-    names = ("inbox_readings", "inbox_plankton", "inbox_quarantine", "inbox_audit")
-    readings, plankton, quarantine, audit = (AppendTable(out, name) for name in names)
+    def __init__(self, out: OutputFolder):
+        self.readings = AppendTable(out, "inbox_readings")
+        self.plankton = AppendTable(out, "inbox_plankton")
+        self.quarantine = AppendTable(out, "inbox_quarantine")
+        self.audit = AppendTable(out, "inbox_audit")
 
-    def process(files: DataFrame, batch_no: int) -> None:
-        load_id = f"batch {batch_no}"
+    def load(self, files: DataFrame, load_id: str) -> None:
+        """Append `files` to those tables that lack this load, and to the audit last."""
         lines, entries = checkpoint(parse_lines(files)), checkpoint(parse_workbooks(files))
         loaded = [
-            readings.append(accepted_readings(lines), load_id),
-            plankton.append(merged_sheets(entries), load_id),
+            self.readings.append(accepted_readings(lines), load_id),
+            self.plankton.append(merged_sheets(entries), load_id),
         ]
         rejects = rejected_lines(lines).unionByName(
             rejected_workbooks(entries), allowMissingColumns=True
         )
-        audit.append(_audit(files, loaded, quarantine.append(rejects, load_id)), load_id)
+        self.audit.append(_audit(files, loaded, self.quarantine.append(rejects, load_id)), load_id)
+
+
+def stream_inbox_audit(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    inbox_dir: str | None = None,
+) -> DataFrame:
+    """Append each file's readings and rejects to stored tables exactly once, and audit every file.
+
+    The audit counts the rows as they were stored, and is written last. The files come from the
+    inbox table, or from the folder `inbox_dir` if one is given, and then with their `path`.
+    """
+    if inbox_dir:
+        return load_inbox_folder(spark, inbox_dir, out_dir, batch_bytes)
+    out = OutputFolder(spark, out_dir)
+    tables = _InboxTables(out)
+
+    def process(files: DataFrame, batch_no: int) -> None:
+        tables.load(files, f"batch {batch_no}")
 
     deliveries = stream_table(out, data_dir, "inbox_files", batch_bytes)
-    return run_batches(deliveries, out, "inbox", process, audit).drop("load_id")
+    return run_batches(deliveries, out, "inbox", process, tables.audit).drop("load_id")
+
+
+def load_inbox_folder(
+    spark: SparkSession, inbox_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Load the files under `inbox_dir` that no earlier run has, and return the audit of all.
+
+    A file stream would keep every name on the driver, and pass over empty, hidden and replaced
+    files. Here tasks list the tree, an anti-join finds what is new, and only that is opened, about
+    `batch_bytes` at a time. A file whose length or time has changed is a new delivery with its own
+    id. Each load first records its files, so a stopped run is finished with just the same ones.
+    """
+    out = OutputFolder(spark, out_dir)
+    out.pin("source_inbox_files", FileSystem(spark, inbox_dir).uri(inbox_dir))
+    tables, taken = _InboxTables(out), AppendTable(out, "inbox_deliveries")
+
+    def finish_last_load() -> None:
+        if taken.last_load != tables.audit.last_load:
+            tables.load(with_content(taken.last_rows(), inbox_dir), taken.last_load)
+
+    finish_last_load()
+    new = derive(list_inbox_folder(spark, inbox_dir), file_id="xxhash64(path, length, received_at)")
+    if taken.exists():
+        new = new.join(taken.read(), "file_id", "left_anti")
+    new = checkpoint(new)
+    n_files, n_bytes = new.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
+    # Even without files there is a first load, which gives the tables their columns.
+    if n_files or not taken.exists():
+        n_loads = max(1, min(math.ceil(n_bytes / batch_bytes), n_files))
+        for part in range(n_loads):
+            taken.append(new.where(f"pmod(file_id, {n_loads}) = {part}"), uuid.uuid4().hex)
+            finish_last_load()
+    paths = taken.read().select("file_id", "path")
+    return tables.audit.read().drop("load_id").join(paths, "file_id")

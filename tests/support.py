@@ -9,11 +9,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tarn.duckdb_sql import statement
+from tarn.sources.store import VersionedFolder
 from tarn.sources.tables import SCHEMAS, table_path
 
 # Values for the columns that are never null but that most tests do not care about.
@@ -106,3 +108,19 @@ def assert_rows(
 ) -> None:
     """`actual` has exactly these rows, their values being in the order of its columns."""
     assert_same_rows(actual, pd.DataFrame(list(expected), columns=actual.columns), tolerance)
+
+
+def stop_while_writing(monkeypatch, name: str, job) -> None:
+    """Run `job` until it has written the files of table `name`, but not yet their manifest."""
+    commit = VersionedFolder.commit
+
+    def interrupted(folder, save, *details):
+        def save_and_stop(path):
+            save(path)
+            raise RuntimeError("stopped for the test")
+
+        return commit(folder, save_and_stop if folder.path.endswith(name) else save, *details)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(VersionedFolder, "commit", interrupted)
+        job()

@@ -11,8 +11,13 @@ from tarn.sources.tables import table_path
 from tarn.sources.yearly_tables import KeyedTable
 from tests import plain
 from tests.awkward import CONSTANT, LONG, NO_WEATHER, awkward_tables
-from tests.support import assert_rows, assert_same_rows, input_table, write_tables
-from tests.test_streaming import stop_while_writing
+from tests.support import (
+    assert_rows,
+    assert_same_rows,
+    input_table,
+    stop_while_writing,
+    write_tables,
+)
 from tests.workbook_files import summer_counts
 
 

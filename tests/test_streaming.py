@@ -15,7 +15,14 @@ from tarn.streaming.inbox import stream_inbox_audit
 from tarn.streaming.status import stream_lake_status
 from tarn.streaming.weather import refresh_seasonal_weather, stream_monthly_weather
 from tests.awkward import awkward_tables, ring
-from tests.support import assert_rows, assert_same_rows, input_table, sql_result, write_tables
+from tests.support import (
+    assert_rows,
+    assert_same_rows,
+    input_table,
+    sql_result,
+    stop_while_writing,
+    write_tables,
+)
 from tests.workbook_files import summer_counts
 
 TABLES = awkward_tables()
@@ -33,22 +40,6 @@ def deliver(data_dir: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(input_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-def stop_while_writing(monkeypatch, name: str, job) -> None:
-    """Run `job` until it has written the files of table `name`, but not yet their manifest."""
-    commit = VersionedFolder.commit
-
-    def interrupted(folder, save, *details):
-        def save_and_stop(path):
-            save(path)
-            raise RuntimeError("stopped for the test")
-
-        return commit(folder, save_and_stop if folder.path.endswith(name) else save, *details)
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(VersionedFolder, "commit", interrupted)
-        job()
-
-
 @pytest.mark.parametrize(
     ("job", "table", "result", "statement"),
     [
