@@ -126,6 +126,7 @@ def encode(docs: DataFrame, ranks_file: str, with_decoded: bool = False) -> Data
     `with_decoded` also adds `decoded`, as `decode` would, but in the same pass. There are no
     special tokens, and a null or empty text has no ids. Rows are independent and never shuffled,
     so repeated rows stay repeated. Other columns are kept, unless they have the name of a new one.
+    An empty table stays empty.
     """
     codec = _shared_codec(docs.sparkSession, ranks_file)
 

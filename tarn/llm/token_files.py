@@ -42,6 +42,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     their strings in a text are ordinary text. Every document ends in `end_id`, which is all that a
     null or empty text has. Every row is written, whole and even if repeated; rows of one id are
     ordered by text. Null ids come first, stored as the smallest int64. Other columns are ignored.
+    An empty table gives a manifest without shards, which reads back as no rows.
 
     Each task attempt writes under a name of its own and the manifest lists only those that
     succeeded, so a lost executor leaves at worst some files that no reader opens.
