@@ -105,6 +105,8 @@ JOBS = {
         pooled.pooled_survey_quantiles,
         pooled.pooled_regression_trees,
         pooled.pooled_tree_breakpoints,
+        pooled.validate_pooled_trees,
+        pooled.apply_pooled_trees,
         pooled.pooled_oob_predictions,
         pooled.pooled_oob_error_curve,
         pooled.pooled_feature_importances,
@@ -140,6 +142,7 @@ JOBS = {
         forecasts.residual_density,
         forecasts.lowess_chla,
         pooled.pooled_lowess_chla,
+        pooled.pooled_lake_trends,
         backtests.forecast_folds,
         backtests.backtest_log_linear,
         backtests.horizon_metrics,

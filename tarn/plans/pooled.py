@@ -5,23 +5,27 @@ certainty. These jobs pool the rows of all lakes, and none needs them to fit in
 """
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import denoised, literal, rounded
+from tarn.functions.windows import over
 from tarn.operators.forecasting.long_smoothing import RESOLUTION, long_lowess
 from tarn.operators.frames import aggregate, derive, small_table, to_long, union_all
 from tarn.operators.learning.forests import Forest
 from tarn.operators.learning.pooled_forests import Growth, PooledForests, out_of_bag_scores
 from tarn.operators.learning.pooled_trees import fit_pooled_trees
+from tarn.operators.learning.pruning import errors_by_size, predict_from_pooled_nodes, prune
 from tarn.operators.selection import exact_quantiles
 from tarn.plans.boundaries import ARC_MODELS, NODE_MODELS, NODE_SUMMARY, SMALL_TREE, SPLIT_SUMMARY
 from tarn.plans.forecasts import weather_responses
+from tarn.plans.lakes import SITE_DAY, lake_days
 from tarn.plans.yearly import COLOUR_TERCILES, LAKE_YEAR, TERCILES, lake_years
 from tarn.session import checkpoint
 from tarn.sources.store import CSV, OutputFolder
-from tarn.sources.tables import YEARLY_VARIABLES
+from tarn.sources.tables import YEARLY_VARIABLES, read_table, tables_signature
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 FEATURE_SETTINGS = ("sqrt", "log2", "all", "0.33")
@@ -95,6 +99,50 @@ def pooled_tree_breakpoints(
     return OutputFolder(spark, out_dir).save("pooled_breakpoints", splits)
 
 
+def _validated_trees(
+    spark: SparkSession, data_dir: str, out_dir: str | None, n_folds: int
+) -> tuple[DataFrame, DataFrame]:
+    """The errors of each size and the pruned trees, both reused until the survey changes."""
+    if n_folds < 2:
+        raise ValueError("trees are validated on at least two folds")
+
+    def grow() -> DataFrame:
+        years = derive(lake_years(spark, data_dir), fold=f"pmod(hash(survey_lake_id), {n_folds})")
+        return fit_pooled_trees(checkpoint(years), NODE_MODELS, SMALL_TREE, n_folds=n_folds)
+
+    def cut_back() -> DataFrame:
+        return prune(nodes, errors).select("target", "node_no", "feature", *NODE_SUMMARY)
+
+    inputs = tables_signature(spark, data_dir, "survey_years")
+    out = OutputFolder(spark, out_dir, f"{inputs};{n_folds}")
+    nodes = out.stage("fold_trees", grow)
+    errors = out.stage("tree_errors", lambda: errors_by_size(nodes, SMALL_TREE.max_leaves))
+    return errors.drop("tree_no"), out.stage("pruned_trees", cut_back)
+
+
+def validate_pooled_trees(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_folds: int = 5
+) -> DataFrame:
+    """How well each common tree of 1 to 8 leaves predicts lakes that it has never seen.
+
+    A lake's years resemble each other, so they all lie in one fold. The trees are also saved as
+    `pruned_trees`, with only the splits that this shows to hold for other lakes.
+    """
+    return _validated_trees(spark, data_dir, out_dir, n_folds)[0]
+
+
+def apply_pooled_trees(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_folds: int = 5
+) -> DataFrame:
+    """Each lake-year's summer values as the pruned common trees predict them.
+
+    Unlike a lake's own trees, these also serve lakes in which a value has never been measured.
+    """
+    _, nodes = _validated_trees(spark, data_dir, out_dir, n_folds)
+    predicted = predict_from_pooled_nodes(lake_years(spark, data_dir), NODE_MODELS, nodes)
+    return predicted.select(*LAKE_YEAR, "target", "node_no", "prediction", "observed")
+
+
 def _grow(
     spark: SparkSession, data_dir: str, target: str, forests: Sequence[Forest], max_depth: int
 ) -> PooledForests:
@@ -173,3 +221,30 @@ def pooled_lowess_chla(
     """Chlorophyll's response to temperature and to rain, over the months of all sites together."""
     smoothed = long_lowess(weather_responses(spark, data_dir), ["predictor"], resolution=resolution)
     return smoothed.select("predictor", "site_id", "ds", "x", "y", "smoothed")
+
+
+def pooled_lake_trends(
+    spark: SparkSession, data_dir: str, span: float = 0.2, resolution: int = RESOLUTION
+) -> DataFrame:
+    """How colour, phosphorus and chlorophyll have drifted over the decades, in all sites together.
+
+    An anomaly is the logarithm of a day's value, which must be positive, less the mean logarithm at
+    its site in that calendar month. Each sampled day has the mean `anomaly` of its `n_sites`, and
+    the `trend` of a robust line through the nearest `span` of all anomalies; 0.1 is about 10% above
+    normal. Short records are their own normal, so they flatten a slow drift.
+    """
+    nutrients = ["tp", "chla"]
+    days = lake_days(read_table(spark, data_dir, "lake_samples"), nutrients)
+    values = to_long(days, SITE_DAY, ["colour", *nutrients]).where("value > 0")
+    normal = f"avg(ln(value)) {over(['site_id', 'var_name', 'month(obs_date)'])}"
+    points = values.selectExpr(
+        "var_name", "obs_date", "double(unix_date(obs_date)) AS x", f"ln(value) - {normal} AS y"
+    )
+    share = Fraction(span).limit_denominator(1000)
+    return aggregate(
+        long_lowess(points, ["var_name"], share, resolution=resolution),
+        ["var_name", "obs_date"],
+        n_sites="count(*)",
+        anomaly=denoised("avg(y)"),
+        trend=denoised("avg(smoothed)"),
+    )
