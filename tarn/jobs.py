@@ -110,6 +110,7 @@ JOBS = {
         pooled.pooled_oob_predictions,
         pooled.pooled_oob_error_curve,
         pooled.pooled_feature_importances,
+        pooled.pooled_predictor_selection,
         networks.fit_discrete_network,
         networks.fit_smoothed_network,
         networks.fit_tercile_network,

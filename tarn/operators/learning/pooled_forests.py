@@ -54,6 +54,7 @@ class _Tree:
     """Per level, each node's feature and the last bin that goes left; then the leaves' `means`."""
 
     seed: int
+    features: np.ndarray
     n_tried: int
     levels: list[np.ndarray] = field(default_factory=list)
     means: np.ndarray | None = None
@@ -65,10 +66,11 @@ class _Tree:
         mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
         return _DRAW_STEPS.searchsorted((mixed >> 32).astype(np.uint32), "right")
 
-    def tried(self, n_features: int) -> np.ndarray:
-        """The features that each node of the next level tries."""
+    def tried(self) -> np.ndarray:
+        """Those of the tree's features that each node of the next level tries."""
         rng = np.random.default_rng([self.seed, len(self.levels)])
-        return rng.random((1 << len(self.levels), n_features)).argsort(axis=1)[:, : self.n_tried]
+        order = rng.random((1 << len(self.levels), len(self.features))).argsort(axis=1)
+        return self.features[order[:, : self.n_tried]]
 
     def nodes(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The node under the last level that each of `rows` of `bins` reaches."""
@@ -108,18 +110,10 @@ class PooledForests:
         growth: Growth = Growth(),
     ):
         self.keys, self.target, self.features = list(keys), target, sorted(features)
-        self._rows, self._layout, n_parts = self._prepare(df, growth)
-        self._trees = {forest: _seedlings(forest, len(features)) for forest in forests}
+        self._rows, self._layout, self._n_parts = self._prepare(df, growth)
+        self._trees = {forest: _seedlings(forest, np.arange(len(features))) for forest in forests}
         trees = [tree for members in self._trees.values() for tree in members]
-        self._gains = defaultdict(lambda: np.zeros(len(features)))
-        for level in range(growth.max_depth + 1):
-            for number, result in _grow_level(self._rows, n_parts, trees, self._layout):
-                if level == growth.max_depth:
-                    trees[number].means = result
-                else:
-                    *split, gains = result.reshape(3, -1)
-                    trees[number].levels.append(np.array(split, np.int16))
-                    np.add.at(self._gains[trees[number].seed], split[0].astype(int), gains)
+        self._gains = {tree.seed: gains for tree, gains in zip(trees, self._grow(trees))}
 
     def out_of_bag(self, forest: Forest, sizes: Sequence[int] = ()) -> DataFrame:
         """Each row as predicted by those of the forest's first `n_trees` that did not draw it.
@@ -128,30 +122,80 @@ class PooledForests:
         counts those trees, less any that drew no row at all, and `oob_prediction` is their mean.
         """
         sizes = sorted(set(sizes)) or [forest.n_trees]
-        trees, layout = self._trees[forest], self._layout
         if not 1 <= sizes[0] <= sizes[-1] <= forest.n_trees:
             raise ValueError(f"sizes must lie between 1 and {forest.n_trees}")
+        return self._predict(self._rows, self._trees[forest], sizes)
+
+    def scrambled_out_of_bag(self, forest: Forest) -> DataFrame:
+        """`out_of_bag` once per `feature`, with that feature's value taken from a random row.
+
+        The rise in error is the feature's permutation importance (Breiman 2001), which unlike
+        `importances` gives no credit for splits that fit only noise. Trees see nothing but bins, so
+        a row draws one from the feature's histogram by its own hash, and no column is shuffled.
+        """
+        cells = self._rows.selectExpr("posexplode(_bins) AS (feature, bin)")
+        counts = np.zeros((len(self.features), self._layout.n_bins), np.int64)
+        for cell in aggregate(cells, cells.columns, n="count(*)").collect():
+            counts[cell.feature, cell.bin] = cell.n
+        reached = ", ".join(long_array(steps, "bigint") for steps in counts.cumsum(axis=1))
+        rows = self._rows.selectExpr("*", f"posexplode({literal(self.features)}) AS (_no, feature)")
+        rows = derive(rows, _rank=f"1 + pmod(xxhash64(_hash, _no), {max(counts[0].sum(), 1)})")
+        rows = derive(rows, _drawn=count_below(f"array({reached})[_no]", "_rank", counts.shape[1]))
+        rows = derive(rows, _bins="transform(_bins, (b, i) -> if(i = _no, smallint(_drawn), b))")
+        return self._predict(rows, self._trees[forest], [forest.n_trees], "feature")
+
+    def subsets_out_of_bag(self, forest: Forest, subsets: Sequence[Sequence[str]]) -> DataFrame:
+        """`out_of_bag` of `forest` grown anew on each of `subsets` of the features, by `subset_no`.
+
+        All grow in the same passes and on the same draws, so only the features set them apart.
+        """
+        numbers = (np.array(sorted(map(self.features.index, subset))) for subset in subsets)
+        forests = [_seedlings(forest, features) for features in numbers]
+        self._grow([tree for trees in forests for tree in trees])
+        return union_all(
+            self._predict(self._rows, trees, [forest.n_trees], f"{number} AS subset_no")
+            for number, trees in enumerate(forests)
+        )
+
+    def importances(self, forest: Forest) -> dict[str, float]:
+        """Each feature's mean share of a tree's fall in squared error."""
+        gains = np.array([self._gains[tree.seed] for tree in self._trees[forest]])
+        gains = gains[gains.any(axis=1)]
+        shares = (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)
+        return dict(zip(self.features, shares.tolist()))
+
+    def _grow(self, trees: list[_Tree]) -> np.ndarray:
+        """Give `trees` their splits and means. Returns each one's fall in error per feature."""
+        falls = np.zeros((len(trees), len(self.features)))
+        for level in range(self._layout.max_depth + 1):
+            for number, result in _grow_level(self._rows, self._n_parts, trees, self._layout):
+                if level == self._layout.max_depth:
+                    trees[number].means = result
+                else:
+                    *split, gains = result.reshape(3, -1)
+                    trees[number].levels.append(np.array(split, np.int16))
+                    np.add.at(falls[number], split[0].astype(int), gains)
+        return falls
+
+    def _predict(
+        self, rows: DataFrame, trees: list[_Tree], sizes: list[int], *labels: str
+    ) -> DataFrame:
+        layout = self._layout
 
         @F.arrow_udf("array<struct<n: int, total: double>>")
         def votes(hashes: pa.Array, bins: pa.Array) -> pa.Array:
             return _running_votes(trees, sizes, *layout.unpack(hashes, bins))
 
-        rows = self._rows.withColumn("_votes", votes("_hash", "_bins"))
+        rows = rows.withColumn("_votes", votes("_hash", "_bins"))
         return rows.selectExpr("*", "posexplode(_votes) AS (_size, _vote)").selectExpr(
             *self.keys,
+            *labels,
             f"_y AS {self.target}",
             f"{literal(sizes)}[_size] AS n_trees",
             "_vote.n AS n_oob_trees",
             "try_divide(_vote.total, _vote.n) AS oob_prediction",
         )
 
-    def importances(self, forest: Forest) -> dict[str, float]:
-        """Each feature's mean share of a tree's fall in squared error."""
-        gains = np.array([self._gains[tree.seed] for tree in self._trees[forest]])
-        gains = gains[gains.any(axis=1)]
-        shares = (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)
-        return dict(zip(self.features, shares.tolist()))
-
     def _prepare(self, df: DataFrame, growth: Growth) -> tuple[DataFrame, _Layout, int]:
         """The complete rows with their `_hash` and `_bins`, saved in so many partitions."""
         needed = (self.target, *self.features)
@@ -194,10 +238,11 @@ def out_of_bag_scores(predictions: DataFrame, keys: Sequence[str], target: str)
     )
 
 
-def _seedlings(forest: Forest, n_features: int) -> list[_Tree]:
+def _seedlings(forest: Forest, features: np.ndarray) -> list[_Tree]:
     rng = np.random.default_rng([forest.seed, zlib.crc32(forest.max_features.encode())])
-    n_tried = min(forest.n_tried(n_features), n_features)
-    return [_Tree(seed, n_tried) for seed in rng.integers(2**63, size=forest.n_trees).tolist()]
+    n_tried = min(forest.n_tried(len(features)), len(features))
+    seeds = rng.integers(2**63, size=forest.n_trees).tolist()
+    return [_Tree(seed, features, n_tried) for seed in seeds]
 
 
 def _grow_level(
@@ -226,7 +271,7 @@ def _sum_rows(
     team: list[tuple[int, _Tree]], layout: _Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per tree, the draws and their targets summed by node, tried feature and bin, or by leaf."""
-    sums, tried = {}, {number: tree.tried(layout.n_features) for number, tree in team}
+    sums, tried = {}, {number: tree.tried() for number, tree in team}
     for batch in batches:
         hashes, bins = layout.unpack(batch["_hash"], batch["_bins"])
         part, whole = np.modf(batch["_y"].to_numpy() / layout.unit)
@@ -262,7 +307,7 @@ def _decide(
             means = (whole + part / UNITS) * layout.unit / np.where(draws > 0, draws, np.nan)
             yield _packed(number, means)
         else:
-            tried = trees[number].tried(layout.n_features)
+            tried = trees[number].tried()
             yield _packed(number, _best_splits(totals.reshape(2, *tried.shape, -1), tried))
 
 

@@ -215,6 +215,45 @@ def pooled_feature_importances(
     return small_table(spark, rows if score.n_rows else [], columns)
 
 
+def pooled_predictor_selection(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "cyano_ls",
+    n_trees: int = 100,
+    max_features: str = "log2",
+    max_depth: int = 6,
+    tolerance: float = 0.02,
+    seed: int = 0,
+) -> DataFrame:
+    """The fewest predictors of `target` that serve all lakes about as well as any number.
+
+    Predictors are ranked by the `error_rise` of the common forest when each is scrambled. A rank's
+    `oob_error` is that of a forest on the predictors down to it. The `selected` ones reach to the
+    first rank whose error exceeds the least by no more than the share `tolerance`. The same rows
+    rank and score, so the errors are slightly optimistic. A constant target gives no rows.
+    """
+
+    def errors(predictions: DataFrame, key: str) -> dict:
+        scores = out_of_bag_scores(predictions, [key], target)
+        return dict(scores.select(key, "oob_error").dropna().collect())
+
+    forest = Forest(n_trees, max_features, seed)
+    grown = _grow(spark, data_dir, target, [forest], max_depth)
+    columns = "rank_no int, feature string, error_rise double, oob_error double, selected boolean"
+    if not (scrambled := errors(grown.scrambled_out_of_bag(forest), "feature")):
+        return small_table(spark, [], columns)
+    ranked = sorted(scrambled, key=lambda name: (-scrambled[name], name))
+    subsets = [ranked[: place + 1] for place in range(len(ranked))]
+    curve = errors(grown.subsets_out_of_bag(forest, subsets), "subset_no")
+    with_all, enough = curve[len(ranked) - 1], (1 + tolerance) * min(curve.values())
+    last = min(place for place, error in curve.items() if error <= enough)
+    rows = [
+        (place + 1, name, scrambled[name] - with_all, curve[place], place <= last)
+        for place, name in enumerate(ranked)
+    ]
+    return small_table(spark, rows, columns)
+
+
 def pooled_lowess_chla(
     spark: SparkSession, data_dir: str, resolution: int = RESOLUTION
 ) -> DataFrame:

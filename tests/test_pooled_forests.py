@@ -7,7 +7,8 @@ import pytest
 from tarn.operators.learning.forests import Forest
 from tarn.operators.learning.pooled_forests import Growth, PooledForests, out_of_bag_scores
 from tarn.plans import pooled
-from tests.support import frame, read_input, write_tables
+from tarn.sources.tables import YEARLY_VARIABLES
+from tests.support import assert_same_rows, frame, read_input, write_tables
 
 FOREST = Forest(30, "all", seed=3)
 GROWTH = {"max_depth": 3, "n_bins": 8}
@@ -19,9 +20,8 @@ def planted_rows():
     return rows.assign(id=range(600), y=3.0 * (rows.a > 0) + rows.b + rng.normal(0, 0.3, 600))
 
 
-def grown(spark, rows, n_partitions=2, **growth):
+def grown(spark, rows, n_partitions=2, features=("a", "b", "noise"), **growth):
     table = spark.createDataFrame(rows).repartition(n_partitions)
-    features = ["a", "b", "noise"]
     return PooledForests(table, ["id"], "y", features, [FOREST], Growth(**GROWTH, **growth))
 
 
@@ -77,6 +77,44 @@ def test_no_order_or_division_of_the_rows_changes_a_digit(spark, forests):
     other = grown(spark, planted_rows().sample(frac=1, random_state=1), 7, rows_per_task=50)
     pd.testing.assert_frame_equal(predictions(other), predictions(forests), check_exact=True)
     assert curve(other) == curve(forests)
+    assert_same_rows(other.scrambled_out_of_bag(FOREST), forests.scrambled_out_of_bag(FOREST), 0)
+
+
+def test_scrambling_costs_what_a_real_permutation_of_the_column_does(forests):
+    stored, trees = frame(forests._rows), forests._trees[FOREST]
+    bins, y, rng = np.stack(stored._bins), stored._y.to_numpy(), np.random.default_rng(0)
+    left_out = np.array([tree.draws(stored._hash.values.view(np.uint64)) == 0 for tree in trees])
+
+    def permuted_error(column):
+        permuted = bins.copy()
+        rng.shuffle(permuted[:, column])
+        votes = np.array([tree.means[tree.nodes(permuted, np.arange(600))] for tree in trees])
+        return np.mean((y - np.average(votes, axis=0, weights=left_out)) ** 2) / y.var()
+
+    scores = out_of_bag_scores(forests.scrambled_out_of_bag(FOREST), ["feature"], "y")
+    expected = [np.mean([permuted_error(column) for _ in range(20)]) for column in range(3)]
+    assert [row.oob_error for row in sorted(scores.collect())] == pytest.approx(expected, rel=0.15)
+
+
+def test_a_subsets_forest_is_the_one_grown_on_those_columns_alone(spark, forests):
+    shares = forests.importances(FOREST)
+    found = frame(forests.subsets_out_of_bag(FOREST, [["noise", "b"], forests.features]))
+    for number, alone in enumerate([grown(spark, planted_rows(), 2, ["b", "noise"]), forests]):
+        own = found[found.subset_no == number].drop(columns="subset_no")
+        assert_same_rows(own, alone.out_of_bag(FOREST), 0)
+    assert forests.importances(FOREST) == shares
+
+
+def test_selection_finds_the_two_planted_predictors(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    years = pd.DataFrame(rng.normal(size=(900, 17)), columns=YEARLY_VARIABLES)
+    years["cyano_ls"] = 3 * (years.temp_ls > 0) + 2 * (years.tp_es > 0) + 0.3 * years.cyano_ls
+    rows = years.assign(survey_lake_id=range(900), obs_year=2000).to_dict("records")
+    data_dir = write_tables(tmp_path, survey_years=rows)
+    found = frame(pooled.pooled_predictor_selection(spark, data_dir, n_trees=40, max_depth=3))
+    assert found.rank_no.tolist() == list(range(1, 17))
+    assert found.feature[found.selected].tolist() == ["temp_ls", "tp_es"]
+    assert found.error_rise[1] > 10 * found.error_rise[2:].abs().max()
 
 
 def test_a_rows_own_target_never_enters_its_prediction(spark, forests):
@@ -107,3 +145,4 @@ def test_one_row_has_no_prediction_and_no_rows_no_ranking(spark, tmp_path):
     alone = predictions(grown(spark, planted_rows()[:1]))
     assert alone.n_oob_trees.tolist() == [0, 0] and alone.oob_prediction.isna().all()
     assert pooled.pooled_feature_importances(spark, write_tables(tmp_path), max_depth=2).isEmpty()
+    assert pooled.pooled_predictor_selection(spark, str(tmp_path), max_depth=1).isEmpty()
