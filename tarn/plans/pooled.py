@@ -5,6 +5,7 @@ certainty. These jobs pool the rows of all lakes, and none needs them to fit in
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,45 +101,58 @@ def pooled_tree_breakpoints(
 
 
 def _validated_trees(
-    spark: SparkSession, data_dir: str, out_dir: str | None, n_folds: int
+    out: OutputFolder, data_dir: str, n_folds: int, max_leaves: int, max_depth: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The errors of each size and the pruned trees, both reused until the survey changes."""
+    """The errors of each size and the pruned trees, reused while survey and settings stay."""
     if n_folds < 2:
         raise ValueError("trees are validated on at least two folds")
+    spark, limits = out.spark, replace(SMALL_TREE, max_leaves=max_leaves, max_depth=max_depth)
 
     def grow() -> DataFrame:
         years = derive(lake_years(spark, data_dir), fold=f"pmod(hash(survey_lake_id), {n_folds})")
-        return fit_pooled_trees(checkpoint(years), NODE_MODELS, SMALL_TREE, n_folds=n_folds)
+        return fit_pooled_trees(checkpoint(years), NODE_MODELS, limits, n_folds=n_folds)
 
     def cut_back() -> DataFrame:
         return prune(nodes, errors).select("target", "node_no", "feature", *NODE_SUMMARY)
 
     inputs = tables_signature(spark, data_dir, "survey_years")
-    out = OutputFolder(spark, out_dir, f"{inputs};{n_folds}")
+    out = out.depending_on(f"{inputs};{n_folds};{limits}")
     nodes = out.stage("fold_trees", grow)
-    errors = out.stage("tree_errors", lambda: errors_by_size(nodes, SMALL_TREE.max_leaves))
+    errors = out.stage("tree_errors", lambda: errors_by_size(nodes, max_leaves))
     return errors.drop("tree_no"), out.stage("pruned_trees", cut_back)
 
 
 def validate_pooled_trees(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_folds: int = 5,
+    max_leaves: int = SMALL_TREE.max_leaves,
+    max_depth: int = SMALL_TREE.max_depth,
 ) -> DataFrame:
-    """How well each common tree of 1 to 8 leaves predicts lakes that it has never seen.
+    """How well each common tree, at every number of leaves, predicts lakes that it never saw.
 
     A lake's years resemble each other, so they all lie in one fold. The trees are also saved as
     `pruned_trees`, with only the splits that this shows to hold for other lakes.
     """
-    return _validated_trees(spark, data_dir, out_dir, n_folds)[0]
+    out = OutputFolder(spark, out_dir)
+    return _validated_trees(out, data_dir, n_folds, max_leaves, max_depth)[0]
 
 
 def apply_pooled_trees(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_folds: int = 5,
+    max_leaves: int = SMALL_TREE.max_leaves,
+    max_depth: int = SMALL_TREE.max_depth,
 ) -> DataFrame:
     """Each lake-year's summer values as the pruned common trees predict them.
 
     Unlike a lake's own trees, these also serve lakes in which a value has never been measured.
     """
-    _, nodes = _validated_trees(spark, data_dir, out_dir, n_folds)
+    out = OutputFolder(spark, out_dir)
+    _, nodes = _validated_trees(out, data_dir, n_folds, max_leaves, max_depth)
     predicted = predict_from_pooled_nodes(lake_years(spark, data_dir), NODE_MODELS, nodes)
     return predicted.select(*LAKE_YEAR, "target", "node_no", "prediction", "observed")
 
