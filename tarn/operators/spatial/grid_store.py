@@ -1,12 +1,18 @@
-"""The grids stored by place, so that the weather of a basin costs its own area and not the map's.
+"""The grids stored by place and time, so that a basin's weather costs only its area and period.
 
 Slices arrive day by day, each file covering the whole map. The store is the same rows as plain
-Parquet, with only the newest issues, partitioned into square blocks and sorted by tile. A reader
-turns the cells that it wants into a few rectangles. As partition filters these skip the other
-blocks' files, and as pushed filters the other tiles' pages.
+Parquet, with only the newest issues: a table per decade, partitioned into square blocks and sorted
+by tile. A decade is written again only if the files with its slices have changed, so a new day
+leaves the earlier decades alone.
+
+A reader opens only the decades of its period. The blocks of the cells that it wants are a partition
+filter, which skips all other files however scattered the cells lie. A few rectangles around them
+are a pushed filter, which skips the other tiles' pages.
 """
 
 from collections.abc import Sequence
+from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,18 +20,22 @@ from pyspark.sql import functions as F
 
 from tarn.functions.numbers import cell_index
 from tarn.functions.windows import over
-from tarn.operators.frames import aggregate, derive, fits_broadcast
+from tarn.operators.clean import slice_time
+from tarn.operators.frames import aggregate, derive, fits_broadcast, union_all
 from tarn.operators.spatial import grids
 from tarn.operators.spatial.grids import GRID_DAY, SLICE, TILE, TILE_PART
 from tarn.sources.store import OutputFolder
 
 BLOCK = ["block_x", "block_y"]
-# Ten years of one variable in a block of this many cells a side are a file of about 100 MB.
-BLOCK_CELLS, FILE_YEARS = 64, 10
+# A decade of one variable in a block of this many cells a side is a file of about 100 MB.
+BLOCK_CELLS, DECADE = 64, 10
 # A reader that wants more blocks than these, a continent's worth, is not worth a filter.
 MAX_BLOCKS = 4096
 MAX_RECTANGLES = 32
 
+_FILE = ["var_name", *BLOCK]
+_BLOCK_NO = "shiftleft(bigint(block_x), 32) + block_y"
+
 
 class Rectangle(NamedTuple):
     """The tiles whose south-west cells lie within these bounds, ends included."""
@@ -38,10 +48,10 @@ class Rectangle(NamedTuple):
     def joined(self, other: "Rectangle") -> "Rectangle":
         return Rectangle(*map(min, self[:2], other[:2]), *map(max, self[2:], other[2:]))
 
-    def holds(self, x: str, y: str, unit: int = 1) -> str:
-        """A filter on coordinates that count in `unit` cells."""
-        west, south, east, north = (bound // unit for bound in self)
-        return f"({x} BETWEEN {west} AND {east} AND {y} BETWEEN {south} AND {north})"
+    @property
+    def holds_tile(self) -> str:
+        columns = f"ix0 BETWEEN {self.west} AND {self.east}"
+        return f"({columns} AND iy0 BETWEEN {self.south} AND {self.north})"
 
 
 def few_rectangles(rectangles: Sequence[Rectangle]) -> Sequence[Rectangle]:
@@ -57,12 +67,27 @@ def few_rectangles(rectangles: Sequence[Rectangle]) -> Sequence[Rectangle]:
 
 
 class GridStore:
-    """The stored `slices` and their tiles' `shapes`, made in `out` unless they are there."""
-
-    def __init__(self, out: OutputFolder, slices: DataFrame):
-        folders = ["var_name", *BLOCK]
-        self.slices = out.stage("grid_tiles", lambda: _by_place(slices), partition_by=folders)
-        self.shapes = out.stage("tile_layout", lambda: grids.tile_shapes(self.slices))
+    """The stored `slices` of a period and their tiles' `shapes`, brought up to date in `out`.
+
+    `source` is the slices as read from their files, for which the signature of `out` stands. Both
+    ends of the period belong to it, and decades outside it are neither written nor listed.
+    """
+
+    def __init__(
+        self,
+        out: OutputFolder,
+        source: DataFrame,
+        first_day: date = date.min,
+        last_day: date = date.max,
+    ):
+        decades = [
+            _stored_decade(out.depending_on(files), source, int(start))
+            for start, files in out.note("grid_files", partial(_files_by_decade, source)).items()
+            if first_day.year - DECADE < int(start) <= last_day.year
+        ]
+        tables, layouts = zip(*decades or [[_by_place(source.limit(0))] * 2])
+        self.slices = slice_time(union_all(tables), first_day, last_day)
+        self.shapes = grids.tile_shapes(union_all(layouts))
 
     def cell_values(self, wanted: DataFrame) -> DataFrame:
         """Each row of `wanted`, a cell and its tile, once per variable and day with a `cell_value`.
@@ -70,12 +95,12 @@ class GridStore:
         `wanted` is read twice, and should be saved. If it is small, no slice is shuffled.
         """
         ends = {"west": "min(ix0)", "south": "min(iy0)", "east": "max(ix0)", "north": "max(iy0)"}
-        blocks = aggregate(_with_block(wanted), BLOCK, n="count(*)", **ends).drop(*BLOCK)
+        blocks = aggregate(_with_block(wanted), [f"{_BLOCK_NO} AS number"], n="count(*)", **ends)
         blocks, slices = blocks.take(MAX_BLOCKS + 1), self.slices
         if is_local := len(blocks) <= MAX_BLOCKS:
-            rectangles = few_rectangles([Rectangle(*bounds) for _, *bounds in blocks])
-            for axes in ((*BLOCK, BLOCK_CELLS), TILE):
-                slices = slices.where(" OR ".join(r.holds(*axes) for r in rectangles) or "false")
+            rectangles = few_rectangles([Rectangle(*block[-len(ends) :]) for block in blocks])
+            slices = slices.where(F.expr(_BLOCK_NO).isin([block.number for block in blocks]))
+            slices = slices.where(" OR ".join(r.holds_tile for r in rectangles) or "false")
         slices = slices.select(*SLICE, "cell_values")
         if is_local and fits_broadcast(sum(block.n for block in blocks)):
             return grids.picked_values(slices.join(F.broadcast(wanted), TILE))
@@ -93,11 +118,25 @@ def _with_block(tiled: DataFrame) -> DataFrame:
     return derive(tiled, **{axis: cell_index(cell, BLOCK_CELLS) for axis, cell in zip(BLOCK, TILE)})
 
 
+def _files_by_decade(source: DataFrame) -> dict[str, str]:
+    """Per first year of a decade, a digest of the files that hold its slices. No cell is read."""
+    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    start = f"{DECADE} * {cell_index('year(obs_date)', DECADE)}"
+    slices = source.selectExpr(f"{start} AS start", f"CAST({file} AS decimal(38, 0)) AS file")
+    digests = aggregate(slices, ["start"], digest="sum(file)").collect()
+    return {str(start): str(digest) for start, digest in sorted(digests)}
+
+
+def _stored_decade(out: OutputFolder, source: DataFrame, start: int) -> tuple[DataFrame, DataFrame]:
+    """The slices of the decade from year `start`, and the shapes of their tiles."""
+    ends = f"make_date({start}, 1, 1) AND make_date({start + DECADE - 1}, 12, 31)"
+    arrange = partial(_by_place, source.where(f"obs_date BETWEEN {ends}"))
+    slices = out.stage(f"grid_tiles/{start}s", arrange, partition_by=_FILE)
+    return slices, out.stage(f"tile_layout/{start}s", partial(grids.tile_shapes, slices))
+
+
 def _by_place(slices: DataFrame) -> DataFrame:
     """The newest issues. One shuffle and one sort both find them and lay out the files."""
-    file = ["var_name", *BLOCK, "_era"]
-    issues = _with_block(slices.select(*SLICE, "slice_id", "cell_values"))
-    dealt = derive(issues, _era=f"year(obs_date) div {FILE_YEARS}").repartition(*file)
-    later = f"lead(slice_id) {over([*file, *TILE, 'obs_date'], 'slice_id')}"
-    newest = derive(dealt, _next=later).where("_next IS NULL")
-    return grids.with_extent(newest.drop("_era", "_next"))
+    dealt = _with_block(slices.select(*SLICE, "slice_id", "cell_values")).repartition(*_FILE)
+    later = f"lead(slice_id) {over([*_FILE, *TILE, 'obs_date'], 'slice_id')}"
+    return grids.with_extent(derive(dealt, _next=later).where("_next IS NULL").drop("_next"))

@@ -1,7 +1,8 @@
 """Gridded weather: stored as cells, cropped to basins, and reduced to one series per catchment.
 
 Jobs that want only some of the map read a copy of the grids that is stored by place. The first run
-makes it, in `grid_dir` or its output folder, and later runs reuse it until the grids change.
+makes it, in `grid_dir` or its output folder. Later runs write only the decades whose grids have
+changed, and a run from a `first_day` to a `last_day` touches only the decades between them.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.functions.hydrology import celsius
 from tarn.functions.numbers import literal
-from tarn.operators.clean import slice_time
 from tarn.operators.frames import aggregate, derive, union_all
 from tarn.operators.spatial import grids
 from tarn.operators.spatial.grid_store import BLOCK, GridStore
@@ -45,11 +45,11 @@ def chosen_rows(df: DataFrame, key: str, ids: Sequence[int]) -> DataFrame:
     return df.where(df[key].isin(*ids)) if ids else df
 
 
-def _grid_store(out: OutputFolder, data_dir: str, grid_dir: str | None) -> GridStore:
+def _grid_store(out: OutputFolder, data_dir: str, grid_dir: str | None, *period: date) -> GridStore:
     spark = out.spark
     signature = tables_signature(spark, data_dir, "grid_slices")
     slices = rain_and_temperature(read_table(spark, data_dir, "grid_slices"))
-    return GridStore(OutputFolder(spark, grid_dir or out.path, signature), slices)
+    return GridStore(OutputFolder(spark, grid_dir or out.path, signature), slices, *period)
 
 
 def store_weather_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,6 +87,8 @@ def surveyed_basin_weather(
     out_dir: str | None = None,
     basins: Sequence[int] = (),
     grid_dir: str | None = None,
+    first_day: date = date.min,
+    last_day: date = date.max,
 ) -> DataFrame:
     """Area-weighted daily rain and temperature of all or some surveyed basins, as CSV by variable.
 
@@ -94,7 +96,7 @@ def surveyed_basin_weather(
     """
     out = OutputFolder(spark, out_dir, tables_signature(spark, data_dir, "basin_vertices"))
     weights = out.stage("basin_weights", lambda: overlap_weights(spark, data_dir))
-    store = _grid_store(out, data_dir, grid_dir)
+    store = _grid_store(out, data_dir, grid_dir, first_day, last_day)
     series = store.area_weighted_series(chosen_rows(weights, "basin_id", basins), BASIN)
     return out.save("basin_series", in_celsius(series), CSV, partition_by=["var_name"])
 
@@ -113,10 +115,11 @@ def lake_weights(out: OutputFolder, data_dir: str) -> DataFrame:
 
 
 def lake_series(
-    out: OutputFolder, data_dir: str, weights: DataFrame, grid_dir: str | None
+    out: OutputFolder, data_dir: str, weights: DataFrame, grid_dir: str | None, *period: date
 ) -> DataFrame:
-    """The daily rain and temperature of the lakes of `weights`."""
-    return in_celsius(_grid_store(out, data_dir, grid_dir).area_weighted_series(weights, LAKE))
+    """The daily rain and temperature of the lakes of `weights`, between any two days given."""
+    store = _grid_store(out, data_dir, grid_dir, *period)
+    return in_celsius(store.area_weighted_series(weights, LAKE))
 
 
 def catchment_weather(
@@ -125,6 +128,8 @@ def catchment_weather(
     out_dir: str | None = None,
     lakes: Sequence[int] = (),
     grid_dir: str | None = None,
+    first_day: date = date.min,
+    last_day: date = date.max,
 ) -> DataFrame:
     """From stations, flow directions and grids to all or some lakes' daily rain and temperature.
 
@@ -132,9 +137,9 @@ def catchment_weather(
     Run again on the same inputs, it continues after the last stage that it finished.
     """
     inputs = tables_signature(spark, data_dir, "stations", "flow_cells", "grid_slices")
-    out = OutputFolder(spark, out_dir, f"{inputs};{sorted(lakes)}")
+    out = OutputFolder(spark, out_dir, f"{inputs};{sorted(lakes)};{first_day};{last_day}")
     weights = chosen_rows(lake_weights(out, data_dir), "lake_id", lakes)
-    series = partial(lake_series, out, data_dir, weights, grid_dir)
+    series = partial(lake_series, out, data_dir, weights, grid_dir, first_day, last_day)
     return out.stage("lake_series", series, CSV, partition_by=["var_name"])
 
 
@@ -144,21 +149,22 @@ def basin_grid_extract(
     out_dir: str | None = None,
     basins: Sequence[int] = (),
     grid_dir: str | None = None,
+    first_day: date = date(GRID_YEARS[0], 1, 1),
+    last_day: date = date(GRID_YEARS[1], 12, 31),
 ) -> DataFrame:
     """Crop the rain and temperature grids to all or some basins' boxes, and summarise each day.
 
     Each variable's extract is a stage of its own, which a restart skips once it is complete.
     """
     inputs = tables_signature(spark, data_dir, "basin_vertices", "grid_slices")
-    out = OutputFolder(spark, out_dir, f"{inputs};{sorted(basins)}")
-    store = _grid_store(out, data_dir, grid_dir)
-    first, last = date(GRID_YEARS[0], 1, 1), date(GRID_YEARS[1], 12, 31)
+    out = OutputFolder(spark, out_dir, f"{inputs};{sorted(basins)};{first_day};{last_day}")
+    store = _grid_store(out, data_dir, grid_dir, first_day, last_day)
 
     def box_cells() -> DataFrame:
         boxes = chosen_rows(basin_boxes(spark, data_dir), "basin_id", basins)
         return grids.cells_in_boxes(grids.tile_cells(store.shapes), boxes, BASIN, GRID_CELL_M)
 
-    values = slice_time(store.cell_values(out.stage("box_cells", box_cells)), first, last)
+    values = store.cell_values(out.stage("box_cells", box_cells))
 
     def extract(variable: str) -> DataFrame:
         return values.where(f"var_name = {literal(variable)}").drop(*grids.TILE)

@@ -181,6 +181,13 @@ class OutputFolder:
             folder.publish()
         return folder.read()
 
+    def note(self, name: str, work_out: Callable[[], dict[str, str]]) -> dict[str, str]:
+        """A few facts about the inputs, worked out only if no earlier run has noted them."""
+        folder = self.folder(name)
+        if folder.latest is None or folder.latest.label != self.signature:
+            folder.commit(lambda path: work_out(), self.signature, TEXT, StructType())
+        return folder.current().state
+
     def read(self, name: str) -> DataFrame:
         """The current rows of result `name`."""
         return self.folder(name).read()

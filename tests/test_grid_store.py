@@ -6,15 +6,24 @@ from itertools import product
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from tarn.operators.spatial import grid_store
 from tarn.operators.spatial.grid_store import MAX_RECTANGLES, Rectangle, few_rectangles
 from tarn.plans import gridded
 from tarn.plans.catchments import grids_to_monthly_features
 from tarn.session import configured
 from tarn.sources.store import OutputFolder
 from tests import plain
-from tests.support import assert_rows, assert_same_rows, frame, write_tables
+from tests.support import (
+    assert_rows,
+    assert_same_rows,
+    frame,
+    input_table,
+    stop_while_writing,
+    write_tables,
+)
 
 # Two days in November and three in January, so that December is an empty month.
 DAYS = [date(2017, 11, 29) + timedelta(days) for days in (0, 1, 40, 41, 42)]
@@ -94,6 +103,65 @@ def test_a_small_basin_opens_only_its_own_blocks(spark, data_dir, tmp_path, plan
         assert scans and all(re.search(pattern, scan) for scan in scans)
 
 
+def test_scattered_basins_skip_the_blocks_between_them(spark, data_dir, tmp_path, monkeypatch):
+    whole = frame(gridded.surveyed_basin_weather(spark, data_dir, str(tmp_path)))
+    assert spoil_all_blocks_but(tmp_path, (0, 0), (1, 0), (4, 4), (-4, 7)) == (8, 48)
+    monkeypatch.setattr(grid_store, "MAX_RECTANGLES", 2)
+    assert_same_rows(gridded.surveyed_basin_weather(spark, data_dir, str(tmp_path)), whole)
+
+
+class GrowingGrids:
+    """A data folder with one basin of one cell, to which files of rain are added."""
+
+    def __init__(self, spark, folder):
+        self.data, self.out = folder / "data", OutputFolder(spark, str(folder / "out"))
+        (self.data / "grid_slices.parquet").mkdir(parents=True)
+        outline = input_table("basin_vertices", square(1, 0, 0, 1))
+        pq.write_table(outline, self.data / "basin_vertices.parquet")
+
+    def deliver(self, issue, rain):
+        tile = {"slice_id": issue, "var_name": "RR", "ix0": 0, "iy0": 0}
+        rows = [tile | {"obs_date": day, "cell_values": [[mm]]} for day, mm in rain.items()]
+        file = self.data / "grid_slices.parquet" / f"{issue}.parquet"
+        pq.write_table(input_table("grid_slices", rows), file)
+
+    def rain(self, **period):
+        folders = str(self.data), self.out.path
+        series = gridded.surveyed_basin_weather(self.out.spark, *folders, **period)
+        return {row.obs_date: round(row.weighted_value, 6) for row in series.collect()}
+
+    def n_writes(self):
+        decades = Path(self.out.path, "grid_tiles").iterdir()
+        return {decade.name: len(list(decade.glob("*/_manifest.json"))) for decade in decades}
+
+
+def test_only_the_decades_of_changed_files_are_written_again(spark, tmp_path, monkeypatch):
+    grids, (old, new) = GrowingGrids(spark, tmp_path), (date(2009, 12, 31), date(2010, 1, 1))
+    grids.deliver(1, {old: 1.0})
+    grids.deliver(2, {new: 2.0})
+    assert grids.rain() == {old: 1, new: 2}
+
+    grids.deliver(3, {new: 3.0})
+    stop_while_writing(monkeypatch, "grid_tiles/2010s", grids.rain)
+    assert grids.rain() == {old: 1, new: 3} and grids.n_writes() == {"2000s": 1, "2010s": 2}
+
+    grids.deliver(1, {old: 4.0})
+    assert grids.rain() == {old: 4, new: 3} and grids.n_writes() == {"2000s": 2, "2010s": 2}
+
+    grids.deliver(1, {})
+    assert grids.rain() == {new: 3} and grids.n_writes() == {"2000s": 2, "2010s": 2}
+
+
+def test_a_period_touches_only_its_own_decades(spark, tmp_path):
+    grids = GrowingGrids(spark, tmp_path)
+    days = [date(1989, 6, 1), date(1999, 12, 30), date(1999, 12, 31), date(2000, 1, 1), DAYS[0]]
+    for issue, day in enumerate(days):
+        grids.deliver(issue, {day: float(issue)})
+    assert grids.rain(first_day=days[2], last_day=days[3]) == {days[2]: 2, days[3]: 3}
+    assert grids.rain(last_day=date(1979, 12, 31)) == {}
+    assert grids.n_writes() == {"1990s": 1, "2000s": 1}
+
+
 def test_many_rectangles_are_joined_into_few_that_cover_them():
     tiles = [Rectangle(x, y, x + 5, y) for x in range(-640, 640, 64) for y in range(0, 640, 64)]
     few = few_rectangles([*tiles, far := Rectangle(9000, 9000, 9000, 9000)])
