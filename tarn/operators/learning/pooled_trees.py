@@ -10,13 +10,13 @@ than a bin, and the driver sees only histograms, whose size the settings fix.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import denoised, literal, long_array, rounded
@@ -48,7 +48,7 @@ class _Split(NamedTuple):
     right_shift: float
 
 
-@dataclass
+@dataclass(eq=False)
 class _Tree:
     """What is known of one tree. The root is node 1, and the children of n are 2n and 2n + 1."""
 
@@ -64,13 +64,9 @@ class _Tree:
     def is_complete(self) -> str:
         return " AND ".join(f"{name} IS NOT NULL" for name in (self.target, *self.features))
 
-    @property
-    def is_held_out(self) -> str:
-        return "false" if self.fold is None else f"fold <=> {self.fold}"
-
     @property
     def is_training(self) -> str:
-        return f"{self.is_complete} AND NOT {self.is_held_out}"
+        return self.is_complete + ("" if self.fold is None else f" AND NOT fold <=> {self.fold}")
 
     def grow(self, limits: TreeLimits) -> tuple[list[int], list[int]]:
         """Split best first. Returns the nodes split, and the leaves yet to be searched."""
@@ -85,20 +81,6 @@ class _Tree:
         shallow = (leaf for leaf in leaves if leaf.bit_length() <= limits.max_depth)
         return split, [leaf for leaf in shallow if leaf not in self.best]
 
-    def route(self, labels: dict[int, int], node: int = 1) -> str:
-        """The label of the node that a complete row reaches, or NULL if it reaches none."""
-        if node in labels or not self.best.get(node):
-            return str(labels.get(node, "NULL"))
-        split = self.best[node]
-        left, right = (self.route(labels, 2 * node + side) for side in (0, 1))
-        value = self.features[split.feature]
-        goes_left = f"{value} <= {literal(split.last_left)}"
-        if self.fold is not None:
-            # Only a held-out value can lie in the gap between the two sides.
-            is_below = f"{rounded(value)} <= {rounded(literal(split.threshold))}"
-            goes_left += f" OR {self.is_held_out} AND {is_below}"
-        return f"if({goes_left}, {left}, {right})"
-
 
 def fit_pooled_trees(
     df: DataFrame,
@@ -120,7 +102,7 @@ def fit_pooled_trees(
     """
     if min(limits.max_depth, limits.max_leaves) > 30:
         raise ValueError("a pooled tree needs a depth or a number of leaves of at most 30")
-    n_bins = n_bins or max(MIN_BINS, 4 * task_count(df.sparkSession))
+    n_bins = n_bins or usual_bins(df.sparkSession)
     trees = [
         _Tree(number, target, sorted(features), fold)
         for number, (target, features) in enumerate(models)
@@ -139,40 +121,85 @@ def fit_pooled_trees(
     return _node_table(rows, trees, limits)
 
 
+def usual_bins(spark: SparkSession) -> int:
+    """So many bins that one of them is a small part of a task's share of the rows."""
+    return max(MIN_BINS, 4 * task_count(spark))
+
+
+def bin_edges(value: str, n_bins: int) -> str:
+    """An aggregate: the upper ends of `n_bins` bins with about equally many values."""
+    shares = long_array((i / n_bins for i in range(1, n_bins + 1)), "double")
+    return f"percentile_approx({value}, {shares}, {4 * n_bins})"
+
+
+def bin_number(edges: Sequence[float] | None, value: str, n_bins: int) -> str:
+    """The bin of `value` between fetched `bin_edges`, which are None if there were no values."""
+    return count_below(long_array(sorted(set(edges or [])), "double"), value, n_bins)
+
+
 def _binned(df: DataFrame, trees: Sequence[_Tree], n_bins: int) -> DataFrame:
     """The rows with the bin of each feature, saved. Also gives each root its centre."""
     features = sorted({name for tree in trees for name in tree.features})
     columns = sorted({tree.target for tree in trees}.union(features))
     folds = {"fold" for tree in trees if tree.fold is not None}
     rows = df.selectExpr(*folds, *(f"double({name}) AS {name}" for name in columns))
-    shares = long_array((i / n_bins for i in range(1, n_bins + 1)), "double")
     summary = rows.selectExpr(
-        *(f"percentile_approx({name}, {shares}, {4 * n_bins}) AS {name}" for name in features),
+        *(f"{bin_edges(name, n_bins)} AS {name}" for name in features),
         *(f"avg(if({tree.is_training}, {tree.target}, NULL))" for tree in trees),
     ).first()
     for tree, mean in zip(trees, summary[len(features) :]):
         tree.centres[1] = mean or 0.0
+    bins = {f"_bin_{name}": bin_number(summary[name], name, n_bins) for name in features}
+    return checkpoint(derive(rows, **bins))
+
+
+def _per_tree(rows: DataFrame, trees: Sequence[_Tree]) -> DataFrame:
+    """Per tree's `place` and complete row: `y`, the features' `xs` and `bins`, and if `unseen`."""
+    n_folds = len({tree.fold for tree in trees}) - 1
+    models = ", ".join(
+        f"""struct({place} AS place, {tree.is_complete} AS complete, {tree.target} AS y,
+            array({", ".join(tree.features)}) AS xs,
+            array({", ".join(f"_bin_{name}" for name in tree.features)}) AS bins)"""
+        for place, tree in enumerate(trees)
+        if tree.fold is None
+    )
+    cases = rows.selectExpr("fold" if n_folds else "0 AS fold", f"inline(array({models}))")
+    copies = derive(cases.where("complete"), copy=f"explode(sequence(0, {n_folds}))")
+    return derive(copies, place="place + copy", unseen="copy > 0 AND fold <=> copy - 1")
 
-    def bin_of(name: str) -> str:
-        return count_below(long_array(sorted(set(summary[name] or [])), "double"), name, n_bins)
 
-    return checkpoint(derive(rows, **{f"_bin_{name}": bin_of(name) for name in features}))
+def _routed(rows: DataFrame, trees: Sequence[_Tree], labels: Mapping[tuple, int]) -> DataFrame:
+    """The rows `_per_tree` that reach a (tree, node) of `labels`, with that label as `leaf`.
+
+    The splits are looked up in arrays. As nested conditions, dozens of trees would be more code
+    than Spark can compile.
+    """
+    stops, steps = [(tree, 1) for tree in trees], []
+    for tree, node in stops:
+        if (tree, node) not in labels and (cut := tree.best.get(node)):
+            steps.append((cut.feature, cut.last_left, cut.threshold, len(stops)))
+            stops += [(tree, 2 * node), (tree, 2 * node + 1)]
+        else:
+            steps.append((0, math.inf, math.inf, len(steps)))
+    arrays = map(long_array, zip(*steps), ("int", "double", "double", "int"))
+    feature, last_left, threshold, left_child = (f"{array}[stop]" for array in arrays)
+    x = f"xs[{feature}]"
+    # Only a held-out value can lie in the gap between the two sides.
+    goes_left = f"{x} <= {last_left} OR unseen AND {rounded(x)} <= {rounded(threshold)}"
+    levels = f"array_repeat(0, {max(node for _, node in stops).bit_length() - 1})"
+    end = f"aggregate({levels}, place, (stop, level) -> {left_child} + if({goes_left}, 0, 1))"
+    label = f"{long_array((labels.get(stop, -1) for stop in stops), 'int')}[{end}]"
+    return derive(_per_tree(rows, trees), leaf=f"explode(array_remove(array({label}), -1))")
 
 
 def _entries(rows: DataFrame, trees: Sequence[_Tree], leaves: Sequence[tuple]) -> DataFrame:
     """Per row, `leaf` (its place in `leaves`) and `feature`: the `bin`, `value` and `residual`."""
-    routes, cells = {}, []
-    for tree_no, tree in enumerate(trees):
-        if labels := {node: number for number, (own, node) in enumerate(leaves) if own is tree}:
-            routes[f"_leaf{tree_no}"] = f"if({tree.is_training}, {tree.route(labels)}, NULL)"
-            cells += [
-                f"_leaf{tree_no}, {feature}, _bin_{name}, {name}, {tree.target}"
-                for feature, name in enumerate(tree.features)
-            ]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (leaf, feature, bin, value, y)"
-    entries = derive(rows, **routes).selectExpr(stacked).where("leaf IS NOT NULL")
+    routed = _routed(rows, trees, {leaf: number for number, leaf in enumerate(leaves)})
     centres = long_array((tree.centres[node] for tree, node in leaves), "double")
-    return derive(entries, residual=f"y - {centres}[leaf]")
+    entries = routed.where("NOT unseen").selectExpr(
+        "leaf", "bins", f"y - {centres}[leaf] AS residual", "posexplode(xs) AS (feature, value)"
+    )
+    return derive(entries, bin="bins[feature]").drop("bins")
 
 
 def _histograms(entries: DataFrame) -> pd.DataFrame:
@@ -271,15 +298,14 @@ def _described_nodes(tree: _Tree, split: Sequence[int]) -> Iterator[tuple]:
 
 def _node_table(rows: DataFrame, trees: Sequence[_Tree], limits: TreeLimits) -> DataFrame:
     """The chosen splits, with the statistics of every node from one more pass."""
-    nodes, routes = [], []
+    nodes, labels = [], {}
     for place, tree in enumerate(trees):
         split, _ = tree.grow(limits)
         nodes += [(place, *described) for described in _described_nodes(tree, split)]
         leaves = {1, *(2 * node + side for node in split for side in (0, 1))} - set(split)
-        leaf = f"if({tree.is_complete}, {tree.route({leaf: leaf for leaf in leaves})}, NULL)"
-        routes.append(f"{place}, {leaf}, {tree.target}, {tree.is_held_out}")
-    stacked = f"stack({len(trees)}, {', '.join(routes)}) AS (place, leaf, y, unseen)"
-    above = derive(rows.selectExpr(stacked), steps="explode(sequence(0, length(bin(leaf)) - 1))")
+        labels |= {(tree, leaf): leaf for leaf in leaves}
+    ancestors = "explode(sequence(0, length(bin(leaf)) - 1))"
+    above = derive(_routed(rows, trees, labels), steps=ancestors)
     seen, unseen = "if(unseen, NULL, y)", "if(unseen, y, NULL)"
     statistics = aggregate(
         above,

@@ -65,13 +65,10 @@ def predict_from_pooled_nodes(
     A join would send all rows to as few keys as there are targets. These trees are no larger than
     their limits, whatever the data, so each becomes one expression and no row is shuffled.
     """
-    trees = {target: {} for target, _ in models}
-    for node in nodes.where(nodes.target.isin(*trees)).collect():
-        trees[node.target][node.node_no] = node
-    cases = []
+    trees, cases = collect_trees(nodes), []
     for target, features in models:
         is_complete = " AND ".join(f"{name} IS NOT NULL" for name in features)
-        leaf = _leaf(trees[target]) if trees[target] else "NULL"
+        leaf = _leaf(trees[target]) if target in trees else "NULL"
         typed = f"CAST(if({is_complete}, {leaf}, NULL) AS struct<node_no: int, prediction: double>)"
         cases.append(f"{literal(target)}, double({target}), {typed}")
     stacked = f"stack({len(cases)}, {', '.join(cases)}) AS (target, observed, _leaf)"
@@ -79,10 +76,23 @@ def predict_from_pooled_nodes(
     return rows.select(*df.columns, "target", "observed", "_leaf.*")
 
 
+def collect_trees(nodes: DataFrame) -> dict[str, dict[int, Row]]:
+    """The nodes of one pooled tree per target, by their numbers."""
+    trees = {}
+    for node in nodes.collect():
+        trees.setdefault(node.target, {})[node.node_no] = node
+    return trees
+
+
+def is_at_most(value: str, threshold: float) -> str:
+    """Whether `value` lies on the lower side of a saved cut."""
+    return f"({rounded(value)} <= {rounded(literal(threshold))})"
+
+
 def _leaf(tree: Mapping[int, Row], number: int = 1) -> str:
     """The number and the mean of the leaf that a row reaches from this node."""
     node = tree[number]
     if node.feature is None:
         return f"struct({number}, {literal(node.mean_value)})"
-    goes_left = f"{rounded(node.feature)} <= {rounded(literal(node.threshold))}"
+    goes_left = is_at_most(node.feature, node.threshold)
     return f"if({goes_left}, {_leaf(tree, 2 * number)}, {_leaf(tree, 2 * number + 1)})"
