@@ -10,6 +10,9 @@ small share of any window that reaches them, however skewed x is or however far
 For narrower windows the axis is first cut into stretches of half a window's points. Every window
 holds one of them whole, and each has such cells around its own median. Cells that are crowded all
 the same, as in a tight cluster, are divided further.
+
+Moments add up, so one more pass that keeps them by fold gives the curves without each fold, at any
+number of spans. Those tell how well a span predicts unseen points, and how uncertain its curve is.
 """
 
 import math
@@ -21,8 +24,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tarn.functions.numbers import NOISE
+from tarn.functions.numbers import NOISE, nan_to_null, rounded
 from tarn.functions.statistics import count_below
+from tarn.functions.windows import over
 from tarn.operators.forecasting.smoothing import BLOCK_PAIRS, MIN_POINTS
 from tarn.operators.frames import aggregate, broadcast_if_small, derive, spread
 from tarn.operators.groups import apply_per_group
@@ -36,6 +40,7 @@ MIN_SPAN = Fraction(1, 100)
 # No scale is under this share of the whole range, which bounds the cells on each side of a median.
 _LEAST_SCALE = 1e-15
 
+_CELL = ["_cell", "_low", "_high"]
 _ALONG = "coalesce(try_divide(x - _low, _high - _low), 0)"
 _MOMENTS = {
     "n": "count(*)",
@@ -62,10 +67,69 @@ def long_lowess(
     the values of x are few enough to have a cell each. Other columns are kept. Keys must not be
     NULL. The number of cells grows as the `span` shrinks, which must be at least `MIN_SPAN`.
     """
-    if not MIN_SPAN <= span <= 1:
-        raise ValueError(f"the span must lie between {MIN_SPAN} and 1")
-    complete = points.dropna(subset=["x", "y"])
-    rows, n_series, n_cells = _in_cells(complete, list(keys), span, resolution)
+    rows = _robustly_smoothed(points, keys, [span], reweightings, resolution)
+    return rows.select(*(name for name in points.columns if name != "smoothed"), "smoothed")
+
+
+def jackknife_lowess(
+    points: DataFrame,
+    keys: Sequence[str],
+    spans: Sequence[Fraction],
+    reweightings: int = 3,
+    resolution: int = RESOLUTION,
+) -> DataFrame:
+    """The points of `long_lowess` once per `span`, judged by leaving out each `fold` in turn.
+
+    `fold` is a whole number, of which there should be few; points that resemble each other, such as
+    those of one site, belong in the same. `held_out` is the curve without the point's own fold, and
+    `std_error` the jackknife's estimate for `smoothed`. They are NULL where the other folds give no
+    line. All curves share the robustness weights of the widest span, fitted to all folds.
+    """
+    spans, curve = sorted(set(spans)), [*keys, "_span_no"]
+    rows = checkpoint(_robustly_smoothed(points, keys, spans, reweightings, resolution))
+    cells = aggregate(rows, [*keys, *_CELL, "fold"], **_MOMENTS)
+    cells = spread(derive(cells, _span_no=f"explode(sequence(0, {len(spans) - 1}))"), curve)
+    results = ("smoothed", "held_out", "std_error")
+    ends = ", ".join(f"_{name}_{end} double" for name in results for end in ("low", "high"))
+    columns = f"_cell bigint, fold bigint, _span double, {ends}"
+    fits = apply_per_group(cells, curve, partial(_fit_without_folds, spans), columns)
+    fits = broadcast_if_small(*checkpoint_counting(fits, "true"))
+    added = {"span": "_span", **{name: nan_to_null(_between_ends(name)) for name in results}}
+    added["smoothed"] = f"coalesce({added['smoothed']}, y)"
+    judged = derive(rows.join(fits, [*keys, "_cell", "fold"]), **added)
+    return judged.select(*(name for name in points.columns if name not in added), *added)
+
+
+def errors_by_span(curves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and `span` of `jackknife_lowess`: its errors on the `n_scored` points it predicts.
+
+    Of the spans that predict the most points, the one of least absolute error is `chosen`, and the
+    widest among equals. A span that predicts no point is left out.
+    """
+    errors = aggregate(
+        curves.where("held_out IS NOT NULL"),
+        [*keys, "span"],
+        n_scored="count(*)",
+        held_out_mae="avg(abs(y - held_out))",
+        held_out_rmse="sqrt(avg(pow(y - held_out, 2)))",
+        mean_std_error="avg(std_error)",
+    )
+    order = f"n_scored DESC, {rounded('held_out_mae')}, span DESC"
+    return derive(errors, chosen=f"row_number() {over(keys, order)} = 1")
+
+
+def _robustly_smoothed(
+    points: DataFrame,
+    keys: Sequence[str],
+    spans: Sequence[Fraction],
+    reweightings: int,
+    resolution: int,
+) -> DataFrame:
+    """The points in cells that suit all `spans`, `smoothed` at the widest, with their `_trust`."""
+    if not spans or min(spans) < MIN_SPAN or max(spans) > 1:
+        raise ValueError(f"a span is needed, and each must lie between {MIN_SPAN} and 1")
+    complete, span = points.dropna(subset=["x", "y"]), max(spans)
+    rows, n_series, n_cells = _in_cells(complete, list(keys), min(spans), resolution)
     rows = _smoothed(derive(rows, _trust="1D"), keys, span, n_cells)
     for _ in range(reweightings):
         rows = checkpoint(rows)
@@ -76,7 +140,7 @@ def long_lowess(
         bisquare = "pow(1 - pow(least(abs(y - smoothed) / (6 * _typical), 1), 2), 2)"
         weighed = derive(judged, _trust=f"if(_typical < {NOISE}, _trust, {bisquare})")
         rows = _smoothed(weighed.drop("_typical"), keys, span, n_cells)
-    return rows.select(*(name for name in points.columns if name != "smoothed"), "smoothed")
+    return rows
 
 
 def _in_cells(
@@ -131,26 +195,65 @@ def _in_first_cells(
 
 def _smoothed(rows: DataFrame, keys: Sequence[str], span: Fraction, n_cells: int) -> DataFrame:
     """One pass with the robustness weights `_trust`. A point without a line keeps its own y."""
-    cells = spread(aggregate(rows, [*keys, "_cell", "_low", "_high"], **_MOMENTS), keys)
+    cells = spread(aggregate(rows, [*keys, *_CELL], **_MOMENTS), keys)
     columns = "_cell bigint, _at_low double, _at_high double"
     fits = checkpoint(apply_per_group(cells, keys, partial(_fit_cell_ends, span), columns))
     return derive(
         rows.join(broadcast_if_small(fits, n_cells), [*keys, "_cell"]),
-        smoothed=f"nanvl(_at_low + {_ALONG} * (_at_high - _at_low), y)",
+        smoothed=f"nanvl({_between_ends('at')}, y)",
     ).drop("_at_low", "_at_high")
 
 
+def _between_ends(name: str) -> str:
+    """A point's value on the line between those at the low and the high end of its cell."""
+    return f"_{name}_low + {_ALONG} * (_{name}_high - _{name}_low)"
+
+
 def _fit_cell_ends(span: Fraction, key: dict, table: pa.Table) -> dict:
     table = table.sort_by("_cell")
-    cells = {name: table[name].to_numpy() for name in ("_low", "_high", *_MOMENTS)}
+    low, high = _curve({name: table[name].to_numpy() for name in (*_CELL, *_MOMENTS)}, span)
+    return {"_cell": table["_cell"], "_at_low": low, "_at_high": high}
+
+
+def _fit_without_folds(spans: Sequence[Fraction], key: dict, table: pa.Table) -> dict:
+    """For each cell and fold of one series and span, the three results at the cell's ends."""
+    parts = {name: table[name].to_numpy() for name in (*_CELL, "fold", *_MOMENTS)}
+    _, first_part, cell = np.unique(parts["_cell"], return_index=True, return_inverse=True)
+    folds, fold = np.unique(parts["fold"], return_inverse=True)
+    span = spans[key["_span_no"]]
+
+    def curve_of(kept: np.ndarray) -> np.ndarray:
+        cells = {name: parts[name][first_part] for name in _CELL}
+        for name in _MOMENTS:
+            merge = {"first": np.fmin, "last": np.fmax}.get(name, np.add)
+            cells[name] = np.full_like(parts[name][first_part], 0 if merge is np.add else np.nan)
+            merge.at(cells[name], cell[kept], parts[name][kept])
+        return _curve(cells, span)
+
+    refits = np.array([curve_of(fold != left_out) for left_out in range(len(folds))])
+    results = {
+        "smoothed": curve_of(fold >= 0)[:, cell],
+        "held_out": refits[fold, :, cell].T,
+        "std_error": np.sqrt((len(folds) - 1) * refits.var(axis=0))[:, cell],
+    }
+    fits = {"_cell": parts["_cell"], "fold": parts["fold"], "_span": [float(span)] * len(table)}
+    for name, (low, high) in results.items():
+        fits |= {f"_{name}_low": low, f"_{name}_high": high}
+    return fits
+
+
+def _curve(cells: dict[str, np.ndarray], span: Fraction) -> np.ndarray:
+    """Two rows: the local lines' values at the low and the high ends of the ordered `cells`."""
+    if not cells["weight"].any():
+        return np.full((2, len(cells["n"])), np.nan)
     ends = np.column_stack([cells["_low"], cells["_high"]]).ravel()
     counts = np.column_stack([cells["n"] - cells["n"] // 2, cells["n"] // 2]).ravel()
     radii = _radii(ends, counts, max(1, int(span * int(counts.sum()))))
     trusted = {name: values[cells["weight"] > 0] for name, values in cells.items()}
-    step = max(1, BLOCK_PAIRS // len(table))
+    step = max(1, BLOCK_PAIRS // len(cells["n"]))
     blocks = (slice(first, first + step) for first in range(0, len(ends), step))
     values = np.concatenate([_lines(trusted, ends[block], radii[block]) for block in blocks])
-    return {"_cell": table["_cell"], "_at_low": values[0::2], "_at_high": values[1::2]}
+    return values.reshape(-1, 2).T
 
 
 def _radii(places: np.ndarray, counts: np.ndarray, n_nearest: int) -> np.ndarray:
