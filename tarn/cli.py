@@ -17,6 +17,7 @@ OPTION_TYPES = {
     str | None: {},
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
+    Sequence[float]: {"nargs": "+", "type": float},
     date: {"type": date.fromisoformat},
 }
 FOLDERS = {

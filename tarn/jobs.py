@@ -107,6 +107,8 @@ JOBS = {
         pooled.pooled_tree_breakpoints,
         pooled.validate_pooled_trees,
         pooled.apply_pooled_trees,
+        pooled.pooled_surrogate_splits,
+        pooled.predict_years_with_gaps,
         pooled.pooled_oob_predictions,
         pooled.pooled_oob_error_curve,
         pooled.pooled_feature_importances,
@@ -143,6 +145,8 @@ JOBS = {
         forecasts.residual_density,
         forecasts.lowess_chla,
         pooled.pooled_lowess_chla,
+        pooled.validate_pooled_lowess,
+        pooled.pooled_lowess_bands,
         pooled.pooled_lake_trends,
         backtests.forecast_folds,
         backtests.backtest_log_linear,

@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 
 from tarn.functions.numbers import denoised, literal, rounded
 from tarn.functions.windows import over
-from tarn.operators.forecasting.long_smoothing import RESOLUTION, long_lowess
-from tarn.operators.frames import aggregate, derive, small_table, to_long, union_all
+from tarn.operators.forecasting.long_smoothing import (
+    RESOLUTION,
+    errors_by_span,
+    jackknife_lowess,
+    long_lowess,
+)
+from tarn.operators.frames import aggregate, derive, small_table, spread, to_long, union_all
 from tarn.operators.learning.forests import Forest
 from tarn.operators.learning.pooled_forests import Growth, PooledForests, out_of_bag_scores
 from tarn.operators.learning.pooled_trees import fit_pooled_trees
 from tarn.operators.learning.pruning import errors_by_size, predict_from_pooled_nodes, prune
+from tarn.operators.learning.surrogates import predict_with_surrogates, surrogate_splits
 from tarn.operators.selection import exact_quantiles
 from tarn.plans.boundaries import ARC_MODELS, NODE_MODELS, NODE_SUMMARY, SMALL_TREE, SPLIT_SUMMARY
 from tarn.plans.forecasts import weather_responses
@@ -30,6 +36,7 @@ from tarn.sources.tables import YEARLY_VARIABLES, read_table, tables_signature
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 FEATURE_SETTINGS = ("sqrt", "log2", "all", "0.33")
+SPANS = (1 / 10, 1 / 5, 2 / 5, 2 / 3)
 
 
 def pooled_survey_quantiles(
@@ -82,11 +89,16 @@ def pooled_survey_quantiles(
     return saved
 
 
+def _years_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`lake_years`, saved in a part per core, as trees turn a row into hundreds of entries."""
+    return checkpoint(spread(read_table(spark, data_dir, "survey_years"), LAKE_YEAR).distinct())
+
+
 def pooled_regression_trees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """One small tree per network node on its parents, over all lakes, saved as a node table."""
-    nodes = fit_pooled_trees(checkpoint(lake_years(spark, data_dir)), NODE_MODELS, SMALL_TREE)
+    nodes = fit_pooled_trees(_years_on_all_cores(spark, data_dir), NODE_MODELS, SMALL_TREE)
     table = nodes.select("target", "node_no", "feature", *NODE_SUMMARY)
     return OutputFolder(spark, out_dir).save("pooled_trees", table)
 
@@ -95,7 +107,7 @@ def pooled_tree_breakpoints(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Class boundaries common to all lakes: the splits of a one-feature tree per network arc."""
-    nodes = fit_pooled_trees(checkpoint(lake_years(spark, data_dir)), ARC_MODELS, SMALL_TREE)
+    nodes = fit_pooled_trees(_years_on_all_cores(spark, data_dir), ARC_MODELS, SMALL_TREE)
     splits = nodes.select("target", "feature", "node_no", *SPLIT_SUMMARY).dropna(subset="feature")
     return OutputFolder(spark, out_dir).save("pooled_breakpoints", splits)
 
@@ -109,8 +121,9 @@ def _validated_trees(
     spark, limits = out.spark, replace(SMALL_TREE, max_leaves=max_leaves, max_depth=max_depth)
 
     def grow() -> DataFrame:
-        years = derive(lake_years(spark, data_dir), fold=f"pmod(hash(survey_lake_id), {n_folds})")
-        return fit_pooled_trees(checkpoint(years), NODE_MODELS, limits, n_folds=n_folds)
+        fold = f"pmod(hash(survey_lake_id), {n_folds})"
+        years = derive(_years_on_all_cores(spark, data_dir), fold=fold)
+        return fit_pooled_trees(years, NODE_MODELS, limits, n_folds=n_folds)
 
     def cut_back() -> DataFrame:
         return prune(nodes, errors).select("target", "node_no", "feature", *NODE_SUMMARY)
@@ -157,6 +170,53 @@ def apply_pooled_trees(
     return predicted.select(*LAKE_YEAR, "target", "node_no", "prediction", "observed")
 
 
+def pooled_surrogate_splits(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_folds: int = 5,
+    max_leaves: int = SMALL_TREE.max_leaves,
+    max_depth: int = SMALL_TREE.max_depth,
+    max_surrogates: int = 5,
+) -> DataFrame:
+    """For each split of the pruned common trees, the cuts of other variables that mimic it best.
+
+    They tell which measurements can stand in for one that a lake lacks, and how reliably. The table
+    is saved beside the trees, and reused for as long as those are.
+    """
+    out = OutputFolder(spark, out_dir)
+    _, nodes = _validated_trees(out, data_dir, n_folds, max_leaves, max_depth)
+
+    def search() -> DataFrame:
+        years = _years_on_all_cores(spark, data_dir)
+        return surrogate_splits(years, nodes, YEARLY_VARIABLES, max_surrogates)
+
+    signature = f"{out.location('pruned_trees')};{max_surrogates}"
+    return out.depending_on(signature).stage("surrogate_splits", search)
+
+
+def predict_years_with_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_folds: int = 5,
+    max_leaves: int = SMALL_TREE.max_leaves,
+    max_depth: int = SMALL_TREE.max_depth,
+    max_surrogates: int = 5,
+) -> DataFrame:
+    """Every lake-year's summer values by the pruned common trees, also if it lacks predictors.
+
+    Years that have all predictors get the values of `apply_pooled_trees`. In the others, the
+    `pooled_surrogate_splits` decide where a predictor is missing. A stand-in may be of any season,
+    so this fills the gaps of past years and is no forecast.
+    """
+    out = OutputFolder(spark, out_dir)
+    settings = n_folds, max_leaves, max_depth, max_surrogates
+    surrogates = pooled_surrogate_splits(spark, data_dir, out.path, *settings)
+    years, nodes = lake_years(spark, data_dir), out.read("pruned_trees")
+    return predict_with_surrogates(years, nodes, surrogates).drop(*YEARLY_VARIABLES)
+
+
 def _grow(
     spark: SparkSession, data_dir: str, target: str, forests: Sequence[Forest], max_depth: int
 ) -> PooledForests:
@@ -276,6 +336,51 @@ def pooled_lowess_chla(
     return smoothed.select("predictor", "site_id", "ds", "x", "y", "smoothed")
 
 
+def _judged_responses(
+    spark: SparkSession, data_dir: str, spans: Sequence[float], n_folds: int, resolution: int
+) -> DataFrame:
+    """The curves of `pooled_lowess_chla` at all `spans`, with each site's months in one fold."""
+    if n_folds < 2:
+        raise ValueError("curves are validated on at least two folds")
+    points = derive(weather_responses(spark, data_dir), fold=f"pmod(hash(site_id), {n_folds})")
+    shares = [Fraction(span).limit_denominator(1000) for span in spans]
+    return jackknife_lowess(points, ["predictor"], shares, resolution=resolution)
+
+
+def validate_pooled_lowess(
+    spark: SparkSession,
+    data_dir: str,
+    spans: Sequence[float] = SPANS,
+    n_folds: int = 10,
+    resolution: int = RESOLUTION // 4,
+) -> DataFrame:
+    """How well the common curves of chlorophyll, at each span, predict sites that they never saw.
+
+    The cells are cut for the narrowest span, so a lower `resolution` serves than for one curve.
+    """
+    curves = _judged_responses(spark, data_dir, spans, n_folds, resolution)
+    return errors_by_span(curves, ["predictor"])
+
+
+def pooled_lowess_bands(
+    spark: SparkSession,
+    data_dir: str,
+    spans: Sequence[float] = SPANS,
+    n_folds: int = 10,
+    resolution: int = RESOLUTION // 4,
+) -> DataFrame:
+    """The common curves of chlorophyll at their best span, with a standard error at every month.
+
+    The span is the one that `validate_pooled_lowess` chooses. The error comes from leaving out
+    whole sites, so it allows for the months of a site being alike.
+    """
+    curves = _judged_responses(spark, data_dir, spans, n_folds, resolution)
+    chosen = errors_by_span(curves, ["predictor"]).where("chosen")
+    best = curves.join(F.broadcast(chosen), ["predictor", "span"], "left_semi")
+    results = ("span", "smoothed", "std_error", "held_out")
+    return best.select("predictor", "site_id", "ds", "x", "y", *results)
+
+
 def pooled_lake_trends(
     spark: SparkSession, data_dir: str, span: float = 0.2, resolution: int = RESOLUTION
 ) -> DataFrame:
