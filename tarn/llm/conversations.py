@@ -4,14 +4,14 @@ Spark orders the turns and finds their faults. What is left of a conversation is
 of symbols, and a task solves all its sequences together on one `grammar`.
 
 A conversation that is too long for that is cut into pieces. Each piece reports only its transfer
-matrix, the product of these tells in which state every piece begins and ends, and the pieces are
-then repaired side by side. The edits are the same wherever the cuts fall.
+matrix, `piece_states` finds from these in which state every piece begins and ends, and the pieces
+are then repaired side by side. The edits are the same wherever the cuts fall.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -22,15 +22,18 @@ from tarn.functions.windows import over
 from tarn.llm import turn_edits
 from tarn.llm.arrays import objects, offsets_of
 from tarn.llm.expressions import with_group_totals
-from tarn.llm.grammar import product, spell, transfers
-from tarn.llm.tasks import add_columns, map_groups, map_partitions
-from tarn.llm.turn_edits import END, OPENING, STATES, Costs, apply_audit
+from tarn.llm.grammar import spell, transfers
+from tarn.llm.piece_states import ALONE, surroundings
+from tarn.llm.tasks import add_columns, map_partitions
+from tarn.llm.turn_edits import END, OPENING, Costs, apply_audit
 from tarn.operators.frames import aggregate, broadcast_if_small, derive
 from tarn.session import checkpoint, checkpoint_counting
 
 FAULTS = ("blank", "duplicate", "truncated")
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 PIECE_TURNS = 2048
+# A task multiplies the matrices of as many pieces as a piece has turns, but at least of so many.
+MIN_RUN_PIECES = 8
 
 _LAST_MARK = r"right(rtrim(' \t\n\u000B\u000C\r', text), 1)"
 _FAULT = """CASE WHEN last_mark = '' THEN 'blank' WHEN seen THEN 'duplicate'
@@ -118,13 +121,7 @@ def _whole(rows: DataFrame) -> DataFrame:
     """Each short conversation as one piece."""
     same = over(["conversation", "xxhash64(role, text)", "role", "text"], "turn")
     marked = derive(rows.repartition("conversation"), seen=f"row_number() {same} > 1", piece="0L")
-    return derive(
-        _gathered(marked),
-        entry=str(OPENING),
-        exit="int(NULL)",
-        turn_before="bigint(NULL)",
-        role_before="string(NULL)",
-    )
+    return derive(_gathered(marked), **ALONE)
 
 
 def _pieces(rows: DataFrame, costs: Costs, piece_turns: int) -> DataFrame:
@@ -148,10 +145,7 @@ def _pieces(rows: DataFrame, costs: Costs, piece_turns: int) -> DataFrame:
         "element_at(rows, -1).turn AS turn",
         "left(element_at(rows, -1).role, 1) AS role",
     )
-    matrices = add_columns(ends, "symbols", partial(_ways, costs), "ways array<array<bigint>>")
-    columns = f"""{rows.select("conversation").schema.toDDL()}, piece bigint, entry int, exit int,
-        turn_before bigint, role_before string"""
-    states = map_groups(matrices.drop("symbols"), "conversation", partial(_chain, costs), columns)
+    states = surroundings(ends, costs, max(piece_turns, MIN_RUN_PIECES))
     return pieces.join(states, ["conversation", "piece"])
 
 
@@ -163,39 +157,6 @@ def _gathered(marked: DataFrame) -> DataFrame:
     return derive(pieces, symbols="binary(array_join(rows.symbol, ''))")
 
 
-def _ways(costs: Costs, symbols: pa.Array) -> dict:
-    """Each piece's matrix as a list of (entry, exit, cost), in its order and without audits."""
-    matrices = transfers(objects(symbols), costs.terminals())
-    return {
-        "ways": [
-            [(entry, state, cost) for entry in STATES for state, (cost, _) in matrix[entry].items()]
-            for matrix in matrices
-        ]
-    }
-
-
-def _chain(costs: Costs, pieces: pa.Table) -> dict:
-    """Multiply the matrices of one conversation. A piece's exit stands in for its audit."""
-
-    def matrix(ways: pa.ListScalar) -> list[dict]:
-        rows = [{} for _ in STATES]
-        for entry, state, cost in ways.as_py():
-            rows[entry][state] = cost, str(state)
-        return rows
-
-    pieces = pieces.sort_by("piece")
-    total = product(reduce(product, map(matrix, pieces["ways"])), costs.terminals()[END])
-    between = [int(state) for state in spell(total[OPENING][OPENING][1]).rstrip("I")[:-1]]
-    return {
-        "conversation": pieces["conversation"],
-        "piece": pieces["piece"],
-        "entry": [OPENING, *between],
-        "exit": [*between, None],
-        "turn_before": [None, *pieces["turn"].to_pylist()[:-1]],
-        "role_before": [None, *pieces["role"].to_pylist()[:-1]],
-    }
-
-
 def _repaired(pieces: DataFrame, costs: Costs) -> DataFrame:
     """Each piece's `COUNTS`, `audit` and `repaired` turns. One without an `exit` is the last."""
     turn_before = "IF(i = 0, turn_before, get(rows, i - 1).turn)"

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tarn.llm import piece_states
 from tarn.llm.conversations import repair_conversations
 from tarn.llm.grammar import re_pair, spell, transfers
 from tarn.llm.queries import repaired_conversations
@@ -104,6 +105,24 @@ def test_a_huge_conversation_is_repaired_in_bounded_pieces(spark):
     assert report == [(1000, 2, 2001, audit)]
 
 
+def test_many_pieces_are_joined_level_by_level_in_bounded_runs(spark, monkeypatch):
+    def recording(runs, key, *work):
+        longest.append(runs.groupBy(key).count().selectExpr("max(count)").first()[0])
+        return map_groups(runs, key, *work)
+
+    longest, map_groups, rng = [], piece_states.map_groups, random.Random(1)
+    monkeypatch.setattr(piece_states, "map_groups", recording)
+    rows = [
+        (conv_id, 2 * turn, rng.choice(ROLES), rng.choice([f"{turn}.", f"{turn}.", f"{turn}", ""]))
+        for conv_id, n_turns in {None: 900, 1: 70, 2: 9}.items()
+        for turn in range(n_turns)
+    ]
+    whole, cut = (repair_conversations(table(spark, rows), piece_turns=n) for n in (2048, 4))
+    assert tuples(cut.report()) == tuples(whole.report())
+    assert tuples(cut.turns()) == tuples(whole.turns())
+    assert len(longest) >= 5 and max(longest) == 8
+
+
 def test_empty_tables_and_conversations(spark):
     repairs = repair_conversations(table(spark, []))
     assert repairs.report().collect() == repairs.turns().collect() == []
