@@ -11,7 +11,17 @@ from tarn.llm.minhash_dedup import keep_first_copies, near_duplicate_groups
 from tarn.llm.minmax import Banding
 from tarn.llm.queries import minhash_components
 from tarn.operators import frames
-from tests.llm.support import ODD_TEXTS, documents, edited, in_order, prose, stored_rows, tuples
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    in_order,
+    prose,
+    sql_result,
+    stored_rows,
+    tuples,
+)
+from tests.support import assert_same_rows
 
 
 def shingles(text, n):
@@ -125,4 +135,6 @@ def test_an_empty_table(spark):
 
 def test_stored_documents(spark, sample_dir):
     expected = brute_force(stored_rows(sample_dir, "documents", "doc_id", "text"))
-    assert tuples(minhash_components(spark, sample_dir)) == expected
+    found = minhash_components(spark, sample_dir)
+    assert tuples(found) == expected
+    assert_same_rows(found, sql_result("minhash_components", sample_dir))
