@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tarn.functions.numbers import literal, long_array
-from tarn.functions.statistics import count_below
 from tarn.functions.windows import over
 from tarn.operators.frames import aggregate, broadcast_if_small, derive, union_all
 from tarn.session import checkpoint, checkpoint_counting
 
 N_PIVOTS = 511
+# A sketch costs many times what counting does. The first one therefore sees so many rows of each
+# task, and then only one in `THINNING`.
+SKETCHED_ROWS, THINNING = 1 << 15, 32
 
 # A bracket is known by its key, by that key's number of values, and by how many lie below it.
 _BRACKET = ["_key", "_size", "_below"]
@@ -39,7 +41,7 @@ def exact_quantiles(
     rows = rows.select(*_BRACKET, "value")
     settled = []
     while True:
-        rows = _with_slots(rows, n_pivots)
+        rows = _with_slots(rows, rows if settled else _thinned(rows), n_pivots)
         slots, n_open = checkpoint_counting(_wanted_slots(rows, places), "_low < _high")
         settled.append(slots.where("_low = _high"))
         if not n_open:
@@ -60,19 +62,27 @@ def exact_quantiles(
     return found.selectExpr("_key.*", "n_values", f"{between} AS quantiles")
 
 
-def _with_slots(rows: DataFrame, n_pivots: int) -> DataFrame:
+def _thinned(rows: DataFrame) -> DataFrame:
+    """The rows that propose the first pivots. A key without any gets its own in the next pass."""
+    place_in_task = f"monotonically_increasing_id() % {1 << 33}"
+    return rows.where(f"{place_in_task} < {SKETCHED_ROWS} OR rand(0) * {THINNING} < 1")
+
+
+def _with_slots(rows: DataFrame, sketched: DataFrame, n_pivots: int) -> DataFrame:
     """Add each value's `_slot` in its bracket: odd on a pivot, and even between two.
 
-    Pivots are values themselves, so every pass settles some. They are saved because a sketch that
-    is computed again may propose others.
+    Pivots are values of `sketched`, so each settles some rows. They are saved because a sketch that
+    is computed again may propose others. Each step of the binary search is a projection, which
+    Spark compiles together with the join, so that the pivots are never copied into a row.
     """
     shares = long_array(((i + 0.5) / n_pivots for i in range(n_pivots)), "double")
     proposed = f"array_distinct(percentile_approx(value, {shares}, {4 * n_pivots}))"
-    pivots, n_brackets = checkpoint_counting(aggregate(rows, _BRACKET, _pivots=proposed), "true")
-    placed = derive(
-        rows.join(broadcast_if_small(pivots, n_brackets * n_pivots), _BRACKET),
-        _place=count_below("_pivots", "value", n_pivots),
-    )
+    pivots, n_lists = checkpoint_counting(aggregate(sketched, _BRACKET, _pivots=proposed), "true")
+    pivots = broadcast_if_small(pivots, n_lists * n_pivots)
+    placed = derive(rows.join(pivots, _BRACKET, "left"), _place="0")
+    for step in (1 << bit for bit in reversed(range(n_pivots.bit_length()))):
+        is_beyond = f"get(_pivots, _place + {step - 1}) < value"
+        placed = derive(placed, _place=f"_place + if({is_beyond}, {step}, 0)")
     slot = "2 * _place + int(get(_pivots, _place) <=> value) AS _slot"
     return placed.selectExpr(*rows.columns, slot)
 
