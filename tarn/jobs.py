@@ -18,6 +18,7 @@ from tarn.plans import (
     outlines,
     pooled,
     predictors,
+    readings,
     rivers,
     seasonal,
     stations,
@@ -117,6 +118,8 @@ JOBS = {
         pooled.validate_pooled_lowess,
         pooled.pooled_lowess_bands,
         pooled.pooled_lake_trends,
+        readings.describe_gauge_readings,
+        readings.phosphorus_response_curves,
         networks.fit_discrete_network,
         networks.fit_smoothed_network,
         networks.fit_tercile_network,

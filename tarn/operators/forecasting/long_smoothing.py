@@ -27,14 +27,16 @@ from pyspark.sql import DataFrame
 from tarn.functions.numbers import NOISE, nan_to_null, rounded
 from tarn.functions.statistics import count_below
 from tarn.functions.windows import over
-from tarn.operators.forecasting.smoothing import BLOCK_PAIRS, MIN_POINTS
-from tarn.operators.frames import aggregate, broadcast_if_small, derive, spread
+from tarn.operators.forecasting.smoothing import BLOCK_PAIRS, MIN_POINTS, lowess
+from tarn.operators.frames import aggregate, broadcast_if_small, derive, split_by_size, spread
 from tarn.operators.groups import apply_per_group
 from tarn.operators.selection import exact_quantiles
 from tarn.session import checkpoint, checkpoint_counting
 
 # About so many cells lie across a window's radius. A stretch has at most 110 times as many in all.
 RESOLUTION = 256
+# Up to so many points, weighing every pair costs about as much as weighing every pair of cells.
+MAX_PAIRED = 2000
 MAX_DIVISIONS = 3
 MIN_SPAN = Fraction(1, 100)
 # No scale is under this share of the whole range, which bounds the cells on each side of a median.
@@ -71,6 +73,29 @@ def long_lowess(
     return rows.select(*(name for name in points.columns if name != "smoothed"), "smoothed")
 
 
+def lowess_any_length(
+    points: DataFrame,
+    keys: Sequence[str],
+    span: Fraction = Fraction(2, 3),
+    reweightings: int = 3,
+    max_paired: int = MAX_PAIRED,
+) -> DataFrame:
+    """What `lowess` gives, for many series of which a few may be very long.
+
+    Series of up to `max_paired` complete points are smoothed exactly, side by side in one shuffle.
+    The others go through `long_lowess`, so that no task holds one whole, and their values are
+    marked as `interpolated`. Keys must not be NULL.
+    """
+    _check_spans([span])
+    complete = checkpoint(points.select(*keys, "ds", "x", "y").dropna(subset=["x", "y"]))
+    short, long = split_by_size(complete, keys, max_paired)
+    exact = derive(lowess(short, keys, span, reweightings), interpolated="false")
+    if long is None:
+        return exact
+    gridded = long_lowess(long, keys, span, reweightings)
+    return exact.unionByName(derive(gridded, interpolated="true"))
+
+
 def jackknife_lowess(
     points: DataFrame,
     keys: Sequence[str],
@@ -118,6 +143,11 @@ def errors_by_span(curves: DataFrame, keys: Sequence[str]) -> DataFrame:
     return derive(errors, chosen=f"row_number() {over(keys, order)} = 1")
 
 
+def _check_spans(spans: Sequence[Fraction]) -> None:
+    if not spans or min(spans) < MIN_SPAN or max(spans) > 1:
+        raise ValueError(f"a span is needed, and each must lie between {MIN_SPAN} and 1")
+
+
 def _robustly_smoothed(
     points: DataFrame,
     keys: Sequence[str],
@@ -126,8 +156,7 @@ def _robustly_smoothed(
     resolution: int,
 ) -> DataFrame:
     """The points in cells that suit all `spans`, `smoothed` at the widest, with their `_trust`."""
-    if not spans or min(spans) < MIN_SPAN or max(spans) > 1:
-        raise ValueError(f"a span is needed, and each must lie between {MIN_SPAN} and 1")
+    _check_spans(spans)
     complete, span = points.dropna(subset=["x", "y"]), max(spans)
     rows, n_series, n_cells = _in_cells(complete, list(keys), min(spans), resolution)
     rows = _smoothed(derive(rows, _trust="1D"), keys, span, n_cells)

@@ -66,6 +66,7 @@ def lowess(
 
     Each point gets the value of a line through the `span` of points nearest in x. A key's points
     are weighed against each other in one task, block by block; the time grows with their square.
+    Use `lowess_any_length` where no calendar bounds them.
     """
     complete = spread(points.select(*keys, "ds", "x", "y").dropna(subset=["x", "y"]), keys)
     columns = "ds date, x double, y double, smoothed double"

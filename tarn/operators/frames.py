@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from tarn.functions.numbers import literal
 from tarn.functions.windows import SO_FAR, over
-from tarn.session import task_count
+from tarn.session import checkpoint_counting, task_count
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -107,6 +107,22 @@ def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(n_rows) else df.hint("merge")
 
 
+def split_by_size(
+    df: DataFrame, keys: Sequence[str], max_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that have at most `max_rows`, and those of the others if there are any.
+
+    NULL is a key like any other. Counting reads `df` once more, so it should be saved.
+    """
+    keyed = derive(df, _key=f"struct({', '.join(keys)})")
+    sizes = aggregate(keyed, ["_key"], n="count(*)")
+    large, n_large = checkpoint_counting(sizes.where(f"n > {max_rows}").drop("n"), "true")
+    if not n_large:
+        return df, None
+    large = broadcast_if_small(large, n_large)
+    return tuple(keyed.join(large, "_key", how).drop("_key") for how in ("left_anti", "left_semi"))
+
+
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """The names of the numeric columns of `df`, less those in `exclude`."""
     return [

@@ -9,10 +9,14 @@ from tarn.functions.classes import bin_number
 from tarn.functions.numbers import NOISE, denoised, is_constant, literal, nan_to_null, rounded
 from tarn.functions.statistics import array_mean, sorted_quantile, sum_of_squares
 from tarn.functions.windows import over
-from tarn.operators.frames import aggregate, derive, numeric_columns, to_long
+from tarn.operators.frames import aggregate, derive, numeric_columns, split_by_size, to_long
+from tarn.operators.selection import exact_quantiles
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+FIVE_NUMBERS = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
 WHISKER_REACH = 1.5
+# So many values are an array of under a megabyte.
+MAX_GATHERED = 100_000
 
 
 def _per_column(
@@ -35,7 +39,7 @@ def _sorted_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     """Each key's values of each column as a sorted array, from which exact quantiles are read.
 
     For tables with one row per key and day, period or year, whose groups the calendar bounds.
-    Use `approx_quantiles` for raw readings and for pooled samples.
+    Use `describe_any_size` or `approx_quantiles` for raw readings and for pooled samples.
     """
     lists = _per_column(df, keys, {c: {"_values": f"collect_list(double({c}))"} for c in columns})
     return derive(lists, _values="sort_array(_values)", n_values="bigint(size(_values))")
@@ -85,20 +89,57 @@ def observed_extent(daily: DataFrame, keys: Sequence[str], columns: Sequence[str
     return _per_column(daily, keys, statistics)
 
 
-def describe(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of each column."""
+def describe(
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    shares: Mapping[str, float] = FIVE_NUMBERS,
+) -> DataFrame:
+    """Count, mean, sample standard deviation and the named exact quantiles of each column."""
     centred = derive(_sorted_values(df, keys, columns), _mean=array_mean("_values"))
     squares = sum_of_squares("_values", "_mean")
     figures = {
         "mean_value": "_mean",
         "std_value": f"if(n_values > 1, sqrt({squares} / (n_values - 1)), NULL)",
-        **_quantiles({"min_value": 0.0, **QUARTILES, "max_value": 1.0}),
+        **_quantiles(shares),
     }
     return derive(centred, **figures).selectExpr(
         *keys, "var_name", "n_values", *(f"{denoised(name)} AS {name}" for name in figures)
     )
 
 
+def describe_any_size(
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    shares: Mapping[str, float] = FIVE_NUMBERS,
+    max_gathered: int = MAX_GATHERED,
+) -> DataFrame:
+    """What `describe` gives, for a saved table in which a key may hold any share of the rows.
+
+    Keys of up to `max_gathered` rows are sorted as arrays, however many such keys there are. The
+    values of the others are never brought together: their quantiles are found by counting, and are
+    as exact.
+    """
+    small, large = split_by_size(df.select(*keys, *columns), keys, max_gathered)
+    described = describe(small, keys, columns, shares)
+    if large is None:
+        return described
+    values = derive(to_long(large, keys, columns), _series=f"struct({', '.join(keys)}, var_name)")
+    moments = aggregate(
+        values,
+        ["_series"],
+        n_values="count(value)",
+        mean_value=denoised("avg(value)"),
+        std_value=denoised("stddev_samp(value)"),
+    )
+    quantiles = exact_quantiles(values, ["_series"], list(shares.values())).selectExpr(
+        "_series", *(f"{denoised(f'quantiles[{i}]')} AS {name}" for i, name in enumerate(shares))
+    )
+    joined = moments.join(quantiles, "_series", "left").select("_series.*", "*").drop("_series")
+    return described.unionByName(joined)
+
+
 def quantile_bounds(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Mapping[str, float]
 ) -> DataFrame:
