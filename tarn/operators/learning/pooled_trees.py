@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import denoised, literal, long_array, rounded
+from tarn.functions.numbers import denoised, long_array, rounded
 from tarn.functions.statistics import count_below
 from tarn.functions.windows import SO_FAR, over
 from tarn.operators.frames import aggregate, broadcast_if_small, derive, small_table
@@ -171,8 +171,8 @@ def _per_tree(rows: DataFrame, trees: Sequence[_Tree]) -> DataFrame:
 def _routed(rows: DataFrame, trees: Sequence[_Tree], labels: Mapping[tuple, int]) -> DataFrame:
     """The rows `_per_tree` that reach a (tree, node) of `labels`, with that label as `leaf`.
 
-    The splits are looked up in arrays. As nested conditions, dozens of trees would be more code
-    than Spark can compile.
+    The splits are looked up in arrays, by one projection per level. As nested conditions, dozens of
+    trees would be more code than Spark can compile, and a loop over the levels is not compiled.
     """
     stops, steps = [(tree, 1) for tree in trees], []
     for tree, node in stops:
@@ -186,10 +186,11 @@ def _routed(rows: DataFrame, trees: Sequence[_Tree], labels: Mapping[tuple, int]
     x = f"xs[{feature}]"
     # Only a held-out value can lie in the gap between the two sides.
     goes_left = f"{x} <= {last_left} OR unseen AND {rounded(x)} <= {rounded(threshold)}"
-    levels = f"array_repeat(0, {max(node for _, node in stops).bit_length() - 1})"
-    end = f"aggregate({levels}, place, (stop, level) -> {left_child} + if({goes_left}, 0, 1))"
-    label = f"{long_array((labels.get(stop, -1) for stop in stops), 'int')}[{end}]"
-    return derive(_per_tree(rows, trees), leaf=f"explode(array_remove(array({label}), -1))")
+    routed = derive(_per_tree(rows, trees), stop="place")
+    for _ in range(max(node for _, node in stops).bit_length() - 1):
+        routed = derive(routed, stop=f"{left_child} + if({goes_left}, 0, 1)")
+    label = f"{long_array((labels.get(stop, -1) for stop in stops), 'int')}[stop]"
+    return derive(routed, leaf=f"explode(array_remove(array({label}), -1))")
 
 
 def _entries(rows: DataFrame, trees: Sequence[_Tree], leaves: Sequence[tuple]) -> DataFrame:
