@@ -34,6 +34,8 @@ COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 PIECE_TURNS = 2048
 # A task multiplies the matrices of as many pieces as a piece has turns, but at least of so many.
 MIN_RUN_PIECES = 8
+# Turns are numbered by running sums within blocks of so many pieces, and then over the blocks.
+BLOCK_PIECES = 1 << 16
 
 _LAST_MARK = r"right(rtrim(' \t\n\u000B\u000C\r', text), 1)"
 _FAULT = """CASE WHEN last_mark = '' THEN 'blank' WHEN seen THEN 'duplicate'
@@ -56,9 +58,7 @@ class Repairs:
         """The repaired turns: `conv_id`, `turn` from 0, `role`, `text` and `edit` (K, R or I)."""
         rows = self.whole.selectExpr("conversation", "repaired", "0L AS earlier")
         if self.pieces is not None:
-            sizes = self.pieces.selectExpr("conversation", "piece", "size(repaired) AS n")
-            sizes = derive(sizes, earlier=f"sum(n) {over(['conversation'], 'piece')} - n")
-            placed = self.pieces.join(sizes, ["conversation", "piece"])
+            placed = self.pieces.join(_earlier_turns(self.pieces), ["conversation", "piece"])
             rows = rows.union(placed.select(*rows.columns))
         return rows.selectExpr("*", "posexplode(repaired) AS (place, row)").selectExpr(
             "conversation.conv_id", "earlier + place AS turn", "row.*"
@@ -206,6 +206,19 @@ def _solve(costs: Costs, tasks: pa.StructArray) -> dict:
     }
 
 
+def _earlier_turns(pieces: DataFrame) -> DataFrame:
+    """Per `conversation` and `piece`, how many repaired turns come `earlier`."""
+    block = ["conversation", "block"]
+    sizes = pieces.selectExpr(
+        "conversation", "piece", f"piece DIV {BLOCK_PIECES} AS block", "size(repaired) AS n"
+    )
+    bases = aggregate(sizes, block, n="sum(n)").selectExpr(
+        *block, f"sum(n) {over(['conversation'], 'block')} - n AS base"
+    )
+    earlier = f"base + sum(n) {over(block, 'piece')} - n AS earlier"
+    return sizes.join(bases, block).selectExpr("conversation", "piece", earlier)
+
+
 def _joined_reports(pieces: DataFrame, columns: str) -> DataFrame:
     """One report from the pieces of each conversation.
 

@@ -134,3 +134,16 @@ def test_stored_conversations(spark, sample_dir):
     rows = stored_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
     repaired = repaired_conversations(spark, sample_dir)
     assert tuples(repaired.drop("edit")) == plain_turns(by_conversation(rows))
+
+
+def test_turns_are_numbered_across_blocks_of_pieces(spark, monkeypatch):
+    monkeypatch.setattr("tarn.llm.conversations.BLOCK_PIECES", 3)
+    # The turns are made up for the test, with random roles and some repeated texts.
+    turns = spark.range(300).selectExpr(
+        "id % 2 AS conv_id",
+        "id AS turn",
+        "IF(hash(id) > 0, 'user', 'assistant') AS role",
+        "pmod(hash(id, 1), 200) || '.' AS text",
+    )
+    in_pieces = repair_conversations(turns, piece_turns=20).turns()
+    assert sorted(in_pieces.collect()) == sorted(repair_conversations(turns).turns().collect())
