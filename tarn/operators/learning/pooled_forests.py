@@ -211,7 +211,10 @@ class PooledForests:
             count_below(long_array(sorted(set(edges[name])), "double"), name, growth.n_bins)
             for name in self.features
         )
-        n_parts = min(n_rows // growth.rows_per_task + 2, task_count(df.sparkSession))
+        # Every part sends a whole set of histograms, however few rows it has. So there is at most
+        # one per core, and any further tasks come from dealing the trees into teams.
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        n_parts = min(n_rows // growth.rows_per_task + 2, cores)
         rows = complete.selectExpr(
             *self.keys,
             f"double({self.target}) AS _y",

@@ -146,3 +146,10 @@ def test_one_row_has_no_prediction_and_no_rows_no_ranking(spark, tmp_path):
     assert alone.n_oob_trees.tolist() == [0, 0] and alone.oob_prediction.isna().all()
     assert pooled.pooled_feature_importances(spark, write_tables(tmp_path), max_depth=2).isEmpty()
     assert pooled.pooled_predictor_selection(spark, str(tmp_path), max_depth=1).isEmpty()
+
+
+def test_sets_of_histograms_are_bounded_by_the_cores(spark, forests, monkeypatch):
+    monkeypatch.setattr("tarn.operators.learning.pooled_forests.task_count", lambda spark: 16)
+    many_tasks = grown(spark, planted_rows(), rows_per_task=10)
+    assert many_tasks._rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert curve(many_tasks) == curve(forests)
