@@ -3,13 +3,16 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from tarn.functions.numbers import literal
 from tarn.functions.windows import over
-from tarn.operators.frames import aggregate, derive
+from tarn.operators.frames import aggregate, broadcast_if_small, derive, union_all
+from tarn.session import checkpoint_counting
+
+READINGS_PER_TASK = 500_000
 
 
 def daily_means(
@@ -24,14 +27,49 @@ def daily_means(
     return aggregate(readings, [*keys, time], **means)
 
 
-def align_to_spine(spine: DataFrame, sources: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
-    """Attach each source to the rows of `spine`, and discard its rows that the spine lacks.
+def gather_series(
+    sources: Sequence[DataFrame], keys: Sequence[str], time: str = "obs_date"
+) -> list[DataFrame]:
+    """Readings partitioned alike by `keys`, so that no later step per key moves a day again.
 
-    Frames from `daily_means` are already partitioned alike, so merging them moves no data.
+    The partitions grow in number with the readings, and not in size. A key with over two readings
+    per day of its record is first reduced to its `daily_means` by all tasks, so however many gauges
+    it has, one task gets no more of it than that. Other columns must therefore be numbers.
     """
-    return reduce(
-        lambda left, right: left.join(right.hint("merge"), list(on), "left"), sources, spine
+    dates = union_all(
+        source.selectExpr(f"{number} AS _source", *keys, time)
+        for number, source in enumerate(sources)
     )
+    span = f"coalesce(datediff(max({time}), min({time})), 0) + 1"
+    sizes = aggregate(dates, ["_source", *keys], n_rows="count(*)", n_days=span)
+    is_crowded = [f"crowded AND _source = {number}" for number in range(len(sources))]
+    sizes, *counts = checkpoint_counting(derive(sizes, crowded="n_rows > 2 * n_days"), *is_crowded)
+    (n_rows,) = sizes.selectExpr("coalesce(sum(if(crowded, n_days, n_rows)), 0)").first()
+    cores = sizes.sparkSession.sparkContext.defaultParallelism
+    n_parts = cores * (n_rows // (cores * READINGS_PER_TASK) + 1)
+
+    def gather(readings: DataFrame, condition: str, n_crowded: int) -> DataFrame:
+        if n_crowded:
+            crowded = broadcast_if_small(sizes.where(condition).select(*keys), n_crowded)
+            many, few = (readings.join(crowded, list(keys), how) for how in ("semi", "anti"))
+            columns = [column for column in readings.columns if column not in (*keys, time)]
+            readings = daily_means(many, keys, columns, time).unionByName(few)
+        return readings.repartition(n_parts, *keys)
+
+    return list(map(gather, sources, is_crowded, counts))
+
+
+def align_to_spine(spine: DataFrame, sources: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
+    """The `daily_means` of `spine` and of all sources, on the days that the spine has.
+
+    `on` names the keys and then the day. The frames are stacked and averaged together, which unlike
+    a join sorts nothing, and moves no data if they come from `gather_series`.
+    """
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    readings = reduce(stack, sources, derive(spine, _on_spine="1D"))
+    *keys, time = on
+    days = daily_means(readings, keys, [c for c in readings.columns if c not in on], time)
+    return days.where("_on_spine IS NOT NULL").drop("_on_spine")
 
 
 def merge_outer(sources: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:

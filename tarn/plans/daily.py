@@ -5,10 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.operators.align import align_to_spine, daily_means
+from tarn.operators.align import align_to_spine, gather_series
 from tarn.operators.clean import clip_lower, slice_time
 from tarn.operators.flags import Rule, quantile_flags, threshold_flags
-from tarn.plans.lakes import ECOLOGY, SITE, SITE_DAY, lake_days
+from tarn.plans.lakes import ECOLOGY, SITE, SITE_DAY, lake_readings, spliced_days
 from tarn.sources.store import CSV, OutputFolder
 from tarn.sources.tables import read_table
 
@@ -50,19 +50,23 @@ def clean_weather(readings: DataFrame) -> DataFrame:
     return clip_lower(readings, ["rr"], 0.0)
 
 
-def _source_days(
-    spark: SparkSession, data_dir: str, table: str, variables: Sequence[str], start: date | None
-) -> DataFrame:
+def _readings(spark: SparkSession, data_dir: str, table: str, start: date | None) -> DataFrame:
     readings = read_table(spark, data_dir, table)
-    columns = SOURCES[table]
+    if table == "lake_samples":
+        return lake_readings(readings, ["chla", "tp"])
+    readings = clean_weather(readings) if table == "weather_daily" else readings
+    return slice_time(readings, start).select(*SITE_DAY, *SOURCES[table].values())
+
+
+def _measurements(
+    table: str, readings: DataFrame, variables: Sequence[str], start: date | None
+) -> DataFrame:
     if table == "lake_samples":
         # The splice looks at a site's whole record, so it comes before the cut.
-        days = slice_time(lake_days(readings, ["chla", "tp"]), start)
-    else:
-        readings = clean_weather(readings) if table == "weather_daily" else readings
-        days = daily_means(slice_time(readings, start), SITE, list(columns.values()))
+        readings = slice_time(spliced_days(readings), start)
+    columns = SOURCES[table]
     wanted = (f"{column} AS {name}" for name, column in columns.items() if name in variables)
-    return days.selectExpr(*SITE_DAY, *wanted)
+    return readings.selectExpr(*SITE_DAY, *wanted)
 
 
 def daily_measurements(
@@ -72,18 +76,23 @@ def daily_measurements(
     start: date | None = RECORD_START,
 ) -> DataFrame:
     """Daily means of `variables` on each site's weather days. Only their tables are opened."""
-    spine, *others = (
-        _source_days(spark, data_dir, table, variables, start)
+    tables = [
+        table
         for table, columns in SOURCES.items()
         if columns is WEATHER or set(columns) & set(variables)
-    )
+    ]
+    sources = [_readings(spark, data_dir, table, start) for table in tables]
+    if len(sources) > 1:
+        sources = gather_series(sources, SITE)
+    spine, *others = (_measurements(*source, variables, start) for source in zip(tables, sources))
     return align_to_spine(spine, others, SITE_DAY)
 
 
 def with_measurements(spark: SparkSession, data_dir: str, days: DataFrame) -> DataFrame:
     """Sites' `days` from elsewhere, with the daily means of the measurements that they lack."""
     lacking = [name for name in MEASUREMENTS if name not in days.columns]
-    sources = (_source_days(spark, data_dir, table, lacking, RECORD_START) for table in SOURCES)
+    readings = {table: _readings(spark, data_dir, table, RECORD_START) for table in SOURCES}
+    sources = (_measurements(*source, lacking, RECORD_START) for source in readings.items())
     return align_to_spine(days, sources, SITE_DAY)
 
 

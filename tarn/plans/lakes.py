@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.operators.align import Segment, daily_means, merge_outer, splice_series
 from tarn.operators.clean import mask_outliers, mask_period, slice_time
-from tarn.operators.frames import aggregate
+from tarn.operators.frames import aggregate, derive
 from tarn.operators.profile import observed_extent
 from tarn.sources.store import CSV, OutputFolder
 from tarn.sources.tables import read_table
@@ -35,10 +35,20 @@ def spliced_colour(daily: DataFrame) -> DataFrame:
     return mask_period(spliced, ["colour"], COLOUR_UNRELIABLE_UNTIL)
 
 
+def lake_readings(samples: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The samples' `columns`, with each provider's colour under that provider's name."""
+    return derive(samples, **COLOUR_BY_PROVIDER).select(*SITE_DAY, *COLOUR_BY_PROVIDER, *columns)
+
+
+def spliced_days(readings: DataFrame) -> DataFrame:
+    """Daily means of `lake_readings`, with the spliced `colour` and its source."""
+    series = [column for column in readings.columns if column not in SITE_DAY]
+    return spliced_colour(daily_means(readings, SITE, series))
+
+
 def lake_days(samples: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Daily means of `columns` over all providers, with the spliced `colour` and its source."""
-    series = {**COLOUR_BY_PROVIDER, **{column: column for column in columns}}
-    return spliced_colour(daily_means(samples, SITE, series))
+    return spliced_days(lake_readings(samples, columns))
 
 
 def colour_splice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarn.functions.calendars import MONTHS, in_months, winter_year
 from tarn.functions.hydrology import nutrient_flux
 from tarn.functions.windows import over
-from tarn.operators.align import align_to_spine, daily_means
+from tarn.operators.align import align_to_spine, daily_means, gather_series
 from tarn.operators.clean import mask_unobserved, slice_time
 from tarn.operators.frames import aggregate, derive
 from tarn.operators.history import fill_limited, interpolate_linear, lag_features, trailing_features
@@ -24,12 +24,15 @@ MIN_WINTER_MONTHS = 4
 def river_tp_flux(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilograms of phosphorus per day: discharge times the interpolated grab samples."""
 
-    def days(table: str, column: str) -> DataFrame:
-        readings = slice_time(read_table(spark, data_dir, table), RECORD_START)
-        return daily_means(readings, SITE, [column])
+    def readings(table: str, column: str) -> DataFrame:
+        recent = slice_time(read_table(spark, data_dir, table), RECORD_START)
+        return recent.select(*SITE_DAY, column)
 
-    concentration = interpolate_linear(days("river_samples", "tp"), SITE, "tp", MAX_SAMPLE_AGE_DAYS)
-    aligned = align_to_spine(days("discharge_daily", "q"), [concentration], SITE_DAY)
+    sources = [readings("discharge_daily", "q"), readings("river_samples", "tp")]
+    discharge, samples = gather_series(sources, SITE)
+    sampled = daily_means(samples, SITE, ["tp"])
+    concentration = interpolate_linear(sampled, SITE, "tp", MAX_SAMPLE_AGE_DAYS)
+    aligned = align_to_spine(discharge, [concentration], SITE_DAY)
     return derive(aligned, tp_flux=nutrient_flux("q", "tp_interp"))
 
 
