@@ -35,6 +35,7 @@ def single_gauge_tables(folder, n_sites):
     "name",
     [
         "monthly_flux_features",
+        "backtest_additive",
     ],
 )
 def test_single_readings_are_not_shuffled_by_day(spark, tmp_path, plans, name):
