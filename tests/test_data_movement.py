@@ -36,6 +36,7 @@ def single_gauge_tables(folder, n_sites):
     [
         "monthly_flux_features",
         "backtest_additive",
+        "forecast_folds",
     ],
 )
 def test_single_readings_are_not_shuffled_by_day(spark, tmp_path, plans, name):
