@@ -38,6 +38,7 @@ def single_gauge_tables(folder, n_sites):
         "backtest_additive",
         "forecast_folds",
         "trend_changepoints",
+        "impute_status_mode",
     ],
 )
 def test_single_readings_are_not_shuffled_by_day(spark, tmp_path, plans, name):
