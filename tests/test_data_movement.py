@@ -39,6 +39,7 @@ def single_gauge_tables(folder, n_sites):
         "forecast_folds",
         "trend_changepoints",
         "impute_status_mode",
+        "status_class_balance",
     ],
 )
 def test_single_readings_are_not_shuffled_by_day(spark, tmp_path, plans, name):
