@@ -40,6 +40,7 @@ def single_gauge_tables(folder, n_sites):
         "trend_changepoints",
         "impute_status_mode",
         "status_class_balance",
+        "daily_matrix",
     ],
 )
 def test_single_readings_are_not_shuffled_by_day(spark, tmp_path, plans, name):
