@@ -41,6 +41,7 @@ def single_gauge_tables(folder, n_sites):
         "impute_status_mode",
         "status_class_balance",
         "daily_matrix",
+        "seasonal_matrix",
     ],
 )
 def test_single_readings_are_not_shuffled_by_day(spark, tmp_path, plans, name):
