@@ -42,6 +42,7 @@ def single_gauge_tables(folder, n_sites):
         "status_class_balance",
         "daily_matrix",
         "seasonal_matrix",
+        "monthly_target_matrices",
     ],
 )
 def test_single_readings_are_not_shuffled_by_day(spark, tmp_path, plans, name):
