@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tarn.functions.numbers import literal
-from tarn.operators.frames import aggregate, broadcast_if_small, derive
-from tarn.session import checkpoint, configured
+from tarn.operators.frames import aggregate, broadcast_if_small, derive, fits_broadcast
+from tarn.session import checkpoint, checkpoint_counting, configured
 from tarn.sources.store import PARQUET, OutputFolder
 
 # The first and the last day of some months within one year.
@@ -124,10 +124,23 @@ class KeyedTable(_YearlyTable):
             return
         rows = checkpoint(rows)
         years = self._rows_per_year(rows)
-        changed = broadcast_if_small(rows.select(*self.keys), sum(years.values()))
-        kept = self._partitions(years).join(changed, self.keys, "left_anti")
+        stored, n_rows = self._partitions(years), sum(years.values())
+        if fits_broadcast(n_rows):
+            changed = broadcast_if_small(rows.select(*self.keys), n_rows)
+        else:
+            changed = self._shared_keys(stored, rows)
+        kept = stored.join(changed, self.keys, "left_anti")
         self._replace(years, rows.where(f"NOT ({remove_if})").unionByName(kept), load_id)
 
     def lookup(self, wanted: DataFrame, spans: Sequence[Span]) -> DataFrame:
         """The rows whose keys occur in `wanted`, all of whose days lie in `spans`."""
-        return self.read(spans).join(wanted, self.keys, "left_semi")
+        stored = self.read(spans)
+        return stored.join(self._shared_keys(stored, wanted), self.keys, "left_semi")
+
+    def _shared_keys(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The keys that both have, found without moving any other column.
+
+        A large load is mostly new, so these can often be broadcast where its own keys cannot.
+        """
+        shared = stored.select(*self.keys).join(rows, self.keys, "left_semi")
+        return broadcast_if_small(*checkpoint_counting(shared, "true"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tarn.functions.calendars import MONTHS
-from tarn.operators.frames import aggregate, derive
+from tarn.operators.frames import aggregate, derive, spread
 from tarn.operators.resample import period_totals
 from tarn.sources.yearly_tables import KeyedTable, Span
 
@@ -34,9 +34,13 @@ def merge_readings(
         touched = readings.selectExpr(*keys, f"{MONTHS.period_end('obs_date')} AS period_end")
         stored = table.lookup(touched.distinct(), spans)
         rows = rows.unionByName(stored.selectExpr(*keys, "inline(days)"))
+    # One shuffle by month serves both the days and the months made of them.
+    month = [*keys, "_month"]
+    rows = spread(derive(rows, _month=MONTHS.period_end("obs_date")), month)
     days = derive(
-        aggregate(rows, [*keys, "obs_date"], **{name: f"sum({name})" for name in parts}),
+        aggregate(rows, [*month, "obs_date"], **{name: f"sum({name})" for name in parts}),
         **{name: f"try_divide({name}_sum, {name}_count)" for name in columns},
     )
     kept = {"days": f"collect_list(struct(obs_date, {', '.join(parts)}))"}
-    table.upsert(period_totals(days, keys, MONTHS, others={**figures, **kept}), load_id)
+    months = period_totals(days, month, MONTHS, others={**figures, **kept})
+    table.upsert(months.drop("_month"), load_id)

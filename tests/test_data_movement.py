@@ -43,6 +43,7 @@ def single_gauge_tables(folder, n_sites):
         "daily_matrix",
         "seasonal_matrix",
         "monthly_target_matrices",
+        "stream_monthly_weather",
     ],
 )
 def test_single_readings_are_not_shuffled_by_day(spark, tmp_path, plans, name):

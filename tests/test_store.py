@@ -167,3 +167,18 @@ def test_a_cluster_must_name_a_shared_folder(master):
     cluster = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_a_large_load_of_mostly_new_keys_shuffles_no_stored_row_by_key(
+    spark, tmp_path, monkeypatch, plans
+):
+    def load(sites, value):
+        rows = [(site, date(2001, 1, 1), value) for site in sites]
+        table.upsert(small_table(spark, rows, "site int, day date, value int"))
+
+    table = KeyedTable(OutputFolder(spark, str(tmp_path)), "levels", ["site", "day"], "day")
+    monkeypatch.setattr("tarn.operators.frames.MAX_BROADCAST_ROWS", 5)
+    load(range(20), 1)
+    load(range(18, 40), 2)
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
+    assert_rows(table.read().drop("day"), [(site, 1 + (site >= 18)) for site in range(40)])
