@@ -44,6 +44,7 @@ def single_gauge_tables(folder, n_sites):
         "seasonal_matrix",
         "monthly_target_matrices",
         "stream_monthly_weather",
+        "monthly_matrix",
     ],
 )
 def test_single_readings_are_not_shuffled_by_day(spark, tmp_path, plans, name):
