@@ -8,21 +8,21 @@ second pass opens only the bins that may hold a column's best cut.
 So the cuts are exact, yet no task sorts more than a bin, and the driver sees only the trees.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 
-from tarn.functions.numbers import denoised, literal, rounded
+from tarn.functions.numbers import denoised, literal, long_array, rounded
 from tarn.functions.windows import SO_FAR, over
 from tarn.operators.frames import aggregate, broadcast_if_small, derive, rank_within
-from tarn.operators.learning.pooled_trees import bin_edges, bin_number, usual_bins
+from tarn.operators.learning.pooled_trees import bin_edges, usual_bins
 from tarn.operators.learning.pruning import collect_trees, is_at_most
 from tarn.session import checkpoint, checkpoint_counting
 
 SPLIT = ["target", "node_no"]
 _COLUMN = [*SPLIT, "surrogate"]
 _BIN = [*_COLUMN, "bin"]
-_PASSED = "array<struct<target: string, node_no: int, feature: string, goes_left: boolean>>"
 _CUT = "struct<rank_no: int, place: int, threshold: double, lower_goes_left: boolean>"
 _NODE = f"struct<mean: double, cuts: array<{_CUT}>>"
 
@@ -50,10 +50,12 @@ def surrogate_splits(
     """
     if not columns or max_surrogates < 1:
         raise ValueError("surrogates need candidate columns, and room for at least one")
-    trees = collect_trees(nodes)
-    entries = _entries(df, trees, columns, n_bins or usual_bins(df.sparkSession))
-    opened, n_opened = checkpoint_counting(_promising_bins(entries), "true")
-    inside = entries.join(broadcast_if_small(opened, n_opened), _BIN)
+    splits = [split for tree in collect_trees(nodes).values() for split in _sides(tree)]
+    n_bins = n_bins or usual_bins(df.sparkSession)
+    entries = _entries(df, [side for _, side in splits], columns, n_bins)
+    bins = _counted_bins(entries, [node for node, _ in splits], columns, n_bins)
+    opened, n_opened = checkpoint_counting(_promising_bins(bins), "true")
+    inside = entries.join(broadcast_if_small(opened, n_opened), "cell")
     values = aggregate(inside, [*opened.columns, "value"], step="sum(if(goes_left, 1, -1))")
     cuts = derive(
         values,
@@ -82,43 +84,70 @@ def _gain(lowest_lead: str, highest_lead: str) -> str:
     return f"{agreeing} - greatest(all_left, all_right)"
 
 
-def _sides(tree: Mapping[int, Row], number: int = 1, arrives: str = "true") -> Iterator[str]:
-    """Each split from this node down, as in `_PASSED`. A row that does not pass it has no side."""
+def _sides(
+    tree: Mapping[int, Row], number: int = 1, arrives: str = "true"
+) -> Iterator[tuple[Row, str]]:
+    """Each split from this node down, and whether a row goes left; NULL if it does not pass."""
     node = tree[number]
     if node.feature is not None:
         goes_left = is_at_most(node.feature, node.threshold)
-        split = ", ".join(map(literal, (node.target, number, node.feature)))
-        yield f"struct({split}, if({arrives}, {goes_left}, NULL))"
+        yield node, f"if({arrives}, {goes_left}, NULL)"
         yield from _sides(tree, 2 * number, f"{arrives} AND {goes_left}")
         yield from _sides(tree, 2 * number + 1, f"{arrives} AND NOT {goes_left}")
 
 
-def _entries(df: DataFrame, trees: Mapping, columns: Sequence[str], n_bins: int) -> DataFrame:
-    """Per row, split that it passes and `surrogate` that it has: `goes_left`, `bin` and `value`."""
-    edges = df.selectExpr(*(bin_edges(f"double({name})", n_bins) for name in columns)).first()
-    cells = ", ".join(
-        f"""struct({literal(name)} AS surrogate, {bin_number(own, name, n_bins)} AS bin,
-            double({name}) AS value)"""
-        for name, own in zip(columns, edges)
-    )
-    sides = ", ".join(side for tree in trees.values() for side in _sides(tree))
+def _entries(df: DataFrame, sides: Sequence[str], columns: Sequence[str], n_bins: int) -> DataFrame:
+    """Per row, split that it passes and column that it has: `goes_left`, `value` and `cell`.
+
+    A row has hundreds of entries, so split, column and bin are that one number instead of names.
+    """
+    bits = n_bins.bit_length()
+    found = df.selectExpr(*(bin_edges(f"double({name})", n_bins) for name in columns)).first()
+    padded = ((sorted(set(own or [])) + [math.inf] * 2**bits)[: 2**bits] for own in found)
+    edges = long_array((edge for own in padded for edge in own), "double")
+    numbers = ", ".join(f"coalesce({2 * no} + int({side}), -1)" for no, side in enumerate(sides))
     rows = df.selectExpr(
-        f"filter(CAST(array({sides}) AS {_PASSED}), side -> side.goes_left IS NOT NULL) AS sides",
-        f"filter(array({cells}), cell -> cell.value IS NOT NULL) AS cells",
+        f"array_remove(CAST(array({numbers}) AS array<int>), -1) AS sides",
+        f"array({', '.join(f'double({name})' for name in columns)}) AS row_values",
     )
-    entries = checkpoint(rows).selectExpr("inline(sides)", "cells").selectExpr("*", "inline(cells)")
-    return entries.drop("cells").where("surrogate NOT IN (target, feature)")
-
-
-def _promising_bins(entries: DataFrame) -> DataFrame:
-    """The bins in or after which a cut may gain the `needed` rows, with the lead before them."""
+    values = checkpoint(rows).selectExpr("sides", "posexplode(row_values) AS (place, value)")
+    values = derive(values.where("value IS NOT NULL"), slot=f"shiftleft(place, {bits})")
+    # A binary search by one projection per step, since a loop over the steps is not compiled.
+    for step in (2**bit for bit in reversed(range(bits))):
+        values = derive(values, slot=f"slot + if({edges}[slot + {step - 1}] < value, {step}, 0)")
+    entries = values.selectExpr("slot", "value", "explode(sides) AS side")
+    cell = f"(side div 2) * {len(columns) << bits} + slot"
+    return entries.selectExpr(f"{cell} AS cell", "side % 2 = 1 AS goes_left", "value")
+
+
+def _counted_bins(
+    entries: DataFrame, splits: Sequence[Row], columns: Sequence[str], n_bins: int
+) -> DataFrame:
+    """Both sides' counts per `cell`, with the split, `surrogate` and `bin` that it stands for."""
     bins = aggregate(
         entries,
-        _BIN,
+        ["cell"],
         n_left="count_if(goes_left)",
         n_right="count_if(NOT goes_left)",
         least="min(value)",
     )
+    width = 2 ** n_bins.bit_length()
+
+    def of_split(field: str, kind: str) -> str:
+        values = literal([split[field] for split in splits])
+        return f"CAST({values} AS array<{kind}>)[int(cell div {width * len(columns)})]"
+
+    return derive(
+        bins,
+        target=of_split("target", "string"),
+        node_no=of_split("node_no", "int"),
+        surrogate=f"{literal(columns)}[int(cell div {width} % {len(columns)})]",
+        bin=f"cell % {width}",
+    ).where(f"surrogate NOT IN (target, {of_split('feature', 'string')})")
+
+
+def _promising_bins(bins: DataFrame) -> DataFrame:
+    """The bins in or after which a cut may gain the `needed` rows, with the lead before them."""
     bins = derive(
         bins,
         lead_after=f"sum(n_left - n_right) {over(_COLUMN, 'bin', SO_FAR)}",
@@ -134,7 +163,7 @@ def _promising_bins(entries: DataFrame) -> DataFrame:
         needed=f"greatest({certain}, {worthwhile})",
     )
     possible = _gain("lead_before - n_right", "lead_before + n_left")
-    kept = ("lead_before", "next_value", "all_left", "all_right", "needed")
+    kept = ("cell", "lead_before", "next_value", "all_left", "all_right", "needed")
     return bins.where(f"{possible} >= needed").select(*_BIN, *kept)
 
 

@@ -146,3 +146,9 @@ def test_the_survey_is_predicted_in_all_its_years(awkward_result, awkward_out, a
 
 def test_an_empty_survey_has_no_predictions(spark, tmp_path):
     assert pooled.predict_years_with_gaps(spark, write_tables(tmp_path)).isEmpty()
+
+
+def test_entries_are_counted_under_one_number_by_compiled_code(rows, nodes, plans):
+    surrogate_splits(rows, nodes, COLUMNS)
+    assert "HashAggregate(keys=[cell#" in plans[-1]
+    assert not any("lambdafunction" in plan for plan in plans)
