@@ -60,9 +60,14 @@ def _saved_fits(out: OutputFolder, name: str, rows: DataFrame, models: trend.Mod
     return fits.where("fit IS NOT NULL")
 
 
-def _forecast(out: OutputFolder, name: str, series: DataFrame, models: trend.Models) -> DataFrame:
-    rows = trend.per_model(series, models)
-    return trend.predict(rows.join(_saved_fits(out, name, rows, models), [*SITE, "model"]), models)
+def _forecast(
+    out: OutputFolder, name: str, series: DataFrame, models: trend.Models, n_parts: int = 0
+) -> DataFrame:
+    """The series as its saved fits predict it, joined to them in `n_parts` tasks if given."""
+    rows, keys = trend.per_model(series, models), [*SITE, "model"]
+    fits = _saved_fits(out, name, rows, models)
+    rows = rows.repartition(n_parts, *keys) if n_parts else rows
+    return trend.predict(rows.join(fits, keys), models)
 
 
 def _daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +90,11 @@ def forecast_daily_chla(
 
     Run again on the same records, say with another `days_ahead`, it uses the saved fits.
     """
-    series = trend.extend_days(checkpoint(_daily_series(spark, data_dir)), SITE, days_ahead)
+    days = checkpoint(_daily_series(spark, data_dir))
+    series = trend.extend_days(days, SITE, days_ahead)
     out = _model_folder(spark, data_dir, out_dir, DAILY_MODELS)
-    forecast = _forecast(out, "daily", series, DAILY_MODELS)
+    # Days compress so well that a task sized by shuffled bytes would sort millions of them.
+    forecast = _forecast(out, "daily", series, DAILY_MODELS, days.rdd.getNumPartitions())
     return forecast.select(*SITE, "ds", "is_future", "y", "trend", "yearly", "weekly", *INTERVAL)
 
 

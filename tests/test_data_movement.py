@@ -45,6 +45,7 @@ def single_gauge_tables(folder, n_sites):
         "monthly_target_matrices",
         "stream_monthly_weather",
         "monthly_matrix",
+        "forecast_daily_chla",
     ],
 )
 def test_single_readings_are_not_shuffled_by_day(spark, tmp_path, plans, name):
