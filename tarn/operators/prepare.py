@@ -17,6 +17,9 @@ from tarn.functions.windows import over
 from tarn.operators.frames import aggregate, derive, numeric_columns, rank_within, to_long
 
 HISTORY_SUFFIXES = ("_lag", "_wintersum", "_prevsummer")
+# Two arrays without a common value overlap by NULL if one has a gap. Unlike `exists`, this test
+# evaluates no function per element. A series that holds NaN is taken for gapped, which is harmless.
+HAS_GAPS = "arrays_overlap(series, array(double('NaN'))) IS NOT FALSE"
 
 
 def family(column: str) -> str:
@@ -64,13 +67,14 @@ def to_series(matrix: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
 def impute_monthly_median(series: DataFrame) -> DataFrame:
     """Fill gaps with the feature's median in that calendar month, where the month has one."""
     in_month = "sort_array(filter(series, (v, i) -> _months[i] = m AND v IS NOT NULL))"
-    by_month = f"transform(array_distinct(_months), m -> {in_month})"
+    by_month = f"transform(_wanted, m -> {in_month})"
     medians = f"transform({by_month}, known -> {sorted_quantile('known', 0.5)})"
-    has_gaps = "exists(series, v -> v IS NULL)"
-    dated = derive(series, _months=f"if({has_gaps}, transform(periods, p -> month(p)), NULL)")
-    usual = derive(dated, _usual=f"map_from_arrays(array_distinct(_months), {medians})")
-    filled = "zip_with(series, _months, (v, m) -> coalesce(v, _usual[m]))"
-    return derive(usual, series=f"nvl2(_usual, {filled}, series)").drop("_months", "_usual")
+    dated = derive(series, _months=f"if({HAS_GAPS}, transform(periods, p -> month(p)), NULL)")
+    # A median takes a pass over the series, so only the calendar months with a gap get one.
+    gapped = derive(dated, _wanted="array_distinct(filter(_months, (m, i) -> series[i] IS NULL))")
+    usual = derive(gapped, _usual=f"map_from_arrays(_wanted, {medians})")
+    filled = "nvl2(_usual, transform(series, (v, i) -> coalesce(v, _usual[_months[i]])), series)"
+    return derive(usual, series=filled).drop("_months", "_wanted", "_usual")
 
 
 def drop_sparsest(series: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
@@ -79,7 +83,7 @@ def drop_sparsest(series: DataFrame, keys: Sequence[str], count: int) -> DataFra
     Complete features always stay. Of features with equally many gaps the first by name goes.
     """
     places = "sequence(0, size(series) - 1)"
-    gaps = derive(series, _gaps=f"filter({places}, i -> series[i] IS NULL)")
+    gaps = derive(series, _gaps=f"if({HAS_GAPS}, filter({places}, i -> series[i] IS NULL), array())")
     ranked = rank_within(gaps, keys, "size(_gaps) DESC, feature")
     kept = derive(
         ranked.where(f"size(_gaps) = 0 OR rank_no > {count}"),
