@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tarn.functions.numbers import literal
 from tarn.operators.forecasting.folds import Spans, rolling_origin_folds
-from tarn.operators.forecasting.trend_fit import WEEK_DAYS, YEAR_DAYS, TrendModel, fit_series
+from tarn.operators.forecasting.trend_fit import WEEK_DAYS, YEAR_DAYS, TrendModel, fit_many
 from tarn.operators.frames import aggregate, derive, spread
 
 Models = Mapping[str, TrendModel]
@@ -44,6 +44,29 @@ def per_model(series: DataFrame, models: Models) -> DataFrame:
     return derive(rows, regressors=f"CASE model {choices} END").where("regressors IS NOT NULL")
 
 
+def _fit_batch(models: Models, names: list[str], histories: pa.Array) -> tuple[list, list[int]]:
+    """The fits of the distinct pairs of a model's name and a history, and each row's place there.
+
+    Neighbouring cutoffs in an unsampled winter have the same history.
+    """
+    rows = histories.flatten()
+    days, y = rows.field("ds").cast(pa.int32()).to_numpy(), rows.field("y").to_numpy()
+    x = rows.field("regressors").flatten().to_numpy()
+    distinct, keys, first, first_x = {name: {} for name in models}, [], 0, 0
+    for name, size in zip(names, histories.value_lengths().to_pylist()):
+        width = len(models[name].regressors)
+        end, end_x = first + size, first_x + size * width
+        series = days[first:end], y[first:end], x[first_x:end_x].reshape(size, width)
+        content, known = b"".join(part.tobytes() for part in series), distinct[name]
+        keys.append((name, known.setdefault(content, (len(known), series))[0]))
+        first, first_x = end, end_x
+    fits, starts = [], {}
+    for name, known in distinct.items():
+        starts[name] = len(fits)
+        fits += fit_many(models[name], [series for _, series in known.values()])
+    return fits, [starts[name] + number for name, number in keys]
+
+
 def _fit(models: Models, history: str) -> Column:
     """The fit of each row's `model` to `history`, an array of (`ds`, `y`, `regressors`)."""
     fit_type = StructType.fromDDL(FIT_FIELDS)
@@ -51,16 +74,8 @@ def _fit(models: Models, history: str) -> Column:
 
     @F.arrow_udf(fit_type)
     def fit(names: pa.Array, histories: pa.Array) -> pa.Array:
-        fits, previous = [], None
-        for name, rows in zip(names.to_pylist(), histories):
-            # Neighbouring cutoffs in an unsampled winter have the same history.
-            if (name, rows) != previous:
-                model, previous = models[name], (name, rows)
-                days, y, x = (rows.values.field(column) for column in ("ds", "y", "regressors"))
-                x = np.reshape(x.flatten().to_numpy(), (len(y), len(model.regressors)))
-                result = fit_series(model, days.cast(pa.int32()).to_numpy(), y.to_numpy(), x)
-            fits.append(result)
-        return pa.array(fits, arrow_type)
+        fits, places = _fit_batch(models, names.to_pylist(), histories)
+        return pa.array(fits, arrow_type).take(pa.array(places, pa.int64()))
 
     # Marked as nondeterministic only so that filters on the result do not fit a second time.
     return fit.asNondeterministic()("model", F.sort_array(history))

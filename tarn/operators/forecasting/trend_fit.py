@@ -1,11 +1,16 @@
-"""Fitting one trend-and-cycle model inside a task, after Taylor and Letham (2018).
+"""Fitting trend-and-cycle models inside a task, after Taylor and Letham (2018).
 
 The fit is the most probable set of parameters under normal errors, with y scaled by its greatest
 magnitude and the observed time span scaled to 1. Slope changes have a Laplace prior, which makes
 most of them exactly zero; all other terms have normal priors.
+
+A fit takes hundreds of small steps, so series of like length take theirs in the same NumPy calls.
+Each is padded by its own length alone, so its fit does not depend on the series beside it.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +24,11 @@ MIN_VARIANCE = 1e-6
 MIN_LATEST = 10
 MAX_STEPS = 200
 CONVERGED = 1e-5
+# Series are padded to a multiple of this many rows, and fitted in stacks of about that many.
+ROW_STEP, STACK_ROWS = 32, 16_384
+
+# Rising days since 1970, their values, and a row of regressors for each.
+Series = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -53,88 +63,132 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(days), 2 * order)
 
 
+def _combine(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each matrix of a stack, the sum of its `rows` under its own `weights`."""
+    return (weights[:, None] @ rows)[:, 0]
+
+
+def _solve_active(
+    gram: np.ndarray, problems: np.ndarray, pull: np.ndarray, active: np.ndarray
+) -> np.ndarray:
+    """The solutions of `gram[problems] @ b = pull` in the `active` terms, the others being 0."""
+    aim, counts, size = np.zeros(pull.shape), active.sum(axis=1), pull.shape[1]
+    for count in set(counts.tolist()):
+        alike = (counts == count).nonzero()[0][:, None]
+        terms = active[alike[:, 0]].nonzero()[1].reshape(len(alike), count)
+        cells = ((problems[alike] * size + terms) * size)[:, :, None] + terms[:, None]
+        aim[alike, terms] = np.linalg.solve(gram.take(cells), pull[alike, terms, None])[..., 0]
+    return aim
+
+
 def solve_lasso(
     gram: np.ndarray, pull: np.ndarray, penalty: np.ndarray, start: np.ndarray
-) -> tuple[np.ndarray, bool]:
+) -> tuple[np.ndarray, np.ndarray]:
     """Minimise `b'(gram)b / 2 - pull'b + penalty'|b|` by adding and dropping terms.
 
-    Also tells whether the exact minimum was reached within `MAX_STEPS`.
+    Also tells whether the exact minimum was reached within `MAX_STEPS`. The arguments may hold a
+    stack of such problems.
     """
-    terms, free = start, penalty == 0
-    signs = np.sign(terms) * ~free
+    shape, size = start.shape, start.shape[-1]
+    gram = gram.reshape(-1, size, size)
+    pull, penalty, terms = (values.reshape(-1, size) for values in (pull, penalty, start))
+    solved, exact, left = terms.copy(), np.zeros(len(terms), bool), np.arange(len(terms))
+    signs = np.sign(terms) * (penalty != 0)
     for _ in range(MAX_STEPS):
-        (active,) = (free | (signs != 0)).nonzero()
-        aim = np.zeros(len(terms))
-        aim[active] = np.linalg.solve(gram[active][:, active], (pull - penalty * signs)[active])
-        (crossing,) = (signs * aim < 0).nonzero()
-        if len(crossing):
-            reach = terms[crossing] / (terms[crossing] - aim[crossing])
-            terms = terms + reach.min() * (aim - terms)
-            dropped = crossing[reach.argmin()]
-            terms[dropped] = signs[dropped] = 0
-            continue
-        terms = aim
-        slack = pull - gram @ terms
-        excess = np.abs(slack) - penalty
-        excess[active] = 0
-        added = excess.argmax()
-        if excess[added] <= 1e-10:
-            return terms, True
-        signs[added] = np.sign(slack[added])
-    return terms, False
+        active = (penalty == 0) | (signs != 0)
+        aim = _solve_active(gram, left, pull - penalty * signs, active)
+        crossing = signs * aim < 0
+        is_open = crossing.any(axis=1)
+        (stopped,), (arrived,) = is_open.nonzero(), (~is_open).nonzero()
+        if len(stopped):
+            old, way = terms[stopped], aim[stopped] - terms[stopped]
+            reach = np.divide(old, -way, out=np.full(old.shape, np.inf), where=crossing[stopped])
+            aim[stopped] = old + reach.min(axis=1, keepdims=True) * way
+            dropped = reach.argmin(axis=1)
+            aim[stopped, dropped] = signs[stopped, dropped] = 0
+        solved[left] = terms = aim
+
+        slack = pull[arrived] - _combine(terms[arrived], gram[left[arrived]])
+        excess = np.where(active[arrived], 0, np.abs(slack) - penalty[arrived])
+        (lacking,) = (~(excess.max(axis=1) <= 1e-10)).nonzero()
+        added = excess[lacking].argmax(axis=1)
+        signs[arrived[lacking], added] = np.sign(slack[lacking, added])
+        is_open[arrived[lacking]] = True
+        exact[left] = ~is_open
+        if not is_open.any():
+            break
+        left, pull, penalty, terms, signs = (
+            values[is_open] for values in (left, pull, penalty, terms, signs)
+        )
+    return solved.reshape(shape), exact.reshape(shape[:-1])
 
 
 def _most_probable(
-    model: TrendModel, hinges: np.ndarray, effects: np.ndarray, y: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, bool]:
-    """The terms, their residuals, and whether they converged within `MAX_STEPS`.
+    model: TrendModel, design: np.ndarray, y: np.ndarray, n: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per series the terms, their residuals, and whether they converged within `MAX_STEPS`.
 
+    `design` goes by series, term and row; like `y` it is zero after a series' `n` rows.
     Damped Gauss-Newton steps for the terms alternate with exact ones for the noise.
     """
-    n, n_trend, n_regressors, cap = len(y), hinges.shape[1], len(model.regressors), y.max()
-    sizes = [2, n_trend - 2, effects.shape[1] - n_regressors, n_regressors]
+    n_terms, n_trend, n_regressors = design.shape[1], 2 + model.max_changes, len(model.regressors)
+    sizes = [2, n_trend - 2, n_terms - n_trend - n_regressors, n_regressors]
     ridge = np.repeat([TREND_PRIOR**-2, 1e-6, model.cycle_prior**-2, REGRESSOR_PRIOR**-2], sizes)
     laplace = np.repeat([0, 1 / model.change_prior, 0, 0], sizes)
+    caps = y.max(axis=1, keepdims=True)
 
-    def evaluate(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        trend, effect = hinges @ terms[:n_trend], effects @ terms[n_trend:]
-        by_trend = by_effect = np.ones(n)
+    def evaluate(series: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The residuals, and how the prediction changes with the trend line and with the effect."""
+        own = design if len(series) == len(design) else design[series]
+        trend = _combine(terms[:, :n_trend], own[:, :n_trend])
+        effect = _combine(terms[:, n_trend:], own[:, n_trend:])
+        by_trend = by_effect = is_row = own[:, 0]
         if model.logistic:
-            trend = cap * (1 + np.tanh(trend / 2)) / 2
-            by_trend = trend * (1 - trend / cap)
+            trend = caps[series] * (is_row + np.tanh(trend / 2)) / 2
+            by_trend = trend * (1 - trend / caps[series])
         if model.multiplicative:
             by_trend, by_effect = by_trend * (1 + effect), trend
-        slopes = np.concatenate([hinges * by_trend[:, None], effects * by_effect[:, None]], axis=1)
-        return y - trend - by_effect * effect, slopes
+        return y[series] - trend - by_effect * effect, by_trend, by_effect
 
-    def assess(terms: np.ndarray, residuals: np.ndarray) -> tuple[float, float]:
+    def assess(series: np.ndarray, terms: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, ...]:
         """The negative log posterior at the best noise variance, and that variance."""
-        squares = float(residuals @ residuals)
-        best = 2 * squares / (n + math.sqrt(n * n + 4 * squares / NOISE_PRIOR**2))
-        variance = max(MIN_VARIANCE, best)
-        misfit = n * math.log(variance) + squares / variance + variance / NOISE_PRIOR**2
-        return (misfit + ridge @ terms**2) / 2 + laplace @ np.abs(terms), variance
-
-    terms = np.zeros(len(ridge))
-    terms[0] = y.mean()
+        rows, squares = n[series], np.square(errors).sum(axis=1)
+        best = 2 * squares / (rows + np.sqrt(rows * rows + 4 * squares / NOISE_PRIOR**2))
+        variance = np.fmax(MIN_VARIANCE, best)
+        misfit = rows * np.log(variance) + squares / variance + variance / NOISE_PRIOR**2
+        return misfit / 2 + (ridge * terms**2 / 2 + laplace * np.abs(terms)).sum(axis=1), variance
+
+    terms, left = np.zeros((len(y), n_terms)), np.arange(len(y))
+    terms[:, 0] = y.sum(axis=1) / n
     if model.logistic:
-        terms[0] = 2 * np.arctanh(np.clip(2 * terms[0] / cap - 1, -0.9, 0.9))
-    residuals, slopes = evaluate(terms)
-    cost, variance = assess(terms, residuals)
+        terms[:, :1] = 2 * np.arctanh(np.clip(2 * terms[:, :1] / caps - 1, -0.9, 0.9))
+    residuals, by_trend, by_effect = state = np.array(evaluate(left, terms))
+    cost, variance = assess(left, terms, residuals)
+    converged = np.zeros(len(y), bool)
     for _ in range(MAX_STEPS):
-        gram = slopes.T @ slopes
-        pull = slopes.T @ residuals + gram @ terms
-        aim, exact = solve_lasso(gram + np.diag(variance * ridge), pull, variance * laplace, terms)
+        slopes, start, old_cost, noise = design[left], terms[left], cost[left], variance[left, None]
+        if model.logistic or model.multiplicative:
+            slopes[:, :n_trend] *= by_trend[left, None]
+            slopes[:, n_trend:] *= by_effect[left, None]
+        gram = slopes @ slopes.mT
+        pull = _combine(residuals[left], slopes.mT) + _combine(start, gram)
+        gram.reshape(len(left), -1)[:, :: n_terms + 1] += noise * ridge
+        aim, exact = solve_lasso(gram, pull, noise * laplace, start)
+        worse = np.arange(len(left))
         for length in (1, 0.5, 0.2, 0.05, 0.01, 0):
-            trial = terms + length * (aim - terms)
-            residuals, slopes = evaluate(trial)
-            new_cost, variance = assess(trial, residuals)
-            if new_cost <= cost:
+            series = left[worse]
+            terms[series] = trial = start[worse] + length * (aim[worse] - start[worse])
+            state[:, series] = evaluate(series, trial)
+            cost[series], variance[series] = assess(series, trial, residuals[series])
+            worse = worse[~(cost[series] <= old_cost[worse])]
+            if not len(worse):
                 break
-        terms, gain, cost = trial, cost - new_cost, new_cost
-        if gain < CONVERGED:
-            return terms, residuals, exact
-    return terms, residuals, False
+        is_done = old_cost - cost[left] < CONVERGED
+        converged[left] = is_done & exact
+        left = left[~is_done]
+        if not len(left):
+            break
+    return terms, residuals, converged
 
 
 def _forecast_error(residuals: np.ndarray, n_terms: int) -> float:
@@ -148,47 +202,77 @@ def _forecast_error(residuals: np.ndarray, n_terms: int) -> float:
     return math.sqrt(latest @ latest / len(latest) * (n + n_terms) / max(n - n_terms, 1))
 
 
-def fit_series(
-    model: TrendModel, days: np.ndarray, y: np.ndarray, regressors: np.ndarray
-) -> dict | None:
-    """The parameters for one series, in order of `days` since 1970; None if it cannot be fitted."""
-    if len(y) < 2 or (model.logistic and y.max() <= 0):
-        return None
-    scale, span = np.abs(y).max() or 1.0, float(days[-1] - days[0])
-    time = (days - days[0]) / span
-    changes = change_rows(len(y), model.max_changes)
-    hinges = np.column_stack([np.ones(len(y)), time, (time[:, None] - time[changes]).clip(min=0)])
-    centres = regressors.mean(axis=0)
-    varies = np.ptp(regressors, axis=0) > 1e-9 * np.maximum(1, np.abs(centres))
-    spreads = np.where(varies, regressors.std(axis=0), np.inf)
-    effects = [
-        _fourier(days, YEAR_DAYS, model.yearly_order),
-        _fourier(days, WEEK_DAYS, model.weekly_order),
-        (regressors - centres) / spreads,
-    ]
-
-    terms, residuals, converged = _most_probable(model, hinges, np.hstack(effects), y / scale)
-    bounds = np.cumsum([2, len(changes), 2 * model.yearly_order, 2 * model.weekly_order])
-    (level, slope), slope_changes, yearly, weekly, weights = np.split(terms, bounds)
-    below, above = np.interp(INTERVAL, (np.arange(len(y)) + 0.5) / len(y), np.sort(residuals))
-    return {
-        "converged": converged,
-        "first_day": days[0],
-        "span_days": span,
-        "scale": scale,
-        "cap": y.max() if model.logistic else None,
-        "multiplicative": model.multiplicative,
-        "level": level,
-        "slope": slope,
-        "change_days": days[changes],
-        "turns": [turn for turn in zip(days[changes], slope_changes) if turn[1]],
-        "yearly": yearly,
-        "weekly": weekly,
-        "regressor_centres": centres,
-        "regressor_weights": weights / spreads,
-        "below": min(below, 0.0),
-        "above": max(above, 0.0),
-        "forecast_error": _forecast_error(residuals, np.count_nonzero(terms)),
-        # The trend's standard deviation one time span ahead, if such changes keep coming.
-        "drift": np.abs(slope_changes).sum() * math.sqrt(2 / 3 / max(len(changes), 1)),
-    }
+def _fit_stack(model: TrendModel, stack: Sequence[Series], length: int) -> list[dict]:
+    """The parameters for each of some series of 2 to `length` rows."""
+    n = np.array([len(series[0]) for series in stack])
+    is_row, numbers = np.arange(length) < n[:, None], np.arange(len(stack))[:, None]
+    # Padding repeats a series' last row, which leaves its extremes as they are.
+    places = (n.cumsum() - n)[:, None] + np.minimum(np.arange(length), n[:, None] - 1)
+    days, y, regressors = (np.concatenate(parts)[places] for parts in zip(*stack))
+    scales, spans = np.abs(y).max(axis=1), (days[:, -1] - days[:, 0]).astype(float)
+    scales[scales == 0] = 1
+    time = (days - days[:, :1]) / spans[:, None]
+
+    # The spare changes of a short series lie on its last row, where they change nothing.
+    changes = {size: change_rows(size, model.max_changes) for size in set(n.tolist())}
+    knots = np.full((len(stack), model.max_changes), length - 1)
+    for size, rows in changes.items():
+        knots[n == size, : len(rows)] = rows
+    regressors, weight = np.ascontiguousarray(regressors.mT), is_row[:, None].astype(float)
+    centres = (regressors * weight).sum(axis=2) / n[:, None]
+    centred = (regressors - centres[..., None]) * weight
+    varies = np.ptp(regressors, axis=2) > 1e-9 * np.maximum(1, np.abs(centres))
+    spreads = np.where(varies, np.sqrt(np.square(centred).sum(axis=2) / n[:, None]), np.inf)
+    dates, date_no = np.unique(days.ravel(), return_inverse=True)
+    cycles = ((YEAR_DAYS, model.yearly_order), (WEEK_DAYS, model.weekly_order))
+    waves = np.hstack([_fourier(dates, *cycle) for cycle in cycles])[date_no.reshape(days.shape)]
+    line = time[:, None] * weight
+    hinges = np.maximum(line - time[numbers, knots, None], 0)
+    columns = [weight, line, hinges, waves.mT * weight, centred / spreads[..., None]]
+    design = np.ascontiguousarray(np.concatenate(columns, axis=1))
+
+    terms, residuals, converged = _most_probable(model, design, y / scales[:, None] * is_row, n)
+    bounds = np.cumsum([2, model.max_changes, 2 * model.yearly_order, 2 * model.weekly_order])
+    lines, turns, yearly, weekly, weights = np.split(terms, bounds, axis=1)
+
+    def parameters(i: int, size: int) -> dict:
+        errors, change_days = residuals[i, :size], days[i, changes[size]].tolist()
+        below, above = np.interp(INTERVAL, (np.arange(size) + 0.5) / size, np.sort(errors)).tolist()
+        made = [turn for turn in zip(change_days, turns[i].tolist()) if turn[1]]
+        return {
+            "converged": converged.item(i),
+            "first_day": days.item(i, 0),
+            "span_days": spans.item(i),
+            "scale": scales.item(i),
+            "cap": y[i].max() if model.logistic else None,
+            "multiplicative": model.multiplicative,
+            "level": lines.item(i, 0),
+            "slope": lines.item(i, 1),
+            "change_days": change_days,
+            "turns": made,
+            "yearly": yearly[i].tolist(),
+            "weekly": weekly[i].tolist(),
+            "regressor_centres": centres[i].tolist(),
+            "regressor_weights": (weights[i] / spreads[i]).tolist(),
+            "below": min(below, 0.0),
+            "above": max(above, 0.0),
+            "forecast_error": _forecast_error(errors, np.count_nonzero(terms[i])),
+            # The trend's standard deviation one time span ahead, if such changes keep coming.
+            "drift": sum(abs(by) for _, by in made) * math.sqrt(2 / 3 / max(len(change_days), 1)),
+        }
+
+    return [parameters(*entry) for entry in enumerate(n.tolist())]
+
+
+def fit_many(model: TrendModel, series: Sequence[Series]) -> list[dict | None]:
+    """The parameters for each of `series`; None for one that cannot be fitted."""
+    fits, by_length = [None] * len(series), defaultdict(list)
+    for number, (_, y, _) in enumerate(series):
+        if len(y) >= 2 and not (model.logistic and y.max() <= 0):
+            by_length[math.ceil(len(y) / ROW_STEP) * ROW_STEP].append(number)
+    for length, numbers in by_length.items():
+        n_stacks = min(math.ceil(len(numbers) * length / STACK_ROWS), len(numbers))
+        for stack in np.array_split(numbers, n_stacks):
+            for number, fit in zip(stack, _fit_stack(model, [series[i] for i in stack], length)):
+                fits[number] = fit
+    return fits
