@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarn.functions.calendars import MONTHS, QUARTERS, in_months, season_name
 from tarn.functions.classes import classify_status
 from tarn.functions.hydrology import residence_time
+from tarn.functions.windows import over
 from tarn.operators.flags import quantile_flags, threshold_flags
 from tarn.operators.frames import derive, spread
 from tarn.operators.history import (
@@ -19,7 +20,7 @@ from tarn.operators.history import (
 from tarn.operators.resample import resample
 from tarn.plans.daily import DAY_FLAGS, LAKE, MEASUREMENTS, daily_measurements, wind_flags
 from tarn.plans.lakes import ECOLOGY, SITE
-from tarn.session import checkpoint
+from tarn.session import checkpoint_counting, task_count
 from tarn.sources.store import CSV, OutputFolder
 from tarn.sources.tables import read_table
 
@@ -27,6 +28,8 @@ SITE_PERIOD = ["site_id", "period_end"]
 WINTER_MONTHS = (10, 3)
 SUMMER_MONTHS = (6, 8)
 GROWING_MONTHS = (4, 9)
+# With its history a month has some 170 columns, and a task sorts its months twice.
+MONTHS_PER_TASK = 50_000
 
 WIND_FLAGS = wind_flags(calm=(10, 20, 30, 40, 50), windy=(50, 60, 70, 80, 90))
 SUMS = ("pptn", "pet", "rain_day", "pptn_intense", *WIND_FLAGS)
@@ -86,9 +89,12 @@ def _months_with_upstream(
 def with_upstream(
     months: DataFrame, stations: DataFrame, taken: Mapping[str, str] = UPSTREAM
 ) -> DataFrame:
-    """Add the columns `taken` from the same month of the site upstream."""
+    """Add the columns `taken` from the same month of the site upstream.
+
+    The result is partitioned by site, into tasks that grow in number and not in size.
+    """
     # All sides of the joins need the months, which are a thirtieth of the days behind them.
-    months = checkpoint(months)
+    months, n_months = checkpoint_counting(months, "true")
     feeders = stations.select("site_id", "upstream_site_id")
     offered = months.selectExpr(
         "site_id AS upstream_site_id",
@@ -98,7 +104,11 @@ def with_upstream(
     # Joining month by month spreads a site that feeds very many others over the tasks.
     asked = months.select(*SITE_PERIOD).join(feeders, SITE)
     inflow = asked.join(offered, ["upstream_site_id", "period_end"]).drop("upstream_site_id")
-    return months.join(inflow, SITE_PERIOD, "left")
+    # Stacked instead of joined, the months cross one shuffle, which also serves their history.
+    rows = derive(months, _own="true").unionByName(inflow, allowMissingColumns=True)
+    per_core = n_months // (task_count(months.sparkSession) * MONTHS_PER_TASK) + 1
+    values = {name: f"max({name}) {over(SITE_PERIOD)}" for name in taken}
+    return derive(spread(rows, SITE, per_core), **values).where("_own").drop("_own")
 
 
 def _current_columns(months: DataFrame) -> list[str]:
@@ -114,7 +124,7 @@ def monthly_features(
     spark: SparkSession, data_dir: str, variables: Sequence[str] = MEASUREMENTS
 ) -> DataFrame:
     """The rows of `monthly_matrix`, unsaved, and partitioned by site."""
-    months = spread(_months_with_upstream(spark, data_dir, variables, last_summer=True), SITE)
+    months = _months_with_upstream(spark, data_dir, variables, last_summer=True)
     matrix = lag_features(months, SITE, _current_columns(months), "_lag1m")
     matrix = trailing_features(
         matrix, SITE, dict.fromkeys(SUMS, range(2, 7)), dict.fromkeys(TRAILING_MEANS, (2, 3))
