@@ -96,7 +96,10 @@ def monthly_target_matrices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Save a monthly training matrix for each of the four lake targets, and report their gaps."""
-    matrix = checkpoint(monthly_features(spark, data_dir))
+    # Only the months and columns that some target uses are held, by column, which packs the counts.
+    months = monthly_features(spark, data_dir).dropna(how="all", subset=list(MONTHLY_EXCLUDED))
+    used = {c for target in MONTHLY_EXCLUDED for c in monthly_target(months, target).columns}
+    matrix = OutputFolder(spark).save("sampled_months", months.drop(*set(months.columns) - used))
     matrices = {target: monthly_target(matrix, target) for target in MONTHLY_EXCLUDED}
     return _gap_report(OutputFolder(spark, out_dir), "monthly", matrices)
 
