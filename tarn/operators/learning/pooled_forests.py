@@ -15,6 +15,8 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,12 @@ from tarn.functions.statistics import count_below
 from tarn.operators.frames import aggregate, derive, to_long, union_all
 from tarn.operators.learning.forests import Forest
 from tarn.operators.selection import exact_quantiles
-from tarn.session import checkpoint, checkpoint_counting, task_count
+from tarn.session import checkpoint, checkpoint_counting, configured, task_count
 
 # The histogram cells that one task holds at a time, of 16 bytes each.
 CELLS_PER_TASK = 1 << 22
+# A row of histograms is large, so the session's bounds on a batch would let it take very many.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20}
 # A typical target is about this many units, and leaf means keep as many parts of a unit again.
 UNITS = 2.0**20
 # The Poisson distribution of mean 1, as the steps of its cumulative share among 32-bit numbers.
@@ -262,8 +266,10 @@ def _grow_level(
     teams = (numbered[first::n_teams] for first in range(min(n_teams, len(trees))))
     rows = rows.select("_hash", "_bins", "_y")
     sums = union_all(rows.mapInArrow(partial(_sum_rows, team, layout), columns) for team in teams)
-    results = sums.repartition(n_tasks, "tree").mapInArrow(partial(_decide, trees, layout), columns)
-    return ((number, np.frombuffer(numbers)) for number, numbers in results.collect())
+    by_tree = sums.repartition(n_tasks, "tree").sortWithinPartitions("tree")
+    with configured(rows.sparkSession, SMALL_BATCHES):
+        results = by_tree.mapInArrow(partial(_decide, trees, layout), columns).collect()
+    return ((number, np.frombuffer(numbers)) for number, numbers in results)
 
 
 def _packed(number: int, numbers: np.ndarray) -> pa.RecordBatch:
@@ -292,19 +298,24 @@ def _sum_rows(
                 places = tried[number].take(node, axis=0) + rows[:, None] * layout.n_features
                 cells = (firsts.take(node, axis=0) + bins.take(places)).ravel()
             found = np.array([np.bincount(cells, amount, size) for amount in amounts], float)
-            sums[number] = sums.get(number, 0) + found
-    yield from (_packed(*entry) for entry in sums.items())
+            if number in sums:
+                sums[number] += found
+            else:
+                sums[number] = found
+    while sums:
+        yield _packed(*sums.popitem())
 
 
 def _decide(
     trees: list[_Tree], layout: _Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add up the sums of each tree, and turn them into splits or into means."""
-    sums = {}
-    for batch in batches:
-        for number, numbers in zip(batch["tree"].to_pylist(), batch["numbers"]):
-            sums[number] = sums.get(number, 0) + np.frombuffer(numbers.as_buffer())
-    for number, totals in sums.items():
+    """Add up the sums of each tree, and turn them into splits or into means.
+
+    The sums come in order of tree, so only one tree's are held, however many parts sent them.
+    """
+    parts = (part for batch in batches for part in zip(batch["tree"].to_pylist(), batch["numbers"]))
+    for number, own in groupby(parts, itemgetter(0)):
+        totals = sum(np.frombuffer(numbers.as_buffer()) for _, numbers in own)
         if len(trees[number].levels) == layout.max_depth:
             draws, whole, part = totals.reshape(3, -1)
             means = (whole + part / UNITS) * layout.unit / np.where(draws > 0, draws, np.nan)
